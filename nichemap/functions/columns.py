@@ -1,6 +1,8 @@
 """Small helpers for writing column expressions."""
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, a filter by this reaches the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `body` uses it.
 

@@ -14,18 +14,18 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _relative_odds(logits: ColumnOrName) -> Column:
-    """exp(logit - highest logit), which cannot overflow."""
-    return let(F.array_max(logits), lambda peak: F.transform(logits, lambda logit: F.exp(logit - peak)))
+def _total_odds(logits: ColumnOrName, peak: Column) -> Column:
+    """The sum of exp(logit - peak), which cannot overflow if `peak` is the highest logit."""
+    return F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - peak))
 
 
 def softmax(logits: ColumnOrName) -> Column:
     """Probabilities that sum to 1."""
 
-    def normalize(odds: Column) -> Column:
-        return let(_total(odds), lambda total: F.transform(odds, lambda value: value / total))
+    def shares(peak: Column) -> Column:
+        return let(_total_odds(logits, peak), lambda total: F.transform(logits, lambda x: F.exp(x - peak) / total))
 
-    return let(_relative_odds(logits), normalize)
+    return let(F.array_max(logits), shares)
 
 
 def sigmoid(logits: ColumnOrName) -> Column:
@@ -40,7 +40,7 @@ def top_index(scores: ColumnOrName) -> Column:
 
 def top_probability(logits: ColumnOrName) -> Column:
     """The highest value of the softmax."""
-    return 1 / _total(_relative_odds(logits))
+    return let(F.array_max(logits), lambda peak: 1 / _total_odds(logits, peak))
 
 
 def indices_reaching(scores: ColumnOrName, threshold: float) -> Column:
@@ -50,7 +50,7 @@ def indices_reaching(scores: ColumnOrName, threshold: float) -> Column:
 
 def log_loss(logits: ColumnOrName, true_id: ColumnOrName) -> Column:
     """The negative natural log of the true label's probability. It is finite for any logits."""
-    return F.array_max(logits) - F.get(logits, as_column(true_id)) + F.ln(_total(_relative_odds(logits)))
+    return F.array_max(logits) - F.get(logits, as_column(true_id)) - F.ln(top_probability(logits))
 
 
 def binary_log_loss(logits: ColumnOrName, true_ids: ColumnOrName) -> Column:
@@ -59,6 +59,12 @@ def binary_log_loss(logits: ColumnOrName, true_ids: ColumnOrName) -> Column:
     return _total(softplus) - _total(F.transform(true_ids, lambda index: F.get(logits, index)))
 
 
+def vector_sum(element: str, size: int) -> Column:
+    """An aggregate: the array whose entry k is the sum of the SQL expression `element` with {k} filled in."""
+    sums = (f"sum({element.format(k=k)})" for k in range(size))
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def mean_logits(*logits: ColumnOrName) -> Column:
     """The soft vote of several models: each label's mean logit.
 

@@ -2,24 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN
 from nichemap.models.classifier import TextSettings
-from nichemap.models.word_model import (
-    MAX_VOCABULARY,
-    MILLI,
-    WordModel,
-    collect_vectors,
-    model_words,
-    token_vectors,
-)
+from nichemap.models.word_model import MAX_VOCABULARY, MILLI, WordModel, collect_matrix, model_words
 from nichemap.sources.storage import materialize
 from nichemap.taxonomy import LABELS
 
@@ -64,26 +58,22 @@ def count_words(
 ) -> WordCounts:
     """Count the words of `text` by `label_id`. The vocabulary is the commonest words that fit its size."""
     own_words = F.filter(model_words(text, settings), lambda word: ~word.isin(START_TOKEN, SEPARATOR_TOKEN))
-    occurrences = examples.select("label_id", F.explode(F.array_prepend(own_words, START_TOKEN)).alias("token"))
-    vectors = materialize(token_vectors(occurrences, "label_id", "1", len(labels)), "word-counts")
-    vocabulary, counts = collect_vectors(vectors, len(labels), vocabulary_size) or collect_vectors(
-        _commonest(vectors, vocabulary_size), len(labels), vocabulary_size
-    )
-    if not len(vocabulary):
-        raise ValueError("There are no rows to train on")
-    return WordCounts(vocabulary, counts, settings, tuple(labels))
+    occurrences = examples.select(F.explode(F.array_prepend(own_words, START_TOKEN)).alias("token"), "label_id")
+    cells = materialize(occurrences.groupBy("token", "label_id").count(), "word-counts")
+    collected = collect_matrix(cells, len(labels), vocabulary_size)
+    if collected is None:
+        collected = collect_matrix(_commonest(cells, vocabulary_size), len(labels), vocabulary_size)
+    return WordCounts(*collected, settings, tuple(labels))
 
 
-def _commonest(vectors: DataFrame, size: int) -> DataFrame:
-    """The start token and the words above the frequency at which the vocabulary overflows.
+def _commonest(cells: DataFrame, size: int) -> DataFrame:
+    """The counts of the start token and of the words above the frequency at which the vocabulary overflows.
 
     That frequency is read from a histogram, which has under sqrt(2n) rows for n word occurrences.
     """
-    frequency = F.aggregate("vector", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    totals = cells.withColumn("frequency", F.sum("count").over(Window.partitionBy("token")))
     is_start = F.col("token") == START_TOKEN
-    room = size - 1
-    for level, tokens in sorted(vectors.where(~is_start).groupBy(frequency).count().collect(), reverse=True):
-        room -= tokens
-        if room < 0:
-            return vectors.where(is_start | (frequency > level))
-    return vectors
+    histogram = sorted(totals.where(~is_start).groupBy("frequency").agg(F.count_distinct("token")).collect())[::-1]
+    filled = accumulate(tokens for _, tokens in histogram)
+    overflow = next(frequency for (frequency, _), words in zip(histogram, filled) if words >= size)
+    return totals.where(is_start | (F.col("frequency") > overflow)).drop("frequency")

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
-from nichemap.functions.scores import binary_log_loss, log_loss, top_index
-from nichemap.models.word_model import MILLI, vector_sum
+from nichemap.functions.scores import binary_log_loss, log_loss, top_index, vector_sum
+from nichemap.models.word_model import MILLI
 from nichemap.models.workers import once_per_worker, to_lists, to_matrix
 from nichemap.operators.sampling import SEED, TRAIN, VALIDATION
 from nichemap.sources import storage
@@ -52,7 +52,7 @@ class Descent:
 
     multi_label: bool = False
     learning_rate: float = 0.6
-    batch_size: int = 16
+    batch_size: int = 32
     rows_per_shard: int = 50_000  # What one task holds in memory.
     min_shards: int = 8
     seed: int = SEED

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from nichemap.models.classifier import Classifier, TextSettings, require_labels
 from nichemap.models.neural import NETWORK_FILE, LinearHead, Network, NeuralClassifier
-from nichemap.models.word_model import TOKEN_VECTORS, WordModel, from_vectors
+from nichemap.models.word_model import WEIGHT_TABLE, WordModel, from_weight_table
 from nichemap.sources import storage
 from nichemap.sources.versions import Version
 from nichemap.taxonomy import LABELS
@@ -23,7 +23,7 @@ def save_model(spark: SparkSession, model: WordModel | NeuralClassifier, folder:
     card = {"labels": model.labels, "settings": asdict(model.settings)}
     if isinstance(model, WordModel):
         card["word_weights"] = version.new_data_name()
-        model.to_table(spark).write.parquet(f"{folder}/{card['word_weights']}")
+        model.weight_table(spark).write.parquet(f"{folder}/{card['word_weights']}")
     else:
         card |= {"encoder": model.network.folder, "head": model.head.weights.tolist()}
     version.publish_next(card)
@@ -41,5 +41,5 @@ def load_model(spark: SparkSession, folder: str, labels: Sequence[str] = LABELS)
     if "head" in card:
         head = LinearHead(np.array(card["head"]))
         return NeuralClassifier(Network(card["encoder"], settings), tuple(labels), head)
-    vectors = spark.read.schema(TOKEN_VECTORS).parquet(f"{folder}/{card['word_weights']}")
-    return from_vectors(vectors, settings, labels)
+    weights = spark.read.schema(WEIGHT_TABLE).parquet(f"{folder}/{card['word_weights']}")
+    return from_weight_table(weights, settings, labels)

@@ -13,34 +13,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from nichemap.functions.columns import ColumnOrName
+from nichemap.functions.scores import vector_sum
 from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, or_empty, words
-from nichemap.models.classifier import TextSettings
-from nichemap.models.workers import once_per_worker, to_lists, to_matrix
+from nichemap.models.classifier import LabelMismatchError, TextSettings
+from nichemap.models.workers import once_per_worker, to_lists
 from nichemap.operators.partitioning import skew_safe_join
-from nichemap.sources.schemas import BIGINT, TEXT, schema_of
+from nichemap.sources.schemas import INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.taxonomy import LABELS
 
 MILLI = 1000
-TOKEN_VECTORS = schema_of(token=TEXT, vector=ArrayType(BIGINT))
+
+# How a model is stored: one row per token and label. An absent row weighs 0.
+WEIGHT_TABLE = schema_of(token=TEXT, label_idx=INT, weight_milli=INT)
 
 # The most tokens that are held in memory and broadcast: 55 MB of weights for 26 labels.
 MAX_VOCABULARY = 2**18
 
 
-def vector_sum(element: str, size: int) -> Column:
-    """An aggregate: the array whose entry k is the sum of the SQL expression `element` with {k} filled in."""
-    return F.expr(f"array({', '.join(f'sum({element.format(k=k)})' for k in range(size))})")
-
-
-def token_vectors(cells: DataFrame, index: str, value: str, size: int) -> DataFrame:
-    """Sum up (token, label index, value) rows to one `vector` per token."""
-    return cells.groupBy("token").agg(vector_sum(f"if({index} = {{k}}, {value}, 0)", size).alias("vector"))
-
-
 def model_words(text: ColumnOrName, settings: TextSettings) -> Column:
     """The words of a text that fit within a model's limit."""
     return F.slice(words(text), 1, settings.max_text_tokens)
@@ -68,8 +60,11 @@ class WordModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row of logits per text of a batch."""
         owners, tokens = self._look_up(texts)
-        sums = [np.bincount(owners, label[tokens], len(texts)) for label in self.weights.T]
-        return (np.column_stack(sums) + self.weights[self._frame()].sum(axis=0)) / MILLI
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        sums = np.tile(self.weights[self._frame()].sum(axis=0), (len(texts), 1))
+        # Going label by label takes memory for one weight per token, not for a row of them.
+        sums[owners[starts]] += np.column_stack([np.add.reduceat(label[tokens], starts) for label in self.weights.T])
+        return sums / MILLI
 
     def features(self, texts: pa.Array, batch_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each training batch: the weight rows that it uses, and each text's count of their tokens."""
@@ -83,10 +78,11 @@ class WordModel:
             np.add.at(counts, (owners[first:last] - start, columns[len(frame) :]), 1)
             yield used, counts
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The weights as one `vector` per token."""
-        table = pa.table({"token": self.vocabulary, "vector": to_lists(self.weights)})
-        return spark.createDataFrame(table, TOKEN_VECTORS)
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """The weights other than 0, as a `WEIGHT_TABLE`."""
+        vectors = spark.createDataFrame(pa.table({"token": self.vocabulary, "vector": to_lists(self.weights)}))
+        cells = vectors.select("token", F.posexplode("vector").alias("label_idx", "weight_milli"))
+        return cells.where(F.col("weight_milli") != 0).to(WEIGHT_TABLE)
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a known word, in order: its text's position and its weight row."""
@@ -106,7 +102,7 @@ class WordModel:
 class JoinedWordModel:
     """The same `Classifier` for weights that are too many to broadcast: tokens are joined to them."""
 
-    vectors: DataFrame
+    weights: DataFrame
     settings: TextSettings
     labels: tuple[str, ...] = LABELS
 
@@ -114,42 +110,42 @@ class JoinedWordModel:
         """Add the logits of `text`. Each distinct text is scored once."""
         keyed = rows.withColumn("_text", or_empty(text)).withColumn("_text_id", F.sha2("_text", 256))
         keyed = materialize(keyed, "model-input")
-        texts = keyed.groupBy("_text_id").agg(F.any_value("_text").alias("_text"))
+        texts = keyed.select("_text_id", "_text").distinct()
         tokens = F.concat(F.lit([START_TOKEN, SEPARATOR_TOKEN]), model_words("_text", self.settings))
         occurrences = texts.select("_text_id", F.explode(tokens).alias("token"))
 
-        sums = vector_sum("coalesce(vector[{k}], 0)", len(self.labels))
-        weighted = skew_safe_join(occurrences, self.vectors, ["token"], "left")
+        sums = vector_sum("if(label_idx = {k}, weight_milli, 0)", len(self.labels))
+        weighted = skew_safe_join(occurrences, self.weights, ["token"], "left")
         logits = weighted.groupBy("_text_id").agg(F.transform(sums, lambda total: total / MILLI).alias(output))
         return skew_safe_join(keyed, logits, ["_text_id"]).select(*rows.columns, output)
 
 
-def collect_vectors(vectors: DataFrame, size: int, limit: int) -> tuple[pa.Array, np.ndarray] | None:
-    """Token vectors as a sorted vocabulary and a matrix, or None if there are more than `limit`."""
-    table = vectors.limit(limit + 1).toArrow().sort_by("token")
-    if table.num_rows > limit:
+def collect_matrix(cells: DataFrame, width: int, max_tokens: int) -> tuple[pa.Array, np.ndarray] | None:
+    """(token, label index, value) rows as a sorted vocabulary and a matrix; None beyond `max_tokens`."""
+    max_cells = max_tokens * width
+    tokens, indices, values = cells.limit(max_cells + 1).toArrow().columns
+    vocabulary = tokens.unique().sort()
+    if len(tokens) > max_cells or len(vocabulary) > max_tokens:
         return None
-    return table["token"].combine_chunks(), to_matrix(table["vector"], size)
-
-
-def from_vectors(
-    vectors: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, limit: int = MAX_VOCABULARY
-) -> WordModel | JoinedWordModel:
-    """A model from one weight `vector` per token: broadcast up to `limit` tokens, joined beyond that."""
-    vectors = vectors.where(F.col("token") != "")
-    collected = collect_vectors(vectors, len(labels), limit)
-    if collected is None:
-        return JoinedWordModel(vectors, settings, tuple(labels))
-    if not len(collected[0]):
-        raise ValueError("The model has no weights")
-    return WordModel(*collected, settings, tuple(labels))
+    _require_label_range(pc.min(indices).as_py(), pc.max(indices).as_py(), width)
+    matrix = np.zeros((len(vocabulary), width), np.int64)
+    matrix[pc.index_in(tokens, vocabulary).to_numpy(), indices.to_numpy()] = values.to_numpy()
+    return vocabulary, matrix
 
 
 def from_weight_table(
-    weights: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, limit: int = MAX_VOCABULARY
+    weights: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, max_tokens: int = MAX_VOCABULARY
 ) -> WordModel | JoinedWordModel:
-    """A model from (token, label_idx, weight_milli) rows. An absent row weighs 0; an unknown label fails."""
-    index = F.col("label_idx")
-    unknown = F.raise_error(F.format_string(f"The model has label %d, but there are {len(labels)} labels", index))
-    checked = weights.withColumn("label_idx", F.when(index.between(0, len(labels) - 1), index).otherwise(unknown))
-    return from_vectors(token_vectors(checked, "label_idx", "weight_milli", len(labels)), settings, labels, limit)
+    """The model in a `WEIGHT_TABLE`: broadcast if it has up to `max_tokens` tokens, and joined otherwise."""
+    cells = weights.where(F.col("token") != "").select(*WEIGHT_TABLE.names)
+    if collected := collect_matrix(cells, len(labels), max_tokens):
+        return WordModel(*collected, settings, tuple(labels))
+    _require_label_range(*cells.agg(F.min("label_idx"), F.max("label_idx")).first(), len(labels))
+    return JoinedWordModel(cells, settings, tuple(labels))
+
+
+def _require_label_range(lowest: int | None, highest: int | None, count: int) -> None:
+    if lowest is None:
+        raise ValueError("There are no rows to make a model of")
+    if lowest < 0 or highest >= count:
+        raise LabelMismatchError(f"Label ids range from {lowest} to {highest}, but there are {count} labels")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import all_labels, split_labels
 from nichemap.operators.members import CONNECTED, NO_MEMBER
 from nichemap.taxonomy import LABELS
@@ -52,7 +53,7 @@ def top_creators(accounts: DataFrame, profiles: DataFrame, count: int) -> DataFr
 
     Each task keeps only its own first `count` accounts of a category before the shuffle.
     """
-    counted = profiles.where(F.col("follower_cnt").isNotNull())
+    counted = profiles.where(present("follower_cnt"))
     followers = counted.groupBy("acnt_id").agg(F.max("follower_cnt").alias("follower_cnt"))
     order = Window.partitionBy("main_category").orderBy(F.desc("follower_cnt"), "acnt_id")
     return (

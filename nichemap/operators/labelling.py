@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import all_labels, primary_label, reject_to_fallback, repair_label, split_labels
 from nichemap.functions.text import clean_text, is_blank, or_empty
 from nichemap.operators.pairing import cleaned_profile_text
@@ -21,7 +22,7 @@ def select_candidates(profiles: DataFrame, posts: DataFrame) -> DataFrame:
 
     Each side is reduced before the join, so no post is multiplied by its account's profile rows.
     """
-    captioned = posts.where(F.col("media_cn").isNotNull()).select("media_cn", "media_id", "acnt_id")
+    captioned = posts.where(present("media_cn")).select("media_cn", "media_id", "acnt_id")
     first_posts = first_per_key(captioned, ["media_cn"], ["media_id", "acnt_id"])
 
     fields = ["acnt_nm", "acnt_sub_nm", "intro_txt"]
@@ -37,9 +38,9 @@ def select_candidates(profiles: DataFrame, posts: DataFrame) -> DataFrame:
 
 def latest_replies(calls: DataFrame, subject: str) -> DataFrame:
     """The `call_id` and `reply` of the last answered call about each subject; nulls if all failed."""
-    answered_call = F.when(F.col("reply").isNotNull(), F.col("call_id"))
+    answered_call = F.when(present("reply"), F.col("call_id"))
     return (
-        calls.where(F.col(subject).isNotNull())
+        calls.where(present(subject))
         .groupBy(subject)
         .agg(F.max(answered_call).alias("call_id"), F.max_by("reply", answered_call).alias("reply"))
     )
@@ -63,22 +64,41 @@ def attach_chat_labels(
     return parsed.select(*posts.columns, "label_list", "label", repair_label("label", keep).alias("clean_label"))
 
 
-def apply_overrides(
-    posts: DataFrame, overrides: DataFrame, auto_label: str, like: DataFrame | None = None
-) -> DataFrame:
-    """Add `revised_label`, the latest correction that isn't blank or else `auto_label`, and `overridden`."""
-    corrections = (
-        overrides.where(~is_blank("revised_label"))
-        .groupBy("media_id")
-        .agg(F.max_by("revised_label", "edit_id").alias("correction"))
-    )
-    return skew_safe_join(posts, corrections, ["media_id"], "left", like).select(
-        *posts.columns,
-        F.coalesce("correction", auto_label).alias("revised_label"),
-        F.col("correction").isNotNull().alias("overridden"),
+def _corrections(overrides: DataFrame) -> DataFrame:
+    usable = overrides.where(present("media_id") & ~is_blank("revised_label"))
+    return usable.groupBy("media_id").agg(F.max_by("revised_label", "edit_id").alias("correction"))
+
+
+def revised_labels(calls: DataFrame, overrides: DataFrame, keep: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """For each post that was asked about: its `auto_label`, its `revised_label` and whether it is `overridden`.
+
+    The first is repaired from the latest reply. The second is the latest correction that isn't blank, or else
+    the first. With `how` as 'full', posts that have only a correction are listed too.
+    """
+    replies = latest_replies(calls, "media_id").join(_corrections(overrides), "media_id", how)
+    return (
+        parse_replies(replies)
+        .withColumn("auto_label", repair_label("label", keep))
+        .select(
+            "media_id",
+            "auto_label",
+            F.coalesce("correction", "auto_label").alias("revised_label"),
+            present("correction").alias("overridden"),
+        )
     )
 
 
+def attach_revised_labels(
+    posts: DataFrame, calls: DataFrame, overrides: DataFrame, keep: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
+    """Add each post's `revised_label`, the reject label if it has neither a reply nor a correction.
+
+    Replies and corrections are settled between them first, so the posts' texts are shuffled only once.
+    """
+    labels = revised_labels(calls, overrides, keep, "full").select("media_id", "revised_label")
+    return skew_safe_join(posts, labels, ["media_id"], "left", like).fillna({"revised_label": REJECT_LABEL})
+
+
 def distinct_examples(rows: DataFrame, order: str) -> DataFrame:
     """The first row by `order` of each account, handle and cleaned caption, with the reject label folded."""
     firsts = first_per_key(rows, ["acnt_id", "acnt_nm", CAPTION], [order])
@@ -96,7 +116,7 @@ def number_labels(examples: DataFrame) -> DataFrame:
 
     A label is numbered even if none of its rows is fit, so the ids of a corpus may have gaps.
     """
-    reasons = examples.where(F.col("revised_label").isNotNull()).withColumn("reason", unfit_reason())
+    reasons = examples.where(present("revised_label")).withColumn("reason", unfit_reason())
     labels = reasons.groupBy("revised_label").agg(
         F.count_if(F.col("reason").isNull()).alias("row_count"), F.count("reason").alias("dropped_rows")
     )
@@ -112,7 +132,7 @@ def training_rows(examples: DataFrame, label_ids: DataFrame) -> DataFrame:
 
 def label_histogram(rows: DataFrame, label: str) -> DataFrame:
     """The rows of each non-null label, with its `size_rank` from 1 and its `dense_id` from 0."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("row_count"))
+    counts = rows.where(present(label)).groupBy(label).agg(F.count("*").alias("row_count"))
     by_size = _number_as_int(counts, [F.desc("row_count"), label], "size_rank", start=1)
     return _number_as_int(by_size, [label], "dense_id")
 
@@ -140,7 +160,7 @@ def stray_labels(calls: DataFrame) -> DataFrame:
 
 def chat_agreement(reviewed: DataFrame) -> DataFrame:
     """For each hand-checked label, how often the chat model's repaired first label was the same."""
-    labels = reviewed.where(F.col("revised_label").isNotNull()).select(
+    labels = reviewed.where(present("revised_label")).select(
         reject_to_fallback("revised_label").alias("revised_label"),
         reject_to_fallback(repair_label(primary_label("label_list"))).alias("chat_label"),
     )

@@ -1,10 +1,13 @@
 """Putting each post together with its account's name and bio, and classifying the pair."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.text import clean_text, survives_cleaning
 from nichemap.models.classifier import Classifier
 from nichemap.operators.partitioning import skew_safe_join
@@ -35,7 +38,7 @@ def attach_posts(cleaned_profiles: DataFrame, posts: DataFrame, keys: Sequence[s
 
     Posts whose caption cleans to nothing are left out.
     """
-    usable = posts.dropna(subset=list(keys)).where(survives_cleaning("media_cn"))
+    usable = posts.where(present(*keys) & survives_cleaning("media_cn"))
     captions = usable.select(*keys, "media_id", clean_text("media_cn").alias(CAPTION))
     return skew_safe_join(captions, cleaned_profiles, keys, like=posts)
 
@@ -56,17 +59,14 @@ def classify_pairs(pairs: DataFrame, model: Classifier) -> DataFrame:
 def first_pairs(profiles: DataFrame, posts: DataFrame, count: int) -> DataFrame:
     """The first `count` pairs by folder, account, post id and texts, numbered from 1 in `trial_no`.
 
-    They can only involve the first `count` posts that have a pair. Those are found from keys alone,
-    so no other caption is cleaned or shuffled.
+    They can only involve the first `count` accounts that have a pair in a folder. Those are found from
+    keys alone and become a filter on the scans, so no other account's texts are cleaned or shuffled.
     """
-    post_keys = [*FOLDER_ACCOUNT, "media_id"]
-    usable_posts = posts.where(survives_cleaning("media_cn")).select(*post_keys)
-    accounts = profiles.where(has_profile_text()).select(*FOLDER_ACCOUNT).distinct()
-    paired = skew_safe_join(usable_posts, accounts, FOLDER_ACCOUNT, "left_semi", like=posts)
-    leading = paired.orderBy(*map(F.asc_nulls_last, post_keys)).limit(count)
-
-    same_post = [F.col(f"post.{key}").eqNullSafe(F.col(f"leading.{key}")) for key in post_keys]
-    leading_posts = posts.alias("post").join(F.broadcast(leading.alias("leading")), same_post, "left_semi")
-    order = [F.asc_nulls_last(name) for name in (*post_keys, NAME, BIO, CAPTION)]
-    first = pair_posts(profiles, leading_posts).orderBy(*order).limit(count)
+    posting = posts.where(survives_cleaning("media_cn")).select(*FOLDER_ACCOUNT).distinct()
+    described = profiles.where(has_profile_text()).select(*FOLDER_ACCOUNT).distinct()
+    leading = posting.join(described, list(FOLDER_ACCOUNT)).orderBy(*FOLDER_ACCOUNT).take(count)
+    is_leading = reduce(and_, (F.col(key).isin(*{row[key] for row in leading}) for key in FOLDER_ACCOUNT))
+
+    order = [F.asc_nulls_last(name) for name in (*FOLDER_ACCOUNT, "media_id", NAME, BIO, CAPTION)]
+    first = pair_posts(profiles.where(is_leading), posts.where(is_leading)).orderBy(*order).limit(count)
     return first.withColumn("trial_no", F.row_number().over(Window.orderBy(*order)))

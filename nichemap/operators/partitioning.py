@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import look_up
+from nichemap.functions.columns import look_up, present
 
 # Keys are counted in this many hash buckets, which bounds what the count shuffles and returns.
 _KEY_BUCKETS = 16_384
@@ -51,29 +51,28 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    hot = {} if estimated_bytes(lookup) <= threshold else _hot_buckets(rows if like is None else like, keys)
-    if not hot:
+    spark = rows.sparkSession
+    if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(lookup, list(keys), how)
 
-    bucket = _key_bucket(keys)
-    pieces = F.when(bucket.isin(*hot), look_up(bucket, hot)).otherwise(1)
-    # Unlike a hash of the row, its partition separates exact copies. Unlike a random number, it is
-    # the same when a lost task is run again.
-    salted = rows.withColumn("_piece", F.pmod(F.spark_partition_id(), pieces))
-    copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_piece"], how).drop("_piece")
+    all_pieces = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    hot, bucket = _hot_buckets(rows if like is None else like, keys, all_pieces), _key_bucket(keys)
+    pieces = F.when(bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
+    # Unlike a hash of the row, its partition separates exact copies. Unlike a random number, it is the
+    # same when a lost task is run again. A null key matches nothing, so its rows may go anywhere.
+    salt = F.pmod(F.spark_partition_id(), F.when(present(*keys), pieces).otherwise(all_pieces))
+    copied = lookup.where(present(*keys)).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn("_piece", salt).join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
 def _key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).cast("int")
 
 
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_buckets(rows: DataFrame, keys: Sequence[str], all_pieces: int) -> dict[int, int]:
     """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(_key_bucket(keys)).count().collect()
-    piece_rows = sum(count for _, count in counts) / min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)
+    piece_rows = sum(count for _, count in counts) / all_pieces
     return {
         bucket: math.ceil(count / piece_rows)
         for bucket, count in sorted(counts, key=lambda row: -row["count"])

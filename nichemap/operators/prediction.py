@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName, as_column
 from nichemap.functions.labels import label_name
-from nichemap.functions.scores import mean_logits, softmax, top_index, top_probability
+from nichemap.functions.scores import mean_logits, softmax, top_index
 from nichemap.models.classifier import Classifier
 
 ENSEMBLE = "ensemble"
@@ -16,9 +16,10 @@ PREDICTION = ("probabilities", "top_label_idx", "top_label", "top_prob")
 
 def with_prediction(scored: DataFrame, labels: Sequence[str], logits: str = "logits") -> DataFrame:
     """Add the `PREDICTION` columns: all probabilities, and the id, name and probability of the best label."""
-    best = top_index(logits)
-    values = (softmax(logits), best, label_name(best, labels), top_probability(logits))
-    return scored.withColumns(dict(zip(PREDICTION, values)))
+    predicted = scored.withColumns({"probabilities": softmax(logits), "top_label_idx": top_index(logits)})
+    return predicted.withColumns(
+        {"top_label": label_name("top_label_idx", labels), "top_prob": F.array_max("probabilities")}
+    )
 
 
 def score_ensemble(rows: DataFrame, text: ColumnOrName, models: Mapping[str, Classifier]) -> DataFrame:

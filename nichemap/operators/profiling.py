@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
+
 # What is counted once per distinct value, and the column that holds it.
 _DISTINCT = {"accounts": "acnt_id", "posts": "media_id", "captions": "media_cn"}
 
@@ -47,22 +49,24 @@ def estimated_post_counts(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def sketch(column: str) -> Column:
         # Values are hashed first because a sketch would pass over ''.
-        return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
+        return F.theta_sketch_agg(F.when(present(column), F.xxhash64(column)), _SKETCH_BITS)
 
     groups = posts.groupBy(*keys).agg(
         F.count("*").alias("row_count"), *(sketch(column).alias(name) for name, column in _DISTINCT.items())
     )
-    return groups.groupingSets([keys, []], *keys).agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in _DISTINCT),
+    total = groups.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        *(F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in _DISTINCT),
     )
+    sketches = groups.unionByName(total, allowMissingColumns=True)
+    return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in _DISTINCT})
 
 
 def account_coverage(profiles: DataFrame, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What a full outer join of profiles and posts would give per key, found by counting alone."""
     sides = profiles.select(*keys, F.lit(True).alias("is_profile")).union(posts.select(*keys, F.lit(False)))
     counts = (
-        sides.dropna(subset=list(keys))
+        sides.where(present(*keys))
         .groupBy(*keys)
         .agg(F.count_if("is_profile").alias("profile_rows"), F.count_if(~F.col("is_profile")).alias("post_rows"))
     )

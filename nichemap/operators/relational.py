@@ -38,6 +38,12 @@ def first_per_key(
     return firsts.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
+def distinct_posts(posts: DataFrame) -> DataFrame:
+    """One row per `media_id`: the lowest by account, then caption, then all other columns."""
+    order = dict.fromkeys(["acnt_id", "media_cn", *posts.columns])
+    return first_per_key(posts, ["media_id"], [name for name in order if name != "media_id"])
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Add a column that numbers all rows in `order`, without gaps and without a single-task window.
 

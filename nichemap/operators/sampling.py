@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import look_up
+from nichemap.functions.columns import look_up, present
 
 SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -64,7 +64,7 @@ def stratified_split(
     filled a quota, and the split is then a comparison with that value. As those passes read `rows`
     again, give a table that is cheap to scan.
     """
-    rows = rows.where(F.col(label).isNotNull())
+    rows = rows.where(present(label))
     sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")

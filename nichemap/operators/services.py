@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from nichemap.functions.columns import present
 from nichemap.operators.partitioning import skew_safe_join
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.parquet_files import read_if_present
@@ -65,7 +66,7 @@ def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) ->
     requests = keyed.groupBy("request_id").agg(F.any_value(request).alias("request"))
     _send(requests.join(answered, "request_id", "left_anti"), service, log_dir)
 
-    replies_first = [F.col("error").isNotNull(), -F.unix_micros("called_at"), "reply"]
+    replies_first = [present("error"), -F.unix_micros("called_at"), "reply"]
     outcomes = first_per_key(read_call_log(spark, log_dir), ["request_id"], replies_first).drop("called_at")
     return skew_safe_join(keyed, outcomes, ["request_id"], "left").select(*rows.columns, "reply", "error")
 

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import label_name
-from nichemap.functions.scores import top_index
+from nichemap.functions.scores import top_index, vector_sum
 from nichemap.functions.text import clean_text, survives_cleaning
 from nichemap.models.classifier import Classifier
 from nichemap.operators.pairing import (
@@ -33,7 +34,7 @@ ACCOUNT = ("acnt_id",)
 
 
 def _can_vote() -> Column:
-    return F.col("acnt_nm").isNotNull() & has_profile_text()
+    return present("acnt_nm") & has_profile_text()
 
 
 def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -44,22 +45,22 @@ def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> Data
     join means that posts are scored neither for other handles nor again for repeated profile rows.
     """
     texts = (F.when(_can_vote(), text).alias(name) for name, text in cleaned_profile_text().items())
-    variants = profiles.dropna(subset=list(keys)).groupBy(*keys, "acnt_nm", *texts)
+    variants = profiles.where(present(*keys)).groupBy(*keys, "acnt_nm", *texts)
     precedence = Window.partitionBy(*keys).orderBy(F.col(NAME).isNull(), F.asc_nulls_last("acnt_nm"))
     ranked = variants.agg(F.count("*").alias("copies")).withColumn("_rank", F.rank().over(precedence))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def tally_accounts(
-    profiles: DataFrame, posts: DataFrame, model: Classifier, keys: Sequence[str] = ACCOUNT
+    leading: DataFrame, posts: DataFrame, model: Classifier, keys: Sequence[str] = ACCOUNT
 ) -> DataFrame:
-    """The tallies of every account that has posts, under the handle `acnt_nm` that speaks for it.
+    """The tallies of every account that has posts, given the `leading_profiles`.
 
     One outer join serves both the accounts that vote and those that will fall back.
     """
-    captions = posts.dropna(subset=list(keys)).select(*keys, clean_text("media_cn").alias(CAPTION))
-    pairs = skew_safe_join(captions, leading_profiles(profiles, keys), keys, "left", like=posts)
-    is_vote = F.col(NAME).isNotNull() & (F.col(CAPTION) != "")
+    captions = posts.where(present(*keys)).select(*keys, clean_text("media_cn").alias(CAPTION))
+    pairs = skew_safe_join(captions, leading, keys, "left", like=posts)
+    is_vote = present(NAME) & (F.col(CAPTION) != "")
     scored = model.score(pairs, F.when(is_vote, model.settings.model_input(NAME, BIO, CAPTION)))
     label = F.when(is_vote, label_name(top_index("logits"), model.labels))
     votes = F.sum(F.when(is_vote, F.col("copies")).otherwise(0))
@@ -73,7 +74,7 @@ def tally_groups(
 
     Every handle counts here, groups that hold a null are dropped, and nothing falls back.
     """
-    cleaned = usable_profiles(profiles.dropna(subset=list(group)), list(dict.fromkeys([*keys, *group])))
+    cleaned = usable_profiles(profiles.where(present(*group)), list(dict.fromkeys([*keys, *group])))
     variants = cleaned.groupBy(*cleaned.columns).agg(F.count("*").alias("copies"))
     classified = classify_pairs(attach_posts(variants, posts, keys), model)
     return classified.groupBy(*group, F.col("top_label").alias("label")).agg(F.sum("copies").alias("votes"))
@@ -82,7 +83,7 @@ def tally_groups(
 def rank_labels(tallies: DataFrame) -> DataFrame:
     """Rankings from tallies. Labels with equal votes are in code-point order."""
     account = [name for name in tallies.columns if name not in ("label", "votes")]
-    entry = F.when(F.col("label").isNotNull(), F.struct((-F.col("votes")).alias("order"), "label", "votes"))
+    entry = F.when(present("label"), F.struct((-F.col("votes")).alias("order"), "label", "votes"))
     ranking = F.transform(F.sort_array(F.collect_list(entry)), lambda ranked: ranked.dropFields("order"))
     return tallies.groupBy(*account).agg(F.sum("votes").alias("votes"), ranking.alias("ranking"))
 
@@ -118,7 +119,8 @@ def top_labels(rankings: DataFrame, count: int = TOP_LABELS) -> DataFrame:
 
 def categorize(profiles: DataFrame, posts: DataFrame, model: Classifier) -> DataFrame:
     """One row per account that has posts, with its handle, its number of votes and its categories."""
-    return with_categories(rank_labels(tally_accounts(profiles, posts, model))).drop("ranking")
+    tallies = tally_accounts(leading_profiles(profiles), posts, model)
+    return with_categories(rank_labels(tallies)).drop("ranking")
 
 
 def rank_by_probability(
@@ -127,10 +129,8 @@ def rank_by_probability(
     """Each voting account's first labels by their mean probability over its voting pairs."""
     voting = leading_profiles(profiles.where(_can_vote()))
     classified = classify_pairs(attach_posts(voting, posts, ACCOUNT), model)
-    sums = ", ".join(f"sum(probabilities[{index}] * copies)" for index in range(len(model.labels)))
-    totals = classified.groupBy(*ACCOUNT).agg(
-        F.expr(f"array({sums})").alias("sums"), F.sum("copies").alias("votes")
-    )
+    sums = vector_sum("probabilities[{k}] * copies", len(model.labels))
+    totals = classified.groupBy(*ACCOUNT).agg(sums.alias("sums"), F.sum("copies").alias("votes"))
     entries = F.transform("sums", lambda total, index: F.struct((-total).alias("order"), index.alias("index")))
     best = totals.select("*", F.posexplode(F.slice(F.sort_array(entries), 1, count)).alias("position", "entry"))
     return best.select(
@@ -150,7 +150,7 @@ def explain_fallbacks(profiles: DataFrame, posts: DataFrame) -> DataFrame:
         F.min("acnt_nm").alias("acnt_nm"), F.bool_or(_can_vote()).alias("can_vote")
     )
     post_facts = (
-        posts.dropna(subset=ACCOUNT)
+        posts.where(present(*ACCOUNT))
         .groupBy(*ACCOUNT)
         .agg(F.count("*").alias("post_rows"), F.bool_or(survives_cleaning("media_cn")).alias("has_caption"))
     )
@@ -168,4 +168,4 @@ def explain_fallbacks(profiles: DataFrame, posts: DataFrame) -> DataFrame:
         F.lit(FALLBACK_LABEL).alias("main_category"),
         F.lit(None).cast("string").alias("top_3_category"),
     )
-    return accounts.where(F.col("reason").isNotNull())
+    return accounts.where(present("reason"))

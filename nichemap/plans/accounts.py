@@ -4,29 +4,37 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichemap.models.classifier import Classifier
 from nichemap.operators import categories, votes
 from nichemap.operators.pairing import FOLDER_ACCOUNT
-from nichemap.plans.collection import dedup_connected_posts
 from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources, supplied_model, weekly_collection
 from nichemap.plans.weekly import weekly_categories
 from nichemap.sources.tables import read_table
+from nichemap.sources.weekly import WeeklySource
 
 
 def categorize_accounts_dry_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Preview the week's categories, counting a post once although the database holds it several times."""
-    week = AccountSources.of_folder(spark, data_dir).read_week(run_date, dedup_connected_posts(spark, data_dir))
+    week = AccountSources.of_folder(spark, data_dir).read_week(run_date, dedup_connected=True)
     return votes.categorize(week.profiles, week.posts, supplied_model(spark, data_dir)).drop("votes")
 
 
+def categorize_feed(
+    profiles: WeeklySource, posts: WeeklySource, model: Classifier, feed: str, when: date | tuple[int, int]
+) -> DataFrame:
+    """Categorise one week of any feed, for each handle and connection flag and without fallbacks."""
+    group = ["acnt_id", "acnt_nm", "acnt_conn_yn"]
+    week = profiles.read(when, feed).rows, posts.read(when, feed).rows
+    categorized = votes.with_categories(votes.rank_labels(votes.tally_groups(*week, model, votes.ACCOUNT, group)))
+    return categorized.select(*group, "main_category", "top_3_category", "votes")
+
+
 def categorize_external_feed(
     spark: SparkSession, data_dir: str, feed: str = "external_2", year: int = 2025, week: int = 1
 ) -> DataFrame:
     """Categorise one week of an outside feed, for each handle and connection flag and without fallbacks."""
     sources = AccountSources.of_folder(spark, data_dir)
-    profiles, posts = (source.read((year, week), feed).rows for source in (sources.profiles, sources.posts))
-    group = ["acnt_id", "acnt_nm", "acnt_conn_yn"]
-    tallies = votes.tally_groups(profiles, posts, supplied_model(spark, data_dir), votes.ACCOUNT, group)
-    return votes.with_categories(votes.rank_labels(tallies)).select(*group, "main_category", "top_3_category", "votes")
+    return categorize_feed(sources.profiles, sources.posts, supplied_model(spark, data_dir), feed, (year, week))
 
 
 def categorize_accounts_by_probability(

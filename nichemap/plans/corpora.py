@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import label_name
 from nichemap.functions.prompts import FEW_SHOT_TEMPLATE
 from nichemap.operators import corpora, sampling
@@ -110,7 +111,7 @@ def export_reviewed_labels(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _example_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = zip_by_row_id(spark, data_dir).select("row_id", "revised_label", "text")
-    return rows.where(F.col("revised_label").isNotNull() & F.col("text").isNotNull())
+    return rows.where(present("revised_label", "text"))
 
 
 def _augment_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import label_id
 from nichemap.functions.prompts import FEW_SHOT_TEMPLATE, LABELLING_TEMPLATE
 from nichemap.functions.text import strip
@@ -41,7 +42,7 @@ def label_candidates(
         "media_cn",
         "media_id",
         F.coalesce(strip("reply"), F.lit(NO_REPLY)).alias("chat_labels"),
-        F.col("error").isNotNull().alias("failed"),
+        present("error").alias("failed"),
     )
 
 
@@ -65,7 +66,7 @@ def augment_short_classes(
     output = JobOutput(spark, "generated-rows", output_dir)
     lines = explode_generated(replies.select("revised_label", "reply"))
     generated = output.table("generated_rows", lines.withColumn("label_id", label_id("revised_label")))
-    failures = replies.where(F.col("error").isNotNull()).select("revised_label", "error")
+    failures = replies.where(present("error")).select("revised_label", "error")
     output.report(failed_classes=dict(failures.collect()))  # One row per rare class at most.
     return generated
 
@@ -86,7 +87,7 @@ def correct_captions(
     corrected = call_once(captions, CAPTION, Service("spelling", corrector, threads=threads), log_dir).select(
         *captions.columns,
         F.coalesce("reply", CAPTION).alias("spelled_checked_text"),
-        F.col("error").isNotNull().alias("failed"),
+        present("error").alias("failed"),
         "error",
     )
     return JobOutput(spark, "corrected-captions", output_dir).table("corrected_captions", corrected).drop("error")

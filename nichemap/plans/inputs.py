@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS, Classifier
 from nichemap.models.word_model import from_weight_table
 from nichemap.operators.partitioning import spread
-from nichemap.operators.relational import stack_accounts
+from nichemap.operators.relational import distinct_posts, stack_accounts
 from nichemap.sources.parquet_files import Skipped
 from nichemap.sources.tables import TableFolder, TableSource, read_table
 from nichemap.sources.weekly import MAIN_FEED, WeeklySource, WeekTable
@@ -49,11 +49,12 @@ class AccountSources:
         for name in ("connected_profiles", "connected_posts", "members"):
             self.tables.check(name)
 
-    def read_week(self, when: date | tuple[int, int], connected_posts: DataFrame | None = None) -> Collected:
-        """The main feed's rows of one week, and all connected rows or the given `connected_posts`."""
+    def read_week(self, when: date | tuple[int, int], dedup_connected: bool = False) -> Collected:
+        """The main feed's rows of one week and all connected rows, if asked with one row per connected post."""
         profiles, posts = self.profiles.read(when, MAIN_FEED), self.posts.read(when, MAIN_FEED)
-        if connected_posts is None:
-            connected_posts = self.tables.read("connected_posts")
+        connected_posts = self.tables.read("connected_posts")
+        if dedup_connected:
+            connected_posts = distinct_posts(connected_posts.select("acnt_id", "media_id", "media_cn"))
         return Collected(
             stack_accounts(profiles.rows, self.tables.read("connected_profiles")),
             spread(stack_accounts(posts.rows, connected_posts)),
@@ -72,7 +73,7 @@ def everything_collected(spark: SparkSession, data_dir: str) -> Collected:
 
 def weekly_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The weekly profiles and posts of all feeds and weeks, ready for work on every caption."""
-    return read_table(spark, data_dir, "weekly_profiles"), spread(read_table(spark, data_dir, "weekly_posts"))
+    return spread(read_table(spark, data_dir, "weekly_profiles")), spread(read_table(spark, data_dir, "weekly_posts"))
 
 
 def corpus_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

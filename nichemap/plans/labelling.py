@@ -1,9 +1,12 @@
 """Making labelled training rows: choose posts, have them labelled and checked, and finish the sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions import prompts
+from nichemap.functions.columns import present
 from nichemap.operators import labelling
 from nichemap.plans.inputs import chat_calls, everything_collected
 from nichemap.sources.outputs import JobOutput
@@ -33,26 +36,35 @@ def labelling_prompt(spark: SparkSession, data_dir: str, template: str = prompts
     return select_corpus_candidates(spark, data_dir).select("media_cn", "media_id", prompt.alias("prompt"))
 
 
-def export_review_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_review_sheet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Write the candidates with the chat model's repaired labels, as a sheet to be checked by hand.
 
-    Also reports the rows of each label.
+    Also reports the rows of each label. The labels in `keep`, such as 'IT', are exempt from repair.
     """
+    collected = everything_collected(spark, data_dir)
+    candidates = labelling.select_candidates(collected.profiles, collected.posts).drop("media_cn")
+    labelled = labelling.attach_chat_labels(candidates, chat_calls(spark, data_dir, "label"), keep, collected.posts)
+
     output = JobOutput(spark, "review-sheet", output_dir)
-    sheet = output.sheet("review_sheet", _review_rows(spark, data_dir))
+    sheet = output.sheet("review_sheet", labelled)
     output.report_table("labels", sheet.groupBy("clean_label").agg(F.count("*").alias("row_count")))
     return sheet
 
 
-def build_labelled_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_labelled_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn raw posts, chat replies and corrections made by hand into training rows, and write them.
 
-    Also reports each label's id and rows.
+    Also reports each label's id and rows. The labels in `keep`, such as 'IT', are exempt from repair.
     """
-    overrides = read_table(spark, data_dir, "label_overrides")
-    posts = everything_collected(spark, data_dir).posts
-    revised = labelling.apply_overrides(_review_rows(spark, data_dir), overrides, "clean_label", like=posts)
-    rows = revised.select("acnt_id", "acnt_nm", "media_id", NAME, BIO, CAPTION, "revised_label")
+    collected = everything_collected(spark, data_dir)
+    candidates = labelling.select_candidates(collected.profiles, collected.posts)
+    calls, overrides = chat_calls(spark, data_dir, "label"), read_table(spark, data_dir, "label_overrides")
+    labelled = labelling.attach_revised_labels(candidates, calls, overrides, keep, collected.posts)
+    rows = labelled.select("acnt_id", "acnt_nm", "media_id", NAME, BIO, CAPTION, "revised_label")
     return _write_corpus(JobOutput(spark, "labelled-corpus", output_dir), rows, "media_id", rows.columns)
 
 
@@ -71,13 +83,7 @@ def blank_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "reviewed_labels").select(
         "row_id", labelling.unfit_reason().alias("reason"), F.length(CAPTION).alias("caption_length"), "revised_label"
     )
-    return rows.where(F.col("reason").isNotNull())
-
-
-def _review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    collected = everything_collected(spark, data_dir)
-    candidates = labelling.select_candidates(collected.profiles, collected.posts).drop("media_cn")
-    return labelling.attach_chat_labels(candidates, chat_calls(spark, data_dir, "label"), like=collected.posts)
+    return rows.where(present("reason"))
 
 
 def _write_corpus(output: JobOutput, rows: DataFrame, order: str, columns: list[str]) -> DataFrame:

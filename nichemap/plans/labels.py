@@ -30,9 +30,8 @@ def keyword_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each post's automatic label with its latest correction made by hand."""
-    replies = labelling.parse_replies(labelling.latest_replies(chat_calls(spark, data_dir, "label"), "media_id"))
-    automatic = replies.select("media_id", labels.repair_label("label").alias("auto_label"))
-    return labelling.apply_overrides(automatic, read_table(spark, data_dir, "label_overrides"), "auto_label")
+    overrides = read_table(spark, data_dir, "label_overrides")
+    return labelling.revised_labels(chat_calls(spark, data_dir, "label"), overrides)
 
 
 def stray_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichemap.functions.columns import present
 from nichemap.operators import members
 from nichemap.plans.inputs import everything_collected
 from nichemap.plans.posts import classify_posts
@@ -23,7 +24,7 @@ def join_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find one member for every handle that an account has had, with defaults where there is none."""
     profiles = everything_collected(spark, data_dir).profiles
-    handles = profiles.dropna(subset="acnt_id").select("acnt_id", "acnt_nm").distinct()
+    handles = profiles.where(present("acnt_id")).select("acnt_id", "acnt_nm").distinct()
     return members.attach_first_member(handles, read_table(spark, data_dir, "members"), like=profiles)
 
 

@@ -30,6 +30,7 @@ MEMBER_MATCH_AUDIT = f"""
         WHERE add1 <> ''
     )
     SELECT *,
-        CASE WHEN raw_accounts > 0 THEN 'raw' WHEN normalized_accounts > 0 THEN 'normalized_only' ELSE 'none' END AS status
+        CASE WHEN raw_accounts > 0 THEN 'raw' WHEN normalized_accounts > 0 THEN 'normalized_only' ELSE 'none' END
+            AS status
     FROM counted
 """

@@ -115,7 +115,8 @@ def scored(rows: str, text: str, *models: str) -> str:
     words = f"regexp_extract_all(input, '[^{WHITE_SPACE}]+')[:{max_words}]"
     return f"""(
         WITH given AS MATERIALIZED (SELECT *, coalesce({text}, '') AS input FROM {rows}),
-        tokens AS (SELECT input, unnest(['[CLS]'] || {words} || ['[SEP]']) AS token FROM (SELECT DISTINCT input FROM given)),
+        inputs AS (SELECT DISTINCT input FROM given),
+        tokens AS (SELECT input, unnest(['[CLS]'] || {words} || ['[SEP]']) AS token FROM inputs),
         weights AS (SELECT * FROM model_weights WHERE list_contains({text_list(models)}, model_nm)),
         sums AS (SELECT input, [{sums}] AS milli FROM tokens LEFT JOIN weights USING (token) GROUP BY input),
         odds AS (

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.functions.labels import all_labels, is_label_id, label_name, multi_hot
 from nichemap.functions.scores import indices_reaching, sigmoid, top_index, top_probability
 from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS, Classifier, TextSettings
@@ -199,7 +200,7 @@ def _examples(rows: DataFrame, keys: Sequence[str], text: Column, targets: Colum
 
 
 def _caption_examples(corpus: DataFrame, keys: Sequence[str], targets: Column | None = None) -> DataFrame:
-    usable = corpus.where(F.col("text").isNotNull() & is_label_id("label_id"))
+    usable = corpus.where(present("text") & is_label_id("label_id"))
     return _examples(usable, keys, F.col("text"), targets)
 
 

@@ -9,6 +9,7 @@ from nichemap.models.classifier import Classifier
 from nichemap.operators import votes
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.schemas import BIGINT, INT, TEXT, schema_of
+from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import MAIN_FEED
 from nichemap.streaming.runner import start, upsert_each_batch
@@ -39,12 +40,14 @@ def track_categories(
     """Keep the categories of each account of the main feed, voted over its latest week with posts.
 
     The table is the only state, and each batch upserts just the accounts that it has posts of.
+    `profiles` is read once, at the start.
     """
     in_main_feed = F.col("feed") == MAIN_FEED
     table = current_categories(posts.sparkSession, output_dir)
+    leading = materialize(votes.leading_profiles(profiles.where(in_main_feed), _ACCOUNT_WEEK), "leading-profiles")
 
     def changes(batch: DataFrame) -> DataFrame:
-        tallies = votes.tally_accounts(profiles.where(in_main_feed), batch, model, _ACCOUNT_WEEK)
+        tallies = votes.tally_accounts(leading, batch, model, _ACCOUNT_WEEK)
         touched = table.read().join(batch.select("acnt_id").distinct(), "acnt_id", "left_semi")
         return add_votes(touched, tallies)
 

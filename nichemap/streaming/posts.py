@@ -1,6 +1,7 @@
 """Streams that file, classify, deduplicate and queue arriving posts.
 
 None uses a watermark: a row counts however late it is, and arrival order does not change the result.
+The tables that a stream is joined to are read and prepared once, when it starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from nichemap.functions.columns import present
 from nichemap.functions.text import clean_text
 from nichemap.functions.weeks import is_after_week
 from nichemap.models.classifier import Classifier
-from nichemap.operators.pairing import classify_pairs, pair_posts
+from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
 from nichemap.operators.partitioning import skew_safe_join
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.parquet_files import append_once, read_if_present
 from nichemap.sources.schemas import BIGINT, CAPTION, INT, TEXT, TIME, WEEKLY_POSTS, schema_of
+from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import WeekFolders
 from nichemap.streaming.runner import start, upsert_each_batch
@@ -57,9 +60,10 @@ def classify_posts(
 ) -> StreamingQuery:
     """Pair each post with its folder's profile rows, score it, and append the prediction exactly once."""
     folders = post_predictions(posts.sparkSession, output_dir)
+    cleaned = materialize(usable_profiles(profiles, [*FOLDER_ACCOUNT, "acnt_nm"]), "cleaned-profiles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folders.append(classify_pairs(pair_posts(profiles, batch), model), f"batch-{batch_id}")
+        folders.append(classify_pairs(attach_posts(cleaned, batch, FOLDER_ACCOUNT), model), f"batch-{batch_id}")
 
     return start(posts, write, output_dir, interval)
 
@@ -90,7 +94,7 @@ def queue_captions(posts: DataFrame, calls: DataFrame, output_dir: str, interval
 
     The queue itself is the record of what has been seen, so no second copy of it is kept as state.
     """
-    answered = calls.where(F.col("reply").isNotNull()).select("media_id").distinct()
+    answered = materialize(calls.where(present("reply")).select("media_id").distinct(), "answered-posts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         captions = skew_safe_join(batch, answered, ["media_id"], "left_anti").select("media_cn").distinct()
@@ -99,5 +103,5 @@ def queue_captions(posts: DataFrame, calls: DataFrame, output_dir: str, interval
         new = captions.join(queued, "media_cn", "left").where(F.col("queued").isNull())
         append_once(new.select("media_cn", clean_text("media_cn").alias(CAPTION)), output_dir, f"batch-{batch_id}")
 
-    captioned = posts.where(F.col("media_cn").isNotNull()).select("media_id", "media_cn")
+    captioned = posts.where(present("media_cn")).select("media_id", "media_cn")
     return start(captioned, write, output_dir, interval)

@@ -12,8 +12,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def read_post_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, with the schema of the weekly posts."""
-    reader = spark.readStream.schema(WEEKLY_POSTS).option("pathGlobFilter", "*.parquet")
+    """The rows of the Parquet files that appear at any depth in a folder, with the schema of the weekly posts."""
+    reader = spark.readStream.schema(WEEKLY_POSTS).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
