@@ -19,7 +19,7 @@ from nichemap.functions.scores import vector_sum
 from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, or_empty, words
 from nichemap.models.classifier import LabelMismatchError, TextSettings
 from nichemap.models.workers import once_per_worker, to_lists
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import lookup_join
 from nichemap.sources.schemas import INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.taxonomy import LABELS
@@ -115,9 +115,9 @@ class JoinedWordModel:
         occurrences = texts.select("_text_id", F.explode(tokens).alias("token"))
 
         sums = vector_sum("if(label_idx = {k}, weight_milli, 0)", len(self.labels))
-        weighted = skew_safe_join(occurrences, self.weights, ["token"], "left")
+        weighted = lookup_join(occurrences, self.weights, ["token"], "left")
         logits = weighted.groupBy("_text_id").agg(F.transform(sums, lambda total: total / MILLI).alias(output))
-        return skew_safe_join(keyed, logits, ["_text_id"]).select(*rows.columns, output)
+        return lookup_join(keyed, logits, ["_text_id"]).select(*rows.columns, output)
 
 
 def collect_matrix(cells: DataFrame, width: int, max_tokens: int) -> tuple[pa.Array, np.ndarray] | None:

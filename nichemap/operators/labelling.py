@@ -9,7 +9,7 @@ from nichemap.functions.columns import present
 from nichemap.functions.labels import all_labels, primary_label, reject_to_fallback, repair_label, split_labels
 from nichemap.functions.text import clean_text, is_blank, or_empty
 from nichemap.operators.pairing import cleaned_profile_text
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import lookup_join
 from nichemap.operators.relational import first_per_key, number_rows
 from nichemap.sources.schemas import BIO, CAPTION, NAME
 from nichemap.taxonomy import LABELS, NO_REPLY, REJECT_LABEL
@@ -30,7 +30,7 @@ def select_candidates(profiles: DataFrame, posts: DataFrame) -> DataFrame:
     texts = first_profiles.withColumns(cleaned_profile_text()).select("acnt_id", "acnt_nm", NAME, BIO)
 
     return (
-        skew_safe_join(first_posts, texts, ["acnt_id"], "left", like=posts)
+        lookup_join(first_posts, texts, ["acnt_id"], "left", like=posts)
         .fillna("", [NAME, BIO])
         .select(*captioned.columns, "acnt_nm", NAME, BIO, clean_text("media_cn").alias(CAPTION))
     )
@@ -56,10 +56,10 @@ def attach_chat_labels(
 ) -> DataFrame:
     """Add `label_list`, `label` and the repaired `clean_label` of each post's latest reply.
 
-    For `keep`, see `clean_label`; for `like`, see `skew_safe_join`.
+    For `keep`, see `clean_label`; for `like`, see `lookup_join`.
     """
     replies = latest_replies(calls, "media_id").drop("call_id")
-    answered = skew_safe_join(posts, replies, ["media_id"], "left", like)
+    answered = lookup_join(posts, replies, ["media_id"], "left", like)
     parsed = parse_replies(answered, F.coalesce("reply", F.lit(NO_REPLY)))
     return parsed.select(*posts.columns, "label_list", "label", repair_label("label", keep).alias("clean_label"))
 
@@ -96,7 +96,7 @@ def attach_revised_labels(
     Replies and corrections are settled between them first, so the posts' texts are shuffled only once.
     """
     labels = revised_labels(calls, overrides, keep, "full").select("media_id", "revised_label")
-    return skew_safe_join(posts, labels, ["media_id"], "left", like).fillna({"revised_label": REJECT_LABEL})
+    return lookup_join(posts, labels, ["media_id"], "left", like).fillna({"revised_label": REJECT_LABEL})
 
 
 def distinct_examples(rows: DataFrame, order: str) -> DataFrame:
@@ -127,7 +127,7 @@ def training_rows(examples: DataFrame, label_ids: DataFrame) -> DataFrame:
     """The examples that are fit to train on, with their `label_id`. A null label has a null id."""
     fit = examples.where(unfit_reason().isNull())
     ids = label_ids.select("revised_label", "label_id")
-    return skew_safe_join(fit, ids, ["revised_label"], "left", examples).select(*examples.columns, "label_id")
+    return lookup_join(fit, ids, ["revised_label"], "left", examples).select(*examples.columns, "label_id")
 
 
 def label_histogram(rows: DataFrame, label: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import present
 from nichemap.functions.text import clean_text, survives_cleaning
 from nichemap.models.classifier import Classifier
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import many_to_many_join
 from nichemap.operators.prediction import with_prediction
 from nichemap.sources.schemas import BIO, CAPTION, FOLDER, NAME
 
@@ -40,7 +40,7 @@ def attach_posts(cleaned_profiles: DataFrame, posts: DataFrame, keys: Sequence[s
     """
     usable = posts.where(present(*keys) & survives_cleaning("media_cn"))
     captions = usable.select(*keys, "media_id", clean_text("media_cn").alias(CAPTION))
-    return skew_safe_join(captions, cleaned_profiles, keys, like=posts)
+    return many_to_many_join(captions, cleaned_profiles, keys, like=posts)
 
 
 def pair_posts(profiles: DataFrame, posts: DataFrame, keys: Sequence[str] = FOLDER_ACCOUNT) -> DataFrame:

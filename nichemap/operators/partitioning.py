@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import look_up, present
+from nichemap.sources.storage import materialize
 
 # Keys are counted in this many hash buckets, which bounds what the count shuffles and returns.
 _KEY_BUCKETS = 16_384
@@ -37,10 +38,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > 1 and size < cores * _MIN_FILE_SPLIT_BYTES else scan
 
 
-def skew_safe_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """An equi-join that stays balanced when single keys, or null, hold much of `rows`.
+    """Join to a table with few rows per key, staying balanced when single keys, or null, hold much of `rows`.
 
     A `lookup` within the session's broadcast threshold is joined as it is, since `rows` is then not
     shuffled at all. Otherwise the keys of `rows` are counted first. The rows of a hot key are dealt
@@ -51,30 +52,88 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    spark = rows.sparkSession
-    if estimated_bytes(lookup) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    if _fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
+    return _salted_join(rows, lookup, keys, how, _hot_buckets(rows if like is None else like, keys), {})
 
-    all_pieces = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
-    hot, bucket = _hot_buckets(rows if like is None else like, keys, all_pieces), _key_bucket(keys)
-    pieces = F.when(bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
-    # Unlike a hash of the row, its partition separates exact copies. Unlike a random number, it is the
-    # same when a lost task is run again. A null key matches nothing, so its rows may go anywhere.
-    salt = F.pmod(F.spark_partition_id(), F.when(present(*keys), pieces).otherwise(all_pieces))
-    copied = lookup.where(present(*keys)).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn("_piece", salt).join(copied, [*keys, "_piece"], how).drop("_piece")
+
+def many_to_many_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Like `lookup_join`, for a smaller table in which a key may be hot too.
+
+    Hot keys are cut into pieces on both sides, and every piece of one side meets every piece of the other.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join is not supported")
+    if _fits_broadcast(partners):
+        return rows.join(partners, list(keys), how)
+
+    partners = materialize(partners, "partners")
+    hot_rows, hot_partners = _hot_buckets(rows if like is None else like, keys), _hot_buckets(partners, keys)
+    if how == "inner" or not hot_partners:
+        return _salted_join(rows, partners, keys, how, hot_rows, hot_partners)
+    # A copied row may miss in one piece and match in another, so rows without a partner are found apart.
+    matched = _salted_join(rows, partners, keys, "inner", hot_rows, hot_partners)
+    unmatched = _salted_join(rows, partners.select(*keys).distinct(), keys, "left_anti", hot_rows, {})
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).cast("int")
 
 
-def _hot_buckets(rows: DataFrame, keys: Sequence[str], all_pieces: int) -> dict[int, int]:
+def _all_pieces(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
+
+
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
-    counts = rows.groupBy(_key_bucket(keys)).count().collect()
-    piece_rows = sum(count for _, count in counts) / all_pieces
+    counts = rows.where(present(*keys)).groupBy(_key_bucket(keys)).count().collect()
+    piece_rows = sum(count for _, count in counts) / _all_pieces(rows)
     return {
         bucket: math.ceil(count / piece_rows)
         for bucket, count in sorted(counts, key=lambda row: -row["count"])
         if count > max(piece_rows, 1)
     }
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: dict[int, int],
+    hot_right: dict[int, int],
+) -> DataFrame:
+    """Join piece by piece. A row goes to one piece of its own side, and is copied to all of the other.
+
+    The row's partition chooses its piece. Unlike a hash of the row, that separates exact copies. Unlike a
+    random number, it is the same when a lost task is run again.
+    """
+    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError("Keys of different types would fall into different buckets")
+
+    def pieces(hot: dict[int, int]) -> Column:
+        bucket = _key_bucket(keys)
+        return F.when(bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
+
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.spark_partition_id(), count)
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    # A null key matches nothing, so its rows may go anywhere.
+    left = left.withColumn("_left", one_of(F.when(present(*keys), pieces(hot_left)).otherwise(_all_pieces(left))))
+    right = right.where(present(*keys)).withColumn("_left", each_of(pieces(hot_left)))
+    salts = ["_left"]
+    if hot_right:
+        left = left.withColumn("_right", each_of(pieces(hot_right)))
+        right = right.withColumn("_right", one_of(pieces(hot_right)))
+        salts.append("_right")
+    return left.join(right, [*keys, *salts], how).drop(*salts)

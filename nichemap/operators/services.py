@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from nichemap.functions.columns import present
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import lookup_join
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.parquet_files import read_if_present
 from nichemap.sources.schemas import TEXT, schema_of
@@ -68,7 +68,7 @@ def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) ->
 
     replies_first = [present("error"), -F.unix_micros("called_at"), "reply"]
     outcomes = first_per_key(read_call_log(spark, log_dir), ["request_id"], replies_first).drop("called_at")
-    return skew_safe_join(keyed, outcomes, ["request_id"], "left").select(*rows.columns, "reply", "error")
+    return lookup_join(keyed, outcomes, ["request_id"], "left").select(*rows.columns, "reply", "error")
 
 
 def read_call_log(spark: SparkSession, log_dir: str) -> DataFrame:

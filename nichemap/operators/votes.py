@@ -10,7 +10,7 @@ Every profile-post pair votes for its top label. The votes pass through two form
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import present
@@ -25,7 +25,7 @@ from nichemap.operators.pairing import (
     has_profile_text,
     usable_profiles,
 )
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import lookup_join, many_to_many_join
 from nichemap.sources.schemas import BIO, CAPTION, NAME
 from nichemap.taxonomy import FALLBACK_LABEL, LABEL_SEPARATOR
 
@@ -44,11 +44,12 @@ def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> Data
     without such a handle has one row, with its lowest handle and null texts. Settling this before the
     join means that posts are scored neither for other handles nor again for repeated profile rows.
     """
-    texts = (F.when(_can_vote(), text).alias(name) for name, text in cleaned_profile_text().items())
-    variants = profiles.where(present(*keys)).groupBy(*keys, "acnt_nm", *texts)
-    precedence = Window.partitionBy(*keys).orderBy(F.col(NAME).isNull(), F.asc_nulls_last("acnt_nm"))
-    ranked = variants.agg(F.count("*").alias("copies")).withColumn("_rank", F.rank().over(precedence))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    precedence = F.struct((~_can_vote()).alias("is_mute"), F.col("acnt_nm").isNull().alias("is_null"), "acnt_nm")
+    ranked = profiles.where(present(*keys)).withColumn("precedence", precedence)
+    best = ranked.groupBy(*keys).agg(F.min("precedence").alias("precedence"))
+    leading = lookup_join(ranked, best, [*keys, "precedence"], "left_semi")
+    texts = (F.when(~F.col("precedence.is_mute"), text).alias(name) for name, text in cleaned_profile_text().items())
+    return leading.groupBy(*keys, "acnt_nm", *texts).agg(F.count("*").alias("copies"))
 
 
 def tally_accounts(
@@ -59,7 +60,7 @@ def tally_accounts(
     One outer join serves both the accounts that vote and those that will fall back.
     """
     captions = posts.where(present(*keys)).select(*keys, clean_text("media_cn").alias(CAPTION))
-    pairs = skew_safe_join(captions, leading, keys, "left", like=posts)
+    pairs = many_to_many_join(captions, leading, keys, "left", like=posts)
     is_vote = present(NAME) & (F.col(CAPTION) != "")
     scored = model.score(pairs, F.when(is_vote, model.settings.model_input(NAME, BIO, CAPTION)))
     label = F.when(is_vote, label_name(top_index("logits"), model.labels))

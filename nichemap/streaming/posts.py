@@ -14,7 +14,7 @@ from nichemap.functions.text import clean_text
 from nichemap.functions.weeks import is_after_week
 from nichemap.models.classifier import Classifier
 from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
-from nichemap.operators.partitioning import skew_safe_join
+from nichemap.operators.partitioning import lookup_join
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.parquet_files import append_once, read_if_present
 from nichemap.sources.schemas import BIGINT, CAPTION, INT, TEXT, TIME, WEEKLY_POSTS, schema_of
@@ -97,7 +97,7 @@ def queue_captions(posts: DataFrame, calls: DataFrame, output_dir: str, interval
     answered = materialize(calls.where(present("reply")).select("media_id").distinct(), "answered-posts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        captions = skew_safe_join(batch, answered, ["media_id"], "left_anti").select("media_cn").distinct()
+        captions = lookup_join(batch, answered, ["media_id"], "left_anti").select("media_cn").distinct()
         queued = labelling_queue(batch.sparkSession, output_dir).select("media_cn", F.lit(True).alias("queued"))
         # An anti join would be moved below the `distinct`, and so shuffle every copy of a common caption.
         new = captions.join(queued, "media_cn", "left").where(F.col("queued").isNull())

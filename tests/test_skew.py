@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.operators.partitioning import skew_safe_join, spread
+from nichemap.operators.partitioning import lookup_join, many_to_many_join, spread
 from nichemap.operators.profiling import estimated_post_counts
 from nichemap.operators.relational import first_per_key, number_rows, stack_accounts
 from tests.comparing import assert_same_rows
@@ -28,7 +28,7 @@ def skewed(spark, hot_key: int | None) -> DataFrame:
 def test_a_hot_key_is_dealt_out_to_many_tasks(spark, hot_key):
     rows, lookup = skewed(spark, hot_key), spark.range(ROWS).select(F.col("id").alias("key"), "id")
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
-    assert largest_share(skew_safe_join(rows, lookup, ["key"], "left")) < 1 / 5
+    assert largest_share(lookup_join(rows, lookup, ["key"], "left")) < 1 / 5
 
 
 @pytest.mark.usefixtures("no_broadcasts")
@@ -36,19 +36,35 @@ def test_a_hot_key_is_dealt_out_to_many_tasks(spark, hot_key):
 def test_a_salted_join_returns_what_a_plain_one_does(spark, how):
     rows = skewed(spark, 7).union(skewed(spark, None)).where(~(F.col("key") > 50).eqNullSafe(True))
     lookup = spark.createDataFrame([(7, "a"), (7, "b"), (7, "b"), (8, "c"), (None, "d")], "key long, value string")
-    assert_same_rows(skew_safe_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect())
+    assert_same_rows(lookup_join(rows, lookup, ["key"], how).collect(), rows.join(lookup, "key", how).collect())
+
+
+@pytest.mark.usefixtures("no_broadcasts", "no_coalescing")
+def test_a_key_that_is_hot_among_the_partners_is_dealt_out_too(spark):
+    joined = many_to_many_join(spark.range(ROWS).toDF("key"), skewed(spark, 7), ["key"])
+    assert largest_share(joined) < 1 / 4
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 5 != 0, F.col("id")).alias("key")
+    rows = spark.range(300, numPartitions=5).select(key, "id")
+    partners = spark.range(100, numPartitions=2).select(key, F.col("id").alias("partner"))
+    joined = many_to_many_join(rows, partners, ["key"], how)
+    assert_same_rows(joined.collect(), rows.join(partners, "key", how).collect())
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_misleading_hint_does_not_change_the_result(spark):
     rows = spark.range(100).toDF("key")
     for like in (skewed(spark, 7), rows.limit(0)):
-        assert_same_rows(skew_safe_join(rows, rows, ["key"], like=like).collect(), rows.collect())
+        assert_same_rows(lookup_join(rows, rows, ["key"], like=like).collect(), rows.collect())
 
 
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
-        skew_safe_join(spark.range(1), spark.range(1), ["id"], "full")
+        lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
 def test_only_small_scans_are_spread(spark):

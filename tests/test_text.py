@@ -72,7 +72,8 @@ def test_a_null_field_keeps_its_separator(spark):
 
 def test_handles_lose_only_the_address_and_slashes(spark):
     entries = [f"{text.PROFILE_URL}Ann/", f"{text.PROFILE_URL}bo?x=1", "@cy ", "https://wwwXsocial.example/", "/", None]
-    assert evaluate(spark, text.normalize_handle, entries) == ["Ann", "bo?x=1", "@cy ", "https:wwwXsocial.example", "", None]
+    handles = evaluate(spark, text.normalize_handle, entries)
+    assert handles == ["Ann", "bo?x=1", "@cy ", "https:wwwXsocial.example", "", None]
 
 
 def test_listed_lines_lose_their_dashes(spark):
