@@ -11,10 +11,9 @@ START_TOKEN = "[CLS]"
 SEPARATOR_TOKEN = "[SEP]"
 PROFILE_URL = "https://www.social.example/"
 
-# Unicode white space, as the inside of a character class. Java's \s and SQL's trim cover less.
-_LATIN_SPACES = r"\x09\x0A\x0B\x0C\x0D\x1C\x1D\x1E\x1F\x20\x85\xA0"
-_WIDE_SPACES = r"\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-WHITE_SPACE = _LATIN_SPACES + _WIDE_SPACES
+# The 29 characters that Python takes for white space, for use inside a character class.
+# Java's \s and SQL's trim cover fewer.
+_SPACES = r"\p{IsWhite_Space}\x1C-\x1F"
 
 # What cleaned words are made of. ASCII is listed in full because Java tests listed characters
 # against a bit set but ranges one after the other, which takes twice as long.
@@ -40,7 +39,8 @@ def clean_text(text: ColumnOrName) -> Column:
     no_keycaps = F.when(
         text.contains(_KEYCAP_MARK), F.regexp_replace(text, f"[0-9]{_KEYCAP_END}", "")
     ).otherwise(text)
-    kept = F.regexp_replace(no_keycaps, f"[^{_LATIN_SPACES}{_WORD_CHARACTERS}](?<![{_WIDE_SPACES}])", "")
+    # Copying the long runs that stay is faster than searching for the single characters that go.
+    kept = F.regexp_replace(no_keycaps, f"([ {_WORD_CHARACTERS}]*+[{_SPACES}]*+)[^{_WORD_CHARACTERS}]?", "$1")
     return F.lower(F.trim(F.regexp_replace(kept, f"[^{_WORD_CHARACTERS}]+", " ")))
 
 
@@ -51,18 +51,18 @@ def survives_cleaning(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or all white space."""
-    return ~or_empty(text).rlike(f"[^{WHITE_SPACE}]")
+    return ~or_empty(text).rlike(f"[^{_SPACES}]")
 
 
 def strip(text: ColumnOrName) -> Column:
     """Remove white space at both ends."""
     # The look-behind keeps a long inner run of spaces from being rescanned at each of its positions.
-    return F.regexp_replace(text, rf"\A[{WHITE_SPACE}]+|(?<![{WHITE_SPACE}])[{WHITE_SPACE}]++\z", "")
+    return F.regexp_replace(text, rf"\A[{_SPACES}]+|(?<![{_SPACES}])[{_SPACES}]++\z", "")
 
 
 def words(text: ColumnOrName) -> Column:
     """The runs of the text that hold no white space. Null has none."""
-    return F.array_remove(F.split(or_empty(text), f"[{WHITE_SPACE}]"), "")
+    return F.array_remove(F.split(or_empty(text), f"[{_SPACES}]"), "")
 
 
 def corrected_or_original(corrected: ColumnOrName, original: ColumnOrName) -> Column:

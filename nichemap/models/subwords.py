@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +40,30 @@ def _load_sentencepiece(content: bytes) -> Encode:
     return partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
 
 
+def _encode_distinct(encode: Encode, texts: pa.Array) -> pa.ListArray:
+    distinct = texts.dictionary_encode()
+    return pa.array(encode(distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)
+
+
+def _encode_words(encode: Encode, texts: pa.Array) -> pa.ListArray:
+    words = pc.split_pattern(texts, " ")
+    word_ids = _encode_distinct(encode, words.flatten())
+    return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
+
+
 @dataclass(frozen=True)
 class SubwordTokenizer:
     """A vocabulary file, `.json` for tokenizers or else SentencePiece, and its special ids.
 
-    The end id also separates fields.
+    The end id also separates fields. Set `by_word` if the tokenizer splits at spaces and encodes each word
+    on its own, as WordPiece does. Each distinct word of a batch is then encoded once, which is much faster.
     """
 
     path: str
     start_id: int
     end_id: int
     pad_id: int = 0
+    by_word: bool = False
 
     @property
     def name(self) -> str:
@@ -63,7 +77,7 @@ class SubwordTokenizer:
 
         @F.arrow_udf("array<int>")
         def subword_ids(texts: pa.Array) -> pa.Array:
-            return pa.array(encode()(texts.fill_null("").to_pylist()), pa.list_(pa.int32()))
+            return (_encode_words if self.by_word else _encode_distinct)(encode(), texts.fill_null(""))
 
         return subword_ids
 

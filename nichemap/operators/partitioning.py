@@ -54,7 +54,8 @@ def lookup_join(
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     if _fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    return _salted_join(rows, lookup, keys, how, _hot_buckets(rows if like is None else like, keys), {})
+    dealt, copied = _cut_hot_keys(rows, lookup, keys, _hot_buckets(rows if like is None else like, keys), "_piece")
+    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
 def many_to_many_join(
@@ -69,14 +70,23 @@ def many_to_many_join(
     if _fits_broadcast(partners):
         return rows.join(partners, list(keys), how)
 
-    partners = materialize(partners, "partners")
-    hot_rows, hot_partners = _hot_buckets(rows if like is None else like, keys), _hot_buckets(partners, keys)
-    if how == "inner" or not hot_partners:
-        return _salted_join(rows, partners, keys, how, hot_rows, hot_partners)
-    # A copied row may miss in one piece and match in another, so rows without a partner are found apart.
-    matched = _salted_join(rows, partners, keys, "inner", hot_rows, hot_partners)
-    unmatched = _salted_join(rows, partners.select(*keys).distinct(), keys, "left_anti", hot_rows, {})
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    partners = materialize(partners.where(present(*keys)), "partners")
+    hot = _hot_buckets(partners, keys)
+    if not hot:
+        return lookup_join(rows, partners, keys, how, like)
+
+    # A row meets all pieces of its partners, and may miss in some of them. So the first piece also gets
+    # a placeholder for every key: a row that finds nothing even there has no partner at all.
+    placeholders = partners.where(_key_bucket(keys).isin(*hot)).select(*keys).distinct()
+    marked = partners.withColumn("_real", F.lit(True)).unionByName(
+        placeholders.withColumn("_real", F.lit(False)), allowMissingColumns=True
+    )
+    rows, marked = _cut_hot_keys(rows, marked, keys, _hot_buckets(rows if like is None else like, keys), "_piece")
+    marked, rows = _cut_hot_keys(marked, rows, keys, hot, "_partner_piece")
+    marked = marked.withColumn("_partner_piece", F.when(F.col("_real"), F.col("_partner_piece")).otherwise(0))
+
+    joined = rows.join(marked, [*keys, "_piece", "_partner_piece"], how)
+    return joined.where(F.coalesce("_real", F.col("_partner_piece") == 0)).drop("_piece", "_partner_piece", "_real")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -93,47 +103,24 @@ def _all_pieces(rows: DataFrame) -> int:
 
 def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
-    counts = rows.where(present(*keys)).groupBy(_key_bucket(keys)).count().collect()
-    piece_rows = sum(count for _, count in counts) / _all_pieces(rows)
-    return {
-        bucket: math.ceil(count / piece_rows)
-        for bucket, count in sorted(counts, key=lambda row: -row["count"])
-        if count > max(piece_rows, 1)
-    }
-
-
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_left: dict[int, int],
-    hot_right: dict[int, int],
-) -> DataFrame:
-    """Join piece by piece. A row goes to one piece of its own side, and is copied to all of the other.
+    counted = rows.where(present(*keys)).groupBy(_key_bucket(keys)).count().toArrow()
+    buckets, counts = counted.sort_by([("count", "descending")]).to_pydict().values()
+    piece_rows = max(sum(counts) / _all_pieces(rows), 1)
+    return {bucket: math.ceil(count / piece_rows) for bucket, count in zip(buckets, counts) if count > piece_rows}
+
+
+def _cut_hot_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: dict[int, int], piece: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the join column `piece`: each of `rows` goes to one piece of its key, each of `others` to all.
 
-    The row's partition chooses its piece. Unlike a hash of the row, that separates exact copies. Unlike a
+    A row's partition chooses its piece. Unlike a hash of the row, that separates exact copies. Unlike a
     random number, it is the same when a lost task is run again.
     """
-    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
         raise TypeError("Keys of different types would fall into different buckets")
-
-    def pieces(hot: dict[int, int]) -> Column:
-        bucket = _key_bucket(keys)
-        return F.when(bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
-
-    def one_of(count: Column) -> Column:
-        return F.pmod(F.spark_partition_id(), count)
-
-    def each_of(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
+    bucket, has_key = _key_bucket(keys), present(*keys)
+    pieces = F.when(has_key & bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
     # A null key matches nothing, so its rows may go anywhere.
-    left = left.withColumn("_left", one_of(F.when(present(*keys), pieces(hot_left)).otherwise(_all_pieces(left))))
-    right = right.where(present(*keys)).withColumn("_left", each_of(pieces(hot_left)))
-    salts = ["_left"]
-    if hot_right:
-        left = left.withColumn("_right", each_of(pieces(hot_right)))
-        right = right.withColumn("_right", one_of(pieces(hot_right)))
-        salts.append("_right")
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+    own_piece = F.pmod(F.spark_partition_id(), F.when(has_key, pieces).otherwise(_all_pieces(rows)))
+    return rows.withColumn(piece, own_piece), others.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -38,6 +38,15 @@ def first_per_key(
     return firsts.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
+def new_keys_only(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Of rows that were just reduced to one per key, those whose key is not in `known`.
+
+    Spark would move an anti join ahead of that reduction, and so send all copies of a key to one task.
+    """
+    marked = rows.join(known.select(key, F.lit(True).alias("_known")), key, "left")
+    return marked.where(F.col("_known").isNull()).drop("_known")
+
+
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per `media_id`: the lowest by account, then caption, then all other columns."""
     order = dict.fromkeys(["acnt_id", "media_cn", *posts.columns])

@@ -14,9 +14,10 @@ from pyspark.sql.types import TimestampType
 
 from nichemap.functions.columns import present
 from nichemap.operators.partitioning import lookup_join
-from nichemap.operators.relational import first_per_key
+from nichemap.operators.relational import first_per_key, new_keys_only
 from nichemap.sources.parquet_files import read_if_present
 from nichemap.sources.schemas import TEXT, schema_of
+from nichemap.sources.storage import materialize
 
 CALL_LOG = schema_of(request_id=TEXT, reply=TEXT, error=TEXT, called_at=TimestampType())
 
@@ -58,13 +59,14 @@ def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) ->
 
     Each distinct request is sent once, and every outcome is added to the table in `log_dir`. A later
     run sends only the requests that have no reply there yet, failed ones included. The calls are made
-    before this returns. `rows` is read more than once, so give a table that is cheap to scan.
+    before this returns.
     """
     spark = rows.sparkSession
-    keyed = rows.withColumn("request_id", F.sha2(F.to_json(F.array(F.lit(service.name), request)), 256))
-    answered = read_call_log(spark, log_dir).where(F.col("error").isNull()).select("request_id")
+    digest = F.sha2(F.to_json(F.array(F.lit(service.name), request)), 256)
+    keyed = materialize(rows.withColumn("request_id", digest), "requests")
+    answered = read_call_log(spark, log_dir).where(F.col("error").isNull())
     requests = keyed.groupBy("request_id").agg(F.any_value(request).alias("request"))
-    _send(requests.join(answered, "request_id", "left_anti"), service, log_dir)
+    _send(new_keys_only(requests, answered, "request_id"), service, log_dir)
 
     replies_first = [present("error"), -F.unix_micros("called_at"), "reply"]
     outcomes = first_per_key(read_call_log(spark, log_dir), ["request_id"], replies_first).drop("called_at")

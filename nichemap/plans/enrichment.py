@@ -19,7 +19,6 @@ from nichemap.plans.corpora import few_shot_prompt
 from nichemap.plans.labelling import labelling_prompt
 from nichemap.sources.outputs import JobOutput
 from nichemap.sources.schemas import CAPTION
-from nichemap.sources.storage import materialize
 from nichemap.sources.tables import read_table
 from nichemap.taxonomy import NO_REPLY
 
@@ -37,8 +36,7 @@ def label_candidates(
 ) -> DataFrame:
     """Ask a chat model for the labels of every candidate post. A failed call gives 'Unknown'."""
     service = Service.of_chat(client, LABELLING_TEMPERATURE, threads=threads)
-    prompts = materialize(labelling_prompt(spark, data_dir, template), "prompts")
-    return call_once(prompts, "prompt", service, log_dir).select(
+    return call_once(labelling_prompt(spark, data_dir, template), "prompt", service, log_dir).select(
         "media_cn",
         "media_id",
         F.coalesce(strip("reply"), F.lit(NO_REPLY)).alias("chat_labels"),
@@ -60,8 +58,7 @@ def augment_short_classes(
     """
     # These replies are few, long and costly, so each is stored as soon as it arrives.
     service = Service.of_chat(client, WRITING_TEMPERATURE, calls_per_task=1)
-    prompts = materialize(few_shot_prompt(spark, data_dir, template), "prompts")
-    replies = call_once(prompts, "prompt", service, log_dir)
+    replies = call_once(few_shot_prompt(spark, data_dir, template), "prompt", service, log_dir)
 
     output = JobOutput(spark, "generated-rows", output_dir)
     lines = explode_generated(replies.select("revised_label", "reply"))

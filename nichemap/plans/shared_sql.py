@@ -6,7 +6,7 @@ with the Spark code. The tests compare the two.
 
 from collections.abc import Iterable
 
-from nichemap.functions.text import PROFILE_URL, WHITE_SPACE
+from nichemap.functions.text import PROFILE_URL
 from nichemap.taxonomy import FALLBACK_LABEL, KEYWORD_RULES, LABELS, REFUSAL_PHRASES, REJECT_LABEL
 
 
@@ -15,6 +15,7 @@ def text_list(values: Iterable[str]) -> str:
     return "[" + ", ".join(f"'{value}'" for value in values) + "]"
 
 
+WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 LABEL_LIST = text_list(LABELS)
 CORRECTED_TEXT = "coalesce(nullif(spelled_checked_text, ''), media_cn_cleaned)"
 RUN_WEEK = "feed = 'main' AND iso_year = 2025 AND iso_week = 1"

@@ -5,7 +5,6 @@ The tables that a stream is joined to are read and prepared once, when it starts
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
@@ -15,7 +14,7 @@ from nichemap.functions.weeks import is_after_week
 from nichemap.models.classifier import Classifier
 from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
 from nichemap.operators.partitioning import lookup_join
-from nichemap.operators.relational import first_per_key
+from nichemap.operators.relational import first_per_key, new_keys_only
 from nichemap.sources.parquet_files import append_once, read_if_present
 from nichemap.sources.schemas import BIGINT, CAPTION, INT, TEXT, TIME, WEEKLY_POSTS, schema_of
 from nichemap.sources.storage import materialize
@@ -98,9 +97,7 @@ def queue_captions(posts: DataFrame, calls: DataFrame, output_dir: str, interval
 
     def write(batch: DataFrame, batch_id: int) -> None:
         captions = lookup_join(batch, answered, ["media_id"], "left_anti").select("media_cn").distinct()
-        queued = labelling_queue(batch.sparkSession, output_dir).select("media_cn", F.lit(True).alias("queued"))
-        # An anti join would be moved below the `distinct`, and so shuffle every copy of a common caption.
-        new = captions.join(queued, "media_cn", "left").where(F.col("queued").isNull())
+        new = new_keys_only(captions, labelling_queue(batch.sparkSession, output_dir), "media_cn")
         append_once(new.select("media_cn", clean_text("media_cn").alias(CAPTION)), output_dir, f"batch-{batch_id}")
 
     captioned = posts.where(present("media_cn")).select("media_id", "media_cn")

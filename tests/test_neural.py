@@ -83,7 +83,8 @@ def subwords(request, tmp_path_factory):
         plain = word_tokenizer()
         plain.save(str(path))
         plain.encode_special_tokens = True
-        return SubwordTokenizer(str(path), START, END), lambda text: plain.encode(text, add_special_tokens=False).ids
+        tokenizer = SubwordTokenizer(str(path), START, END, by_word=True)
+        return tokenizer, lambda text: plain.encode(text, add_special_tokens=False).ids
     model = io.BytesIO()
     sentences = iter(["밥 여행 cat dog x1 고양이"] * 9)
     sentencepiece.SentencePieceTrainer.train(

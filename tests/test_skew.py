@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.operators import partitioning
 from nichemap.operators.partitioning import lookup_join, many_to_many_join, spread
 from nichemap.operators.profiling import estimated_post_counts
 from nichemap.operators.relational import first_per_key, number_rows, stack_accounts
@@ -47,7 +48,9 @@ def test_a_key_that_is_hot_among_the_partners_is_dealt_out_too(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, how):
+@pytest.mark.parametrize("buckets", [2, 16_384], ids=["shared buckets", "own buckets"])
+def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, monkeypatch, how, buckets):
+    monkeypatch.setattr(partitioning, "_KEY_BUCKETS", buckets)
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 5 != 0, F.col("id")).alias("key")
     rows = spark.range(300, numPartitions=5).select(key, "id")
     partners = spark.range(100, numPartitions=2).select(key, F.col("id").alias("partner"))
@@ -62,7 +65,10 @@ def test_a_misleading_hint_does_not_change_the_result(spark):
         assert_same_rows(lookup_join(rows, rows, ["key"], like=like).collect(), rows.collect())
 
 
-def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_joins_that_pieces_would_falsify_are_refused(spark):
+    with pytest.raises(TypeError, match="different types"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("cast(id AS int)"), ["id"])
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
