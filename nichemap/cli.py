@@ -65,9 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     weekly.add_argument("--target", help="folder of the category table (default: the table in the database)")
     backfill.add_argument("--target", required=True, help="folder of the category table")
     feed.add_argument("--feed", required=True)
-    _add_run_date(weekly)
-    _add_run_date(feed)
-    _add_save(feed)
+    for subparser in (weekly, feed):
+        _add_run_date(subparser)
+        _add_save(subparser)
 
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=["land", "dedup", "queue", "classify", "categories"])
@@ -130,14 +130,17 @@ def _table_job(job: Callable, spark: SparkSession, options: argparse.Namespace)
 
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Categorise the accounts of one week and upsert them into the category table."""
+    """Categorise the accounts of one week and upsert them into the category table.
+
+    The result lists each written account as inserted or updated.
+    """
     sources = _sources(spark, options)
     if options.target:
         target = category_table(spark, options.target)
     else:
         _require(options, "database", "target")
         target = DatabaseTable(sources.tables, "account_categories", "acnt_id")
-    run_weekly_job(sources, _model(spark, options), target, options.run_date)
+    _deliver(run_weekly_job(sources, _model(spark, options), target, options.run_date).upsert.actions, options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

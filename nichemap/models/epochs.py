@@ -120,7 +120,8 @@ def train_epochs(
 
 
 def _train_epoch(model: Model, shards: DataFrame, number: int, descent: Descent) -> Model:
-    start = once_per_worker(shards.sparkSession, lambda: model)
+    fields_only = replace(model)  # Leaves behind whatever the model has cached for this session.
+    start = once_per_worker(lambda: fields_only)
     label_count = model.weights.shape[1]
 
     def shard_changes(shard: pa.Table) -> pa.Table:

@@ -6,13 +6,13 @@ one row of logits per text (a classifier) or one vector per token (an encoder).
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
@@ -20,12 +20,15 @@ from nichemap.functions.text import SEPARATOR_TOKEN
 from nichemap.models.classifier import THREE_FIELDS, LabelMismatchError, TextSettings
 from nichemap.models.subwords import parse_tokenizer
 from nichemap.models.word_model import MILLI
-from nichemap.models.workers import once_per_worker, read_model_file, to_lists, to_matrix
+from nichemap.models.workers import once_per_worker, to_lists, to_matrix
 from nichemap.sources import storage
 from nichemap.taxonomy import LABELS
 
 NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
 
+# A network is broadcast whole. This admits a base-sized one and stays within Spark's default result size.
+MAX_NETWORK_BYTES = 900 * 2**20
+
 
 @dataclass(frozen=True)
 class Network:
@@ -42,16 +45,22 @@ class Network:
 
     def apply(self, rows: DataFrame, text: ColumnOrName, output: str) -> DataFrame:
         """Add a classifier's logits for `text`, or the mean of an encoder's token vectors."""
-        spark = rows.sparkSession
-        files = [read_model_file(spark, f"{self.folder}/{name}") for name in (NETWORK_FILE, TOKENIZER_FILE)]
-        session = once_per_worker(spark, partial(_Session, self, *files))
+        return rows.withColumn(output, self._output_of(text))
+
+    @cached_property
+    def _output_of(self) -> Callable[[ColumnOrName], Column]:
+        """The column function. It is kept, so that all batches of a stream share one broadcast."""
+        spark = SparkSession.active()
+        graph = _read_network(spark, f"{self.folder}/{NETWORK_FILE}")
+        tokenizer = storage.read_bytes(spark, f"{self.folder}/{TOKENIZER_FILE}")
+        session = once_per_worker(partial(_Session, replace(self), graph, tokenizer))
 
         @F.arrow_udf("array<double>")
         def network_output(texts: pa.Array) -> pa.Array:
             distinct = texts.fill_null("").dictionary_encode()
             return to_lists(session().run(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()])
 
-        return rows.withColumn(output, network_output(text))
+        return network_output
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,6 +120,14 @@ class NeuralClassifier:
         return applied if self.head is None else self.head.score(applied, output, output)
 
 
+def _read_network(spark: SparkSession, path: str) -> bytes:
+    file = spark.read.format("binaryFile").load(path)
+    found = file.where(F.col("length") <= MAX_NETWORK_BYTES).select("content").first()
+    if found is None:
+        raise ValueError(f"{path} is empty or larger than {MAX_NETWORK_BYTES} bytes")
+    return bytes(found.content)
+
+
 class _Session:
     """A network and its tokenizer, loaded in one worker."""
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
-from nichemap.models.workers import once_per_worker, read_model_file
+from nichemap.models.workers import once_per_worker
+from nichemap.sources.storage import read_bytes
 
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -73,7 +74,7 @@ class SubwordTokenizer:
     def encoder(self, spark: SparkSession) -> Callable[[ColumnOrName], Column]:
         """A column function that gives all ids of a text, without special ones. Null has none."""
         load = _load_json if self.path.endswith(".json") else _load_sentencepiece
-        encode = once_per_worker(spark, partial(load, read_model_file(spark, self.path)))
+        encode = once_per_worker(partial(load, read_bytes(spark, self.path)))
 
         @F.arrow_udf("array<int>")
         def subword_ids(texts: pa.Array) -> pa.Array:

@@ -5,8 +5,9 @@ label's logit is the sum of their weights. Weights are whole thousandths, so sum
 that tie on paper tie here too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,7 @@ class WordModel:
 
     def score(self, rows: DataFrame, text: ColumnOrName, output: str = "logits") -> DataFrame:
         """Add the logits of `text`. Only that column crosses to Python, in Arrow batches."""
-        model = once_per_worker(rows.sparkSession, lambda: self)
-
-        @F.arrow_udf("array<double>")
-        def word_logits(texts: pa.Array) -> pa.Array:
-            return to_lists(model().logits(texts))
-
-        return rows.withColumn(output, word_logits(text))
+        return rows.withColumn(output, self._logits_of(text))
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row of logits per text of a batch."""
@@ -84,6 +79,17 @@ class WordModel:
         cells = vectors.select("token", F.posexplode("vector").alias("label_idx", "weight_milli"))
         return cells.where(F.col("weight_milli") != 0).to(WEIGHT_TABLE)
 
+    @cached_property
+    def _logits_of(self) -> Callable[[ColumnOrName], Column]:
+        """The column function. It is kept, so that all batches of a stream share one broadcast."""
+        model = once_per_worker(partial(WordModel, self.vocabulary, self.weights, self.settings, self.labels))
+
+        @F.arrow_udf("array<double>")
+        def word_logits(texts: pa.Array) -> pa.Array:
+            return to_lists(model().logits(texts))
+
+        return word_logits
+
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a known word, in order: its text's position and its weight row."""
         split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))

@@ -9,25 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-
-MAX_MODEL_FILE_BYTES = 900 * 2**20
 
 Loaded = TypeVar("Loaded")
 
 
-def read_model_file(spark: SparkSession, path: str) -> bytes:
-    """The content of a network or vocabulary file, which must be small enough to broadcast."""
-    content = F.when(F.col("length") <= MAX_MODEL_FILE_BYTES, F.col("content"))
-    found = spark.read.format("binaryFile").load(path).select(content).first()
-    if found is None or found[0] is None:
-        raise ValueError(f"{path} is empty or larger than {MAX_MODEL_FILE_BYTES} bytes")
-    return bytes(found[0])
-
-
-def once_per_worker(spark: SparkSession, load: Callable[[], Loaded]) -> Callable[[], Loaded]:
+def once_per_worker(load: Callable[[], Loaded]) -> Callable[[], Loaded]:
     """Broadcast `load` with all that it refers to. Tasks call the result to get their worker's copy."""
-    shared = spark.sparkContext.broadcast({"load": cloudpickle.dumps(load)})
+    shared = SparkSession.active().sparkContext.broadcast({"load": cloudpickle.dumps(load)})
 
     def get() -> Loaded:
         slots = shared.value

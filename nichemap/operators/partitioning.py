@@ -70,7 +70,7 @@ def many_to_many_join(
     if _fits_broadcast(partners):
         return rows.join(partners, list(keys), how)
 
-    partners = materialize(partners.where(present(*keys)), "partners")
+    partners = (partners if _is_plain_scan(partners) else materialize(partners, "partners")).where(present(*keys))
     hot = _hot_buckets(partners, keys)
     if not hot:
         return lookup_join(rows, partners, keys, how, like)
@@ -93,6 +93,14 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether rows are only read and filtered, so that storing them again would save nothing."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Filter":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _key_bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).cast("int")
 

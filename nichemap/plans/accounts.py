@@ -51,12 +51,16 @@ def fallback_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return votes.explain_fallbacks(week.profiles, week.posts)
 
 
-def top_k_per_account(spark: SparkSession, data_dir: str, count: int = votes.TOP_LABELS) -> DataFrame:
-    """Give the most frequent post labels of each account and handle in each week, all feeds together."""
+def account_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the votes for every label by account, handle and week, all feeds together."""
     group = ["iso_year", "iso_week", "acnt_id", "acnt_nm"]
     profiles, posts = weekly_collection(spark, data_dir)
-    tallies = votes.tally_groups(profiles, posts, supplied_model(spark, data_dir), FOLDER_ACCOUNT, group)
-    return votes.top_labels(votes.rank_labels(tallies), count)
+    return votes.tally_groups(profiles, posts, supplied_model(spark, data_dir), FOLDER_ACCOUNT, group)
+
+
+def top_k_per_account(spark: SparkSession, data_dir: str, count: int = votes.TOP_LABELS) -> DataFrame:
+    """Give the most frequent post labels of each account and handle in each week, all feeds together."""
+    return votes.top_labels(votes.rank_labels(account_votes(spark, data_dir)), count)
 
 
 def category_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

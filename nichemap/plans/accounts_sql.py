@@ -48,15 +48,16 @@ FALLBACK_ACCOUNTS = f"""
     WHERE top_3_category IS NULL
 """
 
+ACCOUNT_VOTES = f"""
+    SELECT iso_year, iso_week, acnt_id, acnt_nm, top_label AS label, count(*) AS votes
+    FROM {SCORED_PAIRS} WHERE acnt_nm IS NOT NULL GROUP BY ALL
+"""
+
 TOP_LABELS_PER_ACCOUNT = f"""
-    WITH tallies AS (
-        SELECT iso_year, iso_week, acnt_id, acnt_nm, top_label AS label, count(*) AS votes
-        FROM {SCORED_PAIRS} WHERE acnt_nm IS NOT NULL GROUP BY ALL
-    )
     SELECT iso_year, iso_week, acnt_id, acnt_nm,
         row_number() OVER (account ORDER BY votes DESC, label)::INTEGER AS label_rank,
         label, votes, (sum(votes) OVER account)::BIGINT AS total_votes
-    FROM tallies
+    FROM ({ACCOUNT_VOTES})
     WINDOW account AS (PARTITION BY iso_year, iso_week, acnt_id, acnt_nm)
     QUALIFY label_rank <= 3
 """

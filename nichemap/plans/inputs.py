@@ -20,6 +20,9 @@ DEFAULT_RUN_DATE = date(2024, 12, 30)
 # The models in the table `model_weights`, and what each of them reads.
 SUPPLIED_MODELS = {"fields": THREE_FIELDS, "text_a": CAPTION_ONLY, "text_b": CAPTION_ONLY}
 
+_WEEKLY_TABLES = ("weekly_profiles", "weekly_posts")
+_SERVICE_TABLES = ("connected_profiles", "connected_posts", "members")
+
 
 @dataclass(frozen=True)
 class Collected:
@@ -37,16 +40,17 @@ class AccountSources:
     profiles: WeeklySource
     posts: WeeklySource
     tables: TableSource
+    table_names: tuple[str, ...] = _SERVICE_TABLES
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str) -> "AccountSources":
         """Sources for a folder that holds everything as flat tables."""
-        weekly = (WeekTable(read_table(spark, data_dir, name)) for name in ("weekly_profiles", "weekly_posts"))
-        return cls(*weekly, TableFolder(spark, data_dir))
+        weekly = (WeekTable(read_table(spark, data_dir, name)) for name in _WEEKLY_TABLES)
+        return cls(*weekly, TableFolder(spark, data_dir), _WEEKLY_TABLES + _SERVICE_TABLES)
 
     def check(self) -> None:
-        """Raise if a table, or one of its declared columns, is missing."""
-        for name in ("connected_profiles", "connected_posts", "members"):
+        """Raise if one of the tables that are read from `tables` is missing or lacks a declared column."""
+        for name in self.table_names:
             self.tables.check(name)
 
     def read_week(self, when: date | tuple[int, int], dedup_connected: bool = False) -> Collected:

@@ -6,14 +6,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nichemap.sources import storage
+from nichemap.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
+_FILE_PATH = "_metadata.file_path"
+
 
 class Skipped(NamedTuple):
     """A file or prefix that gave no rows, and why."""
@@ -35,40 +38,45 @@ def scan_parquet(
     prefixes: Sequence[str],
     schema: StructType | None = None,
     *,
+    required: Sequence[str] = (),
     verify_pages: bool = False,
 ) -> Scan:
     """Stack all `.parquet` files at any depth under the prefixes, by column name.
 
-    A column that a file lacks is null. Without a `schema`, the columns of all files are merged.
-    Missing or empty prefixes and unreadable files are skipped, logged and listed in the result.
+    A column that a file lacks is null, but a `required` one that all files lack is an error. Without a
+    `schema`, the columns of all files are merged. Missing or empty prefixes and unreadable files are
+    skipped, logged and listed in the result.
 
     Bad files are found in a pass of their own and the others are then read strictly, so a storage
     hiccup in the main read is retried instead of silently cutting a file short. That pass opens only
     footers. With `verify_pages` it decodes the files too, and one that is damaged inside is skipped
     whole instead of failing the job later.
     """
-    skipped, filled, files = [], [], set()
+    listed, skipped = {}, []
     for prefix in dict.fromkeys(prefixes):
         if not storage.exists(spark, prefix):
             skipped.append(Skipped(prefix, "missing"))
-        elif found := _reader(spark, StructType()).parquet(prefix).inputFiles():
-            filled.append(prefix)
-            files.update(path.replace(":///", ":/", 1) for path in found)
+        elif files := _reader(spark, StructType()).parquet(prefix).inputFiles():
+            listed[prefix] = files
         else:
             skipped.append(Skipped(prefix, "no Parquet files"))
 
-    readable = _readable_files(spark, filled, schema, verify_pages) if filled else set()
-    unreadable = sorted(files - readable)
+    readable = _readable_files(spark, list(listed), schema, verify_pages) if listed else set()
+    unreadable = sorted({path for files in listed.values() for path in files if _plain(path) not in readable})
     skipped += [Skipped(path, "no readable rows") for path in unreadable]
     for path, reason in skipped:
         log.warning("Skipped %s: %s", path, reason)
-
     if not readable:
         return Scan(empty_table(spark, schema or StructType()), tuple(skipped))
-    rows = _reader(spark, schema or _read_leniently(spark, filled, None).schema).parquet(*filled)
+
+    if required or schema is None:
+        merged = _read_leniently(spark, list(listed), None).schema
+        require_columns(", ".join(listed), merged.names, required)
+        schema = schema or merged
+    rows = _reader(spark, schema).parquet(*listed)
     if unreadable:
         # Spark applies a filter on the path to its file listing, so these are never opened again.
-        rows = rows.where(~_file_path().isin(unreadable))
+        rows = rows.where(~F.col(_FILE_PATH).isin(*unreadable, *map(_plain, unreadable)))
     return Scan(rows, tuple(skipped))
 
 
@@ -117,15 +125,16 @@ def _read_leniently(spark: SparkSession, prefixes: Sequence[str], schema: Struct
     return _reader(spark, schema).option("ignoreCorruptFiles", True).parquet(*prefixes)
 
 
-def _file_path() -> Column:
-    return F.col("_metadata.file_path")
+def _plain(path: str) -> str:
+    """Spark spells an address without a host with one slash in some places and with three in others."""
+    return path.replace(":///", ":/", 1)
 
 
 def _rows_per_file(rows: DataFrame) -> dict[str, int]:
     """How many rows of each file can be decoded: one entry per file, as in Spark's own listing."""
     checksum = F.bit_xor(F.xxhash64(F.lit(0), *rows.columns))
-    counts = rows.groupBy(_file_path()).agg(F.count("*"), checksum)
-    return {path: count for path, count, _ in counts.collect()}
+    counts = rows.groupBy(_FILE_PATH).agg(F.count("*"), checksum)
+    return {_plain(path): count for path, count, _ in counts.collect()}
 
 
 def _readable_files(

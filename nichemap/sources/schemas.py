@@ -21,6 +21,9 @@ FOLDER = ("feed", "iso_year", "iso_week")
 # The cleaned display name, bio and caption: the three fields that models and prompts read.
 NAME, BIO, CAPTION = "acnt_sub_nm_cleaned", "intro_txt_cleaned", "media_cn_cleaned"
 
+# Collected files may lack other columns, but without one of these every account would fall back.
+VOTING_COLUMNS = ("acnt_id", "acnt_nm", "acnt_sub_nm", "intro_txt", "media_cn")
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -120,9 +123,9 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
 
 
-def require_columns(table: str, found: Iterable[str], schema: StructType) -> None:
-    """Raise unless every declared column was found. Like Spark, this ignores the case of names."""
+def require_columns(table: str, found: Iterable[str], required: Iterable[str]) -> None:
+    """Raise unless every required column was found. Like Spark, this ignores the case of names."""
     present = {name.lower() for name in found}
-    missing = [name for name in schema.names if name.lower() not in present]
+    missing = [name for name in required if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks the columns {', '.join(missing)}")

@@ -40,4 +40,4 @@ class TableFolder:
 
     def check(self, name: str) -> None:
         """Raise if the table or one of its declared columns is missing."""
-        require_columns(name, self.spark.read.parquet(_path(self.data_dir, name)).columns, TABLES[name])
+        require_columns(name, self.spark.read.parquet(_path(self.data_dir, name)).columns, TABLES[name].names)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from nichemap.functions.weeks import IsoWeek
 from nichemap.sources import storage
 from nichemap.sources.parquet_files import Scan, append_once, empty_table, scan_parquet
-from nichemap.sources.schemas import FOLDER, INT
+from nichemap.sources.schemas import FOLDER, INT, VOTING_COLUMNS
 
 MAIN_FEED = "main"
 
@@ -52,10 +52,12 @@ class WeekFolders:
     def read(self, when: date | tuple[int, int], feed: str | None = None) -> Scan:
         """One week's rows. No other week is listed or opened; see `scan_parquet` for what is skipped."""
         year, week = IsoWeek.of(when)
+        schema = self._file_schema()
+        required = [name for name in schema.names if name in VOTING_COLUMNS]
         parts, skipped = [], ()
         for name in self.feeds() if feed is None else [feed]:
             folder = f"{self.root}/{name}/year={year}/week={week}"
-            scan = scan_parquet(self.spark, [folder], self._file_schema(), verify_pages=self.verify_pages)
+            scan = scan_parquet(self.spark, [folder], schema, required=required, verify_pages=self.verify_pages)
             parts.append(scan.rows.withColumns(dict(zip(FOLDER, map(F.lit, (name, year, week))))))
             skipped += scan.skipped
         return Scan(self._stack(parts), skipped)

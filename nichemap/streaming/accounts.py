@@ -12,7 +12,7 @@ from nichemap.sources.schemas import BIGINT, INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import MAIN_FEED
-from nichemap.streaming.runner import start, upsert_each_batch
+from nichemap.streaming.runner import in_weeks_of, start, upsert_each_batch
 
 _ACCOUNT_WEEK = ("acnt_id", "iso_year", "iso_week")
 
@@ -47,7 +47,7 @@ def track_categories(
     leading = materialize(votes.leading_profiles(profiles.where(in_main_feed), _ACCOUNT_WEEK), "leading-profiles")
 
     def changes(batch: DataFrame) -> DataFrame:
-        tallies = votes.tally_accounts(leading, batch, model, _ACCOUNT_WEEK)
+        tallies = votes.tally_accounts(in_weeks_of(leading, batch), batch, model, _ACCOUNT_WEEK)
         touched = table.read().join(batch.select("acnt_id").distinct(), "acnt_id", "left_semi")
         return add_votes(touched, tallies)
 

@@ -20,7 +20,7 @@ from nichemap.sources.schemas import BIGINT, CAPTION, INT, TEXT, TIME, WEEKLY_PO
 from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import WeekFolders
-from nichemap.streaming.runner import start, upsert_each_batch
+from nichemap.streaming.runner import in_weeks_of, start, state_on_disk, upsert_each_batch
 
 LANDED_POSTS = StructType([*WEEKLY_POSTS, StructField("late", BooleanType())])
 POST_PREDICTIONS = schema_of(
@@ -62,7 +62,8 @@ def classify_posts(
     cleaned = materialize(usable_profiles(profiles, [*FOLDER_ACCOUNT, "acnt_nm"]), "cleaned-profiles")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folders.append(classify_pairs(attach_posts(cleaned, batch, FOLDER_ACCOUNT), model), f"batch-{batch_id}")
+        pairs = attach_posts(in_weeks_of(cleaned, batch), batch, FOLDER_ACCOUNT)
+        folders.append(classify_pairs(pairs, model), f"batch-{batch_id}")
 
     return start(posts, write, output_dir, interval)
 
@@ -75,12 +76,13 @@ def first_versions(spark: SparkSession, output_dir: str) -> StoredTable:
 def dedup_posts(posts: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the earliest loaded version of every post, and count how often the post was listed.
 
-    The state has one entry per post, so it belongs in RocksDB, as `build_session` arranges.
+    The state has one entry per post, which would outgrow the executors' heaps, so it is kept on disk.
     """
     order = ["load_dt", "acnt_id", "media_cn"]
     firsts = first_per_key(posts.select("media_id", *order), ["media_id"], order, count_as="times_seen")
     table = first_versions(posts.sparkSession, output_dir)
-    return start(firsts, upsert_each_batch(table, lambda changed: changed), output_dir, interval)
+    with state_on_disk(posts.sparkSession):
+        return start(firsts, upsert_each_batch(table, lambda changed: changed), output_dir, interval)
 
 
 def labelling_queue(spark: SparkSession, output_dir: str) -> DataFrame:

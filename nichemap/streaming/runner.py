@@ -1,8 +1,12 @@
 """Reading arriving post files as a stream, and running a function on each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nichemap.sources.schemas import WEEKLY_POSTS
@@ -10,6 +14,13 @@ from nichemap.sources.stored_table import StoredTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_post_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear at any depth in a folder, with the schema of the weekly posts."""
@@ -30,6 +41,26 @@ def start(stream: DataFrame, write: BatchWriter, output_dir: str, interval: str
     return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries that start in here keep their state in RocksDB, unless the session has chosen a store itself."""
+    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def in_weeks_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of the few weeks that a batch has posts of, so that its join doesn't grow with the archive."""
+    weeks = batch.select("iso_year", "iso_week").distinct().collect()
+    tests = ((F.col("iso_year") == year) & (F.col("iso_week") == week) for year, week in weeks)
+    return rows.where(reduce(or_, tests, F.lit(False)))
+
+
 def upsert_each_batch(table: StoredTable, changes: Callable[[DataFrame], DataFrame]) -> BatchWriter:
     """A writer that upserts the `changes` of each batch, unless the table has had that batch before."""
 

@@ -110,6 +110,12 @@ def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
     assert (absent.rows.dtypes, absent.rows.count(), absent.skipped[0].reason) == (posts.dtypes, 0, "missing")
 
 
+def test_a_week_whose_files_have_no_captions_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "main/year=2025/week=1/posts.parquet", acnt_id=["1"], caption=["renamed"])
+    with pytest.raises(MissingColumnsError, match="columns media_cn$"):
+        WeekFolders(spark, str(tmp_path), WEEKLY_POSTS).read((2025, 1))
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     write_file(tmp_path / "members.parquet", uid=[1], USER_ID=["a"], add1_connected=["y"])
     with pytest.raises(MissingColumnsError, match="columns add1$"):

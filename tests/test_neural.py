@@ -161,7 +161,10 @@ def test_single_texts_and_their_length_percentiles(spark, tmp_path, subwords):
         assert row.input_ids[: row.token_count] == [tokenizer.start_id, *expected[:126], tokenizer.end_id]
         assert row.attention_mask == [1] * row.token_count + [0] * (128 - row.token_count)
 
-    lengths = np.minimum([len(found) + 2 for found in ids], 512)
+    full_lengths = [row.length for row in sorted(tokens.token_lengths(spark, tables, [tokenizer]).collect())]
+    assert full_lengths == [len(found) + 2 for found in ids]
+
+    lengths = np.minimum(full_lengths, 512)
     profile = (tokenizer.name, len(texts), *np.percentile(lengths, [90, 95, 99]), 512, (lengths > 128).sum())
     assert_same_rows(tokens.length_percentiles(spark, tables, [tokenizer]).collect(), [profile])
 
