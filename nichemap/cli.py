@@ -113,7 +113,7 @@ def _add_save(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.add_argument("data_dir", help="folder of the tables, each as NAME.parquet")
+    parser.add_argument("data_dir", help="folder of the tables, each as NAME.parquet or NAME.csv")
     _add_save(parser)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         reading = _OPTIONS.get(name, _OPTIONS.get(parameter.annotation))

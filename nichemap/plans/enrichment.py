@@ -1,7 +1,8 @@
 """Jobs that call a supplied chat client or spell checker.
 
 Each keeps its calls in `log_dir`. Run again with the same folder, it pays for no reply twice and tries
-only the failed calls anew.
+only the failed calls anew. The chat jobs also add their replies to `replies_table`, if one is given: a
+Parquet folder that serves the corpus jobs as their table `chat_replies`.
 """
 
 from collections.abc import Callable
@@ -10,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import present
-from nichemap.functions.labels import label_id
+from nichemap.functions.labels import label_id, reject_to_fallback
 from nichemap.functions.prompts import FEW_SHOT_TEMPLATE, LABELLING_TEMPLATE
 from nichemap.functions.text import strip
 from nichemap.operators.corpora import explode_generated
+from nichemap.operators.relational import new_keys_only
 from nichemap.operators.services import ChatClient, Service, call_once
 from nichemap.plans.corpora import few_shot_prompt
 from nichemap.plans.labelling import labelling_prompt
 from nichemap.sources.outputs import JobOutput
-from nichemap.sources.schemas import CAPTION
+from nichemap.sources.parquet_files import read_if_present
+from nichemap.sources.schemas import CAPTION, CHAT_REPLIES
 from nichemap.sources.tables import read_table
 from nichemap.taxonomy import NO_REPLY
 
@@ -31,12 +34,16 @@ def label_candidates(
     data_dir: str,
     client: ChatClient,
     log_dir: str,
+    replies_table: str | None = None,
     template: str = LABELLING_TEMPLATE,
     threads: int = 1,
 ) -> DataFrame:
     """Ask a chat model for the labels of every candidate post. A failed call gives 'Unknown'."""
     service = Service.of_chat(client, LABELLING_TEMPERATURE, threads=threads)
-    return call_once(labelling_prompt(spark, data_dir, template), "prompt", service, log_dir).select(
+    replies = call_once(labelling_prompt(spark, data_dir, template), "prompt", service, log_dir)
+    if replies_table is not None:
+        _add_replies(replies_table, "label", replies.where(present("media_id")))
+    return replies.select(
         "media_cn",
         "media_id",
         F.coalesce(strip("reply"), F.lit(NO_REPLY)).alias("chat_labels"),
@@ -50,6 +57,7 @@ def augment_short_classes(
     client: ChatClient,
     log_dir: str,
     output_dir: str | None = None,
+    replies_table: str | None = None,
     template: str = FEW_SHOT_TEMPLATE,
 ) -> DataFrame:
     """Ask a chat model for new texts of every short class, and write them as labelled rows.
@@ -59,6 +67,8 @@ def augment_short_classes(
     # These replies are few, long and costly, so each is stored as soon as it arrives.
     service = Service.of_chat(client, WRITING_TEMPERATURE, calls_per_task=1)
     replies = call_once(few_shot_prompt(spark, data_dir, template), "prompt", service, log_dir)
+    if replies_table is not None:
+        _add_replies(replies_table, "augment", replies.withColumnRenamed("revised_label", "asked_label"))
 
     output = JobOutput(spark, "generated-rows", output_dir)
     lines = explode_generated(replies.select("revised_label", "reply"))
@@ -76,15 +86,27 @@ def correct_captions(
     output_dir: str | None = None,
     threads: int = 1,
 ) -> DataFrame:
-    """Spell-correct every caption of the hand-checked sheet, and write the result.
+    """Spell-correct every caption of the hand-checked sheet, and write the table `spell_checked`.
 
     Where the corrector raises, the caption stays as it is and the written row has the `error`.
     """
-    captions = read_table(spark, data_dir, "reviewed_labels").select("row_id", CAPTION)
-    corrected = call_once(captions, CAPTION, Service("spelling", corrector, threads=threads), log_dir).select(
-        *captions.columns,
-        F.coalesce("reply", CAPTION).alias("spelled_checked_text"),
-        present("error").alias("failed"),
-        "error",
+    labelled = read_table(spark, data_dir, "reviewed_labels").select(
+        "row_id", CAPTION, label_id(reject_to_fallback("revised_label")).alias("label_id")
     )
-    return JobOutput(spark, "corrected-captions", output_dir).table("corrected_captions", corrected).drop("error")
+    answered = call_once(labelled, CAPTION, Service("spelling", corrector, threads=threads), log_dir)
+    corrected = answered.select(*labelled.columns, F.coalesce("reply", CAPTION).alias("spelled_checked_text"), "error")
+    written = JobOutput(spark, "corrected-captions", output_dir).table("spell_checked", corrected)
+    return written.select("row_id", CAPTION, "spelled_checked_text", present("error").alias("failed"))
+
+
+def _add_replies(table: str, task: str, replies: DataFrame) -> None:
+    """Append the outcomes that the table doesn't hold yet, with call ids above all earlier ones."""
+
+    def distinct_outcomes(calls: DataFrame) -> DataFrame:
+        return calls.select(F.struct(*calls.drop("call_id").columns).alias("outcome")).distinct()
+
+    held = read_if_present(replies.sparkSession, table, CHAT_REPLIES)
+    calls = replies.withColumns({"task": F.lit(task), "error_code": F.col("error")}).to(CHAT_REPLIES)
+    new = new_keys_only(distinct_outcomes(calls), distinct_outcomes(held), "outcome")
+    call_id = F.monotonically_increasing_id() + (held.agg(F.max("call_id")).first()[0] or 0) + 1
+    new.select(call_id.alias("call_id"), "outcome.*").write.mode("append").parquet(table)

@@ -1,10 +1,13 @@
 """CSV files as spreadsheets and pandas write them: UTF-8, a header, and inner quotes doubled."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from nichemap.sources.schemas import TEXT, schema_of
+from nichemap.sources.parquet_files import empty_table
+from nichemap.sources.schemas import TEXT, require_columns, schema_of
 
 ROW_ID = "row_id"
 
@@ -42,25 +45,24 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     write_csv(rows.select(row_id.alias(""), *(name for name in rows.columns if name != ROW_ID)), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
-    """Read CSV with a declared schema. A wrong header or a malformed row is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns, found by name; an unnamed first column is `row_id`.
 
-    Empty fields are null, while 'NA' and 'null' are text. Lists may be JSON or Python literals.
-    `line_end` is not guessed, because guessing rewrites carriage returns inside captions.
+    Empty fields are null, while 'NA' and 'null' are text. Lists may be JSON or Python literals. A missing
+    column, a malformed row, or a file with another header than the rest is an error.
     """
-    return _read(spark, path, schema, line_end, check_header=True)
-
-
-def read_sheet(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
-    """Like `read_csv`, but columns go by position, so the schema's first one names the row id."""
-    return _read(spark, path, schema, line_end, check_header=False)
-
+    # Spark can guess the line ending itself, but then rewrites the carriage returns inside captions.
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        return empty_table(spark, schema)
+    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
+    header = next(csv.reader([first_line.value]))
+    names = [header[0] or ROW_ID, *header[1:]]
+    require_columns(path, names, schema.names)
 
-def _read(spark: SparkSession, path: str, schema: StructType, line_end: str, check_header: bool) -> DataFrame:
     lists = _list_columns(schema)
-    as_text = schema_of(**{field.name: TEXT if field.name in lists else field.dataType for field in schema})
-    reader = spark.read.options(
-        **_FORMAT, multiLine=True, lineSep=line_end, mode="FAILFAST", enforceSchema=not check_header
-    )
+    types = {field.name: field.dataType for field in schema if field.name not in lists}
+    in_file = schema_of(**{title: types.get(name.lower(), TEXT) for title, name in zip(header, names)})
+    reader = spark.read.options(**_FORMAT, multiLine=True, lineSep=line_end, mode="FAILFAST", enforceSchema=False)
     parsed = {name: F.from_json(name, schema[name].dataType, {"mode": "FAILFAST"}) for name in lists}
-    return reader.schema(as_text).csv(path).withColumns(parsed)
+    return reader.schema(in_file).csv(path).toDF(*names).select(*schema.names).withColumns(parsed)

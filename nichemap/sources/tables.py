@@ -1,20 +1,28 @@
-"""Named tables that lie side by side in a folder, each as NAME.parquet."""
+"""Named tables that lie side by side in a folder, each as NAME.parquet or else as NAME.csv."""
 
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nichemap.sources import storage
+from nichemap.sources.csv_files import read_csv
 from nichemap.sources.schemas import TABLES, require_columns
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _find(spark: SparkSession, data_dir: str, name: str) -> str:
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if storage.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. NAME.parquet may be one file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
+    """Read a table, which may be one file or a folder of files, with its declared schema."""
+    path = _find(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 class TableSource(Protocol):
@@ -40,4 +48,6 @@ class TableFolder:
 
     def check(self, name: str) -> None:
         """Raise if the table or one of its declared columns is missing."""
-        require_columns(name, self.spark.read.parquet(_path(self.data_dir, name)).columns, TABLES[name].names)
+        path = _find(self.spark, self.data_dir, name)
+        rows = self.read(name) if path.endswith(".csv") else self.spark.read.parquet(path)
+        require_columns(name, rows.columns, TABLES[name].names)

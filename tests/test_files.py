@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from nichemap.sources import storage
-from nichemap.sources.csv_files import read_csv, read_sheet, write_csv, write_sheet
+from nichemap.sources.csv_files import read_csv, write_csv, write_sheet
 from nichemap.sources.parquet_files import append_once, scan_parquet
 from nichemap.sources.schemas import BIGINT, REVIEWED_LABELS, TEXT, WEEKLY_POSTS, MissingColumnsError, schema_of
 from nichemap.sources.tables import TableFolder, read_table
@@ -144,18 +144,24 @@ def test_other_tools_can_read_a_sheet(spark, tmp_path):
     assert len({row[""] for row in rows}) == len(rows)
 
 
-def test_a_sheet_from_pandas_on_windows_can_be_read(spark, tmp_path):
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_sheet_from_pandas_on_windows_can_be_read(spark, tmp_path, encoding):
     lines = [",label_list,revised_label", "3,\"['푸드', \"\"it's\"\"]\",푸드", "4,[],", "5,,NA", ""]
-    (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode(encoding))
     schema = schema_of(**{name: REVIEWED_LABELS[name].dataType for name in ("row_id", "label_list", "revised_label")})
-    rows = read_sheet(spark, str(tmp_path / "sheet.csv"), schema, line_end="\r\n").collect()
+    rows = read_csv(spark, str(tmp_path / "sheet.csv"), schema).collect()
     assert rows == [(3, ["푸드", "it's"], "푸드"), (4, [], None), (5, None, "NA")]
 
 
-def test_csv_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("text,number\n1,2\n")
+def test_csv_columns_are_found_by_name_and_all_files_must_agree(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("text,extra,number\n1,2,3\n")
+    assert read_csv(spark, str(tmp_path), PAIR).collect() == [(3, "1")]
+    with pytest.raises(MissingColumnsError, match="acnt_id"):
+        read_csv(spark, str(tmp_path), WEEKLY_POSTS)
+
+    (tmp_path / "two.csv").write_text("number,extra,text\n1,2,3\n")
     with pytest.raises(Py4JJavaError, match="header"):
-        read_csv(spark, str(tmp_path / "swapped.csv"), PAIR).collect()
+        read_csv(spark, str(tmp_path), PAIR).collect()
 
 
 def test_existing_files_are_never_replaced(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructField, StructType
 
 from nichemap.plans import corpora, evaluation, labelling
-from nichemap.sources.csv_files import read_csv, read_sheet
+from nichemap.sources.csv_files import read_csv
 from nichemap.sources.schemas import BIGINT, INT, TEXT, schema_of
 from tests.comparing import assert_same_rows
 from tests.tables import RUN_WEEK, latest_report, topic_weights, write_tables
@@ -16,7 +16,7 @@ from tests.tables import RUN_WEEK, latest_report, topic_weights, write_tables
 def test_the_review_sheet_is_written_with_unique_row_ids_and_label_counts(spark, odd_dir, tmp_path):
     sheet = labelling.export_review_sheet(spark, odd_dir, str(tmp_path))
     schema = StructType([StructField("row_id", BIGINT), *sheet.schema])
-    rows = read_sheet(spark, str(tmp_path / "review_sheet.csv"), schema).collect()
+    rows = read_csv(spark, str(tmp_path / "review_sheet.csv"), schema).collect()
     assert len({row.row_id for row in rows}) == len(rows)
     assert_same_rows([row[1:] for row in rows], sheet.replace("", None).collect())
 

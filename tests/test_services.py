@@ -124,5 +124,5 @@ def test_a_caption_stays_as_it_is_where_the_corrector_fails(spark, tmp_path):
         (None, True),
         ("silent", True),
     ]
-    written = spark.read.parquet(str(tmp_path / "output/corrected_captions.parquet"))
-    assert sorted(row.error.split(":")[0] for row in written.collect() if row.failed) == ["AttributeError", "Not text"]
+    written = spark.read.parquet(str(tmp_path / "output/spell_checked.parquet"))
+    assert sorted(row.error.split(":")[0] for row in written.collect() if row.error) == ["AttributeError", "Not text"]
