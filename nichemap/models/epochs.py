@@ -191,7 +191,7 @@ class _Checkpoints:
 
     def save(self, weights: np.ndarray, result: Epoch) -> None:
         content = io.BytesIO()
-        np.savez_compressed(content, weights=weights.astype(np.int32), run=self.run, result=json.dumps(result))
+        np.savez(content, weights=weights.astype(np.int32), run=self.run, result=json.dumps(result))
         storage.create_file(self.spark, self._path(result.epoch), content.getvalue())
 
     def load(self, number: int) -> tuple[np.ndarray, Epoch] | None:

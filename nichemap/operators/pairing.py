@@ -69,4 +69,5 @@ def first_pairs(profiles: DataFrame, posts: DataFrame, count: int) -> DataFrame:
 
     order = [F.asc_nulls_last(name) for name in (*FOLDER_ACCOUNT, "media_id", NAME, BIO, CAPTION)]
     first = pair_posts(profiles.where(is_leading), posts.where(is_leading)).orderBy(*order).limit(count)
+    # This window has no partitions, but sees `count` rows at most.
     return first.withColumn("trial_no", F.row_number().over(Window.orderBy(*order)))

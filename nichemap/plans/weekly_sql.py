@@ -45,17 +45,19 @@ UPSERTED_CATEGORIES = f"""
     SELECT *, 'kept' FROM account_categories WHERE acnt_id NOT IN (SELECT acnt_id FROM incoming)
 """
 
+_EACH_WEEK = "unnest((SELECT * FROM weeks), recursive := true)"
+
 BACKFILLED_CATEGORIES = f"""
-    WITH weeks AS (SELECT DISTINCT iso_year, iso_week FROM weekly_posts WHERE feed = 'main'),
+    WITH weeks AS (SELECT list(DISTINCT struct_pack(iso_year, iso_week)) FROM weekly_posts WHERE feed = 'main'),
     each_weeks_profiles AS (
         SELECT iso_year, iso_week, acnt_id, acnt_nm, acnt_sub_nm, intro_txt FROM weekly_profiles WHERE feed = 'main'
         UNION ALL
-        SELECT iso_year, iso_week, acnt_id::VARCHAR, acnt_nm, acnt_sub_nm, intro_txt FROM connected_profiles, weeks
+        SELECT {_EACH_WEEK}, acnt_id::VARCHAR, acnt_nm, acnt_sub_nm, intro_txt FROM connected_profiles
     ),
     each_weeks_posts AS (
         SELECT iso_year, iso_week, acnt_id, media_id, media_cn FROM weekly_posts WHERE feed = 'main'
         UNION ALL
-        SELECT iso_year, iso_week, acnt_id::VARCHAR, media_id, media_cn FROM connected_posts, weeks
+        SELECT {_EACH_WEEK}, acnt_id::VARCHAR, media_id, media_cn FROM connected_posts
     ),
     runs AS (
         SELECT * EXCLUDE (votes)

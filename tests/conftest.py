@@ -30,13 +30,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """Delivered tables that are large enough to train on."""
+    """Sample tables that are large enough to train on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    """Delivered tables with over 10,000 corpus rows, from which on a trained model rivals the supplied one."""
+    """Sample tables with over 10,000 corpus rows, from which on a trained model rivals the supplied one."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -91,7 +91,7 @@ def odd_rows() -> dict[str, list[dict]]:
     pick = draw.choice
     words = ["밥", "여행", "cat", "Dog", "x1", "고양이cat"]
     big_ids = [None, 1, 2, 10, 9007199254740993]
-    ids = [*(None if value is None else str(value) for value in big_ids), "1", "1", "01", " 1", "abc", "3", "4", "5"]
+    ids = [*(None if value is None else str(value) for value in big_ids), "1", "1", "01", " 1", "1 ", "abc", "3", "5"]
     handles = [None, "", "ann", "Ann", "bo", "bo ", "\N{FULLWIDTH TILDE}", "😀"]
     post_ids = [None, *(f"m{number}" for number in range(40))]
     labels = [None, "", " ", "기타", "패션 ", "IT", "게임", "셀럽", "일상", "푸드"]
