@@ -135,7 +135,7 @@ def test_a_divided_read_loses_and_doubles_nothing(database, connections):
         "CREATE TABLE seller_stats (user_id VARCHAR(9), member_uid BIGINT)", f"INSERT INTO seller_stats VALUES {values}"
     )
     divided = replace(database, split_columns={"seller_stats": "member_uid"}, connections=connections)
-    for result in (divided.read("seller_stats"), divided.query("SELECT * FROM seller_stats", "member_uid")):
+    for result in (divided.live_table("seller_stats"), divided.query("SELECT * FROM seller_stats", "member_uid")):
         assert result.rdd.getNumPartitions() == connections
         assert_same_rows(result.collect(), rows)
 
