@@ -1,11 +1,7 @@
 """From classified posts to the categories of accounts.
 
-Every profile-post pair votes for its top label. The votes pass through two forms:
-
-* tallies: one row per account and `label`, with its `votes`. An account whose posts cannot vote has
-  a row with a null label and no votes.
-* rankings: one row per account, with all its `votes` and a `ranking` of (label, votes) entries, most
-  votes first. There is one entry per label at most, however many posts the account has.
+Every profile-post pair votes for its top label. An account's tally is one row: the number of its `votes`,
+and `label_votes` with one counter per label. So one shuffle of small rows counts any number of posts.
 """
 
 from collections.abc import Sequence
@@ -14,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import present
-from nichemap.functions.labels import label_name
 from nichemap.functions.scores import top_index, vector_sum
 from nichemap.functions.text import clean_text, survives_cleaning
 from nichemap.models.classifier import Classifier
@@ -63,9 +58,7 @@ def tally_accounts(
     pairs = many_to_many_join(captions, leading, keys, "left", like=posts)
     is_vote = present(NAME) & (F.col(CAPTION) != "")
     scored = model.score(pairs, F.when(is_vote, model.settings.model_input(NAME, BIO, CAPTION)))
-    label = F.when(is_vote, label_name(top_index("logits"), model.labels))
-    votes = F.sum(F.when(is_vote, F.col("copies")).otherwise(0))
-    return scored.groupBy(*keys, "acnt_nm", label.alias("label")).agg(votes.alias("votes"))
+    return _tally(scored, [*keys, "acnt_nm"], F.when(is_vote, F.col("copies")).otherwise(0), len(model.labels))
 
 
 def tally_groups(
@@ -77,43 +70,52 @@ def tally_groups(
     """
     cleaned = usable_profiles(profiles.where(present(*group)), list(dict.fromkeys([*keys, *group])))
     variants = cleaned.groupBy(*cleaned.columns).agg(F.count("*").alias("copies"))
-    classified = classify_pairs(attach_posts(variants, posts, keys), model)
-    return classified.groupBy(*group, F.col("top_label").alias("label")).agg(F.sum("copies").alias("votes"))
+    scored = classify_pairs(attach_posts(variants, posts, keys), model)
+    return _tally(scored, group, F.col("copies"), len(model.labels))
+
+
+def _tally(scored: DataFrame, group: Sequence[str], weight: Column, label_count: int) -> DataFrame:
+    ballots = scored.select(*group, top_index("logits").alias("choice"), weight.alias("weight"))
+    label_votes = vector_sum("if(choice = {k}, weight, 0)", label_count)
+    return ballots.groupBy(*group).agg(F.sum("weight").alias("votes"), label_votes.alias("label_votes"))
+
+
+def add_tallies(tallies: DataFrame, group: Sequence[str], label_count: int) -> DataFrame:
+    """One tally per group, from any number of them."""
+    label_votes = vector_sum("label_votes[{k}]", label_count)
+    return tallies.groupBy(*group).agg(F.sum("votes").alias("votes"), label_votes.alias("label_votes"))
 
 
-def rank_labels(tallies: DataFrame) -> DataFrame:
-    """Rankings from tallies. Labels with equal votes are in code-point order."""
-    account = [name for name in tallies.columns if name not in ("label", "votes")]
-    entry = F.when(present("label"), F.struct((-F.col("votes")).alias("order"), "label", "votes"))
-    ranking = F.transform(F.sort_array(F.collect_list(entry)), lambda ranked: ranked.dropFields("order"))
-    return tallies.groupBy(*account).agg(F.sum("votes").alias("votes"), ranking.alias("ranking"))
+def _ranking(values: str, labels: Sequence[str], count: int) -> Column:
+    """The `count` labels with the highest values, as (label, value) entries. Ties are in code-point order."""
 
+    def entry(value: Column, label: Column) -> Column:
+        return F.struct((-value).alias("order"), label.alias("label"), value.alias("value"))
 
-def tallies_of(rankings: DataFrame, account: Sequence[str]) -> DataFrame:
-    """Tallies from rankings, so that further votes can be added to them."""
-    return rankings.select(*account, F.inline_outer("ranking")).fillna({"votes": 0})
+    return F.slice(F.sort_array(F.zip_with(values, F.lit(list(labels)), entry)), 1, count)
 
 
-def with_categories(rankings: DataFrame) -> DataFrame:
+def _most_voted(labels: Sequence[str], count: int) -> Column:
+    return F.filter(_ranking("label_votes", labels, count), lambda entry: entry["value"] > 0)
+
+
+def with_categories(tallies: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Add `main_category` and `top_3_category`. Without votes they are the fallback and null."""
-    best = F.slice("ranking.label", 1, TOP_LABELS)
-    return rankings.withColumns(
-        {
-            "main_category": F.coalesce(F.get(best, 0), F.lit(FALLBACK_LABEL)),
-            "top_3_category": F.when(F.col("votes") > 0, F.array_join(best, LABEL_SEPARATOR)),
-        }
-    )
+    categories = {
+        "main_category": F.coalesce(F.get("_best", 0), F.lit(FALLBACK_LABEL)),
+        "top_3_category": F.when(F.col("votes") > 0, F.array_join("_best", LABEL_SEPARATOR)),
+    }
+    return tallies.withColumn("_best", _most_voted(labels, TOP_LABELS)["label"]).withColumns(categories).drop("_best")
 
 
-def top_labels(rankings: DataFrame, count: int = TOP_LABELS) -> DataFrame:
-    """One row for each of an account's first labels, with its rank, its votes and the account's total."""
-    account = [name for name in rankings.columns if name not in ("ranking", "votes")]
-    entries = rankings.select("*", F.posexplode(F.slice("ranking", 1, count)).alias("position", "entry"))
-    return entries.select(
+def top_labels(tallies: DataFrame, labels: Sequence[str], count: int = TOP_LABELS) -> DataFrame:
+    """One row for each of an account's most voted labels, with its rank, its votes and the account's total."""
+    account = tallies.drop("votes", "label_votes").columns
+    return tallies.select("*", F.posexplode(_most_voted(labels, count)).alias("position", "entry")).select(
         *account,
         (F.col("position") + 1).alias("label_rank"),
         "entry.label",
-        "entry.votes",
+        F.col("entry.value").alias("votes"),
         F.col("votes").alias("total_votes"),
     )
 
@@ -121,7 +123,7 @@ def top_labels(rankings: DataFrame, count: int = TOP_LABELS) -> DataFrame:
 def categorize(profiles: DataFrame, posts: DataFrame, model: Classifier) -> DataFrame:
     """One row per account that has posts, with its handle, its number of votes and its categories."""
     tallies = tally_accounts(leading_profiles(profiles), posts, model)
-    return with_categories(rank_labels(tallies)).drop("ranking")
+    return with_categories(tallies, model.labels).drop("label_votes")
 
 
 def rank_by_probability(
@@ -132,13 +134,12 @@ def rank_by_probability(
     classified = classify_pairs(attach_posts(voting, posts, ACCOUNT), model)
     sums = vector_sum("probabilities[{k}] * copies", len(model.labels))
     totals = classified.groupBy(*ACCOUNT).agg(sums.alias("sums"), F.sum("copies").alias("votes"))
-    entries = F.transform("sums", lambda total, index: F.struct((-total).alias("order"), index.alias("index")))
-    best = totals.select("*", F.posexplode(F.slice(F.sort_array(entries), 1, count)).alias("position", "entry"))
+    best = totals.select("*", F.posexplode(_ranking("sums", model.labels, count)).alias("position", "entry"))
     return best.select(
         *ACCOUNT,
         (F.col("position") + 1).alias("label_rank"),
-        label_name("entry.index", model.labels).alias("label"),
-        (-F.col("entry.order") / F.col("votes")).alias("mean_prob"),
+        "entry.label",
+        (F.col("entry.value") / F.col("votes")).alias("mean_prob"),
     )
 
 

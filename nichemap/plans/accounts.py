@@ -11,6 +11,7 @@ from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources, supplied_mod
 from nichemap.plans.weekly import weekly_categories
 from nichemap.sources.tables import read_table
 from nichemap.sources.weekly import WeeklySource
+from nichemap.taxonomy import LABELS
 
 
 def categorize_accounts_dry_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -25,7 +26,7 @@ def categorize_feed(
     """Categorise one week of any feed, for each handle and connection flag and without fallbacks."""
     group = ["acnt_id", "acnt_nm", "acnt_conn_yn"]
     week = profiles.read(when, feed).rows, posts.read(when, feed).rows
-    categorized = votes.with_categories(votes.rank_labels(votes.tally_groups(*week, model, votes.ACCOUNT, group)))
+    categorized = votes.with_categories(votes.tally_groups(*week, model, votes.ACCOUNT, group), model.labels)
     return categorized.select(*group, "main_category", "top_3_category", "votes")
 
 
@@ -51,16 +52,17 @@ def fallback_accounts(spark: SparkSession, data_dir: str, run_date: date = DEFAU
     return votes.explain_fallbacks(week.profiles, week.posts)
 
 
-def account_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the votes for every label by account, handle and week, all feeds together."""
+def top_k_per_account(spark: SparkSession, data_dir: str, count: int = votes.TOP_LABELS) -> DataFrame:
+    """Give the most frequent post labels of each account and handle in each week, all feeds together."""
     group = ["iso_year", "iso_week", "acnt_id", "acnt_nm"]
-    profiles, posts = weekly_collection(spark, data_dir)
-    return votes.tally_groups(profiles, posts, supplied_model(spark, data_dir), FOLDER_ACCOUNT, group)
+    model = supplied_model(spark, data_dir)
+    tallies = votes.tally_groups(*weekly_collection(spark, data_dir), model, FOLDER_ACCOUNT, group)
+    return votes.top_labels(tallies, model.labels, count)
 
 
-def top_k_per_account(spark: SparkSession, data_dir: str, count: int = votes.TOP_LABELS) -> DataFrame:
-    """Give the most frequent post labels of each account and handle in each week, all feeds together."""
-    return votes.top_labels(votes.rank_labels(account_votes(spark, data_dir)), count)
+def account_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the votes for every label by account, handle and week, all feeds together."""
+    return top_k_per_account(spark, data_dir, len(LABELS)).drop("label_rank", "total_votes")
 
 
 def category_summary(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

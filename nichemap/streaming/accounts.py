@@ -1,5 +1,7 @@
 """A stream that keeps every account's categories current as posts arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from nichemap.streaming.runner import in_weeks_of, start, upsert_each_batch
 
 _ACCOUNT_WEEK = ("acnt_id", "iso_year", "iso_week")
 
-# `ranking` holds the votes of every label, so that the votes of later batches can be added to them.
+# `label_votes` is stored too, so that the votes of later batches can be added to it.
 CURRENT_CATEGORIES = schema_of(
     acnt_id=TEXT,
     iso_year=INT,
@@ -25,7 +27,7 @@ CURRENT_CATEGORIES = schema_of(
     main_category=TEXT,
     top_3_category=TEXT,
     votes=BIGINT,
-    ranking=ArrayType(schema_of(label=TEXT, votes=BIGINT)),
+    label_votes=ArrayType(BIGINT),
 )
 
 
@@ -49,17 +51,16 @@ def track_categories(
     def changes(batch: DataFrame) -> DataFrame:
         tallies = votes.tally_accounts(in_weeks_of(leading, batch), batch, model, _ACCOUNT_WEEK)
         touched = table.read().join(batch.select("acnt_id").distinct(), "acnt_id", "left_semi")
-        return add_votes(touched, tallies)
+        return add_votes(touched, tallies, model.labels)
 
     main_posts = posts.where(in_main_feed).select(*_ACCOUNT_WEEK, "media_cn")
     return start(main_posts, upsert_each_batch(table, changes), output_dir, interval)
 
 
-def add_votes(current: DataFrame, tallies: DataFrame) -> DataFrame:
+def add_votes(current: DataFrame, tallies: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The rows of accounts after new tallies: votes of one week add up, and only the latest week stays."""
-    group = [*_ACCOUNT_WEEK, "acnt_nm"]
-    # An account has a row per week and label at most by now, so one shuffle serves all three aggregates.
-    together = tallies.unionByName(votes.tallies_of(current, group)).repartition("acnt_id")
-    summed = together.groupBy(*group, "label").agg(F.sum("votes").alias("votes"))
-    latest = first_per_key(votes.rank_labels(summed), ["acnt_id"], [-F.col("iso_year"), -F.col("iso_week")])
-    return votes.with_categories(latest)
+    # An account has about one row per week by now, so one shuffle can serve both aggregates.
+    together = tallies.unionByName(current.select(*tallies.columns)).repartition("acnt_id")
+    summed = votes.add_tallies(together, [*_ACCOUNT_WEEK, "acnt_nm"], len(labels))
+    latest = first_per_key(summed, ["acnt_id"], [-F.col("iso_year"), -F.col("iso_week")])
+    return votes.with_categories(latest, labels)

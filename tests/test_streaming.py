@@ -24,7 +24,7 @@ STREAMS = {
     "dedup": Stream(lambda spark, folder: posts.first_versions(spark, folder).read(), posts_sql.FIRST_VERSIONS),
     "queue": Stream(posts.labelling_queue, posts_sql.LABELLING_QUEUE),
     "categories": Stream(
-        lambda spark, folder: accounts.current_categories(spark, folder).read().drop("ranking"),
+        lambda spark, folder: accounts.current_categories(spark, folder).read().drop("label_votes"),
         accounts_sql.CURRENT_CATEGORIES,
     ),
 }
