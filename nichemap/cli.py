@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichemap import plans
 from nichemap.models.classifier import Classifier
 from nichemap.models.saving import load_model
+from nichemap.operators.services import Pace
 from nichemap.plans.accounts import categorize_feed
 from nichemap.plans.inputs import AccountSources, chat_calls, supplied_model
 from nichemap.plans.weekly import category_table, run_backfill, run_weekly_job
@@ -37,6 +38,7 @@ _OPTIONS = {
     str | None: {},
     int: {"type": int},
     Sequence[str]: {"nargs": "*"},
+    Pace: {"type": lambda text: Pace(*map(int, text.split("x"))), "metavar": "TASKSxTHREADS"},
 }
 
 

@@ -35,23 +35,31 @@ class ChatClient(Protocol):
 
 
 @dataclass(frozen=True)
-class Service:
-    """A function from text to text that is worth calling only once per text.
+class Pace:
+    """How hard to press a service: `tasks` at a time, or all that the cluster can run, with `threads` calls each.
 
-    Each task makes about `calls_per_task` calls at most, `threads` at a time. The replies of a task
-    are stored when it ends, so that is the most that a lost executor or a stopped job pays for again.
+    A task makes about `calls_per_task` calls at most. Its replies are stored when it ends, so that is the
+    most that a lost task pays for again.
     """
 
+    tasks: int | None = None
+    threads: int = 1
+    calls_per_task: int = 10_000
+
+
+@dataclass(frozen=True)
+class Service:
+    """A function from text to text that is worth calling only once per text."""
+
     name: str
     call: Callable[[str | None], str]
-    calls_per_task: int = 10_000
-    threads: int = 1
+    pace: Pace = Pace()
 
     @classmethod
-    def of_chat(cls, client: ChatClient, temperature: float, **limits: int) -> "Service":
+    def of_chat(cls, client: ChatClient, temperature: float, pace: Pace = Pace()) -> "Service":
         """A chat client at one temperature. Raises at once if the client is not configured."""
         client.check()
-        return cls(f"{client.name} at {temperature}", partial(client.complete, temperature=temperature), **limits)
+        return cls(f"{client.name} at {temperature}", partial(client.complete, temperature=temperature), pace)
 
 
 def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) -> DataFrame:
@@ -78,18 +86,29 @@ def read_call_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return read_if_present(spark, log_dir, CALL_LOG)
 
 
-def _send(pending: DataFrame, service: Service, log_dir: str) -> None:
-    count = pending.count()
+def _waves(pending: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+    """The requests in portions to send one after the other, each with one partition per task."""
+    count, cores = pending.count(), pending.sparkSession.sparkContext.defaultParallelism
     if not count:
         return
-    cores = pending.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count, cores), math.ceil(count / service.calls_per_task))
-    outcomes = pending.repartition(tasks, "request_id").mapInArrow(
-        partial(_call_batches, service), "request_id string, reply string, error string"
-    )
-    # With this commit algorithm each task publishes its own file, and a job that stops keeps them.
-    writer = outcomes.withColumn("called_at", F.current_timestamp()).write.mode("append")
-    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(log_dir)
+    all_tasks = max(min(count, cores), math.ceil(count / pace.calls_per_task))
+    tasks = min(all_tasks, pace.tasks or all_tasks)
+    waves = math.ceil(count / (tasks * pace.calls_per_task))
+    if waves == 1:
+        yield pending.repartition(tasks, "request_id")
+        return
+    dealt = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), waves))
+    stored = materialize(dealt.orderBy("wave", "request_id"), "waves")  # Sorted, so a wave reads only its own files.
+    for wave in range(waves):
+        yield stored.where(F.col("wave") == wave).repartition(tasks, "request_id")
+
+
+def _send(pending: DataFrame, service: Service, log_dir: str) -> None:
+    for wave in _waves(pending, service.pace):
+        outcomes = wave.mapInArrow(partial(_call_batches, service), "request_id string, reply string, error string")
+        # With this commit algorithm each task publishes its own file, and a job that stops keeps them.
+        writer = outcomes.withColumn("called_at", F.current_timestamp()).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(log_dir)
 
 
 def _call_batches(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +119,8 @@ def _call_batches(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterat
             return None, f"{type(error).__name__}: {error}"
         return (reply, None) if isinstance(reply, str) else (None, f"Not text: {type(reply).__name__}")
 
-    with ThreadPoolExecutor(service.threads) as pool:
-        run = pool.map if service.threads > 1 else map
+    with ThreadPoolExecutor(service.pace.threads) as pool:
+        run = pool.map if service.pace.threads > 1 else map
         for batch in batches:
             replies, errors = zip(*run(attempt, batch["request"].to_pylist()))
             columns = [batch["request_id"], pa.array(replies, pa.string()), pa.array(errors, pa.string())]

@@ -6,6 +6,7 @@ Parquet folder that serves the corpus jobs as their table `chat_replies`.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from nichemap.functions.prompts import FEW_SHOT_TEMPLATE, LABELLING_TEMPLATE
 from nichemap.functions.text import strip
 from nichemap.operators.corpora import explode_generated
 from nichemap.operators.relational import new_keys_only
-from nichemap.operators.services import ChatClient, Service, call_once
+from nichemap.operators.services import ChatClient, Pace, Service, call_once
 from nichemap.plans.corpora import few_shot_prompt
 from nichemap.plans.labelling import labelling_prompt
 from nichemap.sources.outputs import JobOutput
@@ -36,10 +37,10 @@ def label_candidates(
     log_dir: str,
     replies_table: str | None = None,
     template: str = LABELLING_TEMPLATE,
-    threads: int = 1,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Ask a chat model for the labels of every candidate post. A failed call gives 'Unknown'."""
-    service = Service.of_chat(client, LABELLING_TEMPERATURE, threads=threads)
+    service = Service.of_chat(client, LABELLING_TEMPERATURE, pace)
     replies = call_once(labelling_prompt(spark, data_dir, template), "prompt", service, log_dir)
     if replies_table is not None:
         _add_replies(replies_table, "label", replies.where(present("media_id")))
@@ -59,13 +60,14 @@ def augment_short_classes(
     output_dir: str | None = None,
     replies_table: str | None = None,
     template: str = FEW_SHOT_TEMPLATE,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Ask a chat model for new texts of every short class, and write them as labelled rows.
 
     A class whose call fails gets no rows and is named in the report.
     """
     # These replies are few, long and costly, so each is stored as soon as it arrives.
-    service = Service.of_chat(client, WRITING_TEMPERATURE, calls_per_task=1)
+    service = Service.of_chat(client, WRITING_TEMPERATURE, replace(pace, calls_per_task=1))
     replies = call_once(few_shot_prompt(spark, data_dir, template), "prompt", service, log_dir)
     if replies_table is not None:
         _add_replies(replies_table, "augment", replies.withColumnRenamed("revised_label", "asked_label"))
@@ -84,7 +86,7 @@ def correct_captions(
     corrector: Callable[[str | None], str],
     log_dir: str,
     output_dir: str | None = None,
-    threads: int = 1,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Spell-correct every caption of the hand-checked sheet, and write the table `spell_checked`.
 
@@ -93,7 +95,7 @@ def correct_captions(
     labelled = read_table(spark, data_dir, "reviewed_labels").select(
         "row_id", CAPTION, label_id(reject_to_fallback("revised_label")).alias("label_id")
     )
-    answered = call_once(labelled, CAPTION, Service("spelling", corrector, threads=threads), log_dir)
+    answered = call_once(labelled, CAPTION, Service("spelling", corrector, pace), log_dir)
     corrected = answered.select(*labelled.columns, F.coalesce("reply", CAPTION).alias("spelled_checked_text"), "error")
     written = JobOutput(spark, "corrected-captions", output_dir).table("spell_checked", corrected)
     return written.select("row_id", CAPTION, "spelled_checked_text", present("error").alias("failed"))

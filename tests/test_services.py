@@ -1,6 +1,7 @@
 """Calls to chat clients and correctors. The clients and all their replies are made up for these tests."""
 
 import sys
+import time
 from dataclasses import dataclass, replace
 from pathlib import Path
 from uuid import uuid4
@@ -10,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
-from nichemap.operators.services import Service, call_once, read_call_log
+from nichemap.operators.services import Pace, Service, call_once, read_call_log
 from nichemap.plans import enrichment
 from nichemap.taxonomy import LABELS, RARE_LABELS
 from tests.comparing import assert_same_rows
@@ -56,7 +57,8 @@ def test_each_prompt_is_paid_for_once_and_only_failures_are_tried_again(spark, t
     log_dir = str(tmp_path / "log")
 
     def label(chat):
-        return enrichment.label_candidates(spark, tables, chat, log_dir, threads=2).drop("media_id").collect()
+        labelled = enrichment.label_candidates(spark, tables, chat, log_dir, pace=Pace(threads=2))
+        return labelled.drop("media_id").collect()
 
     answered = [("rice", "푸드@일상", False), ("RICE!", "푸드@일상", False)]
     assert_same_rows(label(replace(client, fails_for="slow")), [*answered, ("slow", "Unknown", True)])
@@ -87,13 +89,30 @@ def test_a_job_that_dies_keeps_the_replies_of_its_finished_tasks(spark, tmp_path
         return f"early {text}"
 
     with pytest.raises((Py4JJavaError, PySparkException)):
-        call_once(requests, "text", Service("echo", die_once_something_is_stored, calls_per_task=1), str(log_dir))
+        call_once(requests, "text", Service("echo", die_once_something_is_stored, Pace(calls_per_task=1)), str(log_dir))
     replies = call_once(requests, "text", Service("echo", lambda text: f"late {text}"), str(log_dir)).collect()
 
     assert {row.reply.split()[0] for row in replies} == {"early", "late"}
     assert sorted(int(row.text) for row in replies if row.reply.split()[1] == row.text) == list(range(200))
 
 
+def test_no_more_calls_run_at_once_than_the_pace_allows(spark, tmp_path):
+    running = tmp_path / "running"
+    running.mkdir()
+
+    def count_running_calls(text):
+        (running / text).touch()
+        time.sleep(0.05)
+        count = len(list(running.iterdir()))
+        (running / text).unlink()
+        return str(count)
+
+    requests = spark.range(30).selectExpr("cast(id AS string) AS text")
+    service = Service("counter", count_running_calls, Pace(tasks=2, calls_per_task=5))
+    replies = [row.reply for row in call_once(requests, "text", service, str(tmp_path / "log")).collect()]
+    assert len(replies) == 30 and set(replies) <= {"1", "2"}
+
+
 def test_only_short_classes_are_asked_for_and_failed_ones_are_reported(spark, tmp_path, client):
     full_class = [{"row_id": number, "revised_label": "IT"} for number in range(500)]
     tables = write_tables(tmp_path / "tables", reviewed_labels=full_class)
