@@ -132,7 +132,7 @@ def _plain(path: str) -> str:
 
 def _rows_per_file(rows: DataFrame) -> dict[str, int]:
     """How many rows of each file can be decoded: one entry per file, as in Spark's own listing."""
-    checksum = F.bit_xor(F.xxhash64(F.lit(0), *rows.columns))
+    checksum = F.bit_xor(F.xxhash64(F.lit(0), *rows.columns))  # A count alone would decode no column.
     counts = rows.groupBy(_FILE_PATH).agg(F.count("*"), checksum)
     return {_plain(path): count for path, count, _ in counts.collect()}
 

@@ -37,7 +37,7 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of Parquet tables as a `TableSource`."""
+    """A folder of tables as a `TableSource`."""
 
     spark: SparkSession
     data_dir: str
