@@ -38,13 +38,14 @@ def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> Data
     These are the cleaned names and bios under the account's lowest handle that can vote. An account
     without such a handle has one row, with its lowest handle and null texts. Settling this before the
     join means that posts are scored neither for other handles nor again for repeated profile rows.
+    `lowest_handle` is the account's lowest of all, which it goes by if none of its posts votes.
     """
     precedence = F.struct((~_can_vote()).alias("is_mute"), F.col("acnt_nm").isNull().alias("is_null"), "acnt_nm")
     ranked = profiles.where(present(*keys)).withColumn("precedence", precedence)
-    best = ranked.groupBy(*keys).agg(F.min("precedence").alias("precedence"))
-    leading = lookup_join(ranked, best, [*keys, "precedence"], "left_semi")
+    best = ranked.groupBy(*keys).agg(F.min("precedence").alias("precedence"), F.min("acnt_nm").alias("lowest_handle"))
+    leading = lookup_join(ranked, best, [*keys, "precedence"])
     texts = (F.when(~F.col("precedence.is_mute"), text).alias(name) for name, text in cleaned_profile_text().items())
-    return leading.groupBy(*keys, "acnt_nm", *texts).agg(F.count("*").alias("copies"))
+    return leading.groupBy(*keys, "acnt_nm", "lowest_handle", *texts).agg(F.count("*").alias("copies"))
 
 
 def tally_accounts(
@@ -58,7 +59,10 @@ def tally_accounts(
     pairs = many_to_many_join(captions, leading, keys, "left", like=posts)
     is_vote = present(NAME) & (F.col(CAPTION) != "")
     scored = model.score(pairs, F.when(is_vote, model.settings.model_input(NAME, BIO, CAPTION)))
-    return _tally(scored, [*keys, "acnt_nm"], F.when(is_vote, F.col("copies")).otherwise(0), len(model.labels))
+    weight = F.when(is_vote, F.col("copies")).otherwise(0)
+    tallies = _tally(scored, [*keys, "acnt_nm", "lowest_handle"], weight, len(model.labels))
+    handle = F.when(F.col("votes") > 0, F.col("acnt_nm")).otherwise(F.col("lowest_handle"))
+    return tallies.withColumn("acnt_nm", handle).drop("lowest_handle")
 
 
 def tally_groups(
@@ -80,10 +84,13 @@ def _tally(scored: DataFrame, group: Sequence[str], weight: Column, label_count:
     return ballots.groupBy(*group).agg(F.sum("weight").alias("votes"), label_votes.alias("label_votes"))
 
 
-def add_tallies(tallies: DataFrame, group: Sequence[str], label_count: int) -> DataFrame:
-    """One tally per group, from any number of them."""
-    label_votes = vector_sum("label_votes[{k}]", label_count)
-    return tallies.groupBy(*group).agg(F.sum("votes").alias("votes"), label_votes.alias("label_votes"))
+def add_tallies(tallies: DataFrame, keys: Sequence[str], label_count: int) -> DataFrame:
+    """One tally per account from several results of `tally_accounts`, under the handle that has votes, if any."""
+    return tallies.groupBy(*keys).agg(
+        F.max_by("acnt_nm", "votes").alias("acnt_nm"),
+        F.sum("votes").alias("votes"),
+        vector_sum("label_votes[{k}]", label_count).alias("label_votes"),
+    )
 
 
 def _ranking(values: str, labels: Sequence[str], count: int) -> Column:

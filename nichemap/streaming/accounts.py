@@ -61,6 +61,6 @@ def add_votes(current: DataFrame, tallies: DataFrame, labels: Sequence[str]) ->
     """The rows of accounts after new tallies: votes of one week add up, and only the latest week stays."""
     # An account has about one row per week by now, so one shuffle can serve both aggregates.
     together = tallies.unionByName(current.select(*tallies.columns)).repartition("acnt_id")
-    summed = votes.add_tallies(together, [*_ACCOUNT_WEEK, "acnt_nm"], len(labels))
+    summed = votes.add_tallies(together, _ACCOUNT_WEEK, len(labels))
     latest = first_per_key(summed, ["acnt_id"], [-F.col("iso_year"), -F.col("iso_week")])
     return votes.with_categories(latest, labels)

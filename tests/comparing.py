@@ -39,7 +39,7 @@ def _spark_type(kind: str) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     values = [item for value in row for item in (value if isinstance(value, list) and value else [value])]
-    return [repr(v) for v in values if not isinstance(v, float)], [f"{v:.6e}" for v in values if isinstance(v, float)]
+    return [repr(v) for v in values if not isinstance(v, float)], [f"{v:.10e}" for v in values if isinstance(v, float)]
 
 
 def _same(left: object, right: object) -> bool:

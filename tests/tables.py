@@ -85,9 +85,9 @@ def latest_report(output_dir: Path) -> dict:
     return json.loads(max((output_dir / "reports").glob("[0-9]*.json")).read_text(encoding="utf-8"))
 
 
-def odd_rows() -> dict[str, list[dict]]:
+def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
     """Rows for every table, drawn from so few values that all kinds of repeats, ties and misses occur."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     pick = draw.choice
     words = ["밥", "여행", "cat", "Dog", "x1", "고양이cat"]
     big_ids = [None, 1, 2, 10, 9007199254740993]
@@ -149,9 +149,15 @@ def odd_rows() -> dict[str, list[dict]]:
 
     entries = [*handles, " ", "-", "/", f"{PROFILE_URL}ann/", f"{PROFILE_URL}bo?x=1"]
     logins = [None, "a", "A", "a ", "b"]
+    # Accounts with a single post often end up without a vote, which the busy ones never do.
+    quiet = [folder() | {"acnt_id": f"quiet{number}"} for number in range(80)]
+    profiles = [profile(pick(ids[:-1])) | folder() for _ in range(110)]
+    profiles += [profile(None) | account for account in quiet for _ in range(pick([0, 1, 2, 3, 4]))]
+    posts = [post(pick(ids)) | folder() for _ in range(400)]
+    posts += [post(None) | account | {"media_cn": pick([text(), "😀"])} for account in quiet]
     return {
-        "weekly_profiles": with_copies([profile(pick(ids[:-1])) | folder() for _ in range(110)]),
-        "weekly_posts": with_copies([post(pick(ids)) | folder() for _ in range(400)]),
+        "weekly_profiles": with_copies(profiles),
+        "weekly_posts": with_copies(posts),
         "connected_profiles": with_copies([profile(pick(big_ids)) for _ in range(6)]),
         "connected_posts": with_copies([post(pick([*big_ids, 77])) for _ in range(60)]),
         "members": [

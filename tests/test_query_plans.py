@@ -28,6 +28,7 @@ def test_the_weekly_job_reads_and_scores_the_posts_once(spark, data_dir, plan_of
     assert "EqualTo(iso_week,1)" in scan and "EqualTo(feed,main)" in scan
     assert "struct<acnt_id:string,media_cn:string,feed:string,iso_year:int,iso_week:int>" in scan
     assert len(steps(plan, "ArrowEvalPython")) == 1
+    assert "_piece" not in plan, "small profile tables should be broadcast without counting keys"
 
 
 def test_filters_do_not_clean_a_text_a_second_time(spark, data_dir, plan_of):

@@ -9,6 +9,7 @@ import pytest
 from nichemap import cli
 from nichemap.streaming import accounts, accounts_sql, posts, posts_sql
 from tests.comparing import assert_matches_sql
+from tests.tables import RUN_WEEK, arrow_table, topic_weights, topic_word, write_tables
 
 
 class Stream(NamedTuple):
@@ -55,6 +56,20 @@ def test_a_stream_survives_late_rows_and_a_replayed_batch(spark, odd_dir, tmp_pa
     assert_matches_sql(STREAMS[kind].read(spark, str(output)), odd_dir, STREAMS[kind].sql)
 
 
+def test_an_account_takes_its_voting_handle_with_its_first_vote(spark, tmp_path):
+    account = {"acnt_id": "1", "acnt_sub_nm": "name"} | RUN_WEEK
+    profiles = [account | {"acnt_nm": "lowest"}, account | {"acnt_nm": "voting", "intro_txt": "bio"}]
+    tables = write_tables(tmp_path / "tables", weekly_profiles=profiles, model_weights=topic_weights())
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+
+    states = []
+    for caption in ("😀", topic_word("푸드"), "😀"):
+        pq.write_to_dataset(arrow_table("weekly_posts", [account | {"media_cn": caption}]), inbox)
+        cli.main(["stream", "categories", "--inbox", inbox, "--output-dir", output, "--tables", tables])
+        states += accounts.current_categories(spark, output).read().select("acnt_nm", "votes").collect()
+    assert states == [("lowest", 0), ("voting", 1), ("voting", 1)]
+
+
 @pytest.mark.parametrize("kind", STREAMS)
 def test_a_result_is_empty_before_anything_has_arrived(spark, tmp_path, kind):
     assert STREAMS[kind].read(spark, str(tmp_path)).collect() == []

@@ -26,7 +26,7 @@ EXPECTED = [
     ("four labels", "ann", "푸드", "푸드@패션@게임", 3, None),
     ("tie", "bo", "게임", "게임@패션", 0, "n"),
     ("two handles", "b", "뷰티", "뷰티@셀럽", 0, "n"),
-    ("emoji posts", "cy", "일상", None, 0, "n"),
+    ("emoji posts", "ax", "일상", None, 0, "n"),
     ("no bio", "di", "일상", None, 0, "n"),
     ("no handle", None, "일상", None, 0, "n"),
     ("no profile", None, "일상", None, 0, "n"),
@@ -58,6 +58,7 @@ def tables(tmp_path_factory):
             profile("two handles", "b", bio=topic_word("셀럽")),
             *[profile("two handles", "c", bio=topic_word("게임"))] * 5,
             profile("emoji posts", "cy"),
+            profile("emoji posts", "ax", bio=""),
             profile("emoji posts", "cy", **EARLIER),
             profile("no bio", "di", bio=None),
             profile("no handle", None),
