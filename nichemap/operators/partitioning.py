@@ -22,18 +22,13 @@ _MIN_FILE_SPLIT_BYTES = 4 * 2**20
 _MIN_TEXT_TASK_BYTES = 256 * 2**10
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a table's size. It runs no job, and an unknown size counts as huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores before costly work on its texts.
 
     A larger scan has enough splits of its own and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(scan)
+    size = _estimated_bytes(scan)
     tasks = min(cores, size // _MIN_TEXT_TASK_BYTES)
     return scan.repartition(tasks) if tasks > 1 and size < cores * _MIN_FILE_SPLIT_BYTES else scan
 
@@ -89,8 +84,14 @@ def many_to_many_join(
     return joined.where(F.coalesce("_real", F.col("_partner_piece") == 0)).drop("_piece", "_partner_piece", "_real")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size. It runs no job, and an unknown size counts as huge."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= threshold
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:
