@@ -93,6 +93,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/nichemap/{purpose}-{uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder with a fresh name, by default in the shared folder. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self._spark = spark
+        self.path = f"{parent}/{purpose}-{uuid4().hex}" if parent else scratch_folder(spark, purpose)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
