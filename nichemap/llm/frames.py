@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from nichemap.llm.arrays import run_offsets
 from nichemap.llm.texts import BLOCK_BYTES, Texts
 
 INTERVALS = "array<struct<start: long, end: long>>"
@@ -61,3 +62,30 @@ def bucket_count(rows: DataFrame, size: Column, per_bucket: int) -> int:
     """How many hash buckets the rows' total `size` needs, and at least two for each shuffle partition."""
     total = rows.agg(F.sum(size)).first()[0] or 0
     return max(math.ceil(total / per_bucket), 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Call `compute(batch, offsets)` on batches of whole groups, each sorted by `order`.
+
+    Unlike `applyInArrow`, one call takes thousands of small groups. Keys are integers that are not null, and
+    the caller sees to it that groups are of bounded size.
+    """
+
+    def in_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*unfinished, batch])
+            offsets = run_offsets(*(batch[key].to_numpy() for key in keys))[:-1]
+            if offsets[-1]:
+                yield from compute(batch[: offsets[-1]], offsets)
+            unfinished = [batch[offsets[-1] :]]
+        for batch in unfinished:
+            yield from compute(batch, np.array([0, len(batch)]))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(in_whole_groups, schema)
