@@ -1,13 +1,20 @@
 """Each operator applied to a whole table of a folder, with digests in place of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.llm import bpe
+from nichemap.llm.jaccard import similarity_classes
+from nichemap.llm.neighbours import nearest_neighbours
+from nichemap.llm.packing import cut_pieces, pack
 from nichemap.llm.quality import judge_quality
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
+from nichemap.llm.toxicity import score_toxicity, train_toxicity_model
 from nichemap.llm.urls import UrlRule, judge_urls
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -22,6 +29,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20).orderBy("query_id", "rank")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a toxicity model and score every document with it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity_model(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page. A page is bad if the label with its id says toxic or low quality."""
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
@@ -50,3 +86,20 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     spans = F.size("removed").cast("long").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), bpe.load_vocabulary(TOKENIZER_FILE))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again."""
+    vocabulary = bpe.load_vocabulary(TOKENIZER_FILE)
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )

@@ -21,6 +21,12 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read from there."""
+    with _dropping_shuffle_files(rows.sparkSession):
+        return storage.write_and_read(rows, path)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a table that stays until the application ends."""
     with _dropping_shuffle_files(rows.sparkSession):
@@ -31,7 +37,6 @@ class Scratch:
     """The working tables of one operator. They are removed when the `with` block is left."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
         self._folder = storage.OwnFolder(spark, purpose)
         self._tables = 0
 
@@ -44,5 +49,4 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and return them as read back."""
         self._tables += 1
-        with _dropping_shuffle_files(self._spark):
-            return storage.write_and_read(rows, f"{self._folder.path}/{self._tables}")
+        return write_table(rows, f"{self._folder.path}/{self._tables}")
