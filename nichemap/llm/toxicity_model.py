@@ -131,7 +131,8 @@ class ToxicityModel:
         """Learn from labels of whole texts, which do not say where in a text the offence is.
 
         Only the worst windows of a text have a gradient. Each epoch finds them for every text, and then trains
-        on those, with both classes equally often.
+        on those, with both classes equally often. A toxic text often shows only its very worst ones, so that
+        a single offence comes to suffice.
 
         Unless texts with words of both classes are given, there is nothing to tell apart, and the model finds
         no text toxic.
@@ -152,7 +153,9 @@ class ToxicityModel:
             worst = reading.worst_windows(suspicion)
             for _ in range(settings.steps_per_epoch):
                 batch = np.concatenate([chance.choice(members, _BATCH_TEXTS // 2) for members in classes])
-                model._learn(reading, worst[batch], toxic[batch], optimiser, 1 - epoch / settings.epochs)
+                hidden = np.arange(_WORST_WINDOWS) > chance.integers(_WORST_WINDOWS, size=(len(batch), 1))
+                shown = np.where(hidden & toxic[batch, None], -1, worst[batch])
+                model._learn(reading, shown, toxic[batch], optimiser, 1 - epoch / settings.epochs)
         return model
 
     def _embed(self, offsets: np.ndarray, features: np.ndarray) -> np.ndarray:
