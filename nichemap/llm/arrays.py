@@ -84,18 +84,6 @@ def slices_of_size(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
-def held_by_row(lists: pa.ListArray, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each 64-bit key is in the list of its row. A null list is empty."""
-    counts = lists.value_lengths().fill_null(0).to_numpy()
-    tags = mix(np.arange(len(lists)))
-    known = np.sort(lists.flatten().to_numpy().view(np.uint64) + np.repeat(tags, counts))
-    asked = np.flatnonzero((counts > 0)[rows])
-    wanted = keys[asked] + tags[rows[asked]]
-    held = np.zeros(len(keys), bool)
-    held[asked] = known.take(np.searchsorted(known, wanted), mode="clip") == wanted
-    return held
-
-
 def merge_intervals(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The row, start and end of the maximal runs that half-open intervals cover.
 
@@ -115,7 +103,7 @@ def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListAr
 def binary_column(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """The bytes of consecutive runs of values as an Arrow binary column."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    data = pa.py_buffer(np.ascontiguousarray(values))
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 
 

@@ -1,7 +1,7 @@
 """Running whole-array functions over DataFrames."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Tuple
 
 import numpy as np
@@ -30,6 +30,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_nulls(batch: pa.RecordBatch, columns: Mapping[str, pa.DataType]) -> pa.RecordBatch:
+    """Append columns of nulls."""
+    for name, kind in columns.items():
+        batch = batch.append_column(name, pa.nulls(len(batch), kind))
+    return batch
+
+
 def with_computed(
     rows: DataFrame,
     fields: str,
@@ -59,9 +66,9 @@ def with_computed(
 
 
 def bucket_count(rows: DataFrame, size: Column, per_bucket: int) -> int:
-    """How many hash buckets the rows' total `size` needs, and at least two for each shuffle partition."""
+    """How many hash buckets the rows' total `size` needs, and at least one for each shuffle partition."""
     total = rows.agg(F.sum(size)).first()[0] or 0
-    return max(math.ceil(total / per_bucket), 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(total / per_bucket), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def map_groups(

@@ -19,19 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.llm import arrays, suffix_arrays
-from nichemap.llm.frames import INTERVALS, bucket_count, unused_name, utf8, with_computed
+from nichemap.llm import arrays, records, suffix_arrays
+from nichemap.llm.fragments import PLACE, Fragments, moved
+from nichemap.llm.frames import INTERVALS, bucket_count, unused_name, utf8, with_computed, with_nulls
 from nichemap.llm.scratch import Scratch, store
-from nichemap.llm.shared_keys import shared_keys
+from nichemap.llm.shared_keys import HELD_KEY, is_shared, shared_keys
 from nichemap.llm.texts import Texts
-from nichemap.operators.partitioning import lookup_join
 
-# `variant` tells different texts of one id apart. A fragment without `text` is known to be a later copy.
-_MATCHES = "id long, variant int, start int, length int"
-_FRAGMENTS = f"{_MATCHES}, route int, text binary"
+# Equal fragments among this many are settled before the shuffle, and again as they stream into a bucket.
+_FRAGMENTS_AT_ONCE = 2**17
 
-_COMBINED_BYTES = 2**22
-_CROWDED = 3
+# So many of the commonest anchors are spread out. The others stay in one bucket each, with the same result.
+_MAX_CROWDED_ANCHORS = 2**17
 
 
 def remove_repeated_bytes(
@@ -39,7 +38,7 @@ def remove_repeated_bytes(
     min_length: int = 50,
     id_column: str = "doc_id",
     text: str = "text",
-    suffixes_per_bucket: int = 150_000,
+    fragments_per_bucket: int = 20_000,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `min_length` bytes which a document with a lower id has too.
 
@@ -52,55 +51,53 @@ def remove_repeated_bytes(
     Every row is returned. A null text is empty, and a text shorter than `min_length` loses nothing. Repeats
     within one document stay, and so do those between rows of the same id. A row without an id takes no
     part. A text may be of any length that fits a task's memory some forty times.
-    `suffixes_per_bucket` sizes the work of a task and does not affect the result.
+    `fragments_per_bucket` sizes the work of a task and does not affect the result.
     """
     if min_length < 1:
         raise ValueError("A match has at least one byte")
-    doc_id, variant = F.col(id_column).cast("long"), F.hash(utf8(text))
+    doc_id = F.col(id_column).cast("long")
     texts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), utf8(text).alias("text"))
-    names = [unused_name(docs, name) for name in ("holder", "variant", "matches")]
-    matches = _matches(texts, min_length, suffixes_per_bucket).toDF(*names)
+    holder, places = unused_name(docs, "holder"), unused_name(docs, "matches")
+    matches = _matches(texts, min_length, fragments_per_bucket).toDF(holder, places)
     return with_computed(
-        docs.join(matches, (doc_id == F.col(names[0])) & (variant == F.col(names[1])), "left"),
+        docs.join(matches, doc_id == F.col(holder), "left"),
         f"n_bytes long, n_removed long, removed {INTERVALS}, kept_bytes binary, kept_text string",
         _cut,
         utf8(text),
-        F.col(names[2]),
-    ).drop(*names)
+        F.hash(utf8(text)),
+        F.col(places),
+    ).drop(holder, places)
 
 
-def _matches(texts: DataFrame, min_length: int, suffixes_per_bucket: int) -> DataFrame:
-    """One row for each text with matches: `id`, `variant`, and a list of `start << 32 | length`."""
-
-    def match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _match_bucket(batches, min_length)
-
+def _matches(texts: DataFrame, min_length: int, fragments_per_bucket: int) -> DataFrame:
+    """One row for each id with matches: `id`, and `records` of their places."""
     with Scratch(texts.sparkSession, "suffixes") as scratch:
         anchors = scratch.store(shared_keys(texts, partial(_anchor_keys, min_length=min_length), include_first=True))
+        buckets = bucket_count(anchors, F.octet_length("records") / HELD_KEY.itemsize, fragments_per_bucket)
+
+        def match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _match_bucket(batches, min_length, buckets)
+
+        deal = partial(_deal, min_length=min_length, buckets=buckets, crowded=_crowded(anchors, fragments_per_bucket))
         sharing = texts.join(anchors, "id").withColumn("variant", F.hash("text"))
-        fragments = scratch.store(sharing.mapInArrow(partial(_cut_fragments, min_length=min_length), _FRAGMENTS))
-        dealt = _deal(fragments.where(F.col("route").isNotNull()), min_length, suffixes_per_bucket, scratch)
-        found = dealt.groupBy("route").applyInArrow(match_bucket, _MATCHES)
-        found = found.union(fragments.where(F.col("route").isNull()).select(*found.columns))
-        packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
-        return store(found.groupBy("id", "variant").agg(F.collect_list(packed).alias("matches")), "matches")
+        dealt = sharing.mapInArrow(deal, f"{records.PACKED}, fragments binary")
+        found = dealt.groupBy("bucket").applyInArrow(match_bucket, records.PACKED)
+        return store(records.deliver(found, PLACE), "matches")
 
 
-def _deal(fragments: DataFrame, min_length: int, suffixes_per_bucket: int, scratch: Scratch) -> DataFrame:
-    """Turn `route` into the number of a bucket of bounded size.
+def _crowded(anchors: DataFrame, fragments_per_bucket: int) -> np.ndarray:
+    """The anchors with so many holders that each would fill a quarter of a bucket."""
 
-    A common phrase gives one anchor to suffixes that differ in all else. The fragments of such a crowded
-    bucket are taken apart, and each suffix is routed by all of its first `min_length` bytes instead.
-    """
-    suffixes = F.col("length") - (min_length - 1)
-    bucket = F.pmod("route", F.lit(bucket_count(fragments, suffixes, suffixes_per_bucket)))
-    fragments = fragments.withColumn("route", bucket)
-    loads = fragments.groupBy("route").agg(F.sum(suffixes).alias("load"))
-    crowded = scratch.store(loads.where(F.col("load") > _CROWDED * suffixes_per_bucket).select("route"))
-    apart = lookup_join(fragments, crowded, ["route"], "left_semi")
-    apart = apart.mapInArrow(partial(_single_suffixes, min_length=min_length), _FRAGMENTS)
-    apart = apart.withColumn("route", F.coalesce("route", F.hash("id", "start"))).withColumn("route", bucket)
-    return lookup_join(fragments, crowded, ["route"], "left_anti").unionByName(apart)
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.sort(records.unpack(batch["records"], HELD_KEY)[1]["key"]).view(np.int64)
+            offsets = arrays.run_offsets(keys)
+            holders = np.diff(offsets)
+            yield pa.record_batch({"key": keys[offsets[:-1]], "holders": holders}).filter(holders > 2)
+
+    counts = anchors.mapInArrow(count_holders, "key long, holders long").groupBy("key").agg(F.sum("holders").alias("n"))
+    commonest = counts.where(F.col("n") > fragments_per_bucket / 4).orderBy(F.desc("n")).limit(_MAX_CROWDED_ANCHORS)
+    return commonest.toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def _anchor_runs(texts: Texts, min_length: int) -> tuple[np.ndarray, ...]:
@@ -127,105 +124,80 @@ def _anchor_keys(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray,
     return rows, keys, keys
 
 
-def _cut_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Fragments]:
     """The fragments that hold the suffixes with shared anchors, at most `min_length` suffixes in each."""
-
-    def fragments() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, texts in Texts.of(batch["text"]).blocks():
-                rows, starts, counts, anchors = _anchor_runs(texts, min_length)
-                shared = arrays.held_by_row(batch["keys"][block], rows, arrays.mix(anchors))
-                runs, parts = arrays.enumerate_runs(-(-counts // min_length) * shared)
-                rows, skipped = rows[runs], parts * min_length
-                starts, lengths = starts[runs] + skipped, np.minimum(counts[runs] - skipped, min_length) + min_length - 1
-                holders = batch[block].select(["id", "variant"]).take(rows)
-                yield _fragments(holders, starts - texts.offsets[rows], texts.data, starts, lengths, anchors[runs])
-
-    return _combine(fragments())
-
-
-def _single_suffixes(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    def fragments() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch, copies = _split_copies(batch)
-            yield copies
-            for block, texts in Texts.of(batch["text"]).blocks():
-                rows, places = arrays.enumerate_runs(np.diff(texts.offsets) - min_length + 1)
-                holders, starts = batch[block].drop_columns(["text"]).take(rows), texts.offsets[rows] + places
-                hashes, lengths = arrays.rolling_hashes(texts.data, min_length)[starts], np.full(len(rows), min_length)
-                yield _fragments(holders, holders["start"].to_numpy() + places, texts.data, starts, lengths, hashes)
-
-    return _combine(fragments())
-
-
-def _fragments(
-    holders: pa.RecordBatch,
-    places: np.ndarray,
-    data: np.ndarray,
-    starts: np.ndarray,
-    lengths: np.ndarray,
-    hashes: np.ndarray,
-) -> pa.RecordBatch:
-    """Ranges of `data` as fragments, which lie at `places` in the texts of their holders."""
-    content = suffix_arrays.unpadded(suffix_arrays.padded_rows(data, starts, lengths))
-    return pa.record_batch(
-        {
-            "id": holders["id"],
-            "variant": holders["variant"],
-            "start": places.astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "route": arrays.mix(hashes).astype(np.int32),
-            "text": arrays.binary_column(arrays.offsets_of(lengths), content),
-        }
-    )
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle equal fragments before the shuffle, so that a much-copied passage is sent once per few megabytes."""
     waiting = []
     for batch in batches:
-        waiting.append(batch)
-        if sum(part.nbytes for part in waiting) > 4 * _COMBINED_BYTES:
-            yield from _split_copies(pa.concat_batches(waiting))
-            waiting = []
+        for block, texts in Texts.of(batch["text"]).blocks():
+            rows, starts, counts, anchors = _anchor_runs(texts, min_length)
+            keys = arrays.mix(anchors)
+            runs, parts = arrays.enumerate_runs(-(-counts // min_length) * is_shared(batch["records"][block], rows, keys))
+            firsts = starts[runs] + parts * min_length
+            ends = np.minimum(firsts + min_length, (starts + counts)[runs]) + min_length - 1
+            wholes = np.zeros(len(texts), PLACE)
+            wholes["id"], wholes["variant"] = batch["id"][block], batch["variant"][block]
+            waiting.append(Fragments.cut(wholes, texts, rows[runs], firsts, ends, keys[runs]))
+            if sum(map(len, waiting)) > _FRAGMENTS_AT_ONCE:
+                yield Fragments.concat(waiting)
+                waiting = []
     if waiting:
-        yield from _split_copies(pa.concat_batches(waiting))
+        yield Fragments.concat(waiting)
+
 
+def _deal(
+    batches: Iterator[pa.RecordBatch], min_length: int, buckets: int, crowded: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Rows with either the `fragments` of a bucket, or `records` of matches that are settled already.
 
-def _distinct(fragments: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different texts of fragments, the lowest id that has each, and which of them each fragment has."""
-    encoded = fragments["text"].dictionary_encode(null_encoding="encode")
-    lowest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, encoded.indices.to_numpy(), fragments["id"].to_numpy())
-    return encoded.dictionary, lowest, encoded.indices.to_numpy()
+    A common phrase gives one anchor to suffixes that differ in all else. The fragments of such a crowded
+    anchor are taken apart, and each suffix is routed by all of its first `min_length` bytes instead.
+    """
+    for fragments in _shared_fragments(batches, min_length):
+        fragments, copies = fragments.split_copies()
+        in_crowd = np.isin(fragments.routes, crowded)
+        singles, single_copies = _single_suffixes(fragments.where(in_crowd), min_length).split_copies()
+        yield with_nulls(_addressed(np.concatenate([copies, single_copies]), buckets), {"fragments": pa.binary()})
+        found, packed = Fragments.concat([fragments.where(~in_crowd), singles]).pack(buckets)
+        yield pa.record_batch({"bucket": found, "records": pa.nulls(len(found), pa.binary()), "fragments": packed})
 
 
-def _split_copies(fragments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The fragments of the lowest id that has their text, and the later copies, which match as a whole."""
-    _, lowest, texts = _distinct(fragments)
-    later = fragments["id"].to_numpy() > lowest[texts]
-    copies = {name: fragments[name].filter(later) for name in ("id", "variant", "start", "length")}
-    blank = {"route": pa.nulls(later.sum(), pa.int32()), "text": pa.nulls(later.sum(), pa.binary())}
-    return fragments.filter(~later), pa.record_batch(copies | blank)
+def _single_suffixes(fragments: Fragments, min_length: int) -> Fragments:
+    texts = Texts.of(fragments.texts)
+    rows, skipped = arrays.enumerate_runs(np.diff(texts.offsets) - min_length + 1)
+    starts = texts.offsets[rows] + skipped
+    routes = arrays.mix(arrays.rolling_hashes(texts.data, min_length)[starts])
+    return Fragments.cut(fragments.places, texts, rows, starts, starts + min_length, routes)
 
 
-def _match_bucket(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    columns, firsts = ["id", "variant", "start", "length"], []
-    for batch in batches:
-        remaining, copies = _split_copies(pa.concat_batches([*firsts, batch.drop_null()]))
-        firsts = [remaining]
-        for settled in (batch.filter(batch["text"].is_null()), copies):
-            yield pa.record_batch({name: settled[name] for name in columns})
+def _addressed(places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A place takes far less memory than the sorted suffixes of a fragment, so places need fewer buckets."""
+    return records.addressed(places, -(-buckets // 4))
 
-    distinct, lowest, held = _distinct(firsts[0])
-    texts = Texts.of(distinct)
+
+def _match_bucket(batches: Iterator[pa.RecordBatch], min_length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    parts, unsettled = [], 0
+    for batch in batches:
+        yield batch.select(["bucket", "records"]).drop_null()
+        for packed in batch["fragments"].drop_null().to_pylist():
+            parts.append(Fragments.unpack(packed))
+            unsettled += len(parts[-1])
+            if unsettled > _FRAGMENTS_AT_ONCE:
+                firsts, copies = Fragments.concat(parts).split_copies()
+                parts, unsettled = [firsts], 0
+                yield _addressed(copies, buckets)
+    if not parts:
+        return
+
+    # The suffixes of equal fragments are sorted once, under the lowest id that has them.
+    fragments = Fragments.concat(parts)
+    texts, lowest, held = fragments.distinct()
+    later = fragments.places["id"] > lowest[held]
     rows, starts, ends = _earlier_matches(texts, lowest, min_length)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    fragments, places = arrays.enumerate_runs(np.diff(offsets)[held])
-    matches, holders = offsets[held[fragments]] + places, firsts[0].select(columns).take(fragments)
-    moved = holders["start"].to_numpy() + (starts - texts.offsets[rows])[matches]
-    lengths = (ends - starts)[matches]
-    yield pa.record_batch([*holders.columns[:2], moved.astype(np.int32), lengths.astype(np.int32)], columns)
+    holders, steps = arrays.enumerate_runs(np.diff(offsets)[held] * ~later)
+    matches = offsets[held[holders]] + steps
+    found = moved(fragments.places.take(holders), (starts - texts.offsets[rows])[matches], (ends - starts)[matches])
+    yield _addressed(np.concatenate([fragments.places.compress(later), found]), buckets)
 
 
 def _earlier_matches(fragments: Texts, ids: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
@@ -239,10 +211,12 @@ def _earlier_matches(fragments: Texts, ids: np.ndarray, min_length: int) -> tupl
     return arrays.merge_intervals(rows[found], starts[found], starts[found] + factors[found])
 
 
-def _cut(texts: Texts, matches: pa.ListArray) -> list:
-    rows = np.repeat(np.arange(len(texts)), matches.value_lengths().fill_null(0).to_numpy())
-    packed = np.sort(matches.flatten().to_numpy() + (texts.offsets[rows] << 32))
-    rows, starts, ends = arrays.merge_intervals(rows, packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF))
+def _cut(texts: Texts, variants: pa.Array, matches: pa.Array) -> list:
+    rows, places = records.unpack(matches, PLACE)
+    starts = texts.offsets[rows] + places["start"]
+    own = np.flatnonzero(places["variant"] == variants.to_numpy()[rows])
+    own = own[np.argsort(starts[own])]
+    rows, starts, ends = arrays.merge_intervals(rows[own], starts[own], starts[own] + places["length"][own])
     kept_bytes = _without(texts, starts, ends)
 
     whole_starts, whole_ends = starts.copy(), ends.copy()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nichemap.llm import arrays
 from nichemap.llm.frames import INTERVALS, unused_name, utf8, with_computed
 from nichemap.llm.scratch import store
-from nichemap.llm.shared_keys import shared_keys
+from nichemap.llm.shared_keys import is_shared, shared_keys
 from nichemap.llm.texts import Texts
 
 _BUCKET_BASE = 0xD6E8FEB86659FD93
@@ -60,10 +60,10 @@ def _window_hashes(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, n
     return rows, arrays.rolling_hashes(hashes, window)[starts], routes
 
 
-def _cut(texts: Texts, repeated: pa.ListArray, window: int) -> list:
+def _cut(texts: Texts, repeated: pa.Array, window: int) -> list:
     words = texts.words()
     rows, starts = words.windows(window)
-    hit = arrays.held_by_row(repeated, rows, arrays.rolling_hashes(words.hashes(), window)[starts])
+    hit = is_shared(repeated, rows, arrays.rolling_hashes(words.hashes(), window)[starts])
     rows, starts, ends = arrays.merge_intervals(rows[hit], starts[hit], starts[hit] + window)
 
     intervals, places = arrays.enumerate_runs(ends - starts)

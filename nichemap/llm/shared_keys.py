@@ -16,20 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.llm.arrays import binary_column, list_column, mix, run_offsets, stable_order
-from nichemap.llm.frames import bucket_count
+from nichemap.llm import records
+from nichemap.llm.arrays import binary_column, mix, run_offsets, stable_order
+from nichemap.llm.frames import bucket_count, with_nulls
 from nichemap.llm.texts import Texts
 
 # From texts to the row of each key, in ascending order, the key, and a second hash that picks its bucket.
 KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+HELD_KEY = np.dtype([("id", "<i8"), ("key", "<u8")])
+
 # A block, and a bucket, holds the keys of this much text.
 _TEXT_BYTES = 2**22
 _FOLD_KEYS = 2**20
 
+# A row has either the `keys` of a bucket with their ids, or `records` that the block has settled itself.
+_DEALT = "bucket long, records binary, keys binary, first_id long, id_gaps binary"
+_UNSETTLED = {"keys": pa.binary(), "first_id": pa.int64(), "id_gaps": pa.binary()}
+
 
 def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False) -> DataFrame:
-    """Rows of `id` and `keys`: the keys of a document that one with a lower id has too.
+    """Rows of `id` and `records` of `HELD_KEY`: the keys of a document that one with a lower id has too.
 
     `docs` has a long `id` that is not null, and a binary `text`. With `include_first`, the lowest of
     several holders is told about the key as well. A key may be listed more than once.
@@ -37,38 +44,45 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False) -
     buckets = bucket_count(docs, F.octet_length("text"), _TEXT_BYTES)
 
     def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_bucket(batches, include_first)
+        return _count_bucket(batches, buckets, include_first)
 
-    dealt = docs.mapInArrow(
-        partial(_deal, keys_of=keys_of, buckets=buckets, include_first=include_first),
-        "bucket long, id long, keys binary, id_gaps binary",
-    )
-    found = dealt.groupBy("bucket").applyInArrow(count_bucket, "id long, keys array<long>")
-    return found.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    dealt = docs.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets, include_first=include_first), _DEALT)
+    return records.deliver(dealt.groupBy("bucket").applyInArrow(count_bucket, records.PACKED), HELD_KEY)
+
+
+def is_shared(shared: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key is among the records that `shared_keys` gave for its row."""
+    listed_rows, listed = records.unpack(shared, HELD_KEY)
+    tags = mix(np.arange(len(shared)))
+    known = np.sort(listed["key"] + tags[listed_rows])
+    asked = np.flatnonzero(shared.is_valid().to_numpy(zero_copy_only=False)[rows])
+    wanted = keys[asked] + tags[rows[asked]]
+    found = np.zeros(len(keys), bool)
+    found[asked] = known.take(np.searchsorted(known, wanted), mode="clip") == wanted
+    return found
 
 
 def _fold(keys: np.ndarray, ids: np.ndarray, include_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks over the entries: one entry of each key's lowest id, and the entries to report."""
+    """A mask that keeps one entry of each key's lowest id, and the records of the entries to report."""
     order = stable_order(keys)
-    offsets = run_offsets(keys[order])
-    counts = np.diff(offsets)
-    first, reported = np.ones(len(keys), bool), np.zeros(len(keys), bool)
-
+    counts = np.diff(run_offsets(keys[order]))
     repeated, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
     starts, runs = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
     later = ids[repeated] != np.minimum.reduceat(ids[repeated], starts)[runs]
     lowest = repeated[~later][run_offsets(runs[~later])[:-1]]
-    first[repeated], reported[repeated] = False, later
+
+    first, reported = np.ones(len(keys), bool), repeated[later]
+    first[repeated] = False
     first[lowest] = True
     if include_first:
-        reported[lowest] = np.logical_or.reduceat(later, starts)
-    return first, reported
+        reported = np.concatenate([reported, lowest[np.logical_or.reduceat(later, starts)]])
+    reported.sort()
+    return first, records.from_columns(HELD_KEY, ids[reported], keys[reported])
 
 
 def _deal(
     batches: Iterator[pa.RecordBatch], keys_of: KeysOf, buckets: int, include_first: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each block's keys by bucket. A row without `id_gaps` lists keys of `id` that are settled already."""
     for batch in batches:
         for rows, _ in Texts.of(batch["text"]).blocks(_TEXT_BYTES):
             block = batch[rows].sort_by("id")
@@ -77,51 +91,43 @@ def _deal(
                 owners, *hashes = keys_of(texts)
                 parts.append((block["id"].to_numpy()[part_rows][owners], *hashes))
             ids, keys, routes = map(np.concatenate, zip(*parts))
-            first, reported = _fold(keys, ids, include_first)
-            yield _settled_rows(ids[reported], keys[reported], buckets)
-            yield _bucket_rows(ids[first], keys[first], routes[first] % buckets)
-
+            first, settled = _fold(keys, ids, include_first)
+            yield with_nulls(records.addressed(settled, buckets), _UNSETTLED)
+            yield _bucket_rows(ids[first], keys[first], routes[first], buckets)
 
-def _settled_rows(ids: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    offsets = run_offsets(ids)
-    ids = ids[offsets[:-1]]
-    columns = [(mix(ids) % buckets).view(np.int64), ids, binary_column(offsets, keys), pa.nulls(len(ids), pa.binary())]
-    return pa.record_batch(columns, ["bucket", "id", "keys", "id_gaps"])
 
-
-def _bucket_rows(ids: np.ndarray, keys: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _bucket_rows(ids: np.ndarray, keys: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket. Its ascending ids are stored as gaps, in the narrowest type that holds them."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    ids, buckets = ids[order], buckets[order].view(np.int64)
-    offsets = run_offsets(buckets)
-    gaps = np.diff(ids, prepend=0).view(np.uint64)
+    order, found, offsets = records.by_bucket(routes, buckets)
+    gaps = np.diff(ids[order], prepend=0).view(np.uint64)
     gaps[offsets[:-1]] = 0
-    gaps = gaps.astype(np.min_scalar_type(gaps.max(initial=0)))
-    packed = binary_column(offsets, keys[order]), binary_column(offsets, gaps)
-    return pa.record_batch([buckets[offsets[:-1]], ids[offsets[:-1]], *packed], ["bucket", "id", "keys", "id_gaps"])
+    return pa.record_batch(
+        {
+            "bucket": found,
+            "records": pa.nulls(len(found), pa.binary()),
+            "keys": binary_column(offsets, keys[order]),
+            "first_id": ids[order[offsets[:-1]]],
+            "id_gaps": binary_column(offsets, gaps.astype(np.min_scalar_type(gaps.max(initial=0)))),
+        }
+    )
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch], include_first: bool) -> Iterator[pa.RecordBatch]:
+def _count_bucket(batches: Iterator[pa.RecordBatch], buckets: int, include_first: bool) -> Iterator[pa.RecordBatch]:
     entries = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
 
     def fold() -> pa.RecordBatch:
         keys, ids = map(np.concatenate, zip(*entries))
-        first, reported = _fold(keys, ids, include_first)
+        first, settled = _fold(keys, ids, include_first)
         entries[:] = [(keys[first], ids[first])]
-        order = np.flatnonzero(reported)[np.argsort(ids[reported])]
-        offsets = run_offsets(ids[order])
-        lists = list_column(offsets, keys[order].view(np.int64))
-        return pa.record_batch({"id": ids[order[offsets[:-1]]], "keys": lists})
+        return records.addressed(settled, buckets)
 
     unfolded = 0
     for batch in batches:
-        settled = batch.filter(batch["id_gaps"].is_null())
-        packed = Texts.of(settled["keys"])
-        yield pa.record_batch({"id": settled["id"], "keys": list_column(packed.offsets // 8, packed.data.view("<i8"))})
-        for row in batch.drop_null().to_pylist():
+        yield batch.select(["bucket", "records"]).drop_null()
+        for row in batch.select(list(_UNSETTLED)).drop_null().to_pylist():
             keys = np.frombuffer(row["keys"], np.uint64)
             gaps = np.frombuffer(row["id_gaps"], f"u{len(row['id_gaps']) // len(keys)}")
-            entries.append((keys, row["id"] + np.cumsum(gaps, dtype=np.int64)))
+            entries.append((keys, row["first_id"] + np.cumsum(gaps, dtype=np.int64)))
             unfolded += len(keys)
             if unfolded > _FOLD_KEYS:
                 yield fold()

@@ -3,15 +3,17 @@
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from nichemap.llm.arrays import stable_order
+
 # UTF-8 never uses this byte, so it ends a fragment: no match runs on into the next one.
 _END = 0xFF
 
 
 def padded_rows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ranges of bytes as the rows of a matrix. Each is followed by at least one end mark."""
-    width = int(lengths.max(initial=0)) + 1
+    width = int(lengths.max(initial=7)) + 1
     rows = sliding_window_view(np.concatenate([data, np.zeros(width, np.uint8)]), width)[starts]
-    rows |= np.triu(np.full((width, width), _END, np.uint8))[lengths]
+    rows |= np.triu(np.full((width, width), _END, np.uint8)).take(lengths, axis=0)
     return rows
 
 
@@ -23,8 +25,10 @@ def unpadded(rows: np.ndarray) -> np.ndarray:
 def suffix_array(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte order of the given suffixes, and how many bytes each shares with the one before it in that order."""
     suffixes = padded_rows(data, starts, lengths)
-    order = np.argsort(suffixes.view(f"S{suffixes.shape[1]}")[:, 0], kind="stable")
-    suffixes = suffixes[order]
+    # Sorted by their first eight bytes as a number, the suffixes leave little to the slow comparison of strings.
+    rough = stable_order(suffixes[:, :8].view(">u8")[:, 0].astype(np.uint64))
+    order = rough[np.argsort(suffixes.take(rough, axis=0).view(f"S{suffixes.shape[1]}")[:, 0], kind="stable")]
+    suffixes = suffixes.take(order, axis=0)
     differs = suffixes[1:] != suffixes[:-1]
     differs[:, -1] = True
     common = np.zeros(len(order), np.int64)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nichemap.llm import arrays, shared_keys, suffix_arrays
+from nichemap.llm import arrays, repeated_bytes, shared_keys, suffix_arrays
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
 from nichemap.llm.texts import Texts
@@ -62,7 +62,8 @@ def test_windows_match_brute_force(spark, monkeypatch, window, spacing):
 
 
 @pytest.mark.parametrize("min_length", [50, 7])
-def test_bytes_match_brute_force(spark, min_length):
+def test_bytes_match_brute_force(spark, monkeypatch, min_length):
+    monkeypatch.setattr(repeated_bytes, "_FRAGMENTS_AT_ONCE", 200)
     texts = texts_with_repeats(min_length, 200)
     ids = [number * 1000 - 5000 for number in range(len(texts))]
     assert_bytes_match(by_id(remove_repeated_bytes(documents(spark, texts, ids), min_length)), ids, texts, min_length)
@@ -72,7 +73,7 @@ def test_a_phrase_that_crowds_one_bucket_loses_no_match(spark):
     chance = random.Random(1)
     phrase = "a phrase of a little under fifty bytes, often"
     texts = [" ".join([*words(chance, 2), phrase, *words(chance, 2)]) for _ in range(600)]
-    rows = by_id(remove_repeated_bytes(documents(spark, texts), suffixes_per_bucket=100))
+    rows = by_id(remove_repeated_bytes(documents(spark, texts), fragments_per_bucket=100))
     assert_bytes_match(rows, list(range(600)), texts, 50)
     assert sum(row["n_removed"] > 0 for row in rows.values()) > 100
 
