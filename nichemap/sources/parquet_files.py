@@ -3,19 +3,24 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from nichemap.sources import storage
 from nichemap.sources.schemas import require_columns
 
 log = logging.getLogger(__name__)
 
-_FILE_PATH = "_metadata.file_path"
+_STORAGE_ERRORS = (Py4JJavaError, PySparkException)
 
 
 class Skipped(NamedTuple):
@@ -34,50 +39,49 @@ class Scan:
 
 
 def scan_parquet(
-    spark: SparkSession,
-    prefixes: Sequence[str],
-    schema: StructType | None = None,
-    *,
-    required: Sequence[str] = (),
-    verify_pages: bool = False,
+    spark: SparkSession, prefixes: Sequence[str], schema: StructType | None = None, *, required: Sequence[str] = ()
 ) -> Scan:
     """Stack all `.parquet` files at any depth under the prefixes, by column name.
 
-    A column that a file lacks is null, but a `required` one that all files lack is an error. Without a
-    `schema`, the columns of all files are merged. Missing or empty prefixes and unreadable files are
-    skipped, logged and listed in the result.
+    A column that a file lacks is null, but a `required` one that all files lack is an error. A column that a
+    file stores in another type than the `schema` is cast, and is null where that is impossible. Without a
+    schema, the columns of all files are merged, and their types must agree.
 
-    Bad files are found in a pass of their own and the others are then read strictly, so a storage
-    hiccup in the main read is retried instead of silently cutting a file short. That pass opens only
-    footers. With `verify_pages` it decodes the files too, and one that is damaged inside is skipped
-    whole instead of failing the job later.
+    A prefix that is missing, empty or cannot be listed, and a file that is damaged anywhere, is skipped whole,
+    logged and listed in the result. Bad files are found in a pass of their own and the others are then read
+    strictly, so a storage hiccup in the main read is retried instead of silently cutting a file short.
     """
-    listed, skipped = {}, []
-    for prefix in dict.fromkeys(prefixes):
-        if not storage.exists(spark, prefix):
-            skipped.append(Skipped(prefix, "missing"))
-        elif files := _reader(spark, StructType()).parquet(prefix).inputFiles():
-            listed[prefix] = files
-        else:
+    prefixes, skipped = _reachable(prefixes, lambda prefix: storage.exists(spark, prefix))
+    try:
+        lenient = _read_leniently(spark, prefixes, schema)
+    except _STORAGE_ERRORS:
+        prefixes, failing = _reachable(prefixes, lambda prefix: _reader(spark, StructType()).parquet(prefix))
+        lenient, skipped = _read_leniently(spark, prefixes, schema), skipped + failing
+    files = sorted({_plain(path) for path in lenient.inputFiles()})
+    for prefix in prefixes:
+        address = _plain(storage.full_address(spark, prefix)).rstrip("/")
+        if not any(f"{path}/".startswith(f"{address}/") for path in files):
             skipped.append(Skipped(prefix, "no Parquet files"))
 
-    readable = _readable_files(spark, list(listed), schema, verify_pages) if listed else set()
-    unreadable = sorted({path for files in listed.values() for path in files if _plain(path) not in readable})
-    skipped += [Skipped(path, "no readable rows") for path in unreadable]
+    failed, filled = _try_decoding(lenient, files, required)
+    parts = []
+    if len(failed) < len(files):
+        # Spark applies a filter on the path to its file listing, so these are not opened here.
+        strict = _reader(spark, lenient.schema).parquet(*prefixes)
+        parts.append(strict.where(~_file_path().isin(*failed)) if failed else strict)
+    of_other_types, damaged = _sort_by_types(spark, [path for path in failed if failed[path]], lenient.schema)
+    skipped += [Skipped(path, "no readable rows") for path in failed if not failed[path]]
+    skipped += [Skipped(path, "damaged") for path in damaged]
     for path, reason in skipped:
         log.warning("Skipped %s: %s", path, reason)
-    if not readable:
-        return Scan(empty_table(spark, schema or StructType()), tuple(skipped))
 
-    if required or schema is None:
-        merged = _read_leniently(spark, list(listed), None).schema
-        require_columns(", ".join(listed), merged.names, required)
-        schema = schema or merged
-    rows = _reader(spark, schema).parquet(*listed)
-    if unreadable:
-        # Spark applies a filter on the path to its file listing, so these are never opened again.
-        rows = rows.where(~F.col(_FILE_PATH).isin(*unreadable, *map(_plain, unreadable)))
-    return Scan(rows, tuple(skipped))
+    found = [*filled, *(name for rows in of_other_types for name in rows.columns)]
+    if parts and set(required) - set(found):
+        found += _reader(spark, None).parquet(*(unquote(path) for path in files if path not in failed)).columns
+    parts += [_cast(rows, lenient.schema) for rows in of_other_types]
+    if parts:
+        require_columns(", ".join(prefixes), found, required)
+    return Scan(reduce(DataFrame.union, parts) if parts else empty_table(spark, lenient.schema), tuple(skipped))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -88,7 +92,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet folder that may not have been written to yet."""
     if storage.list_names(spark, folder):
-        return spark.read.schema(schema).parquet(folder)
+        return _reader(spark, schema).parquet(folder)
     return empty_table(spark, schema)
 
 
@@ -98,22 +102,30 @@ def append_once(
     load_id: str,
     partition_by: Sequence[str] = (),
     place: Callable[[str], str] = str,
-) -> None:
+) -> bool:
     """Add rows to a Parquet folder exactly once, however often the load is stopped or repeated.
 
-    The rows are written to a hidden staging folder, a marker fixes that attempt as the load, and its
-    files are moved into place. A repeat finds the marker and moves only the files that are left.
-    `place` turns a staged file's relative path into its final one.
+    The rows are written to a hidden staging folder, and a marker fixes that attempt as the load. Each partition
+    then moves into place as one subfolder, however many files it has. A repeat finds the marker and moves only
+    the partitions that are left. `place` turns a partition's relative path into its final one.
+
+    Returns whether the rows were computed this time.
     """
     spark = rows.sparkSession
     marker = f"{folder}/_loads/{load_id}"
-    if not storage.exists(spark, marker):
+    is_new = not storage.exists(spark, marker)
+    if is_new:
         attempt = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{folder}/_staging/{attempt}")
+        gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+        gathered.write.partitionBy(*partition_by).parquet(f"{folder}/_staging/{attempt}")
         storage.create_file(spark, marker, attempt.encode())
     staged = f"{folder}/_staging/{storage.read_bytes(spark, marker).decode()}"
-    for path in storage.walk_files(spark, staged):
-        storage.move(spark, f"{staged}/{path}", f"{folder}/{place(path)}")
+    partitions = [""] if storage.exists(spark, staged) else []
+    for _ in partition_by:
+        partitions = [f"{path}{name}/" for path in partitions for name in storage.list_names(spark, f"{staged}/{path}")]
+    for path in partitions:
+        storage.move(spark, f"{staged}/{path}", f"{folder}/{place(path)}load-{load_id}")
+    return is_new
 
 
 def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
@@ -121,8 +133,30 @@ def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
     return reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
 
 
-def _read_leniently(spark: SparkSession, prefixes: Sequence[str], schema: StructType | None) -> DataFrame:
-    return _reader(spark, schema).option("ignoreCorruptFiles", True).parquet(*prefixes)
+def _read_leniently(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+    if not paths:
+        return empty_table(spark, schema or StructType())
+    try:
+        return _reader(spark, schema).option("ignoreCorruptFiles", True).parquet(*paths)
+    except PySparkException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return _read_leniently(spark, paths, StructType())
+
+
+def _reachable(prefixes: Sequence[str], reach: Callable[[str], object]) -> tuple[list[str], list[Skipped]]:
+    """The prefixes for which `reach` neither raises nor returns False, and the others."""
+    reached, skipped = [], []
+    for prefix in dict.fromkeys(prefixes):
+        try:
+            if reach(prefix) is False:
+                skipped.append(Skipped(prefix, "missing"))
+            else:
+                reached.append(prefix)
+        except _STORAGE_ERRORS as error:
+            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+            skipped.append(Skipped(prefix, f"cannot be listed: {str(cause).splitlines()[0]}"))
+    return reached, skipped
 
 
 def _plain(path: str) -> str:
@@ -130,18 +164,71 @@ def _plain(path: str) -> str:
     return path.replace(":///", ":/", 1)
 
 
-def _rows_per_file(rows: DataFrame) -> dict[str, int]:
-    """How many rows of each file can be decoded: one entry per file, as in Spark's own listing."""
-    checksum = F.bit_xor(F.xxhash64(F.lit(0), *rows.columns))  # A count alone would decode no column.
-    counts = rows.groupBy(_FILE_PATH).agg(F.count("*"), checksum)
-    return {_plain(path): count for path, count, _ in counts.collect()}
+def _file_path() -> Column:
+    return F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+
 
+def _try_decoding(
+    lenient: DataFrame, files: Sequence[str], columns: Sequence[str] = ()
+) -> tuple[dict[str, int], list[str]]:
+    """The files that yield no rows or fewer than promised, with the number promised; and the `columns` with values.
 
-def _readable_files(
-    spark: SparkSession, prefixes: Sequence[str], schema: StructType | None, verify_pages: bool
-) -> set[str]:
-    promised = _rows_per_file(_read_leniently(spark, prefixes, StructType()))
-    if not (verify_pages and promised):
-        return set(promised)
-    decoded = _rows_per_file(_read_leniently(spark, prefixes, schema))
-    return {path for path, count in promised.items() if decoded.get(path) == count}
+    A count alone is answered from a file's footer, while a checksum decodes every page. Only failures are collected.
+    """
+    if not files:
+        return {}, []
+    by_file = lenient.groupBy(_file_path().alias("path"))
+    filled = F.array(*(F.when(F.count(name) > 0, name) for name in columns)).cast("array<string>")
+    checksum = F.bit_xor(F.xxhash64(F.lit(0), *lenient.columns))
+    decoded = by_file.agg(F.when(checksum.isNotNull(), F.count("*")).alias("decoded"), filled.alias("filled"))
+    facts = lenient.sparkSession.createDataFrame(pa.table({"path": files}))
+    for more in (by_file.agg(F.count("*").alias("promised")), decoded):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+
+    facts = facts.groupBy("path").agg(*(F.max(name).alias(name) for name in ("promised", "decoded", "filled")))
+    whole = F.coalesce(F.col("decoded") == F.col("promised"), F.lit(False))
+    failed, names = facts.agg(
+        F.collect_list(F.when(~whole, F.struct("path", F.zeroifnull("promised")))),
+        F.array_compact(F.flatten(F.collect_set(F.when(whole, F.col("filled"))))),
+    ).first()
+    return dict(sorted(failed)), names
+
+
+def _sort_by_types(spark: SparkSession, files: Sequence[str], schema: StructType) -> tuple[list[DataFrame], list[str]]:
+    """Of files that the schema cannot decode: the rows of those with other types, and the damaged ones.
+
+    One file's own types are tried on all that are left, so each further set of types costs one pass.
+    """
+    declared = {field.name.lower(): field.dataType for field in schema}
+    groups, damaged, tried, left = [], [], [declared], list(files)
+    while left:
+        in_file = spark.read.parquet(unquote(left[0])).schema
+        own = StructType([field for field in in_file if field.name.lower() in declared])
+        types = declared | {field.name.lower(): field.dataType for field in own}
+        if types in tried:
+            damaged.append(left.pop(0))
+            continue
+        tried.append(types)
+        as_stored = StructType([StructField(field.name, types[field.name.lower()]) for field in schema])
+        failed, filled = _try_decoding(_read_leniently(spark, list(map(unquote, left)), as_stored), left, schema.names)
+        if fitting := [unquote(path) for path in left if path not in failed]:
+            present = {name.lower() for name in (*own.names, *filled)}
+            rows = _reader(spark, as_stored).parquet(*fitting)
+            groups.append(rows.select(*(name for name in schema.names if name.lower() in present)))
+        left = list(failed)
+    return groups, damaged
+
+
+def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Whole numbers become text with every digit, also where missing values made a writer store them as floats."""
+
+    def declared(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None).cast(field.dataType)
+        value = rows[field.name]
+        if isinstance(rows.schema[field.name].dataType, FractionalType) and field.dataType == StringType():
+            whole = value.try_cast("decimal(38, 0)")
+            return F.when(whole == value, whole.cast("string")).otherwise(F.nanvl(value, F.lit(None)).cast("string"))
+        return value.try_cast(field.dataType)
+
+    return rows.select(*(declared(field).alias(field.name) for field in schema))

@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, percent-encoded URI, as Spark resolves it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -45,7 +57,7 @@ def walk_files(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file. It never replaces another one."""
+    """Rename a file or folder. It never replaces another one."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if file_system.exists(destination):
@@ -55,6 +67,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, also between storages. It never replaces another one."""
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = 2**26) -> bytes:
     """The content of a small file. Its size is checked before it is read."""
     file_system, location = _locate(spark, path)

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from nichemap.functions.weeks import IsoWeek
 from nichemap.sources import storage
-from nichemap.sources.parquet_files import Scan, append_once, empty_table, scan_parquet
-from nichemap.sources.schemas import FOLDER, INT, VOTING_COLUMNS
+from nichemap.sources.parquet_files import Scan, append_once, empty_table, read_if_present, scan_parquet
+from nichemap.sources.schemas import FOLDER, VOTING_COLUMNS
 
 MAIN_FEED = "main"
 
@@ -35,7 +35,6 @@ class WeekFolders:
     spark: SparkSession
     root: str
     schema: StructType
-    verify_pages: bool = False
 
     def feeds(self) -> list[str]:
         """The feeds that have a folder."""
@@ -57,22 +56,20 @@ class WeekFolders:
         parts, skipped = [], ()
         for name in self.feeds() if feed is None else [feed]:
             folder = f"{self.root}/{name}/year={year}/week={week}"
-            scan = scan_parquet(self.spark, [folder], schema, required=required, verify_pages=self.verify_pages)
+            scan = scan_parquet(self.spark, [folder], schema, required=required)
             parts.append(scan.rows.withColumns(dict(zip(FOLDER, map(F.lit, (name, year, week))))))
             skipped += scan.skipped
         return Scan(self._stack(parts), skipped)
 
     def read_all(self) -> DataFrame:
-        """The rows of every feed and week. Filters on feed, year or week prune folders."""
-        reader = self.spark.read.schema(self._file_schema().add("year", INT).add("week", INT))
-        return self._stack(
-            [
-                reader.parquet(f"{self.root}/{feed}")
-                .withColumn("feed", F.lit(feed))
-                .withColumnsRenamed({"year": "iso_year", "week": "iso_week"})
-                for feed in self.feeds()
-            ]
-        )
+        """The rows of every feed and week. Filters on feed, year or week leave other files unopened."""
+        schema = self._file_schema()
+        week = {
+            name: F.regexp_extract("_metadata.file_path", r".*/year=(\d+)/week=(\d+)/", group).try_cast("int")
+            for group, name in enumerate(("iso_year", "iso_week"), 1)
+        }
+        feeds = {feed: read_if_present(self.spark, f"{self.root}/{feed}", schema) for feed in self.feeds()}
+        return self._stack([rows.withColumns(week | {"feed": F.lit(feed)}) for feed, rows in feeds.items()])
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """File each row under its own feed and week. Repeating a `load_id` adds nothing."""

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from nichemap.sources import storage
 from nichemap.sources.csv_files import read_csv, write_csv, write_sheet
-from nichemap.sources.parquet_files import append_once, scan_parquet
+from nichemap.sources.parquet_files import append_once, read_if_present, scan_parquet
 from nichemap.sources.schemas import BIGINT, REVIEWED_LABELS, TEXT, WEEKLY_POSTS, MissingColumnsError, schema_of
 from nichemap.sources.tables import TableFolder, read_table
 from nichemap.sources.weekly import WeekFolders, WeekTable
@@ -67,30 +67,44 @@ def test_a_file_that_is_damaged_inside_is_never_read_in_part(spark, tmp_path):
     content = damaged.read_bytes()
     damaged.write_bytes(content[:start] + bytes(40) + content[start + 40 :])
 
-    with pytest.raises(Py4JJavaError, match="damaged.parquet"):
-        scan_parquet(spark, [str(tmp_path)], PAIR).rows.collect()
-    scan = scan_parquet(spark, [str(tmp_path)], PAIR, verify_pages=True)
+    scan = scan_parquet(spark, [str(tmp_path)], PAIR)
     assert scan.rows.collect() == [(1, "a")]
     assert [path.rpartition("/")[2] for path, _ in scan.skipped] == ["damaged.parquet"]
 
 
-def test_a_load_that_stops_between_two_files_is_finished_by_its_repeat(spark, tmp_path, monkeypatch):
-    rows, move, moved = spark.range(30, numPartitions=3), storage.move, []
+def test_files_of_other_types_are_cast_and_an_unlistable_prefix_is_passed_over(spark, tmp_path):
+    write_file(tmp_path / "text.parquet", number=[1, 2], text=[" 007.0", ""])
+    write_file(tmp_path / "long 100% 한글.parquet", number=[3, 4], text=[9007199254740993, None])
+    write_file(tmp_path / "narrow.parquet", text=[5])
+    write_file(tmp_path / "float.parquet", number=["6", "7"], text=[12345678901.0, float("nan")])
+    scan = scan_parquet(spark, ["unknown://host/posts", str(tmp_path)], PAIR, required=["text"])
+    expected = [(1, " 007.0"), (2, ""), (3, "9007199254740993"), (4, None), (None, "5"), (6, "12345678901"), (7, None)]
+    assert_same_rows(scan.rows.collect(), expected)
+    ((path, reason),) = scan.skipped
+    assert path == "unknown://host/posts" and "cannot be listed" in reason and "unknown" in reason
+
+
+def test_a_load_that_stops_between_two_folders_is_finished_by_its_repeat(spark, tmp_path, monkeypatch):
+    rows, move, moved = spark.range(30, numPartitions=3).selectExpr("id", "id % 2 AS odd"), storage.move, []
 
-    def stop_at_the_second_file(session, source, target):
-        if target.endswith(".parquet") and moved:
+    def stop_at_the_second_folder(session, source, target):
+        if "odd=" in target and moved:
             raise KeyboardInterrupt
         move(session, source, target)
-        moved.extend([target] if target.endswith(".parquet") else [])
+        moved.extend([target] if "odd=" in target else [])
+
+    def stored():
+        return sorted(row.id for row in read_if_present(spark, str(tmp_path), schema_of(id=BIGINT)).collect())
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(storage, "move", stop_at_the_second_file)
-        append_once(rows, str(tmp_path), "first")
+        patch.setattr(storage, "move", stop_at_the_second_folder)
+        append_once(rows, str(tmp_path), "first", ["odd"])
+    for _ in range(2):
+        append_once(rows, str(tmp_path), "first", ["odd"])
+        assert stored() == list(range(30))
     for _ in range(2):
-        append_once(rows, str(tmp_path), "first")
-        assert sorted(spark.read.parquet(str(tmp_path)).collect()) == rows.collect()
-    append_once(rows, str(tmp_path), "second")
-    assert spark.read.parquet(str(tmp_path)).count() == 60
+        append_once(rows, str(tmp_path), "second")
+        assert len(stored()) == 60
 
 
 def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
