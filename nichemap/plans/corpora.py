@@ -11,7 +11,7 @@ from nichemap.functions.prompts import FEW_SHOT_TEMPLATE
 from nichemap.operators import corpora, sampling
 from nichemap.operators.labelling import latest_replies
 from nichemap.plans.inputs import chat_calls, corpus_sheets
-from nichemap.sources.csv_files import read_csv, write_sheet
+from nichemap.sources.csv_files import read_csv
 from nichemap.sources.outputs import JobOutput
 from nichemap.sources.schemas import BIO, NAME, REVIEWED_LABELS
 from nichemap.sources.tables import read_table
@@ -104,8 +104,8 @@ def build_multicolumn_corpus(spark: SparkSession, data_dir: str, output_dir: str
 
 def export_reviewed_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hand-checked sheet as CSV, and return it as a reader of those files will see it."""
-    path = f"{JobOutput(spark, 'reviewed-labels', output_dir).folder}/reviewed_labels.csv"
-    write_sheet(read_table(spark, data_dir, "reviewed_labels"), path)
+    output = JobOutput(spark, "reviewed-labels", output_dir)
+    path = output.csv_sheet("reviewed_labels", read_table(spark, data_dir, "reviewed_labels"))
     return read_csv(spark, path, REVIEWED_LABELS)
 
 

@@ -2,13 +2,15 @@
 
 import json
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nichemap.sources import storage
 from nichemap.sources.csv_files import write_csv, write_sheet
-from nichemap.sources.parquet_files import append_once, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -16,7 +18,8 @@ log = logging.getLogger(__name__)
 class JobOutput:
     """A job's output folder: the given one, or a new one in the shared scratch folder.
 
-    Nothing in it is ever overwritten, so writing the same name twice is an error.
+    A result is written under a hidden name and then moved into place, so it is never seen in part. A job may
+    be run again into its folder at any time: what it replaces is kept under `_earlier`, and nothing is removed.
     """
 
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
@@ -27,27 +30,43 @@ class JobOutput:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write NAME.parquet, for the next job, and return the written rows."""
-        return storage.write_and_read(rows, f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(rows.schema).parquet(self._publish(f"{name}.parquet", rows.write.parquet))
 
     def table_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Like `table`, but a resumed job reads the rows that an earlier run finished writing."""
         path = f"{self.folder}/{name}.parquet"
-        append_once(rows, path, "all")
-        return read_if_present(self.spark, path, rows.schema)
+        if storage.exists(self.spark, path):
+            return self.spark.read.schema(rows.schema).parquet(path)
+        return self.table(name, rows)
+
+    def csv_sheet(self, name: str, rows: DataFrame) -> str:
+        """Write NAME.csv with row ids, for people and other tools, and return its path."""
+        return self._publish(f"{name}.csv", partial(write_sheet, rows))
 
     def sheet(self, name: str, rows: DataFrame) -> DataFrame:
-        """Like `table`, and also write NAME.csv with row ids, for people and other tools."""
+        """Write both `table` and `csv_sheet`, and return the written rows."""
         written = self.table(name, rows)
-        write_sheet(written, f"{self.folder}/{name}.csv")
+        self.csv_sheet(name, written)
         return written
 
     def report_table(self, name: str, rows: DataFrame) -> None:
         """Write a report of any length as NAME.csv."""
-        write_csv(rows, f"{self.folder}/{name}.csv")
+        self._publish(f"{name}.csv", partial(write_csv, rows))
 
     def report(self, **figures: object) -> None:
         """Log a few figures and write them to reports/TIME.json, so a resumed job adds its own."""
         text = json.dumps(figures, ensure_ascii=False)
         log.info("%s: %s", self.job, text)
-        path = f"{self.folder}/reports/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}Z.json"
-        storage.create_file(self.spark, path, text.encode())
+        storage.create_file(self.spark, f"{self.folder}/reports/{_now()}.json", text.encode())
+
+    def _publish(self, name: str, write: Callable[[str], None]) -> str:
+        draft, path = f"{self.folder}/_drafts/{uuid4().hex}", f"{self.folder}/{name}"
+        write(draft)
+        if storage.exists(self.spark, path):
+            storage.move(self.spark, path, f"{self.folder}/_earlier/{_now()}-{name}")
+        storage.move(self.spark, draft, path)
+        return path
+
+
+def _now() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}Z"

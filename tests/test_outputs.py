@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructField, StructType
 
 from nichemap.plans import corpora, evaluation, labelling
@@ -22,8 +21,11 @@ def test_the_review_sheet_is_written_with_unique_row_ids_and_label_counts(spark,
 
     counts = read_csv(spark, str(tmp_path / "labels.csv"), schema_of(clean_label=TEXT, row_count=BIGINT))
     assert dict(counts.collect()) == Counter(row.clean_label for row in rows)
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        labelling.export_review_sheet(spark, odd_dir, str(tmp_path))
+
+    again = labelling.export_review_sheet(spark, odd_dir, str(tmp_path))
+    assert again.count() == read_csv(spark, str(tmp_path / "review_sheet.csv"), schema).count() == len(rows)
+    earlier = sorted(path.name.partition("-")[2] for path in (tmp_path / "_earlier").iterdir())
+    assert earlier == ["labels.csv", "review_sheet.csv", "review_sheet.parquet"]
 
 
 def test_labels_are_numbered_before_unfit_rows_are_dropped(spark, tmp_path):
