@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nichemap import plans
 from nichemap.models.classifier import Classifier
 from nichemap.models.saving import load_model
+from nichemap.models.subwords import SubwordTokenizer
 from nichemap.operators.services import Pace
 from nichemap.plans.accounts import categorize_feed
 from nichemap.plans.inputs import AccountSources, chat_calls, supplied_model
@@ -34,6 +35,9 @@ _SUPPLIED_OBJECT = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 _OPTIONS = {
     "client": _SUPPLIED_OBJECT,
     "corrector": _SUPPLIED_OBJECT,
+    "tokenizer": {"metavar": "FILE", "help": "a tokenizer.json or a SentencePiece model"},
+    "tokenizers": {"metavar": "FILE", "nargs": "+"},
+    "model_dirs": {"metavar": "FOLDER", "nargs": "+", "help": "saved or exported models"},
     str: {},
     str | None: {},
     int: {"type": int},
@@ -100,7 +104,6 @@ def table_jobs() -> Iterator[Callable[..., DataFrame]]:
 def _add_locations(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--profiles", required=True, help="root of the profile folders FEED/year=Y/week=W")
     parser.add_argument("--posts", required=True, help="root of the post folders FEED/year=Y/week=W")
-    parser.add_argument("--verify-pages", action="store_true", help="also skip files that are damaged inside")
     parser.add_argument("--tables", help="folder with the connected, member and model tables")
     parser.add_argument("--database", type=Path, help="JSON settings of a database with the first two")
     parser.add_argument("--model", help="folder of a saved model (default: the supplied model in --tables)")
@@ -128,7 +131,12 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def _table_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
-    _deliver(job(spark, **{name: value for name, value in vars(options).items() if name in parameters}), options)
+    arguments = {name: value for name, value in vars(options).items() if name in parameters}
+    if "tokenizer" in arguments:
+        arguments["tokenizer"] = SubwordTokenizer.of_file(spark, options.tokenizer)
+    if "tokenizers" in arguments:
+        arguments["tokenizers"] = [SubwordTokenizer.of_file(spark, path) for path in options.tokenizers]
+    _deliver(job(spark, **arguments), options)
 
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,10 +184,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _week_folders(spark: SparkSession, options: argparse.Namespace) -> tuple[WeekFolders, WeekFolders]:
-    return (
-        WeekFolders(spark, options.profiles, WEEKLY_PROFILES, options.verify_pages),
-        WeekFolders(spark, options.posts, WEEKLY_POSTS, options.verify_pages),
-    )
+    return WeekFolders(spark, options.profiles, WEEKLY_PROFILES), WeekFolders(spark, options.posts, WEEKLY_POSTS)
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> AccountSources:

@@ -66,6 +66,22 @@ class SubwordTokenizer:
     pad_id: int = 0
     by_word: bool = False
 
+    @classmethod
+    def of_file(cls, spark: SparkSession, path: str) -> "SubwordTokenizer":
+        """The tokenizer in a file that names its own start and end tokens."""
+        content = read_bytes(spark, path)
+        if not path.endswith(".json"):
+            from sentencepiece import SentencePieceProcessor
+
+            pieces = SentencePieceProcessor(model_proto=content)
+            frame, pad_id = [pieces.bos_id(), pieces.eos_id()], max(pieces.pad_id(), 0)
+        else:
+            tokenizer = parse_tokenizer(content)
+            frame, pad_id = tokenizer.encode("").ids, tokenizer.token_to_id("[PAD]") or tokenizer.token_to_id("<pad>")
+        if len(frame) != 2 or min(frame) < 0:
+            raise ValueError(f"{path} does not name one start and one end token")
+        return cls(path, *frame, pad_id or 0)
+
     @property
     def name(self) -> str:
         """The name of the vocabulary file."""

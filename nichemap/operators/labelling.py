@@ -111,15 +111,23 @@ def unfit_reason() -> Column:
     return F.when(is_blank(BIO) & is_blank(CAPTION), "blank").when(is_short, "short")
 
 
-def number_labels(examples: DataFrame) -> DataFrame:
-    """Give the distinct labels a `label_id` in code-point order, and count their fit and unfit rows.
+def count_fit_rows(examples: DataFrame) -> DataFrame:
+    """For each label, null included: its fit rows as `row_count`, and its `blank_rows` and `short_rows`."""
+    reason = F.col("reason")
+    return examples.withColumn("reason", unfit_reason()).groupBy("revised_label").agg(
+        F.count_if(reason.isNull()).alias("row_count"),
+        F.count_if(reason == "blank").alias("blank_rows"),
+        F.count_if(reason == "short").alias("short_rows"),
+    )
+
+
+def number_labels(counts: DataFrame) -> DataFrame:
+    """Give the labels of `count_fit_rows` a `label_id` in code-point order, beside their fit and unfit rows.
 
     A label is numbered even if none of its rows is fit, so the ids of a corpus may have gaps.
     """
-    reasons = examples.where(present("revised_label")).withColumn("reason", unfit_reason())
-    labels = reasons.groupBy("revised_label").agg(
-        F.count_if(F.col("reason").isNull()).alias("row_count"), F.count("reason").alias("dropped_rows")
-    )
+    dropped = (F.col("blank_rows") + F.col("short_rows")).alias("dropped_rows")
+    labels = counts.where(present("revised_label")).select("revised_label", "row_count", dropped)
     return _number_as_int(labels, ["revised_label"], "label_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import present
 from nichemap.functions.text import clean_text, survives_cleaning
 from nichemap.models.classifier import Classifier
-from nichemap.operators.partitioning import many_to_many_join
+from nichemap.operators.partitioning import Like, many_to_many_join
 from nichemap.operators.prediction import with_prediction
 from nichemap.sources.schemas import BIO, CAPTION, FOLDER, NAME
 
@@ -33,22 +33,32 @@ def usable_profiles(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profiles.where(has_profile_text()).withColumns(cleaned_profile_text()).select(*columns, NAME, BIO)
 
 
-def attach_posts(cleaned_profiles: DataFrame, posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per profile row and post of equal keys, with `media_id` and the cleaned caption.
-
-    Posts whose caption cleans to nothing are left out.
-    """
+def usable_posts(posts: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The keys, `carried` columns, `media_id` and cleaned caption of the posts that have keys and keep a caption."""
     usable = posts.where(present(*keys) & survives_cleaning("media_cn"))
-    captions = usable.select(*keys, "media_id", clean_text("media_cn").alias(CAPTION))
-    return many_to_many_join(captions, cleaned_profiles, keys, like=posts)
+    return usable.select(*keys, *carried, "media_id", clean_text("media_cn").alias(CAPTION))
+
 
+def attach_posts(
+    cleaned_profiles: DataFrame,
+    posts: DataFrame,
+    keys: Sequence[str],
+    carried: Sequence[str] = (),
+    profiles_like: Like = None,
+) -> DataFrame:
+    """One row per profile row and `usable_posts` row of equal keys."""
+    captions = usable_posts(posts, keys, carried)
+    return many_to_many_join(captions, cleaned_profiles, keys, like=posts, partners_like=profiles_like)
 
-def pair_posts(profiles: DataFrame, posts: DataFrame, keys: Sequence[str] = FOLDER_ACCOUNT) -> DataFrame:
+
+def pair_posts(
+    profiles: DataFrame, posts: DataFrame, keys: Sequence[str] = FOLDER_ACCOUNT, carried: Sequence[str] = ()
+) -> DataFrame:
     """The profile-post pairs whose cleaned name, bio and caption are all non-empty. Repeats stay.
 
     A profile is cleaned before the join, so once and not once per post.
     """
-    return attach_posts(usable_profiles(profiles, [*keys, "acnt_nm"]), posts, keys)
+    return attach_posts(usable_profiles(profiles, [*keys, "acnt_nm"]), posts, keys, carried, profiles)
 
 
 def classify_pairs(pairs: DataFrame, model: Classifier) -> DataFrame:
@@ -61,13 +71,20 @@ def first_pairs(profiles: DataFrame, posts: DataFrame, count: int) -> DataFrame:
 
     They can only involve the first `count` accounts that have a pair in a folder. Those are found from
     keys alone and become a filter on the scans, so no other account's texts are cleaned or shuffled.
+    Of each account, only the first `count` posts and the first `count` profile rows are paired.
     """
     posting = posts.where(survives_cleaning("media_cn")).select(*FOLDER_ACCOUNT).distinct()
     described = profiles.where(has_profile_text()).select(*FOLDER_ACCOUNT).distinct()
     leading = posting.join(described, list(FOLDER_ACCOUNT)).orderBy(*FOLDER_ACCOUNT).take(count)
     is_leading = reduce(and_, (F.col(key).isin(*{row[key] for row in leading}) for key in FOLDER_ACCOUNT))
 
+    def first_of_account(rows: DataFrame, *order: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*FOLDER_ACCOUNT).orderBy(*map(F.asc_nulls_last, order)))
+        return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+    captions = first_of_account(usable_posts(posts.where(is_leading), FOLDER_ACCOUNT), "media_id", CAPTION)
+    texts = first_of_account(usable_profiles(profiles.where(is_leading), FOLDER_ACCOUNT), NAME, BIO)
     order = [F.asc_nulls_last(name) for name in (*FOLDER_ACCOUNT, "media_id", NAME, BIO, CAPTION)]
-    first = pair_posts(profiles.where(is_leading), posts.where(is_leading)).orderBy(*order).limit(count)
+    first = captions.join(texts, list(FOLDER_ACCOUNT)).orderBy(*order).limit(count)
     # This window has no partitions, but sees `count` rows at most.
     return first.withColumn("trial_no", F.row_number().over(Window.orderBy(*order)))

@@ -1,7 +1,10 @@
 """Keeping work evenly divided among tasks."""
 
 import math
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +20,31 @@ _KEY_BUCKETS = 16_384
 _PIECES_PER_PARTITION = 8
 _MAX_PIECES = _KEY_BUCKETS // 4
 
-# Spark gives a task no less of a file than the first size; compressed text is worth a task from the second.
-_MIN_FILE_SPLIT_BYTES = 4 * 2**20
-_MIN_TEXT_TASK_BYTES = 256 * 2**10
 
+@dataclass(frozen=True, eq=False)
+class KeyCounts:
+    """The hot keys of a table. They are counted when a join first needs them, and then serve any number of joins.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores before costly work on its texts.
-
-    A larger scan has enough splits of its own and is returned as it is, without a shuffle.
+    `keys` may be only some of a join's keys. The counts affect its balance, never its result.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(scan)
-    tasks = min(cores, size // _MIN_TEXT_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _MIN_FILE_SPLIT_BYTES else scan
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
+        counted = self.rows.where(present(*self.keys)).groupBy(_key_bucket(self.keys)).count().toArrow()
+        buckets, counts = counted.sort_by([("count", "descending")]).to_pydict().values()
+        piece_rows = max(sum(counts) / _all_pieces(self.rows), 1)
+        return {bucket: math.ceil(count / piece_rows) for bucket, count in zip(buckets, counts) if count > piece_rows}
+
+
+Like = DataFrame | KeyCounts | None
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: Like = None
 ) -> DataFrame:
     """Join to a table with few rows per key, staying balanced when single keys, or null, hold much of `rows`.
 
@@ -42,19 +52,24 @@ def lookup_join(
     shuffled at all. Otherwise the keys of `rows` are counted first. The rows of a hot key are dealt
     out in as many pieces as its share calls for, and only its lookup rows are copied to each piece.
 
-    `like` is a cheaper table with about the same keys, to count in place of `rows`. It affects the
-    balance only, never the result. Filter `rows` before this join: filters don't move through it.
+    `like` is a cheaper table with about the same keys, or its counts, to go by in place of `rows`. Filter
+    `rows` and drop unused columns before this join: neither moves through it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    dealt, copied = _cut_hot_keys(rows, lookup, keys, _hot_buckets(rows if like is None else like, keys), "_piece")
+    dealt, copied = _cut_hot_keys(rows, lookup, _counts(like, rows, keys), "_piece")
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
 def many_to_many_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: Like = None,
+    partners_like: Like = None,
 ) -> DataFrame:
     """Like `lookup_join`, for a smaller table in which a key may be hot too.
 
@@ -62,36 +77,38 @@ def many_to_many_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join is not supported")
-    if _fits_broadcast(partners):
+    if fits_broadcast(partners):
         return rows.join(partners, list(keys), how)
 
-    partners = (partners if _is_plain_scan(partners) else materialize(partners, "partners")).where(present(*keys))
-    hot = _hot_buckets(partners, keys)
-    if not hot:
+    if partners_like is None and not _is_plain_scan(partners):
+        partners = materialize(partners, "partners")
+    partners = partners.where(present(*keys))
+    hot = _counts(partners_like, partners, keys)
+    if not hot.pieces:
         return lookup_join(rows, partners, keys, how, like)
 
     # A row meets all pieces of its partners, and may miss in some of them. So the first piece also gets
     # a placeholder for every key: a row that finds nothing even there has no partner at all.
-    placeholders = partners.where(_key_bucket(keys).isin(*hot)).select(*keys).distinct()
-    marked = partners.withColumn("_real", F.lit(True)).unionByName(
-        placeholders.withColumn("_real", F.lit(False)), allowMissingColumns=True
-    )
-    rows, marked = _cut_hot_keys(rows, marked, keys, _hot_buckets(rows if like is None else like, keys), "_piece")
-    marked, rows = _cut_hot_keys(marked, rows, keys, hot, "_partner_piece")
+    marked = partners.withColumn("_real", F.lit(True))
+    if how == "left":
+        placeholders = partners.where(_key_bucket(hot.keys).isin(*hot.pieces)).select(*keys).distinct()
+        marked = marked.unionByName(placeholders.withColumn("_real", F.lit(False)), allowMissingColumns=True)
+    rows, marked = _cut_hot_keys(rows, marked, _counts(like, rows, keys), "_piece")
+    marked, rows = _cut_hot_keys(marked, rows, hot, "_partner_piece")
     marked = marked.withColumn("_partner_piece", F.when(F.col("_real"), F.col("_partner_piece")).otherwise(0))
 
     joined = rows.join(marked, [*keys, "_piece", "_partner_piece"], how)
     return joined.where(F.coalesce("_real", F.col("_partner_piece") == 0)).drop("_piece", "_partner_piece", "_real")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a table's size. It runs no job, and an unknown size counts as huge."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer estimates a table to be within the broadcast threshold. An unknown size is not."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+def _counts(like: Like, rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    return like if isinstance(like, KeyCounts) else KeyCounts(rows if like is None else like, keys)
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:
@@ -110,26 +127,28 @@ def _all_pieces(rows: DataFrame) -> int:
     return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
 
 
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
-    counted = rows.where(present(*keys)).groupBy(_key_bucket(keys)).count().toArrow()
-    buckets, counts = counted.sort_by([("count", "descending")]).to_pydict().values()
-    piece_rows = max(sum(counts) / _all_pieces(rows), 1)
-    return {bucket: math.ceil(count / piece_rows) for bucket, count in zip(buckets, counts) if count > piece_rows}
-
-
-def _cut_hot_keys(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], hot: dict[int, int], piece: str
-) -> tuple[DataFrame, DataFrame]:
+def _cut_hot_keys(rows: DataFrame, others: DataFrame, hot: KeyCounts, piece: str) -> tuple[DataFrame, DataFrame]:
     """Add the join column `piece`: each of `rows` goes to one piece of its key, each of `others` to all.
 
-    A row's partition chooses its piece. Unlike a hash of the row, that separates exact copies. Unlike a
-    random number, it is the same when a lost task is run again.
+    A task deals its hot rows out in turn, which separates them however the files are laid out, exact copies
+    included. It first sorts them by content, so that a task that is run again deals the same way even if its
+    rows arrive in another order.
     """
-    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+    if rows.select(*hot.keys).dtypes != others.select(*hot.keys).dtypes:
         raise TypeError("Keys of different types would fall into different buckets")
-    bucket, has_key = _key_bucket(keys), present(*keys)
-    pieces = F.when(has_key & bucket.isin(*hot), look_up(bucket, hot)).otherwise(1) if hot else F.lit(1)
+    bucket, has_key = _key_bucket(hot.keys), present(*hot.keys)
+    pieces, turn = F.lit(1), F.spark_partition_id()
+    if hot.pieces:
+        is_hot = has_key & bucket.isin(*hot.pieces)
+        pieces = F.when(is_hot, look_up(bucket, hot.pieces)).otherwise(1)
+        rows = rows.sortWithinPartitions(F.when(is_hot, _content_hash(rows)))
+        turn += F.when(is_hot, F.monotonically_increasing_id()).otherwise(0)
     # A null key matches nothing, so its rows may go anywhere.
-    own_piece = F.pmod(F.spark_partition_id(), F.when(has_key, pieces).otherwise(_all_pieces(rows)))
+    own_piece = F.pmod(turn, F.when(has_key, pieces).otherwise(_all_pieces(rows))).cast("int")
     return rows.withColumn(piece, own_piece), others.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so rows that have any are hashed as text."""
+    whole = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
+    return F.xxhash64(whole.cast("string") if re.search("map<|variant", rows.schema.simpleString()) else whole)

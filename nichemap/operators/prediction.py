@@ -23,12 +23,18 @@ def with_prediction(scored: DataFrame, labels: Sequence[str], logits: str = "log
 
 
 def score_ensemble(rows: DataFrame, text: ColumnOrName, models: Mapping[str, Classifier]) -> DataFrame:
-    """Add each model's logits under its name, and their mean as `ensemble`, in one pass over the rows."""
+    """Add each model's logits and their mean, in one pass over the rows. `logit_columns` names the columns."""
     if len({model.labels for model in models.values()}) != 1:
         raise ValueError("The models of an ensemble must have the same labels")
+    columns = logit_columns(models)
     for name, model in models.items():
-        rows = model.score(rows, text, name)
-    return rows.withColumn(ENSEMBLE, mean_logits(*models))
+        rows = model.score(rows, text, columns[name])
+    return rows.withColumn(ENSEMBLE, mean_logits(*(columns[name] for name in models)))
+
+
+def logit_columns(models: Mapping[str, Classifier]) -> dict[str, str]:
+    """The column of each model and of the ensemble. They are numbered, since a model may have any name."""
+    return {name: f"logits_{number}" for number, name in enumerate(models)} | {ENSEMBLE: ENSEMBLE}
 
 
 def probability_columns(scored: DataFrame, keys: Sequence[str], names: Sequence[object]) -> DataFrame:

@@ -20,19 +20,20 @@ from nichemap.operators.pairing import (
     has_profile_text,
     usable_profiles,
 )
-from nichemap.operators.partitioning import lookup_join, many_to_many_join
+from nichemap.operators.partitioning import KeyCounts, Like, lookup_join, many_to_many_join
 from nichemap.sources.schemas import BIO, CAPTION, NAME
 from nichemap.taxonomy import FALLBACK_LABEL, LABEL_SEPARATOR
 
 TOP_LABELS = 3
 ACCOUNT = ("acnt_id",)
+_PROFILE_TEXTS = ("acnt_nm", "acnt_sub_nm", "intro_txt")
 
 
 def _can_vote() -> Column:
     return present("acnt_nm") & has_profile_text()
 
 
-def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT, like: Like = None) -> DataFrame:
     """The profile texts that speak for each account, each with the number of its `copies`.
 
     These are the cleaned names and bios under the account's lowest handle that can vote. An account
@@ -41,22 +42,22 @@ def leading_profiles(profiles: DataFrame, keys: Sequence[str] = ACCOUNT) -> Data
     `lowest_handle` is the account's lowest of all, which it goes by if none of its posts votes.
     """
     precedence = F.struct((~_can_vote()).alias("is_mute"), F.col("acnt_nm").isNull().alias("is_null"), "acnt_nm")
-    ranked = profiles.where(present(*keys)).withColumn("precedence", precedence)
+    ranked = profiles.where(present(*keys)).select(*keys, *_PROFILE_TEXTS, precedence.alias("precedence"))
     best = ranked.groupBy(*keys).agg(F.min("precedence").alias("precedence"), F.min("acnt_nm").alias("lowest_handle"))
-    leading = lookup_join(ranked, best, [*keys, "precedence"])
+    leading = lookup_join(ranked, best, [*keys, "precedence"], like=like)
     texts = (F.when(~F.col("precedence.is_mute"), text).alias(name) for name, text in cleaned_profile_text().items())
     return leading.groupBy(*keys, "acnt_nm", "lowest_handle", *texts).agg(F.count("*").alias("copies"))
 
 
 def tally_accounts(
-    leading: DataFrame, posts: DataFrame, model: Classifier, keys: Sequence[str] = ACCOUNT
+    leading: DataFrame, posts: DataFrame, model: Classifier, keys: Sequence[str] = ACCOUNT, leading_like: Like = None
 ) -> DataFrame:
     """The tallies of every account that has posts, given the `leading_profiles`.
 
     One outer join serves both the accounts that vote and those that will fall back.
     """
     captions = posts.where(present(*keys)).select(*keys, clean_text("media_cn").alias(CAPTION))
-    pairs = many_to_many_join(captions, leading, keys, "left", like=posts)
+    pairs = many_to_many_join(captions, leading, keys, "left", like=posts, partners_like=leading_like)
     is_vote = present(NAME) & (F.col(CAPTION) != "")
     scored = model.score(pairs, F.when(is_vote, model.settings.model_input(NAME, BIO, CAPTION)))
     weight = F.when(is_vote, F.col("copies")).otherwise(0)
@@ -129,7 +130,8 @@ def top_labels(tallies: DataFrame, labels: Sequence[str], count: int = TOP_LABEL
 
 def categorize(profiles: DataFrame, posts: DataFrame, model: Classifier) -> DataFrame:
     """One row per account that has posts, with its handle, its number of votes and its categories."""
-    tallies = tally_accounts(leading_profiles(profiles), posts, model)
+    counts = KeyCounts(profiles, ACCOUNT)
+    tallies = tally_accounts(leading_profiles(profiles, like=counts), posts, model, leading_like=counts)
     return with_categories(tallies, model.labels).drop("label_votes")
 
 

@@ -1,12 +1,19 @@
-"""Applying the supplied models to the corpora, and measuring how well they do."""
+"""Applying models to the corpora, and measuring how well they do.
+
+Each job takes the folders of saved or exported models. Without any, it uses the supplied ones.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.functions.labels import is_label_id
 from nichemap.functions.scores import top_index, top_probability
+from nichemap.models.classifier import CAPTION_ONLY, Classifier
+from nichemap.models.saving import load_model
 from nichemap.operators import prediction
-from nichemap.operators.corpora import with_corrected_text
+from nichemap.operators.corpora import BALANCED_KEY, with_corrected_text
 from nichemap.operators.prediction import ENSEMBLE, PREDICTION
 from nichemap.plans.corpora import balanced_corpus, multicolumn_corpus
 from nichemap.plans.inputs import caption_models, supplied_model
@@ -16,9 +23,11 @@ from nichemap.sources.tables import read_table
 from nichemap.taxonomy import LABELS
 
 
-def score_multicolumn_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_multicolumn_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score the whole three-field corpus, write the predictions and report their accuracy."""
-    model = supplied_model(spark, data_dir)
+    model = load_model(spark, model_dir) if model_dir else supplied_model(spark, data_dir)
     scored = model.score(multicolumn_corpus(spark, data_dir), model.settings.model_input(NAME, BIO, "text"))
     checked = prediction.with_prediction(scored, model.labels).select(
         "row_id", "label_id", *PREDICTION, (F.col("top_label_idx") == F.col("label_id")).alias("correct")
@@ -30,44 +39,87 @@ def score_multicolumn_corpus(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def export_corpus_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "text_b"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "text_b",
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict every row of the balanced corpus with one model, write that and report its accuracy."""
     corpus = balanced_corpus(spark, data_dir)
-    scored = supplied_model(spark, data_dir, model_name).score(corpus, "text")
+    scored = _caption_model(spark, data_dir, model_name, model_dir).score(corpus, "text")
     predicted = scored.select(*corpus.columns, top_index("logits").alias("predicted_label"))
     return _export(JobOutput(spark, "corpus-predictions", output_dir), predicted)
 
 
-def export_ensemble_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_ensemble_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dirs: Sequence[str] = ()
+) -> DataFrame:
     """Predict every row of the balanced corpus with the ensemble, write that and report its accuracy."""
     corpus = balanced_corpus(spark, data_dir)
-    predicted = prediction.score_ensemble(corpus, "text", caption_models(spark, data_dir)).select(
+    predicted = prediction.score_ensemble(corpus, "text", caption_models(spark, data_dir, model_dirs)).select(
         *corpus.columns, top_index(ENSEMBLE).alias("predicted_label"), top_probability(ENSEMBLE).alias("top_prob")
     )
     return _export(JobOutput(spark, "ensemble-predictions", output_dir), predicted)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, model_dirs: Sequence[str], output_dir: str | None = None
+) -> DataFrame:
+    """Score the balanced corpus with saved models of any kind and with their ensemble: one row per text and model.
+
+    Each model brings its own labels and tokenizer. The ensemble's predictions are also written as CSV, and the
+    report has everyone's accuracy over the rows with a label.
+    """
+    models = caption_models(spark, data_dir, model_dirs)
+    outcomes = (
+        F.struct(F.lit(name).alias("model_nm"), top_index(logits).alias("best"), top_probability(logits).alias("share"))
+        for name, logits in prediction.logit_columns(models).items()
+    )
+    scored = prediction.score_ensemble(balanced_corpus(spark, data_dir), "text", models)
+    predicted = scored.select("*", F.inline(F.array(*outcomes))).select(
+        *BALANCED_KEY,
+        "model_nm",
+        "label_id",
+        F.col("best").alias("predicted_label"),
+        F.col("share").alias("top_prob"),
+        (F.col("best") == F.col("label_id")).alias("correct"),
+    )
+    output = JobOutput(spark, "model-evaluation", output_dir)
+    written = output.table("predictions", predicted)
+    output.csv_sheet("ensemble_predictions", written.where(F.col("model_nm") == ENSEMBLE).drop("model_nm"))
+    output.report(accuracy=dict(written.groupBy("model_nm").agg(F.avg(F.col("correct").cast("int"))).collect()))
+    return written
+
+
+def compare_models(spark: SparkSession, data_dir: str, model_dirs: Sequence[str] = ()) -> DataFrame:
     """Measure the accuracy of each caption model and of their ensemble on the same rows."""
-    models = caption_models(spark, data_dir)
+    models = caption_models(spark, data_dir, model_dirs)
     scored = prediction.score_ensemble(_labelled_texts(spark, data_dir), "text", models)
-    return prediction.compare_predictions(scored, "label_id", {name: top_index(name) for name in (*models, ENSEMBLE)})
+    best_labels = {name: top_index(logits) for name, logits in prediction.logit_columns(models).items()}
+    return prediction.compare_predictions(scored, "label_id", best_labels)
 
 
-def accuracy_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_label(spark: SparkSession, data_dir: str, model_dirs: Sequence[str] = ()) -> DataFrame:
     """Show which classes the ensemble gets wrong and what it takes them for, to see which need more rows."""
-    scored = prediction.score_ensemble(_labelled_texts(spark, data_dir), "text", caption_models(spark, data_dir))
+    models = caption_models(spark, data_dir, model_dirs)
+    scored = prediction.score_ensemble(_labelled_texts(spark, data_dir), "text", models)
     return prediction.accuracy_by_label(scored, "label_id", top_index(ENSEMBLE), LABELS)
 
 
-def probability_columns(spark: SparkSession, data_dir: str, model_name: str = "text_b") -> DataFrame:
+def probability_columns(
+    spark: SparkSession, data_dir: str, model_name: str = "text_b", model_dir: str | None = None
+) -> DataFrame:
     """Give every spell-checked row one probability column per label id, for inspection."""
     texts = with_corrected_text(read_table(spark, data_dir, "spell_checked"))
-    model = supplied_model(spark, data_dir, model_name)
+    model = _caption_model(spark, data_dir, model_name, model_dir)
     return prediction.probability_columns(model.score(texts, "text"), ["row_id"], range(len(model.labels)))
 
 
+def _caption_model(spark: SparkSession, data_dir: str, name: str, model_dir: str | None) -> Classifier:
+    return load_model(spark, model_dir, reads=CAPTION_ONLY) if model_dir else supplied_model(spark, data_dir, name)
+
+
 def _labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_corrected_text(read_table(spark, data_dir, "spell_checked")).where(is_label_id("label_id"))
 

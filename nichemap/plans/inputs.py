@@ -1,5 +1,6 @@
 """The inputs that many jobs share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS, Classifier
+from nichemap.models.saving import load_model
 from nichemap.models.word_model import from_weight_table
-from nichemap.operators.partitioning import spread
+from nichemap.operators.prediction import ENSEMBLE
 from nichemap.operators.relational import distinct_posts, stack_accounts
 from nichemap.sources.parquet_files import Skipped
 from nichemap.sources.tables import TableFolder, TableSource, read_table
@@ -61,7 +63,7 @@ class AccountSources:
             connected_posts = distinct_posts(connected_posts.select("acnt_id", "media_id", "media_cn"))
         return Collected(
             stack_accounts(profiles.rows, self.tables.read("connected_profiles")),
-            spread(stack_accounts(posts.rows, connected_posts)),
+            stack_accounts(posts.rows, connected_posts),
             profiles.skipped + posts.skipped,
         )
 
@@ -76,8 +78,8 @@ def everything_collected(spark: SparkSession, data_dir: str) -> Collected:
 
 
 def weekly_collection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The weekly profiles and posts of all feeds and weeks, ready for work on every caption."""
-    return spread(read_table(spark, data_dir, "weekly_profiles")), spread(read_table(spark, data_dir, "weekly_posts"))
+    """The weekly profiles and posts of all feeds and weeks."""
+    return read_table(spark, data_dir, "weekly_profiles"), read_table(spark, data_dir, "weekly_posts")
 
 
 def corpus_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +98,17 @@ def supplied_model(spark: SparkSession, data_dir: str, name: str = "fields") ->
     return from_weight_table(weights, SUPPLIED_MODELS[name])
 
 
-def caption_models(spark: SparkSession, data_dir: str) -> dict[str, Classifier]:
-    """The supplied models that read one text, by name. Together they form the ensemble."""
-    names = (name for name, settings in SUPPLIED_MODELS.items() if not settings.three_fields)
-    return {name: supplied_model(spark, data_dir, name) for name in names}
+def caption_models(spark: SparkSession, data_dir: str, model_dirs: Sequence[str] = ()) -> dict[str, Classifier]:
+    """The models of an ensemble by name: those saved in `model_dirs`, or else the supplied ones that read one text.
+
+    A saved model goes by the name of its folder, or by the whole path where that would be ambiguous.
+    """
+    if not model_dirs:
+        names = (name for name, settings in SUPPLIED_MODELS.items() if not settings.three_fields)
+        return {name: supplied_model(spark, data_dir, name) for name in names}
+    names = {folder: folder.rstrip("/").rpartition("/")[2] for folder in sorted(model_dirs)}
+    taken = [*names.values(), ENSEMBLE]
+    return {
+        name if taken.count(name) == 1 else f"{folder.rstrip('/')}/": load_model(spark, folder, reads=CAPTION_ONLY)
+        for folder, name in names.items()
+    }

@@ -88,10 +88,11 @@ def blank_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_corpus(output: JobOutput, rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     examples = materialize(labelling.distinct_examples(rows, order), "examples")
-    label_ids = labelling.number_labels(examples)
+    counts = materialize(labelling.count_fit_rows(examples), "label-counts")
+    label_ids = labelling.number_labels(counts)
     corpus = output.sheet("corpus", labelling.training_rows(examples, label_ids).select(*columns, "label_id"))
 
     output.report_table("labels", label_ids)
-    reasons = dict(examples.groupBy(labelling.unfit_reason()).count().collect())
-    output.report(rows=reasons.get(None, 0), blank_rows=reasons.get("blank", 0), short_rows=reasons.get("short", 0))
+    totals = {"rows": "row_count", "blank_rows": "blank_rows", "short_rows": "short_rows"}
+    output.report(**dict(zip(totals, counts.agg(*(F.zeroifnull(F.sum(name)) for name in totals.values())).first())))
     return corpus

@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nichemap.functions.columns import present
+from nichemap.functions.text import PROFILE_URL
 from nichemap.operators import members
-from nichemap.plans.inputs import everything_collected
-from nichemap.plans.posts import classify_posts
+from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
+from nichemap.plans.inputs import everything_collected, supplied_model, weekly_collection
 from nichemap.sources.tables import read_table
 
 
-def member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_directory(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:
     """List the members who registered a handle, with their seller id and the handle without its address."""
-    return members.member_directory(read_table(spark, data_dir, "members"), read_table(spark, data_dir, "seller_stats"))
+    tables = (read_table(spark, data_dir, name) for name in ("members", "seller_stats"))
+    return members.member_directory(*tables, profile_url)
 
 
-def join_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the directory entries of its normalised handle to every classified post."""
-    posts = classify_posts(spark, data_dir).drop("probabilities", "top_label_idx", "top_prob")
-    joined = members.join_directory(posts, member_directory(spark, data_dir))
-    return joined.select(*posts.columns, "user_id", "member_uid")
+def join_members(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:
+    """Attach the directory entries of its normalised handle to every classified post.
+
+    The entries are joined to the profile rows, so the posts, which are many more, go through one join only.
+    """
+    profiles, posts = weekly_collection(spark, data_dir)
+    directory = member_directory(spark, data_dir, profile_url)
+    matched = members.join_directory(usable_profiles(profiles, [*FOLDER_ACCOUNT, "acnt_nm"]), directory, profiles)
+    classified = classify_pairs(attach_posts(matched, posts, FOLDER_ACCOUNT), supplied_model(spark, data_dir))
+    return classified.select(*FOLDER_ACCOUNT, "acnt_nm", "media_id", "top_label", "user_id", "member_uid")
 
 
 def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +35,7 @@ def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.attach_first_member(handles, read_table(spark, data_dir, "members"), like=profiles)
 
 
-def member_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_match_audit(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:
     """Find members whom the lookup by raw entry misses although their handle belongs to a known account."""
-    return members.audit_matches(read_table(spark, data_dir, "members"), everything_collected(spark, data_dir).profiles)
+    profiles = everything_collected(spark, data_dir).profiles
+    return members.audit_matches(read_table(spark, data_dir, "members"), profiles, profile_url)

@@ -1,16 +1,21 @@
 """Cleaning and classifying single posts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nichemap.functions.text import clean_text
 from nichemap.models.saving import load_model
+from nichemap.operators import pairing
 from nichemap.operators.pairing import FOLDER_ACCOUNT, classify_pairs, first_pairs, pair_posts
-from nichemap.operators.partitioning import spread
+from nichemap.operators.partitioning import many_to_many_join
 from nichemap.operators.prediction import ENSEMBLE, PREDICTION, score_ensemble, with_prediction
 from nichemap.operators.relational import stack_accounts
-from nichemap.plans.inputs import caption_models, supplied_model, weekly_collection
-from nichemap.sources.schemas import BIO, CAPTION, NAME
+from nichemap.plans.inputs import DEFAULT_RUN_DATE, caption_models, supplied_model, weekly_collection
+from nichemap.sources.schemas import BIO, CAPTION, FOLDER, NAME
 from nichemap.sources.tables import read_table
+from nichemap.sources.weekly import MAIN_FEED, WeekTable
 from nichemap.taxonomy import LABELS
 
 _POST = (*FOLDER_ACCOUNT, "acnt_nm", "media_id")
@@ -19,7 +24,7 @@ _AS_CORPUS_LABELS = {"top_label_idx": "predicted_label", "top_label": "single_la
 
 def clean_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every raw caption beside its cleaned form, which is what all models and prompts read."""
-    posts = spread(read_table(spark, data_dir, "weekly_posts"))
+    posts = read_table(spark, data_dir, "weekly_posts")
     return posts.select("media_id", "media_cn", clean_text("media_cn").alias(CAPTION))
 
 
@@ -29,11 +34,19 @@ def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_pairs(pairs, supplied_model(spark, data_dir)).select(*_POST, *PREDICTION)
 
 
-def ensemble_label_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every collected post from its caption alone, by the soft vote of the supplied caption models."""
-    scored = score_ensemble(pair_posts(*weekly_collection(spark, data_dir)), CAPTION, caption_models(spark, data_dir))
-    predicted = with_prediction(scored, LABELS, ENSEMBLE)
-    return predicted.select(*_POST, *_AS_CORPUS_LABELS, "top_prob").withColumnsRenamed(_AS_CORPUS_LABELS)
+def ensemble_label_posts(spark: SparkSession, data_dir: str, model_dirs: Sequence[str] = ()) -> DataFrame:
+    """Label every collected post from its caption alone, by the soft vote of saved or supplied caption models.
+
+    A post is scored before it is paired, so once however many profile rows its account has.
+    """
+    profiles, posts = weekly_collection(spark, data_dir)
+    models = caption_models(spark, data_dir, model_dirs)
+    scored = score_ensemble(pairing.usable_posts(posts, FOLDER_ACCOUNT), CAPTION, models)
+    outcome = (*_AS_CORPUS_LABELS, "top_prob")
+    predicted = with_prediction(scored, LABELS, ENSEMBLE).select(*FOLDER_ACCOUNT, "media_id", *outcome)
+    handles = profiles.where(pairing.has_profile_text()).select(*FOLDER_ACCOUNT, "acnt_nm")
+    pairs = many_to_many_join(predicted, handles, FOLDER_ACCOUNT, like=posts, partners_like=profiles)
+    return pairs.select(*_POST, *outcome).withColumnsRenamed(_AS_CORPUS_LABELS)
 
 
 def trial_run_posts(spark: SparkSession, data_dir: str, count: int = 300) -> DataFrame:
@@ -44,12 +57,17 @@ def trial_run_posts(spark: SparkSession, data_dir: str, count: int = 300) -> Dat
     return shown.withColumnsRenamed(_AS_CORPUS_LABELS)
 
 
-def score_all_posts(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+def score_all_posts(spark: SparkSession, data_dir: str, model_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Score the weekly and the connected posts with a saved model, such as an exported transformer.
 
-    A post is paired with the profile rows of its own folder or table. Connected posts have no feed or week.
+    As in the weekly job, a post pairs with its account's profile rows of both sources: the connected ones, and
+    those of its own folder. Connected posts have no feed or week, and take the main feed of the run date's week.
     """
-    profiles, posts = (read_table(spark, data_dir, name) for name in ("connected_profiles", "connected_posts"))
-    connected = pair_posts(profiles, spread(posts), ["acnt_id"])
-    pairs = stack_accounts(pair_posts(*weekly_collection(spark, data_dir)), connected)
+    weekly_profiles, weekly_posts = weekly_collection(spark, data_dir)
+    profiles, posts = (stack_accounts(read_table(spark, data_dir, f"connected_{kind}")) for kind in ("profiles", "posts"))
+    pairs = stack_accounts(
+        pair_posts(weekly_profiles, weekly_posts),
+        pair_posts(profiles, stack_accounts(weekly_posts, posts), ["acnt_id"], carried=FOLDER),
+        pair_posts(WeekTable(weekly_profiles).read(run_date, MAIN_FEED).rows, posts, ["acnt_id"]),
+    )
     return classify_pairs(pairs, load_model(spark, model_dir)).select(*_POST, *PREDICTION)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from nichemap.operators.partitioning import KeyCounts
 from nichemap.plans import accounts, collection, corpora, labelling, labels, members, posts, weekly
 
 
@@ -44,6 +45,28 @@ def test_a_trial_scores_only_the_chosen_rows(spark, data_dir, plan_of):
     assert tree.index("ArrowEvalPython") < tree.index("TakeOrderedAndProject")
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_trial_cuts_both_sides_before_it_pairs_them(spark, odd_dir, plan_of):
+    tree = plan_of(posts.trial_run_posts(spark, odd_dir)).split("\n\n")[0]
+    assert tree[tree.index("Join") :].count("Window (") == 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_an_ensemble_scores_a_post_before_it_is_paired(spark, odd_dir, plan_of):
+    tree = plan_of(posts.ensemble_label_posts(spark, odd_dir))
+    assert tree.index("Join") < tree.index("ArrowEvalPython")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(("job", "most"), [(accounts.categorize_accounts_dry_run, 2), (members.join_members, 6)])
+def test_counting_keys_repeats_no_join(spark, odd_dir, monkeypatch, job, most):
+    counted, count = [], KeyCounts.pieces.func
+    monkeypatch.setattr(KeyCounts.pieces, "func", lambda counts: counted.append(counts.rows) or count(counts))
+    job(spark, odd_dir)
+    assert 0 < len(counted) <= most
+    assert not any("Join" in rows._jdf.queryExecution().analyzed().toString() for rows in counted)
+
+
 def test_matching_by_caption_takes_one_shuffle(spark, data_dir, plan_of):
     assert len(steps(plan_of(corpora.multicolumn_corpus(spark, data_dir)), "Exchange")) == 1
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.operators import partitioning
-from nichemap.operators.partitioning import lookup_join, many_to_many_join, spread
+from nichemap.operators.pairing import pair_posts
+from nichemap.operators.partitioning import lookup_join, many_to_many_join
 from nichemap.operators.profiling import estimated_post_counts
 from nichemap.operators.relational import first_per_key, number_rows, stack_accounts
 from tests.comparing import assert_same_rows
@@ -73,10 +74,32 @@ def test_joins_that_pieces_would_falsify_are_refused(spark):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_only_small_scans_are_spread(spark):
-    small, large = spark.range(200_000, numPartitions=1), spark.range(10**12)
-    assert spread(large) is large
-    assert spread(small).rdd.getNumPartitions() == min(6, spark.sparkContext.defaultParallelism)
+def test_an_account_whose_rows_lie_together_is_dealt_out_too(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+
+    def collected(count, *columns):
+        account = f"string(if(id < {count // 20}, -1, id % 2000)) AS acnt_id"
+        return session.range(count, numPartitions=4).selectExpr(account, *(f"'same' AS {name}" for name in columns))
+
+    profiles, posts = collected(2_000, "acnt_nm", "acnt_sub_nm", "intro_txt"), collected(20_000, "media_id", "media_cn")
+    pairs = pair_posts(profiles, posts, ["acnt_id"])
+    assert largest_share(pairs) < 0.15
+    plain = profiles.join(posts, "acnt_id")
+    assert_same_rows(pairs.groupBy("acnt_id").count().collect(), plain.groupBy("acnt_id").count().collect())
+
+
+@pytest.mark.usefixtures("no_broadcasts", "no_coalescing")
+def test_a_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
+    def tasks(ids):
+        rows = ids.selectExpr("0L AS key", "id", "map(id, id) AS unhashable")
+        return dict(lookup_join(rows, spark.range(1).toDF("key"), ["key"]).select("id", F.spark_partition_id()).collect())
+
+    forwards = tasks(spark.range(0, 500, 1, numPartitions=1))
+    assert forwards == tasks(spark.range(499, -1, -1, numPartitions=1))
+    assert len(set(forwards.values())) > 4
 
 
 def test_the_first_row_of_a_key_is_taken_whole_with_nulls_last(spark):
