@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName, as_column
 from nichemap.functions.text import join_fields
@@ -12,10 +13,14 @@ from nichemap.functions.text import join_fields
 
 @dataclass(frozen=True)
 class TextSettings:
-    """What a model reads, and how many tokens of it, the start and end tokens included."""
+    """What a model reads, and how many tokens of it, the start and end tokens included.
+
+    With `word_buckets`, a word model knows each word only by its hash, one of that many.
+    """
 
     three_fields: bool
     max_tokens: int
+    word_buckets: int | None = None
 
     @property
     def max_text_tokens(self) -> int:
@@ -45,9 +50,20 @@ class LabelMismatchError(ValueError):
     """A model was made for other labels than the ones that it is to be used with."""
 
 
-def require_labels(folder: str, saved: Sequence[str], expected: Sequence[str]) -> None:
-    """Raise unless a saved model has the expected labels in the expected order."""
-    if tuple(saved) != tuple(expected):
-        raise LabelMismatchError(
-            f"The {len(saved)} labels of the model in {folder} are not the {len(expected)} expected ones"
-        )
+@dataclass(frozen=True)
+class _Reordered:
+    model: Classifier
+    labels: tuple[str, ...]
+    settings: TextSettings
+
+    def score(self, rows: DataFrame, text: ColumnOrName, output: str = "logits") -> DataFrame:
+        logits = (F.col(output)[self.model.labels.index(label)] for label in self.labels)
+        return self.model.score(rows, text, output).withColumn(output, F.array(*logits))
+
+
+def in_label_order(model: Classifier, labels: Sequence[str], name: str) -> Classifier:
+    """The model with its logits in the order of `labels`. Raises unless it has exactly those labels, by name."""
+    if sorted(model.labels) != sorted(labels):
+        missing, foreign = sorted(set(labels) - set(model.labels)), sorted(set(model.labels) - set(labels))
+        raise LabelMismatchError(f"The {len(model.labels)} labels of {name} lack {missing} and add {foreign}")
+    return model if model.labels == tuple(labels) else _Reordered(model, tuple(labels), model.settings)

@@ -1,79 +1,92 @@
 """Models that follow from counting words by label, which takes one pass over the training rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
-from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN
-from nichemap.models.classifier import TextSettings
-from nichemap.models.word_model import MAX_VOCABULARY, MILLI, WordModel, collect_matrix, model_words
+from nichemap.functions.text import START_TOKEN
+from nichemap.models.classifier import LabelMismatchError, TextSettings
+from nichemap.models.word_model import (
+    FRAME_TOKENS,
+    MAX_BROADCAST_TOKENS,
+    MILLI,
+    JoinedWordModel,
+    WordModel,
+    from_weight_table,
+    model_words,
+    word_token,
+)
 from nichemap.sources.storage import materialize
 from nichemap.taxonomy import LABELS
 
 DEFAULT_SMOOTHING = 30.0
+WORD_BUCKETS = MAX_BROADCAST_TOKENS - len(FRAME_TOKENS)
 
 
 @dataclass(frozen=True, eq=False)
 class WordCounts:
-    """How often each word occurs with each label. The start token's row counts the labels' rows."""
+    """How often every word occurs with each label. Only the totals of the labels are held in memory."""
 
-    vocabulary: pa.Array
-    counts: np.ndarray
+    cells: DataFrame  # `token`, `label_id` and `count`.
+    label_rows: np.ndarray
+    label_words: np.ndarray
     settings: TextSettings
     labels: tuple[str, ...]
 
-    def naive_bayes(self, smoothing: float = DEFAULT_SMOOTHING) -> WordModel:
-        """Multinomial naive Bayes.
+    def naive_bayes(self, smoothing: float = DEFAULT_SMOOTHING) -> WordModel | JoinedWordModel:
+        """Multinomial naive Bayes over all words, however many.
 
         Every word gets `smoothing` further occurrences, shared among the labels as words are at large.
         Sharing them equally instead would make rare words speak for the small classes.
         """
-        totals = self.counts.sum(axis=0) + 1
-        return self._model(np.log1p(self.counts * totals.sum() / (smoothing * totals)))
-
-    def untrained(self) -> WordModel:
-        """A model that knows only how common each label is: the start of training by epochs."""
-        return self._model(np.zeros(self.counts.shape))
+        totals = self.label_words + 1
+        weight = F.log1p(F.col("count") * F.lit(totals.sum() / (smoothing * totals))[F.col("label_id")])
+        of_words = self.cells.select(
+            "token", F.col("label_id").alias("label_idx"), F.rint(weight * MILLI).cast("int").alias("weight_milli")
+        )
+        priors = F.posexplode(F.lit(self._prior_weights()))
+        of_start = self.cells.sparkSession.range(1, numPartitions=1).select(F.lit(START_TOKEN), priors)
+        return from_weight_table(of_words.union(of_start), self.settings, self.labels)
+
+    def untrained(self, word_buckets: int = WORD_BUCKETS) -> WordModel:
+        """A model that knows only how common each label is: the start of training by epochs.
+
+        Every task of that training holds all weights. So each word is hashed to one of `word_buckets` features,
+        which bounds the model without leaving any word out.
+        """
+        settings = replace(self.settings, word_buckets=word_buckets)
+        start = self.cells.sparkSession.range(1, numPartitions=1).select(F.lit(START_TOKEN))
+        tokens = self.cells.select(word_token(F.col("token"), settings)).union(start).distinct()
+        vocabulary = tokens.toArrow().column(0).combine_chunks().sort()
+        weights = np.zeros((len(vocabulary), len(self.labels)), np.int64)
+        weights[pc.index(vocabulary, START_TOKEN).as_py()] = self._prior_weights()
+        return WordModel(vocabulary, weights, settings, self.labels)
 
-    def _model(self, weights: np.ndarray) -> WordModel:
-        start = pc.index(self.vocabulary, START_TOKEN).as_py()
-        rows = self.counts[start] + 1
-        weights[start] = np.log(rows / rows.sum())
-        return WordModel(self.vocabulary, np.rint(weights * MILLI).astype(np.int64), self.settings, self.labels)
+    def _prior_weights(self) -> np.ndarray:
+        rows = self.label_rows + 1
+        return np.rint(np.log(rows / rows.sum()) * MILLI).astype(np.int32)
 
 
 def count_words(
-    examples: DataFrame,
-    text: ColumnOrName,
-    settings: TextSettings,
-    labels: Sequence[str] = LABELS,
-    vocabulary_size: int = MAX_VOCABULARY,
+    examples: DataFrame, text: ColumnOrName, settings: TextSettings, labels: Sequence[str] = LABELS
 ) -> WordCounts:
-    """Count the words of `text` by `label_id`. The vocabulary is the commonest words that fit its size."""
-    own_words = F.filter(model_words(text, settings), lambda word: ~word.isin(START_TOKEN, SEPARATOR_TOKEN))
+    """Count the words of `text` by `label_id`."""
+    own_words = F.filter(model_words(text, settings), lambda word: ~word.isin(*FRAME_TOKENS))
     occurrences = examples.select(F.explode(F.array_prepend(own_words, START_TOKEN)).alias("token"), "label_id")
-    cells = materialize(occurrences.groupBy("token", "label_id").count(), "word-counts")
-    collected = collect_matrix(cells, len(labels), vocabulary_size)
-    if collected is None:
-        collected = collect_matrix(_commonest(cells, vocabulary_size), len(labels), vocabulary_size)
-    return WordCounts(*collected, settings, tuple(labels))
-
-
-def _commonest(cells: DataFrame, size: int) -> DataFrame:
-    """The counts of the start token and of the words above the frequency at which the vocabulary overflows.
+    token = word_token(F.col("token"), settings).alias("token")
+    cells = materialize(occurrences.groupBy(token, F.col("label_id").cast("int")).count(), "word-counts")
 
-    That frequency is read from a histogram, which has under sqrt(2n) rows for n word occurrences.
-    """
-    totals = cells.withColumn("frequency", F.sum("count").over(Window.partitionBy("token")))
     is_start = F.col("token") == START_TOKEN
-    histogram = sorted(totals.where(~is_start).groupBy("frequency").agg(F.count_distinct("token")).collect())[::-1]
-    filled = accumulate(tokens for _, tokens in histogram)
-    overflow = next(frequency for (frequency, _), words in zip(histogram, filled) if words >= size)
-    return totals.where(is_start | (F.col("frequency") > overflow)).drop("frequency")
+    totals = np.zeros((2, len(labels)), np.int64)
+    for of_rows, label_id, count in cells.groupBy(is_start, "label_id").agg(F.sum("count")).collect():
+        if label_id not in range(len(labels)):
+            raise LabelMismatchError(f"There are {len(labels)} labels, but a row has the id {label_id}")
+        totals[int(of_rows), label_id] = count
+    if not totals.any():
+        raise ValueError("There are no rows to make a model of")
+    return WordCounts(cells.where(~is_start), totals[1], totals[0], settings, tuple(labels))

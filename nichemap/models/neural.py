@@ -5,6 +5,7 @@ An export is a folder with `model.onnx`, `tokenizer.json` and `config.json`. The
 one row of logits per text (a classifier) or one vector per token (an encoder).
 """
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.text import SEPARATOR_TOKEN
-from nichemap.models.classifier import THREE_FIELDS, LabelMismatchError, TextSettings
+from nichemap.models.classifier import THREE_FIELDS, TextSettings
 from nichemap.models.subwords import parse_tokenizer
 from nichemap.models.word_model import MILLI
 from nichemap.models.workers import once_per_worker, to_lists, to_matrix
@@ -43,6 +44,12 @@ class Network:
         """The export's settings, such as `hidden_size` and `id2label`."""
         return json.loads(storage.read_bytes(spark, f"{self.folder}/{CONFIG_FILE}"))
 
+    def digest(self, spark: SparkSession) -> str:
+        """Changes whenever the network's outputs may: with its weights, its tokenizer or its text settings."""
+        files = spark.read.format("binaryFile").load([f"{self.folder}/{name}" for name in (NETWORK_FILE, TOKENIZER_FILE)])
+        contents = sorted(files.select(F.sha2("content", 256)).collect())
+        return hashlib.sha256(repr((contents, self.settings)).encode()).hexdigest()
+
     def apply(self, rows: DataFrame, text: ColumnOrName, output: str) -> DataFrame:
         """Add a classifier's logits for `text`, or the mean of an encoder's token vectors."""
         return rows.withColumn(output, self._output_of(text))
@@ -102,12 +109,10 @@ class NeuralClassifier:
     head: LinearHead | None = None
 
     @classmethod
-    def exported(cls, spark: SparkSession, network: Network, labels: Sequence[str] = LABELS) -> "NeuralClassifier":
-        """An exported classifier. Exports seldom keep label names, so only their number is checked."""
-        count = len(network.config(spark).get("id2label", ()))
-        if count != len(labels):
-            raise LabelMismatchError(f"The model in {network.folder} has {count} labels, not {len(labels)}")
-        return cls(network, tuple(labels))
+    def exported(cls, spark: SparkSession, network: Network) -> "NeuralClassifier":
+        """An exported classifier, with the labels that its `id2label` names."""
+        names = network.config(spark).get("id2label", {})
+        return cls(network, tuple(names[label_id] for label_id in sorted(names, key=int)))
 
     @property
     def settings(self) -> TextSettings:
@@ -139,6 +144,7 @@ class _Session:
         self.network = network
         self.runtime = onnxruntime.InferenceSession(graph, options, providers=list(network.providers))
         self.tokenizer = parse_tokenizer(tokenizer)
+        self.tokenizer.encode_special_tokens = False  # A network reads its special tokens as it did in training.
         self.start_id, self.end_id = self.tokenizer.encode("").ids
 
     def run(self, texts: list[str]) -> np.ndarray:

@@ -9,37 +9,49 @@ from dataclasses import asdict
 import numpy as np
 from pyspark.sql import SparkSession
 
-from nichemap.models.classifier import Classifier, TextSettings, require_labels
-from nichemap.models.neural import NETWORK_FILE, LinearHead, Network, NeuralClassifier
-from nichemap.models.word_model import WEIGHT_TABLE, WordModel, from_weight_table
+from nichemap.models.classifier import THREE_FIELDS, Classifier, TextSettings, in_label_order
+from nichemap.models.neural import CONFIG_FILE, NETWORK_FILE, TOKENIZER_FILE, LinearHead, Network, NeuralClassifier
+from nichemap.models.word_model import WEIGHT_TABLE, JoinedWordModel, WordModel, from_weight_table
 from nichemap.sources import storage
 from nichemap.sources.versions import Version
 from nichemap.taxonomy import LABELS
 
+TrainedModel = WordModel | JoinedWordModel | NeuralClassifier
 
-def save_model(spark: SparkSession, model: WordModel | NeuralClassifier, folder: str) -> None:
-    """Save a word model, or a trained head. A head names its encoder's folder, which must be kept."""
+
+def save_model(spark: SparkSession, model: TrainedModel, folder: str) -> None:
+    """Save a word model of any size, or a trained head with a copy of its encoder."""
     version = Version.latest(spark, folder)
-    card = {"labels": model.labels, "settings": asdict(model.settings)}
-    if isinstance(model, WordModel):
-        card["word_weights"] = version.new_data_name()
-        model.weight_table(spark).write.parquet(f"{folder}/{card['word_weights']}")
+    card, data = {"labels": model.labels, "settings": asdict(model.settings)}, version.new_data_name()
+    if isinstance(model, NeuralClassifier):
+        for name in (NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE):
+            storage.copy_file(spark, f"{model.network.folder}/{name}", f"{folder}/{data}/{name}")
+        card |= {"network": data, "head": model.head.weights.tolist()}
     else:
-        card |= {"encoder": model.network.folder, "head": model.head.weights.tolist()}
+        model.weight_table(spark).write.parquet(f"{folder}/{data}")
+        card["word_weights"] = data
     version.publish_next(card)
 
 
-def load_model(spark: SparkSession, folder: str, labels: Sequence[str] = LABELS) -> Classifier:
-    """Load what `save_model` wrote, or an exported neural classifier. A model of other labels is refused."""
+def load_model(
+    spark: SparkSession, folder: str, labels: Sequence[str] = LABELS, reads: TextSettings = THREE_FIELDS
+) -> Classifier:
+    """Load what `save_model` wrote, or an exported neural classifier, which is told what it `reads`.
+
+    Labels match by name, so the model may have them in any order. One with other labels is refused.
+    """
+    return in_label_order(_as_saved(spark, folder, reads), labels, f"the model in {folder}")
+
+
+def _as_saved(spark: SparkSession, folder: str, reads: TextSettings) -> Classifier:
     if storage.exists(spark, f"{folder}/{NETWORK_FILE}"):
-        return NeuralClassifier.exported(spark, Network(folder), labels)
+        return NeuralClassifier.exported(spark, Network(folder, reads))
     card = Version.latest(spark, folder).content
     if not card:
         raise FileNotFoundError(f"There is no saved model in {folder}")
-    require_labels(folder, card["labels"], labels)
-    settings = TextSettings(**card["settings"])
+    labels, settings = tuple(card["labels"]), TextSettings(**card["settings"])
     if "head" in card:
-        head = LinearHead(np.array(card["head"]))
-        return NeuralClassifier(Network(card["encoder"], settings), tuple(labels), head)
+        encoder = card.get("encoder") or f"{folder}/{card['network']}"
+        return NeuralClassifier(Network(encoder, settings), labels, LinearHead(np.array(card["head"])))
     weights = spark.read.schema(WEIGHT_TABLE).parquet(f"{folder}/{card['word_weights']}")
     return from_weight_table(weights, settings, labels)

@@ -5,6 +5,7 @@ label's logit is the sum of their weights. Weights are whole thousandths, so sum
 that tie on paper tie here too.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,7 +21,7 @@ from nichemap.functions.scores import vector_sum
 from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, or_empty, words
 from nichemap.models.classifier import LabelMismatchError, TextSettings
 from nichemap.models.workers import once_per_worker, to_lists
-from nichemap.operators.partitioning import lookup_join
+from nichemap.operators.partitioning import fits_broadcast, lookup_join
 from nichemap.sources.schemas import INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.taxonomy import LABELS
@@ -30,8 +31,17 @@ MILLI = 1000
 # How a model is stored: one row per token and label. An absent row weighs 0.
 WEIGHT_TABLE = schema_of(token=TEXT, label_idx=INT, weight_milli=INT)
 
-# The most tokens that are held in memory and broadcast: 55 MB of weights for 26 labels.
-MAX_VOCABULARY = 2**18
+# The most tokens that are held in memory and broadcast: 55 MB of weights for 26 labels. More are joined.
+MAX_BROADCAST_TOKENS = 2**18
+
+FRAME_TOKENS = (START_TOKEN, SEPARATOR_TOKEN)
+
+
+def word_token(word: Column, settings: TextSettings) -> Column:
+    """What a model knows a word by: the word itself, or the number of its hash bucket."""
+    if settings.word_buckets is None:
+        return word
+    return F.when(word.isin(*FRAME_TOKENS), word).otherwise((F.crc32(word) % settings.word_buckets).cast("string"))
 
 
 def model_words(text: ColumnOrName, settings: TextSettings) -> Column:
@@ -39,6 +49,18 @@ def model_words(text: ColumnOrName, settings: TextSettings) -> Column:
     return F.slice(words(text), 1, settings.max_text_tokens)
 
 
+def _word_tokens(found: pa.Array, settings: TextSettings) -> pa.Array:
+    """`word_token` for a batch."""
+    if settings.word_buckets is None:
+        return found
+    distinct = found.dictionary_encode()
+    tokens = (
+        word if word in FRAME_TOKENS else str(zlib.crc32(word.encode()) % settings.word_buckets)
+        for word in distinct.dictionary.to_pylist()
+    )
+    return pa.array(tokens, pa.string()).take(distinct.indices)
+
+
 @dataclass(frozen=True, eq=False)
 class WordModel:
     """A `Classifier` whose weights are broadcast, so that scoring needs no shuffle."""
@@ -94,13 +116,13 @@ class WordModel:
         """For each occurrence of a known word, in order: its text's position and its weight row."""
         split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
         kept = pc.list_slice(split, 0, self.settings.max_text_tokens)
-        tokens = pc.index_in(pc.list_flatten(kept), self.vocabulary)
+        tokens = pc.index_in(_word_tokens(pc.list_flatten(kept), self.settings), self.vocabulary)
         owners = pc.list_parent_indices(kept).filter(tokens.is_valid())
         return owners.to_numpy(), tokens.drop_null().to_numpy().astype(np.intp)
 
     def _frame(self) -> np.ndarray:
         """The weight rows of the two tokens that every text has."""
-        is_frame = pc.is_in(self.vocabulary, pa.array([START_TOKEN, SEPARATOR_TOKEN]))
+        is_frame = pc.is_in(self.vocabulary, pa.array(FRAME_TOKENS))
         return np.flatnonzero(is_frame.to_numpy(zero_copy_only=False))
 
 
@@ -117,37 +139,43 @@ class JoinedWordModel:
         keyed = rows.withColumn("_text", or_empty(text)).withColumn("_text_id", F.sha2("_text", 256))
         keyed = materialize(keyed, "model-input")
         texts = keyed.select("_text_id", "_text").distinct()
-        tokens = F.concat(F.lit([START_TOKEN, SEPARATOR_TOKEN]), model_words("_text", self.settings))
+        tokens = F.concat(F.lit(list(FRAME_TOKENS)), model_words("_text", self.settings))
         occurrences = texts.select("_text_id", F.explode(tokens).alias("token"))
+        occurrences = occurrences.withColumn("token", word_token(F.col("token"), self.settings))
 
         sums = vector_sum("if(label_idx = {k}, weight_milli, 0)", len(self.labels))
         weighted = lookup_join(occurrences, self.weights, ["token"], "left")
         logits = weighted.groupBy("_text_id").agg(F.transform(sums, lambda total: total / MILLI).alias(output))
         return lookup_join(keyed, logits, ["_text_id"]).select(*rows.columns, output)
 
-
-def collect_matrix(cells: DataFrame, width: int, max_tokens: int) -> tuple[pa.Array, np.ndarray] | None:
-    """(token, label index, value) rows as a sorted vocabulary and a matrix; None beyond `max_tokens`."""
-    max_cells = max_tokens * width
-    tokens, indices, values = cells.limit(max_cells + 1).toArrow().columns
-    vocabulary = tokens.unique().sort()
-    if len(tokens) > max_cells or len(vocabulary) > max_tokens:
-        return None
-    _require_label_range(pc.min(indices).as_py(), pc.max(indices).as_py(), width)
-    matrix = np.zeros((len(vocabulary), width), np.int64)
-    matrix[pc.index_in(tokens, vocabulary).to_numpy(), indices.to_numpy()] = values.to_numpy()
-    return vocabulary, matrix
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """The weights as a `WEIGHT_TABLE`."""
+        return self.weights
 
 
 def from_weight_table(
-    weights: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, max_tokens: int = MAX_VOCABULARY
+    weights: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, max_tokens: int = MAX_BROADCAST_TOKENS
 ) -> WordModel | JoinedWordModel:
-    """The model in a `WEIGHT_TABLE`: broadcast if it has up to `max_tokens` tokens, and joined otherwise."""
+    """The model in a `WEIGHT_TABLE`: broadcast if it has up to `max_tokens` tokens, and joined otherwise.
+
+    Both kinds give the same logits and are saved alike. A table is counted first unless it is known to be small.
+    """
     cells = weights.where(F.col("token") != "").select(*WEIGHT_TABLE.names)
-    if collected := collect_matrix(cells, len(labels), max_tokens):
-        return WordModel(*collected, settings, tuple(labels))
-    _require_label_range(*cells.agg(F.min("label_idx"), F.max("label_idx")).first(), len(labels))
-    return JoinedWordModel(cells, settings, tuple(labels))
+    joined = JoinedWordModel(cells, settings, tuple(labels))
+    if not fits_broadcast(cells):
+        count, *label_range = cells.agg(F.count_distinct("token"), F.min("label_idx"), F.max("label_idx")).first()
+        _require_label_range(*label_range, len(labels))
+        if count > max_tokens:
+            return joined
+
+    tokens, indices, values = cells.toArrow().columns
+    _require_label_range(pc.min(indices).as_py(), pc.max(indices).as_py(), len(labels))
+    vocabulary = tokens.unique().sort()
+    if len(vocabulary) > max_tokens:
+        return joined
+    matrix = np.zeros((len(vocabulary), len(labels)), np.int64)
+    matrix[pc.index_in(tokens, vocabulary).to_numpy(), indices.to_numpy()] = values.to_numpy()
+    return WordModel(vocabulary, matrix, settings, tuple(labels))
 
 
 def _require_label_range(lowest: int | None, highest: int | None, count: int) -> None:

@@ -20,10 +20,9 @@ from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS, Classifier, T
 from nichemap.models.counting import WordCounts, count_words
 from nichemap.models.epochs import Descent, train_epochs
 from nichemap.models.neural import LinearHead, Network, NeuralClassifier
-from nichemap.models.saving import load_model, save_model
-from nichemap.models.word_model import WordModel
+from nichemap.models.saving import TrainedModel, load_model, save_model
 from nichemap.operators.corpora import BALANCED_KEY, with_corrected_text
-from nichemap.operators.prediction import ENSEMBLE, compare_predictions, score_ensemble, share_of
+from nichemap.operators.prediction import ENSEMBLE, compare_predictions, logit_columns, score_ensemble, share_of
 from nichemap.operators.sampling import ONE_FIFTH, TEST, TRAIN, VALIDATION, stratified_split
 from nichemap.operators.votes import categorize
 from nichemap.plans.corpora import balanced_corpus, multicolumn_corpus, multilabel_corpus
@@ -102,9 +101,8 @@ def train_and_evaluate(
     }
 
     columns = {"model_1": "predicted_1", "model_2": "predicted_2", ENSEMBLE: "predicted_ensemble"}
-    predicted = score_ensemble(examples, "input", models).select(
-        "key.*", "label_id", _train_or_test(), *(top_index(name).alias(column) for name, column in columns.items())
-    )
+    best_labels = (top_index(logits).alias(columns[name]) for name, logits in logit_columns(models).items())
+    predicted = score_ensemble(examples, "input", models).select("key.*", "label_id", _train_or_test(), *best_labels)
     results = compare_predictions(_part(predicted, TEST), "label_id", columns)
     output.report(test_accuracy=dict(results.select("model_nm", "accuracy").collect()))
     return predicted
@@ -185,10 +183,12 @@ def fine_tune_head(
     output = JobOutput(spark, "encoder-head", output_dir)
     encoder = Network(encoder_dir)
     texts = _split(_three_field_examples(spark, data_dir), _TEST_AND_VALIDATION)
-    examples = output.table_once("encoded_examples", encoder.apply(texts, "input", "input"))
+    corpus_digest = texts.agg(F.hex(F.bit_xor(F.xxhash64(*texts.columns)))).first()[0]
+    vectors_name = f"vectors-{corpus_digest}-{encoder.digest(spark)[:16]}"
+    examples = output.table_once(vectors_name, encoder.apply(texts, "input", "input"))
 
     untrained = LinearHead.untrained(encoder.config(spark)["hidden_size"], len(LABELS))
-    head = train_epochs(untrained, examples, epochs, _checkpoint_dir(output)).model
+    head = train_epochs(untrained, examples, epochs, f"{_checkpoint_dir(output)}/{vectors_name}").model
     model = _save_and_load(output, NeuralClassifier(encoder, LABELS, head))
     return _predict_and_report(output, model.head.score(examples, "input"))
 
@@ -245,7 +245,7 @@ def _fit_by_epochs(
     return _save_and_load(output, training.model, name)
 
 
-def _save_and_load(output: JobOutput, model: WordModel | NeuralClassifier, name: str = "model") -> Classifier:
+def _save_and_load(output: JobOutput, model: TrainedModel, name: str = "model") -> Classifier:
     save_model(output.spark, model, f"{output.folder}/{name}")
     return load_model(output.spark, f"{output.folder}/{name}")
 

@@ -2,20 +2,23 @@
 
 import io
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from nichemap import cli
 from nichemap.models.classifier import LabelMismatchError, TextSettings
 from nichemap.models.neural import Network, NeuralClassifier
-from nichemap.models.saving import load_model
+from nichemap.models.saving import load_model, save_model
 from nichemap.models.subwords import SubwordTokenizer
-from nichemap.plans import corpora, posts, tokens, training
+from nichemap.plans import corpora, evaluation, posts, tokens, training
+from nichemap.plans.inputs import supplied_model
 from nichemap.taxonomy import LABELS
 from tests.comparing import assert_same_rows
-from tests.tables import AWKWARD_TEXTS, RUN_WEEK, topic_word, write_tables
+from tests.tables import AWKWARD_TEXTS, RUN_WEEK, latest_report, topic_weights, topic_word, write_tables
 
 VOCABULARY = [*map(topic_word, LABELS), "[CLS]", "[SEP]", "[UNK]"]
 START, END, UNKNOWN = range(26, 29)
@@ -43,7 +46,7 @@ def message(*fields) -> bytes:
     )
 
 
-def export(folder, classifier: bool) -> str:
+def export(folder, classifier: bool, labels=LABELS) -> str:
     """A network in which each topic word is embedded as its label. The classifier sums the embeddings."""
 
     def node(operator, output, *inputs):
@@ -70,7 +73,7 @@ def export(folder, classifier: bool) -> str:
     )
     folder.mkdir()
     (folder / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 17)))))
-    (folder / "config.json").write_text(json.dumps({"hidden_size": len(LABELS), "id2label": dict(enumerate(LABELS))}))
+    (folder / "config.json").write_text(json.dumps({"hidden_size": len(LABELS), "id2label": dict(enumerate(labels))}))
     word_tokenizer().save(str(folder / "tokenizer.json"))
     return str(folder)
 
@@ -113,13 +116,39 @@ def test_weekly_and_connected_posts_are_scored_with_an_export(spark, tmp_path):
     profile = {"acnt_sub_nm": "name", "intro_txt": "bio"} | RUN_WEEK
     tables = write_tables(
         tmp_path / "tables",
-        weekly_profiles=[profile | {"acnt_id": "1"}],
-        weekly_posts=[{"acnt_id": "1", "media_cn": text} | RUN_WEEK for text in ("#TOPIC24!", "😀")],
-        connected_profiles=[profile | {"acnt_id": 1}],
+        weekly_profiles=[profile | {"acnt_id": "1", "acnt_nm": "weekly"}],
+        connected_profiles=[profile | {"acnt_id": number, "acnt_nm": "connected"} for number in (1, 2)],
+        weekly_posts=[{"acnt_id": n, "media_cn": text} | RUN_WEEK for n in "123" for text in ("#TOPIC24!", "😀")],
         connected_posts=[{"acnt_id": 1, "media_cn": topic_word("게임")}],
     )
     scored = posts.score_all_posts(spark, tables, export(tmp_path / "export", classifier=True))
-    assert_same_rows(scored.select("feed", "acnt_id", "top_label").collect(), [("main", "1", "푸드"), (None, "1", "게임")])
+    expected = [
+        ("main", "1", "weekly", "푸드"),
+        ("main", "1", "connected", "푸드"),
+        ("main", "2", "connected", "푸드"),
+        (None, "1", "weekly", "게임"),
+        (None, "1", "connected", "게임"),
+    ]
+    assert_same_rows(scored.select("feed", "acnt_id", "acnt_nm", "top_label").collect(), expected)
+
+
+def test_saved_models_of_both_kinds_are_evaluated_with_labels_matched_by_name(spark, tmp_path):
+    labelled = [("topic0", 0), ("topic25", 0), (None, None)]
+    rows = [{"row_id": n, "media_cn_cleaned": text, "label_id": label} for n, (text, label) in enumerate(labelled)]
+    tables = write_tables(tmp_path / "tables", spell_checked=rows, model_weights=topic_weights("text_a"))
+    save_model(spark, supplied_model(spark, tables, "text_a"), str(tmp_path / "words.v1"))
+    folders = [str(tmp_path / "words.v1"), export(tmp_path / "text", True), export(tmp_path / "mirror", True, LABELS[::-1])]
+
+    predicted = evaluation.evaluate_saved_models(spark, tables, folders, str(tmp_path / "output"))
+    expected = {"words.v1": [0, 25, 0], "text": [0, 25, 0], "mirror": [25, 0, 0], "ensemble": [0, 25, 0]}
+    assert_same_rows(
+        predicted.select("model_nm", "source_id", "predicted_label", "correct").collect(),
+        [(name, n, label, None if n == 2 else label == 0) for name in expected for n, label in enumerate(expected[name])],
+    )
+    assert latest_report(tmp_path / "output") == {"accuracy": dict.fromkeys(expected, 0.5)}
+    assert spark.read.csv(str(tmp_path / "output/ensemble_predictions.csv"), header=True).count() == 3
+    with pytest.raises(LabelMismatchError, match="LABEL_0"):
+        load_model(spark, export(tmp_path / "unnamed", True, [f"LABEL_{n}" for n in range(26)]))
 
 
 def test_a_head_learns_labels_that_the_encoder_does_not_name(spark, tmp_path):
@@ -134,9 +163,13 @@ def test_a_head_learns_labels_that_the_encoder_does_not_name(spark, tmp_path):
     predicted = training.fine_tune_head(spark, tables, encoder, output, epochs=2).collect()
     assert [row.predicted_label == row.label_id for row in predicted if row.split == "test"] == [True] * 30
 
+    (tmp_path / "export").rename(tmp_path / "moved away")
     unseen = spark.createDataFrame([("topic2 again",)], "text string")
     assert np.argmax(load_model(spark, f"{output}/model").score(unseen, "text").first().logits) == 12
 
+    changed = write_tables(tmp_path / "changed", reviewed_labels=rows[:75], spell_checked=rows[:75])
+    assert training.fine_tune_head(spark, changed, str(tmp_path / "moved away"), output, epochs=1).count() == 75
+
 
 def test_fields_are_chained_cut_and_padded(spark, odd_dir, subwords):
     tokenizer, encode = subwords
@@ -161,8 +194,14 @@ def test_single_texts_and_their_length_percentiles(spark, tmp_path, subwords):
         assert row.input_ids[: row.token_count] == [tokenizer.start_id, *expected[:126], tokenizer.end_id]
         assert row.attention_mask == [1] * row.token_count + [0] * (128 - row.token_count)
 
-    full_lengths = [row.length for row in sorted(tokens.token_lengths(spark, tables, [tokenizer]).collect())]
+    cli.main(["token-lengths", tables, "--tokenizers", tokenizer.path, "--save", str(tmp_path / "lengths")])
+    ranked = sorted(spark.read.parquet(str(tmp_path / "lengths")).collect())
+    full_lengths = [row.length for row in ranked]
     assert full_lengths == [len(found) + 2 for found in ids]
+    assert SubwordTokenizer.of_file(spark, tokenizer.path) == replace(tokenizer, by_word=False)
+    for row in ranked:
+        assert row.texts_within == pytest.approx(np.mean(np.array(full_lengths) <= row.length))
+        assert row.tokens_within == pytest.approx(np.minimum(full_lengths, row.length).sum() / sum(full_lengths))
 
     lengths = np.minimum(full_lengths, 512)
     profile = (tokenizer.name, len(texts), *np.percentile(lengths, [90, 95, 99]), 512, (lengths > 128).sum())

@@ -76,11 +76,30 @@ def test_naive_bayes_follows_telling_words_and_else_the_commonest_label(counts):
     assert logits.argmax(axis=1).tolist() == [2, 1, 0, 0, 0]
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_a_full_vocabulary_keeps_the_commonest_words(examples, size):
-    counted = count_words(examples, "input", CAPTION_ONLY, PETS, vocabulary_size=size)
-    assert counted.vocabulary.to_pylist() == ["[CLS]", "blub", "meow", "woof"]
-    assert counted.counts.tolist() == [[51, 51, 51], [0, 0, 50], [50, 0, 0], [0, 50, 0]]
+def test_the_rarest_of_very_many_words_still_decide(spark, tmp_path):
+    words = "array_join(transform(sequence(0, 99), n -> concat('w', id * 100 + n)), ' ') AS input"
+    corpus = spark.range(2_700).selectExpr(words, "id % 3 AS label_id")
+    counted = count_words(corpus, "input", CAPTION_ONLY, PETS)
+    save_model(spark, counted.naive_bayes(), str(tmp_path))
+    loaded = load_model(spark, str(tmp_path), PETS)
+    assert isinstance(loaded, JoinedWordModel)
+
+    asked = spark.range(0, 270_000, 997).selectExpr("concat('w', id) AS text", "id div 100 % 3 AS label_id")
+    assert all(np.argmax(row.logits) == row.label_id for row in loaded.score(asked, "text").collect())
+    assert len(counted.untrained(word_buckets=1000).vocabulary) == 1001
+
+
+def test_a_model_of_hashed_words_scores_alike_when_reloaded_or_joined(spark, examples, counts, tmp_path):
+    model = train_epochs(counts.untrained(word_buckets=64), examples, 1, str(tmp_path / "checkpoints")).model
+    texts = ["meow", "woof [SEP] 고양이", "blub noise1", ""]
+    expected = model.logits(pa.array(texts))
+    assert expected.argmax(axis=1)[:3].tolist() == [0, 1, 2]
+
+    save_model(spark, model, str(tmp_path))
+    assert np.array_equal(load_model(spark, str(tmp_path), PETS).logits(pa.array(texts)), expected)
+    joined = from_weight_table(model.weight_table(spark), model.settings, PETS, max_tokens=1)
+    scored = joined.score(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
+    assert_same_rows(scored.collect(), list(zip(texts, expected.tolist())))
 
 
 def test_a_reloaded_model_predicts_what_the_fitted_one_does(spark, counts, tmp_path):
