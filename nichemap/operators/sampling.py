@@ -5,24 +5,26 @@ ordered or divided, nor on which tasks had to be run again.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import look_up, present
+from nichemap.functions.columns import present
+from nichemap.operators.partitioning import lookup_join
+from nichemap.operators.relational import number_rows
+from nichemap.sources.storage import materialize
 
 SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 ONE_FIFTH = Fraction(1, 5)
 
-# A split keeps a few thousand counts per class in memory, so the number of classes is checked.
-MAX_CLASSES = 1_000
 _DRAW_BITS = 60
-_DIGIT_BITS = 12
+
+# The draws of a class are counted in 2 ** 14 ranges, and only the one range that holds a cut is sorted.
+_RANGE_BITS = 14
 
 
 def sample_per_class(rows: DataFrame, label: str, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
@@ -34,20 +36,6 @@ def sample_per_class(rows: DataFrame, label: str, keys: Sequence[str], size: int
     return rows.withColumn("sample_no", F.row_number().over(order)).where(F.col("sample_no") <= size)
 
 
-def apportion(sizes: Mapping[Hashable, int], share: Fraction) -> dict[Hashable, int]:
-    """How many rows of each class make up `share` of all rows, the total being taken upwards.
-
-    Each class gets the whole part of its exact proportion. The places left go to the classes with
-    the largest remainders, the lower class first on ties.
-    """
-    rows = sum(sizes.values())
-    places = math.ceil(rows * share)
-    exact = {label: divmod(places * size, rows or 1) for label, size in sizes.items()}
-    left = places - sum(whole for whole, _ in exact.values())
-    favoured = set(sorted(sizes, key=lambda label: (-exact[label][1], label))[:left])
-    return {label: whole + (label in favoured) for label, (whole, _) in exact.items()}
-
-
 def stratified_split(
     rows: DataFrame,
     label: str,
@@ -55,75 +43,81 @@ def stratified_split(
     holdouts: Mapping[str, Fraction] | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add `split`, so that every class has its exact share (see `apportion`) in every part.
+    """Add `split`, so that every class, however many there are, has its exact share in every part.
 
-    Each of the `holdouts`, by default a fifth for 'test', takes its share of the rows that the
-    earlier ones left; the rest is 'train'. Rows without a label are dropped. `keys` must be unique.
+    Each of the `holdouts`, by default a fifth for 'test', takes its share, rounded up, of the rows that the
+    earlier ones left; the rest is 'train'. A class gets the whole part of its proportion, and the places left
+    go to the classes with the largest remainders, the lower class first on ties. Rows without a label are
+    dropped. `keys` must be unique.
 
-    No class is sorted or shuffled. A few counting passes find the hash value at which each class has
-    filled a quota, and the split is then a comparison with that value. As those passes read `rows`
-    again, give a table that is cheap to scan.
+    No class is sorted whole. Two passes find the hash value at which each class has filled a quota, and the
+    split is then a comparison with that value. As those passes read `rows` again, give a table that is cheap
+    to scan.
     """
-    rows = rows.where(present(label))
-    sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    if not sizes:
-        return rows.withColumn("split", F.lit(TRAIN))
-
-    cuts, left = {}, sizes
-    for part, share in (holdouts or {TEST: ONE_FIFTH}).items():
-        left = {name: left[name] - quota for name, quota in apportion(left, share).items()}
-        cuts[part] = [_Cut(name, rows_wanted=size - left[name]) for name, size in sizes.items()]
-    draw = _draw(keys, seed)
-    _locate(rows.select(F.col(label).alias("label"), draw.alias("draw")), sum(cuts.values(), []))
-
-    parts = (
-        F.when(draw < look_up(label, {cut.label: cut.value for cut in part_cuts}), part)
-        for part, part_cuts in cuts.items()
-    )
-    return rows.withColumn("split", F.coalesce(*parts, F.lit(TRAIN)))
+    holdouts = holdouts or {TEST: ONE_FIFTH}
+    rows, draw = rows.where(present(label)), _draw(keys, seed)
+    draws = rows.select(F.col(label).alias("label"), draw.alias("draw"))
+    draws = draws.withColumn("range", F.shiftright("draw", _DRAW_BITS - _RANGE_BITS))
+
+    of_class = Window.partitionBy("label")
+    totals = {"until": F.sum("count").over(of_class.orderBy("range")), "size": F.sum("count").over(of_class)}
+    ranges = materialize(draws.groupBy("label", "range").count().withColumns(totals), "draw-ranges")
+    classes = ranges.where(F.col("until") == F.col("size"))
+    taken = [F.lit(0)]
+    for share in holdouts.values():
+        taken.append(taken[-1] + _quota(classes, F.col("size") - taken[-1], share))
+
+    cuts = _last_draws(draws, ranges, taken[1:]).toDF(label, "_cuts")
+    parts = (F.when(draw <= F.col("_cuts")[number], part) for number, part in enumerate(holdouts))
+    split = F.coalesce(*parts, F.lit(TRAIN))
+    return lookup_join(rows, cuts, [label], "left").select(*rows.drop("split").columns, split.alias("split"))
 
 
 def _draw(keys: Sequence[str], seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _DRAW_BITS)
 
 
-@dataclass
-class _Cut:
-    """A search for the value below which a class has a given number of draws."""
-
-    label: Hashable
-    rows_wanted: int  # How many more draws must lie below the final value than below `value` so far.
-    value: int = 0
-
-    def advance(self, cells: list[tuple[int, int]], width: int) -> None:
-        """Move up through sorted (start, count) ranges of draws, as far as whole ranges fit."""
-        for start, count in cells:
-            if start < self.value:
-                continue
-            if count > self.rows_wanted:
-                self.value = start
-                return
-            self.value, self.rows_wanted = start + width, self.rows_wanted - count
-            if not self.rows_wanted:
-                return
-
-
-def _locate(draws: DataFrame, cuts: list[_Cut]) -> None:
-    """Settle the cuts by radix selection: each pass counts one more digit, only where a cut lies."""
-    for shift in range(_DRAW_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        cuts = [cut for cut in cuts if cut.rows_wanted]
-        if not cuts:
-            return
-        known = shift + _DIGIT_BITS
-        place = F.concat_ws(":", "label", F.shiftright("draw", known))
-        near_a_cut = draws.where(place.isin(*{f"{cut.label}:{cut.value >> known}" for cut in cuts}))
-        counts = near_a_cut.groupBy("label", F.shiftright("draw", shift)).count().toArrow()
-        cells = defaultdict(list)
-        for label, digits, count in sorted(zip(*counts.to_pydict().values())):
-            cells[label].append((digits << shift, count))
-        for cut in cuts:
-            cut.advance(cells[cut.label], 1 << shift)
-    if any(cut.rows_wanted for cut in cuts):
+def _quota(classes: DataFrame, size: Column, share: Fraction) -> Column:
+    """How many of a class's `size` rows go to a part that takes `share` of all.
+
+    Remainders depend on size alone, and n rows have fewer than sqrt(2n) different class sizes. Only that
+    histogram is collected, to find the remainder at which the places run out.
+    """
+    histogram = dict(classes.groupBy(size).count().collect())
+    rows = sum(each * count for each, count in histogram.items())
+    if not rows:
+        return F.lit(0)
+    places = math.ceil(rows * share)
+    spare, tied = places, Counter()
+    for each, count in histogram.items():
+        spare -= count * (places * each // rows)
+        tied[places * each % rows] += count
+    for last in sorted(tied, reverse=True):
+        if spare < tied[last]:
+            break
+        spare -= tied[last]
+
+    exact = size.cast("decimal(18, 0)") * places
+    favoured, on_the_line = exact % rows > last, exact % rows == last
+    if spare:
+        in_line = number_rows(classes.where(on_the_line).select("label"), ["label"], "place")
+        favoured |= on_the_line & (F.col("label") < in_line.where(F.col("place") == spare).first().label)
+    return F.call_function("div", exact, F.lit(rows)) + favoured.cast("int")
+
+
+def _last_draws(draws: DataFrame, ranges: DataFrame, wanted: Sequence[Column]) -> DataFrame:
+    """For each class, a list with its n-th lowest draw for each `wanted` n. It is null where n is 0."""
+    place = F.col("wanted") - (F.col("until") - F.col("count"))
+    holding = ranges.select("*", F.posexplode(F.array(*wanted)).alias("part", "wanted"))
+    holding = holding.where(place.between(1, F.col("count"))).select("label", "range", "part", place.alias("place"))
+
+    in_range = Window.partitionBy("label", "part").orderBy("draw")
+    ranked = draws.join(holding, ["label", "range"]).repartition("label")
+    ranked = ranked.withColumns({"number": F.row_number().over(in_range), "next": F.lead("draw").over(in_range)})
+    cuts = (F.max(F.when(F.col("part") == part, F.col("draw"))) for part in range(len(wanted)))
+    found = ranked.where(F.col("number") == F.col("place")).groupBy("label")
+    tied = F.bool_or(F.col("draw") == F.col("next"))
+    found = materialize(found.agg(F.array(*cuts).alias("cuts"), tied.alias("tied")), "cuts")
+    if not found.where("tied").isEmpty():
         raise ValueError("The quotas cannot be met exactly, because keys repeat")
+    return found.drop("tied")

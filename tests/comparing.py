@@ -1,6 +1,8 @@
-"""Comparing a Spark result with the result of a SQL statement over the same tables."""
+"""Comparing a Spark result with what a SQL statement, or plain Python, makes of the same rows."""
 
 import math
+from collections.abc import Hashable, Mapping
+from fractions import Fraction
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -33,6 +35,20 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert _same(left, right), f"{tuple(left)} instead of {tuple(right)}"
 
 
+def apportion(sizes: Mapping[Hashable, int], share: Fraction) -> dict[Hashable, int]:
+    """How many rows of each class make up `share` of all rows, the total being taken upwards.
+
+    Each class gets the whole part of its exact proportion. The places left go to the classes with
+    the largest remainders, the lower class first on ties.
+    """
+    rows = sum(sizes.values())
+    places = math.ceil(rows * share)
+    exact = {label: divmod(places * size, rows or 1) for label, size in sizes.items()}
+    left = places - sum(whole for whole, _ in exact.values())
+    favoured = set(sorted(sizes, key=lambda label: (-exact[label][1], label))[:left])
+    return {label: whole + (label in favoured) for label, (whole, _) in exact.items()}
+
+
 def _spark_type(kind: str) -> str:
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 

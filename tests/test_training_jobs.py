@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from nichemap import cli
 from nichemap.models.saving import load_model
-from nichemap.operators.sampling import ONE_FIFTH, apportion
+from nichemap.operators.sampling import ONE_FIFTH
 from nichemap.plans import corpora, training, weekly
+from tests.comparing import apportion
 from tests.tables import latest_report
 
 
@@ -48,6 +50,14 @@ def test_two_classifiers_and_their_ensemble_are_compared(spark, data_dir, tmp_pa
     assert min(measured) > commonest_share(row.label_id for row in test) + 0.2
     assert list(latest_report(tmp_path)["test_accuracy"].values()) == pytest.approx(measured)
 
+    saved = ["--model-dirs", str(tmp_path / "model_1"), str(tmp_path / "model_2")]
+    cli.main(["compare-models", data_dir, *saved, "--save", str(tmp_path / "compared")])
+    compared = dict(spark.read.parquet(str(tmp_path / "compared")).select("model_nm", "accuracy").collect())
+    assert compared.keys() == {"model_1", "model_2", "ensemble"} and min(compared.values()) > min(measured)
+    cli.main(["export-ensemble-predictions", data_dir, *saved, "--output-dir", str(tmp_path / "exported")])
+    exported = spark.read.parquet(str(tmp_path / "exported/predictions.parquet")).collect()
+    assert {row[:3]: row.predicted_label for row in exported} == {row[:3]: row.predicted_ensemble for row in rows}
+
 
 def test_labels_are_scored_independently(spark, data_dir, tmp_path):
     rows = training.train_multilabel(spark, data_dir, str(tmp_path)).collect()
