@@ -1,13 +1,23 @@
 """Calling a slow or paid service, such as a chat model or a spell checker, for the texts of a table."""
 
-import math
+import hashlib
+import re
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
+from threading import Event, Lock
+from types import CodeType, FunctionType, MethodType
 from typing import Protocol
+from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -15,6 +25,7 @@ from pyspark.sql.types import TimestampType
 from nichemap.functions.columns import present
 from nichemap.operators.partitioning import lookup_join
 from nichemap.operators.relational import first_per_key, new_keys_only
+from nichemap.sources import storage
 from nichemap.sources.parquet_files import read_if_present
 from nichemap.sources.schemas import TEXT, schema_of
 from nichemap.sources.storage import materialize
@@ -38,13 +49,14 @@ class ChatClient(Protocol):
 class Pace:
     """How hard to press a service: `tasks` at a time, or all that the cluster can run, with `threads` calls each.
 
-    A task makes about `calls_per_task` calls at most. Its replies are stored when it ends, so that is the
-    most that a lost task pays for again.
+    A task stores its replies when it stops for any reason, and on the way whenever `chunk_calls` are waiting
+    or `chunk_seconds` have passed. So one chunk is the most that a killed task pays for again.
     """
 
     tasks: int | None = None
     threads: int = 1
-    calls_per_task: int = 10_000
+    chunk_calls: int = 200
+    chunk_seconds: float = 10.0
 
 
 @dataclass(frozen=True)
@@ -61,13 +73,20 @@ class Service:
         client.check()
         return cls(f"{client.name} at {temperature}", partial(client.complete, temperature=temperature), pace)
 
+    @classmethod
+    def of_function(cls, function: Callable[[str | None], str], pace: Pace = Pace()) -> "Service":
+        """A function under its attribute `name`, or else under a digest of its name, code and bound values."""
+        name = getattr(function, "name", None) or hashlib.sha256(_describe(function).encode()).hexdigest()
+        return cls(name, function, pace)
+
 
 def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) -> DataFrame:
     """Add the service's `reply` to the `request` column of each row, or else the `error` that it raised.
 
     Each distinct request is sent once, and every outcome is added to the table in `log_dir`. A later
     run sends only the requests that have no reply there yet, failed ones included. The calls are made
-    before this returns.
+    before this returns. Tasks write the log themselves, so it must lie where pyarrow reaches it too: in a
+    mounted folder, HDFS, or one of the common object stores.
     """
     spark = rows.sparkSession
     digest = F.sha2(F.to_json(F.array(F.lit(service.name), request)), 256)
@@ -82,46 +101,100 @@ def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) ->
 
 
 def read_call_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """One row per call made so far: a digest of its request, its reply or error, and the run's time."""
+    """One row per call made so far: a digest of its request, its reply or error, and when it was stored."""
     return read_if_present(spark, log_dir, CALL_LOG)
 
 
-def _waves(pending: DataFrame, pace: Pace) -> Iterator[DataFrame]:
-    """The requests in portions to send one after the other, each with one partition per task."""
-    count, cores = pending.count(), pending.sparkSession.sparkContext.defaultParallelism
-    if not count:
-        return
-    all_tasks = max(min(count, cores), math.ceil(count / pace.calls_per_task))
-    tasks = min(all_tasks, pace.tasks or all_tasks)
-    waves = math.ceil(count / (tasks * pace.calls_per_task))
-    if waves == 1:
-        yield pending.repartition(tasks, "request_id")
-        return
-    dealt = pending.withColumn("wave", F.pmod(F.xxhash64("request_id"), waves))
-    stored = materialize(dealt.orderBy("wave", "request_id"), "waves")  # Sorted, so a wave reads only its own files.
-    for wave in range(waves):
-        yield stored.where(F.col("wave") == wave).repartition(tasks, "request_id")
+def _describe(value: object, depth: int = 4) -> str:
+    """What tells a function from others, and stays the same from one process to the next."""
+    if isinstance(value, FunctionType):
+        cells = (cell.cell_contents for cell in value.__closure__ or ())
+        parts = [value.__module__, value.__qualname__, value.__code__, value.__defaults__, *cells]
+    elif isinstance(value, CodeType):
+        parts = [value.co_code, value.co_names, *value.co_consts]
+    elif isinstance(value, MethodType):
+        parts = [value.__func__, getattr(value.__self__, "__dict__", None)]
+    elif isinstance(value, partial):
+        parts = [value.func, *value.args, value.keywords]
+    elif isinstance(getattr(value, "__call__", None), MethodType):
+        parts = [value.__call__]
+    else:
+        parts = sorted(value, key=repr) if isinstance(value, (set, frozenset)) else []
+    if parts and depth:
+        return f"({', '.join(_describe(part, depth - 1) for part in parts)})"
+    return re.sub(" at 0x[0-9a-f]+", "", repr(value))
 
 
 def _send(pending: DataFrame, service: Service, log_dir: str) -> None:
-    for wave in _waves(pending, service.pace):
-        outcomes = wave.mapInArrow(partial(_call_batches, service), "request_id string, reply string, error string")
-        # With this commit algorithm each task publishes its own file, and a job that stops keeps them.
-        writer = outcomes.withColumn("called_at", F.current_timestamp()).write.mode("append")
-        writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(log_dir)
-
-
-def _call_batches(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def attempt(request: str | None) -> tuple[str | None, str | None]:
+    spark = pending.sparkSession
+    address = quote(re.sub("^s3[an]:", "s3:", storage.full_address(spark, log_dir)), safe=":/@%")
+    file_system, folder = FileSystem.from_uri(address)
+    file_system.create_dir(folder)
+    dealt = pending.repartition(service.pace.tasks or spark.sparkContext.defaultParallelism, "request_id")
+    calls = dealt.mapInArrow(partial(_call_all, service, address, uuid4().hex), "done boolean")
+    calls.write.format("noop").mode("append").save()
+
+
+class _Journal:
+    """One task's part of the call log. Each chunk appears as one whole file."""
+
+    def __init__(self, address: str, run: str, pace: Pace):
+        self._prefix = f"{run}-{TaskContext.get().partitionId()}-"
+        self._file_system, self._folder = FileSystem.from_uri(address)
+        self._pace, self._lock = pace, Lock()
+        self._waiting, self._stored_at = [], time.monotonic()
+
+    def made_already(self) -> set[str]:
+        """The requests that earlier attempts of this task stored before their executor was lost."""
+        files = self._file_system.get_file_info(FileSelector(self._folder))
+        own = [file.path for file in files if file.base_name.startswith(self._prefix)]
+        chunks = (pq.read_table(path, columns=["request_id"], filesystem=self._file_system) for path in own)
+        return {request_id for chunk in chunks for request_id in chunk.column(0).to_pylist()}
+
+    def add(self, *outcome: str | None) -> None:
+        with self._lock:
+            self._waiting.append(outcome)
+            overdue = time.monotonic() - self._stored_at >= self._pace.chunk_seconds
+            if overdue or len(self._waiting) >= self._pace.chunk_calls:
+                self.store()
+
+    def store(self) -> None:
+        if self._waiting:
+            columns = [pa.array(values, pa.string()) for values in zip(*self._waiting)]
+            columns.append(pa.repeat(datetime.now(timezone.utc), len(self._waiting)))
+            name = f"{self._prefix}{uuid4().hex}.parquet"
+            pq.write_table(pa.table(columns, CALL_LOG.names), f"{self._folder}/_{name}", filesystem=self._file_system)
+            self._file_system.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
+        self._waiting, self._stored_at = [], time.monotonic()
+
+
+def _call_all(service: Service, address: str, run: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    journal, stopped = _Journal(address, run, service.pace), Event()
+    made = journal.made_already()
+
+    def work_through(requests: Iterator[dict]) -> None:
         try:
-            reply = service.call(request)
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-        return (reply, None) if isinstance(reply, str) else (None, f"Not text: {type(reply).__name__}")
-
-    with ThreadPoolExecutor(service.pace.threads) as pool:
-        run = pool.map if service.pace.threads > 1 else map
-        for batch in batches:
-            replies, errors = zip(*run(attempt, batch["request"].to_pylist()))
-            columns = [batch["request_id"], pa.array(replies, pa.string()), pa.array(errors, pa.string())]
-            yield pa.record_batch(columns, names=["request_id", "reply", "error"])
+            for request in requests:
+                if stopped.is_set():
+                    return
+                journal.add(request["request_id"], *_attempt(service, request["request"]))
+        except BaseException:
+            stopped.set()
+            raise
+
+    try:
+        with ThreadPoolExecutor(service.pace.threads) as pool:
+            for batch in batches:
+                shared_queue = iter([request for request in batch.to_pylist() if request["request_id"] not in made])
+                list(pool.map(work_through, [shared_queue] * service.pace.threads))
+    finally:
+        journal.store()
+    yield pa.record_batch({"done": [True]})
+
+
+def _attempt(service: Service, request: str | None) -> tuple[str | None, str | None]:
+    try:
+        reply = service.call(request)
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"
+    return (reply, None) if isinstance(reply, str) else (None, f"Not text: {type(reply).__name__}")

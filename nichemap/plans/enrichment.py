@@ -67,7 +67,7 @@ def augment_short_classes(
     A class whose call fails gets no rows and is named in the report.
     """
     # These replies are few, long and costly, so each is stored as soon as it arrives.
-    service = Service.of_chat(client, WRITING_TEMPERATURE, replace(pace, calls_per_task=1))
+    service = Service.of_chat(client, WRITING_TEMPERATURE, replace(pace, chunk_calls=1))
     replies = call_once(few_shot_prompt(spark, data_dir, template), "prompt", service, log_dir)
     if replies_table is not None:
         _add_replies(replies_table, "augment", replies.withColumnRenamed("revised_label", "asked_label"))
@@ -90,12 +90,13 @@ def correct_captions(
 ) -> DataFrame:
     """Spell-correct every caption of the hand-checked sheet, and write the table `spell_checked`.
 
-    Where the corrector raises, the caption stays as it is and the written row has the `error`.
+    Where the corrector raises, the caption stays as it is and the written row has the `error`. Stored
+    answers are reused only for the same corrector; see `Service.of_function`.
     """
     labelled = read_table(spark, data_dir, "reviewed_labels").select(
         "row_id", CAPTION, label_id(reject_to_fallback("revised_label")).alias("label_id")
     )
-    answered = call_once(labelled, CAPTION, Service("spelling", corrector, pace), log_dir)
+    answered = call_once(labelled, CAPTION, Service.of_function(corrector, pace), log_dir)
     corrected = answered.select(*labelled.columns, F.coalesce("reply", CAPTION).alias("spelled_checked_text"), "error")
     written = JobOutput(spark, "corrected-captions", output_dir).table("spell_checked", corrected)
     return written.select("row_id", CAPTION, "spelled_checked_text", present("error").alias("failed"))

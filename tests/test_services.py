@@ -1,8 +1,10 @@
 """Calls to chat clients and correctors. The clients and all their replies are made up for these tests."""
 
+import os
 import sys
 import time
 from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -79,21 +81,40 @@ def test_an_unconfigured_client_fails_before_anything_is_read(spark, tmp_path, c
         job(spark, str(tmp_path / "absent"), replace(client, configured=False), str(tmp_path / "log"))
 
 
-def test_a_job_that_dies_keeps_the_replies_of_its_finished_tasks(spark, tmp_path):
-    requests = spark.range(200).selectExpr("cast(id AS string) AS text")
-    log_dir = tmp_path / "log"
+@dataclass(frozen=True)
+class StoppingClient(CountingClient):
+    """Ends its task at the 450th call: by an interrupt, or as if the machine were lost."""
+
+    killed: bool = False
 
-    def die_once_something_is_stored(text):
-        if any(log_dir.glob("*.parquet")):
+    def complete(self, prompt, temperature):
+        if len(os.listdir(self.folder)) == 450:
+            if self.killed:
+                os._exit(1)
             raise KeyboardInterrupt
-        return f"early {text}"
+        return super().complete(prompt, temperature)
+
 
+@pytest.mark.parametrize(("killed", "paid_twice"), [(False, 0), (True, 50)])
+def test_a_job_that_stops_in_mid_task_keeps_its_replies(spark, tmp_path, client, killed, paid_twice):
+    tables = write_tables(tmp_path / "tables", weekly_posts=[{"media_cn": str(n)} | RUN_WEEK for n in range(600)])
+    label = partial(enrichment.label_candidates, spark, tables, log_dir=str(tmp_path / "log"), pace=Pace(tasks=1))
     with pytest.raises((Py4JJavaError, PySparkException)):
-        call_once(requests, "text", Service("echo", die_once_something_is_stored, Pace(calls_per_task=1)), str(log_dir))
-    replies = call_once(requests, "text", Service("echo", lambda text: f"late {text}"), str(log_dir)).collect()
+        label(StoppingClient(client.folder, killed=killed))
+    assert [row.chat_labels for row in label(client).collect()] == ["푸드@일상"] * 600
+    assert len(client.temperatures()) == 600 + paid_twice
 
-    assert {row.reply.split()[0] for row in replies} == {"early", "late"}
-    assert sorted(int(row.text) for row in replies if row.reply.split()[1] == row.text) == list(range(200))
+
+def test_functions_share_stored_answers_only_with_themselves():
+    def replacing(old, new):
+        return lambda text: text.replace(old, new)
+
+    def names():
+        functions = [replacing("a", "b"), replacing("a", "c"), str.upper, str.lower, lambda t: t + "!", lambda t: t + "?"]
+        functions += [partial(CountingClient(Path(), reply=reply).complete, temperature=0) for reply in "ab"]
+        return [Service.of_function(function).name for function in functions]
+
+    assert names() == names() and len(set(names())) == 8
 
 
 def test_no_more_calls_run_at_once_than_the_pace_allows(spark, tmp_path):
@@ -108,7 +129,7 @@ def test_no_more_calls_run_at_once_than_the_pace_allows(spark, tmp_path):
         return str(count)
 
     requests = spark.range(30).selectExpr("cast(id AS string) AS text")
-    service = Service("counter", count_running_calls, Pace(tasks=2, calls_per_task=5))
+    service = Service("counter", count_running_calls, Pace(tasks=2))
     replies = [row.reply for row in call_once(requests, "text", service, str(tmp_path / "log")).collect()]
     assert len(replies) == 30 and set(replies) <= {"1", "2"}
 
@@ -145,3 +166,6 @@ def test_a_caption_stays_as_it_is_where_the_corrector_fails(spark, tmp_path):
     ]
     written = spark.read.parquet(str(tmp_path / "output/spell_checked.parquet"))
     assert sorted(row.error.split(":")[0] for row in written.collect() if row.error) == ["AttributeError", "Not text"]
+
+    again = enrichment.correct_captions(spark, tables, str.upper, str(tmp_path / "log"), str(tmp_path / "output"))
+    assert min(again.collect()).spelled_checked_text == "TEH"
