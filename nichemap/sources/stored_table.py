@@ -1,33 +1,44 @@
 """A keyed Parquet table that takes upserts all or nothing."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nichemap.sources import storage
 from nichemap.sources.parquet_files import empty_table
 from nichemap.sources.upserts import UpsertReport, checked_report, key_actions
 from nichemap.sources.versions import Version
 
-# Reading costs one anti join per unmerged batch, so they are merged when there are this many.
-MAX_UNMERGED_BATCHES = 8
+# The newest parts are merged when there are this many of like size. So a row is rewritten, and a reader meets
+# parts, only a logarithmic number of times.
+PARTS_PER_MERGE = 4
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """An `UpsertTarget` in a folder. It is empty until it is first written to.
 
-    Readers see the state before a write or after it, never a mix (see `versions`). Earlier states
-    stay in the folder.
+    Readers see the state before a write or after it, never a mix (see `versions`). A row replaces the stored
+    one of its key, unless `combine` is given: an associative function from rows to one row per key.
+
+    Data that this object wrote and that the last `keep_versions` states don't use is removed. What other runs
+    wrote is never removed.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     key: str
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    keep_versions: int = 16
+    # The parts that this object wrote, each with the last version that uses it.
+    _own_parts: dict[str, tuple[storage.OwnFolder, int]] = field(default_factory=dict, init=False, repr=False)
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes don't change the returned DataFrame."""
+        """The current rows. The returned DataFrame stays as it is, and readable for `keep_versions` more writes."""
         return self._overlay(self._latest().content.get("parts", []))
 
     def progress(self) -> dict:
@@ -38,7 +49,7 @@ class StoredTable:
         """Start the table as a copy of rows with unique keys. A table that exists is left alone."""
         version = self._latest()
         if version.number == 0:
-            version.publish_next({"parts": [self._write(rows, version)]})
+            self._publish(version, parts=[self._write(rows, version)])
 
     def upsert(self, rows: DataFrame) -> UpsertReport:
         """Insert new keys, overwrite existing ones with nulls included, and write the merged table."""
@@ -47,30 +58,46 @@ class StoredTable:
         changes = self._write(rows, version)
         report = checked_report(key_actions(self._part(changes), self._overlay(parts), self.key), self.key)
         merged = self._write(self._overlay([*parts, changes]), version) if parts else changes
-        version.publish_next({**version.content, "parts": [merged]})
+        self._publish(version, parts=[merged])
         return report
 
     def upsert_batch(self, rows: DataFrame, **progress: object) -> None:
         """Upsert one of a series of batches, whose keys are unique, and record `progress` with it.
 
         Rows and progress are published together, so a restarted writer knows exactly what is done.
-        Most batches write only their own rows, not the whole table.
+        A batch reads nothing and writes only its own rows, unless it completes a set of parts to merge.
         """
         version = self._latest()
         parts = [*version.content.get("parts", []), self._write(rows, version)]
-        if len(parts) > MAX_UNMERGED_BATCHES:
-            parts = [self._write(self._overlay(parts), version)]
-        version.publish_next({"parts": parts, "progress": version.content.get("progress", {}) | progress})
+        while len(parts) >= PARTS_PER_MERGE and self._of_like_size(parts[-PARTS_PER_MERGE:]):
+            parts[-PARTS_PER_MERGE:] = [self._write(self._overlay(parts[-PARTS_PER_MERGE:]).hint("rebalance"), version)]
+        self._publish(version, parts=parts, progress=version.content.get("progress", {}) | progress)
 
     def _latest(self) -> Version:
         return Version.latest(self.spark, self.root)
 
+    def _publish(self, version: Version, **content: object) -> None:
+        version.publish_next(version.content | content)
+        for name, (folder, last_used) in list(self._own_parts.items()):
+            if name in content["parts"] or name in version.content.get("parts", []):
+                self._own_parts[name] = folder, version.number + 1
+            elif version.number - last_used >= self.keep_versions:
+                self._own_parts.pop(name)[0].remove()
+
+    def _of_like_size(self, parts: list[str]) -> bool:
+        oldest, *newer = (storage.folder_bytes(self.spark, f"{self.root}/{name}") for name in parts)
+        return oldest <= sum(newer)
+
     def _write(self, rows: DataFrame, version: Version) -> str:
-        name = version.new_data_name()
-        typed = rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
-        typed.write.parquet(f"{self.root}/{name}")
+        folder = storage.OwnFolder(self.spark, f"{version.number + 1:010d}", f"{self.root}/data")
+        name = folder.path.removeprefix(f"{self.root}/")
+        self._own_parts[name] = folder, version.number + 1
+        self._typed(rows).write.parquet(folder.path)
         return name
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(rows[column.name].cast(column.dataType) for column in self.schema))
+
     def _part(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{name}")
 
@@ -78,6 +105,8 @@ class StoredTable:
         """The rows of the parts, where a later part replaces an earlier one's rows of the same key."""
         if not parts:
             return empty_table(self.spark, self.schema)
+        if self.combine and len(parts) > 1:
+            return self._typed(self.combine(reduce(DataFrame.union, map(self._part, parts))))
         table = self._part(parts[0])
         for newer in map(self._part, parts[1:]):
             table = table.join(newer, table[self.key].eqNullSafe(newer[self.key]), "left_anti").union(newer)

@@ -6,6 +6,7 @@ nothing that a reader may be using is overwritten.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -25,12 +26,16 @@ class Version:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Version":
-        """The state that readers see now."""
-        names = storage.list_names(spark, f"{root}/versions")
-        if not names:
-            return cls(spark, root, 0, {})
-        content = json.loads(storage.read_bytes(spark, f"{root}/versions/{names[-1]}"))
-        return cls(spark, root, int(names[-1].removesuffix(".json")), content)
+        """The state that readers see now. Numbers have no gaps, so the last is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not storage.exists(spark, _path(root, number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return cls(spark, root, number, json.loads(storage.read_bytes(spark, _path(root, number))) if number else {})
 
     def new_data_name(self) -> str:
         """An unused name under the root for data of the next version."""
@@ -38,5 +43,9 @@ class Version:
 
     def publish_next(self, content: dict) -> None:
         """Make `content` the latest state. Raises `FileExistsError` if another writer came first."""
-        path = f"{self.root}/versions/{self.number + 1:010d}.json"
-        storage.create_file(self.spark, path, json.dumps(content, ensure_ascii=False).encode())
+        encoded = json.dumps(content, ensure_ascii=False).encode()
+        storage.create_file(self.spark, _path(self.root, self.number + 1), encoded)
+
+
+def _path(root: str, number: int) -> str:
+    return f"{root}/versions/{number:010d}.json"

@@ -1,6 +1,7 @@
 """A stream that keeps every account's categories current as posts arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from pyspark.sql.types import ArrayType
 
 from nichemap.models.classifier import Classifier
 from nichemap.operators import votes
+from nichemap.operators.partitioning import KeyCounts
 from nichemap.operators.relational import first_per_key
 from nichemap.sources.schemas import BIGINT, INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import MAIN_FEED
 from nichemap.streaming.runner import in_weeks_of, start, upsert_each_batch
+from nichemap.taxonomy import LABELS
 
 _ACCOUNT_WEEK = ("acnt_id", "iso_year", "iso_week")
 
@@ -31,9 +34,9 @@ CURRENT_CATEGORIES = schema_of(
 )
 
 
-def current_categories(spark: SparkSession, output_dir: str) -> StoredTable:
+def current_categories(spark: SparkSession, output_dir: str, labels: Sequence[str] = LABELS) -> StoredTable:
     """The table that `track_categories` keeps."""
-    return StoredTable(spark, output_dir, CURRENT_CATEGORIES, "acnt_id")
+    return StoredTable(spark, output_dir, CURRENT_CATEGORIES, "acnt_id", partial(add_votes, labels=labels))
 
 
 def track_categories(
@@ -41,26 +44,25 @@ def track_categories(
 ) -> StreamingQuery:
     """Keep the categories of each account of the main feed, voted over its latest week with posts.
 
-    The table is the only state, and each batch upserts just the accounts that it has posts of.
-    `profiles` is read once, at the start.
+    The table is the only state. Each batch upserts just its own votes, without reading the table, which adds
+    them to the earlier ones. `profiles` is read once, at the start.
     """
     in_main_feed = F.col("feed") == MAIN_FEED
-    table = current_categories(posts.sparkSession, output_dir)
+    table = current_categories(posts.sparkSession, output_dir, model.labels)
     leading = materialize(votes.leading_profiles(profiles.where(in_main_feed), _ACCOUNT_WEEK), "leading-profiles")
+    counts = KeyCounts(leading, _ACCOUNT_WEEK)
 
     def changes(batch: DataFrame) -> DataFrame:
-        tallies = votes.tally_accounts(in_weeks_of(leading, batch), batch, model, _ACCOUNT_WEEK)
-        touched = table.read().join(batch.select("acnt_id").distinct(), "acnt_id", "left_semi")
-        return add_votes(touched, tallies, model.labels)
+        tallies = votes.tally_accounts(in_weeks_of(leading, batch), batch, model, _ACCOUNT_WEEK, counts)
+        return add_votes(tallies, model.labels)
 
     main_posts = posts.where(in_main_feed).select(*_ACCOUNT_WEEK, "media_cn")
     return start(main_posts, upsert_each_batch(table, changes), output_dir, interval)
 
 
-def add_votes(current: DataFrame, tallies: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The rows of accounts after new tallies: votes of one week add up, and only the latest week stays."""
+def add_votes(tallies: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per account from several tallies: votes of one week add up, and only the latest week stays."""
     # An account has about one row per week by now, so one shuffle can serve both aggregates.
-    together = tallies.unionByName(current.select(*tallies.columns)).repartition("acnt_id")
-    summed = votes.add_tallies(together, _ACCOUNT_WEEK, len(labels))
+    summed = votes.add_tallies(tallies.repartition("acnt_id"), _ACCOUNT_WEEK, len(labels))
     latest = first_per_key(summed, ["acnt_id"], [-F.col("iso_year"), -F.col("iso_week")])
     return votes.with_categories(latest, labels)

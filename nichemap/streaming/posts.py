@@ -4,7 +4,11 @@ None uses a watermark: a row counts however late it is, and arrival order does n
 The tables that a stream is joined to are read and prepared once, when it starts.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
@@ -13,14 +17,13 @@ from nichemap.functions.text import clean_text
 from nichemap.functions.weeks import is_after_week
 from nichemap.models.classifier import Classifier
 from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
-from nichemap.operators.partitioning import lookup_join
-from nichemap.operators.relational import first_per_key, new_keys_only
+from nichemap.operators.relational import first_per_key
 from nichemap.sources.parquet_files import append_once, read_if_present
 from nichemap.sources.schemas import BIGINT, CAPTION, INT, TEXT, TIME, WEEKLY_POSTS, schema_of
 from nichemap.sources.storage import materialize
 from nichemap.sources.stored_table import StoredTable
 from nichemap.sources.weekly import WeekFolders
-from nichemap.streaming.runner import in_weeks_of, start, state_on_disk, upsert_each_batch
+from nichemap.streaming.runner import in_weeks_of, rebuild_state, start, state_on_disk, upsert_each_batch
 
 LANDED_POSTS = StructType([*WEEKLY_POSTS, StructField("late", BooleanType())])
 POST_PREDICTIONS = schema_of(
@@ -93,14 +96,31 @@ def labelling_queue(spark: SparkSession, output_dir: str) -> DataFrame:
 def queue_captions(posts: DataFrame, calls: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Queue each distinct caption once for labelling, passing over posts that `calls` has a reply for.
 
-    The queue itself is the record of what has been seen, so no second copy of it is kept as state.
+    The state has the digest of each queued caption and is kept on disk, so a batch never reads the queue.
     """
     answered = materialize(calls.where(present("reply")).select("media_id").distinct(), "answered-posts")
+    captioned = _thin_out_copies(posts.where(present("media_cn")).select("media_id", "media_cn"))
+    # A post without an id matches nothing, so it may go to any task.
+    spreader = F.when(F.col("media_id").isNull(), F.hash("media_cn")).otherwise(0)
+    keyed = captioned.withColumn("post", F.struct("media_id", spreader.alias("spreader")))
+    known = answered.dropna().select(F.struct("media_id", F.lit(0).alias("spreader")).alias("post"))
+    captions = _thin_out_copies(keyed.join(known, "post", "left_anti").select("media_cn"))
+    new = captions.withColumn("digest", F.unhex(F.sha2("media_cn", 256))).dropDuplicates(["digest"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        captions = lookup_join(batch, answered, ["media_id"], "left_anti").select("media_cn").distinct()
-        new = new_keys_only(captions, labelling_queue(batch.sparkSession, output_dir), "media_cn")
-        append_once(new.select("media_cn", clean_text("media_cn").alias(CAPTION)), output_dir, f"batch-{batch_id}")
+        queued = batch.select("media_cn", clean_text("media_cn").alias(CAPTION))
+        if not append_once(queued, output_dir, f"batch-{batch_id}"):
+            rebuild_state(batch)
+
+    with state_on_disk(posts.sparkSession):
+        return start(new, write, output_dir, interval)
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats among neighbouring rows. A stream's joins and deduplication shuffle every copy of a hot key."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    captioned = posts.where(present("media_cn")).select("media_id", "media_cn")
-    return start(captioned, write, output_dir, interval)
+    return rows.mapInArrow(distinct_rows, rows.schema)

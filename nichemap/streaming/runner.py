@@ -61,6 +61,11 @@ def in_weeks_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return rows.where(reduce(or_, tests, F.lit(False)))
 
 
+def rebuild_state(batch: DataFrame) -> None:
+    """Compute a replayed batch whose rows are written already, or a stateful query would lack its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 def upsert_each_batch(table: StoredTable, changes: Callable[[DataFrame], DataFrame]) -> BatchWriter:
     """A writer that upserts the `changes` of each batch, unless the table has had that batch before."""
 
@@ -68,7 +73,6 @@ def upsert_each_batch(table: StoredTable, changes: Callable[[DataFrame], DataFra
         if batch_id > table.progress().get("last_batch", -1):
             table.upsert_batch(changes(batch), last_batch=batch_id)
         else:
-            # A replayed batch must still be computed, or a stateful query would not rebuild its state.
-            batch.write.format("noop").mode("append").save()
+            rebuild_state(batch)
 
     return write

@@ -70,6 +70,27 @@ def test_an_account_takes_its_voting_handle_with_its_first_vote(spark, tmp_path)
     assert states == [("lowest", 0), ("voting", 1), ("voting", 1)]
 
 
+@pytest.mark.parametrize("kind", ["dedup", "queue", "categories"])
+def test_a_batch_does_not_read_what_earlier_batches_wrote(spark, tmp_path, kind):
+    tables = write_tables(tmp_path / "tables", model_weights=topic_weights())
+    inbox, output = str(tmp_path / "inbox"), tmp_path / "output"
+
+    def deliver_and_run(*names):
+        rows = [{"acnt_id": name, "media_id": name, "media_cn": name} | RUN_WEEK for name in names]
+        pq.write_to_dataset(arrow_table("weekly_posts", rows), inbox)
+        cli.main(["stream", kind, "--inbox", inbox, "--output-dir", str(output), "--tables", tables])
+
+    deliver_and_run("a", "b")
+    # These files are made unreadable on purpose while the second batch runs.
+    contents = {path: path.read_bytes() for path in output.rglob("*.parquet")}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    deliver_and_run("b", "c")
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert sorted(row[0] for row in STREAMS[kind].read(spark, str(output)).collect()) == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("kind", STREAMS)
 def test_a_result_is_empty_before_anything_has_arrived(spark, tmp_path, kind):
     assert STREAMS[kind].read(spark, str(tmp_path)).collect() == []

@@ -1,6 +1,7 @@
 """Upserts into a stored table and into a database, which is embedded Derby here, and reads from the latter."""
 
 from dataclasses import replace
+from statistics import median
 from uuid import uuid4
 
 import pytest
@@ -8,7 +9,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from nichemap.sources import stored_table
 from nichemap.sources.database import Database, DatabaseTable
 from nichemap.sources.schemas import ACCOUNT_CATEGORIES, MissingColumnsError
 from nichemap.sources.stored_table import StoredTable
@@ -102,13 +102,25 @@ def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     assert Version.latest(spark, str(tmp_path)).content == {"by": "first"}
 
 
-def test_batches_are_merged_from_time_to_time(spark, in_folder, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_UNMERGED_BATCHES", 2)
-    for number, row in enumerate(INCOMING):
-        in_folder.upsert_batch(categories(spark, [row]), last_batch=number)
-        assert len(Version.latest(spark, in_folder.root).content["parts"]) <= 2
-    assert_same_rows(in_folder.read().collect(), AFTER)
-    assert in_folder.progress() == {"last_batch": 2}
+def test_a_batch_costs_its_own_rows_and_only_own_old_parts_expire(spark, in_folder, tmp_path):
+    def sizes():
+        return {path: path.stat().st_size for path in tmp_path.glob("table/data/*/*.parquet")}
+
+    table, of_earlier_run, written = replace(in_folder, keep_versions=2), sizes(), []
+    for number in range(20):
+        rows = spark.range(number * 900, number * 900 + 1000, numPartitions=1).selectExpr(
+            "concat('new ', id)", "sha(string(id))", f"'batch {number}'", "null", "id", "'n'"
+        )
+        before = sizes()
+        table.upsert_batch(rows.toDF(*ACCOUNT_CATEGORIES.names), last_batch=number)
+        written.append(sum(size for path, size in sizes().items() if path not in before))
+        assert len(Version.latest(spark, table.root).content["parts"]) <= 6
+
+    assert median(written[10:]) < 1.2 * written[0] and sum(written) < 4 * 20 * written[0]
+    assert sum(sizes().values()) < 0.8 * sum(written) and of_earlier_run.keys() <= sizes().keys()
+    latest = {f"batch {number}": 900 for number in range(19)} | {"batch 19": 1000, "패션": 2, "푸드": 1}
+    assert dict(table.read().groupBy("main_category").count().collect()) == latest
+    assert table.progress() == {"last_batch": 19}
 
 
 def test_a_failed_insert_rolls_back_the_updates_before_it(spark, database, in_database):
