@@ -21,13 +21,18 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
     return order, chosen[order[offsets[:-1]]].astype(np.int64), offsets
 
 
-def addressed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack records with an `id` for `deliver`."""
-    order, found, offsets = by_bucket(mix(records["id"]), buckets)
+def packed(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that the hashes of the records fall into."""
+    order, found, offsets = by_bucket(hashes, buckets)
     return pa.record_batch({"bucket": found, "records": binary_column(offsets, records.take(order))})
 
 
-def deliver(packed: DataFrame, dtype: np.dtype) -> DataFrame:
+def addressed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Records with an `id`, packed for `deliver`."""
+    return packed(records, mix(records["id"]), buckets)
+
+
+def deliver(rows: DataFrame, dtype: np.dtype) -> DataFrame:
     """One row for each id that records were addressed to: `id`, and all its `records`."""
 
     def regroup(bucket: pa.Table) -> pa.Table:
@@ -36,7 +41,7 @@ def deliver(packed: DataFrame, dtype: np.dtype) -> DataFrame:
         offsets = run_offsets(records["id"])
         return pa.table({"id": records["id"][offsets[:-1]], "records": binary_column(offsets, records)})
 
-    return packed.groupBy("bucket").applyInArrow(regroup, "id long, records binary")
+    return rows.groupBy("bucket").applyInArrow(regroup, "id long, records binary")
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

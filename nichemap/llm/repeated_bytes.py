@@ -79,7 +79,8 @@ def _matches(texts: DataFrame, min_length: int, fragments_per_bucket: int) -> Da
             return _match_bucket(batches, min_length, buckets)
 
         deal = partial(_deal, min_length=min_length, buckets=buckets, crowded=_crowded(anchors, fragments_per_bucket))
-        sharing = texts.join(anchors, "id").withColumn("variant", F.hash("text"))
+        # In a fixed order, a task that is run again settles the same fragments as the lost attempt did.
+        sharing = texts.join(anchors, "id").withColumn("variant", F.hash("text")).sortWithinPartitions("id", "variant")
         dealt = sharing.mapInArrow(deal, f"{records.PACKED}, fragments binary")
         found = dealt.groupBy("bucket").applyInArrow(match_bucket, records.PACKED)
         return store(records.deliver(found, PLACE), "matches")

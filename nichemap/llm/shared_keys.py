@@ -6,6 +6,9 @@ arrays, one for each block of documents and hash bucket, at about nine bytes a k
 A block sends each key once, with the lowest id that has it: the block's other holders are already known
 not to be the first. So a key that a third of all documents share weighs one entry per block, and a bucket
 folds its entries as they stream in.
+
+What a block has settled goes through the key's bucket all the same. A task that is run again may form other
+blocks, and each bucket must then learn the same from it as from the lost attempt.
 """
 
 from collections.abc import Callable, Iterator
@@ -63,7 +66,7 @@ def is_shared(shared: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarra
 
 
 def _fold(keys: np.ndarray, ids: np.ndarray, include_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """A mask that keeps one entry of each key's lowest id, and the records of the entries to report."""
+    """A mask that keeps one entry of each key's lowest id, and the indices of the entries to report."""
     order = stable_order(keys)
     counts = np.diff(run_offsets(keys[order]))
     repeated, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
@@ -76,8 +79,7 @@ def _fold(keys: np.ndarray, ids: np.ndarray, include_first: bool) -> tuple[np.nd
     first[lowest] = True
     if include_first:
         reported = np.concatenate([reported, lowest[np.logical_or.reduceat(later, starts)]])
-    reported.sort()
-    return first, records.from_columns(HELD_KEY, ids[reported], keys[reported])
+    return first, np.sort(reported)
 
 
 def _deal(
@@ -92,7 +94,8 @@ def _deal(
                 parts.append((block["id"].to_numpy()[part_rows][owners], *hashes))
             ids, keys, routes = map(np.concatenate, zip(*parts))
             first, settled = _fold(keys, ids, include_first)
-            yield with_nulls(records.addressed(settled, buckets), _UNSETTLED)
+            held = records.from_columns(HELD_KEY, ids[settled], keys[settled])
+            yield with_nulls(records.packed(held, routes[settled], buckets), _UNSETTLED)
             yield _bucket_rows(ids[first], keys[first], routes[first], buckets)
 
 
@@ -113,23 +116,26 @@ def _bucket_rows(ids: np.ndarray, keys: np.ndarray, routes: np.ndarray, buckets:
 
 
 def _count_bucket(batches: Iterator[pa.RecordBatch], buckets: int, include_first: bool) -> Iterator[pa.RecordBatch]:
-    entries = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    entries, reports = [(np.empty(0, np.uint64), np.empty(0, np.int64))], []
 
     def fold() -> pa.RecordBatch:
         keys, ids = map(np.concatenate, zip(*entries))
         first, settled = _fold(keys, ids, include_first)
-        entries[:] = [(keys[first], ids[first])]
-        return records.addressed(settled, buckets)
+        held = b"".join([*reports, records.from_columns(HELD_KEY, ids[settled], keys[settled]).tobytes()])
+        entries[:], reports[:] = [(keys[first], ids[first])], []
+        return records.addressed(np.frombuffer(held, HELD_KEY), buckets)
 
     unfolded = 0
-    for batch in batches:
-        yield batch.select(["bucket", "records"]).drop_null()
-        for row in batch.select(list(_UNSETTLED)).drop_null().to_pylist():
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["records"]:
+            reports.append(row["records"])
+            unfolded += len(row["records"]) // HELD_KEY.itemsize
+        else:
             keys = np.frombuffer(row["keys"], np.uint64)
             gaps = np.frombuffer(row["id_gaps"], f"u{len(row['id_gaps']) // len(keys)}")
             entries.append((keys, row["first_id"] + np.cumsum(gaps, dtype=np.int64)))
             unfolded += len(keys)
-            if unfolded > _FOLD_KEYS:
-                yield fold()
-                unfolded = 0
+        if unfolded > _FOLD_KEYS:
+            yield fold()
+            unfolded = 0
     yield fold()
