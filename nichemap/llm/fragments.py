@@ -25,7 +25,13 @@ class Fragments:
 
     @classmethod
     def cut(
-        cls, wholes: np.ndarray, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray
+        cls,
+        wholes: np.ndarray,
+        texts: Texts,
+        rows: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        routes: np.ndarray,
     ) -> "Fragments":
         """Ranges of `texts.data`, where text i lies at the place `wholes[i]`."""
         content = suffix_arrays.unpadded(suffix_arrays.padded_rows(texts.data, starts, ends - starts))
@@ -50,13 +56,15 @@ class Fragments:
     def pack(self, buckets: int) -> tuple[np.ndarray, pa.BinaryArray]:
         """The buckets, and each one's fragments compressed. Like bytes of the places are put side by side for that."""
         order, found, offsets = records.by_bucket(self.routes, buckets)
-        places, texts = self.places.take(order).view(np.uint8).reshape(-1, PLACE.itemsize), Texts.of(self.texts.take(order))
+        places = self.places.take(order).view(np.uint8).reshape(-1, PLACE.itemsize)
+        texts = Texts.of(self.texts.take(order))
         compress = zstandard.ZstdCompressor(level=1).compress
         contents = (
             [np.array(b - a, "<i8"), places[a:b].T, texts.data[texts.offsets[a] : texts.offsets[b]]]
             for a, b in pairwise(offsets)
         )
-        return found, pa.array((compress(b"".join(part.tobytes() for part in parts)) for parts in contents), pa.binary())
+        compressed = (compress(b"".join(part.tobytes() for part in parts)) for parts in contents)
+        return found, pa.array(compressed, pa.binary())
 
     def __len__(self) -> int:
         return len(self.places)

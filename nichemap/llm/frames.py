@@ -22,6 +22,11 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit("")).cast("binary")
 
 
+def identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """The rows that have an id, as a long `id` and a binary `text`."""
+    return docs.select(F.col(id_column).cast("long").alias("id"), utf8(text).alias("text")).where("id IS NOT NULL")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

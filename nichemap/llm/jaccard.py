@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nichemap.llm import arrays, minhash
 from nichemap.llm.components import local_components, lowest_connected
-from nichemap.llm.frames import map_groups, unused_name, utf8, with_computed
+from nichemap.llm.frames import identified_texts, map_groups, unused_name, with_computed
 from nichemap.llm.minhash import SIGNATURE_VALUES, Similarity
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.texts import Texts
@@ -107,7 +107,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text: str, scratch: Scratch):
         self._similarity, self._scratch = similarity, scratch
-        self._texts = docs.select(F.col(id_column).cast("long").alias("id"), utf8(text).alias("text")).dropna(subset="id")
+        self._texts = identified_texts(docs, id_column, text)
         sketch = partial(_sketch, width=similarity.words)
         sketches = with_computed(self._texts, "shingles long, signature binary", sketch, F.col("text"))
         sketches = sketches.select("id", _digest("text").alias("digest"), "shingles", "signature")
@@ -183,7 +183,8 @@ def _prune_tiles(rows: pa.RecordBatch, offsets: np.ndarray, similarity: Similari
             np.searchsorted(left, np.arange(part.start, part.stop + 1)), slots[right].astype(np.int32)
         )
         columns = {name: rows[name][part] for name in (*_TILE, "id")}
-        yield pa.record_batch(columns | {"slot": slots[part].astype(np.int32), "partners": partners}).filter(needed[part])
+        columns |= {"slot": slots[part].astype(np.int32), "partners": partners}
+        yield pa.record_batch(columns).filter(needed[part])
 
 
 def _verify_tiles(
@@ -236,6 +237,8 @@ def _tally(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndar
     return pa.record_batch({name: column[links > 0] for name, column in columns.items()})
 
 
-def _list_pairs(ids: np.ndarray, _: np.ndarray, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.RecordBatch:
+def _list_pairs(
+    ids: np.ndarray, _: np.ndarray, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray
+) -> pa.RecordBatch:
     lower, higher = np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
     return pa.record_batch({"left_id": lower, "right_id": higher, "similarity": jaccard})

@@ -152,7 +152,7 @@ def _places(vectors: DataFrame, curves: Curves, count: int, scratch: Scratch) ->
     order = "curve", "key", "id", "asks"
     ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.select("curve", "asks", "id", F.spark_partition_id().alias("range"))
-    placed = scratch.store(ordered.mapInArrow(with_rows_before, "curve long, asks boolean, id long, range int, before long"))
+    placed = scratch.store(ordered.mapInArrow(with_rows_before, f"{ordered.schema.toDDL()}, before long"))
     sizes = dict(placed.groupBy("range").agg(F.count_if(~F.col("asks"))).collect())
     firsts = arrays.offsets_of(np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)]))
     place = F.lit(firsts)[F.col("range")] + F.col("before") - F.col("curve") * count
@@ -198,7 +198,8 @@ def _search(
     def score(block: pa.Table) -> pa.Table:
         asks = block["asks"].to_numpy()
         found = _nearest_in_block(block.filter(~asks), block.filter(asks), k, width)
-        return pa.Table.from_batches(found, pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}))
+        schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+        return pa.Table.from_batches(found, schema)
 
     return _best(seats.groupBy("curve", "block", "copy").applyInArrow(score, _PAIRS), k)
 

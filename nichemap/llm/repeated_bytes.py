@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nichemap.llm import arrays, records, suffix_arrays
 from nichemap.llm.fragments import PLACE, Fragments, moved
-from nichemap.llm.frames import INTERVALS, bucket_count, unused_name, utf8, with_computed, with_nulls
+from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, unused_name, utf8, with_computed, with_nulls
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.shared_keys import HELD_KEY, is_shared, shared_keys
 from nichemap.llm.texts import Texts
@@ -55,12 +55,11 @@ def remove_repeated_bytes(
     """
     if min_length < 1:
         raise ValueError("A match has at least one byte")
-    doc_id = F.col(id_column).cast("long")
-    texts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), utf8(text).alias("text"))
+    texts = identified_texts(docs, id_column, text)
     holder, places = unused_name(docs, "holder"), unused_name(docs, "matches")
     matches = _matches(texts, min_length, fragments_per_bucket).toDF(holder, places)
     return with_computed(
-        docs.join(matches, doc_id == F.col(holder), "left"),
+        docs.join(matches, F.col(id_column) == F.col(holder), "left"),
         f"n_bytes long, n_removed long, removed {INTERVALS}, kept_bytes binary, kept_text string",
         _cut,
         utf8(text),
@@ -132,7 +131,8 @@ def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Ite
         for block, texts in Texts.of(batch["text"]).blocks():
             rows, starts, counts, anchors = _anchor_runs(texts, min_length)
             keys = arrays.mix(anchors)
-            runs, parts = arrays.enumerate_runs(-(-counts // min_length) * is_shared(batch["records"][block], rows, keys))
+            shared = is_shared(batch["records"][block], rows, keys)
+            runs, parts = arrays.enumerate_runs(-(-counts // min_length) * shared)
             firsts = starts[runs] + parts * min_length
             ends = np.minimum(firsts + min_length, (starts + counts)[runs]) + min_length - 1
             wholes = np.zeros(len(texts), PLACE)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.llm import arrays
-from nichemap.llm.frames import INTERVALS, unused_name, utf8, with_computed
+from nichemap.llm.frames import INTERVALS, identified_texts, unused_name, utf8, with_computed
 from nichemap.llm.scratch import store
 from nichemap.llm.shared_keys import is_shared, shared_keys
 from nichemap.llm.texts import Texts
@@ -39,12 +39,11 @@ def remove_repeated_windows(
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    doc_id = F.col(id_column).cast("long")
-    texts = docs.where(doc_id.isNotNull()).select(doc_id.alias("id"), utf8(text).alias("text"))
+    texts = identified_texts(docs, id_column, text)
     holder, hashes = unused_name(docs, "holder"), unused_name(docs, "hashes")
     repeated = store(shared_keys(texts, partial(_window_hashes, window=window)), "windows").toDF(holder, hashes)
     return with_computed(
-        docs.join(repeated, doc_id == F.col(holder), "left"),
+        docs.join(repeated, F.col(id_column) == F.col(holder), "left"),
         f"n_words long, n_removed long, removed {INTERVALS}, kept_text string",
         partial(_cut, window=window),
         utf8(text),

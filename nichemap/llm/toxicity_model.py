@@ -116,8 +116,8 @@ class ToxicityModel:
 
     def to_bytes(self) -> bytes:
         """The model as the content of an .npz file."""
-        file = io.BytesIO()
-        np.savez_compressed(file, settings=json.dumps(asdict(self.settings)), embeddings=self.embeddings, **self.weights)
+        file, settings = io.BytesIO(), json.dumps(asdict(self.settings))
+        np.savez_compressed(file, settings=settings, embeddings=self.embeddings, **self.weights)
         return file.getvalue()
 
     @classmethod

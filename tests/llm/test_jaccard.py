@@ -21,7 +21,11 @@ from tests.llm.corpora import documents, texts_with_repeats, words
 def all_links(texts: list, similarity: Similarity) -> list[tuple[int, int, float]]:
     split = [re.findall(r"[^\x20\x09-\x0d]+", text or "") for text in texts]
     width = similarity.words
-    sets = {n: {tuple(w[at : at + width]) for at in range(max(len(w) - width, 0) + 1)} for n, w in enumerate(split) if w}
+    sets = {
+        doc_id: {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)}
+        for doc_id, found in enumerate(split)
+        if found
+    }
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     pairs = ((a, b, common / (len(sets[a]) + len(sets[b]) - common)) for a, b, common in overlaps)
     return [pair for pair in pairs if pair[2] >= similarity.threshold]
@@ -78,7 +82,8 @@ def test_empty_table(spark):
 
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     def surviving(shared):
-        texts = [" ".join(f"{pair}:{n + side * (90 - shared)}" for n in range(90)) for pair in range(2000) for side in (0, 1)]
+        starts = [(pair, start) for pair in range(2000) for start in (0, 90 - shared)]
+        texts = [" ".join(f"{pair}:{start + n}" for n in range(90)) for pair, start in starts]
         values = minhash.signatures(*minhash.shingles(Texts.of(pa.array(texts)), 1))
         return len(minhash.prune(values, np.arange(0, 4000, 2), np.arange(1, 4000, 2), Similarity())[0])
 
@@ -103,4 +108,5 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert local_components(np.arange(100), *np.array(links).T).tolist() == expected
     with Scratch(spark, "components") as scratch:
         table = spark.createDataFrame([(max(link), min(link)) for link in links], "id long, root long")
-        assert dict(lowest_connected(table, scratch).collect()) == {n: root for n, root in enumerate(expected) if root < n}
+        roots = dict(lowest_connected(table, scratch).collect())
+    assert roots == {n: root for n, root in enumerate(expected) if root < n}

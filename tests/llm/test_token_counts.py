@@ -13,23 +13,24 @@ COUNTS = "source string, lang string, tokenizer string, n_tokens long"
 
 def test_inserts_deletes_and_revisions_add_up_to_a_fresh_count(spark, tmp_path, vocabulary, library):
     def counted(*rows):
-        docs = spark.createDataFrame([(*row, "old") for row in rows], "source string, lang string, text string, n_tokens string")
-        return count_tokens(docs, [vocabulary])
+        docs = spark.createDataFrame(rows, "source string, lang string, text string")
+        return count_tokens(docs.selectExpr("*", "'old' AS n_tokens"), [vocabulary])
 
-    staying = [("web", "en", "same text"), ("web", "en", "same text"), (None, None, None), ("web", "de", "lang " * 50_000)]
+    staying = [("web", "en", "same text")] * 2 + [(None, None, None), ("web", "de", "lang " * 50_000)]
     draft, final, gone = ("web", None, "a draft"), ("web", "en", "the final version of it"), ("spam", "en", "buy now")
     ledger = TokenLedger(spark, str(tmp_path))
     assert ledger.totals().collect() == []
     assert ledger.commit(inserted(counted(*staying, draft, gone)), "first")
     changes = revised(counted(draft), counted(final)).union(deleted(counted(gone)))
-    assert [ledger.commit(changes, 2), ledger.commit(changes, 2), ledger.commit(changes, "first")] == [True, False, False]
+    assert [ledger.commit(changes, batch_id) for batch_id in (2, 2, "first")] == [True, False, False]
     assert ledger.commit(inserted(counted()), "empty")
 
     documents, tokens = Counter(), Counter()
     for *key, text in [*staying, final]:
         documents[tuple(key)] += 1
         tokens[tuple(key)] += len(library.encode(text or ""))
-    assert_same_rows(ledger.totals().collect(), [(*key, vocabulary.version, documents[key], tokens[key]) for key in tokens])
+    expected = [(*key, vocabulary.version, documents[key], tokens[key]) for key in tokens]
+    assert_same_rows(ledger.totals().collect(), expected)
 
 
 def test_a_stopped_commit_and_a_rival_writer_lose_nothing(spark, tmp_path, monkeypatch):

@@ -74,7 +74,8 @@ def test_awkward_rows_stay_with_their_own_columns(spark, model):
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     toxicity.save_toxicity_model(spark, model, str(tmp_path / "model.npz"))
     texts = Texts.of(pa.array(labelled_texts(3, 20)[0]))
-    assert np.array_equal(toxicity.load_toxicity_model(spark, str(tmp_path / "model.npz")).scores(texts), model.scores(texts))
+    loaded = toxicity.load_toxicity_model(spark, str(tmp_path / "model.npz"))
+    assert np.array_equal(loaded.scores(texts), model.scores(texts))
 
 
 @pytest.mark.parametrize("known", [[], [(0, 1)]])
