@@ -7,7 +7,7 @@ one row of logits per text (a classifier) or one vector per token (an encoder).
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -46,8 +46,8 @@ class Network:
 
     def digest(self, spark: SparkSession) -> str:
         """Changes whenever the network's outputs may: with its weights, its tokenizer or its text settings."""
-        files = spark.read.format("binaryFile").load([f"{self.folder}/{name}" for name in (NETWORK_FILE, TOKENIZER_FILE)])
-        contents = sorted(files.select(F.sha2("content", 256)).collect())
+        paths = [f"{self.folder}/{name}" for name in (NETWORK_FILE, TOKENIZER_FILE)]
+        contents = sorted(spark.read.format("binaryFile").load(paths).select(F.sha2("content", 256)).collect())
         return hashlib.sha256(repr((contents, self.settings)).encode()).hexdigest()
 
     def apply(self, rows: DataFrame, text: ColumnOrName, output: str) -> DataFrame:

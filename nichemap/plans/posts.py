@@ -64,7 +64,8 @@ def score_all_posts(spark: SparkSession, data_dir: str, model_dir: str, run_date
     those of its own folder. Connected posts have no feed or week, and take the main feed of the run date's week.
     """
     weekly_profiles, weekly_posts = weekly_collection(spark, data_dir)
-    profiles, posts = (stack_accounts(read_table(spark, data_dir, f"connected_{kind}")) for kind in ("profiles", "posts"))
+    connected = (read_table(spark, data_dir, name) for name in ("connected_profiles", "connected_posts"))
+    profiles, posts = map(stack_accounts, connected)
     pairs = stack_accounts(
         pair_posts(weekly_profiles, weekly_posts),
         pair_posts(profiles, stack_accounts(weekly_posts, posts), ["acnt_id"], carried=FOLDER),

@@ -137,13 +137,14 @@ def test_saved_models_of_both_kinds_are_evaluated_with_labels_matched_by_name(sp
     rows = [{"row_id": n, "media_cn_cleaned": text, "label_id": label} for n, (text, label) in enumerate(labelled)]
     tables = write_tables(tmp_path / "tables", spell_checked=rows, model_weights=topic_weights("text_a"))
     save_model(spark, supplied_model(spark, tables, "text_a"), str(tmp_path / "words.v1"))
-    folders = [str(tmp_path / "words.v1"), export(tmp_path / "text", True), export(tmp_path / "mirror", True, LABELS[::-1])]
+    mirrored = export(tmp_path / "mirror", classifier=True, labels=LABELS[::-1])
+    folders = [str(tmp_path / "words.v1"), export(tmp_path / "text", classifier=True), mirrored]
 
     predicted = evaluation.evaluate_saved_models(spark, tables, folders, str(tmp_path / "output"))
     expected = {"words.v1": [0, 25, 0], "text": [0, 25, 0], "mirror": [25, 0, 0], "ensemble": [0, 25, 0]}
     assert_same_rows(
         predicted.select("model_nm", "source_id", "predicted_label", "correct").collect(),
-        [(name, n, label, None if n == 2 else label == 0) for name in expected for n, label in enumerate(expected[name])],
+        [(name, n, best, best == 0 if n < 2 else None) for name in expected for n, best in enumerate(expected[name])],
     )
     assert latest_report(tmp_path / "output") == {"accuracy": dict.fromkeys(expected, 0.5)}
     assert spark.read.csv(str(tmp_path / "output/ensemble_predictions.csv"), header=True).count() == 3

@@ -110,7 +110,8 @@ def test_functions_share_stored_answers_only_with_themselves():
         return lambda text: text.replace(old, new)
 
     def names():
-        functions = [replacing("a", "b"), replacing("a", "c"), str.upper, str.lower, lambda t: t + "!", lambda t: t + "?"]
+        functions = [replacing("a", "b"), replacing("a", "c"), str.upper, str.lower]
+        functions += [lambda text: text + "!", lambda text: text + "?"]
         functions += [partial(CountingClient(Path(), reply=reply).complete, temperature=0) for reply in "ab"]
         return [Service.of_function(function).name for function in functions]
 

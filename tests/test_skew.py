@@ -95,7 +95,8 @@ def test_an_account_whose_rows_lie_together_is_dealt_out_too(spark):
 def test_a_task_deals_its_rows_alike_in_whatever_order_they_come(spark):
     def tasks(ids):
         rows = ids.selectExpr("0L AS key", "id", "map(id, id) AS unhashable")
-        return dict(lookup_join(rows, spark.range(1).toDF("key"), ["key"]).select("id", F.spark_partition_id()).collect())
+        joined = lookup_join(rows, spark.range(1).toDF("key"), ["key"])
+        return dict(joined.select("id", F.spark_partition_id()).collect())
 
     forwards = tasks(spark.range(0, 500, 1, numPartitions=1))
     assert forwards == tasks(spark.range(499, -1, -1, numPartitions=1))
