@@ -21,6 +21,7 @@ _GRAM_BYTES = (4, 5, 6)
 
 _WINDOWS_AT_ONCE = 512
 _BATCH_TEXTS = 48
+_EASY_TEXT_ODDS = 0.05
 
 # Each window gives evidence of 0 or more. A text's logit is that of its worst windows, less a fixed benefit of
 # the doubt. So one vile passage condemns a text of any length, and length alone condemns none.
@@ -132,7 +133,7 @@ class ToxicityModel:
 
         Only the worst windows of a text have a gradient. Each epoch finds them for every text, and then trains
         on those, with both classes equally often. A toxic text often shows only its very worst ones, so that
-        a single offence comes to suffice.
+        a single offence comes to suffice. A clean text is drawn the more often, the more it is mistaken for toxic.
 
         Unless texts with words of both classes are given, there is nothing to tell apart, and the model finds
         no text toxic.
@@ -151,8 +152,10 @@ class ToxicityModel:
         for epoch in range(settings.epochs):
             suspicion = model._window_logits(reading) if epoch else model._window_evidence(reading)
             worst = reading.worst_windows(suspicion)
+            odds = _text_scores(np.append(suspicion, -np.inf)[worst[classes[0]]]) + _EASY_TEXT_ODDS
             for _ in range(settings.steps_per_epoch):
-                batch = np.concatenate([chance.choice(members, _BATCH_TEXTS // 2) for members in classes])
+                clean = chance.choice(classes[0], _BATCH_TEXTS // 2, p=odds / odds.sum())
+                batch = np.concatenate([clean, chance.choice(classes[1], _BATCH_TEXTS // 2)])
                 hidden = np.arange(_WORST_WINDOWS) > chance.integers(_WORST_WINDOWS, size=(len(batch), 1))
                 shown = np.where(hidden & toxic[batch, None], -1, worst[batch])
                 model._learn(reading, shown, toxic[batch], optimiser, 1 - epoch / settings.epochs)
@@ -200,12 +203,15 @@ def _text_scores(worst_logits: np.ndarray) -> np.ndarray:
 def _evidence(reading: _Reading, classes: tuple[np.ndarray, np.ndarray], size: int) -> np.ndarray:
     """A starting value for one component of the embeddings: how surely a feature is commoner in toxic texts.
 
-    It is how far the log ratio of its shares of the two classes exceeds 1, less two standard errors. From a random
-    start, the network would seldom pick the one window in hundreds that a label is about.
+    It is how far the log ratio of its rates per text exceeds 1, less two standard errors. A rate counts each
+    different word that has the feature, so a family of words stands out; the error goes by the texts that have
+    any. From a random start, the network would seldom pick the one window in hundreds that a label is about.
     """
-    holders = np.full((2, size), 0.5)
-    for counts, members in zip(holders, classes):
+    uses, holders = np.full((2, 2, size), 0.5)
+    for label, members in enumerate(classes):
         for member in members:
-            counts[reading.features(reading.words[slice(*reading.word_offsets[member : member + 2])])[1]] += 1
-    ratio = np.log(holders[1] / holders[0] * len(classes[0]) / len(classes[1]))
+            _, features = reading.features(np.unique(reading.words[slice(*reading.word_offsets[member : member + 2])]))
+            np.add.at(uses[label], features, 1.0)
+            holders[label, features] += 1
+    ratio = np.log(uses[1] / uses[0] * len(classes[0]) / len(classes[1]))
     return np.maximum(ratio - 2 * np.sqrt((1 / holders).sum(axis=0)) - 1, 0)
