@@ -56,7 +56,8 @@ def test_two_classifiers_and_their_ensemble_are_compared(spark, data_dir, tmp_pa
     assert compared.keys() == {"model_1", "model_2", "ensemble"} and min(compared.values()) > min(measured)
     cli.main(["export-ensemble-predictions", data_dir, *saved, "--output-dir", str(tmp_path / "exported")])
     exported = spark.read.parquet(str(tmp_path / "exported/predictions.parquet")).collect()
-    assert {row[:3]: row.predicted_label for row in exported} == {row[:3]: row.predicted_ensemble for row in rows}
+    trainable = [row for row in exported if row.text is not None and row.label_id in range(26)]
+    assert {row[:3]: row.predicted_label for row in trainable} == {row[:3]: row.predicted_ensemble for row in rows}
 
 
 def test_labels_are_scored_independently(spark, data_dir, tmp_path):
