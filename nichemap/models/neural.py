@@ -7,7 +7,7 @@ one row of logits per text (a classifier) or one vector per token (an encoder).
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -41,7 +41,7 @@ class Network:
     providers: tuple[str, ...] = ("CPUExecutionProvider",)
 
     def config(self, spark: SparkSession) -> dict:
-        """The export's settings, such as `hidden_size` and `id2label`."""
+        """The export's settings, such as `id2label`."""
         return json.loads(storage.read_bytes(spark, f"{self.folder}/{CONFIG_FILE}"))
 
     def digest(self, spark: SparkSession) -> str:
@@ -72,14 +72,27 @@ class Network:
 
 @dataclass(frozen=True, eq=False)
 class LinearHead:
-    """The classification layer on top of an encoder. The last row of `weights` is the bias."""
+    """The classification layer on top of an encoder. The last row of `weights` is the bias.
+
+    Vectors are standardised by `centre` and `spread` first. An encoder's vectors differ so little from their
+    mean that a few epochs would otherwise learn nothing but how common each label is.
+    """
 
     weights: np.ndarray
+    centre: Sequence[float] | float = 0.0
+    spread: float = 1.0
 
     @classmethod
-    def untrained(cls, hidden_size: int, label_count: int) -> "LinearHead":
-        """A head that finds all labels equally likely."""
-        return cls(np.zeros((hidden_size + 1, label_count), np.int64))
+    def untrained(cls, rows: DataFrame, vectors: str, label_count: int) -> "LinearHead":
+        """A head that finds all labels equally likely, standardised for a column of training vectors."""
+        # Decimals add up to the same total in any order, so a resumed run starts from the same head.
+        value = F.col("col").cast("decimal(12, 6)")
+        moments = rows.select(F.posexplode(vectors)).groupBy("pos").agg(F.avg(value), F.avg(value * value)).collect()
+        if not moments:
+            raise ValueError("There are no rows to make a model of")
+        _, means, squares = np.array(sorted(moments), float).T
+        spread = float(np.sqrt(max((squares - means**2).mean(), 1e-6)))
+        return cls(np.zeros((len(means) + 1, label_count), np.int64), means.tolist(), spread)
 
     def score(self, rows: DataFrame, vectors: ColumnOrName, output: str = "logits") -> DataFrame:
         """Add the logits of a column of encoder vectors."""
@@ -97,7 +110,8 @@ class LinearHead:
             yield every_row, self._values(vectors.slice(start, batch_size))
 
     def _values(self, vectors: pa.Array) -> np.ndarray:
-        return np.column_stack([to_matrix(vectors, len(self.weights) - 1), np.ones(len(vectors))])
+        standardised = (to_matrix(vectors, len(self.weights) - 1) - self.centre) / self.spread
+        return np.column_stack([standardised, np.ones(len(vectors))])
 
 
 @dataclass(frozen=True, eq=False)

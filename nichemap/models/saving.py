@@ -26,7 +26,8 @@ def save_model(spark: SparkSession, model: TrainedModel, folder: str) -> None:
     if isinstance(model, NeuralClassifier):
         for name in (NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE):
             storage.copy_file(spark, f"{model.network.folder}/{name}", f"{folder}/{data}/{name}")
-        card |= {"network": data, "head": model.head.weights.tolist()}
+        head = model.head
+        card |= {"network": data, "head": head.weights.tolist(), "scaling": [head.centre, head.spread]}
     else:
         model.weight_table(spark).write.parquet(f"{folder}/{data}")
         card["word_weights"] = data
@@ -52,6 +53,7 @@ def _as_saved(spark: SparkSession, folder: str, reads: TextSettings) -> Classifi
     labels, settings = tuple(card["labels"]), TextSettings(**card["settings"])
     if "head" in card:
         encoder = card.get("encoder") or f"{folder}/{card['network']}"
-        return NeuralClassifier(Network(encoder, settings), labels, LinearHead(np.array(card["head"])))
+        head = LinearHead(np.array(card["head"]), *card.get("scaling", ()))
+        return NeuralClassifier(Network(encoder, settings), labels, head)
     weights = spark.read.schema(WEIGHT_TABLE).parquet(f"{folder}/{card['word_weights']}")
     return from_weight_table(weights, settings, labels)

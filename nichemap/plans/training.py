@@ -187,7 +187,7 @@ def fine_tune_head(
     vectors_name = f"vectors-{corpus_digest}-{encoder.digest(spark)[:16]}"
     examples = output.table_once(vectors_name, encoder.apply(texts, "input", "input"))
 
-    untrained = LinearHead.untrained(encoder.config(spark)["hidden_size"], len(LABELS))
+    untrained = LinearHead.untrained(_part(examples, TRAIN), "input", len(LABELS))
     head = train_epochs(untrained, examples, epochs, f"{_checkpoint_dir(output)}/{vectors_name}").model
     model = _save_and_load(output, NeuralClassifier(encoder, LABELS, head))
     return _predict_and_report(output, model.head.score(examples, "input"))
