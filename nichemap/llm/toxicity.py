@@ -17,8 +17,8 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     settings: NetworkSettings = NetworkSettings(),
-    rows_per_class: int = 1200,
-    bytes_per_class: int = 2**23,
+    rows_per_class: int = 2500,
+    bytes_per_class: int = 5 * 2**20,
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -34,9 +34,10 @@ def train_toxicity_model(
     doc_id = F.col(id_column).cast("long").alias("id")
     known = labels.select(doc_id, F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id).distinct(), "id")
-    by_chance = Window.partitionBy("toxic").orderBy(F.xxhash64("id"))
-    picked = known.withColumn("number", F.row_number().over(by_chance)).where(F.col("number") <= rows_per_class)
+    clean, toxic = (known.where(F.col("toxic") == value).orderBy(F.xxhash64("id")) for value in (0, 1))
+    picked = clean.limit(rows_per_class).union(toxic.limit(rows_per_class))
 
+    by_chance = Window.partitionBy("toxic").orderBy(F.xxhash64("id"))
     size = F.octet_length("text")
     examples = docs.select(doc_id, utf8(text).alias("text")).join(F.broadcast(picked), "id")
     examples = examples.groupBy("toxic", "id").agg(F.max("text").alias("text")).where(size <= bytes_per_class)
