@@ -11,7 +11,7 @@ from nichemap.operators.partitioning import lookup_join
 def lowest_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
     """From links of an `id` to a lower `root`: each such id once, with the lowest id of its component as `root`.
 
-    In each round, an id keeps its lowest link and hands the others over to that one's end. Every link then
+    In each pass, an id keeps its lowest link and hands the others over to that one's end. Every link then
     skips ahead to the lowest link of its own end, so chains halve. All of it is aggregates and joins to one
     row per key: no task gathers a component, however large.
     """

@@ -15,10 +15,10 @@ import numpy as np
 # A piece is small if at least this many fit into a sequence. Best fit wastes next to nothing on those.
 _SMALL_PER_SEQUENCE = 4
 
-# The search for configurations ends within this share of the optimum, or after so many rounds. Whenever it
+# The search for configurations ends within this share of the optimum, or after so many passes. Whenever it
 # ends, the configurations hold all pieces.
 _OPTIMALITY_GAP = 1e-4
-_MAX_ROUNDS = 300
+_MAX_PASSES = 300
 
 
 class Slots(NamedTuple):
@@ -85,7 +85,7 @@ def best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[
     # Slightly unequal demands keep the simplex from cycling among equally good bases.
     copies = inverse @ (wanted * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
     prices = inverse.sum(axis=0)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_PASSES):
         offers = _most_valuable_configurations(sizes, prices, capacity)
         at_least = max(copies.sum() / (offers @ prices).max(), sizes @ wanted / capacity)
         if copies.sum() < at_least * (1 + _OPTIMALITY_GAP):
