@@ -150,11 +150,14 @@ class _Packing:
 
         Each place takes the longest piece that leaves room for the later places. So what rounding has set aside
         is handed on instead of wasted, and the pieces that still wait fit the remaining places all the more.
+        If that leaves room for another large piece, it is a place too.
         """
         while copies:
             chosen, room = Counter(), self._capacity - sum(sizes)
-            for size in sizes:
+            for size in sizes + [0] * (_SMALL_PER_SEQUENCE - 1 - len(sizes)):
                 room += size
+                if room <= self._capacity // _SMALL_PER_SEQUENCE:
+                    break
                 fitting = (self._lengths[i] for i in reversed(range(bisect_right(self._lengths, room))))
                 if length := next((length for length in fitting if self._waiting[length] > chosen[length]), 0):
                     chosen[length] += 1
