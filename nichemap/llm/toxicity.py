@@ -1,5 +1,8 @@
 """Training a toxicity model on labelled documents, and scoring and filtering a corpus with it."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,24 +15,25 @@ from nichemap.sources import storage
 # Each distinct word of this much text is embedded once.
 _SCORING_BLOCK_BYTES = 2**21
 
+ROWS_PER_CLASS, BYTES_PER_CLASS = 2500, 5 * 2**20
 
-def train_toxicity_model(
+
+def training_sample(
     docs: DataFrame,
     labels: DataFrame,
-    settings: NetworkSettings = NetworkSettings(),
-    rows_per_class: int = 2500,
-    bytes_per_class: int = 5 * 2**20,
+    rows_per_class: int = ROWS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-) -> ToxicityModel:
-    """Fit a model on a sample of the documents that `labels` marks 0 or 1.
+) -> DataFrame:
+    """A bounded sample of the documents that `labels` marks 0 or 1: `id`, `toxic` and the binary `text`.
 
-    The sample is bounded: of each class, the `rows_per_class` documents with the lowest hash of their id, as
-    whole texts, and of those as many as fit into `bytes_per_class`. It does not depend on the partitioning.
+    Of each class, it has the `rows_per_class` documents with the lowest hash of their id, as whole texts, and
+    of those as many as fit into `bytes_per_class`. It does not depend on the partitioning.
 
     Null labels, and labels without a document, are ignored. An id with both labels counts as toxic, and
-    repeated documents count once. See `ToxicityModel.fit` for a sample that lacks a class.
+    repeated documents count once.
     """
     doc_id = F.col(id_column).cast("long").alias("id")
     known = labels.select(doc_id, F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
@@ -42,8 +46,31 @@ def train_toxicity_model(
     examples = docs.select(doc_id, utf8(text).alias("text")).join(F.broadcast(picked), "id")
     examples = examples.groupBy("toxic", "id").agg(F.max("text").alias("text")).where(size <= bytes_per_class)
     examples = examples.withColumn("total", F.sum(size).over(by_chance)).where(F.col("total") <= bytes_per_class)
-    sample = examples.toArrow().sort_by("id")
-    return ToxicityModel.fit(Texts.of(sample["text"]), sample["toxic"].to_numpy() == 1, settings)
+    return examples.select("id", "toxic", "text")
+
+
+def train_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: NetworkSettings = NetworkSettings(),
+    rows_per_class: int = ROWS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
+    **columns: str,
+) -> ToxicityModel:
+    """Fit a model on the `training_sample` with these bounds and column names.
+
+    One task does that, with some twenty times the sample's size in memory. See `ToxicityModel.fit` for a
+    sample that lacks a class.
+    """
+    schema = pa.schema({"id": pa.int64(), "toxic": pa.int32(), "text": pa.large_binary()})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> bytes:
+        sample = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema).sort_by("id")
+        return ToxicityModel.fit(Texts.of(sample["text"]), sample["toxic"].to_numpy() == 1, settings).to_bytes()
+
+    gathered = training_sample(docs, labels, rows_per_class, bytes_per_class, **columns).repartition(1)
+    fitted = gathered.mapInArrow(lambda batches: [pa.record_batch({"model": [fit(batches)]})], "model binary").collect()
+    return ToxicityModel.from_bytes(fitted[0].model if fitted else fit(iter(())))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -19,6 +19,7 @@ from nichemap.llm.texts import Texts
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() or chr(byte) in "*$@" for byte in range(256))
 _GRAM_BYTES = (4, 5, 6)
 
+_FEATURE_BLOCK_BYTES = 2**16
 _WINDOWS_AT_ONCE = 512
 _BATCH_TEXTS = 48
 _EASY_TEXT_ODDS = 0.05
@@ -89,6 +90,12 @@ class _Reading:
 def _features(spellings: pa.BinaryArray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word has one feature for itself, and one for each n-gram of it between marks for its two ends."""
     marked = Texts.of(pc.binary_join_element_wise(b"<", spellings, b">", b""))
+    blocks = [block for _, block in marked.blocks(_FEATURE_BLOCK_BYTES)] or [marked]
+    counts, features = zip(*(_block_features(block, size) for block in blocks))
+    return arrays.offsets_of(np.concatenate(counts)), np.concatenate(features, dtype=np.int64)
+
+
+def _block_features(marked: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     bytes_left = np.repeat(marked.offsets[1:], np.diff(marked.offsets)) - np.arange(len(marked.data))
     hashes = np.zeros((len(marked.data), len(_GRAM_BYTES) + 1), np.uint32)
     present = np.zeros(hashes.shape, bool)
@@ -98,7 +105,7 @@ def _features(spellings: pa.BinaryArray, size: int) -> tuple[np.ndarray, np.ndar
     whole_words = marked.words(np.ones(len(marked.data), bool))
     hashes[whole_words.starts, -1], present[whole_words.starts, -1] = whole_words.hashes() >> 32, True
     counts = 1 + sum(np.maximum(np.diff(marked.offsets) - width + 1, 0) for width in _GRAM_BYTES)
-    return arrays.offsets_of(counts), (hashes[present] % np.uint32(size)).astype(np.int64)
+    return counts, hashes[present] % np.uint32(size)
 
 
 @dataclass(frozen=True)

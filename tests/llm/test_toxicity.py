@@ -8,7 +8,7 @@ import pytest
 
 from nichemap.llm import recurrent, toxicity
 from nichemap.llm.texts import Texts
-from nichemap.llm.toxicity_model import NetworkSettings, ToxicityModel
+from nichemap.llm.toxicity_model import NetworkSettings
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, words
 
 INSULTS = ["grobnik", "snarfle", "dweezil"]
@@ -85,7 +85,7 @@ def test_without_both_classes_nothing_is_toxic(spark, known):
     assert untaught.scores(Texts.of(pa.array(texts))).max() < 0.5
 
 
-def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(ToxicityModel, "fit", lambda texts, toxic, settings: np.bincount(toxic).tolist())
+def test_the_sample_keeps_to_its_bounds(spark):
     docs, known = documents(spark, ["short", "x" * 100] * 20), labels_of(spark, [(n, n % 2) for n in range(40)])
-    assert toxicity.train_toxicity_model(docs, known, rows_per_class=7, bytes_per_class=350) == [7, 3]
+    sample = toxicity.training_sample(docs, known, rows_per_class=7, bytes_per_class=350)
+    assert dict(sample.groupBy("toxic").count().collect()) == {0: 7, 1: 3}
