@@ -7,7 +7,8 @@
 4. Only documents with a surviving pair bring their text to the tile, where the pair is verified exactly.
 
 Candidate pairs exist only as arrays inside a task. Exact link counts do take time in proportion to the links,
-so n different texts that all resemble each other cost n * n / 2 comparisons, spread over the cluster.
+so n different texts that all resemble each other cost n * n / 2 comparisons, spread over the cluster. Their
+class alone takes comparisons in proportion to n: see `near_copy_classes`.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,7 +35,8 @@ _BLOCK_SHINGLES = 2**19
 
 _PAIRS_AT_ONCE = 2**18
 _SHINGLES_AT_ONCE = 2048
-_TILE = ("band", "bucket", "part")
+_BUCKET = ["band", "bucket"]
+_TILE = (*_BUCKET, "part")
 
 # From the ids and copy counts of a tile's documents, and its links and their similarities, to rows.
 _Report = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
@@ -55,15 +57,15 @@ def similarity_classes(
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, similarity, id_column, text, scratch)
-        tallies = scratch.store(join.links(_tally, "id long, root long, links long"))
+        tallies = join.tallies(join.all_tiles())
         degrees = tallies.groupBy("id").agg(F.sum("links").alias("links"))
-        roots = lowest_connected(tallies.where(F.col("root") < F.col("id")), scratch)
+        roots = lowest_connected(_links_to_roots(tallies), scratch)
         classes = join.originals.join(degrees, "id", "left").join(roots, "id", "left").select(
             "digest",
             F.coalesce("root", "id").alias("class_id"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
-        members = lookup_join(join.documents.select("id", "digest"), classes, ["digest"], "left").select(
+        members = join.with_copies(classes).select(
             F.col("id").alias(id_column),
             F.coalesce("class_id", "id").alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -71,6 +73,25 @@ def similarity_classes(
         return store(members, "classes")
 
 
+def near_copy_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The id and `class_id` of `similarity_classes`, with the same treatment of odd rows, but no link counts.
+
+    A link between two documents that are known to be of one class changes nothing, so a crowd of near copies
+    need not be compared with itself. Each bucket is first compared with one of its blocks, which connects most
+    of a crowd. Whatever stays outside a bucket's largest class is then compared with all of that bucket.
+    """
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        join = _Join(docs, similarity, id_column, text, scratch)
+        roots = lowest_connected(_links_to_roots(join.tallies(join.tiles_of_first_block())), scratch)
+        if (undecided := join.undecided_tiles(roots)) is not None:
+            roots = lowest_connected(roots.union(_links_to_roots(join.tallies(undecided))), scratch)
+        classes = join.originals.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("class_id"))
+        class_id = F.coalesce("class_id", "id").alias("class_id")
+        return store(join.with_copies(classes).select(F.col("id").alias(id_column), class_id), "classes")
+
+
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
@@ -82,9 +103,9 @@ def similar_pairs(
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, similarity, id_column, text, scratch)
         originals = join.originals.select("digest", F.col("id").alias("original_id"))
-        members = lookup_join(join.documents.select("id", "digest"), originals, ["digest"], "left")
-        members = members.select(F.col("id").alias(id_column), F.coalesce("original_id", "id").alias("original_id"))
-        pairs = join.links(_list_pairs, "left_id long, right_id long, similarity double")
+        original_id = F.coalesce("original_id", "id").alias("original_id")
+        members = join.with_copies(originals).select(F.col("id").alias(id_column), original_id)
+        pairs = join.links(join.all_tiles(), _list_pairs, "left_id long, right_id long, similarity double")
         return store(pairs, "pairs"), store(members, "originals")
 
 
@@ -92,7 +113,7 @@ def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows of the lowest id of each class, and those without an id, with their columns unchanged."""
-    classes = similarity_classes(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), similarity)
+    classes = near_copy_classes(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), similarity)
     copy = unused_name(docs, "copy")
     copies = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias(copy))
     return docs.join(copies, F.col(id_column) == F.col(copy), "left_anti")
@@ -115,10 +136,61 @@ class _Join:
         worded = self.documents.where(F.col("shingles") > 0)
         self.originals = scratch.store(first_per_key(worded, ["digest"], ["id"], count_as="copies"))
 
-    def links(self, report: _Report, schema: str) -> DataFrame:
+        width = 2 * similarity.band_values
+        bands = [F.xxhash64(F.substring("signature", at + 1, width)) for at in range(0, 2 * SIGNATURE_VALUES, width)]
+        self._entries = self.originals.select("id", "shingles", F.posexplode(F.array(*bands)).alias(*_BUCKET))
+        buckets = self._entries.groupBy(*_BUCKET).agg(
+            F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.ceil(_load()).alias("blocks")
+        )
+        # Near copies agree in most bands. Of buckets with the same members, only the first has anything to find.
+        buckets = first_per_key(buckets.where(F.col("size") > 1), ["size", "members"], ["band"])
+        self._buckets = scratch.store(buckets.select(*_BUCKET, "blocks"))
+
+    def with_copies(self, by_digest: DataFrame) -> DataFrame:
+        """Each document's `id`, with the columns that a table of one row per `digest` has for its text."""
+        return lookup_join(self.documents.select("id", "digest"), by_digest, ["digest"], "left")
+
+    def all_tiles(self) -> DataFrame:
+        """Tiles in which each two members of a bucket meet."""
+        return self._tiles(self._seats(self._buckets), leading=F.col("blocks"))
+
+    def tiles_of_first_block(self) -> DataFrame:
+        """Tiles in which the first block of each bucket meets all of that bucket."""
+        return self._tiles(self._seats(self._buckets), leading=F.lit(1))
+
+    def undecided_tiles(self, roots: DataFrame) -> DataFrame | None:
+        """Tiles for the pairs that `tiles_of_first_block` leaves out, but for those within a bucket's largest class.
+
+        `roots` gives the classes that are known so far. Returns None if there is no such pair.
+        """
+        crowded = self._buckets.where(F.col("blocks") > 1)
+        if crowded.isEmpty():
+            return None
+        seats = self._seats(self._scratch.store(crowded)).where(F.col("block") > 0).join(roots, "id", "left")
+        seats = self._scratch.store(seats.select(*_BUCKET, "id", "shingles", F.coalesce("root", "id").alias("root")))
+        classes = seats.groupBy(*_BUCKET, "root").agg(_load().alias("load"))
+        layouts = classes.groupBy(*_BUCKET).agg(
+            F.max(F.struct("load", "root"))["root"].alias("largest"),
+            F.ceil(F.max("load")).alias("inner"),
+            F.when(F.count("*") > 1, F.ceil(F.sum("load") - F.max("load"))).alias("outer"),
+        )
+        layouts = self._scratch.store(layouts.where(F.col("outer").isNotNull()))
+        if layouts.isEmpty():
+            return None
+
+        draw, outer = F.xxhash64("id", "bucket"), F.col("outer")
+        block = F.when(F.col("root") == F.col("largest"), outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+        seats = lookup_join(seats, layouts, _BUCKET).withColumns({"block": block, "blocks": outer + F.col("inner")})
+        return self._tiles(seats, leading=outer)
+
+    def tallies(self, tiles: DataFrame) -> DataFrame:
+        """For each tile and document that is linked in it: `id`, the lowest id it reaches as `root`, and `links`."""
+        return self._scratch.store(self.links(tiles, _tally, "id long, root long, links long"))
+
+    def links(self, tiles: DataFrame, report: _Report, schema: str) -> DataFrame:
         """What `report` makes of the verified links of each tile."""
         candidates = map_groups(
-            self._tiles(),
+            tiles,
             _TILE,
             ["block", "id"],
             partial(_prune_tiles, similarity=self._similarity),
@@ -131,30 +203,33 @@ class _Join:
         verify = partial(_verify_tiles, similarity=self._similarity, report=report)
         return map_groups(called, _TILE, ["slot"], verify, schema)
 
-    def _tiles(self) -> DataFrame:
-        """Each original with its signature, once for each tile that it is in."""
-        width = 2 * self._similarity.band_values
-        bands = [F.xxhash64(F.substring("signature", at + 1, width)) for at in range(0, 2 * SIGNATURE_VALUES, width)]
-        entries = self.originals.select("id", "shingles", F.posexplode(F.array(*bands)).alias("band", "bucket"))
-
-        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("shingles") / _BLOCK_SHINGLES))
-        buckets = entries.groupBy("band", "bucket").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), blocks.alias("blocks")
-        )
-        # Near copies agree in most bands. Of buckets with the same members, only the first has anything to find.
-        buckets = first_per_key(buckets.where(F.col("size") > 1), ["size", "members"], ["band"])
-        buckets = self._scratch.store(buckets.select("band", "bucket", "blocks"))
-
-        seats = lookup_join(entries.drop("shingles"), buckets, ["band", "bucket"])
-        seats = seats.join(self.originals.select("id", "signature"), "id")
-        block, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other")
-        return seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-            *("band", "bucket", "id", "signature"),
+    def _seats(self, buckets: DataFrame) -> DataFrame:
+        """The members of these buckets, each with its `block` among the bucket's `blocks`."""
+        return lookup_join(self._entries, buckets, _BUCKET).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+
+    def _tiles(self, seats: DataFrame, leading: Column) -> DataFrame:
+        """Each seat with its signature, once per tile. A tile is one of the first `leading` blocks with any block."""
+        block, other = F.col("block"), F.col("other")
+        others = F.sequence(F.lit(0), F.when(block < leading, F.col("blocks")).otherwise(leading) - 1)
+        signed = seats.join(self.originals.select("id", "signature"), "id")
+        return signed.withColumn("other", F.explode(others)).select(
+            *_BUCKET,
+            "id",
+            "signature",
             (F.least(block, other) * F.col("blocks") + F.greatest(block, other)).alias("part"),
             F.when(block != other, block).otherwise(F.col("id")).alias("block"),
         )
 
 
+def _load() -> Column:
+    """How many blocks a group of originals fills, as a fraction."""
+    return F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("shingles") / _BLOCK_SHINGLES)
+
+
+def _links_to_roots(tallies: DataFrame) -> DataFrame:
+    return tallies.where(F.col("root") < F.col("id")).select("id", "root")
+
+
 def _sketch(texts: Texts, width: int) -> list:
     offsets, hashes = minhash.shingles(texts, width)
     rows = np.arange(len(texts) + 1) * SIGNATURE_VALUES

@@ -60,6 +60,33 @@ def test_classes_and_link_counts_match_brute_force(spark, texts, monkeypatch, no
     assert_same_rows(jaccard.similarity_classes(documents(spark, texts)).collect(), expected)
 
 
+def test_classes_alone_match_brute_force(spark, texts, monkeypatch, no_broadcasts):
+    """Twins that crowd the same buckets but resemble only each other are found after the first block."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 8)
+    chance = random.Random(5)
+    template = words(chance, 150)
+    twins = [" ".join([*template, *own, end]) for own in (words(chance, 25) for _ in range(40)) for end in "ab"]
+    expected = lowest_reached(len(texts + twins), all_links(texts + twins, Similarity()))
+    assert len(set(expected[len(texts) :])) == 40
+    assert_same_rows(jaccard.near_copy_classes(documents(spark, texts + twins)).collect(), list(enumerate(expected)))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 20)
+    seats, tallies = [], jaccard._Join.tallies
+
+    def counting(join, tiles):
+        seats.append(tiles.count())
+        return tallies(join, tiles)
+
+    monkeypatch.setattr(jaccard._Join, "tallies", counting)
+    page = " ".join(words(random.Random(6), 100))
+    kept = jaccard.drop_near_copies(documents(spark, [f"{page} visitor{n}" for n in range(1000)]))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    bands = minhash.SIGNATURE_VALUES // Similarity().band_values
+    assert sum(seats) < 3 * 1000 * bands
+
+
 def test_pairs_and_membership_lose_no_link(spark, texts):
     similarity = Similarity(words=3, threshold=0.5)
     pairs, members = jaccard.similar_pairs(documents(spark, texts), similarity)
@@ -78,6 +105,7 @@ def test_one_of_each_class_stays_among_odd_rows(spark):
 
 def test_empty_table(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
+    assert jaccard.near_copy_classes(documents(spark, [])).collect() == []
 
 
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
