@@ -196,12 +196,12 @@ class _Join:
             partial(_prune_tiles, similarity=self._similarity),
             "band int, bucket long, part long, id long, slot int, partners array<int>",
         )
-        calls = candidates.groupBy("id").agg(F.collect_list(F.struct(*_TILE, "slot", "partners")).alias("calls"))
-        calls = self._scratch.store(calls.join(self.originals.select("id", "digest", "copies"), "id"))
-        called = self._texts.join(calls.hint("shuffle_hash"), "id").where(_digest("text") <= F.col("digest"))
-        called = called.dropDuplicates(["id"]).select("id", "copies", "text", F.inline("calls"))
+        candidates = self._scratch.store(candidates)
+        called = self.originals.select("id", "digest", "copies").join(candidates.select("id").distinct(), "id")
+        texts = self._texts.join(called.hint("shuffle_hash"), "id").where(_digest("text") <= F.col("digest"))
+        texts = texts.select("id", "copies", "text").dropDuplicates(["id"])
         verify = partial(_verify_tiles, similarity=self._similarity, report=report)
-        return map_groups(called, _TILE, ["slot"], verify, schema)
+        return map_groups(candidates.join(texts.hint("merge"), "id"), _TILE, ["slot"], verify, schema)
 
     def _seats(self, buckets: DataFrame) -> DataFrame:
         """The members of these buckets, each with its `block` among the bucket's `blocks`."""
