@@ -81,7 +81,8 @@ def pack(
         (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
-    return stored.join(placed, row, "left").drop(row)
+    # Only the places are held in memory. The pieces, which may carry their tokens, stream past them unsorted.
+    return stored.join(placed.hint("shuffle_hash"), row, "left").drop(row)
 
 
 def assemble(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
