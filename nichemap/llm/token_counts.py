@@ -1,5 +1,6 @@
 """Token totals by source, language and tokenizer version, kept current from changes alone."""
 
+import re
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from nichemap.sources.versions import Version
 
 KEYS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
+_NUMBER = re.compile("0|[1-9][0-9]*")
 
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary], text: str = "text") -> DataFrame:
@@ -78,15 +80,16 @@ class TokenLedger:
         with Scratch(self.spark, "deltas") as scratch:
             while True:
                 version = Version.latest(self.spark, self.root)
-                batches = version.content.get("batches", [])
+                batches = _BatchIds(version.content.get("batches", []), version.content.get("runs", []))
                 if str(batch_id) in batches:
                     return False
                 change = scratch.store(_add_up(deltas)) if change is None else change
                 name = version.new_data_name()
                 _add_up(self._totals(version).union(change)).write.parquet(f"{self.root}/{name}")
+                batches = batches.including(str(batch_id))
                 # If another writer has published meanwhile, add the change to its totals instead.
                 with suppress(FileExistsError):
-                    version.publish_next({"totals": name, "batches": [*batches, str(batch_id)]})
+                    version.publish_next({"totals": name, "batches": batches.names, "runs": batches.runs})
                     return True
 
     def _totals(self, version: Version) -> DataFrame:
@@ -95,6 +98,30 @@ class TokenLedger:
         return self.spark.read.schema(_TOTALS).parquet(f"{self.root}/{version.content['totals']}")
 
 
+@dataclass(frozen=True)
+class _BatchIds:
+    """A set of ids. Consecutive numbers are kept as [first, last], so a stream of any age takes one entry."""
+
+    names: list[str]
+    runs: list[list[int]]
+
+    def __contains__(self, batch_id: str) -> bool:
+        in_a_run = _NUMBER.fullmatch(batch_id) and any(first <= int(batch_id) <= last for first, last in self.runs)
+        return bool(in_a_run) or batch_id in self.names
+
+    def including(self, batch_id: str) -> "_BatchIds":
+        """The set with one more id, which it does not have yet."""
+        if not _NUMBER.fullmatch(batch_id):
+            return _BatchIds([*self.names, batch_id], self.runs)
+        runs = []
+        for first, last in sorted([*self.runs, [int(batch_id)] * 2]):
+            if runs and runs[-1][1] + 1 == first:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        return _BatchIds(self.names, runs)
+
+
 def _add_up(deltas: DataFrame) -> DataFrame:
     groups = deltas.groupBy(*(F.col(key).cast("string").alias(key) for key in KEYS))
     sums = groups.agg(*(F.zeroifnull(F.sum(name)).cast("long").alias(name) for name in ("n_documents", "n_tokens")))

@@ -52,3 +52,12 @@ def test_a_stopped_commit_and_a_rival_writer_lose_nothing(spark, tmp_path, monke
     monkeypatch.setattr(Version, "publish_next", let_a_rival_go_first)
     assert ledger.commit(batch, "own")
     assert_same_rows(ledger.totals().collect(), [("web", "en", "v1", 2, 20), ("web", "en", "v2", 2, 0)])
+
+
+def test_numbered_batches_count_once_in_any_order_and_share_one_entry(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    batch = inserted(spark.createDataFrame([("web", "en", "v1", 10)], COUNTS))
+    added = [ledger.commit(batch, batch_id) for batch_id in (2, 0, "2", 1, 0, 1, "01")]
+    assert added == [True, True, False, True, False, False, True]
+    assert ledger.totals().collect() == [("web", "en", "v1", 4, 40)]
+    assert Version.latest(spark, str(tmp_path)).content["runs"] == [[0, 2]]
