@@ -7,6 +7,7 @@ kept, and all but the last return the columns that they were given.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from nichemap.llm.packing import cut_pieces, pack
 from nichemap.llm.quality import drop_low_quality
 from nichemap.llm.queries import TOKENIZER_FILE, read_table, training_labels
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
-from nichemap.llm.scratch import write_table
+from nichemap.llm.stages import StageFolder
 from nichemap.llm.toxicity import drop_toxic, train_toxicity_model
 from nichemap.session import build_session
 from nichemap.sources import storage
@@ -68,12 +69,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each stage's result as NAME.parquet, read it as the next one's input, and return the last.
 
-    Without `output_dir`, the results go to a new folder under `spark.checkpoint.dir`.
+    Without `output_dir`, the results go to a new folder under `spark.checkpoint.dir`. Run again with the same
+    folder and tables, it continues after the last finished stage.
     """
-    output_dir = output_dir or storage.scratch_folder(spark, "corpus")
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")]
+    results = StageFolder(spark, output_dir or storage.scratch_folder(spark, "corpus"), inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}.parquet")
+        docs = results.table(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
