@@ -15,17 +15,18 @@ from nichemap.functions.text import join_fields
 class TextSettings:
     """What a model reads, and how many tokens of it, the start and end tokens included.
 
+    A word model whose `max_tokens` is None reads every word. A network always needs a limit.
     With `word_buckets`, a word model knows each word only by its hash, one of that many.
     """
 
     three_fields: bool
-    max_tokens: int
+    max_tokens: int | None
     word_buckets: int | None = None
 
     @property
-    def max_text_tokens(self) -> int:
-        """The room that is left for the text itself."""
-        return self.max_tokens - 2
+    def max_text_tokens(self) -> int | None:
+        """The room that is left for the text itself, or None if there is no limit."""
+        return None if self.max_tokens is None else self.max_tokens - 2
 
     def model_input(self, name: ColumnOrName, bio: ColumnOrName, caption: ColumnOrName) -> Column:
         """The text that the model reads for a post."""
@@ -34,6 +35,7 @@ class TextSettings:
 
 THREE_FIELDS = TextSettings(three_fields=True, max_tokens=512)
 CAPTION_ONLY = TextSettings(three_fields=False, max_tokens=128)
+WHOLE_CAPTION = TextSettings(three_fields=False, max_tokens=None)
 
 
 class Classifier(Protocol):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.scores import binary_log_loss, log_loss, top_index, vector_sum
-from nichemap.models.word_model import MILLI
+from nichemap.models.word_model import MILLI, WordModel
 from nichemap.models.workers import once_per_worker, to_lists, to_matrix
 from nichemap.operators.sampling import SEED, TRAIN, VALIDATION
 from nichemap.sources import storage
@@ -91,7 +91,10 @@ def train_epochs(
     train_rows, checksum = examples.agg(
         F.count_if(F.col("split") == TRAIN), F.bit_xor(F.xxhash64("key", "input", "targets", "split"))
     ).first()
-    run = hashlib.sha256(repr((train_rows, checksum, descent)).encode() + model.weights.tobytes()).hexdigest()
+    identity = (train_rows, checksum, descent)
+    if isinstance(model, WordModel) and model.settings.max_tokens is None:
+        identity += (model.settings,)  # Its starting weights may equal those of a model that cuts texts.
+    run = hashlib.sha256(repr(identity).encode() + model.weights.tobytes()).hexdigest()
     checkpoints = _Checkpoints(examples.sparkSession, checkpoint_dir, run)
 
     # The rows are shuffled into shards once; every epoch reuses that partitioning.

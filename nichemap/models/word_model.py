@@ -1,6 +1,6 @@
 """Linear classifiers over words.
 
-A text's tokens are the start token, its words up to the model's limit, and a closing separator. A
+A text's tokens are the start token, its words up to the model's limit if it has one, and a closing separator. A
 label's logit is the sum of their weights. Weights are whole thousandths, so sums are exact and labels
 that tie on paper tie here too.
 """
@@ -45,7 +45,9 @@ def word_token(word: Column, settings: TextSettings) -> Column:
 
 
 def model_words(text: ColumnOrName, settings: TextSettings) -> Column:
-    """The words of a text that fit within a model's limit."""
+    """The words of a text that fit within a model's limit, or all of them if it has none."""
+    if settings.max_tokens is None:
+        return words(text)
     return F.slice(words(text), 1, settings.max_text_tokens)
 
 
@@ -114,8 +116,9 @@ class WordModel:
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a known word, in order: its text's position and its weight row."""
-        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-        kept = pc.list_slice(split, 0, self.settings.max_text_tokens)
+        kept = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+        if self.settings.max_tokens is not None:
+            kept = pc.list_slice(kept, 0, self.settings.max_text_tokens)
         tokens = pc.index_in(_word_tokens(pc.list_flatten(kept), self.settings), self.vocabulary)
         owners = pc.list_parent_indices(kept).filter(tokens.is_valid())
         return owners.to_numpy(), tokens.drop_null().to_numpy().astype(np.intp)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import present
 from nichemap.functions.labels import all_labels, is_label_id, label_name, multi_hot
 from nichemap.functions.scores import indices_reaching, sigmoid, top_index, top_probability
-from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS, Classifier, TextSettings
+from nichemap.models.classifier import THREE_FIELDS, WHOLE_CAPTION, Classifier, TextSettings
 from nichemap.models.counting import WordCounts, count_words
 from nichemap.models.epochs import Descent, train_epochs
 from nichemap.models.neural import LinearHead, Network, NeuralClassifier
@@ -54,7 +54,7 @@ def train_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
     output = JobOutput(spark, "caption-model", output_dir)
     texts = with_corrected_text(read_table(spark, data_dir, "spell_checked"))
     examples = _split(_caption_examples(texts, ["row_id"]), _TEST_ONLY)
-    model = _save_and_load(output, _count_words(examples, CAPTION_ONLY).naive_bayes())
+    model = _save_and_load(output, _count_words(examples, WHOLE_CAPTION).naive_bayes())
     return _predict_and_report(output, model.score(examples, "input"))
 
 
@@ -92,7 +92,7 @@ def train_and_evaluate(
     """
     output = JobOutput(spark, "caption-models", output_dir)
     examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _TEST_AND_VALIDATION)
-    counts = _count_words(examples, CAPTION_ONLY)
+    counts = _count_words(examples, WHOLE_CAPTION)
     smoothed = {f"smoothing_{value:.0f}": counts.naive_bayes(value) for value in SMOOTHING_CANDIDATES}
     best_smoothing = _rank_candidates(examples, smoothed, dict.fromkeys(smoothed, F.col("input")))[0]["model_nm"]
     models = {
@@ -116,7 +116,7 @@ def train_multilabel(
     targets = indices_reaching(multi_hot(all_labels(label_name("label_id"), "multi_label")), 1.0)
     corpus = _caption_examples(multilabel_corpus(spark, data_dir), ["row_id"], targets)
     examples = _split(corpus, _TEST_AND_VALIDATION)
-    model = _fit_by_epochs(output, examples, _count_words(examples, CAPTION_ONLY), epochs, descent=MULTI_LABEL_DESCENT)
+    model = _fit_by_epochs(output, examples, _count_words(examples, WHOLE_CAPTION), epochs, descent=MULTI_LABEL_DESCENT)
 
     predicted = (
         model.score(examples, "input")
@@ -133,7 +133,7 @@ def select_best_epoch(
     """Train a caption classifier on the balanced corpus, save its best epoch, and return every epoch's figures."""
     output = JobOutput(spark, "best-epoch", output_dir)
     examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _VALIDATION_ONLY)
-    untrained = _count_words(examples, CAPTION_ONLY).untrained()
+    untrained = _count_words(examples, WHOLE_CAPTION).untrained()
     training = train_epochs(untrained, examples, epochs, _checkpoint_dir(output))
     save_model(spark, training.model, f"{output.folder}/model")
     output.report(**training.best._asdict())

@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from nichemap import cli
@@ -10,7 +12,7 @@ from nichemap.models.saving import load_model
 from nichemap.operators.sampling import ONE_FIFTH
 from nichemap.plans import corpora, training, weekly
 from tests.comparing import apportion
-from tests.tables import latest_report
+from tests.tables import latest_report, write_tables
 
 
 def held_out(rows):
@@ -114,3 +116,25 @@ def test_odd_rows_are_trained_on_or_left_out_but_never_fail(spark, odd_dir):
     rows = training.train_classifier(spark, odd_dir).collect()
     assert sorted(row.row_id for row in rows) == sorted(usable)
     assert len({(usable[row.row_id], row.predicted_label, row.top_prob) for row in rows}) == len(set(usable.values()))
+
+
+@pytest.mark.parametrize(
+    ("job", "saved"),
+    [
+        (training.train_classifier, ["model"]),
+        (partial(training.train_and_evaluate, epochs=1), ["model_1", "model_2"]),
+        (partial(training.train_multilabel, epochs=1), ["model"]),
+        (partial(training.select_best_epoch, epochs=1), ["model"]),
+    ],
+)
+def test_words_late_in_a_caption_are_learnt_and_decide(spark, tmp_path, job, saved):
+    # Made-up captions that differ only after their first 600 words.
+    opening, topics = "hello " * 600, ["meow", "woof"]
+    captions = [{"row_id": n, "media_cn_cleaned": f"{opening}{topics[n % 2]} post{n}"} for n in range(60)]
+    checked = [row | {"label_id": row["row_id"] % 2} for row in captions]
+    job(spark, write_tables(tmp_path / "tables", spell_checked=checked, reviewed_labels=captions), str(tmp_path))
+
+    for name in saved:
+        model = load_model(spark, str(tmp_path / name))
+        meow, woof = model.logits(pa.array("unseen " * 5000 + topic for topic in topics))
+        assert meow[0] > woof[0] and woof[1] > meow[1]

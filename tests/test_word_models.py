@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nichemap.models import epochs
-from nichemap.models.classifier import CAPTION_ONLY, LabelMismatchError, TextSettings
+from nichemap.models.classifier import CAPTION_ONLY, WHOLE_CAPTION, LabelMismatchError, TextSettings
 from nichemap.models.counting import count_words
 from nichemap.models.epochs import Descent, train_epochs
 from nichemap.models.saving import load_model, save_model
@@ -57,6 +57,26 @@ def test_logits_are_the_sums_of_the_token_weights(spark, max_tokens, kind):
     assert_same_rows(scored.collect(), [(text, by_hand(text)) for text in texts])
 
 
+@pytest.mark.parametrize(("max_tokens", "kind"), [(4, WordModel), (1, JoinedWordModel)])
+def test_a_model_without_a_limit_sums_every_word(spark, max_tokens, kind):
+    def by_hand(text):
+        tokens = ["[CLS]", *(text or "").split(), "[SEP]"]
+        return [sum(w * tokens.count(token) for token, k, w in WEIGHTS if k == label) / 1000 for label in range(3)]
+
+    texts = ["meow " * 5000 + "woof", *AWKWARD_TEXTS, None, "woof"]
+    model = from_weight_table(spark.createDataFrame(WEIGHTS, WEIGHT_TABLE), WHOLE_CAPTION, PETS, max_tokens)
+    scored = model.score(spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1), "text")
+    assert isinstance(model, kind)
+    assert_same_rows(scored.collect(), [(text, by_hand(text)) for text in texts])
+
+
+def test_training_on_whole_texts_refuses_checkpoints_of_cut_ones(examples, counts, tmp_path):
+    cut = counts.untrained()
+    train_epochs(cut, examples, 1, str(tmp_path))
+    with pytest.raises(ValueError, match="other rows or settings"):
+        train_epochs(replace(cut, settings=replace(cut.settings, max_tokens=None)), examples, 1, str(tmp_path))
+
+
 def test_weights_that_do_not_fit_the_labels_are_refused(spark):
     for max_tokens in (1, 10):
         with pytest.raises(LabelMismatchError):
