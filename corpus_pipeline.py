@@ -30,7 +30,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive texts, null and empty ones included, and all of a source that is mostly such."""
+    """Drop short, repetitive, null and empty texts, and all of a source that is mostly such or full of symbols."""
     return drop_low_quality(docs)
 
 

@@ -20,6 +20,7 @@ _REPEAT_WINDOW = 3
 class QualityRules:
     """A document fails with too few words, or too many in repeated phrases.
 
+    For its host, it also counts as a failure with more than `max_symbol_percent` symbols per hundred words.
     A host is rejected if its failure rate is above `max_host_failure_rate` even at the lower bound, which
     lies `z` posterior standard deviations down.
     """
@@ -28,6 +29,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_host_failure_rate: float = 0.5
     z: float = 1.645
+    max_symbol_percent: int = 10
 
 
 def measure(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
@@ -37,7 +39,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "
     - `n_symbols`: characters among `#*$%&|<>`.
     - `n_dup_lines`: lines that have a word and equal an earlier line.
     - `n_repeat_words`: words in a three-word phrase that the text has twice or more (by 64-bit hash).
-    - `base_failed`: whether the text breaks a rule. A null or empty text measures 0 throughout, and fails.
+    - `base_failed`: whether the text is too short or repetitive. A null or empty one measures 0 throughout, and fails.
     """
     fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     words = F.col("n_words")
@@ -48,11 +50,13 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "
 def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """One row per host: `host`, `trials`, `failures`, `host_failure_rate` and `host_rejected`.
 
+    A failure is a document that has `base_failed` or too many symbols, or both.
     Rates are shrunk by a beta prior that is fitted to all hosts, so a few bad documents condemn no host.
     Repeated rows count each time. Rows without a host count for none.
     """
+    failed = F.col("base_failed") | (100 * F.col("n_symbols") > rules.max_symbol_percent * F.col("n_words"))
     counts = measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-    counts = store(counts.agg(F.count("*").alias("trials"), F.count_if("base_failed").alias("failures")), "hosts")
+    counts = store(counts.agg(F.count("*").alias("trials"), F.count_if(failed).alias("failures")), "hosts")
     posterior = shrinkage.with_posterior(counts.withColumn("prior_mean", F.lit(shrinkage.pooled_rate(counts))))
     rejected = shrinkage.lower_bound(rules.z) > rules.max_host_failure_rate
     return posterior.select(*counts.columns, F.col("rate").alias("host_failure_rate"), rejected.alias("host_rejected"))
@@ -61,7 +65,7 @@ def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules(), hos
 def with_verdicts(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> DataFrame:
     """Add `host_failure_rate`, `host_rejected` and `kept`, in place of any columns of the same names.
 
-    A document is kept if it passes the rules and its host is not rejected. A null or unknown host has no
+    A document is kept unless it has `base_failed` or its host is rejected. A null or unknown host has no
     rate and is not rejected. The join stays balanced when one host has most of the documents.
     """
     key = unused_name(measured, "host_key")

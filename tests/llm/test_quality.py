@@ -66,6 +66,19 @@ def test_dropping_keeps_the_same_rows_with_their_own_columns(hosted):
     assert by_id(drop_low_quality(hosted)) == {doc_id: row for doc_id, row in by_id(hosted).items() if doc_id in kept}
 
 
+def test_a_host_of_symbol_junk_is_rejected(spark):
+    # Made-up texts of 60 words, followed by symbols. Six symbols are just within the rule.
+    chance = random.Random(0)
+    symbols = {f"site{number}": [0] * 38 + [30] * 2 for number in range(10)} | {"junk": [7] * 40, "edge": [6] * 40}
+    texts = [" ".join(words(chance, 60)) + "#" * count for counts in symbols.values() for count in counts]
+    docs = documents(spark, texts, source=[host for host, counts in symbols.items() for _ in counts])
+    rows = by_id(judge_quality(docs))
+    assert not any(row["base_failed"] for row in rows.values())
+    assert {row["source"] for row in rows.values() if row["host_rejected"]} == {"junk"}
+    assert all(row["kept"] == (row["source"] != "junk") for row in rows.values())
+    assert by_id(drop_low_quality(docs)).keys() == {doc_id for doc_id, row in rows.items() if row["kept"]}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = " ".join(words(random.Random(0), 60))
     docs = documents(spark, [text, text, None, text], [1, 1, 1, None], source=["a"] * 4)
