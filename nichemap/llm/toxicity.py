@@ -17,6 +17,9 @@ _SCORING_BLOCK_BYTES = 2**21
 
 ROWS_PER_CLASS, BYTES_PER_CLASS = 2500, 5 * 2**20
 
+# A text over this share of its class's bytes gets only the room that the others leave.
+LONG_TEXT_PERCENT = 1
+
 
 def training_sample(
     docs: DataFrame,
@@ -29,8 +32,10 @@ def training_sample(
 ) -> DataFrame:
     """A bounded sample of the documents that `labels` marks 0 or 1: `id`, `toxic` and the binary `text`.
 
-    Of each class, it has the `rows_per_class` documents with the lowest hash of their id, as whole texts, and
-    of those as many as fit into `bytes_per_class`. It does not depend on the partitioning.
+    Of each class, the `rows_per_class` documents with the lowest hash of their id are candidates, as whole texts.
+    Those of up to `LONG_TEXT_PERCENT` of `bytes_per_class` are drawn first, in hash order, until one overflows it.
+    The other candidates fill the remaining room, shortest first. So no long text crowds out the rest, and none is
+    left out that would still fit. The sample does not depend on the partitioning.
 
     Null labels, and labels without a document, are ignored. An id with both labels counts as toxic, and
     repeated documents count once.
@@ -45,7 +50,11 @@ def training_sample(
     size = F.octet_length("text")
     examples = docs.select(doc_id, utf8(text).alias("text")).join(F.broadcast(picked), "id")
     examples = examples.groupBy("toxic", "id").agg(F.max("text").alias("text")).where(size <= bytes_per_class)
-    examples = examples.withColumn("total", F.sum(size).over(by_chance)).where(F.col("total") <= bytes_per_class)
+    ordinary = size <= bytes_per_class * LONG_TEXT_PERCENT // 100
+    drawn = ordinary & (F.sum(F.when(ordinary, size)).over(by_chance) <= bytes_per_class)
+    examples = examples.withColumn("drawn", drawn)
+    drawn_first = Window.partitionBy("toxic").orderBy(F.desc("drawn"), size, F.xxhash64("id"))
+    examples = examples.withColumn("total", F.sum(size).over(drawn_first)).where(F.col("total") <= bytes_per_class)
     return examples.select("id", "toxic", "text")
 
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from nichemap.llm import recurrent, toxicity
 from nichemap.llm.texts import Texts
@@ -89,3 +90,21 @@ def test_the_sample_keeps_to_its_bounds(spark):
     docs, known = documents(spark, ["short", "x" * 100] * 20), labels_of(spark, [(n, n % 2) for n in range(40)])
     sample = toxicity.training_sample(docs, known, rows_per_class=7, bytes_per_class=350)
     assert dict(sample.groupBy("toxic").count().collect()) == {0: 7, 1: 3}
+
+
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ([50, 9_990] + [50] * 30, [50] * 31),
+        ([50, 9_940] + [50] * 30, [50] * 31),
+        ([50, 8_000] + [50] * 30, [50] * 31 + [8_000]),
+        ([90] * 120 + [10], [10] + [90] * 111),
+        ([100] * 100 + [10] * 30, [100] * 100),
+    ],
+    ids=["long_overflows", "long_would_crowd_out", "long_has_room", "gap_is_filled", "short_is_not_preferred"],
+)
+def test_no_text_crowds_the_others_out_of_the_sample(spark, sizes, expected):
+    ids = [row.id for row in spark.range(len(sizes)).orderBy(F.xxhash64("id")).collect()]
+    docs, known = documents(spark, ["x" * size for size in sizes], ids), labels_of(spark, [(n, 1) for n in ids])
+    sample = toxicity.training_sample(docs, known, bytes_per_class=10_000)
+    assert sorted(len(row.text) for row in sample.collect()) == expected
