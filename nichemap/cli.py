@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichemap import plans
 from nichemap.models.classifier import Classifier
+from nichemap.models.fine_tuning import Tuning
+from nichemap.models.neural import CPU_ONLY
 from nichemap.models.saving import load_model
 from nichemap.models.subwords import SubwordTokenizer
 from nichemap.operators.services import Pace
@@ -43,6 +45,7 @@ _OPTIONS = {
     int: {"type": int},
     Sequence[str]: {"nargs": "*"},
     Pace: {"type": lambda text: Pace(*map(int, text.split("x"))), "metavar": "TASKSxTHREADS"},
+    Tuning: {"type": Tuning.of_text, "metavar": "NAME=VALUE,...", "help": "such as learning_rate=0.01,stretches=20"},
 }
 
 
@@ -80,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which post files arrive")
     stream.add_argument("--output-dir", required=True, help="folder of the result and the checkpoint")
     stream.add_argument("--tables", help="folder with the profiles, chat replies or model weights that are needed")
-    stream.add_argument("--model", help="folder of a saved model (default: the supplied model in --tables)")
+    _add_model(stream)
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
 
@@ -106,7 +109,12 @@ def _add_locations(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--posts", required=True, help="root of the post folders FEED/year=Y/week=W")
     parser.add_argument("--tables", help="folder with the connected, member and model tables")
     parser.add_argument("--database", type=Path, help="JSON settings of a database with the first two")
+    _add_model(parser)
+
+
+def _add_model(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", help="folder of a saved model (default: the supplied model in --tables)")
+    parser.add_argument("--providers", nargs="+", default=CPU_ONLY, help="what an ONNX model runs on, best first")
 
 
 def _add_run_date(parser: argparse.ArgumentParser) -> None:
@@ -197,7 +205,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> AccountSources
 
 def _model(spark: SparkSession, options: argparse.Namespace) -> Classifier:
     if options.model:
-        return load_model(spark, options.model)
+        return load_model(spark, options.model, providers=options.providers)
     return supplied_model(spark, _require(options, "tables", "model"))
 
 

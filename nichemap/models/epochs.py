@@ -31,7 +31,14 @@ from nichemap.sources import storage
 log = logging.getLogger(__name__)
 
 
-class LinearModel(Protocol):
+class Scorer(Protocol):
+    """A model in training, which reads inputs that were prepared for it."""
+
+    def score(self, rows: DataFrame, inputs: ColumnOrName, output: str = "logits") -> DataFrame:
+        """Add the logits of `inputs`."""
+
+
+class LinearModel(Scorer, Protocol):
     """A dataclass whose logits are its input's features times its `weights`, which are in thousandths."""
 
     weights: np.ndarray
@@ -39,11 +46,9 @@ class LinearModel(Protocol):
     def features(self, inputs: pa.Array, batch_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch of inputs: the weight rows that it uses, and a matrix of its values for them."""
 
-    def score(self, rows: DataFrame, inputs: ColumnOrName, output: str = "logits") -> DataFrame:
-        """Add the logits of `inputs`."""
-
 
 Model = TypeVar("Model", bound=LinearModel)
+Trained = TypeVar("Trained", bound=Scorer)
 
 
 @dataclass(frozen=True)
@@ -69,12 +74,12 @@ class Epoch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Training(Generic[Model]):
+class Training(Generic[Trained]):
     """All epochs, the most accurate of them (the earliest on ties), and its model."""
 
     history: list[Epoch]
     best: Epoch
-    model: Model
+    model: Trained
 
 
 def train_epochs(
@@ -111,7 +116,7 @@ def train_epochs(
                 model = replace(model, weights=weights)
             else:
                 model = _train_epoch(model, shards, number, descent)
-                result = _evaluate(model, examples, number, descent.multi_label)
+                result = evaluate(model, examples, number, descent.multi_label)
                 checkpoints.save(model.weights, result)
             log.info("%s", result)
             history.append(result)
@@ -146,14 +151,12 @@ def _train_epoch(model: Model, shards: DataFrame, number: int, descent: Descent)
 def _descend(model: LinearModel, shard: pa.Table, descent: Descent, rate: float) -> pa.Table:
     """One pass over a shard, with AdaGrad step sizes per feature. Returns the changes of the weights."""
     weights = model.weights / MILLI
-    labels = shard["targets"].combine_chunks()
-    targets = np.zeros((len(shard), weights.shape[1]))
-    targets[pc.list_parent_indices(labels).to_numpy(), labels.flatten().to_numpy()] = 1
+    targets = target_matrix(shard["targets"], weights.shape[1])
     squared_gradients = np.zeros(len(weights))
 
     batches = model.features(shard["input"].combine_chunks(), descent.batch_size)
     for start, (used, values) in zip(range(0, len(shard), descent.batch_size), batches):
-        predicted = _probabilities(values @ weights[used], descent.multi_label)
+        predicted = probabilities(values @ weights[used], descent.multi_label)
         gradient = values.T @ (predicted - targets[start : start + len(values)])
         squared_gradients[used] += np.square(gradient).sum(axis=1)
         weights[used] -= rate * gradient / np.sqrt(squared_gradients[used, None] + 0.5)
@@ -163,14 +166,24 @@ def _descend(model: LinearModel, shard: pa.Table, descent: Descent, rate: float)
     return pa.table({"feature": seen, "change": to_lists(change)})
 
 
-def _probabilities(logits: np.ndarray, multi_label: bool) -> np.ndarray:
+def target_matrix(label_ids: pa.ChunkedArray, label_count: int) -> np.ndarray:
+    """One row of zeros and ones for each list of label ids."""
+    lists = label_ids.combine_chunks()
+    targets = np.zeros((len(lists), label_count))
+    targets[pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()] = 1
+    return targets
+
+
+def probabilities(logits: np.ndarray, multi_label: bool) -> np.ndarray:
+    """The softmax of each row, or with `multi_label` the sigmoid of each logit."""
     if multi_label:
         return np.exp(-np.logaddexp(0, -logits))
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _evaluate(model: LinearModel, examples: DataFrame, number: int, multi_label: bool) -> Epoch:
+def evaluate(model: Scorer, examples: DataFrame, number: int, multi_label: bool) -> Epoch:
+    """The figures of an epoch, from one pass over the training and validation rows."""
     is_train = F.col("split") == TRAIN
     loss = binary_log_loss("logits", "targets") if multi_label else log_loss("logits", F.col("targets")[0])
     is_right = F.array_contains("targets", top_index("logits")).cast("int")

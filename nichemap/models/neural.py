@@ -1,13 +1,15 @@
-"""Transformers that were exported to ONNX, run in batches on the executors.
+"""Saved transformers, run in batches on the executors.
 
-An export is a folder with `model.onnx`, `tokenizer.json` and `config.json`. The network takes
-`input_ids` and, if it wants them, `attention_mask` and `token_type_ids`. Its first output is either
-one row of logits per text (a classifier) or one vector per token (an encoder).
+An export is a folder with `tokenizer.json`, `config.json` and the network. As `model.onnx`, it may be any that takes
+`input_ids` and, if it wants them, `attention_mask` and `token_type_ids`. Its first output is either one row of
+logits per text (a classifier) or one vector per token (an encoder). As `model.safetensors`, it is the network of
+`transformer`, and only that form can be fine-tuned.
 """
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -20,33 +22,48 @@ from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.text import SEPARATOR_TOKEN
 from nichemap.models.classifier import THREE_FIELDS, TextSettings
 from nichemap.models.subwords import parse_tokenizer
+from nichemap.models.tensor_files import TensorFile
+from nichemap.models.transformer import Architecture, Transformer
 from nichemap.models.word_model import MILLI
 from nichemap.models.workers import once_per_worker, to_lists, to_matrix
 from nichemap.sources import storage
 from nichemap.taxonomy import LABELS
 
-NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE = "model.onnx", "tokenizer.json", "config.json"
+NETWORK_FILE, WEIGHTS_FILE = "model.onnx", "model.safetensors"
+TOKENIZER_FILE, CONFIG_FILE = "tokenizer.json", "config.json"
+CPU_ONLY = ("CPUExecutionProvider",)
 
 # A network is broadcast whole. This admits a base-sized one and stays within Spark's default result size.
 MAX_NETWORK_BYTES = 900 * 2**20
 
+# The length of each label's weights in a new head. With short ones, the first epochs would teach the encoder nothing.
+_NEW_HEAD_LENGTH = 5.0
+
 
 @dataclass(frozen=True)
 class Network:
-    """An exported network. `providers` are onnxruntime's, for example a GPU before the CPU."""
+    """An exported network. `providers` are onnxruntime's, for example a GPU before the CPU.
+
+    A folder without an ONNX file runs from its weights, and always on the CPU.
+    """
 
     folder: str
     settings: TextSettings = THREE_FIELDS
     batch_size: int = 16
-    providers: tuple[str, ...] = ("CPUExecutionProvider",)
+    providers: tuple[str, ...] = CPU_ONLY
 
     def config(self, spark: SparkSession) -> dict:
         """The export's settings, such as `id2label`."""
         return json.loads(storage.read_bytes(spark, f"{self.folder}/{CONFIG_FILE}"))
 
+    def labels(self, spark: SparkSession) -> tuple[str, ...]:
+        """The labels that `id2label` names, in the order of the logits. An encoder has none."""
+        names = self.config(spark).get("id2label", {})
+        return tuple(names[label_id] for label_id in sorted(names, key=int))
+
     def digest(self, spark: SparkSession) -> str:
         """Changes whenever the network's outputs may: with its weights, its tokenizer or its text settings."""
-        paths = [f"{self.folder}/{name}" for name in (NETWORK_FILE, TOKENIZER_FILE)]
+        paths = [f"{self.folder}/{name}" for name in (self._runs_from(spark), TOKENIZER_FILE)]
         contents = sorted(spark.read.format("binaryFile").load(paths).select(F.sha2("content", 256)).collect())
         return hashlib.sha256(repr((contents, self.settings)).encode()).hexdigest()
 
@@ -54,18 +71,54 @@ class Network:
         """Add a classifier's logits for `text`, or the mean of an encoder's token vectors."""
         return rows.withColumn(output, self._output_of(text))
 
+    def tokenize(self, rows: DataFrame, text: ColumnOrName, output: str) -> DataFrame:
+        """Add the ids that the network reads for `text`, unpadded."""
+        tokenizer = storage.read_bytes(rows.sparkSession, f"{self.folder}/{TOKENIZER_FILE}")
+        reader = once_per_worker(partial(_TextReader, tokenizer, self.settings))
+
+        @F.arrow_udf("array<int>")
+        def token_ids(texts: pa.Array) -> pa.Array:
+            return reader().ids(texts.fill_null(""))
+
+        return rows.withColumn(output, token_ids(text))
+
+    def trainable(self, spark: SparkSession, labels: Sequence[str], seed: int) -> Transformer:
+        """The network as a classifier of these labels. It keeps what its head has for any of them, by name."""
+        architecture, tensors = self._weights(spark, len(labels))
+        head = np.random.default_rng(seed).standard_normal((architecture.width, len(labels)), np.float32)
+        head *= _NEW_HEAD_LENGTH / np.linalg.norm(head, axis=0)
+        bias = np.zeros(len(labels), np.float32)
+        for known, label in enumerate(self.labels(spark) if "head.weight" in tensors else ()):
+            if label in labels:
+                place = labels.index(label)
+                head[:, place], bias[place] = tensors["head.weight"][:, known], tensors["head.bias"][known]
+        return Transformer.of_tensors(architecture, {**tensors, "head.weight": head, "head.bias": bias})
+
+    def _runs_from(self, spark: SparkSession) -> str:
+        return NETWORK_FILE if storage.exists(spark, f"{self.folder}/{NETWORK_FILE}") else WEIGHTS_FILE
+
+    def _weights(self, spark: SparkSession, label_count: int) -> tuple[Architecture, Mapping[str, np.ndarray]]:
+        architecture = Architecture.of_config(self.config(spark), label_count)
+        if (self.settings.max_tokens or math.inf) > architecture.positions:
+            raise ValueError(f"The network in {self.folder} reads at most {architecture.positions} tokens")
+        return architecture, TensorFile.parse(_read_network(spark, f"{self.folder}/{WEIGHTS_FILE}")).tensors
+
     @cached_property
     def _output_of(self) -> Callable[[ColumnOrName], Column]:
         """The column function. It is kept, so that all batches of a stream share one broadcast."""
-        spark = SparkSession.active()
-        graph = _read_network(spark, f"{self.folder}/{NETWORK_FILE}")
+        spark, settings = SparkSession.active(), self.settings
+        if self._runs_from(spark) == NETWORK_FILE:
+            load = partial(_OnnxRuntime, replace(self), _read_network(spark, f"{self.folder}/{NETWORK_FILE}"))
+        else:
+            load = partial(_weights_runtime, Transformer.of_tensors(*self._weights(spark, len(self.labels(spark)))))
         tokenizer = storage.read_bytes(spark, f"{self.folder}/{TOKENIZER_FILE}")
-        session = once_per_worker(partial(_Session, replace(self), graph, tokenizer))
+        loaded = once_per_worker(lambda: (_TextReader(tokenizer, settings), load()))
 
         @F.arrow_udf("array<double>")
         def network_output(texts: pa.Array) -> pa.Array:
+            reader, run = loaded()
             distinct = texts.fill_null("").dictionary_encode()
-            return to_lists(session().run(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()])
+            return to_lists(run(reader.ids(distinct.dictionary))[distinct.indices.to_numpy()])
 
         return network_output
 
@@ -125,8 +178,7 @@ class NeuralClassifier:
     @classmethod
     def exported(cls, spark: SparkSession, network: Network) -> "NeuralClassifier":
         """An exported classifier, with the labels that its `id2label` names."""
-        names = network.config(spark).get("id2label", {})
-        return cls(network, tuple(names[label_id] for label_id in sorted(names, key=int)))
+        return cls(network, network.labels(spark))
 
     @property
     def settings(self) -> TextSettings:
@@ -139,6 +191,28 @@ class NeuralClassifier:
         return applied if self.head is None else self.head.score(applied, output, output)
 
 
+@dataclass(frozen=True, eq=False)
+class TunedNetwork:
+    """New weights for the `pretrained` network, which lends them its tokenizer and its text settings."""
+
+    pretrained: Network
+    transformer: Transformer
+    labels: tuple[str, ...] = LABELS
+
+    @property
+    def settings(self) -> TextSettings:
+        """What the network reads."""
+        return self.pretrained.settings
+
+    def export(self, spark: SparkSession, folder: str) -> None:
+        """Write an export that needs nothing of the pretrained one, and can itself be tuned further."""
+        label_ids = {label: number for number, label in enumerate(self.labels)}
+        config = self.pretrained.config(spark) | {"id2label": dict(enumerate(self.labels)), "label2id": label_ids}
+        storage.create_file(spark, f"{folder}/{CONFIG_FILE}", json.dumps(config, ensure_ascii=False).encode())
+        storage.copy_file(spark, f"{self.pretrained.folder}/{TOKENIZER_FILE}", f"{folder}/{TOKENIZER_FILE}")
+        storage.create_file(spark, f"{folder}/{WEIGHTS_FILE}", TensorFile(self.transformer.tensors()).to_bytes())
+
+
 def _read_network(spark: SparkSession, path: str) -> bytes:
     file = spark.read.format("binaryFile").load(path)
     found = file.where(F.col("length") <= MAX_NETWORK_BYTES).select("content").first()
@@ -147,38 +221,52 @@ def _read_network(spark: SparkSession, path: str) -> bytes:
     return bytes(found.content)
 
 
-class _Session:
-    """A network and its tokenizer, loaded in one worker."""
+class _TextReader:
+    """A network's tokenizer, loaded in one worker."""
+
+    def __init__(self, tokenizer: bytes, settings: TextSettings):
+        self._room = settings.max_text_tokens
+        self._tokenizer = parse_tokenizer(tokenizer)
+        self._tokenizer.encode_special_tokens = False  # A network reads its special tokens as it did in training.
+        self._start_id, self._end_id = self._tokenizer.encode("").ids
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, start and end included. A name or bio that recurs among them is encoded once."""
+        split = [text.split(f" {SEPARATOR_TOKEN} ") for text in texts.to_pylist()]
+        distinct = list({field for fields in split for field in fields})
+        encoded = self._tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+        closed = {field: [*found.ids, self._end_id] for field, found in zip(distinct, encoded)}
+        chained = ([token for field in fields for token in closed[field]][:-1] for fields in split)
+        return pa.array([[self._start_id, *ids[: self._room], self._end_id] for ids in chained], pa.list_(pa.int32()))
 
-    def __init__(self, network: Network, graph: bytes, tokenizer: bytes):
+
+def _weights_runtime(model: Transformer) -> Callable[[pa.ListArray], np.ndarray]:
+    return model.logits
+
+
+class _OnnxRuntime:
+    """An ONNX network, loaded in one worker."""
+
+    def __init__(self, network: Network, graph: bytes):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1  # Spark already runs one worker per core.
-        self.network = network
-        self.runtime = onnxruntime.InferenceSession(graph, options, providers=list(network.providers))
-        self.tokenizer = parse_tokenizer(tokenizer)
-        self.tokenizer.encode_special_tokens = False  # A network reads its special tokens as it did in training.
-        self.start_id, self.end_id = self.tokenizer.encode("").ids
+        self._batch_size = network.batch_size
+        self._session = onnxruntime.InferenceSession(graph, options, providers=list(network.providers))
 
-    def run(self, texts: list[str]) -> np.ndarray:
+    def __call__(self, sequences: pa.ListArray) -> np.ndarray:
         """One output row per text. Texts of like length share a batch, which keeps the padding short."""
-        sequences = [self._ids(text) for text in texts]
-        order = np.argsort([len(ids) for ids in sequences], kind="stable")
-        batches = np.split(order, range(self.network.batch_size, len(order), self.network.batch_size))
-        outputs = np.concatenate([self._run_batch([sequences[index] for index in batch]) for batch in batches])
+        order = np.argsort(sequences.value_lengths().to_numpy(), kind="stable")
+        batches = np.split(order, range(self._batch_size, len(order), self._batch_size))
+        outputs = np.concatenate([self._run_batch(sequences.take(batch)) for batch in batches])
         return outputs[np.argsort(order)].astype(np.float64)
 
-    def _ids(self, text: str) -> list[int]:
-        fields = self.tokenizer.encode_batch_fast(text.split(f" {SEPARATOR_TOKEN} "), add_special_tokens=False)
-        chained = [token for field in fields for token in (*field.ids, self.end_id)][:-1]
-        return [self.start_id, *chained[: self.network.settings.max_text_tokens], self.end_id]
-
-    def _run_batch(self, sequences: list[list[int]]) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in sequences])[:, None]
+    def _run_batch(self, sequences: pa.ListArray) -> np.ndarray:
+        lengths = sequences.value_lengths().to_numpy()[:, None]
         mask = np.arange(lengths.max()) < lengths
         ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = np.concatenate(sequences)
+        ids[mask] = sequences.flatten().to_numpy()
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        output = self.runtime.run(None, {wanted.name: offered[wanted.name] for wanted in self.runtime.get_inputs()})[0]
+        output = self._session.run(None, {port.name: offered[port.name] for port in self._session.get_inputs()})[0]
         return output if output.ndim == 2 else (output * mask[:, :, None]).sum(axis=1) / lengths

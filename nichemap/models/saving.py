@@ -10,20 +10,32 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from nichemap.models.classifier import THREE_FIELDS, Classifier, TextSettings, in_label_order
-from nichemap.models.neural import CONFIG_FILE, NETWORK_FILE, TOKENIZER_FILE, LinearHead, Network, NeuralClassifier
+from nichemap.models.neural import (
+    CONFIG_FILE,
+    CPU_ONLY,
+    NETWORK_FILE,
+    TOKENIZER_FILE,
+    LinearHead,
+    Network,
+    NeuralClassifier,
+    TunedNetwork,
+)
 from nichemap.models.word_model import WEIGHT_TABLE, JoinedWordModel, WordModel, from_weight_table
 from nichemap.sources import storage
 from nichemap.sources.versions import Version
 from nichemap.taxonomy import LABELS
 
-TrainedModel = WordModel | JoinedWordModel | NeuralClassifier
+TrainedModel = WordModel | JoinedWordModel | NeuralClassifier | TunedNetwork
 
 
 def save_model(spark: SparkSession, model: TrainedModel, folder: str) -> None:
-    """Save a word model of any size, or a trained head with a copy of its encoder."""
+    """Save a word model of any size, a tuned network, or a trained head with a copy of its encoder."""
     version = Version.latest(spark, folder)
     card, data = {"labels": model.labels, "settings": asdict(model.settings)}, version.new_data_name()
-    if isinstance(model, NeuralClassifier):
+    if isinstance(model, TunedNetwork):
+        model.export(spark, f"{folder}/{data}")
+        card["network"] = data
+    elif isinstance(model, NeuralClassifier):
         for name in (NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE):
             storage.copy_file(spark, f"{model.network.folder}/{name}", f"{folder}/{data}/{name}")
         head = model.head
@@ -31,29 +43,46 @@ def save_model(spark: SparkSession, model: TrainedModel, folder: str) -> None:
     else:
         model.weight_table(spark).write.parquet(f"{folder}/{data}")
         card["word_weights"] = data
-    version.publish_next(card)
+    version.publish_revised(lambda _: card)
 
 
 def load_model(
-    spark: SparkSession, folder: str, labels: Sequence[str] = LABELS, reads: TextSettings = THREE_FIELDS
+    spark: SparkSession,
+    folder: str,
+    labels: Sequence[str] = LABELS,
+    reads: TextSettings = THREE_FIELDS,
+    providers: Sequence[str] = CPU_ONLY,
 ) -> Classifier:
     """Load what `save_model` wrote, or an exported neural classifier, which is told what it `reads`.
 
-    Labels match by name, so the model may have them in any order. One with other labels is refused.
+    Labels match by name, so the model may have them in any order. One with other labels is refused. An ONNX
+    network runs on the first of the `providers` that an executor has.
     """
-    return in_label_order(_as_saved(spark, folder, reads), labels, f"the model in {folder}")
+    return in_label_order(_as_saved(spark, folder, reads, tuple(providers)), labels, f"the model in {folder}")
 
 
-def _as_saved(spark: SparkSession, folder: str, reads: TextSettings) -> Classifier:
-    if storage.exists(spark, f"{folder}/{NETWORK_FILE}"):
-        return NeuralClassifier.exported(spark, Network(folder, reads))
+def load_network(spark: SparkSession, folder: str, reads: TextSettings = THREE_FIELDS) -> Network:
+    """The network of an export or of a saved neural model, to train it further."""
+    card = Version.latest(spark, folder).content
+    network = Network(_network_folder(folder, card) if "network" in card else folder, reads)
+    if not storage.exists(spark, f"{network.folder}/{CONFIG_FILE}"):
+        raise FileNotFoundError(f"There is no network in {folder}")
+    return network
+
+
+def _as_saved(spark: SparkSession, folder: str, reads: TextSettings, providers: tuple[str, ...]) -> Classifier:
+    if storage.exists(spark, f"{folder}/{CONFIG_FILE}"):
+        return NeuralClassifier.exported(spark, Network(folder, reads, providers=providers))
     card = Version.latest(spark, folder).content
     if not card:
         raise FileNotFoundError(f"There is no saved model in {folder}")
     labels, settings = tuple(card["labels"]), TextSettings(**card["settings"])
-    if "head" in card:
-        encoder = card.get("encoder") or f"{folder}/{card['network']}"
-        head = LinearHead(np.array(card["head"]), *card.get("scaling", ()))
-        return NeuralClassifier(Network(encoder, settings), labels, head)
-    weights = spark.read.schema(WEIGHT_TABLE).parquet(f"{folder}/{card['word_weights']}")
-    return from_weight_table(weights, settings, labels)
+    if "word_weights" in card:
+        weights = spark.read.schema(WEIGHT_TABLE).parquet(f"{folder}/{card['word_weights']}")
+        return from_weight_table(weights, settings, labels)
+    head = LinearHead(np.array(card["head"]), *card.get("scaling", ())) if "head" in card else None
+    return NeuralClassifier(Network(_network_folder(folder, card), settings, providers=providers), labels, head)
+
+
+def _network_folder(folder: str, card: dict) -> str:
+    return card.get("encoder") or f"{folder}/{card['network']}"

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nichemap.functions.text import clean_text
+from nichemap.models.neural import CPU_ONLY
 from nichemap.models.saving import load_model
 from nichemap.operators import pairing
 from nichemap.operators.pairing import FOLDER_ACCOUNT, classify_pairs, first_pairs, pair_posts
@@ -57,7 +58,13 @@ def trial_run_posts(spark: SparkSession, data_dir: str, count: int = 300) -> Dat
     return shown.withColumnsRenamed(_AS_CORPUS_LABELS)
 
 
-def score_all_posts(spark: SparkSession, data_dir: str, model_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def score_all_posts(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    providers: Sequence[str] = CPU_ONLY,
+) -> DataFrame:
     """Score the weekly and the connected posts with a saved model, such as an exported transformer.
 
     As in the weekly job, a post pairs with its account's profile rows of both sources: the connected ones, and
@@ -71,4 +78,4 @@ def score_all_posts(spark: SparkSession, data_dir: str, model_dir: str, run_date
         pair_posts(profiles, stack_accounts(weekly_posts, posts), ["acnt_id"], carried=FOLDER),
         pair_posts(WeekTable(weekly_profiles).read(run_date, MAIN_FEED).rows, posts, ["acnt_id"]),
     )
-    return classify_pairs(pairs, load_model(spark, model_dir)).select(*_POST, *PREDICTION)
+    return classify_pairs(pairs, load_model(spark, model_dir, providers=providers)).select(*_POST, *PREDICTION)

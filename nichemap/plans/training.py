@@ -6,6 +6,7 @@ never used to fit or to choose; a job that chooses holds validation rows out of
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from fractions import Fraction
 
@@ -18,9 +19,10 @@ from nichemap.functions.labels import all_labels, is_label_id, label_name, multi
 from nichemap.functions.scores import indices_reaching, sigmoid, top_index, top_probability
 from nichemap.models.classifier import THREE_FIELDS, WHOLE_CAPTION, Classifier, TextSettings
 from nichemap.models.counting import WordCounts, count_words
-from nichemap.models.epochs import Descent, train_epochs
-from nichemap.models.neural import LinearHead, Network, NeuralClassifier
-from nichemap.models.saving import TrainedModel, load_model, save_model
+from nichemap.models.epochs import Descent, Training, train_epochs
+from nichemap.models.fine_tuning import Tuning, fine_tune
+from nichemap.models.neural import LinearHead, Network, NeuralClassifier, TunedNetwork
+from nichemap.models.saving import TrainedModel, load_model, load_network, save_model
 from nichemap.operators.corpora import BALANCED_KEY, with_corrected_text
 from nichemap.operators.prediction import ENSEMBLE, compare_predictions, logit_columns, score_ensemble, share_of
 from nichemap.operators.sampling import ONE_FIFTH, TEST, TRAIN, VALIDATION, stratified_split
@@ -113,18 +115,9 @@ def train_multilabel(
 ) -> DataFrame:
     """Train a classifier that scores every label on its own, and predict a set of labels for every text."""
     output = JobOutput(spark, "multilabel-model", output_dir)
-    targets = indices_reaching(multi_hot(all_labels(label_name("label_id"), "multi_label")), 1.0)
-    corpus = _caption_examples(multilabel_corpus(spark, data_dir), ["row_id"], targets)
-    examples = _split(corpus, _TEST_AND_VALIDATION)
+    examples = _split(_multi_label_examples(spark, data_dir), _TEST_AND_VALIDATION)
     model = _fit_by_epochs(output, examples, _count_words(examples, WHOLE_CAPTION), epochs, descent=MULTI_LABEL_DESCENT)
-
-    predicted = (
-        model.score(examples, "input")
-        .select("key.*", "label_id", "targets", _train_or_test(), sigmoid("logits").alias("scores"))
-        .withColumn("predicted", indices_reaching("scores", MULTI_LABEL_THRESHOLD))
-    )
-    output.report(test_exact_match=share_of(_part(predicted, TEST), F.col("predicted") == F.col("targets")))
-    return predicted
+    return _predict_sets_and_report(output, model, examples)
 
 
 def select_best_epoch(
@@ -136,11 +129,7 @@ def select_best_epoch(
     untrained = _count_words(examples, WHOLE_CAPTION).untrained()
     training = train_epochs(untrained, examples, epochs, _checkpoint_dir(output))
     save_model(spark, training.model, f"{output.folder}/model")
-    output.report(**training.best._asdict())
-
-    rows = [{**epoch._asdict(), "is_best": epoch == training.best} for epoch in training.history]
-    schema = "epoch int, train_rows long, validation_rows long, train_loss double, accuracy double, is_best boolean"
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    return _report_epochs(output, training)
 
 
 def select_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -193,6 +182,74 @@ def fine_tune_head(
     return _predict_and_report(output, model.head.score(examples, "input"))
 
 
+def fine_tune_transformer(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    epochs: int = THREE_FIELD_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Train all weights of a pretrained encoder on name, bio and caption, and predict every corpus row.
+
+    The most accurate epoch is saved for the weekly job. `encoder_dir` may also hold a classifier, or the
+    model of an earlier run, which is then trained further.
+    """
+    output = JobOutput(spark, "tuned-model", output_dir)
+    examples = _split(_three_field_examples(spark, data_dir), _TEST_AND_VALIDATION)
+    _, model = _fine_tune(output, load_network(spark, encoder_dir), examples, epochs, tuning)
+    return _predict_and_report(output, materialize(model.score(examples, "input").drop("input"), "tuned-logits"))
+
+
+def fine_tune_and_categorize(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    epochs: int = THREE_FIELD_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Fine-tune an encoder on the hand-checked sheet, and preview the week's categories with the saved result."""
+    output = JobOutput(spark, "tuned-model", output_dir)
+    examples = _split(_three_field_examples(spark, data_dir), _TEST_AND_VALIDATION)
+    _, model = _fine_tune(output, load_network(spark, encoder_dir), examples, epochs, tuning)
+    week = AccountSources.of_folder(spark, data_dir).read_week(run_date)
+    return categorize(week.profiles, week.posts, model)
+
+
+def fine_tune_multilabel(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    epochs: int = CAPTION_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Fine-tune an encoder to score every label on its own, and predict a set of labels for every text."""
+    output = JobOutput(spark, "tuned-multilabel-model", output_dir)
+    examples = _split(_multi_label_examples(spark, data_dir), _TEST_AND_VALIDATION)
+    network = load_network(spark, encoder_dir, INPUT_CANDIDATES["text_512"])
+    _, model = _fine_tune(output, network, examples, epochs, replace(tuning, multi_label=True))
+    return _predict_sets_and_report(output, model, examples)
+
+
+def select_best_tuned_epoch(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    epochs: int = CAPTION_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Fine-tune an encoder on the balanced corpus, save its best epoch, and return every epoch's figures."""
+    output = JobOutput(spark, "best-tuned-epoch", output_dir)
+    examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _VALIDATION_ONLY)
+    network = load_network(spark, encoder_dir, INPUT_CANDIDATES["text_512"])
+    training, _ = _fine_tune(output, network, examples, epochs, tuning)
+    return _report_epochs(output, training)
+
+
 def _examples(rows: DataFrame, keys: Sequence[str], text: Column, targets: Column | None = None) -> DataFrame:
     """Corpus rows in the form that training reads. The only target is `label_id`, unless others are given."""
     targets = F.array("label_id") if targets is None else targets
@@ -204,6 +261,11 @@ def _caption_examples(corpus: DataFrame, keys: Sequence[str], targets: Column |
     return _examples(usable, keys, F.col("text"), targets)
 
 
+def _multi_label_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    targets = indices_reaching(multi_hot(all_labels(label_name("label_id"), "multi_label")), 1.0)
+    return _caption_examples(multilabel_corpus(spark, data_dir), ["row_id"], targets)
+
+
 def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return multicolumn_corpus(spark, data_dir).dropna().where(is_label_id("label_id"))
 
@@ -245,6 +307,15 @@ def _fit_by_epochs(
     return _save_and_load(output, training.model, name)
 
 
+def _fine_tune(
+    output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning
+) -> tuple[Training, Classifier]:
+    pretrained = network.trainable(output.spark, LABELS, tuning.seed)
+    encoded = network.tokenize(examples, "input", "input")
+    training = fine_tune(pretrained, encoded, epochs, _checkpoint_dir(output), tuning)
+    return training, _save_and_load(output, TunedNetwork(network, training.model))
+
+
 def _save_and_load(output: JobOutput, model: TrainedModel, name: str = "model") -> Classifier:
     save_model(output.spark, model, f"{output.folder}/{name}")
     return load_model(output.spark, f"{output.folder}/{name}")
@@ -269,3 +340,20 @@ def _predict_and_report(output: JobOutput, scored: DataFrame) -> DataFrame:
     )
     output.report(test_accuracy=share_of(_part(predicted, TEST), F.col("predicted_label") == F.col("label_id")))
     return predicted
+
+
+def _predict_sets_and_report(output: JobOutput, model: Classifier, examples: DataFrame) -> DataFrame:
+    predicted = (
+        model.score(examples, "input")
+        .select("key.*", "label_id", "targets", _train_or_test(), sigmoid("logits").alias("scores"))
+        .withColumn("predicted", indices_reaching("scores", MULTI_LABEL_THRESHOLD))
+    )
+    output.report(test_exact_match=share_of(_part(predicted, TEST), F.col("predicted") == F.col("targets")))
+    return predicted
+
+
+def _report_epochs(output: JobOutput, training: Training) -> DataFrame:
+    output.report(**training.best._asdict())
+    rows = [{**epoch._asdict(), "is_best": epoch == training.best} for epoch in training.history]
+    schema = "epoch int, train_rows long, validation_rows long, train_loss double, accuracy double, is_best boolean"
+    return output.spark.createDataFrame(pa.Table.from_pylist(rows), schema)

@@ -1,11 +1,17 @@
 """File operations on any storage that Spark can reach, and the shared scratch folder."""
 
+import os
 import tempfile
 from collections.abc import Iterator
+from contextlib import closing, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's name for a write that succeeds only where there is no file yet.
+_CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -64,6 +70,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
+        if file_system.exists(destination):
+            raise FileExistsError(target)
         raise OSError(f"Could not move {source} to {target}")
 
 
@@ -88,15 +96,38 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int = 2**26) -> bytes:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all. Raises `FileExistsError` if it is there."""
+    """Create a small file that appears whole or not at all. Raises `FileExistsError` if it is there.
+
+    Of any number of writers that try at once, exactly one succeeds. That rests on one step of the storage itself: a
+    hard link in a local or mounted folder, a conditional write in an object store that has them, and otherwise a
+    rename that refuses to replace, as that of HDFS does.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.hasPathCapability(location, _CREATE_IF_ABSENT):
+        try:
+            return _write(file_system.createFile(location).must(_CREATE_IF_ABSENT, True).build(), content)
+        except Py4JJavaError as error:
+            if file_system.exists(location):
+                raise FileExistsError(path) from error
+            raise
+
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
+    _, draft_location = _locate(spark, draft)
     try:
-        stream.write(content)
+        _write(file_system.create(draft_location, False), content)
+        if file_system.getUri().getScheme() == "file":
+            os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft_location, location)))
+        else:
+            move(spark, draft, path)
     finally:
-        stream.close()
-    move(spark, draft, path)
+        # Failing to tidy up must not make a file that was created look as if it was not.
+        with suppress(Py4JJavaError):
+            file_system.delete(draft_location, False)
+
+
+def _write(stream, content: bytes) -> None:
+    with closing(stream):
+        stream.write(content)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -118,6 +149,12 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{purpose}-{uuid4().hex}" if parent else scratch_folder(spark, purpose)
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         file_system, location = _locate(self._spark, self.path)

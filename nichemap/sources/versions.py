@@ -3,10 +3,15 @@
 Data is written under fresh names first. A small numbered JSON file that names the data is created
 last, and readers go by the highest number. A write that stops early is therefore never seen, and
 nothing that a reader may be using is overwritten.
+
+Only one writer can create a number's file, and nothing else is shared among writers. There is no lock
+that a stopped one could leave behind.
 """
 
 import json
+import logging
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from nichemap.sources import storage
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,7 +41,11 @@ class Version:
         free = 1
         while not is_free(free):
             free *= 2
-        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return cls.at(spark, root, bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, number: int) -> "Version":
+        """The state with this number. Raises `FileNotFoundError` if there is none yet."""
         return cls(spark, root, number, json.loads(storage.read_bytes(spark, _path(root, number))) if number else {})
 
     def new_data_name(self) -> str:
@@ -46,6 +57,23 @@ class Version:
         encoded = json.dumps(content, ensure_ascii=False).encode()
         storage.create_file(self.spark, _path(self.root, self.number + 1), encoded)
 
+    def publish_revised(self, revise: Callable[["Version"], dict | None]) -> "Version":
+        """Publish the content that `revise` makes of this state, or of a newer one if others come first.
+
+        Returns the published state, or the latest if `revise` returns None for it. An attempt is lost only to
+        a writer that succeeded, so together the writers always get on.
+        """
+        version = self
+        while (content := revise(version)) is not None:
+            try:
+                version.publish_next(content)
+            except FileExistsError:
+                log.info("Another writer has published version %d of %s", version.number + 1, self.root)
+                version = Version.latest(self.spark, self.root)
+            else:
+                return Version(self.spark, self.root, version.number + 1, content)
+        return version
+
 
 def _path(root: str, number: int) -> str:
     return f"{root}/versions/{number:010d}.json"
