@@ -55,9 +55,11 @@ class AccountSources:
         for name in self.table_names:
             self.tables.check(name)
 
-    def read_week(self, when: date | tuple[int, int], dedup_connected: bool = False) -> Collected:
-        """The main feed's rows of one week and all connected rows, if asked with one row per connected post."""
-        profiles, posts = self.profiles.read(when, MAIN_FEED), self.posts.read(when, MAIN_FEED)
+    def read_week(
+        self, when: date | tuple[int, int], dedup_connected: bool = False, feed: str = MAIN_FEED
+    ) -> Collected:
+        """A feed's rows of one week and all connected rows, if asked with one row per connected post."""
+        profiles, posts = self.profiles.read(when, feed), self.posts.read(when, feed)
         connected_posts = self.tables.read("connected_posts")
         if dedup_connected:
             connected_posts = distinct_posts(connected_posts.select("acnt_id", "media_id", "media_cn"))

@@ -66,3 +66,23 @@ BACKFILLED_CATEGORIES = f"""
     SELECT * FROM (SELECT * FROM account_categories UNION ALL BY NAME SELECT * FROM runs)
     QUALIFY row_number() OVER (PARTITION BY acnt_id ORDER BY iso_year DESC NULLS LAST, iso_week DESC) = 1
 """
+
+_EACH_FEED = "unnest(['main', 'external', 'external_2'])"
+
+# What the run of each feed yields, and the stored rows with a null feed. The order of the commits picks among them.
+CATEGORIES_OF_EACH_FEED = f"""
+    WITH each_feeds_profiles AS (
+        SELECT feed, acnt_id, acnt_nm, acnt_sub_nm, intro_txt FROM weekly_profiles
+        WHERE iso_year = 2025 AND iso_week = 1
+        UNION ALL
+        SELECT {_EACH_FEED}, acnt_id::VARCHAR, acnt_nm, acnt_sub_nm, intro_txt FROM connected_profiles
+    ),
+    each_feeds_posts AS (
+        SELECT feed, acnt_id, media_id, media_cn FROM weekly_posts WHERE iso_year = 2025 AND iso_week = 1
+        UNION ALL
+        SELECT {_EACH_FEED}, acnt_id::VARCHAR, media_id, media_cn FROM connected_posts
+    )
+    SELECT * FROM account_categories
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (votes) FROM {with_member(categorized("each_feeds_profiles", "each_feeds_posts", "acnt_id, feed"))}
+"""

@@ -1,9 +1,11 @@
-"""A keyed Parquet table that takes upserts all or nothing."""
+"""A keyed Parquet table that takes upserts all or nothing, from any number of writers at once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,8 @@ from nichemap.sources.parquet_files import empty_table
 from nichemap.sources.upserts import UpsertReport, checked_report, key_actions
 from nichemap.sources.versions import Version
 
+log = logging.getLogger(__name__)
+
 # The newest parts are merged when there are this many of like size. So a row is rewritten, and a reader meets
 # parts, only a logarithmic number of times.
 PARTS_PER_MERGE = 4
@@ -21,8 +25,12 @@ PARTS_PER_MERGE = 4
 class StoredTable:
     """An `UpsertTarget` in a folder. It is empty until it is first written to.
 
-    Readers see the state before a write or after it, never a mix (see `versions`). A row replaces the stored
-    one of its key, unless `combine` is given: an associative function from rows to one row per key.
+    A write stores only its own rows, as a new part, and then publishes a list of parts that ends with it (see
+    `versions`). So readers see whole writes only. A writer that another has overtaken puts the same part on
+    top of the newer table, and one that fails or stops leaves nothing that is read or waited for.
+
+    A row replaces the stored one of its key, unless `combine` is given: an associative function from rows to
+    one row per key.
 
     Data that this object wrote and that the last `keep_versions` states don't use is removed. What other runs
     wrote is never removed.
@@ -34,67 +42,64 @@ class StoredTable:
     key: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     keep_versions: int = 16
-    # The parts that this object wrote, each with the last version that uses it.
+    # The parts that this object has published, each with the first version that uses it.
     _own_parts: dict[str, tuple[storage.OwnFolder, int]] = field(default_factory=dict, init=False, repr=False)
 
-    def read(self) -> DataFrame:
-        """The current rows. The returned DataFrame stays as it is, and readable for `keep_versions` more writes."""
-        return self._overlay(self._latest().content.get("parts", []))
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows now, or after the write with this number.
+
+        The returned DataFrame stays as it is, and readable for `keep_versions` more writes.
+        """
+        return self._overlay(_parts(self._latest() if version is None else Version.at(self.spark, self.root, version)))
 
     def progress(self) -> dict:
         """What writers recorded with their batches, such as the weeks that are done."""
-        return self._latest().content.get("progress", {})
+        return _progress(self._latest())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table as a copy of rows with unique keys. A table that exists is left alone."""
-        version = self._latest()
-        if version.number == 0:
-            self._publish(version, parts=[self._write(rows, version)])
+        if self._latest().number == 0:
+            write = PendingWrite(self, rows)
+            write.publish(lambda version: None if version.number else {"parts": [write.part]})
+
+    def begin_upsert(self, rows: DataFrame) -> "PendingWrite":
+        """Compute and store the rows of an upsert. The table is unchanged until the result is committed."""
+        return PendingWrite(self, rows)
 
     def upsert(self, rows: DataFrame) -> UpsertReport:
-        """Insert new keys, overwrite existing ones with nulls included, and write the merged table."""
-        version = self._latest()
-        parts = version.content.get("parts", [])
-        changes = self._write(rows, version)
-        report = checked_report(key_actions(self._part(changes), self._overlay(parts), self.key), self.key)
-        merged = self._write(self._overlay([*parts, changes]), version) if parts else changes
-        self._publish(version, parts=[merged])
-        return report
+        """Insert new keys, and overwrite existing ones with nulls included."""
+        return self.begin_upsert(rows).commit()
 
     def upsert_batch(self, rows: DataFrame, **progress: object) -> None:
         """Upsert one of a series of batches, whose keys are unique, and record `progress` with it.
 
-        Rows and progress are published together, so a restarted writer knows exactly what is done.
+        Rows and progress are published together, so a restarted writer knows exactly what is done. A series has
+        one writer: if another records progress of the same name meanwhile, this raises `FileExistsError`.
         A batch reads nothing and writes only its own rows, unless it completes a set of parts to merge.
         """
-        version = self._latest()
-        parts = [*version.content.get("parts", []), self._write(rows, version)]
-        while len(parts) >= PARTS_PER_MERGE and self._of_like_size(parts[-PARTS_PER_MERGE:]):
-            parts[-PARTS_PER_MERGE:] = [self._write(self._overlay(parts[-PARTS_PER_MERGE:]).hint("rebalance"), version)]
-        self._publish(version, parts=parts, progress=version.content.get("progress", {}) | progress)
+        write = PendingWrite(self, rows)
+
+        def with_batch(version: Version) -> dict:
+            if any(_progress(version).get(name) != _progress(write.base).get(name) for name in progress):
+                raise FileExistsError(f"Another writer has recorded {', '.join(progress)} in {self.root}")
+            return {"parts": write.on_top_of(version), "progress": _progress(version) | progress}
+
+        write.publish(with_batch)
 
     def _latest(self) -> Version:
         return Version.latest(self.spark, self.root)
 
-    def _publish(self, version: Version, **content: object) -> None:
-        version.publish_next(version.content | content)
-        for name, (folder, last_used) in list(self._own_parts.items()):
-            if name in content["parts"] or name in version.content.get("parts", []):
-                self._own_parts[name] = folder, version.number + 1
-            elif version.number - last_used >= self.keep_versions:
-                self._own_parts.pop(name)[0].remove()
+    def _expire(self, latest: int) -> None:
+        """A part never returns to the list, so one that the oldest kept version has dropped is not used again."""
+        oldest = Version.at(self.spark, self.root, max(latest - self.keep_versions, 0))
+        for name, (folder, first_used) in list(self._own_parts.items()):
+            if first_used <= oldest.number and name not in _parts(oldest) and self._own_parts.pop(name, None):
+                folder.remove()
 
     def _of_like_size(self, parts: list[str]) -> bool:
         oldest, *newer = (storage.folder_bytes(self.spark, f"{self.root}/{name}") for name in parts)
         return oldest <= sum(newer)
 
-    def _write(self, rows: DataFrame, version: Version) -> str:
-        folder = storage.OwnFolder(self.spark, f"{version.number + 1:010d}", f"{self.root}/data")
-        name = folder.path.removeprefix(f"{self.root}/")
-        self._own_parts[name] = folder, version.number + 1
-        self._typed(rows).write.parquet(folder.path)
-        return name
-
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(rows[column.name].cast(column.dataType) for column in self.schema))
 
@@ -111,3 +116,68 @@ class StoredTable:
         for newer in map(self._part, parts[1:]):
             table = table.join(newer, table[self.key].eqNullSafe(newer[self.key]), "left_anti").union(newer)
         return table
+
+
+class PendingWrite:
+    """Rows that lie in a table's folder as `part`, but that no version names yet. `base` was the latest then."""
+
+    def __init__(self, table: StoredTable, rows: DataFrame):
+        self._table, self._folders = table, {}
+        self.base = table._latest()
+        self.part = self._write(rows)
+        self.published: int | None = None
+
+    def commit(self) -> UpsertReport:
+        """Apply the rows to the table as it is now. The report is on the very version that they were put on."""
+        table, reports = self._table, []
+
+        def upserted(version: Version) -> dict:
+            # No write deletes a key, so the parts need not be laid over each other to tell which keys exist.
+            stored = reduce(DataFrame.union, map(table._part, _parts(version)), table._overlay([]))
+            reports.append(checked_report(key_actions(table._part(self.part), stored, table.key), table.key))
+            return version.content | {"parts": self.on_top_of(version)}
+
+        self.publish(upserted)
+        return reports[-1]
+
+    def on_top_of(self, version: Version) -> list[str]:
+        """The parts of a version followed by this one, where those of like size at the end are merged."""
+        parts = [*_parts(version), self.part]
+        while len(parts) >= PARTS_PER_MERGE and self._table._of_like_size(parts[-PARTS_PER_MERGE:]):
+            parts[-PARTS_PER_MERGE:] = [self._write(self._table._overlay(parts[-PARTS_PER_MERGE:]).hint("rebalance"))]
+        return parts
+
+    def publish(self, revise: Callable[[Version], dict | None]) -> None:
+        """See `Version.publish_revised`. Whatever was written for an attempt that lost is then removed."""
+        if self.published is not None:
+            raise RuntimeError("These rows have been committed already")
+        version = self.base.publish_revised(revise)
+        self.published = version.number
+        try:
+            for name, folder in self._folders.items():
+                if name in _parts(version):
+                    self._table._own_parts[name] = folder, version.number
+                elif name == self.part:
+                    # Merged at once, but the writer's report still reads it.
+                    self._table._own_parts[name] = folder, version.number + 1
+                else:
+                    folder.remove()
+            self._table._expire(version.number)
+        except (OSError, Py4JJavaError):
+            log.exception("Version %d of %s is published, but unused data was left", version.number, version.root)
+
+    def _write(self, rows: DataFrame) -> str:
+        table = self._table
+        folder = storage.OwnFolder(table.spark, f"{self.base.number + 1:010d}", f"{table.root}/data")
+        table._typed(rows).write.parquet(folder.path)
+        name = folder.path.removeprefix(f"{table.root}/")
+        self._folders[name] = folder
+        return name
+
+
+def _parts(version: Version) -> list[str]:
+    return version.content.get("parts", [])
+
+
+def _progress(version: Version) -> dict:
+    return version.content.get("progress", {})
