@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,14 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def unused_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A name for a working column that none of the columns of these tables has."""
+    taken = {column.lower() for table in (rows, *others) for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `body` uses it.
 

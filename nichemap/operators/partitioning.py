@@ -1,6 +1,5 @@
 """Keeping work evenly divided among tasks."""
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,16 +8,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import look_up, present
+from nichemap.functions.columns import present, unused_name
 from nichemap.sources.storage import materialize
 
-# Keys are counted in this many hash buckets, which bounds what the count shuffles and returns.
-_KEY_BUCKETS = 16_384
-
-# A join is cut into pieces of equal size: several per shuffle partition, but so few per key bucket
-# that copying the other keys of the hot buckets adds a quarter to the lookup side at most.
+# A join is cut into pieces of equal size, several for each shuffle partition. So a larger cluster cuts finer.
 _PIECES_PER_PARTITION = 8
-_MAX_PIECES = _KEY_BUCKETS // 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,12 +26,25 @@ class KeyCounts:
     keys: Sequence[str]
 
     @cached_property
-    def pieces(self) -> dict[int, int]:
-        """The key buckets that fill more than one piece, hottest first, with their numbers of pieces."""
-        counted = self.rows.where(present(*self.keys)).groupBy(_key_bucket(self.keys)).count().toArrow()
-        buckets, counts = counted.sort_by([("count", "descending")]).to_pydict().values()
-        piece_rows = max(sum(counts) / _all_pieces(self.rows), 1)
-        return {bucket: math.ceil(count / piece_rows) for bucket, count in zip(buckets, counts) if count > piece_rows}
+    def heavy_hitters(self) -> DataFrame | None:
+        """The `digest` of each key that fills more than one piece, with its number of `pieces`. None if there is none.
+
+        A task sends on one digest and count for each of its keys. Fewer keys can fill a piece than there are pieces,
+        so the result has under `_PIECES_PER_PARTITION` rows for each shuffle partition, and is safe to broadcast.
+        """
+        counts = self.rows.where(present(*self.keys)).groupBy(F.xxhash64(*self.keys).alias("digest")).count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        pieces = F.least(F.ceil(share * _all_pieces(self.rows)), F.col("count")).cast("int")
+        found = counts.select("digest", pieces.alias("pieces")).where(F.col("pieces") > 1).toArrow()
+        return self.rows.sparkSession.createDataFrame(found) if len(found) else None
+
+    def with_pieces(self, rows: DataFrame, pieces: str) -> DataFrame:
+        """Add the number of pieces of each row's key, without a shuffle. It is null unless the key is hot."""
+        if self.heavy_hitters is None:
+            return rows.withColumn(pieces, F.lit(None).cast("int"))
+        digest = unused_name(rows, f"{pieces}_digest")
+        is_key = F.when(present(*self.keys), F.xxhash64(*self.keys)) == F.col(digest)
+        return rows.join(F.broadcast(self.heavy_hitters.toDF(digest, pieces)), is_key, "left").drop(digest)
 
 
 Like = DataFrame | KeyCounts | None
@@ -51,6 +58,7 @@ def lookup_join(
     A `lookup` within the session's broadcast threshold is joined as it is, since `rows` is then not
     shuffled at all. Otherwise the keys of `rows` are counted first. The rows of a hot key are dealt
     out in as many pieces as its share calls for, and only its lookup rows are copied to each piece.
+    Either way the result has the rows and columns of a plain join.
 
     `like` is a cheaper table with about the same keys, or its counts, to go by in place of `rows`. Filter
     `rows` and drop unused columns before this join: neither moves through it.
@@ -59,8 +67,9 @@ def lookup_join(
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     if fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    dealt, copied = _cut_hot_keys(rows, lookup, _counts(like, rows, keys), "_piece")
-    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+    piece = unused_name(rows, "_piece", lookup)
+    dealt, copied = _cut_hot_keys(rows, lookup, _counts(like, rows, keys), piece)
+    return dealt.join(copied, [*keys, piece], how).drop(piece)
 
 
 def many_to_many_join(
@@ -84,21 +93,22 @@ def many_to_many_join(
         partners = materialize(partners, "partners")
     partners = partners.where(present(*keys))
     hot = _counts(partners_like, partners, keys)
-    if not hot.pieces:
+    if hot.heavy_hitters is None:
         return lookup_join(rows, partners, keys, how, like)
 
     # A row meets all pieces of its partners, and may miss in some of them. So the first piece also gets
     # a placeholder for every key: a row that finds nothing even there has no partner at all.
-    marked = partners.withColumn("_real", F.lit(True))
+    piece, partner_piece, real = (unused_name(rows, name, partners) for name in ("_piece", "_partner_piece", "_real"))
+    marked = partners.withColumn(real, F.lit(True))
     if how == "left":
-        placeholders = partners.where(_key_bucket(hot.keys).isin(*hot.pieces)).select(*keys).distinct()
-        marked = marked.unionByName(placeholders.withColumn("_real", F.lit(False)), allowMissingColumns=True)
-    rows, marked = _cut_hot_keys(rows, marked, _counts(like, rows, keys), "_piece")
-    marked, rows = _cut_hot_keys(marked, rows, hot, "_partner_piece")
-    marked = marked.withColumn("_partner_piece", F.when(F.col("_real"), F.col("_partner_piece")).otherwise(0))
+        placeholders = hot.with_pieces(partners.select(*keys), piece).where(present(piece)).drop(piece).distinct()
+        marked = marked.unionByName(placeholders.withColumn(real, F.lit(False)), allowMissingColumns=True)
+    rows, marked = _cut_hot_keys(rows, marked, _counts(like, rows, keys), piece)
+    marked, rows = _cut_hot_keys(marked, rows, hot, partner_piece)
+    marked = marked.withColumn(partner_piece, F.when(F.col(real), F.col(partner_piece)).otherwise(0))
 
-    joined = rows.join(marked, [*keys, "_piece", "_partner_piece"], how)
-    return joined.where(F.coalesce("_real", F.col("_partner_piece") == 0)).drop("_piece", "_partner_piece", "_real")
+    joined = rows.join(marked, [*keys, piece, partner_piece], how)
+    return joined.where(F.coalesce(real, F.col(partner_piece) == 0)).drop(piece, partner_piece, real)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -119,12 +129,8 @@ def _is_plain_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation"
 
 
-def _key_bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).cast("int")
-
-
 def _all_pieces(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
 
 
 def _cut_hot_keys(rows: DataFrame, others: DataFrame, hot: KeyCounts, piece: str) -> tuple[DataFrame, DataFrame]:
@@ -135,17 +141,17 @@ def _cut_hot_keys(rows: DataFrame, others: DataFrame, hot: KeyCounts, piece: str
     rows arrive in another order.
     """
     if rows.select(*hot.keys).dtypes != others.select(*hot.keys).dtypes:
-        raise TypeError("Keys of different types would fall into different buckets")
-    bucket, has_key = _key_bucket(hot.keys), present(*hot.keys)
-    pieces, turn = F.lit(1), F.spark_partition_id()
-    if hot.pieces:
-        is_hot = has_key & bucket.isin(*hot.pieces)
-        pieces = F.when(is_hot, look_up(bucket, hot.pieces)).otherwise(1)
+        raise TypeError("Keys of different types would have different digests")
+    pieces = unused_name(rows, f"{piece}s", others)
+    rows, others = hot.with_pieces(rows, pieces), hot.with_pieces(others, pieces)
+    is_hot, of_key, turn = present(pieces), F.coalesce(pieces, F.lit(1)), F.spark_partition_id()
+    if hot.heavy_hitters is not None:
         rows = rows.sortWithinPartitions(F.when(is_hot, _content_hash(rows)))
         turn += F.when(is_hot, F.monotonically_increasing_id()).otherwise(0)
     # A null key matches nothing, so its rows may go anywhere.
-    own_piece = F.pmod(turn, F.when(has_key, pieces).otherwise(_all_pieces(rows))).cast("int")
-    return rows.withColumn(piece, own_piece), others.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    own_piece = F.pmod(turn, F.when(present(*hot.keys), of_key).otherwise(_all_pieces(rows))).cast("int")
+    every_piece = F.explode(F.sequence(F.lit(0), of_key - 1))
+    return rows.withColumn(piece, own_piece).drop(pieces), others.withColumn(piece, every_piece).drop(pieces)
 
 
 def _content_hash(rows: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import ColumnOrName, as_column
+from nichemap.functions.columns import ColumnOrName, as_column, unused_name
 from nichemap.sources.storage import materialize
 
 # `monotonically_increasing_id` keeps a row's position in its partition in this many low bits.
@@ -43,8 +43,8 @@ def new_keys_only(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
     Spark would move an anti join ahead of that reduction, and so send all copies of a key to one task.
     """
-    marked = rows.join(known.select(key, F.lit(True).alias("_known")), key, "left")
-    return marked.where(F.col("_known").isNull()).drop("_known")
+    mark = unused_name(rows, "_known")
+    return rows.join(known.select(key, F.lit(True).alias(mark)), key, "left").where(F.col(mark).isNull()).drop(mark)
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from nichemap.functions.columns import present
 from nichemap.functions.text import PROFILE_URL
 from nichemap.operators import members
-from nichemap.operators.pairing import FOLDER_ACCOUNT, attach_posts, classify_pairs, usable_profiles
+from nichemap.operators.pairing import FOLDER_ACCOUNT, classify_pairs, pair_posts
 from nichemap.plans.inputs import everything_collected, supplied_model, weekly_collection
+from nichemap.sources.storage import materialize
 from nichemap.sources.tables import read_table
 
 
@@ -19,13 +20,12 @@ def member_directory(spark: SparkSession, data_dir: str, profile_url: str = PROF
 def join_members(spark: SparkSession, data_dir: str, profile_url: str = PROFILE_URL) -> DataFrame:
     """Attach the directory entries of its normalised handle to every classified post.
 
-    The entries are joined to the profile rows, so the posts, which are many more, go through one join only.
+    A post is scored before that, so once and not once for every member who has entered its handle.
     """
-    profiles, posts = weekly_collection(spark, data_dir)
-    directory = member_directory(spark, data_dir, profile_url)
-    matched = members.join_directory(usable_profiles(profiles, [*FOLDER_ACCOUNT, "acnt_nm"]), directory, profiles)
-    classified = classify_pairs(attach_posts(matched, posts, FOLDER_ACCOUNT), supplied_model(spark, data_dir))
-    return classified.select(*FOLDER_ACCOUNT, "acnt_nm", "media_id", "top_label", "user_id", "member_uid")
+    classified = classify_pairs(pair_posts(*weekly_collection(spark, data_dir)), supplied_model(spark, data_dir))
+    labelled = materialize(classified.select(*FOLDER_ACCOUNT, "acnt_nm", "media_id", "top_label"), "post-labels")
+    matched = members.join_directory(labelled, member_directory(spark, data_dir, profile_url))
+    return matched.select(*labelled.columns, "user_id", "member_uid")
 
 
 def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:

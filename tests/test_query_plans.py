@@ -60,8 +60,8 @@ def test_an_ensemble_scores_a_post_before_it_is_paired(spark, odd_dir, plan_of):
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(("job", "most"), [(accounts.categorize_accounts_dry_run, 2), (members.join_members, 6)])
 def test_counting_keys_repeats_no_join(spark, odd_dir, monkeypatch, job, most):
-    counted, count = [], KeyCounts.pieces.func
-    monkeypatch.setattr(KeyCounts.pieces, "func", lambda counts: counted.append(counts.rows) or count(counts))
+    counted, count = [], KeyCounts.heavy_hitters.func
+    monkeypatch.setattr(KeyCounts.heavy_hitters, "func", lambda counts: counted.append(counts.rows) or count(counts))
     job(spark, odd_dir)
     assert 0 < len(counted) <= most
     assert not any("Join" in rows._jdf.queryExecution().analyzed().toString() for rows in counted)

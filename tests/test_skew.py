@@ -4,9 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichemap.operators import partitioning
 from nichemap.operators.pairing import pair_posts
-from nichemap.operators.partitioning import lookup_join, many_to_many_join
+from nichemap.operators.partitioning import KeyCounts, lookup_join, many_to_many_join
 from nichemap.operators.profiling import estimated_post_counts
 from nichemap.operators.relational import first_per_key, number_rows, stack_accounts
 from tests.comparing import assert_same_rows
@@ -49,14 +48,39 @@ def test_a_key_that_is_hot_among_the_partners_is_dealt_out_too(spark):
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("buckets", [2, 16_384], ids=["shared buckets", "own buckets"])
-def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, monkeypatch, how, buckets):
-    monkeypatch.setattr(partitioning, "_KEY_BUCKETS", buckets)
+@pytest.mark.parametrize("counted", [["odd"], ["key", "odd"]], ids=["shared digests", "own digests"])
+def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, how, counted):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 5 != 0, F.col("id")).alias("key")
-    rows = spark.range(300, numPartitions=5).select(key, "id")
-    partners = spark.range(100, numPartitions=2).select(key, F.col("id").alias("partner"))
-    joined = many_to_many_join(rows, partners, ["key"], how)
-    assert_same_rows(joined.collect(), rows.join(partners, "key", how).collect())
+    keys = [key, (key % 2).alias("odd")]
+    rows = spark.range(300, numPartitions=5).select(*keys, "id")
+    partners = spark.range(100, numPartitions=2).select(*keys, F.col("id").alias("partner"))
+    counts = KeyCounts(rows, counted), KeyCounts(partners, counted)
+    joined = many_to_many_join(rows, partners, ["key", "odd"], how, *counts)
+    assert_same_rows(joined.collect(), rows.join(partners, ["key", "odd"], how).collect())
+
+
+@pytest.mark.parametrize("partitions", [8, 3_000])
+def test_the_pieces_of_a_key_follow_its_share_and_the_size_of_the_cluster(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 8 = 1 THEN -2 ELSE id END AS key"
+    counts = KeyCounts(session.range(ROWS, numPartitions=2).selectExpr(key), ["key"])
+    pieces = counts.with_pieces(session.range(-2, 4, numPartitions=1).toDF("key"), "pieces").dropna()
+    assert dict(pieces.collect()) == {-1: 4 * partitions, -2: partitions}
+    assert counts.heavy_hitters.count() == 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("join", [lookup_join, many_to_many_join])
+def test_columns_that_are_named_like_working_ones_survive(spark, join):
+    def table(count, *names):
+        return spark.range(count).selectExpr("id % 2 * id AS key", *(f"'{name}' AS {name}" for name in names))
+
+    rows = table(40, "_piece", "__PIECE", "_real", "_partner_pieces_digest")
+    others = table(10, "_partner_piece", "_pieces", "___pieces")
+    joined, plain = join(rows, others, ["key"], "left"), rows.join(others, "key", "left")
+    assert joined.columns == plain.columns
+    assert_same_rows(joined.collect(), plain.collect())
 
 
 @pytest.mark.usefixtures("no_broadcasts")
