@@ -9,6 +9,7 @@ from nichemap.operators import categories, votes
 from nichemap.operators.pairing import FOLDER_ACCOUNT
 from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources, supplied_model, weekly_collection
 from nichemap.plans.weekly import weekly_categories
+from nichemap.sources.schemas import VOTING_COLUMNS
 from nichemap.sources.tables import read_table
 from nichemap.sources.weekly import WeeklySource
 from nichemap.taxonomy import LABELS
@@ -25,7 +26,7 @@ def categorize_feed(
 ) -> DataFrame:
     """Categorise one week of any feed, for each handle and connection flag and without fallbacks."""
     group = ["acnt_id", "acnt_nm", "acnt_conn_yn"]
-    week = profiles.read(when, feed).rows, posts.read(when, feed).rows
+    week = (source.read(when, feed, {*VOTING_COLUMNS, *group, "media_id"}).rows for source in (profiles, posts))
     categorized = votes.with_categories(votes.tally_groups(*week, model, votes.ACCOUNT, group), model.labels)
     return categorized.select(*group, "main_category", "top_3_category", "votes")
 

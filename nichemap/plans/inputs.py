@@ -14,7 +14,7 @@ from nichemap.operators.prediction import ENSEMBLE
 from nichemap.operators.relational import distinct_posts, stack_accounts
 from nichemap.sources.parquet_files import Skipped
 from nichemap.sources.tables import TableFolder, TableSource, read_table
-from nichemap.sources.weekly import MAIN_FEED, WeeklySource, WeekTable
+from nichemap.sources.weekly import MAIN_FEED, WeeklySource, WeekTable, When
 
 # The run date of jobs and reports that are called without one. The command line always passes one.
 DEFAULT_RUN_DATE = date(2024, 12, 30)
@@ -32,7 +32,7 @@ class Collected:
 
     profiles: DataFrame
     posts: DataFrame
-    skipped: tuple[Skipped, ...] = ()
+    skipped: Skipped = Skipped()
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,10 @@ class AccountSources:
             self.tables.check(name)
 
     def read_week(
-        self, when: date | tuple[int, int], dedup_connected: bool = False, feed: str = MAIN_FEED
+        self, when: When, dedup_connected: bool = False, feed: str = MAIN_FEED, needed: Sequence[str] | None = None
     ) -> Collected:
         """A feed's rows of one week and all connected rows, if asked with one row per connected post."""
-        profiles, posts = self.profiles.read(when, feed), self.posts.read(when, feed)
+        profiles, posts = self.profiles.read(when, feed, needed), self.posts.read(when, feed, needed)
         connected_posts = self.tables.read("connected_posts")
         if dedup_connected:
             connected_posts = distinct_posts(connected_posts.select("acnt_id", "media_id", "media_cn"))

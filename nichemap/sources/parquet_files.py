@@ -1,12 +1,11 @@
 """Loose Parquet files: reading them despite bad ones, and adding to them exactly once."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from functools import partial, reduce
+from itertools import chain
 from urllib.parse import unquote
-from uuid import uuid4
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -16,18 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from nichemap.sources import storage
+from nichemap.sources.manifest import Prefix, inspect_files, parse_layout, read_files
 from nichemap.sources.schemas import require_columns
+from nichemap.sources.task_files import TaskFolder, run_tasks
 
 log = logging.getLogger(__name__)
 
-_STORAGE_ERRORS = (Py4JJavaError, PySparkException)
+# A scan logs so many skipped files one by one. Any more are written to a report instead.
+_LOGGED_FILES = 100
 
 
-class Skipped(NamedTuple):
-    """A file or prefix that gave no rows, and why."""
+@dataclass(frozen=True)
+class Skipped:
+    """What gave no rows, as (path, reason). There may be any number of `files`, so those stay tables."""
+
+    prefixes: tuple[tuple[str, str], ...] = ()
+    files: tuple[DataFrame, ...] = ()
+    file_count: int = 0
+
+    def __add__(self, other: "Skipped") -> "Skipped":
+        return Skipped(self.prefixes + other.prefixes, self.files + other.files, self.file_count + other.file_count)
 
-    path: str
-    reason: str
+    def __len__(self) -> int:
+        return len(self.prefixes) + self.file_count
+
+    def __iter__(self) -> Iterator[tuple[str, str]]:
+        return chain(self.prefixes, chain.from_iterable(table.toLocalIterator() for table in self.files))
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class Scan:
     """The rows that could be read, and what was skipped."""
 
     rows: DataFrame
-    skipped: tuple[Skipped, ...] = ()
+    skipped: Skipped = Skipped()
 
 
 def scan_parquet(
@@ -47,41 +60,41 @@ def scan_parquet(
     file stores in another type than the `schema` is cast, and is null where that is impossible. Without a
     schema, the columns of all files are merged, and their types must agree.
 
-    A prefix that is missing, empty or cannot be listed, and a file that is damaged anywhere, is skipped whole,
-    logged and listed in the result. Bad files are found in a pass of their own and the others are then read
-    strictly, so a storage hiccup in the main read is retried instead of silently cutting a file short.
+    A prefix that is missing, empty or cannot be listed, and a file that is damaged in any column of the schema,
+    is skipped whole, reported and listed in the result. So declare only the columns that the job uses.
+
+    The executors first inspect all files (see `manifest`), and only one line for each prefix and layout comes
+    back. A prefix whose files all fit is then read by Spark itself, with filters and pruning; any other is read
+    along the manifest. Both ways are strict, so a hiccup of the storage is retried and cuts no file short.
     """
-    prefixes, skipped = _reachable(prefixes, lambda prefix: storage.exists(spark, prefix))
-    try:
-        lenient = _read_leniently(spark, prefixes, schema)
-    except _STORAGE_ERRORS:
-        prefixes, failing = _reachable(prefixes, lambda prefix: _reader(spark, StructType()).parquet(prefix))
-        lenient, skipped = _read_leniently(spark, prefixes, schema), skipped + failing
-    files = sorted({_plain(path) for path in lenient.inputFiles()})
-    for prefix in prefixes:
-        address = _plain(storage.full_address(spark, prefix)).rstrip("/")
-        if not any(f"{path}/".startswith(f"{address}/") for path in files):
-            skipped.append(Skipped(prefix, "no Parquet files"))
-
-    failed, filled = _try_decoding(lenient, files, required)
+    found, unreached = _reach(spark, prefixes)
+    groups, manifest = [], None
+    if found:
+        manifest = storage.materialize(inspect_files(spark, found, schema and schema.names), "manifest")
+        sizes = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+        groups = manifest.groupBy("prefix", "layout").agg(*sizes).collect()
+
+    layouts = {text: parse_layout(text) for text in sorted({group.layout for group in groups} - {None})}
+    schema = _merged(layouts.values()) if schema is None else schema
+    if layouts:
+        require_columns(", ".join(prefixes), (name for each in layouts.values() for name in each.names), required)
+
     parts = []
-    if len(failed) < len(files):
-        # Spark applies a filter on the path to its file listing, so these are not opened here.
-        strict = _reader(spark, lenient.schema).parquet(*prefixes)
-        parts.append(strict.where(~_file_path().isin(*failed)) if failed else strict)
-    of_other_types, damaged = _sort_by_types(spark, [path for path in failed if failed[path]], lenient.schema)
-    skipped += [Skipped(path, "no readable rows") for path in failed if not failed[path]]
-    skipped += [Skipped(path, "damaged") for path in damaged]
-    for path, reason in skipped:
-        log.warning("Skipped %s: %s", path, reason)
-
-    found = [*filled, *(name for rows in of_other_types for name in rows.columns)]
-    if parts and set(required) - set(found):
-        found += _reader(spark, None).parquet(*(unquote(path) for path in files if path not in failed)).columns
-    parts += [_cast(rows, lenient.schema) for rows in of_other_types]
-    if parts:
-        require_columns(", ".join(prefixes), found, required)
-    return Scan(reduce(DataFrame.union, parts) if parts else empty_table(spark, lenient.schema), tuple(skipped))
+    for number, prefix in enumerate(found):
+        own = {group.layout: group.bytes for group in groups if group.prefix == number}
+        if not own:
+            unreached.append((prefix.name, "no Parquet files"))
+        elif all(layout and _fits(layouts[layout], schema) for layout in own):
+            parts.append(_reader(spark, schema).parquet(prefix.name))
+        else:
+            parts += [_cast(read_files(manifest, found, number, each, own[each]), schema) for each in own if each]
+
+    for prefix, reason in unreached:
+        log.warning("Skipped %s: %s", prefix, reason)
+    skipped = Skipped(tuple(unreached))
+    if bad_files := sum(group.files for group in groups if not group.layout):
+        skipped += _report(manifest, found, bad_files)
+    return Scan(reduce(DataFrame.union, parts) if parts else empty_table(spark, schema), skipped)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -89,10 +102,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_if_present(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_if_present(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
     """The rows of a Parquet folder that may not have been written to yet."""
     if storage.list_names(spark, folder):
-        return _reader(spark, schema).parquet(folder)
+        return _reader(spark, schema).options(**options).parquet(folder)
     return empty_table(spark, schema)
 
 
@@ -105,128 +118,113 @@ def append_once(
 ) -> bool:
     """Add rows to a Parquet folder exactly once, however often the load is stopped or repeated.
 
-    The rows are written to a hidden staging folder, and a marker fixes that attempt as the load. Each partition
-    then moves into place as one subfolder, however many files it has. A repeat finds the marker and moves only
-    the partitions that are left. `place` turns a partition's relative path into its final one.
+    The rows are written to a hidden staging folder, and a marker fixes that attempt as the load. The executors
+    then move its files straight into the folders of their partitions, where any reader finds them, under names
+    that tell the load and the task. A repeat finds the marker and moves only the files that are left. `place`
+    turns a partition's relative path into its final one.
 
     Returns whether the rows were computed this time.
     """
     spark = rows.sparkSession
-    marker = f"{folder}/_loads/{load_id}"
+    marker, attempt = f"{folder}/_loads/{load_id}", storage.OwnFolder(spark, "attempt", f"{folder}/_staging")
     is_new = not storage.exists(spark, marker)
     if is_new:
-        attempt = uuid4().hex
         gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-        gathered.write.partitionBy(*partition_by).parquet(f"{folder}/_staging/{attempt}")
-        storage.create_file(spark, marker, attempt.encode())
-    staged = f"{folder}/_staging/{storage.read_bytes(spark, marker).decode()}"
-    partitions = [""] if storage.exists(spark, staged) else []
-    for _ in partition_by:
-        partitions = [f"{path}{name}/" for path in partitions for name in storage.list_names(spark, f"{staged}/{path}")]
-    for path in partitions:
-        storage.move(spark, f"{staged}/{path}", f"{folder}/{place(path)}load-{load_id}")
-    return is_new
-
-
-def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
-    reader = spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    return reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
-
+        gathered.write.partitionBy(*partition_by).parquet(attempt.path)
+        storage.create_file(spark, marker, attempt.path.rpartition("/")[2].encode())
 
-def _read_leniently(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
-    if not paths:
-        return empty_table(spark, schema or StructType())
-    try:
-        return _reader(spark, schema).option("ignoreCorruptFiles", True).parquet(*paths)
-    except PySparkException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return _read_leniently(spark, paths, StructType())
+    def final_path(path: str) -> str:
+        partition, slash, name = path.rpartition("/")
+        return f"{place(partition + slash)}load-{load_id}-{name}"
 
+    staging = f"_staging/{storage.read_bytes(spark, marker).decode()}"
+    if storage.exists(spark, f"{folder}/{staging}"):
+        _move_files(spark, folder, staging, final_path)
+    attempt.remove()
+    return is_new
 
-def _reachable(prefixes: Sequence[str], reach: Callable[[str], object]) -> tuple[list[str], list[Skipped]]:
-    """The prefixes for which `reach` neither raises nor returns False, and the others."""
-    reached, skipped = [], []
-    for prefix in dict.fromkeys(prefixes):
-        try:
-            if reach(prefix) is False:
-                skipped.append(Skipped(prefix, "missing"))
-            else:
-                reached.append(prefix)
-        except _STORAGE_ERRORS as error:
-            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-            skipped.append(Skipped(prefix, f"cannot be listed: {str(cause).splitlines()[0]}"))
-    return reached, skipped
 
+def _move_files(spark: SparkSession, folder: str, staging: str, final_path: Callable[[str], str]) -> None:
+    """Only on a storage that tasks cannot reach are the files moved from here, one by one."""
+    if reached := TaskFolder.of(spark, folder):
+        # A task that is run again finds some of its files gone: those that the lost attempt has moved.
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.load(f"{folder}/{staging}").select(F.substring_index("path", f"/{staging}/", -1))
+        run_tasks(files.mapInArrow(partial(_move_all, reached, staging, final_path), files.schema))
+    else:
+        for path in list(storage.walk_files(spark, f"{folder}/{staging}")):
+            storage.move(spark, f"{folder}/{staging}/{path}", f"{folder}/{final_path(path)}")
 
-def _plain(path: str) -> str:
-    """Spark spells an address without a host with one slash in some places and with three in others."""
-    return path.replace(":///", ":/", 1)
 
+def _move_all(
+    folder: TaskFolder, staging: str, final_path: Callable[[str], str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch.column(0).to_pylist():
+            folder.move(f"{staging}/{path}", final_path(path))
+        yield batch
 
-def _file_path() -> Column:
-    return F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
 
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True).schema(schema)
 
-def _try_decoding(
-    lenient: DataFrame, files: Sequence[str], columns: Sequence[str] = ()
-) -> tuple[dict[str, int], list[str]]:
-    """The files that yield no rows or fewer than promised, with the number promised; and the `columns` with values.
 
-    A count alone is answered from a file's footer, while a checksum decodes every page. Only failures are collected.
-    """
-    if not files:
-        return {}, []
-    by_file = lenient.groupBy(_file_path().alias("path"))
-    filled = F.array(*(F.when(F.count(name) > 0, name) for name in columns)).cast("array<string>")
-    checksum = F.bit_xor(F.xxhash64(F.lit(0), *lenient.columns))
-    decoded = by_file.agg(F.when(checksum.isNotNull(), F.count("*")).alias("decoded"), filled.alias("filled"))
-    facts = lenient.sparkSession.createDataFrame(pa.table({"path": files}))
-    for more in (by_file.agg(F.count("*").alias("promised")), decoded):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-
-    facts = facts.groupBy("path").agg(*(F.max(name).alias(name) for name in ("promised", "decoded", "filled")))
-    whole = F.coalesce(F.col("decoded") == F.col("promised"), F.lit(False))
-    failed, names = facts.agg(
-        F.collect_list(F.when(~whole, F.struct("path", F.zeroifnull("promised")))),
-        F.array_compact(F.flatten(F.collect_set(F.when(whole, F.col("filled"))))),
-    ).first()
-    return dict(sorted(failed)), names
-
-
-def _sort_by_types(spark: SparkSession, files: Sequence[str], schema: StructType) -> tuple[list[DataFrame], list[str]]:
-    """Of files that the schema cannot decode: the rows of those with other types, and the damaged ones.
-
-    One file's own types are tried on all that are left, so each further set of types costs one pass.
-    """
-    declared = {field.name.lower(): field.dataType for field in schema}
-    groups, damaged, tried, left = [], [], [declared], list(files)
-    while left:
-        in_file = spark.read.parquet(unquote(left[0])).schema
-        own = StructType([field for field in in_file if field.name.lower() in declared])
-        types = declared | {field.name.lower(): field.dataType for field in own}
-        if types in tried:
-            damaged.append(left.pop(0))
+def _reach(spark: SparkSession, names: Sequence[str]) -> tuple[list[Prefix], list[tuple[str, str]]]:
+    """The prefixes that exist, without any that another covers, and the others with the reason."""
+    found, unreached = [], []
+    for name in dict.fromkeys(names):
+        try:
+            if not storage.exists(spark, name):
+                unreached.append((name, "missing"))
+                continue
+            prefix = Prefix.of(spark, name)
+            if not prefix.folder:
+                _reader(spark, StructType()).parquet(name)
+        except (Py4JJavaError, PySparkException) as error:
+            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+            unreached.append((name, f"cannot be listed: {str(cause).splitlines()[0]}"))
             continue
-        tried.append(types)
-        as_stored = StructType([StructField(field.name, types[field.name.lower()]) for field in schema])
-        failed, filled = _try_decoding(_read_leniently(spark, list(map(unquote, left)), as_stored), left, schema.names)
-        if fitting := [unquote(path) for path in left if path not in failed]:
-            present = {name.lower() for name in (*own.names, *filled)}
-            rows = _reader(spark, as_stored).parquet(*fitting)
-            groups.append(rows.select(*(name for name in schema.names if name.lower() in present)))
-        left = list(failed)
-    return groups, damaged
+        if not any(other.covers(prefix) for other in found):
+            found = [*(other for other in found if not prefix.covers(other)), prefix]
+    return found, unreached
+
+
+def _report(manifest: DataFrame, prefixes: Sequence[Prefix], count: int) -> Skipped:
+    root = F.lit([unquote(prefix.address) for prefix in prefixes])[F.col("prefix")]
+    path = F.concat_ws("/", root, F.nullif("path", F.lit("")))
+    files = manifest.where(F.col("problem").isNotNull()).select(path.alias("path"), F.col("problem").alias("reason"))
+    if count <= _LOGGED_FILES:
+        for file in files.collect():
+            log.warning("Skipped %s: %s", *file)
+    else:
+        files.write.json(report := storage.scratch_folder(manifest.sparkSession, "skipped-files"))
+        log.warning("Skipped the %d files that %s lists", count, report)
+    return Skipped(files=(files,), file_count=count)
+
+
+def _merged(layouts: Iterable[StructType]) -> StructType:
+    fields = {}
+    for field in chain.from_iterable(layouts):
+        first = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+        if first.dataType != field.dataType:
+            raise TypeError(f"Files store {field.name} as {first.dataType} and as {field.dataType}; give a schema")
+    return StructType(list(fields.values()))
+
+
+def _fits(layout: StructType, schema: StructType) -> bool:
+    declared = {field.name.lower(): field.dataType for field in schema}
+    return all(declared[field.name.lower()] == field.dataType and not field.metadata for field in layout)
 
 
 def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
     """Whole numbers become text with every digit, also where missing values made a writer store them as floats."""
+    places = {name.lower(): place for place, name in enumerate(rows.columns)}
 
     def declared(field: StructField) -> Column:
-        if field.name not in rows.columns:
+        if (place := places.get(field.name.lower())) is None:
             return F.lit(None).cast(field.dataType)
-        value = rows[field.name]
-        if isinstance(rows.schema[field.name].dataType, FractionalType) and field.dataType == StringType():
+        value = rows[place]
+        if isinstance(rows.schema[place].dataType, FractionalType) and field.dataType == StringType():
             whole = value.try_cast("decimal(38, 0)")
             return F.when(whole == value, whole.cast("string")).otherwise(F.nanvl(value, F.lit(None)).cast("string"))
         return value.try_cast(field.dataType)

@@ -1,6 +1,7 @@
 """The weekly collection, kept as FEED/year=Y/week=W/ folders or as one flat table."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -12,11 +13,13 @@ from pyspark.sql.types import StructType
 
 from nichemap.functions.weeks import IsoWeek
 from nichemap.sources import storage
-from nichemap.sources.parquet_files import Scan, append_once, empty_table, read_if_present, scan_parquet
+from nichemap.sources.parquet_files import Scan, Skipped, append_once, empty_table, read_if_present, scan_parquet
 from nichemap.sources.schemas import FOLDER, VOTING_COLUMNS
 
 MAIN_FEED = "main"
 
+When = date | tuple[int, int]
+
 
 class WeeklySource(Protocol):
     """Profiles or posts that are filed by feed and ISO week."""
@@ -24,8 +27,11 @@ class WeeklySource(Protocol):
     def weeks(self, feed: str) -> list[IsoWeek]:
         """The weeks that a feed has collected, oldest first."""
 
-    def read(self, when: date | tuple[int, int], feed: str | None = None) -> Scan:
-        """The rows of the week of a date, or of a (year, week), from one feed or from all."""
+    def read(self, when: When, feed: str | None = None, needed: Collection[str] | None = None) -> Scan:
+        """The rows of the week of a date, or of a (year, week), from one feed or from all.
+
+        If the `needed` columns are named, others may be left out.
+        """
 
 
 @dataclass(frozen=True)
@@ -48,12 +54,12 @@ class WeekFolders:
             for week in self._numbers(f"{feed}/year={year}", "week")
         ]
 
-    def read(self, when: date | tuple[int, int], feed: str | None = None) -> Scan:
-        """One week's rows. No other week is listed or opened; see `scan_parquet` for what is skipped."""
+    def read(self, when: When, feed: str | None = None, needed: Collection[str] | None = None) -> Scan:
+        """One week's rows. No other week or column is opened; see `scan_parquet` for what is skipped."""
         year, week = IsoWeek.of(when)
-        schema = self._file_schema()
+        schema = StructType([field for field in self._file_schema() if needed is None or field.name in needed])
         required = [name for name in schema.names if name in VOTING_COLUMNS]
-        parts, skipped = [], ()
+        parts, skipped = [], Skipped()
         for name in self.feeds() if feed is None else [feed]:
             folder = f"{self.root}/{name}/year={year}/week={week}"
             scan = scan_parquet(self.spark, [folder], schema, required=required)
@@ -102,7 +108,7 @@ class WeekTable:
         weeks = self.rows.where(F.col("feed") == feed).select("iso_year", "iso_week").distinct()
         return sorted(IsoWeek(*week) for week in weeks.collect())
 
-    def read(self, when: date | tuple[int, int], feed: str | None = None) -> Scan:
+    def read(self, when: When, feed: str | None = None, needed: Collection[str] | None = None) -> Scan:
         """One week's rows, by a filter that reaches the scan."""
         year, week = IsoWeek.of(when)
         rows = self.rows.where((F.col("iso_year") == year) & (F.col("iso_week") == week))

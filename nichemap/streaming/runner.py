@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nichemap.sources.schemas import WEEKLY_POSTS
 from nichemap.sources.stored_table import StoredTable
+from nichemap.sources.task_files import run_tasks
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -63,7 +64,7 @@ def in_weeks_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
 
 def rebuild_state(batch: DataFrame) -> None:
     """Compute a replayed batch whose rows are written already, or a stateful query would lack its state."""
-    batch.write.format("noop").mode("append").save()
+    run_tasks(batch)
 
 
 def upsert_each_batch(table: StoredTable, changes: Callable[[DataFrame], DataFrame]) -> BatchWriter:

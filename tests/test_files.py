@@ -1,19 +1,23 @@
 """Parquet and CSV files. The broken files here are damaged on purpose."""
 
 import csv
+import os
 from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
+from nichemap.operators.partitioning import fits_broadcast
 from nichemap.sources import storage
 from nichemap.sources.csv_files import read_csv, write_csv, write_sheet
-from nichemap.sources.parquet_files import append_once, read_if_present, scan_parquet
-from nichemap.sources.schemas import BIGINT, REVIEWED_LABELS, TEXT, WEEKLY_POSTS, MissingColumnsError, schema_of
+from nichemap.sources.manifest import Prefix, inspect_files, parse_layout
+from nichemap.sources.parquet_files import append_once, scan_parquet
+from nichemap.sources.schemas import BIGINT, REVIEWED_LABELS, TEXT, TIME, WEEKLY_POSTS, MissingColumnsError, schema_of
 from nichemap.sources.tables import TableFolder, read_table
+from nichemap.sources.task_files import TaskFolder
 from nichemap.sources.weekly import WeekFolders, WeekTable
 from tests.comparing import assert_same_rows
 from tests.tables import AWKWARD_TEXTS, RUN_WEEK, frame
@@ -27,6 +31,12 @@ def write_file(path, **columns):
     return path
 
 
+@pytest.fixture(params=["tasks reach the files", "only Spark does"])
+def any_storage(request, monkeypatch):
+    if request.param == "only Spark does":
+        monkeypatch.setattr(TaskFolder, "of", lambda *_: None)
+
+
 def test_files_are_stacked_by_column_name_at_any_depth(spark, tmp_path):
     write_file(tmp_path / "a/deep/er/1.parquet", number=[1], text=["one"])
     write_file(tmp_path / "a/2.parquet", text=["two"], number=[2])
@@ -37,7 +47,7 @@ def test_files_are_stacked_by_column_name_at_any_depth(spark, tmp_path):
     for schema in (PAIR, None):
         scan = scan_parquet(spark, prefixes, schema)
         assert sorted(scan.rows.select("number", "text").collect()) == [(1, "one"), (2, "two"), (3, None)]
-        assert scan.skipped == ()
+        assert not scan.skipped
 
 
 @pytest.mark.parametrize("schema", [PAIR, None])
@@ -50,7 +60,7 @@ def test_bad_files_and_prefixes_are_skipped_and_reported(spark, tmp_path, schema
     scan = scan_parquet(spark, [str(tmp_path / name) for name in ("files", "bare", "absent")], schema)
     assert scan.rows.collect() == [(1, "a"), (1, "a")]
     skipped = sorted(path.rpartition("/")[2] for path, _ in scan.skipped)
-    assert skipped == ["absent", "bare", "empty.parquet", "half.parquet", "plain%20text.parquet"]
+    assert skipped == ["absent", "bare", "empty.parquet", "half.parquet", "plain text.parquet"]
 
 
 def test_nothing_readable_gives_an_empty_table_with_its_columns(spark, tmp_path):
@@ -59,6 +69,7 @@ def test_nothing_readable_gives_an_empty_table_with_its_columns(spark, tmp_path)
     assert (scan.rows.schema, scan.rows.count(), len(scan.skipped)) == (PAIR, 0, 1)
 
 
+@pytest.mark.usefixtures("any_storage")
 def test_a_file_that_is_damaged_inside_is_never_read_in_part(spark, tmp_path):
     write_file(tmp_path / "good.parquet", number=[1], text=["a"])
     damaged = tmp_path / "damaged.parquet"
@@ -70,8 +81,10 @@ def test_a_file_that_is_damaged_inside_is_never_read_in_part(spark, tmp_path):
     scan = scan_parquet(spark, [str(tmp_path)], PAIR)
     assert scan.rows.collect() == [(1, "a")]
     assert [path.rpartition("/")[2] for path, _ in scan.skipped] == ["damaged.parquet"]
+    assert scan_parquet(spark, [str(tmp_path)], schema_of(text=TEXT)).rows.where("text = 'b'").count() == 200
 
 
+@pytest.mark.usefixtures("any_storage")
 def test_files_of_other_types_are_cast_and_an_unlistable_prefix_is_passed_over(spark, tmp_path):
     write_file(tmp_path / "text.parquet", number=[1, 2], text=[" 007.0", ""])
     write_file(tmp_path / "long 100% 한글.parquet", number=[3, 4], text=[9007199254740993, None])
@@ -84,27 +97,69 @@ def test_files_of_other_types_are_cast_and_an_unlistable_prefix_is_passed_over(s
     assert path == "unknown://host/posts" and "cannot be listed" in reason and "unknown" in reason
 
 
-def test_a_load_that_stops_between_two_folders_is_finished_by_its_repeat(spark, tmp_path, monkeypatch):
-    rows, move, moved = spark.range(30, numPartitions=3).selectExpr("id", "id % 2 AS odd"), storage.move, []
-
-    def stop_at_the_second_folder(session, source, target):
-        if "odd=" in target and moved:
-            raise KeyboardInterrupt
-        move(session, source, target)
-        moved.extend([target] if "odd=" in target else [])
+def test_the_manifest_has_the_rows_and_types_of_each_file(spark, tmp_path):
+    write_file(tmp_path / "deep/er/numbers.parquet", text=[1, 2], unused=["a", "b"])
+    write_file(tmp_path / "_hidden/texts.parquet", text=["a"])
+    (tmp_path / "empty.parquet").touch()
+    good, bad = inspect_files(spark, [Prefix.of(spark, str(tmp_path))], PAIR.names).orderBy("path").collect()
+    assert (good.path, good.rows, parse_layout(good.layout)) == ("deep/er/numbers.parquet", 2, schema_of(text=BIGINT))
+    assert (bad.path, bad.bytes, bad.layout) == ("empty.parquet", 0, None) and bad.problem and not good.problem
+
+
+def test_types_that_spark_lacks_are_read_and_a_large_file_is_divided(spark, tmp_path):
+    posted = datetime(2025, 1, 2, 3, 4, 5, 6)
+    columns = {
+        "NUMBER": pa.array(range(900), pa.uint64()),
+        "text": pa.nulls(900),
+        "at": pa.array([posted] * 900, pa.timestamp("ns")),
+    }
+    pq.write_table(pa.table(columns), tmp_path / "pandas.parquet", row_group_size=100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    rows = scan_parquet(session, [f"{tmp_path}/pandas.parquet"], schema_of(number=BIGINT, text=TEXT, at=TIME)).rows
+    assert sorted(rows.collect()) == [(number, None, posted) for number in range(900)]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+def test_neither_the_jobs_nor_the_plan_grow_with_the_number_of_odd_files(spark, tmp_path, caplog):
+    def scanned(count):
+        folder = tmp_path / str(count)
+        for number in range(count):
+            good = write_file(folder / f"typed-{number}.parquet", number=[number], text=[number]).read_bytes()
+            (folder / f"bad-{number}.parquet").write_bytes(good[:4] + bytes(40) + good[44:])
+        spark.sparkContext.setJobGroup(str(folder), "scan")
+        scan = scan_parquet(spark, [str(folder)], PAIR)
+        assert sorted(scan.rows.collect()) == [(number, str(number)) for number in range(count)]
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder))
+        assert len(scan.skipped) == len(dict(scan.skipped)) == count
+        return len(jobs), scan.rows
+
+    (few, _), (many, rows) = scanned(2), scanned(150)
+    assert many <= few and "the 150 files" in caplog.text
+    assert ".parquet" not in rows._jdf.queryExecution().toString()
+    assert not fits_broadcast(rows), "the size of a manifest says nothing about that of its files"
+
+
+@pytest.mark.usefixtures("any_storage")
+def test_a_load_that_stops_between_two_folders_is_finished_by_its_repeat(spark, tmp_path):
+    rows, folder = spark.range(30, numPartitions=3).selectExpr("id", "id % 2 AS odd"), str(tmp_path / "100% 한글")
+
+    def stop_at_the_second_folder(partition):
+        os.mkdir(tmp_path / "only once")
+        return partition
 
     def stored():
-        return sorted(row.id for row in read_if_present(spark, str(tmp_path), schema_of(id=BIGINT)).collect())
+        return sorted(row.id for row in spark.read.parquet(folder).collect())
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(storage, "move", stop_at_the_second_folder)
-        append_once(rows, str(tmp_path), "first", ["odd"])
+    with pytest.raises((PythonException, FileExistsError)):
+        append_once(rows, folder, "first", ["odd"], stop_at_the_second_folder)
     for _ in range(2):
-        append_once(rows, str(tmp_path), "first", ["odd"])
+        assert not append_once(rows, folder, "first", ["odd"])
         assert stored() == list(range(30))
     for _ in range(2):
-        append_once(rows, str(tmp_path), "second")
+        append_once(rows, folder, "second", ["odd"])
         assert len(stored()) == 60
+    assert append_once(rows.limit(0), folder, "third", ["odd"]) and len(stored()) == 60
 
 
 def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
@@ -116,12 +171,12 @@ def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
 
     (tmp_path / "main/year=2025/week=10/bad.parquet").write_bytes(b"just words")
     scan = folders.read(date(2024, 12, 30))
-    assert scan.skipped == ()
+    assert not scan.skipped
     assert all("/year=2025/week=1/" in path for path in scan.rows.inputFiles())
     assert_same_rows(scan.rows.collect(), table.read((2025, 1)).rows.collect())
 
     absent = folders.read((2030, 1), "main")
-    assert (absent.rows.dtypes, absent.rows.count(), absent.skipped[0].reason) == (posts.dtypes, 0, "missing")
+    assert (absent.rows.dtypes, absent.rows.count(), *dict(absent.skipped).values()) == (posts.dtypes, 0, "missing")
 
 
 def test_a_week_whose_files_have_no_captions_is_an_error(spark, tmp_path):

@@ -54,6 +54,12 @@ def test_a_stream_survives_late_rows_and_a_replayed_batch(spark, odd_dir, tmp_pa
     deliver_and_run(1, 2)
 
     assert_matches_sql(STREAMS[kind].read(spark, str(output)), odd_dir, STREAMS[kind].sql)
+    if kind == "land":
+        week = f"""SELECT * EXCLUDE (feed, iso_year, iso_week) FROM ({posts_sql.LANDED_POSTS})
+            WHERE feed = 'main' AND iso_year = 2025 AND iso_week = 1"""
+        assert_matches_sql(spark.read.parquet(f"{output}/main/year=2025/week=1"), odd_dir, week)
+    elif kind == "queue":
+        assert_matches_sql(spark.read.parquet(str(output)), odd_dir, posts_sql.LABELLING_QUEUE)
 
 
 def test_an_account_takes_its_voting_handle_with_its_first_vote(spark, tmp_path):
