@@ -1,36 +1,21 @@
 """Calling a slow or paid service, such as a chat model or a spell checker, for the texts of a table."""
 
-import hashlib
-import re
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import partial
-from threading import Event, Lock
-from types import CodeType, FunctionType, MethodType
+from threading import Event
 from typing import Protocol
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
-from nichemap.functions.columns import present
+from nichemap.operators.call_log import CallLog, Journal
 from nichemap.operators.partitioning import lookup_join
-from nichemap.operators.relational import first_per_key, new_keys_only
-from nichemap.sources import storage
-from nichemap.sources.parquet_files import read_if_present
-from nichemap.sources.schemas import TEXT, schema_of
+from nichemap.operators.relational import new_keys_only
 from nichemap.sources.storage import materialize
-
-CALL_LOG = schema_of(request_id=TEXT, reply=TEXT, error=TEXT, called_at=TimestampType())
+from nichemap.sources.task_files import TaskFolder, run_tasks
 
 
 class ChatClient(Protocol):
@@ -61,7 +46,11 @@ class Pace:
 
 @dataclass(frozen=True)
 class Service:
-    """A function from text to text that is worth calling only once per text."""
+    """A function from text to text that is worth calling only once per text.
+
+    `name` stands for all that its answers depend on, such as its version and dictionary. Stored answers are
+    reused only under the same name.
+    """
 
     name: str
     call: Callable[[str | None], str]
@@ -73,103 +62,32 @@ class Service:
         client.check()
         return cls(f"{client.name} at {temperature}", partial(client.complete, temperature=temperature), pace)
 
-    @classmethod
-    def of_function(cls, function: Callable[[str | None], str], pace: Pace = Pace()) -> "Service":
-        """A function under its attribute `name`, or else under a digest of its name, code and bound values."""
-        name = getattr(function, "name", None) or hashlib.sha256(_describe(function).encode()).hexdigest()
-        return cls(name, function, pace)
-
 
 def call_once(rows: DataFrame, request: str, service: Service, log_dir: str) -> DataFrame:
     """Add the service's `reply` to the `request` column of each row, or else the `error` that it raised.
 
-    Each distinct request is sent once, and every outcome is added to the table in `log_dir`. A later
+    Each distinct request is sent once, and every outcome is added to the `CallLog` in `log_dir`. A later
     run sends only the requests that have no reply there yet, failed ones included. The calls are made
-    before this returns. Tasks write the log themselves, so it must lie where pyarrow reaches it too: in a
-    mounted folder, HDFS, or one of the common object stores.
+    before this returns.
     """
     spark = rows.sparkSession
     digest = F.sha2(F.to_json(F.array(F.lit(service.name), request)), 256)
     keyed = materialize(rows.withColumn("request_id", digest), "requests")
-    answered = read_call_log(spark, log_dir).where(F.col("error").isNull())
     requests = keyed.groupBy("request_id").agg(F.any_value(request).alias("request"))
-    _send(new_keys_only(requests, answered, "request_id"), service, log_dir)
 
-    replies_first = [present("error"), -F.unix_micros("called_at"), "reply"]
-    outcomes = first_per_key(read_call_log(spark, log_dir), ["request_id"], replies_first).drop("called_at")
+    calls = CallLog(spark, log_dir)
+    calls.recover()
+    pending = new_keys_only(requests, calls.outcomes().where(F.col("error").isNull()), "request_id")
+    dealt = pending.repartition(service.pace.tasks or spark.sparkContext.defaultParallelism, "request_id")
+    with calls.run() as journals:
+        run_tasks(dealt.mapInArrow(partial(_call_all, service, journals), "done boolean"))
+
+    outcomes = calls.outcomes().drop("called_at")
     return lookup_join(keyed, outcomes, ["request_id"], "left").select(*rows.columns, "reply", "error")
 
 
-def read_call_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """One row per call made so far: a digest of its request, its reply or error, and when it was stored."""
-    return read_if_present(spark, log_dir, CALL_LOG)
-
-
-def _describe(value: object, depth: int = 4) -> str:
-    """What tells a function from others, and stays the same from one process to the next."""
-    if isinstance(value, FunctionType):
-        cells = (cell.cell_contents for cell in value.__closure__ or ())
-        parts = [value.__module__, value.__qualname__, value.__code__, value.__defaults__, *cells]
-    elif isinstance(value, CodeType):
-        parts = [value.co_code, value.co_names, *value.co_consts]
-    elif isinstance(value, MethodType):
-        parts = [value.__func__, getattr(value.__self__, "__dict__", None)]
-    elif isinstance(value, partial):
-        parts = [value.func, *value.args, value.keywords]
-    elif isinstance(getattr(value, "__call__", None), MethodType):
-        parts = [value.__call__]
-    else:
-        parts = sorted(value, key=repr) if isinstance(value, (set, frozenset)) else []
-    if parts and depth:
-        return f"({', '.join(_describe(part, depth - 1) for part in parts)})"
-    return re.sub(" at 0x[0-9a-f]+", "", repr(value))
-
-
-def _send(pending: DataFrame, service: Service, log_dir: str) -> None:
-    spark = pending.sparkSession
-    address = quote(re.sub("^s3[an]:", "s3:", storage.full_address(spark, log_dir)), safe=":/@%")
-    file_system, folder = FileSystem.from_uri(address)
-    file_system.create_dir(folder)
-    dealt = pending.repartition(service.pace.tasks or spark.sparkContext.defaultParallelism, "request_id")
-    calls = dealt.mapInArrow(partial(_call_all, service, address, uuid4().hex), "done boolean")
-    calls.write.format("noop").mode("append").save()
-
-
-class _Journal:
-    """One task's part of the call log. Each chunk appears as one whole file."""
-
-    def __init__(self, address: str, run: str, pace: Pace):
-        self._prefix = f"{run}-{TaskContext.get().partitionId()}-"
-        self._file_system, self._folder = FileSystem.from_uri(address)
-        self._pace, self._lock = pace, Lock()
-        self._waiting, self._stored_at = [], time.monotonic()
-
-    def made_already(self) -> set[str]:
-        """The requests that earlier attempts of this task stored before their executor was lost."""
-        files = self._file_system.get_file_info(FileSelector(self._folder))
-        own = [file.path for file in files if file.base_name.startswith(self._prefix)]
-        chunks = (pq.read_table(path, columns=["request_id"], filesystem=self._file_system) for path in own)
-        return {request_id for chunk in chunks for request_id in chunk.column(0).to_pylist()}
-
-    def add(self, *outcome: str | None) -> None:
-        with self._lock:
-            self._waiting.append(outcome)
-            overdue = time.monotonic() - self._stored_at >= self._pace.chunk_seconds
-            if overdue or len(self._waiting) >= self._pace.chunk_calls:
-                self.store()
-
-    def store(self) -> None:
-        if self._waiting:
-            columns = [pa.array(values, pa.string()) for values in zip(*self._waiting)]
-            columns.append(pa.repeat(datetime.now(timezone.utc), len(self._waiting)))
-            name = f"{self._prefix}{uuid4().hex}.parquet"
-            pq.write_table(pa.table(columns, CALL_LOG.names), f"{self._folder}/_{name}", filesystem=self._file_system)
-            self._file_system.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
-        self._waiting, self._stored_at = [], time.monotonic()
-
-
-def _call_all(service: Service, address: str, run: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    journal, stopped = _Journal(address, run, service.pace), Event()
+def _call_all(service: Service, journals: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    journal, stopped = Journal(journals, service.pace.chunk_calls, service.pace.chunk_seconds), Event()
     made = journal.made_already()
 
     def work_through(requests: Iterator[dict]) -> None:

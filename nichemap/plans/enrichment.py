@@ -7,6 +7,7 @@ Parquet folder that serves the corpus jobs as their table `chat_replies`.
 
 from collections.abc import Callable
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,17 +87,21 @@ def correct_captions(
     corrector: Callable[[str | None], str],
     log_dir: str,
     output_dir: str | None = None,
+    corrector_version: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Spell-correct every caption of the hand-checked sheet, and write the table `spell_checked`.
 
-    Where the corrector raises, the caption stays as it is and the written row has the `error`. Stored
-    answers are reused only for the same corrector; see `Service.of_function`.
+    Where the corrector raises, the caption stays as it is and the written row has the `error`.
+
+    `corrector_version` names the corrector with its rules and dictionary, such as 'speller 2.1'. Stored answers
+    are reused only under the same name. Nothing else can tell that a corrector is unchanged, so without a name
+    every caption is asked anew.
     """
     labelled = read_table(spark, data_dir, "reviewed_labels").select(
         "row_id", CAPTION, label_id(reject_to_fallback("revised_label")).alias("label_id")
     )
-    answered = call_once(labelled, CAPTION, Service.of_function(corrector, pace), log_dir)
+    answered = call_once(labelled, CAPTION, Service(corrector_version or uuid4().hex, corrector, pace), log_dir)
     corrected = answered.select(*labelled.columns, F.coalesce("reply", CAPTION).alias("spelled_checked_text"), "error")
     written = JobOutput(spark, "corrected-captions", output_dir).table("spell_checked", corrected)
     return written.select("row_id", CAPTION, "spelled_checked_text", present("error").alias("failed"))

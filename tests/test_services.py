@@ -6,15 +6,18 @@ import time
 from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.errors import PySparkException
 
-from nichemap.operators.services import Pace, Service, call_once, read_call_log
+from nichemap.operators.call_log import CallLog, Journal
+from nichemap.operators.services import Pace, Service, call_once
 from nichemap.plans import enrichment
+from nichemap.sources.task_files import TaskFolder
 from nichemap.taxonomy import LABELS, RARE_LABELS
 from tests.comparing import assert_same_rows
 from tests.tables import RUN_WEEK, latest_report, write_tables
@@ -65,7 +68,7 @@ def test_each_prompt_is_paid_for_once_and_only_failures_are_tried_again(spark, t
     answered = [("rice", "푸드@일상", False), ("RICE!", "푸드@일상", False)]
     assert_same_rows(label(replace(client, fails_for="slow")), [*answered, ("slow", "Unknown", True)])
     assert client.temperatures() == [0, 0]
-    assert {row.error for row in read_call_log(spark, log_dir).collect()} == {None, "TimeoutError: too slow"}
+    assert {row.error for row in CallLog(spark, log_dir).outcomes().collect()} == {None, "TimeoutError: too slow"}
 
     for _ in range(2):
         assert_same_rows(label(client), [*answered, ("slow", "푸드@일상", False)])
@@ -102,20 +105,49 @@ def test_a_job_that_stops_in_mid_task_keeps_its_replies(spark, tmp_path, client,
     with pytest.raises((Py4JJavaError, PySparkException)):
         label(StoppingClient(client.folder, killed=killed))
     assert [row.chat_labels for row in label(client).collect()] == ["푸드@일상"] * 600
+
+    # The stopped run's chunks stay. They are spoilt on purpose, to show that no later run opens them.
+    chunks = list(tmp_path.glob("log/journals/*/task-0/*.parquet"))
+    for chunk in chunks:
+        chunk.write_bytes(b"just words")
+    assert chunks and label(client).where("NOT failed").count() == 600
     assert len(client.temperatures()) == 600 + paid_twice
 
 
-def test_functions_share_stored_answers_only_with_themselves():
-    def replacing(old, new):
-        return lambda text: text.replace(old, new)
+def test_many_runs_of_many_chunks_leave_a_few_files(spark, tmp_path):
+    service = Service("upper case", str.upper, Pace(tasks=4, chunk_calls=1))
+    for run in range(1, 6):
+        requests = spark.range(40 * run).selectExpr("concat('a', id) AS text")
+        assert call_once(requests, "text", service, str(tmp_path)).where("reply = upper(text)").count() == 40 * run
+    outcomes = CallLog(spark, str(tmp_path)).outcomes()
+    assert outcomes.count() == 200 and len(outcomes.inputFiles()) == 2
+    assert not list((tmp_path / "journals").iterdir())
+
+
+def test_a_retried_task_finds_its_calls_without_listing_those_of_others(spark, tmp_path, monkeypatch):
+    def journal_of(task):
+        monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: task))
+        return Journal(TaskFolder.of(spark, str(tmp_path)), chunk_calls=1, chunk_seconds=10)
+
+    for task in (1, 11, 2):
+        journal_of(task).add(f"request {task}", "reply", None)
+    listed, entries = [], TaskFolder.entries
+    monkeypatch.setattr(TaskFolder, "entries", lambda folder, path: listed.append(path) or entries(folder, path))
+    assert (journal_of(1).made_already(), journal_of(3).made_already()) == ({"request 1"}, set())
+    assert listed == ["task-1", "task-3"]
+
+
+def test_a_corrector_gets_stored_answers_only_under_the_version_that_gave_them(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", reviewed_labels=[{"row_id": 1, "media_cn_cleaned": "teh"}])
+    dictionary, folders = tmp_path / "dictionary", (str(tmp_path / "log"), str(tmp_path / "output"))
 
-    def names():
-        functions = [replacing("a", "b"), replacing("a", "c"), str.upper, str.lower]
-        functions += [lambda text: text + "!", lambda text: text + "?"]
-        functions += [partial(CountingClient(Path(), reply=reply).complete, temperature=0) for reply in "ab"]
-        return [Service.of_function(function).name for function in functions]
+    def corrected(entry, version):
+        dictionary.write_text(entry)
+        rows = enrichment.correct_captions(spark, tables, lambda _: dictionary.read_text(), *folders, version)
+        return rows.first().spelled_checked_text
 
-    assert names() == names() and len(set(names())) == 8
+    assert [corrected("the", None), corrected("ten", None)] == ["the", "ten"]
+    assert [corrected("tea", "v1"), corrected("unasked", "v1"), corrected("tech", "v2")] == ["tea", "tea", "tech"]
 
 
 def test_no_more_calls_run_at_once_than_the_pace_allows(spark, tmp_path):
