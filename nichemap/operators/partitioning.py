@@ -19,11 +19,13 @@ _PIECES_PER_PARTITION = 8
 class KeyCounts:
     """The hot keys of a table. They are counted when a join first needs them, and then serve any number of joins.
 
-    `keys` may be only some of a join's keys. The counts affect its balance, never its result.
+    `keys` may be only some of a join's keys. The counts affect its balance, never its result. If the rows are
+    tallies already, `copies` is the column that says how many each stands for.
     """
 
     rows: DataFrame
     keys: Sequence[str]
+    copies: str | None = None
 
     @cached_property
     def heavy_hitters(self) -> DataFrame | None:
@@ -32,7 +34,8 @@ class KeyCounts:
         A task sends on one digest and count for each of its keys. Fewer keys can fill a piece than there are pieces,
         so the result has under `_PIECES_PER_PARTITION` rows for each shuffle partition, and is safe to broadcast.
         """
-        counts = self.rows.where(present(*self.keys)).groupBy(F.xxhash64(*self.keys).alias("digest")).count()
+        by_key = self.rows.where(present(*self.keys)).groupBy(F.xxhash64(*self.keys).alias("digest"))
+        counts = by_key.agg(F.sum(self.copies or F.lit(1)).alias("count"))
         share = F.col("count") / counts.select(F.sum("count")).scalar()
         pieces = F.least(F.ceil(share * _all_pieces(self.rows)), F.col("count")).cast("int")
         found = counts.select("digest", pieces.alias("pieces")).where(F.col("pieces") > 1).toArrow()

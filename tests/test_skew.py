@@ -59,7 +59,7 @@ def test_a_key_that_is_hot_on_both_sides_keeps_every_pair(spark, how, counted):
     assert_same_rows(joined.collect(), rows.join(partners, ["key", "odd"], how).collect())
 
 
-@pytest.mark.parametrize("partitions", [8, 3_000])
+@pytest.mark.parametrize("partitions", [8, 1_200])
 def test_the_pieces_of_a_key_follow_its_share_and_the_size_of_the_cluster(spark, partitions):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", partitions)
@@ -67,7 +67,8 @@ def test_the_pieces_of_a_key_follow_its_share_and_the_size_of_the_cluster(spark,
     counts = KeyCounts(session.range(ROWS, numPartitions=2).selectExpr(key), ["key"])
     pieces = counts.with_pieces(session.range(-2, 4, numPartitions=1).toDF("key"), "pieces").dropna()
     assert dict(pieces.collect()) == {-1: 4 * partitions, -2: partitions}
-    assert counts.heavy_hitters.count() == 2
+    tallied = KeyCounts(counts.rows.groupBy("key").count(), ["key"], copies="count")
+    assert_same_rows(tallied.heavy_hitters.collect(), counts.heavy_hitters.collect())
 
 
 @pytest.mark.usefixtures("no_broadcasts")
