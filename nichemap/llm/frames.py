@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm.arrays import run_offsets
 from nichemap.llm.texts import BLOCK_BYTES, Texts
 
@@ -27,14 +28,6 @@ def identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("id"), utf8(text).alias("text")).where("id IS NOT NULL")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_nulls(batch: pa.RecordBatch, columns: Mapping[str, pa.DataType]) -> pa.RecordBatch:
     """Append columns of nulls."""
     for name, kind in columns.items():
@@ -65,9 +58,13 @@ def with_computed(
                 columns = compute(block, *(column[block_rows] for column in rest))
                 yield pa.StructArray.from_arrays(columns, arrow_type.names).cast(arrow_type)
 
-    working = {unused_name(rows, f"new_{name}"): name for name in schema.names}
-    computed = F.inline(F.array(F.arrow_udf(in_blocks, schema)(text, *others))).alias(*working)
-    return rows.select("*", computed).drop(*schema.names).withColumnsRenamed(working)
+    return with_fields(rows, F.arrow_udf(in_blocks, schema)(text, *others), schema.names)
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the fields of a costly struct as columns, in place of any of the same names. No filter computes it again."""
+    working = {unused_name(rows, f"new_{name}"): name for name in names}
+    return rows.select("*", F.inline(F.array(struct)).alias(*working)).drop(*names).withColumnsRenamed(working)
 
 
 def bucket_count(rows: DataFrame, size: Column, per_bucket: int) -> int:

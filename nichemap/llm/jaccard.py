@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays, minhash
 from nichemap.llm.components import local_components, lowest_connected
-from nichemap.llm.frames import identified_texts, map_groups, unused_name, with_computed
+from nichemap.llm.frames import identified_texts, map_groups, with_computed
 from nichemap.llm.minhash import SIGNATURE_VALUES, Similarity
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.texts import Texts

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays
 from nichemap.llm.bpe import ENCODING_BLOCK_BYTES, Vocabulary
-from nichemap.llm.frames import unused_name, utf8
+from nichemap.llm.frames import utf8
 from nichemap.llm.packing_plan import Slots, plan_packing
 from nichemap.llm.scratch import store
 from nichemap.llm.texts import Texts

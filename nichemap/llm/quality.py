@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays, shrinkage
-from nichemap.llm.frames import unused_name, utf8, with_computed
+from nichemap.llm.frames import utf8, with_computed
 from nichemap.llm.scratch import store
 from nichemap.llm.texts import Texts, Words
 from nichemap.operators.partitioning import lookup_join

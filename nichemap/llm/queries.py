@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import present
 from nichemap.llm import bpe
+from nichemap.llm.clustering import fit_centroids
+from nichemap.llm.curriculum import mix_sources, schedules_in_turn
+from nichemap.llm.grid import Grid
 from nichemap.llm.jaccard import similarity_classes
 from nichemap.llm.neighbours import nearest_neighbours
 from nichemap.llm.packing import cut_pieces, pack
 from nichemap.llm.quality import judge_quality
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
+from nichemap.llm.scratch import store
 from nichemap.llm.toxicity import score_toxicity, train_toxicity_model
 from nichemap.llm.urls import UrlRule, judge_urls
+from nichemap.llm.whitening import whiten
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -23,6 +29,9 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# Weights of 1, 2 and 3 on average: the first fades, the second peaks half way, and the third grows.
+SCHEDULES = ((1.5, 0.5), (1.5, 2.5, 1.5), (2.0, 4.0))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table NAME.parquet of a folder."""
@@ -103,3 +112,44 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after three passes of k-means with 16 centroids, and how tight the clusters are."""
+    rows = read_table(spark, data_dir, "embeddings")
+    centroids = fit_centroids(rows, Grid(dimensions=64, scale=64), clusters=16, passes=3)
+    assigned = store(centroids.assign(rows).select("vec_id", "cluster", "distance"), "clusters")
+    clusters = centroids.describe(assigned)
+    inertia = clusters.select(F.when(F.every(present("inertia")), F.try_sum("inertia"))).scalar()
+    figures = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        inertia.alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(figures), "cluster").select(*assigned.columns, *figures.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first four whitened components, fitted to every distinct vector once."""
+    whitened = whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    return whitened.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitened.transform.centre.n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(whitened.transform.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitened.identity_error).alias("identity_error"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a curriculum over all sources takes, and at which steps of training."""
+    docs = read_table(spark, data_dir, "documents")
+    uses = mix_sources(docs, schedules_in_turn(docs, SCHEDULES), budget=1.0, max_epochs=3)
+    return (
+        uses.groupBy("doc_id", "size", "source_size", "target", "source", "place")
+        .agg(F.sum("words").alias("taken"), F.min("step").alias("first_step"), F.max("step").alias("last_step"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "first_step", "last_step")
+    )

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the result of a corpus query, for the tests."""
+"""DuckDB SQL that states the results of corpus queries, for the tests."""
 
 WORDS_LEFT_WITHOUT_REPEATS = r"""
     WITH split AS (
@@ -20,3 +20,37 @@ WORDS_LEFT_WITHOUT_REPEATS = r"""
     FROM documents LEFT JOIN marked USING (doc_id)
     GROUP BY doc_id
 """
+
+_NEAREST = """
+    nearest_{n} AS MATERIALIZED (
+        SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+        FROM coordinates JOIN centroids_{n} USING (axis)
+        GROUP BY vec_id, cluster
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )"""
+_MOVED = """
+    centroids_{next} AS MATERIALIZED (
+        SELECT cluster, axis, coalesce((total - (total % size + size) % size) // size, c)::BIGINT AS c
+        FROM centroids_{n} LEFT JOIN (
+            SELECT cluster, axis, sum(x) AS total, count(*) AS size
+            FROM coordinates JOIN nearest_{n} USING (vec_id) GROUP BY ALL
+        ) USING (cluster, axis)
+    )"""
+
+CLUSTERS_AFTER_THREE_PASSES = f"""
+    WITH usable AS (
+        SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('1:' || vec_id))::INTEGER - 1 AS place
+        FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+    ), coordinates AS MATERIALIZED (
+        SELECT vec_id, place, generate_subscripts(embedding, 1) AS axis,
+            floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+        FROM usable
+    ), centroids_0 AS (
+        SELECT place AS cluster, axis, x AS c FROM coordinates WHERE place < 16
+    ), {",".join(f"{_NEAREST},{_MOVED}".format(n=n, next=n + 1) for n in range(3))}, {_NEAREST.format(n=3)}
+    SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+        (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+    FROM nearest_3 JOIN (
+        SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256 FROM centroids_3 GROUP BY cluster
+    ) USING (cluster)
+"""

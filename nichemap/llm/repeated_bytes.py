@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays, records, suffix_arrays
 from nichemap.llm.fragments import PLACE, Fragments, moved
-from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, unused_name, utf8, with_computed, with_nulls
+from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, utf8, with_computed, with_nulls
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.shared_keys import HELD_KEY, is_shared, shared_keys
 from nichemap.llm.texts import Texts

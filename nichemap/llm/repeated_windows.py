@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays
-from nichemap.llm.frames import INTERVALS, identified_texts, unused_name, utf8, with_computed
+from nichemap.llm.frames import INTERVALS, identified_texts, utf8, with_computed
 from nichemap.llm.scratch import store
 from nichemap.llm.shared_keys import is_shared, shared_keys
 from nichemap.llm.texts import Texts

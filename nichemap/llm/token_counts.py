@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm.bpe import ENCODING_BLOCK_BYTES, Vocabulary
-from nichemap.llm.frames import unused_name, utf8, with_computed
+from nichemap.llm.frames import utf8, with_computed
 from nichemap.llm.scratch import Scratch
 from nichemap.models.workers import once_per_worker
 from nichemap.sources.parquet_files import empty_table

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nichemap.llm.frames import unused_name, utf8, with_computed
+from nichemap.functions.columns import unused_name
+from nichemap.llm.frames import utf8, with_computed
 from nichemap.llm.texts import Texts
 from nichemap.llm.toxicity_model import NetworkSettings, ToxicityModel
 from nichemap.models.workers import once_per_worker

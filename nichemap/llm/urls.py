@@ -11,8 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichemap.functions.columns import unused_name
 from nichemap.llm import shrinkage
-from nichemap.llm.frames import unused_name
 from nichemap.llm.scratch import Scratch, store
 from nichemap.operators.partitioning import lookup_join
 

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -51,6 +52,19 @@ def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
+def embeddings(spark: SparkSession, vectors: list, ids: list[int | None] | None = None, **more) -> DataFrame:
+    """Rows of `vec_id`, `embedding` and further columns, in three partitions."""
+    ids = list(range(len(vectors))) if ids is None else ids
+    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))} | more
+    return spark.createDataFrame(pa.table(columns)).repartition(3)
+
+
+def unusable_vectors(dimensions: int) -> list:
+    """Vectors that are null or of another length, or have a component that is no finite number."""
+    spoilt = [[1.0] * (dimensions - 1) + [odd] for odd in (None, math.nan, math.inf, -math.inf)]
+    return [None, [], [1.0] * (dimensions + 1), *spoilt]
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
     """The rows as dictionaries, by a column in which no value repeats."""
     listed = rows.toArrow().to_pylist()
