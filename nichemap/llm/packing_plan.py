@@ -10,16 +10,11 @@ from collections.abc import Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
+from nichemap.llm.configurations import best_configurations
 
 # A piece is small if at least this many fit into a sequence. Best fit wastes next to nothing on those.
 _SMALL_PER_SEQUENCE = 4
 
-# The search for configurations ends within this share of the optimum, or after so many passes. Whenever it
-# ends, the configurations hold all pieces.
-_OPTIMALITY_GAP = 1e-4
-_MAX_PASSES = 300
-
 
 class Slots(NamedTuple):
     """Places for `count` pieces of one length: `per_sequence` side by side from `offset`, in consecutive sequences."""
@@ -72,68 +67,6 @@ def round_up(counts: Mapping[int, int], groups: int) -> Counter:
     return rounded
 
 
-def best_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Lists of sizes that fit one sequence, each with its whole number of copies in the fractional optimum.
-
-    This is the simplex method with generated columns (Gilmore and Gomory, 1961).
-    """
-    if not demand:
-        return []
-    sizes, wanted = np.array(list(demand)), np.array(list(demand.values()))
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    # Slightly unequal demands keep the simplex from cycling among equally good bases.
-    copies = inverse @ (wanted * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
-    prices = inverse.sum(axis=0)
-    for _ in range(_MAX_PASSES):
-        offers = _most_valuable_configurations(sizes, prices, capacity)
-        at_least = max(copies.sum() / (offers @ prices).max(), sizes @ wanted / capacity)
-        if copies.sum() < at_least * (1 + _OPTIMALITY_GAP):
-            break
-        for offer in offers[np.argsort(-offers @ prices, kind="stable")]:
-            if (gain := offer @ prices - 1) < _OPTIMALITY_GAP / 2:
-                continue
-            used = np.flatnonzero(offer)
-            direction = inverse[:, used] @ offer[used]
-            limits = np.divide(copies, direction, out=np.full(len(sizes), np.inf), where=direction > 1e-7)
-            leaving = limits.argmin()
-            pivot = inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[moved] -= np.outer(direction[moved], pivot)
-            copies = np.maximum(copies - limits[leaving] * direction, 0)
-            prices -= gain * pivot
-            basis[leaving], inverse[leaving], copies[leaving] = offer, pivot, limits[leaving]
-
-    chosen = []
-    for configuration, share in zip(basis, copies):
-        used = np.flatnonzero(configuration)
-        whole = min(int(share + 1e-3), int((wanted[used] // configuration[used]).min()))
-        if whole:
-            wanted -= whole * configuration
-            chosen.append((np.repeat(sizes, configuration).tolist(), whole))
-    return chosen
-
-
-def _most_valuable_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, how often each size occurs in the best-priced configuration that contains it: a knapsack."""
-    value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    smallest = int(sizes.min())
-    for start in range(smallest, capacity + 1, smallest):
-        rooms = np.arange(start, min(start + smallest, capacity + 1))
-        fitting = np.flatnonzero(sizes <= rooms[-1])
-        left = rooms[:, None] - sizes[fitting]
-        options = np.where(left >= 0, value[left] + prices[fitting], 0)
-        value[rooms] = np.maximum(options.max(axis=1), 0)
-        last[rooms] = np.where(value[rooms] > 0, fitting[options.argmax(axis=1)], -1)
-
-    configurations, rooms = np.eye(len(sizes)), capacity - sizes
-    while len(rows := np.flatnonzero(last[rooms] >= 0)):
-        added = last[rooms[rows]]
-        configurations[rows, added] += 1
-        rooms[rows] -= sizes[added]
-    return configurations
-
-
 class _Packing:
     """The pieces that still wait, the slots so far, and the runs of sequences by the room that they have left."""
 
