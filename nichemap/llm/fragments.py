@@ -1,90 +1,43 @@
-"""Short ranges of documents, each with its bytes and the place that it comes from."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+"""Short ranges of documents: parcels whose texts are their bytes, and whose records are the places they come from."""
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 from nichemap.llm import arrays, records, suffix_arrays
+from nichemap.llm.records import Parcel
 from nichemap.llm.texts import Texts
 
 # `variant` is a hash of the whole text, which tells different texts of one id apart.
 PLACE = np.dtype([("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("length", "<i4")])
 
 
-@dataclass(frozen=True)
-class Fragments:
-    """Fragments that have the same `routes` entry meet in one bucket."""
-
-    places: np.ndarray
-    texts: pa.BinaryArray
-    routes: np.ndarray
-
-    @classmethod
-    def cut(
-        cls,
-        wholes: np.ndarray,
-        texts: Texts,
-        rows: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        routes: np.ndarray,
-    ) -> "Fragments":
-        """Ranges of `texts.data`, where text i lies at the place `wholes[i]`."""
-        content = suffix_arrays.unpadded(suffix_arrays.padded_rows(texts.data, starts, ends - starts))
-        places = moved(wholes.take(rows), starts - texts.offsets[rows], ends - starts)
-        return cls(places, arrays.binary_column(arrays.offsets_of(ends - starts), content), routes)
-
-    @classmethod
-    def concat(cls, parts: Sequence["Fragments"]) -> "Fragments":
-        """All fragments of the parts."""
-        places = np.concatenate([part.places.view(np.uint8) for part in parts]).view(PLACE)
-        return cls(places, pa.concat_arrays([part.texts for part in parts]), np.concatenate([p.routes for p in parts]))
+def cut(
+    wholes: np.ndarray, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray
+) -> Parcel:
+    """Ranges of `texts.data`, where text i lies at the place `wholes[i]`."""
+    content = suffix_arrays.unpadded(suffix_arrays.padded_rows(texts.data, starts, ends - starts))
+    places = moved(wholes.take(rows), starts - texts.offsets[rows], ends - starts)
+    return Parcel(places, routes, arrays.binary_column(arrays.offsets_of(ends - starts), content))
 
-    @classmethod
-    def unpack(cls, packed: bytes) -> "Fragments":
-        """The fragments in one row of `pack`."""
-        content = np.frombuffer(zstandard.decompress(packed), np.uint8)
-        count = int(content[:8].view("<i8")[0])
-        planes, data = np.split(content[8:], [count * PLACE.itemsize])
-        places = planes.reshape(PLACE.itemsize, count).T.flatten().view(PLACE)
-        return cls(places, arrays.binary_column(arrays.offsets_of(places["length"]), data), np.zeros(count, np.uint64))
 
-    def pack(self, buckets: int) -> tuple[np.ndarray, pa.BinaryArray]:
-        """The buckets, and each one's fragments compressed. Like bytes of the places are put side by side for that."""
-        order, found, offsets = records.by_bucket(self.routes, buckets)
-        places = self.places.take(order).view(np.uint8).reshape(-1, PLACE.itemsize)
-        texts = Texts.of(self.texts.take(order))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        contents = (
-            [np.array(b - a, "<i8"), places[a:b].T, texts.data[texts.offsets[a] : texts.offsets[b]]]
-            for a, b in pairwise(offsets)
-        )
-        compressed = (compress(b"".join(part.tobytes() for part in parts)) for parts in contents)
-        return found, pa.array(compressed, pa.binary())
+def settled(places: np.ndarray) -> Parcel:
+    """Places that are known to match. They need neither their bytes nor any particular bucket."""
+    return Parcel(places, arrays.mix(places["id"]), pa.repeat(b"", len(places)))
 
-    def __len__(self) -> int:
-        return len(self.places)
 
-    def where(self, chosen: np.ndarray) -> "Fragments":
-        """The fragments that a mask picks."""
-        return Fragments(self.places.compress(chosen), self.texts.filter(chosen), self.routes[chosen])
+def distinct(fragments: Parcel) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """The different texts, the lowest id that has each, and which of them each fragment has."""
+    encoded = fragments.texts.dictionary_encode()
+    lowest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, encoded.indices.to_numpy(), fragments.records["id"].copy())
+    return Texts.of(encoded.dictionary), lowest, encoded.indices.to_numpy()
 
-    def distinct(self) -> tuple[Texts, np.ndarray, np.ndarray]:
-        """The different texts, the lowest id that has each, and which of them each fragment has."""
-        encoded = self.texts.dictionary_encode()
-        lowest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, encoded.indices.to_numpy(), self.places["id"].copy())
-        return Texts.of(encoded.dictionary), lowest, encoded.indices.to_numpy()
 
-    def split_copies(self) -> tuple["Fragments", np.ndarray]:
-        """The fragments of the lowest id that has their text, and the places of later copies, which match whole."""
-        _, lowest, held = self.distinct()
-        later = self.places["id"] > lowest[held]
-        return self.where(~later), self.places.compress(later)
+def split_copies(fragments: Parcel) -> tuple[Parcel, np.ndarray]:
+    """The fragments of the lowest id that has their text, and the places of later copies, which match whole."""
+    _, lowest, held = distinct(fragments)
+    later = fragments.records["id"] > lowest[held]
+    return fragments.where(~later), fragments.records.compress(later)
 
 
 def moved(places: np.ndarray, skipped: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,55 +1,172 @@
 """Shuffling records that are too small and too many for one Spark row each.
 
-A task packs its records into one row per hash bucket. A record is an element of a structured numpy array.
+A record is an element of a structured numpy array whose first field is a 64-bit `id`. A task packs its records into
+one compressed row for each hash bucket. But a large corpus has more buckets than a task has records at hand, and
+rows would then hold one record each. So records reach their bucket in hops, each of which settles one more digit of
+its number. A row always holds a fixed share of what was packed, and the work for a gigabyte stays the same.
 """
 
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nichemap.llm.arrays import binary_column, mix, run_offsets, stable_order
+from nichemap.llm.arrays import binary_column, mix, offsets_of, run_offsets, slices_of_size, stable_order
 from nichemap.llm.texts import Texts
 
-PACKED = "bucket long, records binary"
-
-
-def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order that brings each bucket's elements together, the buckets that occur, and their offsets."""
-    chosen = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(chosen, kind="stable")
-    offsets = run_offsets(chosen[order])
-    return order, chosen[order[offsets[:-1]]].astype(np.int64), offsets
-
-
-def packed(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that the hashes of the records fall into."""
-    order, found, offsets = by_bucket(hashes, buckets)
-    return pa.record_batch({"bucket": found, "records": binary_column(offsets, records.take(order))})
-
-
-def addressed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Records with an `id`, packed for `deliver`."""
-    return packed(records, mix(records["id"]), buckets)
-
-
-def deliver(rows: DataFrame, dtype: np.dtype) -> DataFrame:
-    """One row for each id that records were addressed to: `id`, and all its `records`."""
-
-    def regroup(bucket: pa.Table) -> pa.Table:
-        _, records = unpack(bucket["records"], dtype)
-        records = records.take(stable_order(mix(records["id"])))
-        offsets = run_offsets(records["id"])
-        return pa.table({"id": records["id"][offsets[:-1]], "records": binary_column(offsets, records)})
-
-    return rows.groupBy("bucket").applyInArrow(regroup, "id long, records binary")
-
-
-def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each record in a binary column, and the records. Null has none."""
+PACKED = "bucket long, count long, content binary"
+
+# However much a bucket is sent, it unpacks about this many records at a time.
+_RECORDS_AT_ONCE = 2**19
+
+
+@dataclass(frozen=True)
+class Parcel:
+    """Records, each with a hash that picks its bucket, and possibly with a text."""
+
+    records: np.ndarray
+    routes: np.ndarray
+    texts: pa.BinaryArray | None = None
+
+    @classmethod
+    def concat(cls, parts: Sequence["Parcel"]) -> "Parcel":
+        """All that is in the parts."""
+        texts = None if parts[0].texts is None else pa.concat_arrays([part.texts for part in parts])
+        return cls(concat([part.records for part in parts]), np.concatenate([part.routes for part in parts]), texts)
+
+    def __len__(self) -> int:
+        return len(self.records)
+
+    def where(self, chosen: np.ndarray) -> "Parcel":
+        """What a mask picks."""
+        texts = None if self.texts is None else self.texts.filter(chosen)
+        return Parcel(self.records.compress(chosen), self.routes[chosen], texts)
+
+
+@dataclass(frozen=True)
+class Router:
+    """Brings the records of equal routes together, in `fan_out ** hops` buckets."""
+
+    dtype: np.dtype
+    fan_out: int
+    hops: int
+    with_texts: bool = False
+
+    @classmethod
+    def of(cls, dtype: np.dtype, buckets: int, max_fan_out: int, with_texts: bool = False) -> "Router":
+        """One with at least so many buckets, in the fewest hops that split a parcel into `max_fan_out` rows at most."""
+        hops = next(hops for hops in count(1) if max_fan_out**hops >= buckets)
+        return cls(dtype, min(math.ceil(buckets ** (1 / hops)), max_fan_out), hops, with_texts)
+
+    def pack(self, parcel: Parcel, hop: int = 1, parent: int = 0) -> pa.RecordBatch:
+        """`PACKED` rows for a hop. Ids become gaps, and like bytes of the records lie side by side to be compressed."""
+        onward, digits = np.divmod(parcel.routes.astype(np.uint64, copy=False), self.fan_out)
+        digits = digits.astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        offsets = run_offsets(digits[order])
+        records = parcel.records.take(order)
+        gaps = np.diff(records["id"], prepend=0)
+        gaps[offsets[:-1]] = records["id"][offsets[:-1]]
+        records["id"] = gaps
+
+        fields, tails = [records], [b""] * (len(offsets) - 1)
+        if hop < self.hops:
+            fields.append((onward % self._buckets_after(hop)).astype(self._onward_type(hop))[order])
+        if self.with_texts:
+            texts = Texts.of(parcel.texts.take(order))
+            fields.append(np.diff(texts.offsets).astype("<u4"))
+            tails = map(np.ndarray.tobytes, np.split(texts.data, texts.offsets[offsets[1:-1]]))
+        octets = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize) for field in fields])
+        compress = zstandard.ZstdCompressor(level=1).compress
+        contents = [compress(octets[a:b].T.tobytes() + tail) for (a, b), tail in zip(pairwise(offsets), tails)]
+        buckets = parent * self.fan_out + digits[order[offsets[:-1]]].astype(np.int64)
+        return pa.record_batch({"bucket": buckets, "count": np.diff(offsets), "content": pa.array(contents, "binary")})
+
+    def unpack(self, batches: Iterable[pa.RecordBatch], hop: int) -> Iterator[Parcel]:
+        """What `pack` made of parcels for a hop, in parcels of bounded size. Their routes are those still ahead."""
+        for batch in batches:
+            for rows in slices_of_size(offsets_of(batch["count"].to_numpy()), _RECORDS_AT_ONCE):
+                yield self._parcel(batch[rows], hop)
+
+    def gather(
+        self, rows: DataFrame, work: Callable[[Iterator[Parcel]], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """Call `work` with all that the packed rows send to a bucket, for each bucket.
+
+        The fewer digits are settled, the more lanes the senders are divided into. So a group on the way is as large
+        as a bucket at the end, and there are as many.
+        """
+        for hop in range(1, self.hops):
+            lanes = rows.withColumn("lane", F.spark_partition_id() % self._buckets_after(hop))
+            rows = lanes.groupBy("bucket", "lane").applyInArrow(self._relay(hop), PACKED)
+
+        def in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return work(self.unpack(batches, self.hops))
+
+        return rows.groupBy("bucket").applyInArrow(in_bucket, schema)
+
+    def addressed(self, records: np.ndarray) -> pa.RecordBatch:
+        """Records packed for `deliver`."""
+        return self.pack(Parcel(records, mix(records["id"])))
+
+    def deliver(self, rows: DataFrame) -> DataFrame:
+        """One row for each id that records were addressed to: `id`, and all its `records`."""
+
+        def by_id(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+            records = concat([parcel.records for parcel in parcels])
+            records = records.take(stable_order(mix(records["id"])))
+            offsets = run_offsets(records["id"])
+            yield pa.record_batch({"id": records["id"][offsets[:-1]], "records": binary_column(offsets, records)})
+
+        return self.gather(rows, by_id, "id long, records binary")
+
+    def _relay(self, hop: int) -> Callable:
+        def pass_on(group: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parcel in self.unpack(batches, hop):
+                yield self.pack(parcel, hop + 1, group[0].as_py())
+
+        return pass_on
+
+    def _parcel(self, rows: pa.RecordBatch, hop: int) -> Parcel:
+        kinds = [self.dtype, *[self._onward_type(hop)] * (hop < self.hops), *[np.dtype("<u4")] * self.with_texts]
+        edges, counts = offsets_of([kind.itemsize for kind in kinds]), rows["count"].to_numpy()
+        offsets, decompress = offsets_of(counts), zstandard.ZstdDecompressor().decompress
+        octets, tails = np.empty((offsets[-1], edges[-1]), np.uint8), []
+        for (a, b), content in zip(pairwise(offsets), map(decompress, rows["content"].to_pylist())):
+            octets[a:b].T[:] = np.frombuffer(content, np.uint8, (b - a) * edges[-1]).reshape(-1, b - a)
+            tails.append(content[(b - a) * edges[-1] :])
+
+        records, *others = (octets[:, a:b].ravel().view(kind) for kind, (a, b) in zip(kinds, pairwise(edges)))
+        sums = offsets_of(records["id"])
+        records["id"] = sums[1:] - np.repeat(sums[offsets[:-1]], counts)
+        routes = others[0] if hop < self.hops else np.zeros(len(records), np.uint8)
+        data = np.frombuffer(b"".join(tails), np.uint8)
+        return Parcel(records, routes, binary_column(offsets_of(others[-1]), data) if self.with_texts else None)
+
+    def _buckets_after(self, hop: int) -> int:
+        return self.fan_out ** (self.hops - hop)
+
+    def _onward_type(self, hop: int) -> np.dtype:
+        return np.min_scalar_type(self._buckets_after(hop))
+
+
+def listed(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each record in a column that `deliver` made, and the records. Null has none."""
     packed = Texts.of(column)
     return np.repeat(np.arange(len(packed)), np.diff(packed.offsets) // dtype.itemsize), packed.data.view(dtype)
 
 
+def concat(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Records of one type, joined as bytes, which is much faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def from_columns(dtype: np.dtype, *columns: np.ndarray) -> np.ndarray:
     """Records with these values in their fields."""
     return np.rec.fromarrays(columns, dtype=dtype).view(dtype, np.ndarray)

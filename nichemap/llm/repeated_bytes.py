@@ -20,18 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.functions.columns import unused_name
-from nichemap.llm import arrays, records, suffix_arrays
-from nichemap.llm.fragments import PLACE, Fragments, moved
-from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, utf8, with_computed, with_nulls
+from nichemap.llm import arrays, fragments, records, suffix_arrays
+from nichemap.llm.fragments import PLACE
+from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, utf8, with_computed
+from nichemap.llm.records import Parcel, Router
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.shared_keys import HELD_KEY, is_shared, shared_keys
 from nichemap.llm.texts import Texts
 
 # Equal fragments among this many are settled before the shuffle, and again as they stream into a bucket.
 _FRAGMENTS_AT_ONCE = 2**17
-
-# So many of the commonest anchors are spread out. The others stay in one bucket each, with the same result.
-_MAX_CROWDED_ANCHORS = 2**17
+_MAX_FAN_OUT = 512
 
 
 def remove_repeated_bytes(
@@ -72,33 +71,19 @@ def remove_repeated_bytes(
 def _matches(texts: DataFrame, min_length: int, fragments_per_bucket: int) -> DataFrame:
     """One row for each id with matches: `id`, and `records` of their places."""
     with Scratch(texts.sparkSession, "suffixes") as scratch:
-        anchors = scratch.store(shared_keys(texts, partial(_anchor_keys, min_length=min_length), include_first=True))
+        # An anchor is crowded at the latest when it would fill a quarter of a bucket.
+        keys_of, crowd = partial(_anchor_keys, min_length=min_length), fragments_per_bucket // 4
+        anchors = scratch.store(shared_keys(texts, keys_of, include_first=True, crowd=crowd))
         buckets = bucket_count(anchors, F.octet_length("records") / HELD_KEY.itemsize, fragments_per_bucket)
+        outward = Router.of(PLACE, buckets, _MAX_FAN_OUT, with_texts=True)
+        # A place takes far less memory than the sorted suffixes of a fragment, so places need fewer buckets.
+        back = Router.of(PLACE, -(-buckets // 4), _MAX_FAN_OUT)
 
-        def match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _match_bucket(batches, min_length, buckets)
-
-        deal = partial(_deal, min_length=min_length, buckets=buckets, crowded=_crowded(anchors, fragments_per_bucket))
         # In a fixed order, a task that is run again settles the same fragments as the lost attempt did.
         sharing = texts.join(anchors, "id").withColumn("variant", F.hash("text")).sortWithinPartitions("id", "variant")
-        dealt = sharing.mapInArrow(deal, f"{records.PACKED}, fragments binary")
-        found = dealt.groupBy("bucket").applyInArrow(match_bucket, records.PACKED)
-        return store(records.deliver(found, PLACE), "matches")
-
-
-def _crowded(anchors: DataFrame, fragments_per_bucket: int) -> np.ndarray:
-    """The anchors with so many holders that each would fill a quarter of a bucket."""
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.sort(records.unpack(batch["records"], HELD_KEY)[1]["key"]).view(np.int64)
-            offsets = arrays.run_offsets(keys)
-            holders = np.diff(offsets)
-            yield pa.record_batch({"key": keys[offsets[:-1]], "holders": holders}).filter(holders > 2)
-
-    counts = anchors.mapInArrow(count_holders, "key long, holders long").groupBy("key").agg(F.sum("holders").alias("n"))
-    commonest = counts.where(F.col("n") > fragments_per_bucket / 4).orderBy(F.desc("n")).limit(_MAX_CROWDED_ANCHORS)
-    return commonest.toArrow()["key"].to_numpy().view(np.uint64)
+        dealt = sharing.mapInArrow(lambda batches: map(outward.pack, _deal(batches, min_length)), records.PACKED)
+        found = outward.gather(dealt, lambda sent: map(back.addressed, _match_bucket(sent, min_length)), records.PACKED)
+        return store(back.deliver(found), "matches")
 
 
 def _anchor_runs(texts: Texts, min_length: int) -> tuple[np.ndarray, ...]:
@@ -125,9 +110,9 @@ def _anchor_keys(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray,
     return rows, keys, keys
 
 
-def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Fragments]:
-    """The fragments that hold the suffixes with shared anchors, at most `min_length` suffixes in each."""
-    waiting = []
+def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[tuple[Parcel, np.ndarray]]:
+    """The fragments that hold the suffixes with shared anchors, at most `min_length` in each, and which are crowded."""
+    waiting, marks = [], []
     for batch in batches:
         for block, texts in Texts.of(batch["text"]).blocks():
             rows, starts, counts, anchors = _anchor_runs(texts, min_length)
@@ -138,75 +123,65 @@ def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Ite
             ends = np.minimum(firsts + min_length, (starts + counts)[runs]) + min_length - 1
             wholes = np.zeros(len(texts), PLACE)
             wholes["id"], wholes["variant"] = batch["id"][block], batch["variant"][block]
-            waiting.append(Fragments.cut(wholes, texts, rows[runs], firsts, ends, keys[runs]))
+            waiting.append(fragments.cut(wholes, texts, rows[runs], firsts, ends, keys[runs]))
+            marks.append(is_shared(batch["records"][block], rows[runs], keys[runs], crowded=True))
             if sum(map(len, waiting)) > _FRAGMENTS_AT_ONCE:
-                yield Fragments.concat(waiting)
-                waiting = []
+                yield Parcel.concat(waiting), np.concatenate(marks)
+                waiting, marks = [], []
     if waiting:
-        yield Fragments.concat(waiting)
+        yield Parcel.concat(waiting), np.concatenate(marks)
 
 
-def _deal(
-    batches: Iterator[pa.RecordBatch], min_length: int, buckets: int, crowded: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Rows with either the `fragments` of a bucket, or `records` of matches that are settled already.
+def _deal(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Parcel]:
+    """Fragments for their buckets, and the places of matches that are settled already.
 
     A common phrase gives one anchor to suffixes that differ in all else. The fragments of such a crowded
     anchor are taken apart, and each suffix is routed by all of its first `min_length` bytes instead.
     """
-    for fragments in _shared_fragments(batches, min_length):
-        fragments, copies = fragments.split_copies()
-        in_crowd = np.isin(fragments.routes, crowded)
-        singles, single_copies = _single_suffixes(fragments.where(in_crowd), min_length).split_copies()
-        yield with_nulls(_addressed(np.concatenate([copies, single_copies]), buckets), {"fragments": pa.binary()})
-        found, packed = Fragments.concat([fragments.where(~in_crowd), singles]).pack(buckets)
-        yield pa.record_batch({"bucket": found, "records": pa.nulls(len(found), pa.binary()), "fragments": packed})
+    for shared, crowded in _shared_fragments(batches, min_length):
+        plain, copies = fragments.split_copies(shared.where(~crowded))
+        crowd, crowd_copies = fragments.split_copies(shared.where(crowded))
+        singles, single_copies = fragments.split_copies(_single_suffixes(crowd, min_length))
+        yield Parcel.concat([plain, singles, *map(fragments.settled, (copies, crowd_copies, single_copies))])
 
 
-def _single_suffixes(fragments: Fragments, min_length: int) -> Fragments:
-    texts = Texts.of(fragments.texts)
+def _single_suffixes(crowd: Parcel, min_length: int) -> Parcel:
+    texts = Texts.of(crowd.texts)
     rows, skipped = arrays.enumerate_runs(np.diff(texts.offsets) - min_length + 1)
     starts = texts.offsets[rows] + skipped
     routes = arrays.mix(arrays.rolling_hashes(texts.data, min_length)[starts])
-    return Fragments.cut(fragments.places, texts, rows, starts, starts + min_length, routes)
-
+    return fragments.cut(crowd.records, texts, rows, starts, starts + min_length, routes)
 
-def _addressed(places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A place takes far less memory than the sorted suffixes of a fragment, so places need fewer buckets."""
-    return records.addressed(places, -(-buckets // 4))
 
-
-def _match_bucket(batches: Iterator[pa.RecordBatch], min_length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    parts, unsettled = [], 0
-    for batch in batches:
-        yield batch.select(["bucket", "records"]).drop_null()
-        for packed in batch["fragments"].drop_null().to_pylist():
-            parts.append(Fragments.unpack(packed))
-            unsettled += len(parts[-1])
-            if unsettled > _FRAGMENTS_AT_ONCE:
-                firsts, copies = Fragments.concat(parts).split_copies()
-                parts, unsettled = [firsts], 0
-                yield _addressed(copies, buckets)
-    if not parts:
-        return
+def _match_bucket(parcels: Iterator[Parcel], min_length: int) -> Iterator[np.ndarray]:
+    """The places in a bucket's fragments that match those of a lower id."""
+    waiting, matched, arrived = [], [], 0
+    for parcel in parcels:
+        is_open = np.diff(Texts.of(parcel.texts).offsets) > 0
+        waiting.append(parcel.where(is_open))
+        matched.append(parcel.records.compress(~is_open))
+        if (arrived := arrived + len(parcel)) > _FRAGMENTS_AT_ONCE:
+            firsts, copies = fragments.split_copies(Parcel.concat(waiting))
+            yield records.concat([*matched, copies])
+            waiting, matched, arrived = [firsts], [], 0
 
     # The suffixes of equal fragments are sorted once, under the lowest id that has them.
-    fragments = Fragments.concat(parts)
-    texts, lowest, held = fragments.distinct()
-    later = fragments.places["id"] > lowest[held]
+    bucket = Parcel.concat(waiting)
+    texts, lowest, held = fragments.distinct(bucket)
+    later = bucket.records["id"] > lowest[held]
     rows, starts, ends = _earlier_matches(texts, lowest, min_length)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     holders, steps = arrays.enumerate_runs(np.diff(offsets)[held] * ~later)
-    matches = offsets[held[holders]] + steps
-    found = moved(fragments.places.take(holders), (starts - texts.offsets[rows])[matches], (ends - starts)[matches])
-    yield _addressed(np.concatenate([fragments.places.compress(later), found]), buckets)
+    own = offsets[held[holders]] + steps
+    found = fragments.moved(bucket.records.take(holders), (starts - texts.offsets[rows])[own], (ends - starts)[own])
+    yield records.concat([*matched, bucket.records.compress(later), found])
 
 
-def _earlier_matches(fragments: Texts, ids: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
-    """The intervals of the fragments that longest previous factors cover. A suffix's position is its id."""
-    rows, places = arrays.enumerate_runs(np.diff(fragments.offsets) - min_length + 1)
-    starts = fragments.offsets[rows] + places
-    order, common = suffix_arrays.suffix_array(fragments.data, starts, fragments.offsets[rows + 1] - starts)
+def _earlier_matches(texts: Texts, ids: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
+    """The intervals of the texts that longest previous factors cover. A suffix's position is its id."""
+    rows, places = arrays.enumerate_runs(np.diff(texts.offsets) - min_length + 1)
+    starts = texts.offsets[rows] + places
+    order, common = suffix_arrays.suffix_array(texts.data, starts, texts.offsets[rows + 1] - starts)
     factors = np.empty(len(order), np.int64)
     factors[order] = suffix_arrays.longest_previous_factors(ids[rows[order]], common, min_length)
     found = np.flatnonzero(factors)
@@ -214,7 +189,7 @@ def _earlier_matches(fragments: Texts, ids: np.ndarray, min_length: int) -> tupl
 
 
 def _cut(texts: Texts, variants: pa.Array, matches: pa.Array) -> list:
-    rows, places = records.unpack(matches, PLACE)
+    rows, places = records.listed(matches, PLACE)
     starts = texts.offsets[rows] + places["start"]
     own = np.flatnonzero(places["variant"] == variants.to_numpy()[rows])
     own = own[np.argsort(starts[own])]

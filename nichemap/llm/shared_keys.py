@@ -1,18 +1,15 @@
 """Counting in which documents 64-bit keys occur, where a text has about as many keys as words.
 
-One Spark row for each key would cost several times the text itself. Keys therefore travel in packed
-arrays, one for each block of documents and hash bucket, at about nine bytes a key.
+One Spark row for each key would cost several times the text itself. Keys therefore travel packed (see `records`),
+at about nine bytes a key, from blocks of documents to buckets of the same size.
 
-A block sends each key once, with the lowest id that has it: the block's other holders are already known
-not to be the first. So a key that a third of all documents share weighs one entry per block, and a bucket
-folds its entries as they stream in.
-
-What a block has settled goes through the key's bucket all the same. A task that is run again may form other
-blocks, and each bucket must then learn the same from it as from the lost attempt.
+A key that many documents share is crowded. A block that finds it so sends only its lowest holder to the key's bucket:
+the others are known not to be the first, and go by way of any bucket. So a key that a third of all documents share
+weighs one entry per block, and a bucket keeps one entry for each crowded key as the rest stream through.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,122 +17,128 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichemap.llm import records
-from nichemap.llm.arrays import binary_column, mix, run_offsets, stable_order
-from nichemap.llm.frames import bucket_count, with_nulls
+from nichemap.llm.arrays import mix, run_offsets, stable_order
+from nichemap.llm.frames import bucket_count
+from nichemap.llm.records import Parcel, Router
 from nichemap.llm.texts import Texts
 
 # From texts to the row of each key, in ascending order, the key, and a second hash that picks its bucket.
 KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-HELD_KEY = np.dtype([("id", "<i8"), ("key", "<u8")])
+HELD_KEY = np.dtype([("id", "<i8"), ("key", "<u8"), ("crowded", "u1")])
+
+# The values of `crowded` on the way to a bucket: not known to be, or else the lowest holder so far, or a later one.
+_UNKNOWN, _LEADS, _FOLLOWS = range(3)
 
 # A block, and a bucket, holds the keys of this much text.
 _TEXT_BYTES = 2**22
+_MAX_FAN_OUT = 4_096
 _FOLD_KEYS = 2**20
-
-# A row has either the `keys` of a bucket with their ids, or `records` that the block has settled itself.
-_DEALT = "bucket long, records binary, keys binary, first_id long, id_gaps binary"
-_UNSETTLED = {"keys": pa.binary(), "first_id": pa.int64(), "id_gaps": pa.binary()}
+_CROWD_IN_BLOCK = 64
 
 
-def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False) -> DataFrame:
+def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False, crowd: int = 5_000) -> DataFrame:
     """Rows of `id` and `records` of `HELD_KEY`: the keys of a document that one with a lower id has too.
 
     `docs` has a long `id` that is not null, and a binary `text`. With `include_first`, the lowest of
     several holders is told about the key as well. A key may be listed more than once.
-    """
-    buckets = bucket_count(docs, F.octet_length("text"), _TEXT_BYTES)
-
-    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_bucket(batches, buckets, include_first)
 
-    dealt = docs.mapInArrow(partial(_deal, keys_of=keys_of, buckets=buckets, include_first=include_first), _DEALT)
-    return records.deliver(dealt.groupBy("bucket").applyInArrow(count_bucket, records.PACKED), HELD_KEY)
+    A key is marked as `crowded` for all of its holders or for none, and always if it has `crowd` of them.
+    """
+    count = KeyCount.of(bucket_count(docs, F.octet_length("text"), _TEXT_BYTES), keys_of, include_first, crowd)
+    # In a fixed order, a task that is run again forms the same blocks as the lost attempt did.
+    dealt = docs.sortWithinPartitions("id", F.hash("text")).mapInArrow(count.deal, records.PACKED)
+    return count.router.deliver(count.router.gather(dealt, count.settle, records.PACKED))
 
 
-def is_shared(shared: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether each key is among the records that `shared_keys` gave for its row."""
-    listed_rows, listed = records.unpack(shared, HELD_KEY)
+def is_shared(shared: pa.Array, rows: np.ndarray, keys: np.ndarray, crowded: bool = False) -> np.ndarray:
+    """Whether each key is among the records that `shared_keys` gave for its row, or among the `crowded` ones."""
+    listed_rows, listed = records.listed(shared, HELD_KEY)
+    chosen = listed["crowded"] >= crowded
     tags = mix(np.arange(len(shared)))
-    known = np.sort(listed["key"] + tags[listed_rows])
-    asked = np.flatnonzero(shared.is_valid().to_numpy(zero_copy_only=False)[rows])
+    known = np.sort((listed["key"] + tags[listed_rows])[chosen])
+    asked = np.flatnonzero(np.bincount(listed_rows[chosen], minlength=len(shared)).astype(bool)[rows])
     wanted = keys[asked] + tags[rows[asked]]
     found = np.zeros(len(keys), bool)
     found[asked] = known.take(np.searchsorted(known, wanted), mode="clip") == wanted
     return found
 
 
-def _fold(keys: np.ndarray, ids: np.ndarray, include_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """A mask that keeps one entry of each key's lowest id, and the indices of the entries to report."""
+@dataclass(frozen=True)
+class KeyCount:
+    """What the blocks and the buckets do."""
+
+    router: Router
+    keys_of: KeysOf
+    include_first: bool
+    crowd: int
+
+    @classmethod
+    def of(cls, buckets: int, keys_of: KeysOf, include_first: bool, crowd: int) -> "KeyCount":
+        """For a corpus of this many buckets."""
+        return cls(Router.of(HELD_KEY, buckets, _MAX_FAN_OUT), keys_of, include_first, crowd)
+
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The packed entries of documents that are sorted by id."""
+        for batch in batches:
+            for rows, block in Texts.of(batch["text"]).blocks(_TEXT_BYTES):
+                parts = []
+                for part_rows, texts in block.blocks():
+                    owners, *hashes = self.keys_of(texts)
+                    parts.append((batch["id"].to_numpy()[rows][part_rows][owners], *hashes))
+                yield self.router.pack(_entries(*map(np.concatenate, zip(*parts))))
+
+    def settle(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        """The reports on a bucket's entries, addressed to their documents."""
+        waiting, kept = [], 0
+        for parcel in parcels:
+            waiting.append(parcel.records)
+            if sum(map(len, waiting)) > max(_FOLD_KEYS, 2 * kept):
+                entries, first, later = _judged(records.concat(waiting), self.crowd)
+                crowded = entries["crowded"] > 0
+                yield self.router.addressed(entries.compress(crowded & later))
+                waiting = [entries.compress(~crowded | first)]
+                kept = len(waiting[0])
+        entries, first, later = _judged(records.concat(waiting), self.crowd)
+        yield self.router.addressed(entries.compress(later | (first & self.include_first)))
+
+
+def _entries(ids: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> Parcel:
+    """One entry for each key and holder of a block."""
     order = stable_order(keys)
     counts = np.diff(run_offsets(keys[order]))
-    repeated, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-    starts, runs = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
-    later = ids[repeated] != np.minimum.reduceat(ids[repeated], starts)[runs]
-    lowest = repeated[~later][run_offsets(runs[~later])[:-1]]
-
-    first, reported = np.ones(len(keys), bool), repeated[later]
-    first[repeated] = False
-    first[lowest] = True
-    if include_first:
-        reported = np.concatenate([reported, lowest[np.logical_or.reduceat(later, starts)]])
-    return first, np.sort(reported)
-
-
-def _deal(
-    batches: Iterator[pa.RecordBatch], keys_of: KeysOf, buckets: int, include_first: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, _ in Texts.of(batch["text"]).blocks(_TEXT_BYTES):
-            block = batch[rows].sort_by("id")
-            parts = []
-            for part_rows, texts in Texts.of(block["text"]).blocks():
-                owners, *hashes = keys_of(texts)
-                parts.append((block["id"].to_numpy()[part_rows][owners], *hashes))
-            ids, keys, routes = map(np.concatenate, zip(*parts))
-            first, settled = _fold(keys, ids, include_first)
-            held = records.from_columns(HELD_KEY, ids[settled], keys[settled])
-            yield with_nulls(records.packed(held, routes[settled], buckets), _UNSETTLED)
-            yield _bucket_rows(ids[first], keys[first], routes[first], buckets)
-
-
-def _bucket_rows(ids: np.ndarray, keys: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket. Its ascending ids are stored as gaps, in the narrowest type that holds them."""
-    order, found, offsets = records.by_bucket(routes, buckets)
-    gaps = np.diff(ids[order], prepend=0).view(np.uint64)
-    gaps[offsets[:-1]] = 0
-    return pa.record_batch(
-        {
-            "bucket": found,
-            "records": pa.nulls(len(found), pa.binary()),
-            "keys": binary_column(offsets, keys[order]),
-            "first_id": ids[order[offsets[:-1]]],
-            "id_gaps": binary_column(offsets, gaps.astype(np.min_scalar_type(gaps.max(initial=0)))),
-        }
-    )
-
-
-def _count_bucket(batches: Iterator[pa.RecordBatch], buckets: int, include_first: bool) -> Iterator[pa.RecordBatch]:
-    entries, reports = [(np.empty(0, np.uint64), np.empty(0, np.int64))], []
-
-    def fold() -> pa.RecordBatch:
-        keys, ids = map(np.concatenate, zip(*entries))
-        first, settled = _fold(keys, ids, include_first)
-        held = b"".join([*reports, records.from_columns(HELD_KEY, ids[settled], keys[settled]).tobytes()])
-        entries[:], reports[:] = [(keys[first], ids[first])], []
-        return records.addressed(np.frombuffer(held, HELD_KEY), buckets)
-
-    unfolded = 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["records"]:
-            reports.append(row["records"])
-            unfolded += len(row["records"]) // HELD_KEY.itemsize
-        else:
-            keys = np.frombuffer(row["keys"], np.uint64)
-            gaps = np.frombuffer(row["id_gaps"], f"u{len(row['id_gaps']) // len(keys)}")
-            entries.append((keys, row["first_id"] + np.cumsum(gaps, dtype=np.int64)))
-            unfolded += len(keys)
-        if unfolded > _FOLD_KEYS:
-            yield fold()
-            unfolded = 0
-    yield fold()
+    repeated = order[np.repeat(counts > 1, counts)]
+    distinct = repeated[run_offsets(keys[repeated], ids[repeated])[:-1]]
+    offsets = run_offsets(keys[distinct])
+    holders = np.diff(offsets)
+
+    crowded, to_bucket = np.full(len(keys), _UNKNOWN, np.uint8), np.ones(len(keys), bool)
+    crowded[distinct[np.repeat(holders >= _CROWD_IN_BLOCK, holders)]] = _FOLLOWS
+    crowded[distinct[offsets[:-1][holders >= _CROWD_IN_BLOCK]]] = _LEADS
+    to_bucket[repeated] = False
+    to_bucket[distinct] = crowded[distinct] != _FOLLOWS
+
+    following = np.flatnonzero(crowded == _FOLLOWS)
+    sent = np.concatenate([np.flatnonzero(to_bucket), following])
+    entries = records.from_columns(HELD_KEY, ids[sent], keys[sent], crowded[sent])
+    return Parcel(entries, np.concatenate([routes[to_bucket], mix(ids[following])]))
+
+
+def _judged(entries: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries with all of a crowded key marked, a mask of one first entry per shared key, and one of the later."""
+    first, later = np.zeros(len(entries), bool), entries["crowded"] == _FOLLOWS
+    own = np.flatnonzero(~later)
+    order = own[stable_order(entries["key"][own])]
+    counts = np.diff(run_offsets(entries["key"][order]))
+    order = order[np.repeat(counts > 1, counts) | (entries["crowded"][order] == _LEADS)]
+
+    offsets, ids = run_offsets(entries["key"][order]), entries["id"][order]
+    starts, counts = offsets[:-1], np.diff(offsets)
+    runs = np.repeat(np.arange(len(counts)), counts)
+    is_later = ids != np.minimum.reduceat(ids, starts)[runs]
+    crowded = (counts >= crowd) | np.logical_or.reduceat(entries["crowded"][order] == _LEADS, starts)
+    lowest = order[~is_later][run_offsets(runs[~is_later])[:-1]]
+
+    first[lowest] = crowded | np.logical_or.reduceat(is_later, starts)
+    later[order], entries["crowded"][order] = is_later, np.where(crowded[runs], _LEADS, _UNKNOWN)
+    return entries, first, later

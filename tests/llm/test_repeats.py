@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nichemap.llm import arrays, repeated_bytes, shared_keys, suffix_arrays
+from nichemap.llm import arrays, records, repeated_bytes, shared_keys, suffix_arrays
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
 from nichemap.llm.texts import Texts
@@ -48,9 +48,12 @@ def assert_bytes_match(rows: dict, ids: list[int], texts: list, min_length: int)
         assert row["kept_text"] == "".join(part.decode(errors="ignore") for part in kept)
 
 
-@pytest.mark.parametrize("window, spacing", [(13, 1), (3, 2**56)])
-def test_windows_match_brute_force(spark, monkeypatch, window, spacing):
+@pytest.mark.parametrize("window, spacing, fan_out", [(13, 1, 4_096), (3, 2**56, 2)])
+def test_windows_match_brute_force(spark, monkeypatch, window, spacing, fan_out):
     monkeypatch.setattr(shared_keys, "_FOLD_KEYS", 300)
+    monkeypatch.setattr(shared_keys, "_CROWD_IN_BLOCK", 4)
+    monkeypatch.setattr(shared_keys, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(records, "_RECORDS_AT_ONCE", 500)
     texts = texts_with_repeats(window, 200)
     ids = [(number - 100) * spacing for number in range(len(texts))]
     rows = by_id(remove_repeated_windows(documents(spark, texts, ids), window))
@@ -61,9 +64,11 @@ def test_windows_match_brute_force(spark, monkeypatch, window, spacing):
         assert row["kept_text"] == " ".join(word for word, gone in zip(found, mask) if not gone)
 
 
-@pytest.mark.parametrize("min_length", [50, 7])
-def test_bytes_match_brute_force(spark, monkeypatch, min_length):
+@pytest.mark.parametrize("min_length, fan_out", [(50, 3), (7, 512)])
+def test_bytes_match_brute_force(spark, monkeypatch, min_length, fan_out):
     monkeypatch.setattr(repeated_bytes, "_FRAGMENTS_AT_ONCE", 200)
+    monkeypatch.setattr(repeated_bytes, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(records, "_RECORDS_AT_ONCE", 500)
     texts = texts_with_repeats(min_length, 200)
     ids = [number * 1000 - 5000 for number in range(len(texts))]
     assert_bytes_match(by_id(remove_repeated_bytes(documents(spark, texts, ids), min_length)), ids, texts, min_length)
@@ -94,6 +99,14 @@ def test_clashing_columns_are_replaced_or_left_alone(spark, remove):
     assert [row[name] for name in list(extra)[1:]] == ["y"] * 6
 
 
+@BOTH
+def test_a_text_that_is_larger_than_a_block_is_read_to_its_end(spark, remove):
+    long = " ".join(f"w{number:x}" for number in range(700_000))
+    assert len(long) > shared_keys._TEXT_BYTES
+    rows = by_id(remove(documents(spark, [PASSAGE, f"{long} {PASSAGE}", long[-699:]])))
+    assert [rows[n]["kept_text"].strip() for n in range(3)] == [PASSAGE, long, ""]
+
+
 @BOTH
 def test_empty_table(spark, remove):
     assert remove(documents(spark, [])).collect() == []
