@@ -11,6 +11,7 @@ from nichemap.llm.grid import Grid
 from nichemap.llm.jaccard import similarity_classes
 from nichemap.llm.neighbours import nearest_neighbours
 from nichemap.llm.packing import cut_pieces, pack
+from nichemap.llm.page_outcomes import PageRules
 from nichemap.llm.quality import judge_quality
 from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
@@ -68,12 +69,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. A page is bad if the label with its id says toxic or low quality."""
-    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    outcomes = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url").join(outcomes, "page_id", "left")
-    judged = judge_urls(pages, URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+    """Allow or block every page. Where no rule fits, its host is judged by the `PageRules` that its pages break."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", PageRules().is_bad("html").alias("bad"))
+    judged = judge_urls(store(pages, "page-outcomes"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad", "bad_rate", "bad_rate_bound")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
