@@ -209,7 +209,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add `ids`, the tokens of each whole text, in place of any column of that name. Nothing is shuffled.
 
     A null or empty text has no ids, and equal texts have equal ones. No token is added, but the spelling of
-    a special token within a text gives its id. Of merges of equal rank, the leftmost comes first.
+    a special token within a text gives its id. Of merges of equal rank, the leftmost comes first. No text is
+    cut, however long, and an empty table gives no rows.
     """
     shared = once_per_worker(lambda: vocabulary)
     return with_computed(

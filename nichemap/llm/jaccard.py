@@ -54,7 +54,7 @@ def similarity_classes(
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has no links.
     Rows of one id are one document, whose text is that with the lowest SHA-256. Rows without an id, and all
-    other columns, are left out.
+    other columns, are left out. A text of any length is compared whole, and an empty table gives no rows.
     """
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         join = _Join(docs, similarity, id_column, text, scratch)
@@ -113,7 +113,10 @@ def similar_pairs(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of the lowest id of each class, and those without an id, with their columns unchanged."""
+    """The rows of the lowest id of each class, and those without an id, with their columns unchanged.
+
+    Null and empty texts stay, and so do all rows of an id that stays. See `similarity_classes` for the rest.
+    """
     classes = near_copy_classes(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), similarity)
     copy = unused_name(docs, "copy")
     copies = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias(copy))

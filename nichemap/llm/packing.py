@@ -31,7 +31,7 @@ def cut_pieces(
     Of a cut document, all pieces but the first are full. Returns the id, `piece` (from 0), `start` (the
     document's tokens before it), `length` and `ids` (little-endian unsigned 32-bit integers), and no other
     column of `docs`. A null or empty text is one piece of one token. Each row has pieces of its own, also
-    if it is repeated or has no id.
+    if it is repeated or has no id. An empty table gives no rows.
     """
     shared = once_per_worker(lambda: vocabulary)
 
@@ -64,7 +64,7 @@ def pack(
     less, and take longer to plan.
 
     Sequences are numbered from 0 and filled without gaps. Repeated rows get places of their own. A row whose
-    length is null or not between 1 and `capacity` is returned without a place.
+    length is null or not between 1 and `capacity` is returned without a place. An empty table gives no rows.
     """
     row = unused_name(pieces, "row")
     stored = store(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")

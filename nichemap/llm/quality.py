@@ -84,7 +84,12 @@ def judge_quality(
     text: str = "text",
     host: str = "source",
 ) -> DataFrame:
-    """One row for each row of `docs`: its id and host, its measures and its verdicts. The texts are read once."""
+    """One row for each row of `docs`: its id and host, its measures and its verdicts. The texts are read once.
+
+    A null or empty text fails, and one of any length is measured whole. A measure exactly on its limit passes.
+    A null id stays null, and a null host is never rejected. Repeated rows count each time, other columns are
+    left out, and an empty table gives no rows.
+    """
     measured = store(measure(docs.select(id_column, host, text), rules, text).drop(text), "measures")
     return with_verdicts(measured, host_verdicts(measured, rules, host), host)
 
@@ -95,6 +100,8 @@ def drop_low_quality(
     """The rows that are kept, with their columns unchanged. Each row is judged by its own text and host.
 
     The texts are measured once for the hosts and once for themselves, which costs less than shuffling them.
+    Null and empty texts go, a text of any length is measured whole, and a null host is never rejected. Repeated
+    rows stay or go together, no column name clashes, and an empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(host).alias("host"))
     verdicts = host_verdicts(measure(rows.drop("row"), rules), rules, "host")

@@ -50,7 +50,7 @@ def remove_repeated_bytes(
 
     Every row is returned. A null text is empty, and a text shorter than `min_length` loses nothing. Repeats
     within one document stay, and so do those between rows of the same id. A row without an id takes no
-    part. A text may be of any length that fits a task's memory some forty times.
+    part. A text may be of any length that fits a task's memory some forty times. An empty table gives no rows.
     `fragments_per_bucket` sizes the work of a task and does not affect the result.
     """
     if min_length < 1:

@@ -33,7 +33,7 @@ def remove_repeated_windows(
 
     Every row is returned. A null text has no words, and a text shorter than a window loses none. Repeats
     within one document stay, and so do those between rows of the same id. A row without an id takes no
-    part. A text may be of any length that fits a task's memory some thirty times.
+    part. A text may be of any length that fits a task's memory some thirty times. An empty table gives no rows.
 
     Windows count as equal if one 64-bit hash agrees and a second one picks the same bucket. Buckets are of
     a fixed size, so about one window in 10 ** 13 is removed wrongly, however large the corpus.

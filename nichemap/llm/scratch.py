@@ -1,7 +1,13 @@
-"""Intermediate tables in the shared folder, which outlive the loss of any executor."""
+"""Intermediate tables in the shared folder, which outlive the loss of any executor.
+
+While one is written, the session is set to drop the shuffle files of a query when it ends. Spark has that only as
+a setting of the session, so a query that another thread starts on it meanwhile is treated alike: its results are the
+same, but it shuffles anew if it is run again. Give such threads a `newSession()`.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +15,24 @@ from nichemap.sources import storage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, what each write that is under way found the setting to be. The first found the user's value.
+_found_settings: dict[SparkSession, list[str]] = {}
+_lock = Lock()
+
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """A stored table is never computed again, so the shuffles behind it need not wait for garbage collection."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

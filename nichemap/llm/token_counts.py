@@ -25,7 +25,8 @@ _NUMBER = re.compile("0|[1-9][0-9]*")
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary], text: str = "text") -> DataFrame:
     """Each row once per vocabulary, with its version as `tokenizer` and the whole text's `n_tokens`.
 
-    These replace columns of the same names. A null or empty text has 0 tokens.
+    These replace columns of the same names. A null or empty text has 0 tokens, repeated rows stay, and an
+    empty table gives no rows.
     """
     shared = once_per_worker(lambda: vocabularies)
     names = [unused_name(docs, f"count_{number}") for number in range(len(vocabularies))]

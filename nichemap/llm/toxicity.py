@@ -86,7 +86,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Add a score from 0 to 1 for each whole text, in place of any column of that name. Nothing is shuffled.
 
-    Every window of a text is read, however long it is. A null text, or one without words, scores 0.
+    Every window of a text is read, however long it is. A null text, or one without words, has the lowest score
+    there is, about 0.007. Repeated rows stay and score alike, and an empty table gives no rows.
     """
     shared = once_per_worker(lambda: model)
     return with_computed(
@@ -95,7 +96,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows that score below `threshold`, with their columns unchanged."""
+    """The rows that score below `threshold`, with their columns unchanged, whatever their names.
+
+    A score that equals it goes. Null and empty texts stay, a text of any length is judged whole, and repeated
+    rows stay or go together. An empty table gives no rows.
+    """
     score = unused_name(docs, "score")
     return score_toxicity(docs, model, text, score).where(F.col(score) < threshold).drop(score)
 

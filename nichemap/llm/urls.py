@@ -108,7 +108,8 @@ def judge_urls(
     `host`, `path`, `rule` (its name, or null), `verdict`, `bad_rate` and `bad_rate_bound`.
 
     Every row is returned, and repeated rows count each time. A null address, or one without `://`, has an
-    empty host and path and no reputation, and is allowed. So is every page if none is labelled.
+    empty host and path and no reputation, and is allowed. So is every page if none is labelled. An address
+    may be of any length, and an empty table gives no rows.
     """
     site = unused_name(pages, "site")
     host, path = F.col("host"), F.col("path")

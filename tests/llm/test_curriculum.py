@@ -10,23 +10,11 @@ import pytest
 from nichemap.llm.curriculum import mix_sources, schedules_in_turn, shares_by_phase
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
+from tests.llm.plain import plain_targets
 
 SCHEDULES = {"web": [4.0, 0.0], "books": [0.0, 0.0, 9.0, 3.0], "rare": [2.0], None: [1.0, 0.0, 0.0, 1.0]}
 
 
-def plain_targets(sizes: dict, weights: dict, words: float, max_epochs: int = 3) -> dict:
-    targets, open_sources = {}, dict(weights)
-    while open_sources:
-        each = (words - sum(targets.values())) / sum(open_sources.values())
-        over = [source for source, weight in open_sources.items() if weight * each > max_epochs * sizes[source]]
-        if not over:
-            return targets | {source: weight * each for source, weight in open_sources.items()}
-        for source in over:
-            targets[source] = max_epochs * sizes[source]
-            del open_sources[source]
-    return targets
-
-
 def area_until(schedule: list[float], time: float) -> float:
     times = np.linspace(0, time, 2_001)
     return np.trapezoid(np.interp(times, np.linspace(0, 1, len(schedule)), schedule), times)

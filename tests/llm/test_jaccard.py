@@ -1,9 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
-import re
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,27 +14,7 @@ from nichemap.llm.scratch import Scratch
 from nichemap.llm.texts import Texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, texts_with_repeats, words
-
-
-def all_links(texts: list, similarity: Similarity) -> list[tuple[int, int, float]]:
-    split = [re.findall(r"[^\x20\x09-\x0d]+", text or "") for text in texts]
-    width = similarity.words
-    sets = {
-        doc_id: {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)}
-        for doc_id, found in enumerate(split)
-        if found
-    }
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    pairs = ((a, b, common / (len(sets[a]) + len(sets[b]) - common)) for a, b, common in overlaps)
-    return [pair for pair in pairs if pair[2] >= similarity.threshold]
-
-
-def lowest_reached(count: int, links: list[tuple]) -> list[int]:
-    roots = list(range(count))
-    for a, b, *_ in links:
-        low, high = sorted((roots[a], roots[b]))
-        roots = [low if root == high else root for root in roots] if low != high else roots
-    return roots
+from tests.llm.plain import all_links, lowest_reached
 
 
 @pytest.fixture(scope="module")

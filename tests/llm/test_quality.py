@@ -1,8 +1,6 @@
 """Document measures against plain Python, and host verdicts on planted hosts."""
 
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,22 +8,7 @@ import pytest
 from nichemap.llm import shrinkage
 from nichemap.llm.quality import drop_low_quality, judge_quality, measure
 from tests.llm.corpora import by_id, documents, texts_with_repeats, words
-
-
-def measures(text: str) -> dict:
-    found = re.findall(r"[^\x20\x09-\x0d]+", text)
-    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0d]", line)]
-    phrases = list(zip(found, found[1:], found[2:]))
-    counts = Counter(phrases)
-    repeated = {start + step for start, phrase in enumerate(phrases) if counts[phrase] > 1 for step in range(3)}
-    return {
-        "n_words": len(found),
-        "word_chars": sum(map(len, found)),
-        "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len(repeated),
-        "base_failed": len(found) < 50 or 100 * len(repeated) > 50 * len(found),
-    }
+from tests.llm.plain import measures
 
 
 def test_measures_match_plain_python(spark):

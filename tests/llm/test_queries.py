@@ -1,39 +1,220 @@
-"""The queries and the pipeline, on the sample tables and on a few odd rows."""
+"""Every query and the pipeline: on the sample tables, on odd rows and on empty tables. The odd rows are made up."""
 
 import hashlib
+import math
+import random
 import zlib
+from collections import Counter
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from nichemap.llm import queries, queries_sql
+from nichemap.llm.minhash import Similarity
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents
+from tests.llm import plain
+from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, texts_with_repeats, unusable_vectors, words
+
+# Each query's first columns.
+COLUMNS = {
+    queries.nearest_embeddings: "query_id bigint, rank int, vec_id bigint, score double",
+    queries.similar_documents: "doc_id bigint, class_id bigint, n_links bigint",
+    queries.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.url_verdicts: "page_id bigint, host string, path string, rule string, verdict string",
+    queries.quality_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
+    "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean",
+    queries.repeated_windows: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
+    queries.packed_pieces: "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
+    "sequence_id bigint, offset bigint",
+    queries.repeated_bytes: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.encoded_documents: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.clustered_embeddings: "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, "
+    "inertia bigint, centroid_sha256 string",
+    queries.whitened_embeddings: "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+    "explained double, identity_error double",
+    queries.mixed_documents: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+}
+
+TEXTS = texts_with_repeats(3, 90) + ["too short"] * 40
+SOURCES = [("Web", "books", None, "wiki")[n % 4] for n in range(len(TEXTS) - 44)] + ["farm"] * 44
+VECTORS = np.random.default_rng(0).normal(0, 0.2, (300, 64)).astype(np.float32)[np.minimum(np.arange(400), 299)]
+
+
+def page(content: str) -> str:
+    menu = "".join(f'<a href="/{word}">{word}</a> ' for word in words(random.Random(0), 99))
+    return f'<title>t</title><script>"</p> # #"</script><NAV id=top>{menu}</NAV><!-- {menu} --><p>{content} &copy;'
+
+
+PROSE = " ".join(words(random.Random(1), 50))
+SPAM = [page("thin"), page(f"<a>{PROSE} more</a> {PROSE}"), page(f"{PROSE} $$$ ###"), f"<script>{PROSE}", ""]
+PAGES = [(f"http://h{n % 3}.good{n % 7}.com/{n}", page(PROSE), False) for n in range(120)]
+PAGES += [(f"http://h{n % 4}.spam.com/{n}", SPAM[n % 5], True) for n in range(60)]
+PAGES += [("http://h0.good0.com/", page("thin"), True), ("http://h1.spam.com/fr/1", page(PROSE * 9_000), False)]
+PAGES += [("http://new.spam.com/", None, None), ("http://a.example.org/es/1?x", page(PROSE), False), (None, "", True)]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(tmp_path_factory):
+    folder, vectors = tmp_path_factory.mktemp("corpus"), [*VECTORS.tolist(), *unusable_vectors(64)]
+    vectors.remove([1.0] * 65)
+    tables = {
+        "documents": {"doc_id": range(len(TEXTS)), "text": TEXTS, "source": SOURCES},
+        "labels": {"doc_id": range(-3, 60), "toxic": [0, 1, None] * 21},
+        "embeddings": {"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))},
+        "pages": {"page_id": range(len(PAGES)), "url": [row[0] for row in PAGES], "html": [row[1] for row in PAGES]},
+    }
+    (folder / "empty").mkdir()
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        pq.write_table(pa.table(columns)[:0], folder / f"empty/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
 def texts(data_dir):
-    return dict(zip(*pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    return texts_in(data_dir)
+
+
+def texts_in(folder: str) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
 
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_repeated_windows_match_their_sql(spark, data_dir):
-    from_sql = duckdb.connect().execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-    expected = from_sql.sql(queries_sql.WORDS_LEFT_WITHOUT_REPEATS).fetchall()
-    assert_same_rows(queries.repeated_windows(spark, data_dir).collect(), expected)
+@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
+def test_empty_tables_give_the_columns_and_no_rows(spark, odd_tables, query):
+    result = query(spark, f"{odd_tables}/empty")
+    assert ", ".join(map(" ".join, result.dtypes)).startswith(COLUMNS[query]) and result.collect() == []
+
 
+@pytest.mark.parametrize(
+    "query, table, sql",
+    [
+        (queries.repeated_windows, "documents", queries_sql.WORDS_LEFT_WITHOUT_REPEATS),
+        (queries.clustered_embeddings, "embeddings", queries_sql.CLUSTERS_AFTER_THREE_PASSES),
+    ],
+    ids=["repeated_windows", "clustered_embeddings"],
+)
+def test_a_query_matches_its_sql(spark, tables, query, table, sql):
+    from_sql = duckdb.connect().execute(f"CREATE VIEW {table} AS FROM '{tables}/{table}.parquet'")
+    assert_same_rows(query(spark, tables).collect(), from_sql.sql(sql).fetchall())
 
-def test_digests_of_encoded_documents(spark, data_dir, texts, library):
+
+def test_digests_of_encoded_documents(spark, tables, library):
+    texts = texts_in(tables)
     ids = (encoding.ids for encoding in library.encode_batch(list(texts.values()), add_special_tokens=False))
     expected = [(n, len(own), sha256(",".join(map(str, own))), sha256(texts[n])) for n, own in zip(texts, ids)]
-    assert_same_rows(queries.encoded_documents(spark, data_dir).collect(), expected)
+    assert_same_rows(queries.encoded_documents(spark, tables).collect(), expected)
+
+
+def test_nearest_embeddings_have_exact_scores_and_few_misses(spark, odd_tables):
+    rows, hits = queries.nearest_embeddings(spark, odd_tables).collect(), 0
+    assert [row[:2] for row in rows] == [(query, rank) for query in range(0, 400, 20) for rank in range(1, 21)]
+    for query in range(0, 400, 20):
+        scores = np.cumsum(VECTORS.astype(float) * VECTORS[query], axis=1)[:, -1]
+        found = [(-row.score, row.vec_id) for row in rows if row.query_id == query]
+        exact = sorted((-score, n) for n, score in enumerate(scores) if n != query)
+        assert found == [pair for pair in exact if pair in found]
+        hits += len(set(found) & set(exact[:20]))
+    assert hits >= 0.9 * len(rows)
+
+
+def test_similar_documents_match_all_pairs(spark, odd_tables):
+    links = plain.all_links(TEXTS, Similarity())
+    degrees = Counter(doc_id for link in links for doc_id in link[:2])
+    expected = [(n, root, degrees[n]) for n, root in enumerate(plain.lowest_reached(len(TEXTS), links))]
+    assert_same_rows(queries.similar_documents(spark, odd_tables).collect(), expected)
+
+
+def test_every_odd_text_gets_a_toxicity_score(spark, odd_tables):
+    rows = sorted(queries.toxicity_scores(spark, odd_tables).collect())
+    assert [row[:2] for row in rows] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in range(len(TEXTS))]
+    assert all(0 < row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
+    assert rows[TEXTS.index(None)].score == min(row.score for row in rows) == pytest.approx(0.007, abs=5e-4)
+
+
+def test_a_domain_of_bad_pages_is_blocked_where_no_rule_decides(spark, odd_tables):
+    def level(labels: int, parents: dict | None = None) -> dict:
+        outcomes = [(".".join(urlsplit(url).netloc.split(".")[-labels:]), bad) for url, _, bad in PAGES if url]
+        return plain.shrunk(outcomes, parents and (lambda name: parents[name.partition(".")[2]][0]))
+
+    hosts, ruled = level(3, level(2, level(1))), {"/fr/1": ("com/fr/", "allow"), "/es/1": ("example.org/es/", "block")}
+    for row, (url, _, bad) in zip(sorted(queries.url_verdicts(spark, odd_tables).collect()), PAGES, strict=True):
+        _, host, path, *_ = urlsplit(url or "")
+        assert row[1:6] == (host, path, *ruled.get(path, (None, "block" if "spam" in host else "allow")), bad)
+        assert row[6:] == pytest.approx(hosts.get(host, (None, None)), abs=1e-7)
+
+
+def test_quality_verdicts_match_plain_measures_and_shrinkage(spark, odd_tables):
+    measures = [plain.measures(text or "") for text in TEXTS]
+    failures = (each["base_failed"] or 10 * each["n_symbols"] > each["n_words"] for each in measures)
+    hosts = plain.shrunk([outcome for outcome in zip(SOURCES, failures) if outcome[0]]) | {None: (None, 0)}
+    assert [source for source, (_, bound) in hosts.items() if bound > 0.5] == ["farm"]
+    rows = sorted(queries.quality_verdicts(spark, odd_tables).collect())
+    for row, own, source in zip(rows, measures, SOURCES, strict=True):
+        kept = not own["base_failed"] and source != "farm"
+        assert row[1:] == (*own.values(), kept, source, pytest.approx(hosts[source][0], abs=1e-7))
+
+
+def test_packed_pieces_hold_the_tokens_in_few_sequences(spark, odd_tables, library):
+    expected = []
+    for n, text in enumerate(TEXTS):
+        ids = np.array([*library.encode(text or "").ids, 0], "<u4")
+        cuts = pairwise([0, *reversed(range(len(ids), 0, -2048))])
+        expected += [(n, piece, a, b - a, zlib.crc32(ids[a:b])) for piece, (a, b) in enumerate(cuts)]
+    rows = sorted(queries.packed_pieces(spark, odd_tables).collect())
+    assert [row[:5] for row in rows] == expected
+    used = plain.sequences_used([(row.sequence_id, row.offset, row.length) for row in rows], 2048)
+    assert used <= math.ceil(sum(row.length for row in rows) / 2048) + 1
+
+
+def test_repeated_bytes_match_brute_force(spark, odd_tables):
+    encoded, expected = [(text or "").encode() for text in TEXTS], []
+    for n, (data, mask) in enumerate(zip(encoded, plain.covered(encoded, 50))):
+        kept = bytes(byte for byte, gone in zip(data, mask) if not gone)
+        expected.append((n, len(data), sum(mask), len(plain.intervals(mask)), hashlib.sha256(kept).hexdigest()))
+    assert_same_rows(queries.repeated_bytes(spark, odd_tables).collect(), expected)
+
+
+def test_whitened_embeddings_are_fitted_to_each_distinct_vector_once(spark, odd_tables):
+    points = np.floor(256 * VECTORS.astype(float)).astype(np.int64)
+    fitted = np.unique(points, axis=0)
+    _, lengths, axes = np.linalg.svd(fitted - fitted.mean(axis=0))
+    whitened = (points - fitted.mean(axis=0)) @ axes[:4].T / lengths[:4] * math.sqrt(300)
+    deviations = np.square(300 * points - fitted.sum(axis=0)).sum(axis=1)
+
+    rows = sorted(queries.whitened_embeddings(spark, odd_tables).collect())
+    assert [row[:4] for row in rows] == [(n, k, 300, deviations[n]) for n in range(400) for k in (1, 2, 3, 4)]
+    found, explained, errors = np.array([row[4:] for row in rows]).T.reshape(3, 400, 4)
+    np.testing.assert_allclose(found, whitened * np.sign(found[0] * whitened[0]), atol=1e-9)
+    np.testing.assert_allclose(explained, np.tile(lengths[:4] ** 2 / (lengths**2).sum(), (400, 1)))
+    assert errors.min() == errors.max() < 1e-9
+
+
+def test_mixed_documents_meet_the_targets_of_their_sources(spark, odd_tables):
+    sizes, totals, taken = [len(plain.split_words(text)) for text in TEXTS], Counter(), Counter()
+    for source, size in zip(SOURCES, sizes):
+        totals[source] += size
+    targets = plain.plain_targets(totals, {"Web": 1, "books": 2, "farm": 3, "wiki": 1, None: 2}, totals.total())
+
+    rows = sorted(queries.mixed_documents(spark, odd_tables).collect())
+    for row, source, size in zip(rows, SOURCES, sizes, strict=True):
+        assert row[1:4] == (size, totals[source], pytest.approx(targets[source])) and row.taken <= 3 * size
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, abs=0.5)
 
 
 def test_toxicity_holds_on_held_out_labels(spark, large_data_dir):

@@ -2,7 +2,6 @@
 
 import os
 import random
-import re
 from itertools import groupby
 
 import numpy as np
@@ -16,28 +15,12 @@ from nichemap.llm.repeated_bytes import remove_repeated_bytes
 from nichemap.llm.repeated_windows import remove_repeated_windows
 from nichemap.llm.texts import Texts
 from tests.llm.corpora import by_id, documents, texts_with_repeats, words
+from tests.llm.plain import covered, intervals, split_words
 
 PASSAGE = " ".join(f"word{number}" for number in range(20))
 BOTH = pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
 
 
-def covered(sequences: list, width: int) -> list[list[bool]]:
-    seen, masks = set(), []
-    for sequence in sequences:
-        windows = [sequence[start : start + width] for start in range(len(sequence) - width + 1)]
-        masks.append([False] * len(sequence))
-        for start, window in enumerate(windows):
-            if window in seen:
-                masks[-1][start : start + width] = [True] * width
-        seen.update(windows)
-    return masks
-
-
-def intervals(mask: list[bool]) -> list[dict]:
-    runs = [list(run) for removed, run in groupby(range(len(mask)), mask.__getitem__) if removed]
-    return [{"start": run[0], "end": run[-1] + 1} for run in runs]
-
-
 def assert_bytes_match(rows: dict, ids: list[int], texts: list, min_length: int) -> None:
     encoded = [(text or "").encode() for text in texts]
     for doc_id, data, mask in zip(ids, encoded, covered(encoded, min_length)):
@@ -57,7 +40,7 @@ def test_windows_match_brute_force(spark, monkeypatch, window, spacing, fan_out)
     texts = texts_with_repeats(window, 200)
     ids = [(number - 100) * spacing for number in range(len(texts))]
     rows = by_id(remove_repeated_windows(documents(spark, texts, ids), window))
-    split = [tuple(re.findall(r"[^\x20\x09-\x0d]+", text or "")) for text in texts]
+    split = [tuple(split_words(text)) for text in texts]
     for doc_id, found, mask in zip(ids, split, covered(split, window)):
         row = rows[doc_id]
         assert (row["n_words"], row["n_removed"], row["removed"]) == (len(found), sum(mask), intervals(mask))

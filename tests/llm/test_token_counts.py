@@ -1,6 +1,7 @@
 """The ledger's totals equal a fresh count, whatever is repeated or interrupted on the way."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -54,6 +55,18 @@ def test_a_stopped_commit_and_a_rival_writer_lose_nothing(spark, tmp_path, monke
     assert_same_rows(ledger.totals().collect(), [("web", "en", "v1", 2, 20), ("web", "en", "v2", 2, 0)])
 
 
+def test_writers_in_real_threads_add_every_batch_exactly_once(spark, tmp_path):
+    def commit(number):
+        batch = inserted(spark.createDataFrame([("web", "en", "v1", 10**number)], COUNTS))
+        return TokenLedger(spark, str(tmp_path)).commit(batch, number)
+
+    sent = [0, 0, 1, 2, 3, 3, 4, 5]
+    with ThreadPoolExecutor(4) as pool:
+        assert [number for number, added in zip(sent, pool.map(commit, sent)) if added] == list(range(6))
+    assert TokenLedger(spark, str(tmp_path)).totals().collect() == [("web", "en", "v1", 6, 111_111)]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_numbered_batches_count_once_in_any_order_and_share_one_entry(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
     batch = inserted(spark.createDataFrame([("web", "en", "v1", 10)], COUNTS))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nichemap.llm import recurrent, toxicity
+from nichemap.llm import recurrent, toxicity, toxicity_model
 from nichemap.llm.texts import Texts
 from nichemap.llm.toxicity_model import NetworkSettings
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, words
@@ -36,6 +36,36 @@ def model(spark):
     return toxicity.train_toxicity_model(documents(spark, [*texts, None, ""]), known, SMALL)
 
 
+def plain_logit(weights: recurrent.Weights, vectors: list[np.ndarray]) -> float:
+    def states(direction: int, inputs: list[np.ndarray]) -> list[np.ndarray]:
+        found = [np.zeros(weights["state"].shape[2])]
+        for vector in inputs:
+            fed = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["state"][direction] @ found[-1], 3)
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            found.append((1 - update) * found[-1] + update * np.tanh(fed[2] + reset * recalled[2]))
+        return found[1:]
+
+    both = [np.concatenate(pair) for pair in zip(states(0, vectors), states(1, vectors[::-1])[::-1])]
+    attention = [np.exp(weights["context"] @ np.tanh(weights["attention"] @ state)) for state in both]
+    return weights["output"] @ np.average(both, axis=0, weights=attention) + weights["output_bias"][0]
+
+
+def test_scores_match_a_plain_loop_over_all_windows(model):
+    def vector(word: str) -> np.ndarray:
+        _, features = toxicity_model._features(pa.array([word.encode()]), model.settings.features)
+        assert len(features) == 1 + sum(max(len(word.encode()) + 3 - width, 0) for width in (4, 5, 6))
+        return model.embeddings[:, features].sum(axis=1)
+
+    chance, expected = random.Random(3), []
+    texts = [[*words(chance, count - 1), last] for count in (1, 24, 25, 42, 43, 150) for last in ("grobnik", "kalo")]
+    for text in texts:
+        starts = {*range(0, len(text) - 24, 18), max(len(text) - 24, 0)}
+        logits = sorted(plain_logit(model.weights, list(map(vector, text[start : start + 24]))) for start in starts)
+        expected.append(1 / (1 + np.exp(5 - np.logaddexp(0, logits[-4:]).sum())))
+    assert model.scores(Texts.of(pa.array(map(" ".join, texts)))) == pytest.approx(expected, rel=1e-3)
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     weights = {name: values.astype(float) for name, values in recurrent.initial_weights(3, 4, chance).items()}
