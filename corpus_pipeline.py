@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 
 The table folder holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one before
-kept, and all but the last return the columns that they were given.
+kept, and all but the last return the columns that they were given, whatever their names. Every stage reads texts
+of any length whole, and makes an empty table of an empty one.
 """
 
 import sys
@@ -25,22 +26,38 @@ from nichemap.sources import storage
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model trained on the labelled documents finds toxic.
+
+    Null and empty texts stay, one toxic passage condemns a text of any length, and repeated rows stay or go
+    together. Other columns pass unchanged, and no rows give no rows.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive, null and empty texts, and all of a source that is mostly such or full of symbols."""
+    """Drop short, repetitive, null and empty texts, and all of a source that is mostly such or full of symbols.
+
+    A long text is measured whole, repeated rows count against their source each time, and a null source is never
+    rejected. Other columns pass unchanged, and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies. Rows without words or without an id stay."""
+    """Keep the lowest id of each group of exact and near copies.
+
+    Rows without words or without an id stay, long texts are compared whole, and rows of one id stay or go together.
+    Other columns pass unchanged, and no rows give no rows.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what an earlier document has too, and count `n_chars` anew. Every row stays, and a null text stays null."""
+    """Cut what an earlier document has too, and count `n_chars` anew.
+
+    Every row stays, a null text stays null, and a long one is searched to its end. Rows of one id, and rows without
+    one, do not cut each other. Other columns pass unchanged, and no rows give no rows.
+    """
     cut = remove_repeated_bytes(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     row = F.col("row").withField("text", text)
@@ -52,7 +69,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its token ids and its place in a sequence of 2048 tokens.
 
-    A null or empty text is one end token. `nichemap.llm.packing.assemble` joins the pieces of a sequence.
+    A null or empty text is one end token, a long one is cut into pieces, and repeated rows get places of their own.
+    Other columns are left out, and no rows give no rows. `nichemap.llm.packing.assemble` joins a sequence's pieces.
     """
     return pack(cut_pieces(docs, load_vocabulary(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids")))
 
