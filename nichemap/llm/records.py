@@ -4,11 +4,15 @@ A record is an element of a structured numpy array whose first field is a 64-bit
 one compressed row for each hash bucket. But a large corpus has more buckets than a task has records at hand, and
 rows would then hold one record each. So records reach their bucket in hops, each of which settles one more digit of
 its number. A row always holds a fixed share of what was packed, and the work for a gigabyte stays the same.
+
+Each hop puts the records on disk once more. To keep the room that they take the same too, a corpus that needs several
+hops is sent in as many waves, each with its share of the keys.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -22,6 +26,9 @@ from nichemap.llm.texts import Texts
 
 PACKED = "bucket long, count long, content binary"
 
+# From 64-bit keys to a mask of those that belong to one wave.
+Wave = Callable[[np.ndarray], np.ndarray]
+
 # However much a bucket is sent, it unpacks about this many records at a time.
 _RECORDS_AT_ONCE = 2**19
 
@@ -51,18 +58,22 @@ class Parcel:
 
 @dataclass(frozen=True)
 class Router:
-    """Brings the records of equal routes together, in `fan_out ** hops` buckets."""
+    """Brings the records of equal routes together, in `fan_out ** hops` buckets for each wave.
+
+    A group on the way holds as many records as `lane_buckets` buckets do at the end.
+    """
 
     dtype: np.dtype
     fan_out: int
     hops: int
     with_texts: bool = False
+    lane_buckets: int = 1
 
     @classmethod
-    def of(cls, dtype: np.dtype, buckets: int, max_fan_out: int, with_texts: bool = False) -> "Router":
+    def of(cls, dtype: np.dtype, buckets: int, max_fan_out: int, **options: int) -> "Router":
         """One with at least so many buckets, in the fewest hops that split a parcel into `max_fan_out` rows at most."""
-        hops = next(hops for hops in count(1) if max_fan_out**hops >= buckets)
-        return cls(dtype, min(math.ceil(buckets ** (1 / hops)), max_fan_out), hops, with_texts)
+        hops = next(hops for hops in count(1) if hops * max_fan_out**hops >= buckets)
+        return cls(dtype, min(math.ceil((buckets / hops) ** (1 / hops)), max_fan_out), hops, **options)
 
     def pack(self, parcel: Parcel, hop: int = 1, parent: int = 0) -> pa.RecordBatch:
         """`PACKED` rows for a hop. Ids become gaps, and like bytes of the records lie side by side to be compressed."""
@@ -99,11 +110,11 @@ class Router:
     ) -> DataFrame:
         """Call `work` with all that the packed rows send to a bucket, for each bucket.
 
-        The fewer digits are settled, the more lanes the senders are divided into. So a group on the way is as large
-        as a bucket at the end, and there are as many.
+        The fewer digits are settled, the more lanes the senders are divided into. So a group on the way does not grow
+        with the corpus either.
         """
         for hop in range(1, self.hops):
-            lanes = rows.withColumn("lane", F.spark_partition_id() % self._buckets_after(hop))
+            lanes = rows.withColumn("lane", F.spark_partition_id() % -(-self._buckets_after(hop) // self.lane_buckets))
             rows = lanes.groupBy("bucket", "lane").applyInArrow(self._relay(hop), PACKED)
 
         def in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +122,11 @@ class Router:
 
         return rows.groupBy("bucket").applyInArrow(in_bucket, schema)
 
+    def in_waves(self, results_of: Callable[[Wave], DataFrame], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The results of all waves. If there are several, each is stored, and its shuffles dropped, before the next."""
+        waves = [results_of(partial(_in_wave, number, self.hops)) for number in range(self.hops)]
+        return reduce(DataFrame.union, map(store, waves)) if self.hops > 1 else waves[0]
+
     def addressed(self, records: np.ndarray) -> pa.RecordBatch:
         """Records packed for `deliver`."""
         return self.pack(Parcel(records, mix(records["id"])))
@@ -156,6 +172,11 @@ class Router:
         return np.min_scalar_type(self._buckets_after(hop))
 
 
+def _in_wave(number: int, waves: int, keys: np.ndarray) -> np.ndarray:
+    """By the highest bits, as the lowest may pick the bucket."""
+    return (keys >> 48) * waves >> 16 == number
+
+
 def listed(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The row of each record in a column that `deliver` made, and the records. Null has none."""
     packed = Texts.of(column)

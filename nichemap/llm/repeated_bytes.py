@@ -23,14 +23,16 @@ from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays, fragments, records, suffix_arrays
 from nichemap.llm.fragments import PLACE
 from nichemap.llm.frames import INTERVALS, bucket_count, identified_texts, utf8, with_computed
-from nichemap.llm.records import Parcel, Router
+from nichemap.llm.records import Parcel, Router, Wave
 from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.shared_keys import HELD_KEY, is_shared, shared_keys
 from nichemap.llm.texts import Texts
 
 # Equal fragments among this many are settled before the shuffle, and again as they stream into a bucket.
 _FRAGMENTS_AT_ONCE = 2**17
-_MAX_FAN_OUT = 512
+
+# That many are split into rows of 64 fragments or more.
+_MAX_FAN_OUT = _FRAGMENTS_AT_ONCE // 64
 
 
 def remove_repeated_bytes(
@@ -73,17 +75,24 @@ def _matches(texts: DataFrame, min_length: int, fragments_per_bucket: int) -> Da
     with Scratch(texts.sparkSession, "suffixes") as scratch:
         # An anchor is crowded at the latest when it would fill a quarter of a bucket.
         keys_of, crowd = partial(_anchor_keys, min_length=min_length), fragments_per_bucket // 4
-        anchors = scratch.store(shared_keys(texts, keys_of, include_first=True, crowd=crowd))
+        anchors = scratch.store(shared_keys(texts, keys_of, scratch, include_first=True, crowd=crowd))
         buckets = bucket_count(anchors, F.octet_length("records") / HELD_KEY.itemsize, fragments_per_bucket)
-        outward = Router.of(PLACE, buckets, _MAX_FAN_OUT, with_texts=True)
+        lane_buckets = -(-_FRAGMENTS_AT_ONCE // fragments_per_bucket)
+        outward = Router.of(PLACE, buckets, _MAX_FAN_OUT, with_texts=True, lane_buckets=lane_buckets)
         # A place takes far less memory than the sorted suffixes of a fragment, so places need fewer buckets.
-        back = Router.of(PLACE, -(-buckets // 4), _MAX_FAN_OUT)
+        back = Router.of(PLACE, -(-buckets // 4), max(_MAX_FAN_OUT // 4, 2))
 
         # In a fixed order, a task that is run again settles the same fragments as the lost attempt did.
         sharing = texts.join(anchors, "id").withColumn("variant", F.hash("text")).sortWithinPartitions("id", "variant")
-        dealt = sharing.mapInArrow(lambda batches: map(outward.pack, _deal(batches, min_length)), records.PACKED)
-        found = outward.gather(dealt, lambda sent: map(back.addressed, _match_bucket(sent, min_length)), records.PACKED)
-        return store(back.deliver(found), "matches")
+
+        def matched(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+            return map(back.addressed, _match_bucket(parcels, min_length))
+
+        def found(wave: Wave) -> DataFrame:
+            dealt = sharing.mapInArrow(lambda rows: map(outward.pack, _deal(rows, min_length, wave)), records.PACKED)
+            return outward.gather(dealt, matched, records.PACKED)
+
+        return store(back.deliver(outward.in_waves(found, scratch.store)), "matches")
 
 
 def _anchor_runs(texts: Texts, min_length: int) -> tuple[np.ndarray, ...]:
@@ -110,14 +119,16 @@ def _anchor_keys(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray,
     return rows, keys, keys
 
 
-def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[tuple[Parcel, np.ndarray]]:
+def _shared_fragments(
+    batches: Iterator[pa.RecordBatch], min_length: int, wave: Wave
+) -> Iterator[tuple[Parcel, np.ndarray]]:
     """The fragments that hold the suffixes with shared anchors, at most `min_length` in each, and which are crowded."""
     waiting, marks = [], []
     for batch in batches:
         for block, texts in Texts.of(batch["text"]).blocks():
             rows, starts, counts, anchors = _anchor_runs(texts, min_length)
             keys = arrays.mix(anchors)
-            shared = is_shared(batch["records"][block], rows, keys)
+            shared = is_shared(batch["records"][block], rows, keys) & wave(keys)
             runs, parts = arrays.enumerate_runs(-(-counts // min_length) * shared)
             firsts = starts[runs] + parts * min_length
             ends = np.minimum(firsts + min_length, (starts + counts)[runs]) + min_length - 1
@@ -132,13 +143,13 @@ def _shared_fragments(batches: Iterator[pa.RecordBatch], min_length: int) -> Ite
         yield Parcel.concat(waiting), np.concatenate(marks)
 
 
-def _deal(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[Parcel]:
+def _deal(batches: Iterator[pa.RecordBatch], min_length: int, wave: Wave) -> Iterator[Parcel]:
     """Fragments for their buckets, and the places of matches that are settled already.
 
     A common phrase gives one anchor to suffixes that differ in all else. The fragments of such a crowded
     anchor are taken apart, and each suffix is routed by all of its first `min_length` bytes instead.
     """
-    for shared, crowded in _shared_fragments(batches, min_length):
+    for shared, crowded in _shared_fragments(batches, min_length, wave):
         plain, copies = fragments.split_copies(shared.where(~crowded))
         crowd, crowd_copies = fragments.split_copies(shared.where(crowded))
         singles, single_copies = fragments.split_copies(_single_suffixes(crowd, min_length))

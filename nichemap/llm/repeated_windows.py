@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import unused_name
 from nichemap.llm import arrays
 from nichemap.llm.frames import INTERVALS, identified_texts, utf8, with_computed
-from nichemap.llm.scratch import store
+from nichemap.llm.scratch import Scratch, store
 from nichemap.llm.shared_keys import is_shared, shared_keys
 from nichemap.llm.texts import Texts
 
@@ -42,9 +42,10 @@ def remove_repeated_windows(
         raise ValueError("A window has at least one word")
     texts = identified_texts(docs, id_column, text)
     holder, hashes = unused_name(docs, "holder"), unused_name(docs, "hashes")
-    repeated = store(shared_keys(texts, partial(_window_hashes, window=window)), "windows").toDF(holder, hashes)
+    with Scratch(docs.sparkSession, "windows") as scratch:
+        repeated = store(shared_keys(texts, partial(_window_hashes, window=window), scratch), "windows")
     return with_computed(
-        docs.join(repeated, F.col(id_column) == F.col(holder), "left"),
+        docs.join(repeated.toDF(holder, hashes), F.col(id_column) == F.col(holder), "left"),
         f"n_words long, n_removed long, removed {INTERVALS}, kept_text string",
         partial(_cut, window=window),
         utf8(text),

@@ -10,6 +10,7 @@ weighs one entry per block, and a bucket keeps one entry for each crowded key as
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from nichemap.llm import records
 from nichemap.llm.arrays import mix, run_offsets, stable_order
 from nichemap.llm.frames import bucket_count
-from nichemap.llm.records import Parcel, Router
+from nichemap.llm.records import Parcel, Router, Wave
+from nichemap.llm.scratch import Scratch
 from nichemap.llm.texts import Texts
 
 # From texts to the row of each key, in ascending order, the key, and a second hash that picks its bucket.
@@ -37,7 +39,9 @@ _FOLD_KEYS = 2**20
 _CROWD_IN_BLOCK = 64
 
 
-def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False, crowd: int = 5_000) -> DataFrame:
+def shared_keys(
+    docs: DataFrame, keys_of: KeysOf, scratch: Scratch, include_first: bool = False, crowd: int = 5_000
+) -> DataFrame:
     """Rows of `id` and `records` of `HELD_KEY`: the keys of a document that one with a lower id has too.
 
     `docs` has a long `id` that is not null, and a binary `text`. With `include_first`, the lowest of
@@ -47,8 +51,13 @@ def shared_keys(docs: DataFrame, keys_of: KeysOf, include_first: bool = False, c
     """
     count = KeyCount.of(bucket_count(docs, F.octet_length("text"), _TEXT_BYTES), keys_of, include_first, crowd)
     # In a fixed order, a task that is run again forms the same blocks as the lost attempt did.
-    dealt = docs.sortWithinPartitions("id", F.hash("text")).mapInArrow(count.deal, records.PACKED)
-    return count.router.deliver(count.router.gather(dealt, count.settle, records.PACKED))
+    in_order = docs.sortWithinPartitions("id", F.hash("text"))
+
+    def reports(wave: Wave) -> DataFrame:
+        dealt = in_order.mapInArrow(partial(count.deal, wave), records.PACKED)
+        return count.router.gather(dealt, count.settle, records.PACKED)
+
+    return count.router.deliver(count.router.in_waves(reports, scratch.store))
 
 
 def is_shared(shared: pa.Array, rows: np.ndarray, keys: np.ndarray, crowded: bool = False) -> np.ndarray:
@@ -78,14 +87,15 @@ class KeyCount:
         """For a corpus of this many buckets."""
         return cls(Router.of(HELD_KEY, buckets, _MAX_FAN_OUT), keys_of, include_first, crowd)
 
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(self, wave: Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The packed entries of documents that are sorted by id."""
         for batch in batches:
             for rows, block in Texts.of(batch["text"]).blocks(_TEXT_BYTES):
                 parts = []
                 for part_rows, texts in block.blocks():
-                    owners, *hashes = self.keys_of(texts)
-                    parts.append((batch["id"].to_numpy()[rows][part_rows][owners], *hashes))
+                    owners, keys, routes = self.keys_of(texts)
+                    due = wave(keys)
+                    parts.append((batch["id"].to_numpy()[rows][part_rows][owners[due]], keys[due], routes[due]))
                 yield self.router.pack(_entries(*map(np.concatenate, zip(*parts))))
 
     def settle(self, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
