@@ -95,7 +95,7 @@ class Router:
             tails = map(np.ndarray.tobytes, np.split(texts.data, texts.offsets[offsets[1:-1]]))
         octets = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize) for field in fields])
         compress = zstandard.ZstdCompressor(level=1).compress
-        contents = [compress(octets[a:b].T.tobytes() + tail) for (a, b), tail in zip(pairwise(offsets), tails)]
+        contents = [compress(octets[a:b].T.copy().tobytes() + tail) for (a, b), tail in zip(pairwise(offsets), tails)]
         buckets = parent * self.fan_out + digits[order[offsets[:-1]]].astype(np.int64)
         return pa.record_batch({"bucket": buckets, "count": np.diff(offsets), "content": pa.array(contents, "binary")})
 

@@ -136,19 +136,21 @@ def _entries(ids: np.ndarray, keys: np.ndarray, routes: np.ndarray) -> Parcel:
 
 def _judged(entries: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries with all of a crowded key marked, a mask of one first entry per shared key, and one of the later."""
-    first, later = np.zeros(len(entries), bool), entries["crowded"] == _FOLLOWS
-    own = np.flatnonzero(~later)
-    order = own[stable_order(entries["key"][own])]
-    counts = np.diff(run_offsets(entries["key"][order]))
-    order = order[np.repeat(counts > 1, counts) | (entries["crowded"][order] == _LEADS)]
+    keys, marks = entries["key"].copy(), entries["crowded"].copy()
+    first, later = np.zeros(len(entries), bool), marks == _FOLLOWS
+    order = stable_order(keys)
+    order = order[~later[order]]
+    counts = np.diff(run_offsets(keys[order]))
+    order = order[np.repeat(counts > 1, counts) | (marks[order] == _LEADS)]
 
-    offsets, ids = run_offsets(entries["key"][order]), entries["id"][order]
+    offsets, ids = run_offsets(keys[order]), entries["id"][order]
     starts, counts = offsets[:-1], np.diff(offsets)
     runs = np.repeat(np.arange(len(counts)), counts)
     is_later = ids != np.minimum.reduceat(ids, starts)[runs]
-    crowded = (counts >= crowd) | np.logical_or.reduceat(entries["crowded"][order] == _LEADS, starts)
+    crowded = (counts >= crowd) | np.logical_or.reduceat(marks[order] == _LEADS, starts)
     lowest = order[~is_later][run_offsets(runs[~is_later])[:-1]]
 
     first[lowest] = crowded | np.logical_or.reduceat(is_later, starts)
-    later[order], entries["crowded"][order] = is_later, np.where(crowded[runs], _LEADS, _UNKNOWN)
+    later[order], marks[order] = is_later, np.where(crowded[runs], _LEADS, _UNKNOWN)
+    entries["crowded"] = marks
     return entries, first, later
