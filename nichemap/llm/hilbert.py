@@ -1,5 +1,6 @@
 """Orderings of vectors along shifted Hilbert curves, in which large inner products tend to lie close together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,10 +51,10 @@ class Curves:
         shifts = 0.5 + chance.uniform(-0.5, 0.5, (count, AXES)) / _GRID_DEVIATIONS - points.mean(axis=0) @ projections
         return cls(longest, projections, shifts)
 
-    def keys(self, vectors: np.ndarray, as_queries: bool) -> list[np.ndarray]:
-        """For each curve, the key of each vector."""
+    def keys(self, vectors: np.ndarray, as_queries: bool, chosen: Sequence[int]) -> list[np.ndarray]:
+        """For each of the chosen curves, the key of each vector."""
         points = _on_sphere(vectors, np.hypot.reduce(vectors, axis=1, keepdims=True) if as_queries else self.longest)
-        cells = (np.clip(256 * (points @ axes + shift), 0, 255) for axes, shift in zip(self.projections, self.shifts))
+        cells = (np.clip(256 * (points @ self.projections[curve] + self.shifts[curve]), 0, 255) for curve in chosen)
         return [hilbert_keys(cell.astype(np.uint8)) for cell in cells]
 
 

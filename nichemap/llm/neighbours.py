@@ -10,19 +10,25 @@ need narrow windows. Vectors without any structure need windows that cost as muc
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from nichemap.functions.scores import vector_sum
 from nichemap.llm import arrays
+from nichemap.llm.frames import map_groups
 from nichemap.llm.hilbert import AXES, Curves
 from nichemap.llm.scratch import Scratch, store
 from nichemap.models.workers import once_per_worker
 from nichemap.operators.partitioning import lookup_join
+from nichemap.sources.parquet_files import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +44,9 @@ class SearchSettings:
     """More `curves` allow narrower windows, but each shuffles all vectors once.
 
     The grids are fitted on `sample_rows` rows, and the window on `probes` queries. Every row is indexed.
+
+    As many curves are searched at a time as keep the shuffled vectors within `bytes_at_once`, and at least one. That
+    changes no result, but lets a large table be searched in a few times its own size on disk.
     """
 
     curves: int = 16
@@ -45,6 +54,7 @@ class SearchSettings:
     sample_rows: int = 2000
     probes: int = 256
     seed: int = 0
+    bytes_at_once: int = 2**28
 
 
 def nearest_neighbours(
@@ -72,18 +82,32 @@ def nearest_neighbours(
         queries = scratch.store(_usable(queries, id_column, vector))
         probes = _sample(queries, settings.probes)
         sample = _sample(rows, settings.sample_rows)
+        found = _best(empty_table(rows.sparkSession, StructType.fromDDL(_PAIRS)), k)
         if not len(probes) or not len(sample):
-            return _best(rows.sparkSession.createDataFrame([], _PAIRS), k).withColumnRenamed("id", id_column)
+            return found.withColumnRenamed("id", id_column)
 
         norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
         count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
         curves = Curves.fit(_matrix(sample["vector"], width), longest, settings.curves, settings.seed)
         vectors = rows.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-        places = _places(vectors, curves, count, scratch)
         truth = scratch.store(_brute_force(rows, probes, k, width))
-        window = max(_window_for(settings.target_recall, truth, places), k + 1)
+        at_once = max(settings.bytes_at_once // (4 * width * count), 1)
+        with Scratch(rows.sparkSession, "places") as sorting:
+            # Sorting a key takes about as much room as shuffling 16 components.
+            groups = batched(range(settings.curves), at_once * max(width // 16, 1))
+            places = reduce(DataFrame.union, (_places(vectors, curves, chosen, count, sorting) for chosen in groups))
+            window = max(_window_for(settings.target_recall, truth, places), k + 1)
+            on_all_curves = vector_sum("if(curve = {k}, place, 0)", settings.curves)
+            places = scratch.store(places.repartition("id").groupBy("asks", "id").agg(on_all_curves.alias("places")))
         log.info("%d of %d rows on either side give a recall of %.2f", window, count, settings.target_recall)
-        found = _search(vectors, places, window, count, k, width, scratch)
+        index = scratch.store(vectors.join(places, ["asks", "id"]))
+        scratch.discard(rows, queries, places)
+
+        for chosen in batched(range(settings.curves), at_once):
+            pairs = _search(index, chosen, window, count, k, width, scratch).union(found.drop("rank"))
+            earlier, found = found, scratch.store(_best(pairs, k))
+            if chosen[0]:
+                scratch.discard(earlier)
         return store(found.withColumnRenamed("id", id_column), "neighbours")
 
 
@@ -128,8 +152,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _places(vectors: DataFrame, curves: Curves, count: int, scratch: Scratch) -> DataFrame:
-    """`curve`, `asks`, `id` and `place`: how many rows lie before this row or query on that curve."""
+def _places(vectors: DataFrame, curves: Curves, chosen: Sequence[int], count: int, scratch: Scratch) -> DataFrame:
+    """`curve`, `asks`, `id` and `place`: how many rows lie before this row or query on each consecutive curve."""
     shared = once_per_worker(lambda: curves)
     width = curves.projections.shape[1] - 1
 
@@ -137,7 +161,8 @@ def _places(vectors: DataFrame, curves: Curves, count: int, scratch: Scratch) ->
         for batch in batches:
             for asks in (False, True):
                 part = batch.filter(batch["asks"].to_numpy(zero_copy_only=False) == asks)
-                for curve, keys in enumerate(shared().keys(_matrix(part["vector"], width), asks) if len(part) else []):
+                on_each = shared().keys(_matrix(part["vector"], width), asks, chosen) if len(part) else []
+                for curve, keys in zip(chosen, on_each):
                     key = arrays.binary_column(np.arange(len(part) + 1) * AXES, keys.ravel())
                     columns = [np.full(len(part), curve), key, part["asks"], part["id"]]
                     yield pa.record_batch(columns, ["curve", "key", "asks", "id"])
@@ -153,9 +178,10 @@ def _places(vectors: DataFrame, curves: Curves, count: int, scratch: Scratch) ->
     ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.select("curve", "asks", "id", F.spark_partition_id().alias("range"))
     placed = scratch.store(ordered.mapInArrow(with_rows_before, f"{ordered.schema.toDDL()}, before long"))
+    scratch.discard(keys)
     sizes = dict(placed.groupBy("range").agg(F.count_if(~F.col("asks"))).collect())
     firsts = arrays.offsets_of(np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)]))
-    place = F.lit(firsts)[F.col("range")] + F.col("before") - F.col("curve") * count
+    place = F.lit(firsts)[F.col("range")] + F.col("before") - (F.col("curve") - chosen[0]) * count
     return placed.select("curve", "asks", "id", place.alias("place"))
 
 
@@ -181,27 +207,27 @@ def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
 
 
 def _search(
-    vectors: DataFrame, places: DataFrame, window: int, count: int, k: int, width: int, scratch: Scratch
+    index: DataFrame, chosen: Sequence[int], window: int, count: int, k: int, width: int, scratch: Scratch
 ) -> DataFrame:
     """Send each query to the blocks that its window touches. A block with too many visitors is copied."""
     size = min(max(window, _MIN_BLOCK), MAX_BLOCK)
-    reach = F.when(F.col("asks"), window).otherwise(0)
-    first, last = F.greatest(F.col("place") - reach, F.lit(0)), F.least(F.col("place") + reach, F.lit(count - 1))
-    seats = places.withColumn("block", F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))).drop("place")
+    place, reach = F.col("places")[F.col("curve")], F.when(F.col("asks"), window).otherwise(0)
+    first, last = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(count - 1))
+    seats = index.withColumn("curve", F.explode(F.lit(list(chosen))))
+    seats = seats.withColumn("block", F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))).drop("places")
 
     crowded = seats.where("asks").groupBy("curve", "block").agg(F.ceil(F.count("*") / MAX_BLOCK).alias("copies"))
     seats = lookup_join(seats, scratch.store(crowded.where(F.col("copies") > 1)), ["curve", "block"], "left")
     copies = F.coalesce("copies", F.lit(1))
     own = F.when(F.col("asks"), F.array(F.pmod(F.xxhash64("id"), copies))).otherwise(F.sequence(F.lit(0), copies - 1))
-    seats = seats.select("curve", "block", F.explode(own).alias("copy"), "asks", "id").join(vectors, ["asks", "id"])
+    seats = seats.select("curve", "block", F.explode(own).alias("copy"), "asks", "id", "vector")
 
-    def score(block: pa.Table) -> pa.Table:
-        asks = block["asks"].to_numpy()
-        found = _nearest_in_block(block.filter(~asks), block.filter(asks), k, width)
-        schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_batches(found, schema)
+    def score(blocks: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sizes = np.add.reduceat(~blocks["asks"].to_numpy(zero_copy_only=False), offsets[:-1], dtype=np.int64)
+        for start, middle, end in zip(offsets, offsets[:-1] + sizes, offsets[1:]):
+            yield from _nearest_in_block(blocks[start:middle], blocks[middle:end], k, width)
 
-    return _best(seats.groupBy("curve", "block", "copy").applyInArrow(score, _PAIRS), k)
+    return map_groups(seats, ["curve", "block", "copy"], ["asks"], score, _PAIRS)
 
 
 def _nearest_in_block(rows: pa.Table, queries: pa.Table, k: int, width: int) -> Iterator[pa.RecordBatch]:
@@ -210,7 +236,7 @@ def _nearest_in_block(rows: pa.Table, queries: pa.Table, k: int, width: int) ->
     A matrix product rounds differently from one position to the next, so it only makes a shortlist. That is
     scored again component by component, which gives a pair the same score in every block, and equal vectors a tie.
     """
-    if not len(rows):
+    if not len(rows) or not len(queries):
         return
     ids, components = rows["id"].to_numpy(), _matrix(rows["vector"], width).T.copy()
     largest, step = np.abs(components).max(axis=1), max(_SCORES_AT_ONCE // len(ids), 1)

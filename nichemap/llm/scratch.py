@@ -52,7 +52,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = storage.OwnFolder(spark, purpose)
-        self._tables = 0
+        self._tables: dict[DataFrame, storage.OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -62,5 +62,12 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and return them as read back."""
-        self._tables += 1
-        return write_table(rows, f"{self._folder.path}/{self._tables}")
+        folder = storage.OwnFolder(rows.sparkSession, "table", self._folder.path)
+        stored = write_table(rows, folder.path)
+        self._tables[stored] = folder
+        return stored
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables from `store` as soon as nothing will read them again."""
+        for table in tables:
+            self._tables.pop(table).remove()

@@ -10,8 +10,9 @@ import pytest
 
 from nichemap.llm import neighbours
 from nichemap.llm.hilbert import hilbert_keys
-from nichemap.llm.neighbours import measure_recall, nearest_neighbours
+from nichemap.llm.neighbours import SearchSettings, measure_recall, nearest_neighbours
 from tests.comparing import assert_same_rows
+from tests.llm.corpora import embeddings
 
 
 @pytest.mark.parametrize("axes, side", [(2, 256), (3, 16), (5, 4)])
@@ -49,6 +50,15 @@ def test_recall_and_exact_scores(spark, monkeypatch, caplog, no_coalescing, clus
     assert (caplog.records[-1].args[0] < 60) == clustered, "only clustered vectors allow a narrow window"
 
 
+def test_searching_the_curves_one_by_one_finds_the_same(spark):
+    rows = embeddings(spark, np.random.default_rng(1).standard_normal((1500, 16)).tolist())
+    at_once, one_by_one = (
+        nearest_neighbours(rows, rows.where("vec_id < 50"), 5, SearchSettings(3, 0.6, bytes_at_once=size)).collect()
+        for size in (2**30, 1)
+    )
+    assert sorted(at_once) == sorted(one_by_one) and len(at_once) == 250
+
+
 def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 1.0]), (1, [2.0]), (2, [0.0, 2.0, 9.0]), (3, [-1.0, 0.0]), (3, [-1.0, 0.0]), (None, [5.0, 5.0])]
