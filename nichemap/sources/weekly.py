@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import Protocol
@@ -56,8 +56,11 @@ class WeekFolders:
 
     def read(self, when: When, feed: str | None = None, needed: Collection[str] | None = None) -> Scan:
         """One week's rows. No other week or column is opened; see `scan_parquet` for what is skipped."""
+        if needed is not None:
+            narrow = StructType([field for field in self.schema if field.name in (*needed, *FOLDER)])
+            return replace(self, schema=narrow).read(when, feed)
         year, week = IsoWeek.of(when)
-        schema = StructType([field for field in self._file_schema() if needed is None or field.name in needed])
+        schema = self._file_schema()
         required = [name for name in schema.names if name in VOTING_COLUMNS]
         parts, skipped = [], Skipped()
         for name in self.feeds() if feed is None else [feed]:

@@ -174,6 +174,7 @@ def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
     assert not scan.skipped
     assert all("/year=2025/week=1/" in path for path in scan.rows.inputFiles())
     assert_same_rows(scan.rows.collect(), table.read((2025, 1)).rows.collect())
+    assert folders.read((2025, 1), "main", ["media_cn"]).rows.columns == ["media_cn", "feed", "iso_year", "iso_week"]
 
     absent = folders.read((2030, 1), "main")
     assert (absent.rows.dtypes, absent.rows.count(), *dict(absent.skipped).values()) == (posts.dtypes, 0, "missing")
