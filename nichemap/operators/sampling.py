@@ -12,10 +12,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import present
-from nichemap.operators.partitioning import lookup_join
+from nichemap.functions.columns import present, unused_name
+from nichemap.operators.partitioning import KeyCounts, lookup_join
 from nichemap.operators.relational import number_rows
-from nichemap.sources.storage import materialize
+from nichemap.sources.storage import keep_result
 
 SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -23,8 +23,8 @@ ONE_FIFTH = Fraction(1, 5)
 
 _DRAW_BITS = 60
 
-# The draws of a class are counted in 2 ** 14 ranges, and only the one range that holds a cut is sorted.
-_RANGE_BITS = 14
+# The n-th lowest of some uniform draws is further than this from where it is expected once in 10 ** 20 times.
+_MARGIN_DEVIATIONS, _MARGIN_ROWS = 10, 50
 
 
 def sample_per_class(rows: DataFrame, label: str, keys: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
@@ -50,25 +50,21 @@ def stratified_split(
     go to the classes with the largest remainders, the lower class first on ties. Rows without a label are
     dropped. `keys` must be unique.
 
-    No class is sorted whole. Two passes find the hash value at which each class has filled a quota, and the
-    split is then a comparison with that value. As those passes read `rows` again, give a table that is cheap
-    to scan.
+    No class is sorted whole. One pass counts the classes, a second finds the hash value at which each has filled a
+    quota, and the split is then a comparison with that value. As those passes read `rows` again, give a table that
+    is cheap to scan.
     """
     holdouts = holdouts or {TEST: ONE_FIFTH}
     rows, draw = rows.where(present(label)), _draw(keys, seed)
     draws = rows.select(F.col(label).alias("label"), draw.alias("draw"))
-    draws = draws.withColumn("range", F.shiftright("draw", _DRAW_BITS - _RANGE_BITS))
-
-    of_class = Window.partitionBy("label")
-    totals = {"until": F.sum("count").over(of_class.orderBy("range")), "size": F.sum("count").over(of_class)}
-    ranges = materialize(draws.groupBy("label", "range").count().withColumns(totals), "draw-ranges")
-    classes = ranges.where(F.col("until") == F.col("size"))
+    classes = keep_result(draws.groupBy("label").agg(F.count("*").alias("size")), "classes")
     taken = [F.lit(0)]
     for share in holdouts.values():
         taken.append(taken[-1] + _quota(classes, F.col("size") - taken[-1], share))
 
-    cuts = _last_draws(draws, ranges, taken[1:]).toDF(label, "_cuts")
-    parts = (F.when(draw <= F.col("_cuts")[number], part) for number, part in enumerate(holdouts))
+    cut = unused_name(rows, "_cuts")
+    cuts = _last_draws(draws, classes, taken[1:]).toDF(label, cut)
+    parts = (F.when(draw <= F.col(cut)[number], part) for number, part in enumerate(holdouts))
     split = F.coalesce(*parts, F.lit(TRAIN))
     return lookup_join(rows, cuts, [label], "left").select(*rows.drop("split").columns, split.alias("split"))
 
@@ -105,19 +101,26 @@ def _quota(classes: DataFrame, size: Column, share: Fraction) -> Column:
     return F.call_function("div", exact, F.lit(rows)) + favoured.cast("int")
 
 
-def _last_draws(draws: DataFrame, ranges: DataFrame, wanted: Sequence[Column]) -> DataFrame:
-    """For each class, a list with its n-th lowest draw for each `wanted` n. It is null where n is 0."""
-    place = F.col("wanted") - (F.col("until") - F.col("count"))
-    holding = ranges.select("*", F.posexplode(F.array(*wanted)).alias("part", "wanted"))
-    holding = holding.where(place.between(1, F.col("count"))).select("label", "range", "part", place.alias("place"))
-
-    in_range = Window.partitionBy("label", "part").orderBy("draw")
-    ranked = draws.join(holding, ["label", "range"]).repartition("label")
-    ranked = ranked.withColumns({"number": F.row_number().over(in_range), "next": F.lead("draw").over(in_range)})
-    cuts = (F.max(F.when(F.col("part") == part, F.col("draw"))) for part in range(len(wanted)))
-    found = ranked.where(F.col("number") == F.col("place")).groupBy("label")
-    tied = F.bool_or(F.col("draw") == F.col("next"))
-    found = materialize(found.agg(F.array(*cuts).alias("cuts"), tied.alias("tied")), "cuts")
-    if not found.where("tied").isEmpty():
+def _last_draws(draws: DataFrame, classes: DataFrame, wanted: Sequence[Column]) -> DataFrame:
+    """For each class, a list with its n-th lowest draw for each `wanted` n. It is null where n is 0.
+
+    Draws are uniform, so that one lies in a band that holds some ten times the square root of the class's rows.
+    Only the draws in the band are gathered and sorted. Those below it are counted.
+    """
+    listed = classes.select("label", "size", F.array(*wanted).alias("wanted"))
+    banded = lookup_join(draws, listed, ["label"], like=KeyCounts(classes, ["label"], copies="size"))
+
+    def from_cut_on(n: Column) -> Column:
+        ahead = F.col("draw") / 2**_DRAW_BITS * F.col("size") - n
+        margin = _MARGIN_DEVIATIONS * F.sqrt(n) + _MARGIN_ROWS
+        place = F.max(n) - F.count_if(ahead < -margin)
+        band = F.sort_array(F.collect_list(F.when(F.abs(ahead) <= margin, F.col("draw"))))
+        return F.struct(F.max(n).alias("n"), F.get(band, place - 1).alias("cut"), F.get(band, place).alias("next"))
+
+    found = F.array(*(from_cut_on(F.col("wanted")[part]) for part in range(len(wanted))))
+    missed = F.exists("found", lambda part: (part.n > 0) & (part.cut.isNull() | part.cut.eqNullSafe(part.next)))
+    cuts = banded.groupBy("label").agg(found.alias("found")).select("label", "found.cut", missed.alias("missed"))
+    cuts = keep_result(cuts, "cuts")
+    if not cuts.where("missed").isEmpty():
         raise ValueError("The quotas cannot be met exactly, because keys repeat")
-    return found.drop("tied")
+    return cuts.drop("missed")

@@ -177,3 +177,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     file_system, location = _locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
     return stored
+
+
+def keep_result(rows: DataFrame, purpose: str, few: int = 1_000) -> DataFrame:
+    """Like `materialize`, for short rows of which there are mostly only a `few`. Those become part of the plan.
+
+    If there are more, they are computed a second time and stored.
+    """
+    first = rows.limit(few + 1).toArrow()
+    return rows.sparkSession.createDataFrame(first, rows.schema) if len(first) <= few else materialize(rows, purpose)
