@@ -209,6 +209,16 @@ def test_single_texts_and_their_length_percentiles(spark, tmp_path, subwords):
     assert_same_rows(tokens.length_percentiles(spark, tables, [tokenizer]).collect(), [profile])
 
 
+def test_what_a_limit_of_each_length_would_keep(spark, tmp_path):
+    word_tokenizer().save(str(tmp_path / "words.json"))
+    tokenizer = SubwordTokenizer(str(tmp_path / "words.json"), START, END)
+    texts = [None, "a b", "c d", "a b c d e f g h"]
+    tables = write_tables(tmp_path, spell_checked=[{"row_id": n, "media_cn_cleaned": t} for n, t in enumerate(texts)])
+    ranked = tokens.token_lengths(spark, tables, [tokenizer]).drop("tokenizer")
+    # Of 2 + 4 + 4 + 10 tokens, a limit of 2 keeps 8 and one of 4 keeps 14.
+    assert_same_rows(ranked.collect(), [(0, 2, 0.25, 0.4), (1, 4, 0.75, 0.7), (2, 4, 0.75, 0.7), (3, 10, 1.0, 1.0)])
+
+
 def test_weekly_lengths_are_not_capped(spark, tmp_path, subwords):
     tokenizer, encode = subwords
     captions = [" ".join(["cat"] * count) for count in range(1, 700)]

@@ -89,6 +89,8 @@ def test_every_ranking_window_is_cut_before_its_shuffle(spark, data_dir, plan_of
         members.member_match_audit,
     ],
 )
-def test_relational_jobs_need_no_python_no_broadcast_and_no_single_task(spark, data_dir, plan_of, job):
+def test_relational_jobs_need_no_python_no_growing_broadcast_and_no_single_task(spark, data_dir, plan_of, job):
     plan = plan_of(job(spark, data_dir))
-    assert not re.search("Python|Broadcast|SinglePartition|Cartesian", plan)
+    assert not re.search("Python|NestedLoop|SinglePartition|Cartesian", plan)
+    heavy_hitters = r"Input \[2\]: \[_\w*pieces_digest#\d+L, _\w*pieces#\d+\]"
+    assert all(re.search(heavy_hitters, step) for step in steps(plan, "BroadcastExchange"))
