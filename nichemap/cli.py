@@ -26,7 +26,7 @@ from nichemap.session import build_session
 from nichemap.sources.database import Database, DatabaseTable
 from nichemap.sources.schemas import WEEKLY_POSTS, WEEKLY_PROFILES
 from nichemap.sources.tables import TableFolder, read_table
-from nichemap.sources.weekly import WeekFolders
+from nichemap.sources.weekly import MAIN_FEED, WeekFolders
 from nichemap.streaming import accounts as account_streams
 from nichemap.streaming import posts as post_streams
 from nichemap.streaming.runner import read_post_stream
@@ -73,11 +73,17 @@ def build_parser() -> argparse.ArgumentParser:
         _add_locations(subparser)
     weekly.add_argument("--target", help="folder of the category table (default: the table in the database)")
     backfill.add_argument("--target", required=True, help="folder of the category table")
+    weekly.add_argument("--feed", default=MAIN_FEED, help="several feeds may run into one --target at the same time")
     feed.add_argument("--feed", required=True)
     for subparser in (weekly, feed):
         _add_run_date(subparser)
         _add_save(subparser)
 
+    audit = command("audit-files", _audit_files)
+    audit.add_argument("kind", choices=["profiles", "posts"])
+    audit.add_argument("root", help="root of the folders FEED/year=Y/week=W")
+    _add_save(audit)
+
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=["land", "dedup", "queue", "classify", "categories"])
     stream.add_argument("--inbox", required=True, help="folder in which post files arrive")
@@ -158,7 +164,8 @@ def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         _require(options, "database", "target")
         target = DatabaseTable(sources.tables, "account_categories", "acnt_id")
-    _deliver(run_weekly_job(sources, _model(spark, options), target, options.run_date).upsert.actions, options)
+    run = run_weekly_job(sources, _model(spark, options), target, options.run_date, options.feed)
+    _deliver(run.upsert.actions, options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -172,6 +179,12 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(categorize_feed(*_week_folders(spark, options), model, options.feed, options.run_date), options)
 
 
+def _audit_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count each collected week's files and rows, and those that are damaged, of other types or incomplete."""
+    schema = WEEKLY_POSTS if options.kind == "posts" else WEEKLY_PROFILES
+    _deliver(WeekFolders(spark, options.root, schema).audit(), options)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the post files that have arrived since the last run."""
     if options.kind in ("classify", "categories"):

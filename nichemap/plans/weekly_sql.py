@@ -47,7 +47,7 @@ UPSERTED_CATEGORIES = f"""
 
 _EACH_WEEK = "unnest((SELECT * FROM weeks), recursive := true)"
 
-BACKFILLED_CATEGORIES = f"""
+_STORED_AND_WEEKLY_ROWS = f"""
     WITH weeks AS (SELECT list(DISTINCT struct_pack(iso_year, iso_week)) FROM weekly_posts WHERE feed = 'main'),
     each_weeks_profiles AS (
         SELECT iso_year, iso_week, acnt_id, acnt_nm, acnt_sub_nm, intro_txt FROM weekly_profiles WHERE feed = 'main'
@@ -63,10 +63,22 @@ BACKFILLED_CATEGORIES = f"""
         SELECT * EXCLUDE (votes)
         FROM {with_member(categorized("each_weeks_profiles", "each_weeks_posts", "acnt_id, iso_year, iso_week"))}
     )
-    SELECT * FROM (SELECT * FROM account_categories UNION ALL BY NAME SELECT * FROM runs)
+    SELECT * FROM account_categories UNION ALL BY NAME SELECT * FROM runs
+"""
+
+BACKFILLED_CATEGORIES = f"""
+    SELECT * FROM ({_STORED_AND_WEEKLY_ROWS})
     QUALIFY row_number() OVER (PARTITION BY acnt_id ORDER BY iso_year DESC NULLS LAST, iso_week DESC) = 1
 """
 
+CATEGORY_HISTORY = f"""
+    SELECT acnt_id, iso_year, iso_week,
+        lag(main_category) OVER (PARTITION BY acnt_id ORDER BY iso_year NULLS FIRST, iso_week) AS previous_category,
+        main_category, top_3_category IS NULL AS is_fallback
+    FROM ({_STORED_AND_WEEKLY_ROWS})
+    QUALIFY iso_year IS NOT NULL AND previous_category IS DISTINCT FROM main_category
+"""
+
 _EACH_FEED = "unnest(['main', 'external', 'external_2'])"
 
 # What the run of each feed yields, and the stored rows with a null feed. The order of the commits picks among them.

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nichemap.sources import storage
@@ -52,6 +53,24 @@ class StoredTable:
         """
         return self._overlay(_parts(self._latest() if version is None else Version.at(self.spark, self.root, version)))
 
+    def changes(self, since: int = 0) -> DataFrame:
+        """Each row written after version `since`: its key, `version`, and the whole row `before` and `after`.
+
+        `before` is null for a new key. This takes one shuffle, however many writes there were. Like `read`, it
+        reaches back `keep_versions` writes at least.
+        """
+        if self.combine:
+            raise ValueError("The rows of this table are combined with each other, so none replaces another")
+        later = (Version.at(self.spark, self.root, number) for number in range(since + 1, self._latest().number + 1))
+        writes = {since: self.read(since)} | {each.number: self._part(each.content["written"]) for each in later}
+        numbered = (
+            rows.select(self.key, F.lit(number).alias("version"), F.struct("*").alias("after"))
+            for number, rows in writes.items()
+        )
+        before = F.lag("after").over(Window.partitionBy(self.key).orderBy("version")).alias("before")
+        history = reduce(DataFrame.union, numbered).select(self.key, "version", before, "after")
+        return history.where(F.col("version") > since)
+
     def progress(self) -> dict:
         """What writers recorded with their batches, such as the weeks that are done."""
         return _progress(self._latest())
@@ -151,7 +170,11 @@ class PendingWrite:
         """See `Version.publish_revised`. Whatever was written for an attempt that lost is then removed."""
         if self.published is not None:
             raise RuntimeError("These rows have been committed already")
-        version = self.base.publish_revised(revise)
+
+        def naming_this_part(version: Version) -> dict | None:
+            return (content := revise(version)) and content | {"written": self.part}
+
+        version = self.base.publish_revised(naming_this_part)
         self.published = version.number
         try:
             for name, folder in self._folders.items():

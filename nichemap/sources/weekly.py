@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nichemap.functions.columns import look_up
 from nichemap.functions.weeks import IsoWeek
 from nichemap.sources import storage
+from nichemap.sources.manifest import Prefix, inspect_files
 from nichemap.sources.parquet_files import Scan, Skipped, append_once, empty_table, read_if_present, scan_parquet
 from nichemap.sources.schemas import FOLDER, VOTING_COLUMNS
 
@@ -80,6 +82,33 @@ class WeekFolders:
         feeds = {feed: read_if_present(self.spark, f"{self.root}/{feed}", schema) for feed in self.feeds()}
         return self._stack([rows.withColumns(week | {"feed": F.lit(feed)}) for feed, rows in feeds.items()])
 
+    def audit(self) -> DataFrame:
+        """The state of each week's folder, from one pass over all files and before any job trips over them.
+
+        Gives its `files` and their `bytes`, its `unreadable_files`, and the `row_count` of the others. Of those rows,
+        `retyped_rows` lie in files that store a column in another type, and `incomplete_rows` in files that lack one.
+        Files outside all week folders, which no job reads, are counted under a null feed and week.
+        """
+        schema = self._file_schema()
+        roots = [Prefix.of(self.spark, self.root)] if storage.exists(self.spark, self.root) else []
+        names = (F.regexp_extract("path", r"^([^/]+)/year=(\d+)/week=(\d+)(/|$)", group) for group in (1, 2, 3))
+        folder = (F.nullif(name, F.lit("")).try_cast(self.schema[key].dataType) for key, name in zip(FOLDER, names))
+
+        stored = F.from_json("layout", "fields array<struct<name: string, type: string>>")["fields"]
+        declared = {field.name.lower(): field.dataType.jsonValue() for field in schema}
+        counted = {
+            "row_count": stored.isNotNull(),
+            "retyped_rows": F.exists(stored, lambda each: each["type"] != look_up(F.lower(each["name"]), declared)),
+            "incomplete_rows": F.size(stored) < len(schema),
+        }
+        files = inspect_files(self.spark, roots, schema.names).withColumns(dict(zip(FOLDER, folder)))
+        return files.groupBy(*FOLDER).agg(
+            F.count("bytes").alias("files"),
+            F.sum("bytes").alias("bytes"),
+            F.count("problem").alias("unreadable_files"),
+            *(F.sum(F.when(chosen, F.col("rows")).otherwise(0)).alias(name) for name, chosen in counted.items()),
+        )
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """File each row under its own feed and week. Repeating a `load_id` adds nothing."""
         filed = rows.select(*self.schema.names).withColumnsRenamed({"iso_year": "year", "iso_week": "week"})

@@ -16,7 +16,7 @@ from nichemap.sources.schemas import BIGINT, schema_of
 from nichemap.sources.stored_table import PendingWrite, StoredTable
 from nichemap.sources.versions import Version
 from nichemap.sources.weekly import WeeklySource
-from tests.comparing import run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 WRITERS = 4
 
@@ -67,12 +67,16 @@ def test_overlapping_upserts_end_as_if_they_had_followed_each_other(spark, open_
         report = write.commit()
         return write.published, writer, report
 
-    expected = {}
+    expected, changes = {}, []
     for number, (version, writer, report) in enumerate(sorted(side_by_side(upsert)), 1):
         actions = {key: "updated" if key in expected else "inserted" for key in ranges[writer]}
+        changes += [(key, version, expected.get(key), writer) for key in ranges[writer]]
         expected |= dict.fromkeys(ranges[writer], writer)
         assert (version, dict(report.actions.collect())) == (number, actions)
         assert sorted(open_table().read(version).collect()) == sorted(expected.items())
+    for since in (0, 2):
+        listed = open_table().changes(since).select("id", "version", "before.value", "after.value").collect()
+        assert_same_rows(listed, [change for change in changes if change[1] > since])
 
 
 def test_every_acknowledged_batch_counts_once_while_parts_are_merged_and_expire(spark, open_table):

@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 
+from nichemap import cli
 from nichemap.operators.partitioning import fits_broadcast
 from nichemap.sources import storage
 from nichemap.sources.csv_files import read_csv, write_csv, write_sheet
@@ -20,7 +21,7 @@ from nichemap.sources.tables import TableFolder, read_table
 from nichemap.sources.task_files import TaskFolder
 from nichemap.sources.weekly import WeekFolders, WeekTable
 from tests.comparing import assert_same_rows
-from tests.tables import AWKWARD_TEXTS, RUN_WEEK, frame
+from tests.tables import AWKWARD_TEXTS, RUN_WEEK, arrow_table, frame
 
 PAIR = schema_of(number=BIGINT, text=TEXT)
 
@@ -180,6 +181,23 @@ def test_only_the_folders_of_the_iso_week_are_read(spark, odd_dir, tmp_path):
     assert (absent.rows.dtypes, absent.rows.count(), *dict(absent.skipped).values()) == (posts.dtypes, 0, "missing")
 
 
+def test_an_audit_counts_the_odd_files_of_each_week(spark, tmp_path):
+    root, whole = tmp_path / "posts", arrow_table("weekly_posts", [RUN_WEEK] * 3)
+    columns = dict(zip(whole.column_names, whole.columns))
+    write_file(root / "main/year=2025/week=1/whole.parquet", **columns)
+    write_file(root / "main/year=2025/week=1/deep/numbers.parquet", **columns | {"acnt_id": [1, 2, 3]})
+    write_file(root / "other/year=2024/week=52/narrow.parquet", ACNT_ID=["1", "2"])
+    write_file(root / "main/stray.parquet", **columns)
+    (root / "other/year=2024/week=52/bad.parquet").write_bytes(b"just words")
+
+    cli.main(["audit-files", "posts", str(root), "--save", str(tmp_path / "audit")])
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    expected = [("main", 2025, 1, 2, 0, 6, 3, 0), ("other", 2024, 52, 2, 1, 2, 0, 2), (None, None, None, 1, 0, 3, 0, 0)]
+    assert_same_rows(audit.drop("bytes").collect(), expected)
+    assert sum(row.bytes for row in audit.collect()) == sum(path.stat().st_size for path in root.rglob("*.parquet"))
+    assert WeekFolders(spark, str(tmp_path / "absent"), WEEKLY_POSTS).audit().collect() == []
+
+
 def test_a_week_whose_files_have_no_captions_is_an_error(spark, tmp_path):
     write_file(tmp_path / "main/year=2025/week=1/posts.parquet", acnt_id=["1"], caption=["renamed"])
     with pytest.raises(MissingColumnsError, match="columns media_cn$"):
