@@ -148,7 +148,7 @@ def _inspect(
             try:
                 with prefixes[file["prefix"]].open(file) as source:
                     return _decode(_parquet(source), columns)
-            except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError, PySparkTypeError) as error:
+            except (OSError, ValueError, pa.ArrowNotImplementedError, PySparkTypeError) as error:
                 problem = f"cannot be read: {' '.join(str(error).split())}"
         return {"problem": problem}
 
