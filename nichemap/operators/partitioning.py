@@ -58,7 +58,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a table with few rows per key, staying balanced when single keys, or null, hold much of `rows`.
 
-    A `lookup` within the session's broadcast threshold is joined as it is, since `rows` is then not
+    A `lookup` within the session's broadcast threshold is broadcast, and `rows` is then not
     shuffled at all. Otherwise the keys of `rows` are counted first. The rows of a hot key are dealt
     out in as many pieces as its share calls for, and only its lookup rows are copied to each piece.
     Either way the result has the rows and columns of a plain join.
@@ -69,7 +69,8 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     if fits_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
+        # Within a larger plan, Spark may estimate it otherwise and shuffle the hot keys whole.
+        return rows.join(F.broadcast(lookup), list(keys), how)
     piece = unused_name(rows, "_piece", lookup)
     dealt, copied = _cut_hot_keys(rows, lookup, _counts(like, rows, keys), piece)
     return dealt.join(copied, [*keys, piece], how).drop(piece)
@@ -90,7 +91,7 @@ def many_to_many_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join is not supported")
     if fits_broadcast(partners):
-        return rows.join(partners, list(keys), how)
+        return rows.join(F.broadcast(partners), list(keys), how)
 
     if partners_like is None and not _is_plain_scan(partners):
         partners = materialize(partners, "partners")

@@ -32,6 +32,11 @@ def test_the_weekly_job_reads_and_scores_the_posts_once(spark, data_dir, plan_of
     assert "_piece" not in plan, "small profile tables should be broadcast without counting keys"
 
 
+def test_posts_are_never_shuffled_by_account_alone(spark, large_data_dir, plan_of):
+    shuffles = steps(plan_of(weekly.weekly_categories(spark, large_data_dir)), "Exchange")
+    assert all("_piece" in step for step in shuffles if "media_cn" in step)
+
+
 def test_filters_do_not_clean_a_text_a_second_time(spark, data_dir, plan_of):
     assert not any("regexp_replace" in step for step in steps(plan_of(posts.classify_posts(spark, data_dir)), "Filter"))
 
