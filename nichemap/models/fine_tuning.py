@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.scores import vector_sum
 from nichemap.models.adamw import AdamW, OptimiserState
+from nichemap.models.discriminant import fit_new_labels
 from nichemap.models.epochs import Epoch, Training, evaluate, probabilities, target_matrix
 from nichemap.models.tensor_files import TensorFile
 from nichemap.models.transformer import ForwardPass, Transformer
@@ -97,6 +98,8 @@ def fine_tune(
     `examples` has a unique `key`, token ids as `input`, the right label ids as `targets`, and `split`. Only its
     'train' and 'validation' rows are read, and only once. Checkpoints of other rows or settings are refused, and
     since the learning rate is planned over all epochs, their number is one of the settings.
+
+    Labels whose head is all zeros are first given one that suits the encoder (see `discriminant`).
     """
     if epochs < 1:
         raise ValueError("Training takes at least one epoch")
@@ -114,11 +117,14 @@ def fine_tune(
         run = hashlib.sha256(repr((course, checksum, model.architecture)).encode() + model.weights.tobytes())
         checkpoints = _Checkpoints(spark, checkpoint_dir, run.hexdigest())
 
-        state, history, best, best_model = OptimiserState.at_start(model.weights), [], None, model
+        state, history, best, best_model = None, [], None, model
         for epoch in range(1, epochs + 1):
             if saved := checkpoints.load(epoch):
                 state, result = saved
             else:
+                if state is None:
+                    prepared = fit_new_labels(model, examples.where(F.col("split") == TRAIN), tuning.multi_label)
+                    state = OptimiserState.at_start(prepared.weights)
                 for stretch in range(tuning.stretches):
                     state = _train_stretch(model, state, examples, course, epoch, stretch)
                 result = evaluate(replace(model, weights=state.weights), examples, epoch, tuning.multi_label)

@@ -36,9 +36,6 @@ CPU_ONLY = ("CPUExecutionProvider",)
 # A network is broadcast whole. This admits a base-sized one and stays within Spark's default result size.
 MAX_NETWORK_BYTES = 900 * 2**20
 
-# The length of each label's weights in a new head. With short ones, the first epochs would teach the encoder nothing.
-_NEW_HEAD_LENGTH = 5.0
-
 
 @dataclass(frozen=True)
 class Network:
@@ -82,12 +79,10 @@ class Network:
 
         return rows.withColumn(output, token_ids(text))
 
-    def trainable(self, spark: SparkSession, labels: Sequence[str], seed: int) -> Transformer:
-        """The network as a classifier of these labels. It keeps what its head has for any of them, by name."""
+    def trainable(self, spark: SparkSession, labels: Sequence[str]) -> Transformer:
+        """The network as a classifier of these labels. Its head keeps those that it knows by name; others get zeros."""
         architecture, tensors = self._weights(spark, len(labels))
-        head = np.random.default_rng(seed).standard_normal((architecture.width, len(labels)), np.float32)
-        head *= _NEW_HEAD_LENGTH / np.linalg.norm(head, axis=0)
-        bias = np.zeros(len(labels), np.float32)
+        head, bias = np.zeros((architecture.width, len(labels)), np.float32), np.zeros(len(labels), np.float32)
         for known, label in enumerate(self.labels(spark) if "head.weight" in tensors else ()):
             if label in labels:
                 place = labels.index(label)

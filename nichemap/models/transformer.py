@@ -7,7 +7,7 @@
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -101,12 +101,15 @@ class Transformer:
 
         They are worked out in double precision and then rounded, so a text's neighbours in a batch leave no trace.
         """
-        precise = Transformer(self.architecture, self.weights.astype(np.float64))
         logits = np.empty((len(sequences), self.architecture.labels), np.float32)
-        for start in range(0, len(sequences), _SCORING_BATCH):
-            logits[start : start + _SCORING_BATCH] = ForwardPass(precise, sequences.slice(start, _SCORING_BATCH)).logits
+        for rows, forward in self._precise_passes(sequences):
+            logits[rows] = forward.logits
         return logits.astype(np.float64)
 
+    def vectors(self, sequences: pa.ListArray) -> np.ndarray:
+        """What the head reads for each of one or more lists of token ids, in double precision."""
+        return np.concatenate([forward.pooled for _, forward in self._precise_passes(sequences)])
+
     def score(self, rows: DataFrame, sequences: ColumnOrName, output: str = "logits") -> DataFrame:
         """Add the logits of a column of token ids."""
         shared = once_per_worker(lambda: self)
@@ -117,12 +120,18 @@ class Transformer:
 
         return rows.withColumn(output, transformer_logits(sequences))
 
+    def _precise_passes(self, sequences: pa.ListArray) -> Iterator[tuple[slice, "ForwardPass"]]:
+        precise = Transformer(self.architecture, self.weights.astype(np.float64))
+        for start in range(0, len(sequences), _SCORING_BATCH):
+            rows = slice(start, start + _SCORING_BATCH)
+            yield rows, ForwardPass(precise, sequences[rows])
+
     def _height(self, shape: tuple[int, ...]) -> int:
         return math.ceil(math.prod(shape) / self.architecture.width)
 
 
 class ForwardPass:
-    """The `hidden` vectors and `logits` of a batch, and what each layer has to remember for the way back.
+    """A batch's `hidden` vectors, their `pooled` means and its `logits`, and what the way back needs of each layer.
 
     The tokens of all texts are the rows of one matrix, so nothing is padded or masked.
     """
@@ -139,7 +148,8 @@ class ForwardPass:
         x = self._norm("norm0", model.weights[self._embedding_rows].sum(axis=0))
         x = self._norm("norm1", x + self._linear("mix", self._attend(x)))
         self.hidden = self._norm("norm2", x + self._linear("down", np.maximum(self._linear("up", x), 0)))
-        self.logits = self._linear("head", np.add.reduceat(self.hidden, self._offsets[:-1]) * self._shares)
+        self.pooled = np.add.reduceat(self.hidden, self._offsets[:-1]) * self._shares
+        self.logits = self._linear("head", self.pooled)
 
     def backward(self, of_logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the gradient of a loss by the logits: the weight rows that the batch used, and its gradient by them."""

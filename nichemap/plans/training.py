@@ -310,7 +310,7 @@ def _fit_by_epochs(
 def _fine_tune(
     output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning
 ) -> tuple[Training, Classifier]:
-    pretrained = network.trainable(output.spark, LABELS, tuning.seed)
+    pretrained = network.trainable(output.spark, LABELS)
     encoded = network.tokenize(examples, "input", "input")
     training = fine_tune(pretrained, encoded, epochs, _checkpoint_dir(output), tuning)
     return training, _save_and_load(output, TunedNetwork(network, training.model))

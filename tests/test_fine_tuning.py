@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from nichemap.models.adamw import AdamW, OptimiserState, RowRoles
+from nichemap.models.discriminant import AVERAGE_ROWS, RIDGE, fit_new_labels
 from nichemap.models.fine_tuning import Tuning, fine_tune
 from nichemap.models.neural import Network
 from nichemap.models.saving import load_model, load_network
@@ -35,6 +36,11 @@ def small_network(dtype=np.float32) -> Transformer:
     return Transformer.of_tensors(SMALL, tensors)
 
 
+def without_heads(network: Transformer, *label_ids: int) -> Transformer:
+    network.tensors()["head.weight"][:, label_ids] = 0
+    return network
+
+
 def small_examples(spark, partitions=2):
     """Each row has a token that tells its label, and one that no other row has."""
     return spark.range(120, numPartitions=partitions).selectExpr(
@@ -71,7 +77,7 @@ def accuracy_on_test_rows(rows) -> float:
 
 @pytest.mark.parametrize("name", ["encoder", "classifier"])
 def test_the_forward_pass_equals_the_exported_graph(spark, supplied, name):
-    network = Network(str(supplied / name)).trainable(spark, LABELS, seed=1)
+    network = Network(str(supplied / name)).trainable(spark, LABELS)
     lengths = np.array([1, 2, 17, 512, 90])
     mask = np.arange(512) < lengths[:, None]
     ids = np.random.default_rng(1).integers(network.architecture.vocabulary, size=mask.shape) * mask
@@ -131,6 +137,30 @@ def test_tensor_files_round_trip_and_damaged_ones_are_refused(supplied):
     assert halves.tensors["half"].tolist() == [1.5, -2.0]
 
 
+@pytest.mark.parametrize("multi_label", [False, True])
+def test_new_labels_get_their_discriminant_and_known_ones_keep_their_head(spark, multi_label):
+    start, examples = without_heads(small_network(), 0, 2), small_examples(spark).where("key % 6 > 0")
+    fitted, rows = fit_new_labels(start, examples, multi_label), examples.collect()
+    assert np.array_equal(fit_new_labels(start, examples.repartition(7), multi_label).weights, fitted.weights)
+
+    vectors = np.array([ForwardPass(start, pa.array([row.input])).hidden.mean(axis=0) for row in rows])
+    mean, covariance = vectors.mean(axis=0), np.cov(vectors.T, bias=True)
+    inverse = np.linalg.inv(covariance + RIDGE * covariance.diagonal().mean() * np.eye(SMALL.width))
+    expected = {name: tensor.copy() for name, tensor in start.tensors().items()}
+    for label in (0, 2):
+        own = [vector for vector, row in zip(vectors, rows) if label in row.targets]
+        head = inverse @ (np.mean(own + [mean] * AVERAGE_ROWS, axis=0) - mean)
+        others = len(rows) - len(own) + 1 if multi_label else len(rows) + 2
+        expected["head.weight"][:, label] = head
+        expected["head.bias"][label] = np.log((len(own) + 1) / others) - mean @ head
+    np.testing.assert_allclose(fitted.weights, Transformer.of_tensors(SMALL, expected).weights, rtol=2e-3, atol=5e-3)
+
+
+def test_a_single_row_gives_a_head_of_biases_alone(spark):
+    fitted = fit_new_labels(without_heads(small_network(), 0, 1, 2), small_examples(spark).where("key = 1"), False)
+    assert np.exp(fitted.logits(pa.array([[5, 6]]))[0]) == pytest.approx([1 / 3, 2 / 3, 1 / 3])
+
+
 def test_every_training_row_is_learnt_from_and_no_other(spark, tmp_path):
     start = small_network()
     result = fine_tune(start, small_examples(spark), 1, str(tmp_path), BRIEF)
@@ -174,7 +204,7 @@ def test_the_saved_folder_alone_reproduces_the_logits_of_the_best_epoch(spark, o
     output, _ = tuned
     epochs = [TensorFile.parse(path.read_bytes()) for path in sorted(output.glob("checkpoints/epoch-*"))]
     best = max(epochs, key=lambda epoch: json.loads(epoch.metadata["result"])[-1])
-    network = load_network(spark, f"{output}/model").trainable(spark, LABELS, seed=0)
+    network = load_network(spark, f"{output}/model").trainable(spark, LABELS)
     assert np.array_equal(network.weights, best.tensors["weights"])
 
     tokenizer = Tokenizer.from_file(str(supplied / "encoder/tokenizer.json"))
