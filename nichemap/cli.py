@@ -16,7 +16,7 @@ from nichemap import plans
 from nichemap.models.classifier import Classifier
 from nichemap.models.fine_tuning import Tuning
 from nichemap.models.neural import CPU_ONLY
-from nichemap.models.saving import load_model
+from nichemap.models.saving import export_model, load_model
 from nichemap.models.subwords import SubwordTokenizer
 from nichemap.operators.services import Pace
 from nichemap.plans.accounts import categorize_feed
@@ -40,6 +40,7 @@ _OPTIONS = {
     "tokenizer": {"metavar": "FILE", "help": "a tokenizer.json or a SentencePiece model"},
     "tokenizers": {"metavar": "FILE", "nargs": "+"},
     "model_dirs": {"metavar": "FOLDER", "nargs": "+", "help": "saved or exported models"},
+    "encoder_dirs": {"metavar": "FOLDER", "nargs": "+", "help": "pretrained networks"},
     str: {},
     str | None: {},
     int: {"type": int},
@@ -84,6 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     audit.add_argument("root", help="root of the folders FEED/year=Y/week=W")
     _add_save(audit)
 
+    export = command("export-model", _export_model)
+    export.add_argument("model", help="folder of a fine-tuned model")
+    export.add_argument("target", help="new folder for the export")
+
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=["land", "dedup", "queue", "classify", "categories"])
     stream.add_argument("--inbox", required=True, help="folder in which post files arrive")
@@ -120,7 +125,7 @@ def _add_locations(parser: argparse.ArgumentParser) -> None:
 
 def _add_model(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", help="folder of a saved model (default: the supplied model in --tables)")
-    parser.add_argument("--providers", nargs="+", default=CPU_ONLY, help="what an ONNX model runs on, best first")
+    parser.add_argument("--providers", nargs="+", default=CPU_ONLY, help="what a neural model runs on, best first")
 
 
 def _add_run_date(parser: argparse.ArgumentParser) -> None:
@@ -185,6 +190,11 @@ def _audit_files(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(WeekFolders(spark, options.root, schema).audit(), options)
 
 
+def _export_model(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a fine-tuned model out as ONNX, which scores faster and also runs outside Spark."""
+    export_model(spark, options.model, options.target)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the post files that have arrived since the last run."""
     if options.kind in ("classify", "categories"):

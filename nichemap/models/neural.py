@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.text import SEPARATOR_TOKEN
 from nichemap.models.classifier import THREE_FIELDS, TextSettings
+from nichemap.models.onnx_files import to_onnx
 from nichemap.models.subwords import parse_tokenizer
 from nichemap.models.tensor_files import TensorFile
 from nichemap.models.transformer import Architecture, Transformer
@@ -41,7 +42,7 @@ MAX_NETWORK_BYTES = 900 * 2**20
 class Network:
     """An exported network. `providers` are onnxruntime's, for example a GPU before the CPU.
 
-    A folder without an ONNX file runs from its weights, and always on the CPU.
+    A folder without an ONNX file runs from its weights. For other providers than the CPU, a graph is made of them.
     """
 
     folder: str
@@ -89,9 +90,18 @@ class Network:
                 head[:, place], bias[place] = tensors["head.weight"][:, known], tensors["head.bias"][known]
         return Transformer.of_tensors(architecture, {**tensors, "head.weight": head, "head.bias": bias})
 
+    def graph(self, spark: SparkSession) -> bytes:
+        """The network as an ONNX file: its own, or else one that is made of a classifier's weights."""
+        if self._runs_from(spark) == NETWORK_FILE:
+            return _read_network(spark, f"{self.folder}/{NETWORK_FILE}")
+        return to_onnx(self._transformer(spark))
+
     def _runs_from(self, spark: SparkSession) -> str:
         return NETWORK_FILE if storage.exists(spark, f"{self.folder}/{NETWORK_FILE}") else WEIGHTS_FILE
 
+    def _transformer(self, spark: SparkSession) -> Transformer:
+        return Transformer.of_tensors(*self._weights(spark, len(self.labels(spark))))
+
     def _weights(self, spark: SparkSession, label_count: int) -> tuple[Architecture, Mapping[str, np.ndarray]]:
         architecture = Architecture.of_config(self.config(spark), label_count)
         if (self.settings.max_tokens or math.inf) > architecture.positions:
@@ -102,10 +112,10 @@ class Network:
     def _output_of(self) -> Callable[[ColumnOrName], Column]:
         """The column function. It is kept, so that all batches of a stream share one broadcast."""
         spark, settings = SparkSession.active(), self.settings
-        if self._runs_from(spark) == NETWORK_FILE:
-            load = partial(_OnnxRuntime, replace(self), _read_network(spark, f"{self.folder}/{NETWORK_FILE}"))
+        if self._runs_from(spark) == WEIGHTS_FILE and self.providers == CPU_ONLY:
+            load = partial(_weights_runtime, self._transformer(spark))
         else:
-            load = partial(_weights_runtime, Transformer.of_tensors(*self._weights(spark, len(self.labels(spark)))))
+            load = partial(_OnnxRuntime, replace(self), self.graph(spark))
         tokenizer = storage.read_bytes(spark, f"{self.folder}/{TOKENIZER_FILE}")
         loaded = once_per_worker(lambda: (_TextReader(tokenizer, settings), load()))
 
@@ -172,7 +182,9 @@ class NeuralClassifier:
 
     @classmethod
     def exported(cls, spark: SparkSession, network: Network) -> "NeuralClassifier":
-        """An exported classifier, with the labels that its `id2label` names."""
+        """An exported classifier, with the labels that its `id2label` names, and its `text_settings` if it has any."""
+        if own := network.config(spark).get("text_settings"):
+            network = replace(network, settings=TextSettings(**own))
         return cls(network, network.labels(spark))
 
     @property

@@ -3,6 +3,7 @@
 Saving to a folder again publishes a newer version, so a job that is reading it is not disturbed.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -15,6 +16,7 @@ from nichemap.models.neural import (
     CPU_ONLY,
     NETWORK_FILE,
     TOKENIZER_FILE,
+    WEIGHTS_FILE,
     LinearHead,
     Network,
     NeuralClassifier,
@@ -53,10 +55,10 @@ def load_model(
     reads: TextSettings = THREE_FIELDS,
     providers: Sequence[str] = CPU_ONLY,
 ) -> Classifier:
-    """Load what `save_model` wrote, or an exported neural classifier, which is told what it `reads`.
+    """Load what `save_model` wrote, or an exported neural classifier, which is told what it `reads` unless it says.
 
-    Labels match by name, so the model may have them in any order. One with other labels is refused. An ONNX
-    network runs on the first of the `providers` that an executor has.
+    Labels match by name, so the model may have them in any order. One with other labels is refused. A network
+    runs on the first of the `providers` that an executor has.
     """
     return in_label_order(_as_saved(spark, folder, reads, tuple(providers)), labels, f"the model in {folder}")
 
@@ -70,6 +72,25 @@ def load_network(spark: SparkSession, folder: str, reads: TextSettings = THREE_F
     return network
 
 
+def export_model(spark: SparkSession, folder: str, target: str) -> None:
+    """Write a tuned model out as an ONNX graph, with its weights, tokenizer and settings, for any program to run.
+
+    The export appears whole or not at all. Raises `FileExistsError` if `target` exists, and `ValueError` for a
+    model of another kind.
+    """
+    model = _as_saved(spark, folder, THREE_FIELDS, CPU_ONLY)
+    if not isinstance(model, NeuralClassifier) or model.head is not None or not model.labels:
+        raise ValueError(f"The model in {folder} is not a network with a classification layer of its own")
+    network, target = model.network, target.rstrip("/")
+    config = network.config(spark) | {"text_settings": asdict(model.settings)}
+    with storage.OwnFolder(spark, "draft", target.rpartition("/")[0] or ".") as draft:
+        storage.create_file(spark, f"{draft.path}/{NETWORK_FILE}", network.graph(spark))
+        storage.create_file(spark, f"{draft.path}/{CONFIG_FILE}", json.dumps(config, ensure_ascii=False).encode())
+        for name in {WEIGHTS_FILE, TOKENIZER_FILE}.intersection(storage.list_names(spark, network.folder)):
+            storage.copy_file(spark, f"{network.folder}/{name}", f"{draft.path}/{name}")
+        storage.move(spark, draft.path, target)
+
+
 def _as_saved(spark: SparkSession, folder: str, reads: TextSettings, providers: tuple[str, ...]) -> Classifier:
     if storage.exists(spark, f"{folder}/{CONFIG_FILE}"):
         return NeuralClassifier.exported(spark, Network(folder, reads, providers=providers))
