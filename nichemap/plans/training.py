@@ -6,6 +6,7 @@ never used to fit or to choose; a job that chooses holds validation rows out of
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 from fractions import Fraction
@@ -21,14 +22,15 @@ from nichemap.models.classifier import THREE_FIELDS, WHOLE_CAPTION, Classifier,
 from nichemap.models.counting import WordCounts, count_words
 from nichemap.models.epochs import Descent, Training, train_epochs
 from nichemap.models.fine_tuning import Tuning, fine_tune
-from nichemap.models.neural import LinearHead, Network, NeuralClassifier, TunedNetwork
-from nichemap.models.saving import TrainedModel, load_model, load_network, save_model
+from nichemap.models.neural import CPU_ONLY, LinearHead, Network, NeuralClassifier, TunedNetwork
+from nichemap.models.saving import TrainedModel, export_model, load_model, load_network, save_model
 from nichemap.operators.corpora import BALANCED_KEY, with_corrected_text
 from nichemap.operators.prediction import ENSEMBLE, compare_predictions, logit_columns, score_ensemble, share_of
 from nichemap.operators.sampling import ONE_FIFTH, TEST, TRAIN, VALIDATION, stratified_split
 from nichemap.operators.votes import categorize
 from nichemap.plans.corpora import balanced_corpus, multicolumn_corpus, multilabel_corpus
 from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources
+from nichemap.plans.posts import score_all_posts
 from nichemap.sources.outputs import JobOutput
 from nichemap.sources.schemas import BIO, NAME
 from nichemap.sources.storage import materialize
@@ -49,6 +51,7 @@ MULTI_LABEL_THRESHOLD = 0.5
 _TEST_ONLY = {TEST: ONE_FIFTH}
 _VALIDATION_ONLY = {VALIDATION: ONE_FIFTH}
 _TEST_AND_VALIDATION = {TEST: ONE_FIFTH, VALIDATION: Fraction(1, 10)}
+_EPOCH_COLUMNS = "epoch int, train_rows long, validation_rows long, train_loss double, accuracy double, is_best boolean"
 
 
 def train_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,13 +104,7 @@ def train_and_evaluate(
         "model_1": _fit_by_epochs(output, examples, counts, epochs, "model_1"),
         "model_2": _save_and_load(output, smoothed[best_smoothing], "model_2"),
     }
-
-    columns = {"model_1": "predicted_1", "model_2": "predicted_2", ENSEMBLE: "predicted_ensemble"}
-    best_labels = (top_index(logits).alias(columns[name]) for name, logits in logit_columns(models).items())
-    predicted = score_ensemble(examples, "input", models).select("key.*", "label_id", _train_or_test(), *best_labels)
-    results = compare_predictions(_part(predicted, TEST), "label_id", columns)
-    output.report(test_accuracy=dict(results.select("model_nm", "accuracy").collect()))
-    return predicted
+    return _report_each(output, _predict_with_each(examples, models), models)
 
 
 def train_multilabel(
@@ -135,8 +132,7 @@ def select_best_epoch(
 def select_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find out whether the caption or all three fields, at 128 or 512 tokens, work best, and save that model."""
     output = JobOutput(spark, "best-model", output_dir)
-    corpus = _complete_rows(spark, data_dir).select(F.struct("row_id").alias("key"), NAME, BIO, "text", "label_id")
-    examples = _split(corpus, _VALIDATION_ONLY)
+    examples = _split(_separate_fields(spark, data_dir), _VALIDATION_ONLY)
     inputs = {name: settings.model_input(NAME, BIO, "text") for name, settings in INPUT_CANDIDATES.items()}
     models = {
         name: count_words(_part(examples, TRAIN), inputs[name], settings).naive_bayes()
@@ -218,6 +214,56 @@ def fine_tune_and_categorize(
     return categorize(week.profiles, week.posts, model)
 
 
+def fine_tune_and_score_posts(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    epochs: int = THREE_FIELD_EPOCHS,
+    tuning: Tuning = Tuning(),
+    providers: Sequence[str] = CPU_ONLY,
+) -> DataFrame:
+    """Fine-tune an encoder, export it as ONNX, and score every post with that export alone.
+
+    The export is named after its content, so a rerun finds its own, and the report says where it is.
+    """
+    output = JobOutput(spark, "tuned-model", output_dir)
+    examples = _split(_three_field_examples(spark, data_dir), _TEST_AND_VALIDATION)
+    training, _ = _fine_tune(output, load_network(spark, encoder_dir), examples, epochs, tuning)
+    saved = f"{output.folder}/model"
+    export = f"{output.folder}/export-{load_network(spark, saved).digest(spark)[:16]}"
+    with suppress(FileExistsError):
+        export_model(spark, saved, export)
+    output.report(export=export, **training.best._asdict())
+    return score_all_posts(spark, data_dir, export, run_date, providers)
+
+
+def fine_tune_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dirs: Sequence[str],
+    output_dir: str | None = None,
+    epochs: int = CAPTION_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Fine-tune several pretrained networks on the balanced corpus, and compare them and their ensemble.
+
+    All learn from the same rows, each through its own tokenizer, and are measured on the same test rows. The n-th
+    is saved as `model_n`, and its labels are the column `predicted_n`.
+    """
+    if not encoder_dirs:
+        raise ValueError("There is no network to fine-tune")
+    output = JobOutput(spark, "tuned-caption-models", output_dir)
+    networks = [load_network(spark, folder, INPUT_CANDIDATES["text_512"]) for folder in encoder_dirs]
+    examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _TEST_AND_VALIDATION)
+    models = {}
+    for number, network in enumerate(networks, 1):
+        name = f"model_{number}"
+        _, models[name] = _fine_tune(output, network, examples, epochs, tuning, name)
+    return _report_each(output, output.table("predictions", _predict_with_each(examples, models)), models)
+
+
 def fine_tune_multilabel(
     spark: SparkSession,
     data_dir: str,
@@ -250,6 +296,34 @@ def select_best_tuned_epoch(
     return _report_epochs(output, training)
 
 
+def select_best_tuned_model(
+    spark: SparkSession,
+    data_dir: str,
+    encoder_dir: str,
+    output_dir: str | None = None,
+    epochs: int = THREE_FIELD_EPOCHS,
+    tuning: Tuning = Tuning(),
+) -> DataFrame:
+    """Fine-tune an encoder on the caption and on all three fields, at 128 and 512 tokens, and save the best as `model`.
+
+    Returns the figures of each candidate's best epoch, all on the same validation rows. Of equally accurate
+    candidates the first in `INPUT_CANDIDATES` wins, which prefers fewer fields and then fewer tokens.
+    """
+    output = JobOutput(spark, "best-tuned-model", output_dir)
+    examples = _split(_separate_fields(spark, data_dir), _VALIDATION_ONLY).withColumn("targets", F.array("label_id"))
+    trainings, models = {}, {}
+    for name, settings in INPUT_CANDIDATES.items():
+        network = load_network(spark, encoder_dir, settings)
+        texts = examples.withColumn("input", settings.model_input(NAME, BIO, "text"))
+        trainings[name] = _tune(network, texts, epochs, f"{_checkpoint_dir(output)}/{name}", tuning)
+        models[name] = TunedNetwork(network, trainings[name].model)
+    best = max(trainings, key=lambda name: trainings[name].best.accuracy or 0)
+    save_model(spark, models[best], f"{output.folder}/model")
+    output.report(best=best, accuracy=trainings[best].best.accuracy)
+    rows = [{"candidate": name, **each.best._asdict(), "is_best": name == best} for name, each in trainings.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), f"candidate string, {_EPOCH_COLUMNS}")
+
+
 def _examples(rows: DataFrame, keys: Sequence[str], text: Column, targets: Column | None = None) -> DataFrame:
     """Corpus rows in the form that training reads. The only target is `label_id`, unless others are given."""
     targets = F.array("label_id") if targets is None else targets
@@ -270,6 +344,10 @@ def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return multicolumn_corpus(spark, data_dir).dropna().where(is_label_id("label_id"))
 
 
+def _separate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _complete_rows(spark, data_dir).select(F.struct("row_id").alias("key"), NAME, BIO, "text", "label_id")
+
+
 def _three_field_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _examples(_complete_rows(spark, data_dir), ["row_id"], THREE_FIELDS.model_input(NAME, BIO, "text"))
 
@@ -307,13 +385,18 @@ def _fit_by_epochs(
     return _save_and_load(output, training.model, name)
 
 
+def _tune(network: Network, examples: DataFrame, epochs: int, checkpoint_dir: str, tuning: Tuning) -> Training:
+    pretrained = network.trainable(examples.sparkSession, LABELS)
+    return fine_tune(pretrained, network.tokenize(examples, "input", "input"), epochs, checkpoint_dir, tuning)
+
+
 def _fine_tune(
-    output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning
+    output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning, name: str = "model"
 ) -> tuple[Training, Classifier]:
-    pretrained = network.trainable(output.spark, LABELS)
-    encoded = network.tokenize(examples, "input", "input")
-    training = fine_tune(pretrained, encoded, epochs, _checkpoint_dir(output), tuning)
-    return training, _save_and_load(output, TunedNetwork(network, training.model))
+    """A job's only model has the folder of checkpoints to itself. One of several has a folder of its name there."""
+    checkpoint_dir = _checkpoint_dir(output) if name == "model" else f"{_checkpoint_dir(output)}/{name}"
+    training = _tune(network, examples, epochs, checkpoint_dir, tuning)
+    return training, _save_and_load(output, TunedNetwork(network, training.model), name)
 
 
 def _save_and_load(output: JobOutput, model: TrainedModel, name: str = "model") -> Classifier:
@@ -342,6 +425,22 @@ def _predict_and_report(output: JobOutput, scored: DataFrame) -> DataFrame:
     return predicted
 
 
+def _prediction_columns(models: Mapping[str, Classifier]) -> dict[str, str]:
+    return {name: f"predicted_{name.removeprefix('model_')}" for name in (*models, ENSEMBLE)}
+
+
+def _predict_with_each(examples: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    columns = _prediction_columns(models)
+    best_labels = (top_index(logits).alias(columns[name]) for name, logits in logit_columns(models).items())
+    return score_ensemble(examples, "input", models).select("key.*", "label_id", _train_or_test(), *best_labels)
+
+
+def _report_each(output: JobOutput, predicted: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    results = compare_predictions(_part(predicted, TEST), "label_id", _prediction_columns(models))
+    output.report(test_accuracy=dict(results.select("model_nm", "accuracy").collect()))
+    return predicted
+
+
 def _predict_sets_and_report(output: JobOutput, model: Classifier, examples: DataFrame) -> DataFrame:
     predicted = (
         model.score(examples, "input")
@@ -355,5 +454,4 @@ def _predict_sets_and_report(output: JobOutput, model: Classifier, examples: Dat
 def _report_epochs(output: JobOutput, training: Training) -> DataFrame:
     output.report(**training.best._asdict())
     rows = [{**epoch._asdict(), "is_best": epoch == training.best} for epoch in training.history]
-    schema = "epoch int, train_rows long, validation_rows long, train_loss double, accuracy double, is_best boolean"
-    return output.spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    return output.spark.createDataFrame(pa.Table.from_pylist(rows), _EPOCH_COLUMNS)

@@ -13,14 +13,17 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from nichemap import cli
 from nichemap.models.adamw import AdamW, OptimiserState, RowRoles
+from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS
 from nichemap.models.discriminant import AVERAGE_ROWS, RIDGE, fit_new_labels
 from nichemap.models.fine_tuning import Tuning, fine_tune
 from nichemap.models.neural import Network
-from nichemap.models.saving import load_model, load_network
+from nichemap.models.onnx_files import to_onnx
+from nichemap.models.saving import export_model, load_model, load_network
 from nichemap.models.tensor_files import TensorFile
 from nichemap.models.transformer import Architecture, ForwardPass, Transformer
-from nichemap.plans import corpora, evaluation, training, weekly
+from nichemap.plans import corpora, evaluation, posts, training, weekly
 from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources
 from nichemap.taxonomy import LABELS
 from tests.comparing import assert_same_rows
@@ -89,6 +92,15 @@ def test_the_forward_pass_equals_the_exported_graph(spark, supplied, name):
     np.testing.assert_allclose(actual, expected, atol=1e-4)
 
 
+def test_a_written_graph_gives_the_logits_of_the_weights_whatever_the_padding():
+    network, lengths = small_network(), np.array([1, 6, 3])
+    mask, ids = np.arange(6) < lengths[:, None], np.random.default_rng(3).integers(SMALL.vocabulary, size=(3, 6))
+    graph = onnxruntime.InferenceSession(to_onnx(network))
+    (logits,) = graph.run(["logits"], {"input_ids": ids, "attention_mask": mask.astype(np.int64)})
+    expected = network.logits(pa.array([row[:length] for row, length in zip(ids, lengths)]))
+    np.testing.assert_allclose(logits, expected, atol=1e-5)
+
+
 def test_every_gradient_matches_finite_differences():
     network, sequences = small_network(np.float64), pa.array([[3], [1, 4, 1, 5, 9, 2], [4, 4, 7]])
     of_logits = np.random.default_rng(2).normal(size=(3, SMALL.labels))
@@ -243,3 +255,73 @@ def test_a_caption_encoder_is_tuned_for_one_label_and_for_several(spark, data_di
     test = [row for row in rows if row.split == "test"]
     commonest = max(Counter(label for row in test for label in row.targets).values())
     assert sum(np.argmax(row.scores) in row.targets for row in test) > commonest + 0.15 * len(test)
+
+
+def test_an_export_and_other_providers_score_as_the_saved_model_does(spark, supplied, tuned, tmp_path):
+    saved, export = f"{tuned[0]}/model", tmp_path / "export"
+    cli.main(["export-model", saved, str(export)])
+    with pytest.raises(FileExistsError):
+        export_model(spark, saved, str(export))
+    with pytest.raises(ValueError, match="classification layer"):
+        export_model(spark, str(supplied / "encoder"), str(tmp_path / "other"))
+    assert list(tmp_path.iterdir()) == [export] and (export / "model.onnx").exists()
+
+    exported = load_model(spark, str(export), reads=CAPTION_ONLY)
+    assert exported.settings == THREE_FIELDS
+    accelerated = load_model(spark, saved, providers=["CUDAExecutionProvider", "CPUExecutionProvider"])
+    rows = spark.createDataFrame([(None,), ("",), ("여행 [SEP] 맛집 [SEP] 오늘",), ("일상 " * 2_000,)], "text string")
+    for name, model in {"saved": load_model(spark, saved), "exported": exported, "accelerated": accelerated}.items():
+        rows = model.score(rows, "text", name)
+    for row in rows.collect():
+        np.testing.assert_allclose([row.exported, row.accelerated], [row.saved] * 2, atol=1e-4)
+    weights = [load_network(spark, folder).trainable(spark, LABELS).weights for folder in (saved, str(export))]
+    assert np.array_equal(*weights)
+
+
+def test_every_post_is_scored_with_the_export_and_a_rerun_reuses_it(spark, data_dir, supplied, tuned, tmp_path):
+    shutil.copytree(tuned[0] / "checkpoints", tmp_path / "checkpoints")
+    for _ in range(2):
+        scored = training.fine_tune_and_score_posts(spark, data_dir, str(supplied / "encoder"), str(tmp_path))
+    assert [str(path) for path in tmp_path.glob("export-*")] == [latest_report(tmp_path)["export"]]
+
+    def by_post(rows):
+        totals = rows.groupBy("feed", "iso_week", "acnt_id", "acnt_nm", "media_id").sum("top_prob")
+        return {row[:-1]: row[-1] for row in totals.collect()}
+
+    expected = by_post(posts.score_all_posts(spark, data_dir, f"{tuned[0]}/model"))
+    assert by_post(scored) == pytest.approx(expected, rel=1e-3)
+
+
+def test_two_networks_are_tuned_on_one_split_and_vote_together(spark, data_dir, supplied, tmp_path):
+    folders, tuning = [str(supplied / name) for name in ("encoder", "classifier")], Tuning(stretches=1, min_shards=2)
+    rows = training.fine_tune_and_evaluate(spark, data_dir, folders, str(tmp_path), 1, tuning).collect()
+    texts = {row[:3]: row.text for row in corpora.balanced_corpus(spark, data_dir).collect()}
+    logits = {}
+    for number, folder in enumerate(folders, 1):
+        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        ids = [[2, *tokenizer.encode(texts[row[:3]], add_special_tokens=False).ids[:510], 3] for row in rows]
+        network = load_network(spark, f"{tmp_path}/model_{number}").trainable(spark, LABELS)
+        logits[f"model_{number}"] = network.logits(pa.array(ids))
+    logits["ensemble"] = sum(logits.values())
+
+    truth, is_test = np.array([row.label_id for row in rows]), np.array([row.split == "test" for row in rows])
+    for name, values in logits.items():
+        assert [row[f"predicted_{name.removeprefix('model_')}"] for row in rows] == values.argmax(axis=1).tolist()
+        accuracy = (values.argmax(axis=1) == truth)[is_test].mean()
+        assert latest_report(tmp_path)["test_accuracy"][name] == pytest.approx(accuracy)
+        assert accuracy > np.bincount(truth[is_test]).max() / is_test.sum() + 0.2
+
+
+def test_the_input_with_the_most_accurate_tuned_encoder_is_saved(spark, data_dir, supplied, tmp_path):
+    encoder, tuning = str(supplied / "encoder"), Tuning(stretches=1, min_shards=2)
+    rows = training.select_best_tuned_model(spark, data_dir, encoder, str(tmp_path), 1, tuning).collect()
+    assert [row.candidate for row in rows] == list(training.INPUT_CANDIDATES)
+    assert len({(row.train_rows, row.validation_rows) for row in rows}) == 1
+    assert len({row.train_loss for row in rows}) == len(rows)
+    (best,) = (row for row in rows if row.is_best)
+    assert best == max(rows, key=lambda row: row.accuracy)
+
+    assert load_model(spark, f"{tmp_path}/model").settings == training.INPUT_CANDIDATES[best.candidate]
+    kept = TensorFile.parse((tmp_path / f"checkpoints/{best.candidate}/epoch-1.safetensors").read_bytes())
+    saved = load_network(spark, f"{tmp_path}/model").trainable(spark, LABELS)
+    assert np.array_equal(saved.weights, kept.tensors["weights"])
