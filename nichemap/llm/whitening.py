@@ -29,6 +29,7 @@ MAX_DIMENSIONS = 4_096
 _LEAST_SHARE = 1e-11
 
 _ADDED = ("whitened", "deviation")
+_ADDED_TYPES = "whitened array<double>, deviation long"
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,6 +85,21 @@ class Whitened:
     rows: DataFrame
     transform: Whitening
     identity_error: float
+    grid: Grid
+
+    def project(self, rows: DataFrame, vector: str = "embedding") -> DataFrame:
+        """Whiten other rows, such as search queries, into the same space. Nothing is fitted or shuffled.
+
+        Adds the same columns as `whiten`, and treats odd vectors as it does.
+        """
+        grid, transform = self.grid, self.transform
+        shared = once_per_worker(lambda: transform)
+
+        @F.arrow_udf(_ADDED_TYPES)
+        def whitened_vector(vectors: pa.Array) -> pa.Array:
+            return in_place_of(vectors, _results(shared(), grid.points(vectors)))
+
+        return with_fields(rows, whitened_vector(grid.usable(vector)), _ADDED)
 
 
 def whiten(
@@ -124,7 +140,7 @@ def whiten(
         results = store(_with_results(distinct, key, unpacked, transform), "whitened")
 
     joined = lookup_join(keyed, results.drop("count"), [key], "left", like=KeyCounts(results, [key], "count"))
-    return Whitened(joined.drop(key), transform, _identity_error(results.select("whitened", weight), transform))
+    return Whitened(joined.drop(key), transform, _identity_error(results.select("whitened", weight), transform), grid)
 
 
 def _commonest_length(rows: DataFrame, vector: str) -> int:
@@ -172,15 +188,17 @@ def _with_results(
 ) -> DataFrame:
     shared = once_per_worker(lambda: transform)
 
-    @F.arrow_udf("whitened array<double>, deviation long")
+    @F.arrow_udf(_ADDED_TYPES)
     def whitened_point(keys: pa.Array) -> pa.Array:
-        points = unpacked(keys)
-        columns = [to_lists(shared().apply(points)), shared().centre.deviations(points)]
-        return pa.StructArray.from_arrays(columns, _ADDED)
+        return _results(shared(), unpacked(keys))
 
     return with_fields(distinct, whitened_point(key), _ADDED)
 
 
+def _results(transform: Whitening, points: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([to_lists(transform.apply(points)), transform.centre.deviations(points)], _ADDED)
+
+
 def _identity_error(weighted: DataFrame, transform: Whitening) -> float:
     """Measured on the stored results, about their own mean."""
     width, n = len(transform.variances), transform.centre.n

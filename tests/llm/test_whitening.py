@@ -33,6 +33,17 @@ def test_whitening_matches_a_direct_decomposition(spark, count_copies):
     assert all(rows[n]["whitened"] is None for n in range(len(points), len(rows)))
 
 
+def test_other_rows_are_projected_into_the_fitted_space(spark):
+    fitted = whiten(embeddings(spark, [[-4.0, 0.0], [4.0, 0.0], [0.0, -2.0], [0.0, 2.0]]), scale=1)
+    vectors = [[-4.0, 0.0], [8.5, -2.0], *unusable_vectors(2)]
+    others = embeddings(spark, vectors, deviation=["mine"] * len(vectors))
+    rows = by_id(fitted.project(others), "vec_id")
+    assert rows[0] == by_id(fitted.rows, "vec_id")[0]
+    assert rows[1]["whitened"] == pytest.approx([math.sqrt(8), -math.sqrt(2)]) and rows[1]["deviation"] == 32**2 + 8**2
+    assert all(rows[n]["whitened"] is None and rows[n]["deviation"] is None for n in range(2, len(vectors)))
+    assert fitted.project(others.limit(0)).collect() == []
+
+
 def test_points_far_from_the_origin_keep_their_precision(spark):
     rows = spark.createDataFrame([([2.0**52 + x],) for x in (0, 1, 3)], "embedding array<double>")
     found = sorted(whiten(rows, scale=1).rows.collect())
