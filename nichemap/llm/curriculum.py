@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.columns import present
 from nichemap.llm.scratch import Scratch
+from nichemap.operators.partitioning import lookup_join
 from nichemap.operators.relational import number_rows
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 # A source's documents are added up in this many stretches for each shuffle partition.
 _STRETCHES_PER_PARTITION = 8
@@ -46,10 +48,10 @@ def mix_sources(
     keeps repeats as far apart as they can be. Only its very last use may be of part of a document.
 
     Returns these columns and no others of `docs`:
-    the id, `source`, `size` (in words, which ASCII white space separates), `source_size`, `target` (the source's),
-    `place` (the document's in its source's order), `epoch` (from 0), `words` (how many are used), `position` (the
-    time in training) and `step` (the rank by position, from 0; ties go by source). A document that is not used has
-    0 `words` and nulls for `epoch`, `position` and `step`.
+    the id, `digest` (of the text), `source`, `size` (in words, which ASCII white space separates), `source_size`,
+    `target` (the source's), `place` (the document's in its source's order), `epoch` (from 0), `words` (how many are
+    used), `position` (the time in training) and `step` (the rank by position, from 0; ties go by source). A document
+    that is not used has 0 `words` and nulls for `epoch`, `position` and `step`.
 
     A null or empty text has no words and is never used, and a text of any length counts whole. Null is a source
     like any other. Repeated rows and rows without an id are documents of their own. A source without a schedule
@@ -71,6 +73,26 @@ def mix_sources(
     return numbered.withColumnRenamed("id", id_column)
 
 
+def training_texts(mix: DataFrame, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """What a trainer reads: `step`, the id, `source`, `epoch`, `words` and `text` of each use, range-sorted by step.
+
+    Written out, the files hold the curriculum in the order of their names. A text is unchanged, except that a use of
+    part of it ends after so many `words`. `docs` are the rows that were mixed: each use finds its own text also where
+    ids are null or repeated, and one whose text is no longer there fails the job. An empty mix gives no rows.
+    """
+    uses = mix.where(present("step")).withColumn("document", F.struct(F.col(id_column).alias("id"), "digest"))
+    document = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"))
+    texts = docs.select(document.alias("document"), F.col(text).alias("text")).distinct()
+    words = F.col("words").cast("int")
+    used_text = (
+        F.when(F.col("text").isNull(), F.raise_error("A document has changed since it was mixed"))
+        .when(words < F.col("size"), F.array_join(F.slice(F.split("text", _WORD_END, words + 1), 1, words), ""))
+        .otherwise(F.col("text"))
+    )
+    joined = lookup_join(uses, texts, ["document"], "left")
+    return joined.select("step", id_column, "source", "epoch", "words", used_text.alias("text")).orderBy("step")
+
+
 def shares_by_phase(mix: DataFrame, phases: int = 10) -> DataFrame:
     """The `words` that each `source` supplies in each of equally long phases of training, numbered from 0."""
     phase = F.least(F.floor(F.col("position") * phases), F.lit(phases - 1)).cast("int")
@@ -78,14 +100,16 @@ def shares_by_phase(mix: DataFrame, phases: int = 10) -> DataFrame:
 
 
 def _sized(docs: DataFrame, seed: int, id_column: str, source: str, text: str) -> DataFrame:
-    """The only step that reads the texts. `origin` wraps the source, so that a null one matches itself in joins."""
+    """A mix reads the texts only here. `origin` wraps the source, so that a null one matches itself in joins."""
     stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _STRETCHES_PER_PARTITION
-    return docs.select(
+    sized = docs.select(
         F.col(id_column).alias("id"),
         F.struct(F.col(source).alias("source")).alias("origin"),
         F.zeroifnull(F.regexp_count(text, F.lit(_WORD))).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), id_column, text).alias("draw"),
-    ).withColumn("stretch", F.floor(F.col("draw") / 2.0**64 * stretches))
+        F.xxhash64(text).alias("digest"),
+    )
+    draw = F.xxhash64(F.lit(seed), "id", "digest")
+    return sized.withColumns({"draw": draw, "stretch": F.floor(draw / 2.0**64 * stretches)})
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -158,7 +182,7 @@ def _uses(queued: DataFrame) -> DataFrame:
     uses = uses.withColumn("words", F.when(present("epoch"), F.least("size", quota - supplied)).otherwise(0))
     uses = uses.withColumn("due", F.try_divide(supplied + F.col("words") / 2, quota) * F.element_at("areas", -1))
     return _with_position(uses).select(
-        "id", "origin.source", "size", "source_size", "target", "place", "epoch", "words", "position"
+        "id", "digest", "origin.source", "size", "source_size", "target", "place", "epoch", "words", "position"
     )
 
 

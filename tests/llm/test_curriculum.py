@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nichemap.llm.curriculum import mix_sources, schedules_in_turn, shares_by_phase
+from nichemap.llm.curriculum import mix_sources, schedules_in_turn, shares_by_phase, training_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
 from tests.llm.plain import plain_targets
@@ -92,6 +92,35 @@ def test_odd_rows_odd_schedules_and_a_budget_beyond_the_supply(spark):
     assert mix_sources(docs.limit(0), listed(spark, schedules)).collect() == []
 
 
+def test_the_training_texts_are_the_used_words_in_the_order_of_the_steps(corpus, mix):
+    texts = {row.doc_id: row.text for row in corpus.collect()}
+    uses = sorted((row for row in mix.collect() if row.words), key=lambda row: row.step)
+    rows = training_texts(mix, corpus).collect()
+    assert [row[:5] for row in rows] == [(use.step, use.doc_id, use.source, use.epoch, use.words) for use in uses]
+    assert any(use.words < use.size for use in uses)
+    for row, use in zip(rows, uses):
+        assert row.text == (texts[use.doc_id] if use.words == use.size else "\t".join(["word"] * use.words))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_each_use_finds_its_own_text_despite_null_and_repeated_ids(spark):
+    texts = ["a b"] * 40 + ["c d", "e f", "g h", None, ""]
+    extra = {name: ["mine"] * 45 for name in ("document", "digest", "step", "words")}
+    docs = documents(spark, texts, [1] * 41 + [None, None, 2, 3], source=["x"] * 45, **extra)
+    mix = mix_sources(docs, listed(spark, [("x", [1.0])]), budget=2)
+    expected = 2 * ([(1, "a b")] * 40 + [(1, "c d"), (None, "e f"), (None, "g h")])
+    assert_same_rows(training_texts(mix, docs).select("doc_id", "text").collect(), expected)
+    assert training_texts(mix.limit(0), docs.limit(0)).collect() == []
+    with pytest.raises(Exception, match="has changed"):
+        training_texts(mix, docs.where("text != 'c d'")).collect()
+
+
+def test_a_text_that_is_used_in_part_keeps_its_own_spaces(spark):
+    docs = documents(spark, [" \n😀\t\tone\u00a0word " + "la " * 399_998], source=["x"])
+    (row,) = training_texts(mix_sources(docs, listed(spark, [("x", [1.0])]), budget=0.5), docs).collect()
+    assert row.text == " \n😀\t\tone\u00a0word" + " la" * 199_998
+
+
 def test_sources_take_the_schedules_in_turn(spark):
     docs = documents(spark, [""] * 6, source=pa.array([None, "😀", "￿", "a", "B", "a"]))
     found = dict(schedules_in_turn(docs, [[1], [2, 0], [3]]).collect())
