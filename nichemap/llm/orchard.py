@@ -27,6 +27,9 @@ class OrchardIndex:
         # Within this, four times any squared distance is a 64-bit integer.
         self._limit = 2**29 / centroids.shape[1] ** 0.5
         self._centroids = widened(centroids, self._limit)
+        # Within this, any squared distance is a whole number that single precision holds, and that is far faster.
+        self._single_limit = 2**11 / centroids.shape[1] ** 0.5
+        self._singles = centroids.astype(np.float32) if np.abs(centroids).max() <= self._single_limit else None
         gaps = np.stack([_squared_lengths(self._centroids - centroid) for centroid in self._centroids])
         np.fill_diagonal(gaps, -1)
         self._neighbours = np.argsort(gaps, axis=1, kind="stable")[:, 1:].astype(np.int32)
@@ -43,8 +46,8 @@ class OrchardIndex:
         A search starts at the centroid that is nearest along the axis on which the centroids differ most.
         """
         best = self._along_axis[np.searchsorted(self._halfway, points[:, self._axis])]
-        points, searching = widened(points, self._limit), np.arange(len(points))
-        distances = _squared_lengths(points - self._centroids[best])
+        (points, centroids), searching = self._in_exact_type(points), np.arange(len(points))
+        distances = _squared_lengths(points - centroids[best])
         places = np.zeros(len(points), np.int64)
         visited = np.zeros((len(points), len(self._centroids)), bool)
         visited[searching, best] = True
@@ -57,12 +60,19 @@ class OrchardIndex:
             rows, entries = searching[unseen], entries[unseen]
             visited[rows, entries] = True
 
-            found = _squared_lengths(points[rows] - self._centroids[entries])
+            found = _squared_lengths(points.take(rows, axis=0) - centroids.take(entries, axis=0))
             better = (found < distances[rows]) | ((found == distances[rows]) & (entries < best[rows]))
             rows = rows[better]
             best[rows], distances[rows], places[rows] = entries[better], found[better], 0
         return Nearest(best, distances, visited.sum(axis=1))
 
+    def _in_exact_type(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The points and the centroids, in the fastest type in which no distance between them is rounded."""
+        if self._singles is not None and np.abs(points).max(initial=0) <= self._single_limit:
+            return points.astype(np.float32), self._singles
+        return widened(points, self._limit), self._centroids
+
 
 def _squared_lengths(rows: np.ndarray) -> np.ndarray:
-    return np.vecdot(rows, rows)
+    lengths = np.vecdot(rows, rows)
+    return lengths.astype(np.int64) if lengths.dtype == np.float32 else lengths

@@ -40,6 +40,15 @@ def test_the_search_finds_the_nearest_centroid_and_the_lowest_on_ties(centroids,
     assert list(zip(found.distances.tolist(), found.clusters.tolist())) == expected
 
 
+@pytest.mark.parametrize("reach", [255, 256, 257, 300])
+def test_distances_stay_exact_on_either_side_of_single_precision(reach):
+    chance = np.random.default_rng(reach)
+    centroids, points = chance.integers(0, 2, (9, 64)) - reach, reach - chance.integers(0, 2, (50, 64))
+    found = OrchardIndex(centroids).nearest(points)
+    expected = [nearest(point, centroids.tolist()) for point in points.tolist()]
+    assert list(zip(found.distances.tolist(), found.clusters.tolist())) == expected
+
+
 def test_the_search_stops_only_strictly_beyond_twice_the_distance():
     found = OrchardIndex(np.array([[4], [0], [-5], [9]])).nearest(np.array([[2], [1]]))
     assert (found.clusters.tolist(), found.measured.tolist()) == ([0, 1], [2, 1])
