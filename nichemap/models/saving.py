@@ -31,23 +31,20 @@ TrainedModel = WordModel | JoinedWordModel | NeuralClassifier | TunedNetwork
 
 
 def save_model(spark: SparkSession, model: TrainedModel, folder: str) -> None:
-    """Save a word model of any size, a tuned network, or a trained head with a copy of its encoder."""
+    """Save a word model of any size, a tuned network, or a copy of a network with the head that it may have."""
     version = Version.latest(spark, folder)
-    card, data = {"labels": model.labels, "settings": asdict(model.settings)}, version.new_data_name()
-    if isinstance(model, TunedNetwork):
-        model.export(spark, f"{folder}/{data}")
-        card["network"] = data
-    elif isinstance(model, NeuralClassifier):
-        for name in (NETWORK_FILE, TOKENIZER_FILE, CONFIG_FILE):
-            storage.copy_file(spark, f"{model.network.folder}/{name}", f"{folder}/{data}/{name}")
-        head = model.head
-        card |= {"network": data, "head": head.weights.tolist(), "scaling": [head.centre, head.spread]}
-    else:
-        model.weight_table(spark).write.parquet(f"{folder}/{data}")
-        card["word_weights"] = data
+    card = _write_data(model, version)
     version.publish_revised(lambda _: card)
 
 
+def replace_model(in_use: Version, source: str) -> None:
+    """Publish a copy of the saved or exported model in `source` as the successor of exactly this version.
+
+    Raises `FileExistsError`, and changes nothing for readers, if another model has been published there since.
+    """
+    in_use.publish_next(_write_data(_as_saved(in_use.spark, source, THREE_FIELDS, CPU_ONLY), in_use))
+
+
 def load_model(
     spark: SparkSession,
     folder: str,
@@ -86,11 +83,31 @@ def export_model(spark: SparkSession, folder: str, target: str) -> None:
     with storage.OwnFolder(spark, "draft", target.rpartition("/")[0] or ".") as draft:
         storage.create_file(spark, f"{draft.path}/{NETWORK_FILE}", network.graph(spark))
         storage.create_file(spark, f"{draft.path}/{CONFIG_FILE}", json.dumps(config, ensure_ascii=False).encode())
-        for name in {WEIGHTS_FILE, TOKENIZER_FILE}.intersection(storage.list_names(spark, network.folder)):
-            storage.copy_file(spark, f"{network.folder}/{name}", f"{draft.path}/{name}")
+        _copy_present(spark, network.folder, draft.path, {WEIGHTS_FILE, TOKENIZER_FILE})
         storage.move(spark, draft.path, target)
 
 
+def _write_data(model: TrainedModel, after: Version) -> dict:
+    """Write a model's files under a fresh name in the version's folder, and return the card that names them."""
+    spark, data = after.spark, after.new_data_name()
+    card, path = {"labels": model.labels, "settings": asdict(model.settings)}, f"{after.root}/{data}"
+    if isinstance(model, TunedNetwork):
+        model.export(spark, path)
+        return card | {"network": data}
+    if isinstance(model, NeuralClassifier):
+        _copy_present(spark, model.network.folder, path, {NETWORK_FILE, WEIGHTS_FILE, TOKENIZER_FILE, CONFIG_FILE})
+        if head := model.head:
+            card |= {"head": head.weights.tolist(), "scaling": [head.centre, head.spread]}
+        return card | {"network": data}
+    model.weight_table(spark).write.parquet(path)
+    return card | {"word_weights": data}
+
+
+def _copy_present(spark: SparkSession, source: str, target: str, names: set[str]) -> None:
+    for name in names.intersection(storage.list_names(spark, source)):
+        storage.copy_file(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def _as_saved(spark: SparkSession, folder: str, reads: TextSettings, providers: tuple[str, ...]) -> Classifier:
     if storage.exists(spark, f"{folder}/{CONFIG_FILE}"):
         return NeuralClassifier.exported(spark, Network(folder, reads, providers=providers))

@@ -76,3 +76,19 @@ def accuracy_by_label(rows: DataFrame, truth: str, predicted: ColumnOrName, labe
         worst["predicted"].alias("confused_with"),
         F.coalesce(worst["count"], F.lit(0)).alias("confused_rows"),
     )
+
+
+def paired_outcomes(rows: DataFrame, truth: str, current: ColumnOrName, challenger: ColumnOrName) -> DataFrame:
+    """For each true label: the rows that both predictions get right, those `gained` by the challenger, and `lost`."""
+    was_right, is_right = (as_column(predicted) == F.col(truth) for predicted in (current, challenger))
+    return rows.groupBy(truth).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(was_right & is_right).alias("both_correct"),
+        F.count_if(~was_right & is_right).alias("gained"),
+        F.count_if(was_right & ~is_right).alias("lost"),
+    )
+
+
+def lead_score(gained: Column, lost: Column) -> Column:
+    """A challenger's lead in standard deviations of that of an equally good model (McNemar), or 0 without any."""
+    return F.coalesce(F.try_divide(gained - lost, F.sqrt(gained + lost)), F.lit(0.0))

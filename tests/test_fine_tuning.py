@@ -20,11 +20,12 @@ from nichemap.models.discriminant import AVERAGE_ROWS, RIDGE, fit_new_labels
 from nichemap.models.fine_tuning import Tuning, fine_tune
 from nichemap.models.neural import Network
 from nichemap.models.onnx_files import to_onnx
-from nichemap.models.saving import export_model, load_model, load_network
+from nichemap.models.saving import export_model, load_model, load_network, replace_model
 from nichemap.models.tensor_files import TensorFile
 from nichemap.models.transformer import Architecture, ForwardPass, Transformer
 from nichemap.plans import corpora, evaluation, posts, training, weekly
 from nichemap.plans.inputs import DEFAULT_RUN_DATE, AccountSources
+from nichemap.sources.versions import Version
 from nichemap.taxonomy import LABELS
 from tests.comparing import assert_same_rows
 from tests.tables import latest_report
@@ -278,6 +279,14 @@ def test_an_export_and_other_providers_score_as_the_saved_model_does(spark, supp
     assert np.array_equal(*weights)
 
 
+def test_a_tuned_or_exported_model_becomes_the_next_version_of_another_folder(spark, supplied, tuned, tmp_path):
+    texts = spark.createDataFrame([("여행 [SEP] 맛집 [SEP] 오늘",)], "text string")
+    for source in (f"{tuned[0]}/model", str(supplied / "classifier")):
+        replace_model(Version.latest(spark, str(tmp_path)), source)
+        copy, original = (load_model(spark, folder).score(texts, "text").first() for folder in (str(tmp_path), source))
+        assert copy == original
+
+
 def test_every_post_is_scored_with_the_export_and_a_rerun_reuses_it(spark, data_dir, supplied, tuned, tmp_path):
     shutil.copytree(tuned[0] / "checkpoints", tmp_path / "checkpoints")
     for _ in range(2):
