@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import ColumnOrName
+from nichemap.functions.columns import ColumnOrName, unused_name
 from nichemap.functions.scores import vector_sum
-from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, or_empty, words
+from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, is_blank, words
 from nichemap.models.classifier import LabelMismatchError, TextSettings
-from nichemap.models.workers import once_per_worker, to_lists
+from nichemap.models.workers import once_per_worker, to_lists, to_matrix
 from nichemap.operators.partitioning import fits_broadcast, lookup_join
 from nichemap.sources.schemas import INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
@@ -31,11 +31,14 @@ MILLI = 1000
 # How a model is stored: one row per token and label. An absent row weighs 0.
 WEIGHT_TABLE = schema_of(token=TEXT, label_idx=INT, weight_milli=INT)
 
-# The most tokens that are held in memory and broadcast: 55 MB of weights for 26 labels. More are joined.
+# The most tokens that are held in memory and broadcast: 55 MB of weights for 26 labels. The rest are joined.
 MAX_BROADCAST_TOKENS = 2**18
 
 FRAME_TOKENS = (START_TOKEN, SEPARATOR_TOKEN)
 
+# Tokens of about equal weight are dealt out to this many ranks, so that a broadcast can take some of them.
+_TIE_RANKS = 32
+
 
 def word_token(word: Column, settings: TextSettings) -> Column:
     """What a model knows a word by: the word itself, or the number of its hash bucket."""
@@ -78,12 +81,24 @@ class WordModel:
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row of logits per text of a batch."""
+        return self.weight_sums(texts) / MILLI
+
+    def weight_sums(self, texts: pa.Array) -> np.ndarray:
+        """The `logits` in whole thousandths."""
         owners, tokens = self._look_up(texts)
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         sums = np.tile(self.weights[self._frame()].sum(axis=0), (len(texts), 1))
         # Going label by label takes memory for one weight per token, not for a row of them.
         sums[owners[starts]] += np.column_stack([np.add.reduceat(label[tokens], starts) for label in self.weights.T])
-        return sums / MILLI
+        return sums
+
+    def unknown_tokens(self, texts: pa.Array) -> pa.ListArray:
+        """For each text of a batch, the tokens of the words that it reads but has no weights for. Repeats stay."""
+        owners, tokens = self._tokens(texts)
+        known = pa.concat_arrays([self.vocabulary, pa.array(["", *FRAME_TOKENS], self.vocabulary.type)])
+        is_unknown = pc.invert(pc.is_in(tokens, known))
+        offsets = np.searchsorted(owners.filter(is_unknown).to_numpy(), np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.filter(is_unknown))
 
     def features(self, texts: pa.Array, batch_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each training batch: the weight rows that it uses, and each text's count of their tokens."""
@@ -114,14 +129,18 @@ class WordModel:
 
         return word_logits
 
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a known word, in order: its text's position and its weight row."""
+    def _tokens(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """For each word within the model's limit, in order: its text's position and its token."""
         kept = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
         if self.settings.max_tokens is not None:
             kept = pc.list_slice(kept, 0, self.settings.max_text_tokens)
-        tokens = pc.index_in(_word_tokens(pc.list_flatten(kept), self.settings), self.vocabulary)
-        owners = pc.list_parent_indices(kept).filter(tokens.is_valid())
-        return owners.to_numpy(), tokens.drop_null().to_numpy().astype(np.intp)
+        return pc.list_parent_indices(kept), _word_tokens(pc.list_flatten(kept), self.settings)
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of a known word, in order: its text's position and its weight row."""
+        owners, tokens = self._tokens(texts)
+        found = pc.index_in(tokens, self.vocabulary)
+        return owners.filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy().astype(np.intp)
 
     def _frame(self) -> np.ndarray:
         """The weight rows of the two tokens that every text has."""
@@ -131,40 +150,90 @@ class WordModel:
 
 @dataclass(frozen=True, eq=False)
 class JoinedWordModel:
-    """The same `Classifier` for weights that are too many to broadcast: tokens are joined to them."""
+    """The same `Classifier` for weights that are too many to broadcast whole.
+
+    Up to `broadcast_tokens` of the weightiest tokens are broadcast all the same. In a counted model these are the
+    common words, which make up most of any text. Only the other words are joined to their weights, and only the rows
+    that have such a word are shuffled. Which tokens go where affects the cost, never the logits.
+    """
 
     weights: DataFrame
     settings: TextSettings
     labels: tuple[str, ...] = LABELS
+    broadcast_tokens: int = MAX_BROADCAST_TOKENS
 
     def score(self, rows: DataFrame, text: ColumnOrName, output: str = "logits") -> DataFrame:
-        """Add the logits of `text`. Each distinct text is scored once."""
-        keyed = rows.withColumn("_text", or_empty(text)).withColumn("_text_id", F.sha2("_text", 256))
-        keyed = materialize(keyed, "model-input")
-        texts = keyed.select("_text_id", "_text").distinct()
-        tokens = F.concat(F.lit(list(FRAME_TOKENS)), model_words("_text", self.settings))
-        occurrences = texts.select("_text_id", F.explode(tokens).alias("token"))
-        occurrences = occurrences.withColumn("token", word_token(F.col("token"), self.settings))
-
-        sums = vector_sum("if(label_idx = {k}, weight_milli, 0)", len(self.labels))
-        weighted = lookup_join(occurrences, self.weights, ["token"], "left")
-        logits = weighted.groupBy("_text_id").agg(F.transform(sums, lambda total: total / MILLI).alias(output))
-        return lookup_join(keyed, logits, ["_text_id"]).select(*rows.columns, output)
+        """Add the logits of `text`. The rows are stored first, so they are computed once and keep their numbers."""
+        names = ("_row_no", "_text", "_rare_tokens", "_rare_sums")
+        row_no, own_text, rare_tokens, rare_sums = (unused_name(rows, name) for name in names)
+        if not isinstance(text, str):
+            rows, text = rows.withColumn(own_text, text), own_text
+        common, rare_weights = self._parts
+        label_count = len(self.labels)
+
+        @F.arrow_udf("array<string>")
+        def rare_words(texts: pa.Array) -> pa.Array:
+            return common().unknown_tokens(texts)
+
+        @F.arrow_udf("array<double>")
+        def word_logits(texts: pa.Array, *joined_sums: pa.Array) -> pa.Array:
+            sums = sum((to_matrix(each, label_count) for each in joined_sums), common().weight_sums(texts))
+            return to_lists(sums / MILLI)
+
+        worded = F.when(~is_blank(text), F.col(text))
+        numbered = rows.withColumn(rare_tokens, rare_words(worded)).withColumn(row_no, F.monotonically_increasing_id())
+        numbered = materialize(numbered, "model-input")
+        occurrences = numbered.select(row_no, F.explode(rare_tokens).alias("token"))
+        # A rare word has weights for few labels, so they travel as they are and are summed after the shuffle.
+        cells = lookup_join(occurrences, rare_weights, ["token"]).select(row_no, "cells").repartition(row_no)
+        by_label = vector_sum("if(label_idx = {k}, weight_milli, 0)", label_count)
+        sums = cells.select(row_no, F.inline("cells")).groupBy(row_no).agg(by_label.alias(rare_sums))
+
+        has_rare = F.size(rare_tokens) > 0
+        of_rare = F.coalesce(rare_sums, F.array_repeat(F.lit(0).cast("long"), label_count))
+        joined = numbered.where(has_rare).join(sums.hint("merge"), row_no, "left").select(*rows.columns, rare_sums)
+        joined = joined.withColumn(output, word_logits(worded, of_rare)).drop(rare_sums)
+        plain = numbered.where(~has_rare).drop(row_no, rare_tokens).withColumn(output, word_logits(worded))
+        return plain.union(joined).drop(own_text)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The weights as a `WEIGHT_TABLE`."""
         return self.weights
 
+    @cached_property
+    def _parts(self) -> tuple[Callable[[], WordModel], DataFrame]:
+        """The broadcast model, which always has the frame tokens, and the `cells` of every other `token`.
+
+        The line between them is found from a histogram of ranks, so the tokens are not sorted.
+        """
+        level = F.floor(10 * F.log1p(F.sum(F.abs(F.col("weight_milli").cast("long")))))
+        rank = F.coalesce(level, F.lit(0)) * _TIE_RANKS + F.pmod(F.xxhash64("token"), _TIE_RANKS)
+        cells = F.collect_list(F.struct("label_idx", "weight_milli"))
+        ranked = materialize(self.weights.groupBy("token").agg(cells.alias("cells"), rank.alias("rank")), "tokens")
+
+        is_common, room = F.col("token").isin(*FRAME_TOKENS), self.broadcast_tokens - len(FRAME_TOKENS)
+        histogram = ranked.where(~is_common).groupBy("rank").count().toArrow().sort_by([("rank", "descending")])
+        fitting = histogram["rank"].to_numpy()[histogram["count"].to_numpy().cumsum() <= room]
+        if len(fitting):
+            is_common |= F.col("rank") >= int(fitting[-1])
+        table = ranked.where(is_common).select("token", F.inline("cells")).dropna().toArrow()
+        vocabulary = table["token"].unique()
+        matrix = np.zeros((len(vocabulary), len(self.labels)), np.int64)
+        places = pc.index_in(table["token"], vocabulary).to_numpy(), table["label_idx"].to_numpy()
+        np.add.at(matrix, places, table["weight_milli"].to_numpy().astype(np.int64))
+        common = once_per_worker(partial(WordModel, vocabulary, matrix, self.settings, self.labels))
+        return common, ranked.where(~is_common).select("token", "cells")
+
 
 def from_weight_table(
     weights: DataFrame, settings: TextSettings, labels: Sequence[str] = LABELS, max_tokens: int = MAX_BROADCAST_TOKENS
 ) -> WordModel | JoinedWordModel:
-    """The model in a `WEIGHT_TABLE`: broadcast if it has up to `max_tokens` tokens, and joined otherwise.
+    """The model in a `WEIGHT_TABLE`: broadcast if it has up to `max_tokens` tokens, and partly joined otherwise.
 
     Both kinds give the same logits and are saved alike. A table is counted first unless it is known to be small.
     """
     cells = weights.where(F.col("token") != "").select(*WEIGHT_TABLE.names)
-    joined = JoinedWordModel(cells, settings, tuple(labels))
+    joined = JoinedWordModel(cells, settings, tuple(labels), max_tokens)
     if not fits_broadcast(cells):
         count, *label_range = cells.agg(F.count_distinct("token"), F.min("label_idx"), F.max("label_idx")).first()
         _require_label_range(*label_range, len(labels))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nichemap.models import epochs
+from nichemap.models import epochs, word_model
 from nichemap.models.classifier import CAPTION_ONLY, WHOLE_CAPTION, LabelMismatchError, TextSettings
 from nichemap.models.counting import count_words
 from nichemap.models.epochs import Descent, train_epochs
@@ -70,6 +70,25 @@ def test_a_model_without_a_limit_sums_every_word(spark, max_tokens, kind):
     assert_same_rows(scored.collect(), [(text, by_hand(text)) for text in texts])
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_only_the_words_that_do_not_fit_the_broadcast_are_joined(spark, monkeypatch):
+    weights = [*WEIGHTS, *((f"rare{number}", number % 3, 1 + number % 2) for number in range(40))]
+    texts = [(key, "meow [SEP] woof" + (f" rare{key}" if key < 40 else "")) for key in range(300)]
+    rows = spark.createDataFrame([*texts, texts[0], (None, "rare1 rare1 unseen")], "_row_no long, text string")
+    joined, lookup_join = [], word_model.lookup_join
+
+    def note_and_join(occurrences, *others):
+        joined.append(occurrences.count())
+        return lookup_join(occurrences, *others)
+
+    monkeypatch.setattr(word_model, "lookup_join", note_and_join)
+    scored = pet_model(spark, weights, max_tokens=4).score(rows, rows["text"])
+    expected = pet_model(spark, weights).score(rows, "text")
+    assert joined == [44]
+    assert scored.dtypes == expected.dtypes
+    assert_same_rows(scored.collect(), expected.collect())
+
+
 def test_training_on_whole_texts_refuses_checkpoints_of_cut_ones(examples, counts, tmp_path):
     cut = counts.untrained()
     train_epochs(cut, examples, 1, str(tmp_path))
