@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichemap.functions.columns import present
+from nichemap.functions.columns import ColumnOrName, present
 from nichemap.functions.labels import all_labels, is_label_id, label_name, multi_hot
 from nichemap.functions.scores import indices_reaching, sigmoid, top_index, top_probability
 from nichemap.models.classifier import THREE_FIELDS, WHOLE_CAPTION, Classifier, TextSettings
@@ -99,12 +99,12 @@ def train_and_evaluate(
     examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _TEST_AND_VALIDATION)
     counts = _count_words(examples, WHOLE_CAPTION)
     smoothed = {f"smoothing_{value:.0f}": counts.naive_bayes(value) for value in SMOOTHING_CANDIDATES}
-    best_smoothing = _rank_candidates(examples, smoothed, dict.fromkeys(smoothed, F.col("input")))[0]["model_nm"]
+    best_smoothing = _rank_candidates(examples, smoothed, dict.fromkeys(smoothed, "input"))[0]["model_nm"]
     models = {
         "model_1": _fit_by_epochs(output, examples, counts, epochs, "model_1"),
         "model_2": _save_and_load(output, smoothed[best_smoothing], "model_2"),
     }
-    return _report_each(output, _predict_with_each(examples, models), models)
+    return _report_each(output, materialize(_predict_with_each(examples, models), "predictions"), models)
 
 
 def train_multilabel(
@@ -404,7 +404,9 @@ def _save_and_load(output: JobOutput, model: TrainedModel, name: str = "model")
     return load_model(output.spark, f"{output.folder}/{name}")
 
 
-def _rank_candidates(examples: DataFrame, models: Mapping[str, Classifier], inputs: Mapping[str, Column]) -> list[dict]:
+def _rank_candidates(
+    examples: DataFrame, models: Mapping[str, Classifier], inputs: Mapping[str, ColumnOrName]
+) -> list[dict]:
     """The figures of each model on the validation rows, from one pass: the most accurate first, then by name."""
     scored = _part(examples, VALIDATION)
     for name, model in models.items():

@@ -42,6 +42,12 @@ def test_a_classifier_beats_the_commonest_label(spark, data_dir, tmp_path, job):
     assert load_model(spark, str(tmp_path / "model")).settings.three_fields == (job is not training.train_classifier)
 
 
+def test_reading_the_compared_predictions_scores_no_text_again(spark, data_dir, capsys):
+    training.train_and_evaluate(spark, data_dir, epochs=1).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Python" not in plan and "Join" not in plan
+
+
 def test_two_classifiers_and_their_ensemble_are_compared(spark, data_dir, tmp_path):
     rows = training.train_and_evaluate(spark, data_dir, str(tmp_path)).collect()
     test = held_out(rows)
