@@ -410,8 +410,9 @@ def _rank_candidates(
     """The figures of each model on the validation rows, from one pass: the most accurate first, then by name."""
     scored = _part(examples, VALIDATION)
     for name, model in models.items():
-        scored = model.score(scored, inputs[name], name)
-    results = compare_predictions(scored, "label_id", {name: top_index(name) for name in models}).collect()
+        # A later model may store and shuffle these rows, so they carry a label in place of all logits.
+        scored = model.score(scored, inputs[name], name).withColumn(name, top_index(name))
+    results = compare_predictions(scored, "label_id", {name: name for name in models}).collect()
     return [row.asDict() for row in sorted(results, key=lambda row: (-row.correct, row.model_nm))]
 
 

@@ -144,3 +144,18 @@ def test_words_late_in_a_caption_are_learnt_and_decide(spark, tmp_path, job, sav
         model = load_model(spark, str(tmp_path / name))
         meow, woof = model.logits(pa.array("unseen " * 5000 + topic for topic in topics))
         assert meow[0] > woof[0] and woof[1] > meow[1]
+
+
+def test_a_candidate_is_not_handed_the_logits_of_those_before_it(spark):
+    handed = []
+
+    class FixedLogits:
+        def score(self, rows, text, output):
+            handed.extend(kind for _, kind in rows.dtypes)
+            return rows.selectExpr("*", f"{text} AS {output}")
+
+    examples = spark.createDataFrame([(label, "validation") for label in (0, 1, 1)], "label_id int, split string")
+    logits = {"first": "array(1d, 0d)", "second": "array(0d, 1d)"}
+    ranking = training._rank_candidates(examples, dict.fromkeys(logits, FixedLogits()), logits)
+    assert [(row["model_nm"], row["correct"]) for row in ranking] == [("second", 2), ("first", 1)]
+    assert "array<double>" not in handed
