@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.scores import binary_log_loss, log_loss, top_index, vector_sum
 from nichemap.models.word_model import MILLI, WordModel
-from nichemap.models.workers import once_per_worker, to_lists, to_matrix
+from nichemap.models.workers import narrowed, once_per_worker, to_lists, to_matrix
 from nichemap.operators.sampling import SEED, TRAIN, VALIDATION
 from nichemap.sources import storage
 
 log = logging.getLogger(__name__)
 
+# A shard's working copy of the weights grows by this many features at a time.
+_SPARE_PLACES = 8_192
+
 
 class Scorer(Protocol):
     """A model in training, which reads inputs that were prepared for it."""
@@ -128,7 +131,8 @@ def train_epochs(
 
 
 def _train_epoch(model: Model, shards: DataFrame, number: int, descent: Descent) -> Model:
-    fields_only = replace(model)  # Leaves behind whatever the model has cached for this session.
+    # The copy leaves behind whatever the model has cached for this session.
+    fields_only = replace(model, weights=narrowed(model.weights))
     start = once_per_worker(lambda: fields_only)
     label_count = model.weights.shape[1]
 
@@ -149,27 +153,40 @@ def _train_epoch(model: Model, shards: DataFrame, number: int, descent: Descent)
 
 
 def _descend(model: LinearModel, shard: pa.Table, descent: Descent, rate: float) -> pa.Table:
-    """One pass over a shard, with AdaGrad step sizes per feature. Returns the changes of the weights."""
-    weights = model.weights / MILLI
-    targets = target_matrix(shard["targets"], weights.shape[1])
-    squared_gradients = np.zeros(len(weights))
+    """One pass over a shard, with AdaGrad step sizes per feature. Returns the changes of the weights.
+
+    Only the features that the shard meets get a working copy, at the next free place.
+    """
+    targets = target_matrix(shard["targets"], model.weights.shape[1], bool)
+    places, taken = np.full(len(model.weights), -1), 0
+    weights, squared_gradients = np.empty((0, targets.shape[1])), np.zeros(len(places))
 
     batches = model.features(shard["input"].combine_chunks(), descent.batch_size)
     for start, (used, values) in zip(range(0, len(shard), descent.batch_size), batches):
-        predicted = probabilities(values @ weights[used], descent.multi_label)
+        new = used[places[used] < 0]
+        places[new] = np.arange(taken, taken + len(new))
+        taken += len(new)
+        if taken > len(weights):
+            weights.resize((min(taken + _SPARE_PLACES, len(places)), targets.shape[1]), refcheck=False)
+        weights[places[new]] = model.weights[new] / MILLI
+
+        own = weights[places[used]]
+        predicted = probabilities(values @ own, descent.multi_label)
         gradient = values.T @ (predicted - targets[start : start + len(values)])
         squared_gradients[used] += np.square(gradient).sum(axis=1)
-        weights[used] -= rate * gradient / np.sqrt(squared_gradients[used, None] + 0.5)
+        weights[places[used]] = own - rate * gradient / np.sqrt(squared_gradients[used, None] + 0.5)
 
     seen = np.flatnonzero(squared_gradients)
-    change = np.rint(weights[seen] * MILLI).astype(np.int64) - model.weights[seen]
+    change = np.empty((len(seen), targets.shape[1]), np.int64)
+    for label in range(targets.shape[1]):
+        change[:, label] = np.rint(weights[places[seen], label] * MILLI).astype(np.int64) - model.weights[seen, label]
     return pa.table({"feature": seen, "change": to_lists(change)})
 
 
-def target_matrix(label_ids: pa.ChunkedArray, label_count: int) -> np.ndarray:
+def target_matrix(label_ids: pa.ChunkedArray, label_count: int, dtype: type = float) -> np.ndarray:
     """One row of zeros and ones for each list of label ids."""
     lists = label_ids.combine_chunks()
-    targets = np.zeros((len(lists), label_count))
+    targets = np.zeros((len(lists), label_count), dtype)
     targets[pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()] = 1
     return targets
 

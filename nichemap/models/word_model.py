@@ -20,7 +20,7 @@ from nichemap.functions.columns import ColumnOrName, unused_name
 from nichemap.functions.scores import vector_sum
 from nichemap.functions.text import SEPARATOR_TOKEN, START_TOKEN, is_blank, words
 from nichemap.models.classifier import LabelMismatchError, TextSettings
-from nichemap.models.workers import once_per_worker, to_lists, to_matrix
+from nichemap.models.workers import narrowed, once_per_worker, to_lists, to_matrix
 from nichemap.operators.partitioning import fits_broadcast, lookup_join
 from nichemap.sources.schemas import INT, TEXT, schema_of
 from nichemap.sources.storage import materialize
@@ -39,6 +39,9 @@ FRAME_TOKENS = (START_TOKEN, SEPARATOR_TOKEN)
 # Tokens of about equal weight are dealt out to this many ranks, so that a broadcast can take some of them.
 _TIE_RANKS = 32
 
+# Training splits about this many texts into words at once, however large its shard.
+_TEXTS_AT_ONCE = 8_192
+
 
 def word_token(word: Column, settings: TextSettings) -> Column:
     """What a model knows a word by: the word itself, or the number of its hash bucket."""
@@ -89,7 +92,8 @@ class WordModel:
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         sums = np.tile(self.weights[self._frame()].sum(axis=0), (len(texts), 1))
         # Going label by label takes memory for one weight per token, not for a row of them.
-        sums[owners[starts]] += np.column_stack([np.add.reduceat(label[tokens], starts) for label in self.weights.T])
+        by_label = [np.add.reduceat(label[tokens], starts, dtype=sums.dtype) for label in self.weights.T]
+        sums[owners[starts]] += np.column_stack(by_label)
         return sums
 
     def unknown_tokens(self, texts: pa.Array) -> pa.ListArray:
@@ -102,15 +106,9 @@ class WordModel:
 
     def features(self, texts: pa.Array, batch_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each training batch: the weight rows that it uses, and each text's count of their tokens."""
-        owners, tokens = self._look_up(texts)
-        frame = self._frame()
-        for start in range(0, len(texts), batch_size):
-            first, last = np.searchsorted(owners, [start, start + batch_size])
-            used, columns = np.unique(np.concatenate([frame, tokens[first:last]]), return_inverse=True)
-            counts = np.zeros((min(batch_size, len(texts) - start), len(used)))
-            counts[:, columns[: len(frame)]] = 1
-            np.add.at(counts, (owners[first:last] - start, columns[len(frame) :]), 1)
-            yield used, counts
+        step = max(_TEXTS_AT_ONCE // batch_size, 1) * batch_size
+        for start in range(0, len(texts), step):
+            yield from self._token_counts(texts.slice(start, step), batch_size)
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The weights other than 0, as a `WEIGHT_TABLE`."""
@@ -121,7 +119,7 @@ class WordModel:
     @cached_property
     def _logits_of(self) -> Callable[[ColumnOrName], Column]:
         """The column function. It is kept, so that all batches of a stream share one broadcast."""
-        model = once_per_worker(partial(WordModel, self.vocabulary, self.weights, self.settings, self.labels))
+        model = once_per_worker(partial(WordModel, self.vocabulary, narrowed(self.weights), self.settings, self.labels))
 
         @F.arrow_udf("array<double>")
         def word_logits(texts: pa.Array) -> pa.Array:
@@ -129,6 +127,17 @@ class WordModel:
 
         return word_logits
 
+    def _token_counts(self, texts: pa.Array, batch_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        owners, tokens = self._look_up(texts)
+        frame = self._frame()
+        for start in range(0, len(texts), batch_size):
+            first, last = np.searchsorted(owners, [start, start + batch_size])
+            used, columns = np.unique(np.concatenate([frame, tokens[first:last]]), return_inverse=True)
+            counts = np.zeros((min(batch_size, len(texts) - start), len(used)))
+            counts[:, columns[: len(frame)]] = 1
+            np.add.at(counts, (owners[first:last] - start, columns[len(frame) :]), 1)
+            yield used, counts
+
     def _tokens(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """For each word within the model's limit, in order: its text's position and its token."""
         kept = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
@@ -221,7 +230,7 @@ class JoinedWordModel:
         matrix = np.zeros((len(vocabulary), len(self.labels)), np.int64)
         places = pc.index_in(table["token"], vocabulary).to_numpy(), table["label_idx"].to_numpy()
         np.add.at(matrix, places, table["weight_milli"].to_numpy().astype(np.int64))
-        common = once_per_worker(partial(WordModel, vocabulary, matrix, self.settings, self.labels))
+        common = once_per_worker(partial(WordModel, vocabulary, narrowed(matrix), self.settings, self.labels))
         return common, ranked.where(~is_common).select("token", "cells")
 
 

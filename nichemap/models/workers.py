@@ -21,11 +21,18 @@ def once_per_worker(load: Callable[[], Loaded]) -> Callable[[], Loaded]:
         slots = shared.value
         if "loaded" not in slots:
             slots["loaded"] = pickle.loads(slots["load"])()
+            del slots["load"]  # Or the worker would hold everything twice.
         return slots["loaded"]
 
     return get
 
 
+def narrowed(integers: np.ndarray) -> np.ndarray:
+    """The same values in the smallest signed type that holds them all."""
+    lowest, highest = int(integers.min(initial=0)), int(integers.max(initial=0))
+    return integers.astype(np.min_scalar_type(min(lowest, -highest - 1)))
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list column."""
     rows, width = matrix.shape
