@@ -9,9 +9,11 @@ logits per text (a classifier) or one vector per token (an encoder). As `model.s
 import hashlib
 import json
 import math
+from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,12 @@ CPU_ONLY = ("CPUExecutionProvider",)
 # A network is broadcast whole. This admits a base-sized one and stays within Spark's default result size.
 MAX_NETWORK_BYTES = 900 * 2**20
 
+# Attention takes memory for every pair of a text's tokens. On a CPU, a batch with more pairs is run in parts.
+_TOKEN_PAIRS_AT_ONCE = 512 * 512
+
+# The tokenizer keeps a string and offsets for every token that it returns, so it gets few texts at a time.
+_FIELDS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Network:
@@ -240,11 +248,19 @@ class _TextReader:
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, start and end included. A name or bio that recurs among them is encoded once."""
         split = [text.split(f" {SEPARATOR_TOKEN} ") for text in texts.to_pylist()]
-        distinct = list({field for fields in split for field in fields})
-        encoded = self._tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-        closed = {field: [*found.ids, self._end_id] for field, found in zip(distinct, encoded)}
-        chained = ([token for field in fields for token in closed[field]][:-1] for fields in split)
-        return pa.array([[self._start_id, *ids[: self._room], self._end_id] for ids in chained], pa.list_(pa.int32()))
+        closed = {}
+        for fields in batched({field for fields in split for field in fields}, _FIELDS_AT_ONCE):
+            encoded = self._tokenizer.encode_batch_fast(fields, add_special_tokens=False)
+            closed |= {field: array("i", [*found.ids, self._end_id]) for field, found in zip(fields, encoded)}
+        ids, offsets = array("i"), array("i", [0])
+        for fields in split:
+            ids.append(self._start_id)
+            for field in fields:
+                ids += closed[field]
+            if self._room is not None:
+                del ids[offsets[-1] + 1 + self._room : -1]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
 def _weights_runtime(model: Transformer) -> Callable[[pa.ListArray], np.ndarray]:
@@ -259,8 +275,10 @@ class _OnnxRuntime:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1  # Spark already runs one worker per core.
+        options.enable_mem_pattern = False  # It would keep a plan, and take a block, for every shape of batch.
         self._batch_size = network.batch_size
         self._session = onnxruntime.InferenceSession(graph, options, providers=list(network.providers))
+        self._on_cpu = tuple(self._session.get_providers()) == CPU_ONLY
 
     def __call__(self, sequences: pa.ListArray) -> np.ndarray:
         """One output row per text. Texts of like length share a batch, which keeps the padding short."""
@@ -274,6 +292,11 @@ class _OnnxRuntime:
         mask = np.arange(lengths.max()) < lengths
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = sequences.flatten().to_numpy()
+        step = max(_TOKEN_PAIRS_AT_ONCE // mask.shape[1] ** 2, 1) if self._on_cpu else len(ids)
+        parts = (slice(start, start + step) for start in range(0, len(ids), step))
+        return np.concatenate([self._run_padded(ids[part], mask[part], lengths[part]) for part in parts])
+
+    def _run_padded(self, ids: np.ndarray, mask: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
         output = self._session.run(None, {port.name: offered[port.name] for port in self._session.get_inputs()})[0]
         return output if output.ndim == 2 else (output * mask[:, :, None]).sum(axis=1) / lengths

@@ -5,11 +5,13 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from nichemap import cli
+from nichemap.models import neural
 from nichemap.models.classifier import LabelMismatchError, TextSettings
 from nichemap.models.neural import Network, NeuralClassifier
 from nichemap.models.saving import load_model, save_model
@@ -228,3 +230,28 @@ def test_weekly_lengths_are_not_capped(spark, tmp_path, subwords):
     (week,) = tokens.approx_length_percentiles(spark, tables, tokenizer).collect()
     assert (week.row_count, week.max_length, week.over_512) == (len(captions), lengths.max(), (lengths > 512).sum())
     assert [week.p90, week.p95, week.p99] == pytest.approx(np.percentile(lengths, [90, 95, 99]), rel=0.004)
+
+
+def test_long_texts_pass_through_a_graph_a_few_at_a_time(tmp_path, monkeypatch):
+    network = Network(export(tmp_path / "export", classifier=True))
+    runtime = neural._OnnxRuntime(network, (tmp_path / "export/model.onnx").read_bytes())
+    shapes, run = [], runtime._session.run
+
+    def note_and_run(outputs, inputs):
+        shapes.append(inputs["input_ids"].shape)
+        return run(outputs, inputs)
+
+    monkeypatch.setattr(runtime._session, "run", note_and_run)
+    lengths = [512, 3, 200] * 16
+    logits = runtime(pa.array([[0] * length for length in lengths]))
+    assert logits[:, 0].tolist() == lengths
+    assert (16, 3) in shapes and max(texts * length**2 for texts, length in shapes) == 512**2
+
+
+@pytest.mark.parametrize("max_tokens", [2, 6, 512])
+def test_many_texts_get_the_ids_that_each_gets_alone(max_tokens):
+    tokenizer = word_tokenizer()
+    texts = ["", *(f"{VOCABULARY[row % 26]} n{row} [SEP] {' '.join(VOCABULARY[: row % 5])}" for row in range(700))]
+    reader = neural._TextReader(tokenizer.to_str().encode(), TextSettings(True, max_tokens))
+    alone = [[START, *tokenizer.encode(text, add_special_tokens=False).ids[: max_tokens - 2], END] for text in texts]
+    assert reader.ids(pa.array(texts)).to_pylist() == alone
