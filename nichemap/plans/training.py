@@ -114,7 +114,7 @@ def train_multilabel(
     output = JobOutput(spark, "multilabel-model", output_dir)
     examples = _split(_multi_label_examples(spark, data_dir), _TEST_AND_VALIDATION)
     model = _fit_by_epochs(output, examples, _count_words(examples, WHOLE_CAPTION), epochs, descent=MULTI_LABEL_DESCENT)
-    return _predict_sets_and_report(output, model, examples)
+    return _predict_sets_and_report(output, model.score(examples, "input"))
 
 
 def select_best_epoch(
@@ -277,7 +277,7 @@ def fine_tune_multilabel(
     examples = _split(_multi_label_examples(spark, data_dir), _TEST_AND_VALIDATION)
     network = load_network(spark, encoder_dir, INPUT_CANDIDATES["text_512"])
     _, model = _fine_tune(output, network, examples, epochs, replace(tuning, multi_label=True))
-    return _predict_sets_and_report(output, model, examples)
+    return _predict_sets_and_report(output, materialize(model.score(examples, "input").drop("input"), "tuned-logits"))
 
 
 def select_best_tuned_epoch(
@@ -444,12 +444,9 @@ def _report_each(output: JobOutput, predicted: DataFrame, models: Mapping[str, C
     return predicted
 
 
-def _predict_sets_and_report(output: JobOutput, model: Classifier, examples: DataFrame) -> DataFrame:
-    predicted = (
-        model.score(examples, "input")
-        .select("key.*", "label_id", "targets", _train_or_test(), sigmoid("logits").alias("scores"))
-        .withColumn("predicted", indices_reaching("scores", MULTI_LABEL_THRESHOLD))
-    )
+def _predict_sets_and_report(output: JobOutput, scored: DataFrame) -> DataFrame:
+    scores = scored.select("key.*", "label_id", "targets", _train_or_test(), sigmoid("logits").alias("scores"))
+    predicted = scores.withColumn("predicted", indices_reaching("scores", MULTI_LABEL_THRESHOLD))
     output.report(test_exact_match=share_of(_part(predicted, TEST), F.col("predicted") == F.col("targets")))
     return predicted
 

@@ -258,6 +258,13 @@ def test_a_caption_encoder_is_tuned_for_one_label_and_for_several(spark, data_di
     assert sum(np.argmax(row.scores) in row.targets for row in test) > commonest + 0.15 * len(test)
 
 
+def test_reading_the_predicted_label_sets_runs_no_network_again(spark, data_dir, supplied, capsys):
+    tuning = Tuning(stretches=1, min_shards=2)
+    training.fine_tune_multilabel(spark, data_dir, str(supplied / "encoder"), epochs=1, tuning=tuning).explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Python" not in plan
+
+
 def test_an_export_and_other_providers_score_as_the_saved_model_does(spark, supplied, tuned, tmp_path):
     saved, export = f"{tuned[0]}/model", tmp_path / "export"
     cli.main(["export-model", saved, str(export)])
