@@ -7,7 +7,7 @@
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from nichemap.functions.columns import ColumnOrName
 from nichemap.models.adamw import RowRoles
+from nichemap.models.encoder import Encoder
 from nichemap.models.workers import once_per_worker, to_lists
 
 Shapes = dict[str, tuple[int, ...]]
 
 _ATTENTION_INPUTS = ("query", "key", "value")
-_SCORING_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -101,14 +101,13 @@ class Transformer:
 
         They are worked out in double precision and then rounded, so a text's neighbours in a batch leave no trace.
         """
-        logits = np.empty((len(sequences), self.architecture.labels), np.float32)
-        for rows, forward in self._precise_passes(sequences):
-            logits[rows] = forward.logits
-        return logits.astype(np.float64)
+        tensors = self.tensors()
+        logits = self.vectors(sequences) @ tensors["head.weight"] + tensors["head.bias"]
+        return logits.astype(np.float32).astype(np.float64)
 
     def vectors(self, sequences: pa.ListArray) -> np.ndarray:
         """What the head reads for each of one or more lists of token ids, in double precision."""
-        return np.concatenate([forward.pooled for _, forward in self._precise_passes(sequences)])
+        return Encoder(self.tensors(), self.architecture.heads, self.architecture.epsilon).vectors(sequences)
 
     def score(self, rows: DataFrame, sequences: ColumnOrName, output: str = "logits") -> DataFrame:
         """Add the logits of a column of token ids."""
@@ -120,12 +119,6 @@ class Transformer:
 
         return rows.withColumn(output, transformer_logits(sequences))
 
-    def _precise_passes(self, sequences: pa.ListArray) -> Iterator[tuple[slice, "ForwardPass"]]:
-        precise = Transformer(self.architecture, self.weights.astype(np.float64))
-        for start in range(0, len(sequences), _SCORING_BATCH):
-            rows = slice(start, start + _SCORING_BATCH)
-            yield rows, ForwardPass(precise, sequences[rows])
-
     def _height(self, shape: tuple[int, ...]) -> int:
         return math.ceil(math.prod(shape) / self.architecture.width)
 

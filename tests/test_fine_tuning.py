@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -93,6 +94,25 @@ def test_the_forward_pass_equals_the_exported_graph(spark, supplied, name):
     np.testing.assert_allclose(actual, expected, atol=1e-4)
 
 
+@pytest.mark.parametrize("sharpness", [1, 10_000])
+def test_scoring_equals_the_forward_pass_however_sharp_the_attention(sharpness):
+    network, draw = small_network(np.float64), np.random.default_rng(4).integers
+    network.tensors()["query.weight"][:] *= sharpness
+    sequences = pa.array([draw(SMALL.vocabulary, size=length) for length in draw(1, 7, 1000)])[5:]
+    np.testing.assert_allclose(network.vectors(sequences), ForwardPass(network, sequences).pooled, rtol=0, atol=1e-10)
+    assert network.logits(sequences[:0]).shape == (0, SMALL.labels)
+
+
+def test_scoring_keeps_nothing_for_a_way_back(spark, supplied):
+    network = Network(str(supplied / "classifier")).trainable(spark, LABELS)
+    sequences = pa.array([list(range(512))] * 32)
+    tracemalloc.start()
+    network.logits(sequences)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * 2**20
+
+
 def test_a_written_graph_gives_the_logits_of_the_weights_whatever_the_padding():
     network, lengths = small_network(), np.array([1, 6, 3])
     mask, ids = np.arange(6) < lengths[:, None], np.random.default_rng(3).integers(SMALL.vocabulary, size=(3, 6))
