@@ -53,10 +53,25 @@ class AdamW:
         """Take one step in place. Rows without a gradient rest, so a step costs the same with any vocabulary."""
         first, second = self.betas
         gradient = gradient / max(float(np.linalg.norm(gradient)) / self.max_gradient_norm, 1.0)
-        mean = first * state.mean[rows] + (1 - first) * gradient
-        magnitude = np.sqrt(second * state.magnitude[rows] ** 2 + (1 - second) * gradient**2)
-        direction = mean / (1 - first**step) / (magnitude / (1 - second**step) ** 0.5 + self.epsilon)
-        direction += self.weight_decay * state.weights[rows] * roles.decaying[rows, None]
-        direction[roles.shared[rows]] *= self.shared_pace
-        state.weights[rows] -= self.rate(step, steps) * direction
+        weights, mean, magnitude = (matrix.take(rows, axis=0) for matrix in state)
+        mean *= first
+        mean += (1 - first) * gradient
+        magnitude *= magnitude
+        magnitude *= second
+        gradient *= gradient
+        gradient *= 1 - second
+        magnitude += gradient
+        np.sqrt(magnitude, out=magnitude)
         state.mean[rows], state.magnitude[rows] = mean, magnitude
+
+        mean /= 1 - first**step
+        magnitude /= (1 - second**step) ** 0.5
+        magnitude += self.epsilon
+        direction = np.divide(mean, magnitude, out=mean)
+        decay = self.weight_decay * weights
+        decay[~roles.decaying[rows]] = 0
+        direction += decay
+        direction *= np.where(roles.shared[rows, None], self.shared_pace, 1).astype(direction.dtype)
+        direction *= self.rate(step, steps)
+        weights -= direction
+        state.weights[rows] = weights

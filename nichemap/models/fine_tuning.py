@@ -187,7 +187,7 @@ def _descend(network: Transformer, state: OptimiserState, shard: pa.Table, cours
     sequences, roles = shard["input"].combine_chunks(), network.row_roles()
     targets = target_matrix(shard["targets"], network.architecture.labels).astype(np.float32)
     for step, batch in zip(steps, np.array_split(np.arange(len(shard)), min(len(steps), len(shard)))):
-        forward = ForwardPass(network, sequences.take(batch))
+        forward = ForwardPass(network, sequences.slice(batch[0], len(batch)))
         errors = probabilities(forward.logits, course.tuning.multi_label) - targets[batch]
         course.tuning.optimiser.update(state, *forward.backward(errors / len(batch)), roles, step, course.all_steps)
 

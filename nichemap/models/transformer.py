@@ -9,7 +9,9 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache, cached_property, reduce
+from itertools import accumulate, pairwise
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,7 @@ class Architecture:
         sizes = ("vocab_size", "max_position_embeddings", "hidden_size", "num_attention_heads", "intermediate_size")
         return cls(*(config[name] for name in sizes), labels, config.get("layer_norm_eps", cls.epsilon))
 
-    @property
+    @cached_property
     def layer_shapes(self) -> Shapes:
         """The tensors that every text passes through."""
         linear = dict.fromkeys((*_ATTENTION_INPUTS, "mix"), (self.width, self.width))
@@ -57,7 +59,7 @@ class Architecture:
             shapes |= {f"{layer}.weight": shape, f"{layer}.bias": shape[-1:]}
         return shapes
 
-    @property
+    @cached_property
     def shapes(self) -> Shapes:
         """All tensors, the embeddings first."""
         embeddings = {"token.weight": (self.vocabulary, self.width), "position.weight": (self.positions, self.width)}
@@ -135,12 +137,16 @@ class ForwardPass:
         self._lengths = sequences.value_lengths().to_numpy()
         self._offsets = np.concatenate([[0], np.cumsum(self._lengths)])
         self._shares = (1 / self._lengths[:, None]).astype(model.weights.dtype)
+        self._texts = [(slice(None), slice(*span)) for span in pairwise(self._offsets.tolist())]
+        self._row_lengths = self._lengths.astype(np.intp).repeat(self._lengths * self._sizes.heads)
+        self._row_starts = self._row_lengths.cumsum() - self._row_lengths
         places = np.arange(self._offsets[-1]) - np.repeat(self._offsets[:-1], self._lengths)
         self._embedding_rows = np.stack([sequences.flatten().to_numpy(), self._sizes.vocabulary + places])
 
-        x = self._norm("norm0", model.weights[self._embedding_rows].sum(axis=0))
-        x = self._norm("norm1", x + self._linear("mix", self._attend(x)))
-        self.hidden = self._norm("norm2", x + self._linear("down", np.maximum(self._linear("up", x), 0)))
+        x = self._norm("norm0", *model.weights.take(self._embedding_rows, axis=0))
+        x = self._norm("norm1", self._linear("mix", self._attend(x)), x)
+        inner = self._linear("up", x)
+        self.hidden = self._norm("norm2", self._linear("down", np.maximum(inner, np.zeros_like(inner), out=inner)), x)
         self.pooled = np.add.reduceat(self.hidden, self._offsets[:-1]) * self._shares
         self.logits = self._linear("head", self.pooled)
 
@@ -148,64 +154,96 @@ class ForwardPass:
         """From the gradient of a loss by the logits: the weight rows that the batch used, and its gradient by them."""
         slope = np.repeat(self._linear_back("head", of_logits) * self._shares, self._lengths, axis=0)
         slope = self._norm_back("norm2", slope)
-        inner = self._linear_back("down", slope) * (self._saved["down"] > 0)
+        inner = self._linear_back("down", slope)
+        inner *= self._saved["down"] > 0
         slope = self._norm_back("norm1", slope + self._linear_back("up", inner))
         slope = self._norm_back("norm0", slope + self._attend_back(self._linear_back("mix", slope)))
 
         order = np.argsort(self._embedding_rows, axis=None, kind="stable")
         used, firsts = np.unique(self._embedding_rows.take(order), return_index=True)
-        of_embeddings = np.add.reduceat(slope[order % len(slope)], firsts)
+        of_embeddings = np.add.reduceat(slope.take(order % len(slope), axis=0), firsts)
         of_layers = _stack(self._gradients, self._sizes.layer_shapes, self._sizes.width)
         layer_rows = self._sizes.vocabulary + self._sizes.positions + np.arange(len(of_layers))
         return np.concatenate([used, layer_rows]), np.concatenate([of_embeddings, of_layers])
 
     def _linear(self, layer: str, x: np.ndarray) -> np.ndarray:
         self._saved[layer] = x
-        return x @ self._tensors[f"{layer}.weight"] + self._tensors[f"{layer}.bias"]
+        result = x @ self._tensors[f"{layer}.weight"]
+        result += self._tensors[f"{layer}.bias"]
+        return result
 
     def _linear_back(self, layer: str, slope: np.ndarray) -> np.ndarray:
-        self._gradients |= {f"{layer}.weight": self._saved[layer].T @ slope, f"{layer}.bias": slope.sum(axis=0)}
+        self._gradients |= {f"{layer}.weight": self._saved[layer].T @ slope, f"{layer}.bias": _column_sums(slope)}
         return slope @ self._tensors[f"{layer}.weight"].T
 
-    def _norm(self, layer: str, x: np.ndarray) -> np.ndarray:
-        centred = x - _row_means(x)
-        spread = np.sqrt(_row_means(centred * centred) + self._sizes.epsilon)
-        standard = centred / spread
-        self._saved[layer] = standard, spread
-        return standard * self._tensors[f"{layer}.weight"] + self._tensors[f"{layer}.bias"]
+    def _norm(self, layer: str, x: np.ndarray, residual: np.ndarray) -> np.ndarray:
+        """The normalised sum of both. `x` is used up."""
+        x += residual
+        x -= _row_means(x)
+        result = x * x
+        spread = np.sqrt(_row_means(result) + self._sizes.epsilon).repeat(x.shape[1], axis=1)
+        x /= spread
+        self._saved[layer] = x, spread
+        np.multiply(x, self._tensors[f"{layer}.weight"], out=result)
+        result += self._tensors[f"{layer}.bias"]
+        return result
 
     def _norm_back(self, layer: str, slope: np.ndarray) -> np.ndarray:
+        """Works in place on `slope`."""
         standard, spread = self._saved[layer]
-        self._gradients |= {f"{layer}.weight": (slope * standard).sum(axis=0), f"{layer}.bias": slope.sum(axis=0)}
-        slope = slope * self._tensors[f"{layer}.weight"]
-        return (slope - _row_means(slope) - standard * _row_means(slope * standard)) / spread
+        product = slope * standard
+        self._gradients |= {f"{layer}.weight": _column_sums(product), f"{layer}.bias": _column_sums(slope)}
+        slope *= self._tensors[f"{layer}.weight"]
+        along = _row_means(np.multiply(slope, standard, out=product))
+        slope -= _row_means(slope)
+        slope -= np.multiply(standard, along, out=product)
+        slope /= spread
+        return slope
 
     def _attend(self, x: np.ndarray) -> np.ndarray:
         queries, keys, values = (self._by_head(self._linear(layer, x)) for layer in _ATTENTION_INPUTS)
         queries /= math.sqrt(queries.shape[2])
-        joined, attentions = np.empty_like(x), []
-        for start, end in pairwise(self._offsets):
-            attention = queries[:, start:end] @ keys[:, start:end].mT
-            attention -= attention.max(axis=2, keepdims=True)
-            np.exp(attention, out=attention)
-            attention /= attention.sum(axis=2, keepdims=True)
-            self._by_head(joined)[:, start:end] = attention @ values[:, start:end]
-            attentions.append(attention)
-        self._saved["attention"] = queries, keys, values, attentions
+        attention, blocks = self._pair_table(x.dtype)
+        for text, block in zip(self._texts, blocks):
+            np.matmul(queries[text], keys[text].mT, out=block)
+        attention -= np.maximum.reduceat(attention, self._row_starts).repeat(self._row_lengths)
+        np.exp(attention, out=attention)
+        attention /= self._row_totals(blocks)
+
+        joined = np.empty_like(x)
+        outputs = self._by_head(joined)
+        for text, block in zip(self._texts, blocks):
+            np.matmul(block, values[text], out=outputs[text])
+        self._saved["attention"] = queries, keys, values, attention, blocks
         return joined
 
     def _attend_back(self, slope: np.ndarray) -> np.ndarray:
-        queries, keys, values, attentions = self._saved["attention"]
+        queries, keys, values, attention, blocks = self._saved["attention"]
         slopes = {layer: np.empty_like(slope) for layer in _ATTENTION_INPUTS}
         of_queries, of_keys, of_values, of_output = map(self._by_head, (*slopes.values(), slope))
-        for (start, end), attention in zip(pairwise(self._offsets), attentions):
-            of_values[:, start:end] = attention.mT @ of_output[:, start:end]
-            of_scores = attention * (of_output[:, start:end] @ values[:, start:end].mT)
-            of_scores -= attention * of_scores.sum(axis=2, keepdims=True)
-            of_queries[:, start:end] = of_scores @ keys[:, start:end]
-            of_keys[:, start:end] = of_scores.mT @ queries[:, start:end]
+        of_scores, score_blocks = self._pair_table(slope.dtype)
+        for text, block, of_block in zip(self._texts, blocks, score_blocks):
+            np.matmul(block.mT, of_output[text], out=of_values[text])
+            np.matmul(of_output[text], values[text].mT, out=of_block)
+        of_scores *= attention
+        totals = self._row_totals(score_blocks)
+        of_scores -= np.multiply(attention, totals, out=totals)
+        for text, of_block in zip(self._texts, score_blocks):
+            np.matmul(of_block, keys[text], out=of_queries[text])
+            np.matmul(of_block.mT, queries[text], out=of_keys[text])
         of_queries /= math.sqrt(queries.shape[2])
-        return sum(self._linear_back(layer, slopes[layer]) for layer in _ATTENTION_INPUTS)
+        return reduce(iadd, (self._linear_back(layer, slopes[layer]) for layer in _ATTENTION_INPUTS))
+
+    def _pair_table(self, dtype: np.dtype) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Room for a value per head and pair of a text's tokens: flat, and as one view for each text."""
+        heads, lengths = self._sizes.heads, self._lengths.tolist()
+        bounds = [0, *accumulate(heads * length**2 for length in lengths)]
+        flat = np.empty(bounds[-1], dtype)
+        return flat, [flat[start:end].reshape(heads, n, n) for (start, end), n in zip(pairwise(bounds), lengths)]
+
+    def _row_totals(self, blocks: list[np.ndarray]) -> np.ndarray:
+        """For each value of a `_pair_table`, the sum of its row."""
+        return np.concatenate([np.add.reduce(block, axis=2) for block in blocks], axis=None).repeat(self._row_lengths)
 
     def _by_head(self, x: np.ndarray) -> np.ndarray:
         """A view with the axes head, token and column."""
@@ -214,7 +252,17 @@ class ForwardPass:
 
 def _row_means(x: np.ndarray) -> np.ndarray:
     """As a product, which is several times faster than `mean` on short rows."""
-    return x @ np.full((x.shape[1], 1), 1 / x.shape[1], x.dtype)
+    return x @ _equal_shares(x.shape[1], x.dtype)
+
+
+@cache
+def _equal_shares(count: int, dtype: np.dtype) -> np.ndarray:
+    return np.full((count, 1), 1 / count, dtype)
+
+
+def _column_sums(x: np.ndarray) -> np.ndarray:
+    """Faster than `sum` on short rows."""
+    return np.einsum("ij->j", x)
 
 
 def _stack(tensors: Mapping[str, np.ndarray], shapes: Shapes, width: int) -> np.ndarray:

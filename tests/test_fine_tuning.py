@@ -138,6 +138,21 @@ def test_every_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient.ravel(), measured, atol=1e-7)
 
 
+def test_a_batch_takes_one_softmax_and_has_the_gradients_of_its_texts(monkeypatch):
+    network, texts = small_network(np.float64), [[3], [1, 4, 1, 5, 9, 2], [4, 4, 7], [8, 0, 6]]
+
+    def gradient(batch):
+        rows, slopes = ForwardPass(network, pa.array(batch)).backward(np.ones((len(batch), SMALL.labels)))
+        whole = np.zeros_like(network.weights)
+        whole[rows] = slopes
+        return whole
+
+    expected, calls, exp = sum(gradient([text]) for text in texts), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda scores, **options: calls.append(scores.size) or exp(scores, **options))
+    np.testing.assert_allclose(gradient(texts), expected, atol=1e-12)
+    assert calls == [SMALL.heads * sum(len(text) ** 2 for text in texts)]
+
+
 def test_the_optimiser_warms_up_decays_and_leaves_unused_rows_alone():
     optimiser = AdamW(learning_rate=0.1, shared_pace=0.5, warm_up=0.4, weight_decay=0.2, max_gradient_norm=5)
     rates = [optimiser.rate(step, 5) for step in range(1, 6)]
