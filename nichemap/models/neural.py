@@ -9,7 +9,6 @@ logits per text (a classifier) or one vector per token (an encoder). As `model.s
 import hashlib
 import json
 import math
-from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -17,6 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from nichemap.functions.columns import ColumnOrName
 from nichemap.functions.text import SEPARATOR_TOKEN
 from nichemap.models.classifier import THREE_FIELDS, TextSettings
 from nichemap.models.onnx_files import to_onnx
-from nichemap.models.subwords import parse_tokenizer
+from nichemap.models.subwords import encode_distinct, encode_words, encodes_by_word, parse_tokenizer
 from nichemap.models.tensor_files import TensorFile
 from nichemap.models.transformer import Architecture, Transformer
 from nichemap.models.word_model import MILLI
@@ -244,23 +244,30 @@ class _TextReader:
         self._tokenizer = parse_tokenizer(tokenizer)
         self._tokenizer.encode_special_tokens = False  # A network reads its special tokens as it did in training.
         self._start_id, self._end_id = self._tokenizer.encode("").ids
+        self._encode_fields = encode_words if encodes_by_word(self._tokenizer) else encode_distinct
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, start and end included. A name or bio that recurs among them is encoded once."""
-        split = [text.split(f" {SEPARATOR_TOKEN} ") for text in texts.to_pylist()]
-        closed = {}
-        for fields in batched({field for fields in split for field in fields}, _FIELDS_AT_ONCE):
-            encoded = self._tokenizer.encode_batch_fast(fields, add_special_tokens=False)
-            closed |= {field: array("i", [*found.ids, self._end_id]) for field, found in zip(fields, encoded)}
-        ids, offsets = array("i"), array("i", [0])
-        for fields in split:
-            ids.append(self._start_id)
-            for field in fields:
-                ids += closed[field]
-            if self._room is not None:
-                del ids[offsets[-1] + 1 + self._room : -1]
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+        """The ids of each text, start and end included.
+
+        A word that recurs among them is encoded once if the tokenizer allows it, and otherwise a name or bio that does.
+        """
+        fields = pc.split_pattern(texts, f" {SEPARATOR_TOKEN} ")
+        encoded = self._encode_fields(self._encode, fields.flatten())
+        field_bounds, first_fields = encoded.offsets.to_numpy(), fields.offsets.to_numpy()
+        chained = np.insert(encoded.values.to_numpy(), field_bounds[1:], self._end_id)
+        bounds = field_bounds[first_fields] + first_fields
+
+        lengths = (np.diff(bounds) - 1).clip(0, self._room) + 2
+        offsets = np.concatenate([[0], lengths.cumsum()])
+        ids = chained.take(np.arange(offsets[-1]) + np.repeat(bounds[:-1] - 1 - offsets[:-1], lengths))
+        ids[offsets[:-1]], ids[offsets[1:] - 1] = self._start_id, self._end_id
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _encode(self, texts: list[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        kind = pa.list_(pa.int32())
+        parts = [pa.array([found.ids for found in encode(part)], kind) for part in batched(texts, _FIELDS_AT_ONCE)]
+        return pa.chunked_array(parts, kind).combine_chunks()
 
 
 def _weights_runtime(model: Transformer) -> Callable[[pa.ListArray], np.ndarray]:

@@ -1,6 +1,8 @@
 """Subword tokenizers: from texts to the fixed-length ids that neural models read."""
 
+import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +16,11 @@ from nichemap.functions.columns import ColumnOrName
 from nichemap.models.workers import once_per_worker
 from nichemap.sources.storage import read_bytes
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], list[list[int]] | pa.ListArray]
+
+_BY_CHARACTER = ("BertNormalizer", "Lowercase")
+_SPLITTING_AT_SPACES = ("BertPreTokenizer", "Whitespace", "WhitespaceSplit")
+_ONE_CHARACTER_CLASS = re.compile(r"(\[[^\[\]]+\]|\\s)\+?")
 
 
 def parse_tokenizer(content: bytes):
@@ -30,6 +36,21 @@ def parse_tokenizer(content: bytes):
     return tokenizer
 
 
+def encodes_by_word(tokenizer) -> bool:
+    """Whether the steps of a `tokenizers.Tokenizer` are known to drop every space and never to look across one."""
+    steps = json.loads(tokenizer.to_str())
+    normalizer, splitter = steps["normalizer"], steps["pre_tokenizer"]
+    if not splitter or (normalizer and normalizer["type"] not in _BY_CHARACTER):
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(" " in token.content or token.lstrip or token.rstrip or token.normalized for token in added):
+        return False
+    if splitter["type"] == "Split" and not splitter["invert"]:
+        is_class = _ONE_CHARACTER_CLASS.fullmatch(splitter["pattern"].get("Regex", ""))
+        return bool(is_class) and not tokenizer.pre_tokenizer.pre_tokenize_str(" ")
+    return splitter["type"] in _SPLITTING_AT_SPACES
+
+
 def _load_json(content: bytes) -> Encode:
     tokenizer = parse_tokenizer(content)
     return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -41,14 +62,16 @@ def _load_sentencepiece(content: bytes) -> Encode:
     return partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
 
 
-def _encode_distinct(encode: Encode, texts: pa.Array) -> pa.ListArray:
+def encode_distinct(encode: Encode, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text. One that recurs is encoded once."""
     distinct = texts.dictionary_encode()
     return pa.array(encode(distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)
 
 
-def _encode_words(encode: Encode, texts: pa.Array) -> pa.ListArray:
+def encode_words(encode: Encode, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, as those of its words. A word that recurs is encoded once."""
     words = pc.split_pattern(texts, " ")
-    word_ids = _encode_distinct(encode, words.flatten())
+    word_ids = encode_distinct(encode, words.flatten())
     return pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
 
 
@@ -94,7 +117,7 @@ class SubwordTokenizer:
 
         @F.arrow_udf("array<int>")
         def subword_ids(texts: pa.Array) -> pa.Array:
-            return (_encode_words if self.by_word else _encode_distinct)(encode(), texts.fill_null(""))
+            return (encode_words if self.by_word else encode_distinct)(encode(), texts.fill_null(""))
 
         return subword_ids
 

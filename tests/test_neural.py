@@ -2,13 +2,14 @@
 
 import io
 import json
+from types import SimpleNamespace
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from nichemap import cli
 from nichemap.models import neural
@@ -255,3 +256,50 @@ def test_many_texts_get_the_ids_that_each_gets_alone(max_tokens):
     reader = neural._TextReader(tokenizer.to_str().encode(), TextSettings(True, max_tokens))
     alone = [[START, *tokenizer.encode(text, add_special_tokens=False).ids[: max_tokens - 2], END] for text in texts]
     assert reader.ids(pa.array(texts)).to_pylist() == alone
+
+
+@pytest.mark.parametrize("splitter", [pre_tokenizers.Whitespace(), pre_tokenizers.Split(Regex("[\t-\r ]+"), "removed")])
+def test_a_word_is_encoded_once_however_many_texts_have_it(splitter):
+    tokenizer, asked = word_tokenizer(), []
+    tokenizer.pre_tokenizer = splitter
+
+    def note_and_encode(texts, **options):
+        asked.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    reader = neural._TextReader(tokenizer.to_str().encode(), TextSettings(True, 512))
+    reader._tokenizer = SimpleNamespace(encode_batch_fast=note_and_encode)
+    pairs = [(first, second) for first in range(26) for second in range(26)]
+    ids = reader.ids(pa.array([f"{VOCABULARY[first]} {VOCABULARY[second]}" for first, second in pairs]))
+    assert ids.to_pylist() == [[START, *pair, END] for pair in pairs]
+    assert sorted(asked) == sorted(VOCABULARY[:26])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: None,
+        lambda tokenizer: tokenizer.add_special_tokens(["topic1 topic2"]),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.BertNormalizer()),
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.Replace("1 topic", "")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.BertPreTokenizer()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=False)),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex("[,]+"), "removed")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex("[ ]+"), "isolated")),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Split(Regex(" (?!topic2)"), "removed")),
+    ],
+)
+@pytest.mark.parametrize("max_tokens", [5, None])
+def test_texts_get_the_ids_of_their_tokenizer_whatever_it_does_at_a_space(change, max_tokens):
+    tokenizer, settings = word_tokenizer(), TextSettings(True, max_tokens)
+    change(tokenizer)
+
+    def alone(text):
+        fields = (tokenizer.encode(field, add_special_tokens=False).ids for field in text.split(" [SEP] "))
+        return [START, *[token for ids in fields for token in (*ids, END)][:-1][: settings.max_text_tokens], END]
+
+    texts = ["", " ", "topic1 topic2", " topic3  topic4,\ttopic5 ", " [SEP] [SEP]  [SEP] "]
+    texts += filter(None, AWKWARD_TEXTS)
+    reader = neural._TextReader(tokenizer.to_str().encode(), settings)
+    for part in (slice(None), slice(2, 5), slice(1), slice(0)):
+        assert reader.ids(pa.array(texts)[part]).to_pylist() == [alone(text) for text in texts[part]]
