@@ -12,10 +12,13 @@ import hashlib
 import json
 import logging
 import math
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +139,26 @@ def fine_tune(
     return Training(history, best, best_model)
 
 
+def fine_tune_each(
+    runs: Mapping[str, tuple[Transformer, DataFrame]], epochs: int, checkpoint_dir: str, tuning: Tuning = Tuning()
+) -> dict[str, Training[Transformer]]:
+    """`fine_tune` each named model on its examples, with checkpoints in a folder of its name.
+
+    A training leaves cores idle after every stretch, while its last shards finish and their changes are averaged.
+    So the models train side by side, as many as have `MAX_TUNED_BYTES` together. Each ends as it would alone.
+    """
+    at_once = max(MAX_TUNED_BYTES // max(model.weights.nbytes for model, _ in runs.values()), 1)
+    with ThreadPoolExecutor(at_once) as pool:
+        started = {}
+        for name, (model, examples) in runs.items():
+            tune = inheritable_thread_target(examples.sparkSession)(fine_tune)
+            started[name] = pool.submit(tune, model, examples, epochs, f"{checkpoint_dir}/{name}", tuning)
+        try:
+            return {name: training.result() for name, training in started.items()}
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def _store_by_stretch(examples: DataFrame, tuning: Tuning, path: str) -> DataFrame:
     """Each stretch gets a folder of its own, so that an epoch reads each training row once."""
     stretch = F.when(F.col("split") == TRAIN, F.pmod(_draw(tuning.seed), tuning.stretches)).otherwise(-1)

@@ -65,6 +65,15 @@ class Architecture:
         embeddings = {"token.weight": (self.vocabulary, self.width), "position.weight": (self.positions, self.width)}
         return embeddings | self.layer_shapes
 
+    @cached_property
+    def layout(self) -> dict[str, tuple[slice, tuple[int, ...]]]:
+        """Where each tensor lies among the flattened weights, and its shape."""
+        spans, start = {}, 0
+        for name, shape in self.shapes.items():
+            spans[name] = slice(start, start + math.prod(shape)), shape
+            start += math.ceil(math.prod(shape) / self.width) * self.width
+        return spans
+
 
 @dataclass(frozen=True, eq=False)
 class Transformer:
@@ -86,11 +95,8 @@ class Transformer:
 
     def tensors(self) -> dict[str, np.ndarray]:
         """Views of the weights, by name."""
-        views, row = {}, 0
-        for name, shape in self.architecture.shapes.items():
-            views[name] = self.weights[row:].ravel()[: math.prod(shape)].reshape(shape)
-            row += self._height(shape)
-        return views
+        flat = self.weights.ravel()
+        return {name: flat[span].reshape(shape) for name, (span, shape) in self.architecture.layout.items()}
 
     def row_roles(self) -> RowRoles:
         """Biases and normalisations do not decay. All but the token embeddings and the head is shared."""
@@ -134,14 +140,15 @@ class ForwardPass:
     def __init__(self, model: Transformer, sequences: pa.ListArray):
         self._sizes, self._tensors = model.architecture, model.tensors()
         self._saved, self._gradients = {}, {}
-        self._lengths = sequences.value_lengths().to_numpy()
-        self._offsets = np.concatenate([[0], np.cumsum(self._lengths)])
+        bounds = sequences.offsets.to_numpy().astype(np.intp)
+        self._lengths, self._offsets = bounds[1:] - bounds[:-1], bounds - bounds[0]
         self._shares = (1 / self._lengths[:, None]).astype(model.weights.dtype)
         self._texts = [(slice(None), slice(*span)) for span in pairwise(self._offsets.tolist())]
-        self._row_lengths = self._lengths.astype(np.intp).repeat(self._lengths * self._sizes.heads)
+        self._row_lengths = self._lengths.repeat(self._lengths * self._sizes.heads)
         self._row_starts = self._row_lengths.cumsum() - self._row_lengths
         places = np.arange(self._offsets[-1]) - np.repeat(self._offsets[:-1], self._lengths)
-        self._embedding_rows = np.stack([sequences.flatten().to_numpy(), self._sizes.vocabulary + places])
+        ids = sequences.values.to_numpy()[bounds[0] : bounds[-1]]
+        self._embedding_rows = np.array([ids, self._sizes.vocabulary + places])
 
         x = self._norm("norm0", *model.weights.take(self._embedding_rows, axis=0))
         x = self._norm("norm1", self._linear("mix", self._attend(x)), x)
@@ -159,13 +166,22 @@ class ForwardPass:
         slope = self._norm_back("norm1", slope + self._linear_back("up", inner))
         slope = self._norm_back("norm0", slope + self._attend_back(self._linear_back("mix", slope)))
 
-        order = np.argsort(self._embedding_rows, axis=None, kind="stable")
-        used, firsts = np.unique(self._embedding_rows.take(order), return_index=True)
-        of_embeddings = np.add.reduceat(slope.take(order % len(slope), axis=0), firsts)
+        used, of_embeddings = self._embed_back(slope)
         of_layers = _stack(self._gradients, self._sizes.layer_shapes, self._sizes.width)
         layer_rows = self._sizes.vocabulary + self._sizes.positions + np.arange(len(of_layers))
         return np.concatenate([used, layer_rows]), np.concatenate([of_embeddings, of_layers])
 
+    def _embed_back(self, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding rows that the batch used, ascending, and the summed slopes of each."""
+        narrow = np.min_scalar_type(self._sizes.vocabulary + self._sizes.positions)  # Short integers sort faster.
+        order = self._embedding_rows.astype(narrow).argsort(axis=None, kind="stable")
+        rows, tokens = self._embedding_rows.take(order), order % len(slope)
+        begins = np.concatenate([[True], rows[1:] != rows[:-1], [True]])
+        is_first, recurs = begins[:-1], ~(begins[:-1] & begins[1:])
+        sums = slope.take(tokens[is_first], axis=0)
+        sums[recurs[is_first]] = np.add.reduceat(slope.take(tokens[recurs], axis=0), np.flatnonzero(is_first[recurs]))
+        return rows[is_first], sums
+
     def _linear(self, layer: str, x: np.ndarray) -> np.ndarray:
         self._saved[layer] = x
         result = x @ self._tensors[f"{layer}.weight"]
@@ -203,9 +219,7 @@ class ForwardPass:
     def _attend(self, x: np.ndarray) -> np.ndarray:
         queries, keys, values = (self._by_head(self._linear(layer, x)) for layer in _ATTENTION_INPUTS)
         queries /= math.sqrt(queries.shape[2])
-        attention, blocks = self._pair_table(x.dtype)
-        for text, block in zip(self._texts, blocks):
-            np.matmul(queries[text], keys[text].mT, out=block)
+        attention, blocks = self._pair_products(queries, keys)
         attention -= np.maximum.reduceat(attention, self._row_starts).repeat(self._row_lengths)
         np.exp(attention, out=attention)
         attention /= self._row_totals(blocks)
@@ -221,10 +235,9 @@ class ForwardPass:
         queries, keys, values, attention, blocks = self._saved["attention"]
         slopes = {layer: np.empty_like(slope) for layer in _ATTENTION_INPUTS}
         of_queries, of_keys, of_values, of_output = map(self._by_head, (*slopes.values(), slope))
-        of_scores, score_blocks = self._pair_table(slope.dtype)
-        for text, block, of_block in zip(self._texts, blocks, score_blocks):
+        for text, block in zip(self._texts, blocks):
             np.matmul(block.mT, of_output[text], out=of_values[text])
-            np.matmul(of_output[text], values[text].mT, out=of_block)
+        of_scores, score_blocks = self._pair_products(of_output, values)
         of_scores *= attention
         totals = self._row_totals(score_blocks)
         of_scores -= np.multiply(attention, totals, out=totals)
@@ -234,15 +247,18 @@ class ForwardPass:
         of_queries /= math.sqrt(queries.shape[2])
         return reduce(iadd, (self._linear_back(layer, slopes[layer]) for layer in _ATTENTION_INPUTS))
 
-    def _pair_table(self, dtype: np.dtype) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Room for a value per head and pair of a text's tokens: flat, and as one view for each text."""
+    def _pair_products(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """An inner product per head and pair of a text's tokens: flat, and as one view for each text."""
         heads, lengths = self._sizes.heads, self._lengths.tolist()
         bounds = [0, *accumulate(heads * length**2 for length in lengths)]
-        flat = np.empty(bounds[-1], dtype)
-        return flat, [flat[start:end].reshape(heads, n, n) for (start, end), n in zip(pairwise(bounds), lengths)]
+        flat, columns = np.empty(bounds[-1], left.dtype), np.ascontiguousarray(right.mT)
+        blocks = [flat[start:end].reshape(heads, n, n) for (start, end), n in zip(pairwise(bounds), lengths)]
+        for (_, tokens), block in zip(self._texts, blocks):
+            np.matmul(left[:, tokens], columns[..., tokens], out=block)
+        return flat, blocks
 
     def _row_totals(self, blocks: list[np.ndarray]) -> np.ndarray:
-        """For each value of a `_pair_table`, the sum of its row."""
+        """For each of the `_pair_products`, the sum of its row."""
         return np.concatenate([np.add.reduce(block, axis=2) for block in blocks], axis=None).repeat(self._row_lengths)
 
     def _by_head(self, x: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from nichemap.functions.scores import indices_reaching, sigmoid, top_index, top_
 from nichemap.models.classifier import THREE_FIELDS, WHOLE_CAPTION, Classifier, TextSettings
 from nichemap.models.counting import WordCounts, count_words
 from nichemap.models.epochs import Descent, Training, train_epochs
-from nichemap.models.fine_tuning import Tuning, fine_tune
+from nichemap.models.fine_tuning import Tuning, fine_tune, fine_tune_each
 from nichemap.models.neural import CPU_ONLY, LinearHead, Network, NeuralClassifier, TunedNetwork
 from nichemap.models.saving import TrainedModel, export_model, load_model, load_network, save_model
 from nichemap.operators.corpora import BALANCED_KEY, with_corrected_text
@@ -311,14 +311,14 @@ def select_best_tuned_model(
     """
     output = JobOutput(spark, "best-tuned-model", output_dir)
     examples = _split(_separate_fields(spark, data_dir), _VALIDATION_ONLY).withColumn("targets", F.array("label_id"))
-    trainings, models = {}, {}
+    networks, runs = {}, {}
     for name, settings in INPUT_CANDIDATES.items():
-        network = load_network(spark, encoder_dir, settings)
-        texts = examples.withColumn("input", settings.model_input(NAME, BIO, "text"))
-        trainings[name] = _tune(network, texts, epochs, f"{_checkpoint_dir(output)}/{name}", tuning)
-        models[name] = TunedNetwork(network, trainings[name].model)
+        networks[name] = network = load_network(spark, encoder_dir, settings)
+        text = settings.model_input(NAME, BIO, "text")
+        runs[name] = network.trainable(spark, LABELS), network.tokenize(examples, text, "input")
+    trainings = fine_tune_each(runs, epochs, _checkpoint_dir(output), tuning)
     best = max(trainings, key=lambda name: trainings[name].best.accuracy or 0)
-    save_model(spark, models[best], f"{output.folder}/model")
+    save_model(spark, TunedNetwork(networks[best], trainings[best].model), f"{output.folder}/model")
     output.report(best=best, accuracy=trainings[best].best.accuracy)
     rows = [{"candidate": name, **each.best._asdict(), "is_best": name == best} for name, each in trainings.items()]
     return spark.createDataFrame(pa.Table.from_pylist(rows), f"candidate string, {_EPOCH_COLUMNS}")

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import threading
 import tracemalloc
 from collections import Counter
 from dataclasses import replace
@@ -15,6 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from nichemap import cli
+from nichemap.models import fine_tuning
 from nichemap.models.adamw import AdamW, OptimiserState, RowRoles
 from nichemap.models.classifier import CAPTION_ONLY, THREE_FIELDS
 from nichemap.models.discriminant import AVERAGE_ROWS, RIDGE, fit_new_labels
@@ -376,3 +378,51 @@ def test_the_input_with_the_most_accurate_tuned_encoder_is_saved(spark, data_dir
     kept = TensorFile.parse((tmp_path / f"checkpoints/{best.candidate}/epoch-1.safetensors").read_bytes())
     saved = load_network(spark, f"{tmp_path}/model").trainable(spark, LABELS)
     assert np.array_equal(saved.weights, kept.tensors["weights"])
+
+
+def make_trainings_meet(monkeypatch, count: int) -> list[str | None]:
+    """Let no stretch begin until `count` trainings have reached it. The list fills with the job group of each."""
+    barrier, groups, train_stretch = threading.Barrier(count), [], fine_tuning._train_stretch
+
+    def meet_and_train(model, state, examples, *course):
+        barrier.wait(timeout=120)
+        groups.append(examples.sparkSession.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        return train_stretch(model, state, examples, *course)
+
+    monkeypatch.setattr(fine_tuning, "_train_stretch", meet_and_train)
+    return groups
+
+
+@pytest.fixture
+def job_group(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "tuning")
+    yield "tuning"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_models_tuned_side_by_side_end_as_each_does_alone(spark, tmp_path):
+    examples, headless = small_examples(spark), without_heads(small_network(), 1)
+    runs = {"all": (small_network(), examples), "odd": (headless, examples.where("key % 2 = 1"))}
+    together = fine_tuning.fine_tune_each(runs, 1, str(tmp_path / "together"), BRIEF)
+    assert list(together) == list(runs)
+    for name, (model, rows) in runs.items():
+        assert together[name].history == fine_tune(model, rows, 1, str(tmp_path / name), BRIEF).history
+        checkpoint = f"{name}/epoch-1.safetensors"
+        assert (tmp_path / "together" / checkpoint).read_bytes() == (tmp_path / checkpoint).read_bytes()
+
+
+def test_models_that_do_not_fit_in_memory_together_take_turns(spark, tmp_path, monkeypatch):
+    def busy_thread(*_):
+        threading.Event().wait(0.3)
+        return threading.get_ident()
+
+    monkeypatch.setattr(fine_tuning, "MAX_TUNED_BYTES", 2 * small_network().weights.nbytes - 1)
+    monkeypatch.setattr(fine_tuning, "fine_tune", busy_thread)
+    runs = dict.fromkeys("abc", (small_network(), small_examples(spark)))
+    assert len(set(fine_tuning.fine_tune_each(runs, 1, str(tmp_path)).values())) == 1
+
+
+def test_no_candidate_waits_for_another_to_finish(spark, data_dir, supplied, monkeypatch, job_group):
+    groups, tuning = make_trainings_meet(monkeypatch, 4), Tuning(stretches=1, min_shards=2)
+    training.select_best_tuned_model(spark, data_dir, str(supplied / "encoder"), epochs=1, tuning=tuning)
+    assert groups == [job_group] * 4
