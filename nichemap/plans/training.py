@@ -255,12 +255,19 @@ def fine_tune_and_evaluate(
     if not encoder_dirs:
         raise ValueError("There is no network to fine-tune")
     output = JobOutput(spark, "tuned-caption-models", output_dir)
-    networks = [load_network(spark, folder, INPUT_CANDIDATES["text_512"]) for folder in encoder_dirs]
+    networks = {
+        f"model_{number}": load_network(spark, folder, INPUT_CANDIDATES["text_512"])
+        for number, folder in enumerate(encoder_dirs, 1)
+    }
     examples = _split(_caption_examples(balanced_corpus(spark, data_dir), BALANCED_KEY), _TEST_AND_VALIDATION)
-    models = {}
-    for number, network in enumerate(networks, 1):
-        name = f"model_{number}"
-        _, models[name] = _fine_tune(output, network, examples, epochs, tuning, name)
+    runs = {
+        name: (network.trainable(spark, LABELS), network.tokenize(examples, "input", "input"))
+        for name, network in networks.items()
+    }
+    models = {
+        name: _save_and_load(output, TunedNetwork(networks[name], training.model), name)
+        for name, training in fine_tune_each(runs, epochs, _checkpoint_dir(output), tuning).items()
+    }
     return _report_each(output, output.table("predictions", _predict_with_each(examples, models)), models)
 
 
@@ -385,18 +392,12 @@ def _fit_by_epochs(
     return _save_and_load(output, training.model, name)
 
 
-def _tune(network: Network, examples: DataFrame, epochs: int, checkpoint_dir: str, tuning: Tuning) -> Training:
-    pretrained = network.trainable(examples.sparkSession, LABELS)
-    return fine_tune(pretrained, network.tokenize(examples, "input", "input"), epochs, checkpoint_dir, tuning)
-
-
 def _fine_tune(
-    output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning, name: str = "model"
+    output: JobOutput, network: Network, examples: DataFrame, epochs: int, tuning: Tuning
 ) -> tuple[Training, Classifier]:
-    """A job's only model has the folder of checkpoints to itself. One of several has a folder of its name there."""
-    checkpoint_dir = _checkpoint_dir(output) if name == "model" else f"{_checkpoint_dir(output)}/{name}"
-    training = _tune(network, examples, epochs, checkpoint_dir, tuning)
-    return training, _save_and_load(output, TunedNetwork(network, training.model), name)
+    pretrained, tokenized = network.trainable(output.spark, LABELS), network.tokenize(examples, "input", "input")
+    training = fine_tune(pretrained, tokenized, epochs, _checkpoint_dir(output), tuning)
+    return training, _save_and_load(output, TunedNetwork(network, training.model))
 
 
 def _save_and_load(output: JobOutput, model: TrainedModel, name: str = "model") -> Classifier:

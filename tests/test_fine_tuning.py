@@ -426,3 +426,10 @@ def test_no_candidate_waits_for_another_to_finish(spark, data_dir, supplied, mon
     groups, tuning = make_trainings_meet(monkeypatch, 4), Tuning(stretches=1, min_shards=2)
     training.select_best_tuned_model(spark, data_dir, str(supplied / "encoder"), epochs=1, tuning=tuning)
     assert groups == [job_group] * 4
+
+
+def test_no_network_of_an_ensemble_waits_for_another_to_finish(spark, data_dir, supplied, monkeypatch, job_group):
+    groups, tuning = make_trainings_meet(monkeypatch, 2), Tuning(stretches=1, min_shards=2)
+    folders = [str(supplied / name) for name in ("encoder", "classifier")]
+    training.fine_tune_and_evaluate(spark, data_dir, folders, epochs=1, tuning=tuning)
+    assert groups == [job_group] * 2
